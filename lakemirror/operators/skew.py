@@ -1,0 +1,129 @@
+"""Joins, running totals and pairings that stay spread out when one key holds much of the data.
+
+A single table often has a large share of a catalog's partitions, files and events. A plain window or join
+by table would hand all of those to one task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from lakemirror.storage.scratch import materialize
+
+# A running measure: F.sum, F.min or F.max, and what it is taken over.
+Measure = tuple[Callable[[Column], Column], Column]
+
+_SLICE = "_slice"
+_TILE_ROWS = 1000
+
+
+def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join in which adaptive execution can always split the hot keys of ``rows``.
+
+    Spark splits a skewed join only if both sides come straight from their own shuffle and nothing after it
+    relies on its partitioning. An aggregation on the same keys, before or after, would prevent that.
+    Joining on a hash of the keys as well gives the join a partitioning that nothing else shares.
+    """
+    spread = F.xxhash64(*keys)
+    joined = rows.withColumn("_spread", spread).join(other.withColumn("_spread", spread), [*keys, "_spread"], how)
+    return joined.drop("_spread")
+
+
+def without(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys don't occur in ``other``."""
+    return skew_join(rows, other.select(*keys).distinct(), keys, "left_anti")
+
+
+def upsert(rows: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``newer``, and those of ``rows`` whose keys it doesn't have. Columns that it lacks are null."""
+    return without(rows, newer, keys).unionByName(newer, allowMissingColumns=True)
+
+
+@dataclass(frozen=True)
+class Ordered:
+    """Rows in order within their key, for running measures that never put a whole key into one task.
+
+    The rows are cut into slices of similar size along (keys, order). A measure runs within each slice and
+    is then combined with what the key's earlier slices add up to.
+    """
+
+    sliced: DataFrame
+    keys: Sequence[str]
+    order: Sequence[Column | str]
+
+    @classmethod
+    def by(cls, rows: DataFrame, keys: Sequence[str], *order: Column | str) -> Ordered:
+        """Order ``rows``. The keys must not be null, and the order must have no ties within a key."""
+        sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+        # The slice boundaries come from a sample, so they are fixed before anything depends on them.
+        return cls(materialize(sliced), keys, order)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.sliced.drop(_SLICE)
+
+    def within(self, stretch: str) -> Ordered:
+        """Restart measures whenever ``stretch`` changes. Its values must be filled and must not recur."""
+        return replace(self, keys=[*self.keys, stretch])
+
+    def running(self, *, include_row: bool = True, **measures: Measure) -> Ordered:
+        """Add a column per measure, taken over the key's earlier rows and by default the row itself."""
+        group = [*self.keys, _SLICE]
+        earlier_slices = Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        carried = (
+            self.sliced.groupBy(*group)
+            .agg(*(total(value).alias(name) for name, (total, value) in measures.items()))
+            .select(
+                *group,
+                F.count("*").over(earlier_slices).alias("_earlier"),
+                *(total(F.col(name)).over(earlier_slices).alias(f"_{name}") for name, (total, _) in measures.items()),
+            )
+            .where("_earlier > 0")
+            .drop("_earlier")
+        )
+        last_row = Window.currentRow if include_row else -1
+        in_slice = Window.partitionBy(*group).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, last_row)
+        local = self.sliced.withColumns({name: total(value).over(in_slice) for name, (total, value) in measures.items()})
+        # Only the first key of a slice can have earlier slices, so there is at most one row per slice.
+        combined = local.join(F.broadcast(carried), group, "left").withColumns(
+            {name: _combine(total, F.col(name), F.col(f"_{name}")) for name, (total, _) in measures.items()}
+        )
+        return replace(self, sliced=combined.drop(*(f"_{name}" for name in measures)))
+
+
+def _combine(total: Callable[[Column], Column], local: Column, carried: Column) -> Column:
+    if total is F.sum:
+        return F.coalesce(local + carried, local, carried)
+    return {F.min: F.least, F.max: F.greatest}[total](local, carried)
+
+
+def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number the rows of each key from 1, in the given order."""
+    return Ordered.by(rows, keys, *order).running(**{name: (F.sum, F.lit(1))}).rows
+
+
+def tile_count(n_rows: Column) -> Column:
+    """Into how many tiles :func:`tiled_join` should cut this many rows."""
+    return F.ceil(n_rows / _TILE_ROWS).cast("int")
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A many-to-many join whose large groups are cut into tiles, which are joined by different tasks.
+
+    Adaptive execution looks at a join's input, and doesn't see a group whose output is what is large.
+    Both sides carry ``left_tiles`` and ``right_tiles``: the :func:`tile_count` of each side of their group.
+    """
+
+    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.select(
+            *(name for name in rows.columns if name not in ("left_tiles", "right_tiles")),
+            F.pmod(F.hash(*rows.columns), F.col(f"{own}_tiles")).alias(f"_{own}"),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1)).alias(f"_{other}"),
+        )
+
+    tiles = ["_left", "_right"]
+    return spread(left, "left", "right").join(spread(right, "right", "left"), [*keys, *tiles]).drop(*tiles)
