@@ -99,7 +99,8 @@ def from_text(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.VariantType):
         return F.coalesce(F.try_parse_json(text), text.cast(data_type))
     if is_nested(data_type):
-        return _from_json_text(text, data_type)
+        as_written = _with_text_keys(data_type)
+        return convert(F.from_json(text, as_written), as_written, data_type)
     form = next((form for family, form in _TEXT_FORMS if isinstance(data_type, family)), None)
     if form is None:
         return text.cast(data_type)
@@ -112,18 +113,33 @@ def from_text(text: Column, data_type: T.DataType) -> Column:
 
 
 def convert(value: Column, stored: T.DataType, wanted: T.DataType) -> Column:
-    """Read a value of a typed file as its declared type; null where it doesn't fit."""
+    """Read a stored value as its declared type; null where it doesn't fit. Struct fields bind by name."""
     if stored == wanted:
         return value
-    if isinstance(stored, T.StringType):
-        return from_text(value, wanted)
-    if isinstance(stored, T.TimestampType):
-        return utc_clock_time(value).try_cast(wanted)
-    if isinstance(wanted, T.VariantType) and is_nested(stored):
-        return F.to_variant_object(value.cast(with_text_keys(stored)))
+    match stored, wanted:
+        case T.StringType(), _:
+            return from_text(value, wanted)
+        case T.TimestampType(), _:
+            return utc_clock_time(value).try_cast(wanted)
+        case _, T.VariantType() if is_nested(stored):
+            return F.to_variant_object(value.cast(_with_text_keys(stored)))
+        case T.ArrayType(), T.ArrayType():
+            return F.transform(value, lambda element: convert(element, stored.elementType, wanted.elementType))
+        case T.MapType(), T.MapType():
+            keys = convert(F.map_keys(value), T.ArrayType(stored.keyType), T.ArrayType(wanted.keyType))
+            values = convert(F.map_values(value), T.ArrayType(stored.valueType), T.ArrayType(wanted.valueType))
+            return F.when(F.array_distinct(F.array_compact(keys)) == keys, F.map_from_arrays(keys, values))
+        case T.StructType(), T.StructType():
+            return F.when(value.isNotNull(), F.struct(*(_convert_field(value, stored, field) for field in wanted)))
     return value.try_cast(wanted)
 
 
+def _convert_field(value: Column, stored: T.StructType, field: T.StructField) -> Column:
+    if field.name not in stored.names:
+        return F.lit(None).cast(field.dataType).alias(field.name)
+    return convert(value[field.name], stored[field.name].dataType, field.dataType).alias(field.name)
+
+
 def type_rule(declared: Column) -> Column:
     """What :func:`fits_type` needs to know about a declared type, so that it is parsed once per column."""
     target = warehouse_type(declared)
@@ -149,21 +165,17 @@ def fits_type(text: Column, rule: Column) -> Column:
     return fits.otherwise(True)
 
 
-def with_text_keys(data_type: T.DataType) -> T.DataType:
+def _with_text_keys(data_type: T.DataType) -> T.DataType:
     """The same type with every map keyed by text, as in JSON and in variants."""
     if isinstance(data_type, T.MapType):
-        return T.MapType(T.StringType(), with_text_keys(data_type.valueType))
+        return T.MapType(T.StringType(), _with_text_keys(data_type.valueType))
     if isinstance(data_type, T.ArrayType):
-        return T.ArrayType(with_text_keys(data_type.elementType))
+        return T.ArrayType(_with_text_keys(data_type.elementType))
     if isinstance(data_type, T.StructType):
-        return T.StructType([T.StructField(f.name, with_text_keys(f.dataType)) for f in data_type])
+        return T.StructType([T.StructField(f.name, _with_text_keys(f.dataType)) for f in data_type])
     return data_type
 
 
-def _from_json_text(text: Column, data_type: T.DataType) -> Column:
-    return F.from_json(text, with_text_keys(data_type)).try_cast(data_type)
-
-
 def _in_form(text: Column, form: str) -> Column:
     return text.rlike(rf"\A *{form} *\z")
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ class _Records(NamedTuple):
 
 def scan_table(spark: SparkSession, definition: TableDefinition, options: ReadOptions = ReadOptions()) -> DataFrame:
     """The data columns of all files under a table's location, registered or not."""
-    return scan_files(spark, definition, [definition.location], options).drop(SOURCE_FILE)
+    return _scan(spark, spark.read, literal_glob(definition.location), definition, options)
 
 
 def stream_table(
@@ -54,14 +55,14 @@ def stream_table(
 ) -> DataFrame:
     """Like :func:`scan_table`, as a stream that takes up each file once, when it arrives."""
     reader = file_stream(spark, files_per_batch)
-    return _scan(spark, reader, literal_glob(definition.location), definition, options).drop(SOURCE_FILE)
+    return _scan(spark, reader, literal_glob(definition.location), definition, options)
 
 
 def scan_files(
     spark: SparkSession, definition: TableDefinition, paths: Sequence[str], options: ReadOptions = ReadOptions()
 ) -> DataFrame:
     """:data:`SOURCE_FILE` and the data columns of the given files and folders."""
-    return _scan(spark, spark.read, [literal_glob(path) for path in paths], definition, options)
+    return _scan(spark, spark.read, [literal_glob(path) for path in paths], definition, options, name_files=True)
 
 
 def bind_records(
@@ -77,11 +78,12 @@ def _scan(
     globs: str | list[str],
     definition: TableDefinition,
     options: ReadOptions,
+    name_files: bool = False,
 ) -> DataFrame:
     def load(source: str, schema: T.StructType | str, **settings: object) -> DataFrame:
         chosen = {name: value for name, value in settings.items() if value is not None}
         rows = reader.format(source).schema(schema).options(recursiveFileLookup=True, **chosen).load(globs)
-        return rows.withColumn(SOURCE_FILE, rows.metadataColumn("_metadata")["file_path"])
+        return rows.withColumn(SOURCE_FILE, rows.metadataColumn("_metadata")["file_path"]) if name_files else rows
 
     if definition.file_format in SPARK_FORMATS:
         source = SPARK_FORMATS[definition.file_format]
@@ -92,7 +94,7 @@ def _scan(
     else:
         lines = load("text", "body string", lineSep=definition.text_option("record_delimiter"))
         records = _RECORD_PARSERS[definition.file_format](lines, definition, options)
-    return _typed(records, definition, options, [SOURCE_FILE])
+    return _typed(records, definition, options, [SOURCE_FILE] if name_files else [])
 
 
 def _typed(records: _Records, definition: TableDefinition, options: ReadOptions, keep: Sequence[str]) -> DataFrame:
@@ -190,7 +192,10 @@ def _sample_schema(spark: SparkSession, source: str, globs: str | list[str]) ->
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        return T.StructType()
+    except Py4JJavaError as error:
+        if "No Avro files found" not in str(error.java_exception):
+            raise
+    return T.StructType()
 
 
 def _reader_schema(sample: T.StructType, definition: TableDefinition, options: ReadOptions) -> T.StructType:
