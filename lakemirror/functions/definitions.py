@@ -38,12 +38,17 @@ def or_empty(items: Column | str) -> Column:
     return F.coalesce(items, F.array())
 
 
+def _named_format(definition: Column) -> Column:
+    return F.regexp_extract(F.upper(definition["serde"]), "|".join(FILE_FORMATS), 0)
+
+
+def _is_plain_text(definition: Column) -> Column:
+    return definition["serde"].isNotNull() & (definition["input_format"] == TEXT_INPUT_FORMAT)
+
+
 def file_format(definition: Column) -> Column:
     """The first format named in the SerDe class, else CSV for plain text input, else null."""
-    serde = definition["serde"]
-    named = F.regexp_substr(F.upper(serde), F.lit("|".join(FILE_FORMATS)))
-    plain_text = serde.isNotNull() & (definition["input_format"] == TEXT_INPUT_FORMAT)
-    return F.coalesce(named, F.when(plain_text, "CSV"))
+    return F.coalesce(F.nullif(_named_format(definition), F.lit("")), F.when(_is_plain_text(definition), "CSV"))
 
 
 def text_option(definition: Column, option: str, skip_empty: bool = False) -> Column:
@@ -62,11 +67,10 @@ def uses_snappy(definition: Column) -> Column:
 
 def format_problem(definition: Column) -> Column:
     """``unsupported_format`` or ``unsupported_codec``; null if the warehouse can read the files."""
-    found = file_format(definition)
+    named = _named_format(definition)
+    has_format = (_is_plain_text(definition) | (named != "")).eqNullSafe(True)
     foreign_codec = ~F.upper(definition["props"][CODEC_PROPERTY]).isin(*PARQUET_CODECS)
-    return F.when(found.isNull(), "unsupported_format").when(
-        foreign_codec & (found == "PARQUET"), "unsupported_codec"
-    )
+    return F.when(~has_format, "unsupported_format").when(foreign_codec, F.when(named == "PARQUET", "unsupported_codec"))
 
 
 def definition_problem(definition: Column) -> Column:
@@ -104,7 +108,8 @@ def added_columns(old: Column, new: Column) -> Column:
     """
     old_names = column_names(old)
     added = F.filter(new["cols"], lambda col: ~F.array_contains(old_names, col["name"]))
-    return bind_columns(added, F.when(F.size(dropped_names(old, new)) == 0, F.size(old_names)).otherwise(0))
+    keeps_all = F.size(dropped_names(old, new)) == 0
+    return bind_columns(added, F.when(keeps_all, F.size(old_names)).otherwise(0))
 
 
 def has_retyped_column(left: Column, right: Column) -> Column:

@@ -21,41 +21,39 @@ _USUAL_DEPTH = 8
 # Spark's JSON parser accepts nothing deeper.
 _GREATEST_DEPTH = 1000
 
-_WHOLE_RECORD = rf"\A{_SPACE}%s{_SPACE}\z"
-_MEMBER = rf"\G{_SPACE}[{{,]{_SPACE}{_STRING}{_SPACE}:{_SPACE}({_STRING}|%s|[^\s,}}]++)"
+# Each member in turn, and then the end of the record. A match must begin where the one before has ended.
+_MEMBER_OR_END = (
+    rf"\G{_SPACE}(?:[{{,]{_SPACE}{_STRING}{_SPACE}:{_SPACE}({_STRING}|%s|[\w.+-]++)|(?:\{{{_SPACE})?\}}{_SPACE}\z)"
+)
 
 
-def _pattern(template: str, depth: Column) -> Column:
+def _written_values(record: Column, depth: Column) -> Column:
     nested = F.concat(F.repeat(F.lit(_OPENING), depth), F.lit("(?!)"), F.repeat(F.lit(_CLOSING), depth))
-    return F.format_string(template, nested)
+    return F.regexp_extract_all(record, F.format_string(_MEMBER_OR_END, nested), 1)
 
 
-def _any_depth(record: Column) -> Column:
-    """A depth that this record doesn't exceed."""
-    return F.least(F.regexp_count(record, F.lit(r"[\[{]")), F.lit(_GREATEST_DEPTH))
-
+def first_reading(record: Column) -> Column:
+    """What :func:`members` starts from. It is a step of its own so that it is computed only once."""
+    return F.struct(
+        F.from_json(record, "map<string,string>", _STRICT).alias("decoded"),
+        _written_values(record, F.lit(_USUAL_DEPTH)).alias("written"),
+    )
 
-def _is_usual(record: Column) -> Column:
-    return F.regexp_like(record, _pattern(_WHOLE_RECORD, F.lit(_USUAL_DEPTH)))
 
+def members(record: Column, reading: Column) -> Column:
+    """A record's ``keys``, and its values both ``decoded`` and as ``written``, in three parallel lists.
 
-def decode_object(record: Column) -> Column:
-    """A record's top-level keys with their decoded values; null unless it is one well-formed object."""
-    depth = _any_depth(record)
-    is_deep = (depth > _USUAL_DEPTH) & F.regexp_like(record, _pattern(_WHOLE_RECORD, depth))
-    return F.when(_is_usual(record) | is_deep, F.from_json(record, "map<string,string>", _STRICT))
+    Null unless the record is one well-formed object.
+    """
+    decoded = reading["decoded"]
+    n_matches = F.when(decoded.isNotNull(), F.size(decoded) + 1)
 
+    def if_whole(written: Column) -> Column:
+        found = F.struct(F.map_keys(decoded).alias("keys"), F.map_values(decoded).alias("decoded"), written.alias("written"))
+        return F.when(n_matches == F.size(written), found)
 
-def members(record: Column, decoded: Column) -> Column:
-    """A record's ``keys``, and its values both ``decoded`` and as ``written``, in three parallel lists."""
-    usual = F.regexp_extract_all(record, _pattern(_MEMBER, F.lit(_USUAL_DEPTH)), 1)
-    deep = F.regexp_extract_all(record, _pattern(_MEMBER, _any_depth(record)), 1)
-    found = F.struct(
-        F.map_keys(decoded).alias("keys"),
-        F.map_values(decoded).alias("decoded"),
-        F.when(_is_usual(record), usual).otherwise(deep).alias("written"),
-    )
-    return F.when(decoded.isNotNull(), found)
+    depth = F.least(F.regexp_count(record, F.lit(r"[\[{]")), F.lit(_GREATEST_DEPTH))
+    return F.coalesce(if_whole(reading["written"]), F.when(depth > _USUAL_DEPTH, if_whole(_written_values(record, depth))))
 
 
 def index_of(found: Column, key: Column) -> Column:

@@ -18,18 +18,27 @@ URL_REWRITES = (
 
 
 def trim_slashes(location: Column | str) -> Column:
-    return F.rtrim(location, F.lit("/"))
+    location, slash = F.col(location) if isinstance(location, str) else location, F.lit("/")
+    # Trimming decodes the whole text, so it is done only where there is something to trim.
+    return F.when(F.endswith(location, slash), F.rtrim(location, slash)).otherwise(location)
+
+
+def _after(text: Column | str, prefix: Column) -> Column:
+    """``text`` without as much as ``prefix`` is long. Counting bytes is far cheaper than counting characters."""
+    return F.substr(F.call_function("binary", text), F.octet_length(prefix) + 1).cast("string")
 
 
 def path_under(base: Column | str, path: Column | str) -> Column:
     """The text of ``path`` after ``base`` and a slash; null if it doesn't start that way."""
     prefix = F.concat(trim_slashes(base), F.lit("/"))
-    return F.when(F.startswith(path, prefix), F.substr(path, F.length(prefix) + 1))
+    return F.when(F.startswith(path, prefix), _after(path, prefix))
 
 
 def relative_location(base: Column | str, location: Column | str) -> Column:
     """``location`` relative to ``base``: empty if they are the same place, null if it lies outside."""
-    return trim_slashes(path_under(base, F.concat(location, F.lit("/"))))
+    slash = F.lit("/")
+    prefix = F.concat(trim_slashes(base), slash)
+    return F.when(F.startswith(F.concat(location, slash), prefix), _after(trim_slashes(location), prefix))
 
 
 def absolute_location(base: Column | str, relative: Column | str) -> Column:
@@ -41,19 +50,24 @@ def file_name(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def _before_name(path: Column | str, less: int) -> Column:
+    n_bytes = F.octet_length(path) - F.octet_length(file_name(path)) - less
+    return F.substring(F.call_function("binary", path), 1, n_bytes).cast("string")
+
+
 def folder(path: Column | str) -> Column:
     """A path up to and including its last slash."""
-    return F.left(path, F.length(path) - F.length(file_name(path)))
+    return _before_name(path, less=0)
 
 
 def directory(path: Column | str) -> Column:
     """A path up to, but without, its last slash."""
-    return F.left(path, F.length(path) - F.length(file_name(path)) - 1)
+    return _before_name(path, less=1)
 
 
 def depth(location: Column | str) -> Column:
     """The number of slash-separated segments, empty ones included."""
-    return F.size(F.split(location, "/"))
+    return F.octet_length(location) - F.octet_length(F.replace(location, F.lit("/"))) + 1
 
 
 def is_data_file(path: Column | str, size: Column) -> Column:

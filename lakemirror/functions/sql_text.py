@@ -23,19 +23,25 @@ def _escaped(text: Column) -> Column:
         )
 
     pieces = F.regexp_extract_all(text, F.lit(r"(?s)[\x20-\x7f]++|."), 0)
-    spelled = F.array_join(F.transform(pieces, spell), "")
-    return F.when(text.rlike(r'[^\x20-\x7f]|["\\]'), spelled).otherwise(text)
+    return F.array_join(F.transform(pieces, spell), "")
+
+
+def _unless_harmless(text: Column | str, harmless: str, escaped: Column) -> Column:
+    """Nearly every text consists of ``harmless`` characters, and is spared being taken apart."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(text.rlike(rf"\A{harmless}*+\z"), text).otherwise(escaped)
 
 
 def identifier(name: Column | str) -> Column:
     """A name without its spaces, escaped."""
-    return _escaped(F.replace(name, F.lit(" ")))
+    return _unless_harmless(name, r"\w", _escaped(F.replace(name, F.lit(" "))))
 
 
 def text_literal(text: Column | str) -> Column:
     """A text in single quotes, its own single quotes doubled, escaped. Null stays null."""
     quote = F.lit("'")
-    return F.concat(quote, _escaped(F.replace(text, quote, F.lit("''"))), quote)
+    escaped = _escaped(F.replace(text, quote, F.lit("''")))
+    return F.concat(quote, _unless_harmless(text, r"[\w ./:=,|-]", escaped), quote)
 
 
 def comment_text(text: Column | str) -> Column:

@@ -72,8 +72,7 @@ _READABLE_TYPES = (
 def warehouse_type(declared: Column) -> Column:
     """The warehouse's name for a declared type. Nested and unknown types become ``VARIANT``."""
     name = F.upper(declared)
-    kept = rf"\A(?:{'|'.join(WAREHOUSE_TYPES)}|(?:{'|'.join(SIZED_TYPES)})\([^()]+\))\z"
-    target = F.when(name.rlike(kept), name)
+    target = F.when(name.isin(*WAREHOUSE_TYPES) | name.rlike(rf"\A(?:{'|'.join(SIZED_TYPES)})\([^()]+\)\z"), name)
     for alias, canonical in TYPE_ALIASES.items():
         target = target.when(name == alias, canonical)
     return target.otherwise("VARIANT")

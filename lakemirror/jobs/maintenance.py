@@ -124,7 +124,7 @@ def touch_partitions(
     export, before = _open(spark, data_dir, out_dir, settings)
     touches = _pending(export, before, log.ALTER_PARTITION)
     after = maintenance.register_partitions(before, touches, export["storage_objects"]).publish()
-    touched = accepted(listed_partitions(accepted(touches))).select(*LOCATION_KEY).distinct()
+    touched = accepted(listed_partitions(touches)).select(*LOCATION_KEY).distinct()
     files = _marked_if_in(skew_join(after.files, touched, LOCATION_KEY), before.files, [*TABLE_KEY, "path"])
     return files.selectExpr(*LOCATION_KEY, "path", "size", "modified", "not existed is_new")
 

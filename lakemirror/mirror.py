@@ -65,10 +65,9 @@ class Mirror:
 
     def publish(self) -> Mirror:
         """Store the changes as one new version, and return that."""
-        changes = dict(self.changes)
-        if "tables" in changes:
-            changes["roots"] = own_roots(changes["tables"])
-        return Mirror(self.version.commit(changes), self.settings)
+        staged = self.version.stage(self.changes)
+        roots = {"roots": own_roots(staged.read("tables"))} if "tables" in self.changes else {}
+        return Mirror(staged.commit(roots), self.settings)
 
     @property
     def tables(self) -> DataFrame:

@@ -28,6 +28,9 @@ from lakemirror.schemas import REJECTION_TYPES, TABLE_KEY
 from lakemirror.settings import Settings
 from lakemirror.version import STAMP
 
+# The columns of a judged table or event from which the mirror's entry for the table is made.
+ENTRY_SOURCES = ["definition", "target_namespace", "shared_root", "root_name", "root_rel_path"]
+
 
 def filter_in_scope(events: DataFrame, settings: Settings) -> DataFrame:
     """The events that succeeded and whose table and database no exclusion pattern matches."""
@@ -105,34 +108,32 @@ def judge_events(events: DataFrame, warehouse: Warehouse) -> DataFrame:
     return _placed(spelled, warehouse, "acting_db").withColumn("reason", reason)
 
 
-def listed_partitions(events: DataFrame) -> DataFrame:
-    """One row per entry of the ``partitions`` of judged events, with its ``pos`` from 1 and own ``reason``.
-
-    A drop goes by location alone, so its values aren't checked.
-    """
-    definition, rel_location = F.col("definition"), F.col("rel_location")
-    entries = events.select(
-        *TABLE_KEY, "seq", "kind", "partitions", definition["location"].alias("_base"), key_count(definition).alias("_keys")
-    ).select(*TABLE_KEY, "seq", "kind", "_base", "_keys", F.posexplode("partitions").alias("_index", "_entry"))
+def _judge_entries(events: DataFrame, entries: Column) -> DataFrame:
+    """Judge the partitions that ``entries`` generates. A drop goes by location, so its values aren't checked."""
+    carried, rel_location = [*TABLE_KEY, "seq", "kind", "reason", "_keys"], F.col("rel_location")
     problem = F.when(log.is_kind(log.DROP_PARTITION), F.when(rel_location.isNull(), "outside")).otherwise(
         partition_problem("vals", F.col("_keys"), rel_location)
     )
     return (
-        entries.select(
-            *TABLE_KEY,
-            "seq",
-            "kind",
-            "_keys",
-            (F.col("_index") + 1).alias("pos"),
+        events.withColumns({"_base": F.col("definition.location"), "_keys": key_count(F.col("definition"))})
+        .select(*carried, "_base", entries.alias("_index", "_entry"))
+        .select(
+            *carried,
+            F.expr("coalesce(_index + 1, 0) as pos"),
             or_empty("_entry.vals").alias("vals"),
             "_entry.location",
             relative_location("_base", "_entry.location").alias("rel_location"),
         )
-        .withColumn("reason", problem)
+        .withColumn("reason", F.when(F.col("pos") > 0, problem).otherwise(F.col("reason")))
         .drop("_keys")
     )
 
 
+def listed_partitions(judged: DataFrame) -> DataFrame:
+    """One row per partition of each accepted event, with its ``pos`` from 1 and its own ``reason``."""
+    return _judge_entries(accepted(judged), F.posexplode("partitions"))
+
+
 def accepted(judged: DataFrame) -> DataFrame:
     return judged.where("reason is null")
 
@@ -147,12 +148,16 @@ def rejections(judged: DataFrame) -> DataFrame:
 
 def event_rejections(judged: DataFrame) -> DataFrame:
     """Every refused event, at ``pos`` 0, and every refused partition of the other events."""
-    events = rejections(judged.withColumn("pos", F.lit(0)))
-    return events.unionByName(rejections(listed_partitions(accepted(judged))))
+    return rejections(_judge_entries(judged, F.posexplode_outer(F.when(F.isnull("reason"), F.col("partitions")))))
+
+
+def as_mirror_tables(judged: DataFrame, last_seq: Column | None = None) -> DataFrame:
+    """Accepted tables or events, one per table, as rows of the mirror's tables."""
+    return judged.select(*TABLE_KEY, mirror_entry(last_seq).alias("entry")).select(*TABLE_KEY, "entry.*")
 
 
-def mirror_entry() -> Column:
-    """What the mirror stores for an accepted table or event: a row of its tables, without the key."""
+def mirror_entry(last_seq: Column | None = None) -> Column:
+    """A row of the mirror's tables without its key, from the :data:`ENTRY_SOURCES` of a judged row."""
     return F.struct(
         "definition.location",
         "definition.input_format",
@@ -162,9 +167,9 @@ def mirror_entry() -> Column:
         bind_columns(F.col("definition.cols")).alias("cols"),
         or_empty("definition.partition_keys").alias("partition_keys"),
         "shared_root",
-        F.lit(None).cast("bigint").alias("last_seq"),
+        F.lit(last_seq).cast("bigint").alias("last_seq"),
         "target_namespace",
-        "file_format",
+        file_format(F.col("definition")).alias("file_format"),
         "root_name",
         "root_rel_path",
         F.lit(STAMP).alias("created_by"),

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.functions import events as log
 from lakemirror.functions.definitions import dropped_names, or_empty
-from lakemirror.operators.skew import skew_join
+from lakemirror.operators.skew import skew_join, stacked
 from lakemirror.schemas import TABLE_KEY
 
 
@@ -33,31 +33,34 @@ def evolve_columns(tables: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply ``changes`` (db, tbl, seq, dropped, added) to the ``cols`` of mirror tables, as if in seq order.
 
     A change drops names and then appends the bound columns that aren't there. No replay is needed for that:
-    what remains of a name is its first addition after its last drop, with the stored columns counting as
-    added before everything else. So a table's changes never meet in one task, however many they are.
+    a stored column stays unless it is ever dropped, and otherwise a name's first addition after its last
+    drop stays. So a table's changes never meet in one task, however many they are; only its names do.
     """
     column_key = [*TABLE_KEY, "name"]
-    changed = changes.where("size(dropped) + size(added) > 0").select(*TABLE_KEY, F.lit(True).alias("_changed"))
-    flagged = tables.join(changed.distinct(), TABLE_KEY, "left")
-
-    stored = flagged.where("_changed").selectExpr(*TABLE_KEY, "cast(null as bigint) seq", "cols added")
-    additions = (
-        stored.unionByName(changes.select(*stored.columns))
-        .select(*TABLE_KEY, "seq", F.posexplode("added").alias("pos", "column"))
-        .withColumn("name", F.col("column.name"))
-    )
-    last_drops = (
-        changes.select(*TABLE_KEY, "seq", F.explode("dropped").alias("name"))
-        .groupBy(*column_key)
-        .agg(F.max("seq").alias("dropped_at"))
-    )
-    remaining = (
-        skew_join(additions, last_drops, column_key, "left")
+    drops = changes.selectExpr(*TABLE_KEY, "seq", "explode(dropped) name")
+    last_drops = drops.groupBy(*column_key).agg(F.max("seq").alias("dropped_at"))
+    additions = changes.selectExpr(*TABLE_KEY, "seq", "posexplode(added) as (pos, col)")
+    lasting = (
+        skew_join(additions.withColumn("name", F.col("col.name")), last_drops, column_key, "left")
         .where("dropped_at is null or seq > dropped_at")
         .groupBy(*column_key)
-        .agg(F.min(F.struct("seq", "pos", "column")).alias("addition"))
+        .agg(F.min(F.struct("seq", "pos", "col")).alias("addition"))
+    )
+    net_changes = (
+        stacked(lasting, last_drops)
         .groupBy(*TABLE_KEY)
-        .agg(F.sort_array(F.collect_list("addition"))["column"].alias("_cols"))
+        .agg(
+            F.collect_list(F.when(F.isnotnull("dropped_at"), F.col("name"))).alias("_dropped"),
+            F.sort_array(F.collect_list("addition"))["col"].alias("_added"),
+        )
+    )
+
+    def other_than(columns: str, names: str) -> Column:
+        return F.filter(or_empty(columns), lambda col: ~F.array_contains(or_empty(names), col["name"]))
+
+    return (
+        tables.join(net_changes, TABLE_KEY, "left")
+        .withColumn("cols", other_than("cols", "_dropped"))
+        .withColumn("cols", F.concat("cols", other_than("_added", "cols.name")))
+        .select(*tables.columns)
     )
-    cols = F.when(F.col("_changed"), or_empty("_cols")).otherwise(F.col("cols"))
-    return flagged.join(remaining, TABLE_KEY, "left").withColumn("cols", cols).select(*tables.columns)

@@ -11,17 +11,18 @@ from pyspark.sql import functions as F
 from lakemirror.functions import events as log
 from lakemirror.mirror import Mirror
 from lakemirror.operators.admission import (
+    ENTRY_SOURCES,
     accepted,
     after_last_seen,
+    as_mirror_tables,
     judge_events,
     listed_partitions,
-    mirror_entry,
     rejections,
 )
 from lakemirror.operators.columns import evolve_columns
 from lakemirror.operators.manifest import LOCATION_KEY, partition_places, relist, table_places
 from lakemirror.operators.placement import Warehouse
-from lakemirror.operators.skew import upsert, without
+from lakemirror.operators.skew import extremes, greatest_per, upsert, without
 from lakemirror.schemas import TABLE_KEY
 from lakemirror.storage.scratch import materialize
 
@@ -33,15 +34,12 @@ def pending(mirror: Mirror, events: DataFrame, warehouse: Warehouse, *kinds: str
     return judge_events(after_last_seen(events.where(log.committed(*kinds)), mirror.tables), warehouse)
 
 
-def _first_definitions(judged: DataFrame, order: str) -> DataFrame:
-    firsts = accepted(judged).groupBy(*TABLE_KEY).agg(F.min_by(mirror_entry(), order).alias("entry"))
-    return firsts.select(*TABLE_KEY, "entry.*")
-
-
 def _with_missing_tables(mirror: Mirror, judged: DataFrame, order: str) -> Mirror:
+    """Define each table that the mirror lacks by the first accepted row for it."""
     stored = mirror.tables
-    missing = _first_definitions(without(judged, stored, TABLE_KEY), order)
-    return mirror.changed(tables=stored.unionByName(missing))
+    firsts = extremes(accepted(judged), TABLE_KEY, F.min_by(F.struct(*ENTRY_SOURCES), order).alias("first"))
+    missing = firsts.join(stored, TABLE_KEY, "left_anti").select(*TABLE_KEY, "first.*")
+    return mirror.changed(tables=stored.unionByName(as_mirror_tables(missing)))
 
 
 def _without_contents(mirror: Mirror, tables: DataFrame) -> Mirror:
@@ -61,10 +59,8 @@ def ensure_tables(mirror: Mirror, tables: DataFrame) -> Mirror:
 
 def replace_tables(mirror: Mirror, creations: DataFrame) -> Mirror:
     """Define each table by its last accepted create event, with no partitions and no files."""
-    newest = accepted(creations).groupBy(*TABLE_KEY).agg(
-        F.max_by(mirror_entry().withField("last_seq", F.col("seq")), "seq").alias("entry")
-    )
-    created = materialize(newest.select(*TABLE_KEY, "entry.*"))
+    newest = extremes(accepted(creations), TABLE_KEY, F.max_by(F.struct("seq", *ENTRY_SOURCES), "seq").alias("newest"))
+    created = materialize(as_mirror_tables(newest.select(*TABLE_KEY, "newest.*"), last_seq=F.col("seq")))
     return _without_contents(mirror, created).changed(
         tables=upsert(mirror.tables, created, TABLE_KEY), quarantine=rejections(creations).distinct()
     )
@@ -98,29 +94,27 @@ def register_partitions(mirror: Mirror, events: DataFrame, listing: DataFrame |
     The last one with given values replaces all that the mirror has with those values. With a storage
     ``listing``, each registered location also gets the files that lie under it now.
     """
-    partitions = materialize(listed_partitions(accepted(events)))
-    last = accepted(partitions).groupBy(*PARTITION_KEY).agg(F.max(F.struct("seq", "pos", "rel_location")).alias("last"))
-    winners = last.select(*PARTITION_KEY, "last.rel_location", "last.seq")
+    partitions = materialize(listed_partitions(events))
+    winners = greatest_per(accepted(partitions), PARTITION_KEY, "seq", "pos", "rel_location").drop("pos")
     mirror = _with_missing_tables(mirror, events, "seq").changed(
         partitions=upsert(mirror.partitions, winners, PARTITION_KEY), quarantine=_quarantined(events, partitions)
     )
     if listing is None:
         return mirror
-    places = partition_places(accepted(partitions), "seq")
-    return mirror.changed(files=relist(mirror.files, listing, places, innermost=False))
+    places = materialize(partition_places(accepted(partitions), "seq"))
+    return mirror.changed(files=relist(mirror.files, listing, places))
 
 
 def drop_partitions(mirror: Mirror, events: DataFrame) -> Mirror:
-    """Unregister the partitions at exactly the locations that ``events`` list, with their files."""
-    partitions = materialize(listed_partitions(accepted(events)))
-    return drop_locations(mirror, accepted(partitions)).changed(quarantine=_quarantined(events, partitions))
+    """Unregister the partitions at exactly the locations that ``events`` list, with their files.
 
-
-def drop_locations(mirror: Mirror, locations: DataFrame) -> Mirror:
-    """Unregister by (db, tbl, rel_location), whatever the values. Nested locations stay."""
+    Values don't matter, and nested locations stay.
+    """
+    partitions = materialize(listed_partitions(events))
     return mirror.changed(
-        partitions=without(mirror.partitions, locations, LOCATION_KEY),
-        files=without(mirror.files, locations, LOCATION_KEY),
+        partitions=without(mirror.partitions, accepted(partitions), LOCATION_KEY),
+        files=without(mirror.files, accepted(partitions), LOCATION_KEY),
+        quarantine=_quarantined(events, partitions),
     )
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from lakemirror.functions.locations import folder, is_data_file, trim_slashes
 from lakemirror.operators.prefixes import join_enclosing
-from lakemirror.operators.skew import skew_join, without
+from lakemirror.operators.skew import extremes, greatest_per, skew_join, without
 from lakemirror.schemas import TABLE_KEY
+from lakemirror.storage.scratch import materialize
 
 LOCATION_KEY = [*TABLE_KEY, "rel_location"]
 FILE_COLUMNS = [*LOCATION_KEY, "path", "size", "modified"]
@@ -19,8 +20,7 @@ FILE_COLUMNS = [*LOCATION_KEY, "path", "size", "modified"]
 
 def current_objects(listing: DataFrame) -> DataFrame:
     """One row per path of merged listings: the last modified, then the largest."""
-    newest = listing.groupBy("path").agg(F.max(F.struct("modified", "size")).alias("newest"))
-    return newest.select("path", "newest.size", "newest.modified")
+    return greatest_per(listing, ["path"], "modified", "size")
 
 
 def data_files(listing: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def table_places(tables: DataFrame) -> DataFrame:
 
 def partition_places(partitions: DataFrame, newest: str) -> DataFrame:
     """Where the files of judged partitions lie. If their table has moved, the greatest ``newest`` knows."""
-    return partitions.groupBy(*LOCATION_KEY).agg(trim_slashes(F.max_by("location", newest)).alias("place"))
+    return extremes(partitions, LOCATION_KEY, F.max_by(trim_slashes("location"), newest).alias("place"))
 
 
 def list_files(listing: DataFrame, places: DataFrame, innermost: bool = True) -> DataFrame:
@@ -59,15 +59,19 @@ def list_files(listing: DataFrame, places: DataFrame, innermost: bool = True) ->
     """
     holders = folders_under(listing, places)
     if innermost:
-        holders = holders.groupBy(*TABLE_KEY, "folder").agg(F.max_by("rel_location", "place").alias("rel_location"))
+        holders = extremes(holders, [*TABLE_KEY, "folder"], F.max("rel_location").alias("rel_location"))
     return skew_join(data_files(listing), holders, ["folder"]).select(*FILE_COLUMNS)
 
 
-def relist(files: DataFrame, listing: DataFrame, places: DataFrame, innermost: bool = True) -> DataFrame:
-    """Replace the registered files of ``places`` by those that are stored there now."""
-    kept = without(files, places.where("rel_location is null"), TABLE_KEY)
-    kept = without(kept, places.where("rel_location is not null"), LOCATION_KEY)
-    return kept.unionByName(list_files(listing, places, innermost))
+def files_elsewhere(files: DataFrame, places: DataFrame) -> DataFrame:
+    """The registered files that belong to none of ``places``. A table's own place stands for all its files."""
+    kept = without(files, places.where("rel_location is not null"), LOCATION_KEY)
+    return without(kept, places.where("rel_location is null"), TABLE_KEY)
+
+
+def relist(files: DataFrame, listing: DataFrame, places: DataFrame) -> DataFrame:
+    """Replace the registered files of each of ``places`` by all that are stored under it now."""
+    return files_elsewhere(files, places).unionByName(list_files(listing, places, innermost=False))
 
 
 def assign_files_to_partitions(partitions: DataFrame, listing: DataFrame) -> DataFrame:
@@ -76,11 +80,13 @@ def assign_files_to_partitions(partitions: DataFrame, listing: DataFrame) -> Dat
     ``partitions`` are judged catalog partitions. Of several at one location, the greatest id owns the file.
     ``n_holders`` counts all partitions of the table that the file lies under.
     """
-    places = partitions.groupBy("table_id", trim_slashes("location").alias("place")).agg(
-        F.max("partition_id").alias("partition_id"), F.count_distinct("partition_id").alias("n_holders")
-    )
-    owners = folders_under(listing, places).groupBy("table_id", "folder").agg(
-        F.max_by("partition_id", F.length("place")).alias("partition_id"), F.sum("n_holders").alias("n_holders")
+    places = materialize(
+        partitions.groupBy("table_id", trim_slashes("location").alias("place")).agg(
+            F.max("partition_id").alias("partition_id"), F.count_distinct("partition_id").alias("n_holders")
+        )
     )
+    innermost = F.max_by("partition_id", F.octet_length("place")).alias("partition_id")
+    holders = folders_under(listing, places)
+    owners = holders.groupBy("table_id", "folder").agg(innermost, F.sum("n_holders").alias("n_holders"))
     owned = skew_join(data_files(listing), owners, ["folder"])
     return owned.select("table_id", "path", "partition_id", "size", "n_holders")

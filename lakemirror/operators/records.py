@@ -39,8 +39,8 @@ def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
 def json_objects(records: DataFrame) -> DataFrame:
     """The records whose ``body`` is a well-formed JSON object, with its ``members``."""
     body = F.col("body")
-    decoded = with_parsed(records, "_decoded", json_records.decode_object(body))
-    return decoded.withColumn("members", json_records.members(body, F.col("_decoded"))).drop("_decoded")
+    read = records.withColumn("_reading", json_records.first_reading(body))
+    return with_parsed(read, "members", json_records.members(body, F.col("_reading"))).drop("_reading")
 
 
 def _of_format(tables: DataFrame, wanted: str) -> DataFrame:
@@ -52,12 +52,12 @@ def _with_table(records: DataFrame, tables: DataFrame, *columns: Column | str) -
 
 
 def _plain_separator() -> Column:
-    """The separator of a text table without quotes and escapes; null for any other table."""
+    """A pattern for the separator of a text table without quotes and escapes; null for any other table."""
     definition = own_definition()
     separator = text_option(definition, "field_delimiter", skip_empty=True)
     escape, quote = text_option(definition, "escape_char"), text_option(definition, "quote_char")
     plain = (file_format(definition) == "CSV") & escape.isNull() & quote.isNull()
-    return F.when(plain, F.coalesce(separator, F.lit(DEFAULT_FIELD_DELIMITER)))
+    return F.when(plain, delimited.literal_pattern(F.coalesce(separator, F.lit(DEFAULT_FIELD_DELIMITER))))
 
 
 def project_by_position(records: DataFrame, mirror_tables: DataFrame) -> DataFrame:
@@ -132,26 +132,25 @@ def project_partition_columns(mirror_partitions: DataFrame, mirror_tables: DataF
 
 def count_failed_casts(records: DataFrame, tables: DataFrame) -> DataFrame:
     """Per column of the plain text tables: its ``n_values``, and the ``n_failed`` that don't fit its type."""
-    plain = tables.withColumn("separator", _plain_separator()).where("separator is not null")
-    rules = F.transform("cols", lambda col: col.withField("type", type_rule(col["type"])))
-    value = F.col("value")
-    filled = value != ""
+    plain = tables.withColumn("pattern", _plain_separator()).where("pattern is not null")
+    rules = F.transform("cols", lambda col: col.withField("type", type_rule(col["type"]))).alias("rules")
+
+    def check(col: Column, index: Column) -> Column:
+        value = F.get("fields", index)
+        return F.struct(col["name"].alias("column_name"), F.when(value != "", fits_type(value, col["type"])).alias("fits"))
+
     return (
-        _with_table(records, plain, "table_id", delimited.literal_pattern(F.col("separator")).alias("pattern"), rules.alias("rules"))
-        .select("table_id", "rules", F.split("body", F.col("pattern")).alias("fields"))
-        .select("table_id", "fields", F.posexplode("rules").alias("index", "column"))
-        .withColumn("value", F.get("fields", F.col("index")))
-        .groupBy("table_id", F.col("column.name").alias("column_name"))
-        .agg(
-            F.count_if(filled).alias("n_values"),
-            F.count_if(F.when(filled, ~fits_type(value, F.col("column.type")))).alias("n_failed"),
-        )
+        _with_table(records, plain, "table_id", "pattern", rules)
+        .withColumn("fields", F.split("body", F.col("pattern")))
+        .select("table_id", F.inline(F.transform("rules", check)))
+        .groupBy("table_id", "column_name")
+        .agg(F.count("fits").alias("n_values"), F.count_if(~F.col("fits")).alias("n_failed"))
     )
 
 
 def scan_schemaless_records(records: DataFrame, tables: DataFrame) -> DataFrame:
     """Each record of the JSON and plain text tables without columns, as ``record_key`` and ``value_text``."""
-    readable = tables.where(F.size("cols") == 0).withColumn("pattern", delimited.literal_pattern(_plain_separator()))
+    readable = tables.where(F.size("cols") == 0).withColumn("pattern", _plain_separator())
     readable = readable.where(F.col("pattern").isNotNull() | (file_format(own_definition()) == "JSON"))
     body, members, is_json = F.col("body"), F.col("members"), F.col("pattern").isNull()
 
@@ -167,8 +166,8 @@ def scan_schemaless_records(records: DataFrame, tables: DataFrame) -> DataFrame:
     )
     return (
         _with_table(records, readable, "pattern")
-        .withColumn("decoded", F.when(is_json, json_records.decode_object(body)))
-        .withColumn("members", json_records.members(body, F.col("decoded")))
+        .withColumn("reading", F.when(is_json, json_records.first_reading(body)))
+        .withColumn("members", F.when(is_json, json_records.members(body, F.col("reading"))))
         .select(*RECORD_KEY, F.inline(F.when(is_json, from_json).otherwise(from_fields)))
     )
 
@@ -178,9 +177,9 @@ def find_undeclared_keys(records: DataFrame, tables: DataFrame) -> DataFrame:
     key = F.col("record_key")
     json_tables = _of_format(tables, "JSON").withColumn("names", F.col("cols.name"))
     lower_names = F.transform("names", lambda name: F.lower(name)).alias("lower_names")
-    undeclared = F.array_except(F.map_keys(json_records.decode_object(F.col("body"))), "names")
+    undeclared = F.array_except("members.keys", "names")
     return (
-        _with_table(records, json_tables, "table_id", "names", lower_names)
+        json_objects(_with_table(records, json_tables, "table_id", "names", lower_names))
         .select("table_id", "path", "lower_names", F.explode(undeclared).alias("record_key"))
         .groupBy("table_id", "record_key")
         .agg(

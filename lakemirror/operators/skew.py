@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from lakemirror.storage.scratch import materialize
 # A running measure: F.sum, F.min or F.max, and what it is taken over.
 Measure = tuple[Callable[[Column], Column], Column]
 
+_HASH = "_hash"
 _SLICE = "_slice"
 _TILE_ROWS = 1000
 
@@ -28,9 +30,22 @@ def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
     relies on its partitioning. An aggregation on the same keys, before or after, would prevent that.
     Joining on a hash of the keys as well gives the join a partitioning that nothing else shares.
     """
-    spread = F.xxhash64(*keys)
-    joined = rows.withColumn("_spread", spread).join(other.withColumn("_spread", spread), [*keys, "_spread"], how)
-    return joined.drop("_spread")
+    rows, other = (side.withColumn(_HASH, F.xxhash64(*keys)) for side in (rows, other))
+    return rows.join(other, [_HASH, *keys], how).drop(_HASH)
+
+
+def extremes(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``rows.groupBy(*keys).agg(*aggregates)``, for minima and maxima of texts and structs.
+
+    Spark sorts for these, and sorts fast only on what differs in its first eight bytes. Paths and table
+    names rarely do, so a hash of the keys goes first. It does in :func:`skew_join` for the same reason.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias(_HASH), *keys).agg(*aggregates).drop(_HASH)
+
+
+def greatest_per(rows: DataFrame, keys: Sequence[str], *fields: str) -> DataFrame:
+    """One row per key, with the ``fields`` of its greatest row as compared by those fields in turn."""
+    return extremes(rows, keys, F.max(F.struct(*fields)).alias("_greatest")).select(*keys, "_greatest.*")
 
 
 def without(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -38,9 +53,14 @@ def without(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame
     return skew_join(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
+def stacked(*parts: DataFrame) -> DataFrame:
+    """All rows of ``parts``, with null in the columns that a part lacks."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
+
+
 def upsert(rows: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``newer``, and those of ``rows`` whose keys it doesn't have. Columns that it lacks are null."""
-    return without(rows, newer, keys).unionByName(newer, allowMissingColumns=True)
+    return stacked(without(rows, newer, keys), newer)
 
 
 @dataclass(frozen=True)
@@ -60,7 +80,9 @@ class Ordered:
         """Order ``rows``. The keys must not be null, and the order must have no ties within a key."""
         sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
         # The slice boundaries come from a sample, so they are fixed before anything depends on them.
-        return cls(materialize(sliced), keys, order)
+        sliced = materialize(sliced)
+        n_slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return cls(sliced.repartitionById(n_slices, _SLICE), keys, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -72,27 +94,24 @@ class Ordered:
 
     def running(self, *, include_row: bool = True, **measures: Measure) -> Ordered:
         """Add a column per measure, taken over the key's earlier rows and by default the row itself."""
-        group = [*self.keys, _SLICE]
-        earlier_slices = Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        group, start = [*self.keys, _SLICE], Window.unboundedPreceding
+        totals = {name: total(value) for name, (total, value) in measures.items()}
+        in_slice = Window.partitionBy(*group).orderBy(*self.order).rowsBetween(start, 0 if include_row else -1)
+        local = self.sliced.withColumns({name: total.over(in_slice) for name, total in totals.items()})
+
+        earlier = Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(start, -1)
+        so_far = F.struct(*(total(name).over(earlier).alias(name) for name, (total, _) in measures.items()))
         carried = (
             self.sliced.groupBy(*group)
-            .agg(*(total(value).alias(name) for name, (total, value) in measures.items()))
-            .select(
-                *group,
-                F.count("*").over(earlier_slices).alias("_earlier"),
-                *(total(F.col(name)).over(earlier_slices).alias(f"_{name}") for name, (total, _) in measures.items()),
-            )
-            .where("_earlier > 0")
-            .drop("_earlier")
+            .agg(*(total.alias(name) for name, total in totals.items()))
+            .select(*group, F.when(F.count("*").over(earlier) > 0, so_far).alias("_carried"))
+            .where("_carried is not null")
         )
-        last_row = Window.currentRow if include_row else -1
-        in_slice = Window.partitionBy(*group).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, last_row)
-        local = self.sliced.withColumns({name: total(value).over(in_slice) for name, (total, value) in measures.items()})
         # Only the first key of a slice can have earlier slices, so there is at most one row per slice.
         combined = local.join(F.broadcast(carried), group, "left").withColumns(
-            {name: _combine(total, F.col(name), F.col(f"_{name}")) for name, (total, _) in measures.items()}
+            {name: _combine(total, F.col(name), F.col(f"_carried.{name}")) for name, (total, _) in measures.items()}
         )
-        return replace(self, sliced=combined.drop(*(f"_{name}" for name in measures)))
+        return replace(self, sliced=combined.drop("_carried"))
 
 
 def _combine(total: Callable[[Column], Column], local: Column, carried: Column) -> Column:

@@ -13,17 +13,18 @@ from lakemirror.storage.scratch import materialize
 _DIRECTORY_KEY = [*TABLE_KEY, "rel_dir"]
 
 
-def uncovered_directories(files: DataFrame, tables: DataFrame, partitions: DataFrame) -> DataFrame:
-    """The directories of registered ``files`` that none of a table's judged ``partitions`` covers.
+def with_directory(files: DataFrame) -> DataFrame:
+    return files.withColumn("directory", directory("path")).withColumn("directory", trim_slashes("directory"))
 
-    Gives ``directory``, ``n_files``, ``n_bytes`` and ``rel_dir``, which is null outside the table.
+
+def uncovered_directories(directories: DataFrame, tables: DataFrame, partitions: DataFrame) -> DataFrame:
+    """The rows of ``directories`` (db, tbl, directory) that none of a table's judged ``partitions`` covers.
+
+    Each gets its ``rel_dir``, which is null outside the table. Tables without partition keys give no rows.
 
     A partition, valid or not, covers every directory that starts with its relative location as plain text,
     so ``b=1`` also covers ``b=10``. That errs towards keeping data registered.
     """
-    directories = files.groupBy(*TABLE_KEY, trim_slashes(directory("path")).alias("directory")).agg(
-        F.count("*").alias("n_files"), F.sum("size").alias("n_bytes")
-    )
     bases = tables.where(F.size("partition_keys") > 0).select(*TABLE_KEY, "location")
     directories = skew_join(directories, bases, TABLE_KEY).select(
         *directories.columns, relative_location("location", "directory").alias("rel_dir")
@@ -32,14 +33,14 @@ def uncovered_directories(files: DataFrame, tables: DataFrame, partitions: DataF
 
     # Most directories are a partition's own. The rest are cut at each length that a cover of their table has.
     doubtful = materialize(without(directories, covers.withColumnRenamed("cover", "rel_dir"), _DIRECTORY_KEY))
-    lengths = covers.select(*TABLE_KEY, F.length("cover").alias("length")).distinct()
+    lengths = covers.selectExpr(*TABLE_KEY, "length(cover) length").distinct()
     beginnings = (
         skew_join(doubtful, lengths, TABLE_KEY)
         .where("length < length(rel_dir)")
         .select(*_DIRECTORY_KEY, F.left("rel_dir", "length").alias("cover"))
     )
-    covered = skew_join(beginnings, covers.distinct(), [*TABLE_KEY, "cover"], "left_semi")
-    return without(doubtful, covered, _DIRECTORY_KEY)
+    covered = skew_join(beginnings, covers.distinct(), [*TABLE_KEY, "cover"])
+    return materialize(without(doubtful, covered, _DIRECTORY_KEY))
 
 
 def outside_directories(uncovered: DataFrame) -> DataFrame:

@@ -19,8 +19,10 @@ from lakemirror.operators.placement import own_root_name
 from lakemirror.operators.skew import numbered, skew_join
 from lakemirror.settings import RootMode, Settings
 
+_STEP_FIELDS = ["statement_kind", "statement"]
 
-def _named(judged: DataFrame, settings: Settings) -> DataFrame:
+
+def with_sql_names(judged: DataFrame, settings: Settings) -> DataFrame:
     """Escape the names that several statements of a row share."""
     return judged.withColumns({"_table": identifier("tbl"), "_own_root": identifier(own_root_name(settings))})
 
@@ -29,9 +31,10 @@ def _step(kind: Column | str, statement: Column) -> Column:
     return F.struct(F.lit(kind).alias("statement_kind"), statement.alias("statement"))
 
 
-def _numbered_steps(rows: DataFrame, keep: list[str], steps: Column) -> DataFrame:
-    exploded = rows.select(*keep, F.posexplode(steps).alias("_index", "_step"))
-    return exploded.select(keep[0], (F.col("_index") + 1).alias("step"), *keep[1:], "_step.*")
+def numbered_steps(rows: DataFrame, steps: Column) -> DataFrame:
+    """One row per entry of ``steps``, with its ``step`` from 1, ``statement_kind`` and ``statement``."""
+    exploded = rows.select("*", F.posexplode(steps).alias("_index", "_step"))
+    return exploded.selectExpr("*", "_index + 1 step", "_step.*")
 
 
 def _root_statement(settings: Settings, replace: Column, stamp: bool = True) -> Column:
@@ -103,7 +106,7 @@ def _drop_steps() -> Column:
 
 def root_statements(tables: DataFrame, settings: Settings, replace: bool = False, stamp: bool = True) -> DataFrame:
     """The statement that creates the own root of each accepted table. Equal root names aren't merged."""
-    return _named(accepted(tables).where("shared_root is null"), settings).select(
+    return with_sql_names(accepted(tables).where("shared_root is null"), settings).select(
         "table_id",
         F.col("_own_root").alias("root_name"),
         _root_statement(settings, F.lit(replace), stamp).alias("statement"),
@@ -113,13 +116,13 @@ def root_statements(tables: DataFrame, settings: Settings, replace: bool = False
 def table_statements(tables: DataFrame, settings: Settings, replace: bool = False) -> DataFrame:
     """The statement that creates each accepted table, and the namespace to run it in."""
     statement = _table_statement(settings, F.lit(replace)).alias("statement")
-    return _named(accepted(tables), settings).select("table_id", "db", "tbl", "target_namespace", statement)
+    return with_sql_names(accepted(tables), settings).select("table_id", "db", "tbl", "target_namespace", statement)
 
 
 def definition_statements(tables: DataFrame, settings: Settings) -> DataFrame:
     """All statements that ensure each accepted table, numbered by ``step``."""
     steps = F.array_compact(_definition_steps(settings, F.lit(False)))
-    return _numbered_steps(_named(accepted(tables), settings), ["table_id"], steps)
+    return numbered_steps(with_sql_names(accepted(tables), settings), steps).select("table_id", "step", *_STEP_FIELDS)
 
 
 def partition_statements(tables: DataFrame, partitions: DataFrame) -> DataFrame:
@@ -147,35 +150,39 @@ def partition_statements(tables: DataFrame, partitions: DataFrame) -> DataFrame:
 
 def column_statements(events: DataFrame, settings: Settings) -> DataFrame:
     """The statements that drop and then add the columns of each accepted alteration."""
-    altering = accepted(events).where(log.is_kind(log.ALTER_TABLE))
-    keep = ["seq", "db", "tbl"]
-    return _numbered_steps(_named(altering, settings), keep, F.array_compact(_column_steps(settings)))
+    altering = with_sql_names(accepted(events).where(log.is_kind(log.ALTER_TABLE)), settings)
+    steps = numbered_steps(altering, F.array_compact(_column_steps(settings)))
+    return steps.select("seq", "step", "db", "tbl", *_STEP_FIELDS)
 
 
 def drop_statements(events: DataFrame, settings: Settings) -> DataFrame:
     """The statements of each accepted drop event. A partition's ``step`` is its place in the event's list."""
     dropping = accepted(events).where(log.is_kind(*log.DROPPING_KINDS))
-    steps = _numbered_steps(_named(dropping, settings), ["seq"], _drop_steps())
-    return steps.where("statement is not null").drop("statement_kind")
+    steps = numbered_steps(with_sql_names(dropping, settings), _drop_steps())
+    return steps.where("statement is not null").select("seq", "step", "statement")
+
+
+def reaching_warehouse(events: DataFrame, settings: Settings) -> DataFrame:
+    """The judged events that have :func:`event_steps`. A rename has one that does nothing."""
+    return with_sql_names(events.where("coalesce(reason, 'rename') = 'rename'"), settings)
 
 
-def event_steps(events: DataFrame, settings: Settings) -> DataFrame:
-    """The judged events that reach the warehouse, each with its ``steps``: (statement_kind, statement).
+def event_steps(settings: Settings) -> Column:
+    """An event's statements in order, as (statement_kind, statement).
 
     Every change but a drop first makes sure that its table exists, so a log can be replayed from any point.
     """
     changes = F.concat(
         _definition_steps(settings, log.is_kind(log.CREATE_TABLE)), _registration_steps(), _column_steps(settings)
     )
-    steps = (
-        F.when(F.col("reason").isNotNull(), F.array(_step("noop", F.lit(sql.NO_ALTERATION))))
+    return F.array_compact(
+        F.when(log.is_unfollowed_rename(), F.array(_step("noop", F.lit(sql.NO_ALTERATION))))
         .when(log.is_kind(*log.DROPPING_KINDS), _drop_steps())
         .otherwise(changes)
     )
-    reaching = events.where("reason is null or reason = 'rename'")
-    return _named(reaching, settings).select(*events.columns, F.array_compact(steps).alias("steps"))
 
 
 def event_statements(events: DataFrame, settings: Settings) -> DataFrame:
     """One row per statement of each judged event, numbered by ``step``."""
-    return _numbered_steps(event_steps(events, settings), ["seq", "db", "tbl"], F.col("steps"))
+    steps = numbered_steps(reaching_warehouse(events, settings), event_steps(settings))
+    return steps.select("seq", "step", "db", "tbl", *_STEP_FIELDS)

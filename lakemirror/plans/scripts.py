@@ -19,9 +19,15 @@ from lakemirror.functions.sql_text import identifier, is_plain_identifier
 from lakemirror.operators.admission import accepted, filter_in_scope, judge_events, once
 from lakemirror.operators.batching import compact_partition_batches
 from lakemirror.operators.placement import Warehouse
-from lakemirror.operators.skew import numbered, skew_join
+from lakemirror.operators.skew import numbered, skew_join, stacked
 from lakemirror.operators.stale import stale_directories
-from lakemirror.plans.ddl import definition_statements, event_steps, partition_statements
+from lakemirror.plans.ddl import (
+    definition_statements,
+    event_steps,
+    numbered_steps,
+    partition_statements,
+    reaching_warehouse,
+)
 from lakemirror.plans.sync import SyncPlan
 from lakemirror.schemas import TABLE_KEY
 from lakemirror.settings import Settings
@@ -66,20 +72,16 @@ def replay_commands(events: DataFrame, warehouse: Warehouse) -> DataFrame:
         "new_def",
         "partitions partition_list",
     )
-    return judge_events(materialize(single.unionByName(merged, allowMissingColumns=True)), warehouse)
+    return judge_events(materialize(stacked(single, merged)), warehouse)
 
 
 def replay_script(commands: DataFrame, settings: Settings) -> DataFrame:
     """The statements of :func:`replay_commands`, in :data:`REPLAY_ORDER`. Each first selects its namespace."""
-    defines = F.col("reason").isNull() & ~log.is_kind(*log.DROPPING_KINDS)
+    defines = ~log.is_unfollowed_rename() & ~log.is_kind(*log.DROPPING_KINDS)
     is_safe = _is_safe(F.when(defines, _defined_names()), F.when(defines, F.col("added.name")))
-    return (
-        event_steps(commands, settings)
-        .withColumn("is_safe", is_safe)
-        .select("*", F.posexplode(F.array_prepend("steps", F.struct(*_use_namespace()))).alias("index", "entry"))
-        .select("*", "entry.*", (F.col("index") + 1).alias("step"))
-        .select(*REPLAY_ORDER, *TABLE_KEY, *_STATEMENT_COLUMNS)
-    )
+    steps = F.concat(F.array(F.struct(*_use_namespace())), event_steps(settings))
+    statements = numbered_steps(reaching_warehouse(commands, settings).withColumn("is_safe", is_safe), steps)
+    return statements.select(*REPLAY_ORDER, *TABLE_KEY, *_STATEMENT_COLUMNS)
 
 
 def sync_script(plan: SyncPlan, settings: Settings) -> DataFrame:
@@ -97,13 +99,12 @@ def sync_script(plan: SyncPlan, settings: Settings) -> DataFrame:
         sql.drop_partition(identifier("tbl"), F.col("rel_dir"), F.col("location")).alias("statement"),
     )
     phases = [
+        tables.select("table_id", *_use_namespace()),
         definition_statements(plan.tables, settings).withColumnRenamed("step", "rank"),
         drops,
         partition_statements(plan.tables, plan.partitions).withColumnRenamed("batch_no", "rank"),
     ]
-    statements = tables.select("table_id", F.lit(0).alias("phase"), *_use_namespace())
-    for phase, rows in enumerate(phases, start=1):
-        statements = statements.unionByName(rows.withColumn("phase", F.lit(phase)), allowMissingColumns=True)
+    statements = materialize(stacked(*(rows.withColumn("phase", F.lit(phase)) for phase, rows in enumerate(phases))))
     steps = numbered(statements, ["table_id"], ["phase", "rank", "rel_dir"], "step")
     return skew_join(steps, tables, ["table_id"]).select(*TABLE_KEY, F.col("step").cast("int"), *_STATEMENT_COLUMNS)
 

@@ -10,18 +10,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemirror.functions.locations import directory, trim_slashes
+from lakemirror.functions.locations import trim_slashes
 from lakemirror.mirror import Mirror
 from lakemirror.operators.admission import accepted, judge_partitions, judge_tables, rejections
-from lakemirror.operators.maintenance import PARTITION_KEY, drop_locations, drop_tables, ensure_tables
-from lakemirror.operators.manifest import LOCATION_KEY, partition_places, relist, table_places
+from lakemirror.operators.maintenance import PARTITION_KEY, drop_tables, ensure_tables
+from lakemirror.operators.manifest import LOCATION_KEY, files_elsewhere, list_files, table_places
 from lakemirror.operators.placement import Warehouse
-from lakemirror.operators.skew import numbered, skew_join, upsert, without
-from lakemirror.operators.stale import outside_directories, stale_directories, uncovered_directories
+from lakemirror.operators.skew import greatest_per, numbered, stacked, without
+from lakemirror.operators.stale import outside_directories, stale_directories, uncovered_directories, with_directory
 from lakemirror.schemas import TABLE_KEY
 from lakemirror.storage.scratch import materialize
 
 _HAS_KEYS = "size(partition_keys) > 0"
+_DIRECTORY_KEY = [*TABLE_KEY, "directory"]
 
 
 @dataclass(frozen=True)
@@ -38,48 +39,53 @@ def plan_sync(files: DataFrame, tables: DataFrame, partitions: DataFrame, wareho
 
     The export must be at least as new as the files, or partitions added in between would count as stale.
     """
-    judged = judge_tables(tables, warehouse)
+    judged = materialize(judge_tables(tables, warehouse))
     keyed = accepted(judged).where(_HAS_KEYS)
     judged_partitions = materialize(judge_partitions(partitions, keyed))
-    return SyncPlan(judged, judged_partitions, uncovered_directories(files, keyed, judged_partitions))
+    directories = with_directory(files).select(*_DIRECTORY_KEY).distinct()
+    return SyncPlan(judged, judged_partitions, uncovered_directories(directories, keyed, judged_partitions))
 
 
 def sync_actions(plan: SyncPlan) -> DataFrame:
     """The plan as one row per ``action``, numbered by ``step`` within each table."""
-    synced = accepted(plan.tables)
-    phases = [
-        synced.selectExpr(*TABLE_KEY, f"posexplode(if({_HAS_KEYS}, array('ensure_table'), array('ensure_table', 'refresh'))) as (phase, action)"),
-        stale_directories(plan.uncovered).selectExpr(*TABLE_KEY, "1 phase", "'drop_partition' action", "rel_dir rel_location"),
-        accepted(plan.partitions).selectExpr(*TABLE_KEY, "2 phase", "'add_partition' action", "rel_location", "partition_id").distinct(),
-    ]
-    actions = phases[0].unionByName(phases[1], True).unionByName(phases[2], True)
+    on_tables = accepted(plan.tables).selectExpr(
+        *TABLE_KEY, f"explode(if({_HAS_KEYS}, array('ensure_table'), array('ensure_table', 'refresh'))) action"
+    )
+    drops = stale_directories(plan.uncovered).selectExpr(*TABLE_KEY, "'drop_partition' action", "rel_dir rel_location")
+    adds = accepted(plan.partitions).selectExpr(*TABLE_KEY, "'add_partition' action", "rel_location", "partition_id")
+    phase = F.array_position(F.lit(["ensure_table", "refresh", "drop_partition", "add_partition"]), F.col("action"))
+    actions = stacked(on_tables, drops, adds.distinct()).withColumn("phase", phase)
     steps = numbered(actions, TABLE_KEY, ["phase", "partition_id", "rel_location"], "step")
     return steps.select(*TABLE_KEY, F.col("step").cast("int"), "action", "rel_location", "partition_id")
 
 
 def apply_sync(mirror: Mirror, plan: SyncPlan, listing: DataFrame) -> Mirror:
     """The mirror after the plan. Its quarantine lists what was refused, and whose removals were cancelled."""
-    stale = stale_directories(plan.uncovered)
-    mirror = drop_locations(ensure_tables(mirror, plan.tables), stale.withColumnRenamed("rel_dir", "rel_location"))
-    placed = mirror.files.withColumn("directory", trim_slashes(directory("path")))
-    mirror = mirror.changed(files=without(placed, stale, [*TABLE_KEY, "directory"]).drop("directory"))
+    added = _additions(ensure_tables(mirror, plan.tables), plan.tables, plan.partitions, listing)
+    stale = stale_directories(plan.uncovered).withColumnRenamed("rel_dir", "rel_location")
 
-    cancelled = outside_directories(plan.uncovered).groupBy(*TABLE_KEY).agg(
-        F.lit("removals_cancelled").alias("reason"), F.min("directory").alias("location")
-    )
-    mirror = _register(mirror, plan.tables, plan.partitions, listing)
-    return mirror.changed(quarantine=mirror.quarantine.unionByName(rejections(cancelled)))
+    # Most of the old mirror is superseded, so that goes first and leaves little for the other steps.
+    partitions = materialize(without(without(mirror.partitions, added.partitions, PARTITION_KEY), stale, LOCATION_KEY))
+    vacated = without(mirror.partitions, partitions, LOCATION_KEY)
+    files = without(files_elsewhere(mirror.files, added.places), stacked(stale, vacated), LOCATION_KEY)
+    files = without(with_directory(files), stale, _DIRECTORY_KEY).drop("directory")
+
+    cancelled = outside_directories(plan.uncovered).groupBy(*TABLE_KEY).agg(F.min("directory").alias("location"))
+    synced = added.beside(partitions, files)
+    cancelled = rejections(cancelled.withColumn("reason", F.lit("removals_cancelled")))
+    return synced.changed(quarantine=synced.quarantine.unionByName(cancelled))
 
 
 def sync_catalog(
     mirror: Mirror, tables: DataFrame, partitions: DataFrame, listing: DataFrame, warehouse: Warehouse
 ) -> Mirror:
-    """Plan and apply a sync of a catalog export into ``mirror``, which may be empty."""
-    if mirror.version.has("files") or "files" in mirror.changes:
+    """Plan and apply a sync of a catalog export into ``mirror``. A new mirror has nothing to compare with."""
+    if mirror.version.number or mirror.changes:
         return apply_sync(mirror, plan_sync(mirror.files, tables, partitions, warehouse), listing)
     judged = judge_tables(tables, warehouse)
-    judged_partitions = materialize(judge_partitions(partitions, accepted(judged).where(_HAS_KEYS)))
-    return _register(ensure_tables(mirror, judged), judged, judged_partitions, listing)
+    judged_partitions = judge_partitions(partitions, accepted(judged).where(_HAS_KEYS))
+    added = _additions(ensure_tables(mirror, judged), judged, judged_partitions, listing)
+    return added.beside(mirror.partitions, mirror.files)
 
 
 def publish_tables(
@@ -88,24 +94,29 @@ def publish_tables(
     """Register ``tables`` afresh: their definitions, all their valid partitions, and their current files."""
     judged = judge_tables(tables, warehouse)
     emptied = ensure_tables(drop_tables(mirror, accepted(judged)), judged)
-    return _register(emptied, judged, materialize(judge_partitions(partitions, accepted(judged))), listing)
+    added = _additions(emptied, judged, judge_partitions(partitions, accepted(judged)), listing)
+    return added.beside(emptied.partitions, emptied.files)
 
 
-def _register(mirror: Mirror, tables: DataFrame, partitions: DataFrame, listing: DataFrame) -> Mirror:
-    """Register the newest partition per values, and list its files and those of tables without keys."""
-    newest = accepted(partitions).groupBy(*PARTITION_KEY).agg(
-        F.max(F.struct("partition_id", "rel_location", "location")).alias("newest")
-    )
-    winners = materialize(newest.select(*PARTITION_KEY, "newest.*"))
-
-    registered = mirror.partitions
-    replaced = skew_join(registered, winners.withColumn("replaced", F.lit(True)).select(*PARTITION_KEY, "replaced"), PARTITION_KEY, "left")
-    vacated = replaced.groupBy(*LOCATION_KEY).agg(F.every(F.col("replaced").isNotNull()).alias("vacated")).where("vacated")
-
-    refreshed = skew_join(mirror.tables, accepted(tables).where(f"not {_HAS_KEYS}"), TABLE_KEY, "left_semi")
-    places = materialize(partition_places(winners, "partition_id").unionByName(table_places(refreshed)))
-    return mirror.changed(
-        partitions=upsert(registered, winners.drop("location"), PARTITION_KEY),
-        files=relist(without(mirror.files, vacated, LOCATION_KEY), listing, places),
-        quarantine=mirror.quarantine.unionByName(rejections(partitions).distinct()),
-    )
+@dataclass(frozen=True)
+class _Additions:
+    """What the source gives to ``mirror``: its ``partitions``, and the ``files`` at ``places``."""
+
+    mirror: Mirror
+    partitions: DataFrame
+    places: DataFrame
+    files: DataFrame
+
+    def beside(self, partitions: DataFrame, files: DataFrame) -> Mirror:
+        """The mirror with these additions, and with the given ones of its earlier partitions and files."""
+        return self.mirror.changed(partitions=stacked(partitions, self.partitions), files=stacked(files, self.files))
+
+
+def _additions(mirror: Mirror, tables: DataFrame, partitions: DataFrame, listing: DataFrame) -> _Additions:
+    """The newest partition per values, with its files, and the files of the tables without keys."""
+    winners = materialize(greatest_per(accepted(partitions), PARTITION_KEY, "partition_id", "rel_location", "location"))
+    located = winners.select(*LOCATION_KEY, trim_slashes("location").alias("place")).distinct()
+    unkeyed = mirror.tables.join(accepted(tables).where(f"not {_HAS_KEYS}"), TABLE_KEY, "left_semi")
+    places = materialize(located.unionByName(table_places(unkeyed)))
+    mirror = mirror.changed(quarantine=mirror.quarantine.unionByName(rejections(partitions).distinct()))
+    return _Additions(mirror, winners.drop("location"), places, list_files(listing, places))

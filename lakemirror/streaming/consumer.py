@@ -17,13 +17,13 @@ from pyspark.sql.streaming import StreamingQuery
 from lakemirror.storage.store import BUCKET_BYTES, Store
 
 
-def unseen(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """The rows of ``batch`` whose ``seq`` isn't in ``seen``.
+def unseen(rows: DataFrame, seen: DataFrame, batch: DataFrame) -> DataFrame:
+    """The distinct ``rows``, which come from the events of ``batch``, whose ``seq`` isn't in ``seen``.
 
-    ``seen`` is stored in about the order of seq, so the range of the batch skips nearly all of its files.
+    ``seen`` is stored in about the order of seq, so the batch's least seq skips nearly all of its files.
     """
-    lowest, highest = batch.agg(F.min("seq"), F.max("seq")).first()
-    return batch.join(seen.where(F.col("seq").between(F.lit(lowest), F.lit(highest))), "seq", "left_anti")
+    recent = seen.where(F.col("seq") >= batch.agg(F.min("seq")).scalar())
+    return rows.distinct().join(recent, "seq", "left_anti")
 
 
 class Consumer(ABC):

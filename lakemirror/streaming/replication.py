@@ -30,35 +30,42 @@ from lakemirror.operators.admission import (
     judge_events,
     listed_partitions,
     mirror_entry,
-    once,
 )
 from lakemirror.operators.columns import evolve_columns
 from lakemirror.operators.maintenance import PARTITION_KEY
 from lakemirror.operators.manifest import LOCATION_KEY, relist, table_places
 from lakemirror.operators.placement import Warehouse
-from lakemirror.operators.skew import skew_join, upsert, without
+from lakemirror.operators.skew import extremes, greatest_per, skew_join, stacked, upsert
 from lakemirror.schemas import TABLE_KEY
+from lakemirror.storage.scratch import materialize
 from lakemirror.storage.store import Version
-from lakemirror.streaming.consumer import Consumer
+from lakemirror.streaming.consumer import Consumer, unseen
 
 _ENTRY = f"struct<{schemas.MIRROR_ENTRY}>"
 _COLUMN_CHANGE = f"dropped array<string>, added {schemas.BOUND_COLUMN_LIST}"
 
-# What replication stores beside the mirror. Wherever there is `is_new`, it marks what the last batch changed.
+# What replication stores beside the mirror.
 STATE_SCHEMAS = {
-    # Every event that was taken up, judged. It filters repeats, and serves drops that arrive late.
+    # Each table's last_seq from before replication began. The events after it may arrive in any order.
+    "baseline": "db string, tbl string, last_seq bigint",
+    # The events, judged. `defines` marks those that create their table if it is missing.
     "journal": (
         "seq bigint, kind string, db string, tbl string, acting_db string, reason string, defines boolean, "
-        f"definition {_ENTRY}, partitions array<{schemas.PARTITION}>, {_COLUMN_CHANGE}"
+        f"resets boolean, definition {_ENTRY}, partitions array<{schemas.PARTITION}>, {_COLUMN_CHANGE}"
     ),
-    # `baseline` is the table's last_seq from before replication began; later events may still arrive in any order.
-    "progress": "db string, tbl string, baseline bigint, last_seq bigint, reset_seq bigint, is_new boolean",
-    # Since each table's reset: the event that defined it, and those that changed its columns.
-    "steps": f"db string, tbl string, seq bigint, definition {_ENTRY}, {_COLUMN_CHANGE}",
-    # The last registration of each partition's values, and, without values, the last drop of each location.
-    "marks": "db string, tbl string, vals array<string>, rel_location string, seq bigint, pos int, is_new boolean",
+    # Each table's last event, last reset and last definition, and what the last batch did to it.
+    "progress": (
+        "db string, tbl string, last_seq bigint, reset_seq bigint, defined_seq bigint, "
+        "just_reset boolean, just_redefined boolean, just_dropped_late boolean"
+    ),
+    # Since each table's reset: the definition that it started from, and the changes to its columns.
+    "origins": f"db string, tbl string, seq bigint, definition {_ENTRY}",
+    "column_changes": f"db string, tbl string, seq bigint, {_COLUMN_CHANGE}",
+    # The last registration of each partition's values and, without values, the last drop of each location.
+    "marks": "db string, tbl string, vals array<string>, rel_location string, seq bigint, pos int, is_old boolean",
 }
-_MERGED = ["tables", "roots", "partitions", "files", "progress", "steps", "marks"]
+# The tables of which a batch rewrites the buckets that it touches. The others are only appended to.
+_MERGED = ["tables", "roots", "partitions", "files", "progress", "origins", "column_changes", "marks"]
 
 
 class Replicator(Consumer):
@@ -67,84 +74,90 @@ class Replicator(Consumer):
     Args:
         listing: Gives the storage listing as of now. With it, added and touched partitions and tables get
             their files. Without it, files are only ever removed.
+        definitions_only: Follow tables and columns, but no partitions or files.
     """
 
     schemas = {**MIRROR_SCHEMAS, **STATE_SCHEMAS}
 
-    def __init__(self, mirror: Mirror, warehouse: Warehouse, listing: Callable[[], DataFrame] | None = None):
+    def __init__(
+        self,
+        mirror: Mirror,
+        warehouse: Warehouse,
+        listing: Callable[[], DataFrame] | None = None,
+        definitions_only: bool = False,
+    ):
         store = mirror.version.store
         super().__init__(store.spark, store.folder.url("."), store.bucket_bytes)
         self.warehouse = warehouse
         self.listing = listing
+        self.definitions_only = definitions_only
 
     def mirror(self) -> Mirror:
         """The mirror as of the last batch that was merged."""
         return Mirror(self.store.latest(), self.warehouse.settings)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        is_accepted = F.isnull("reason")
+        has_target = ~log.is_kind(log.ALTER_TABLE) | F.isnotnull("old_db")
+        judged = judge_events(stream, self.warehouse).withColumns(
+            {
+                "defines": is_accepted & ~log.is_kind(*log.DROPPING_KINDS) & has_target,
+                "resets": is_accepted & log.is_kind(*log.RESETTING_KINDS),
+                "definition": mirror_entry(),
+            }
+        )
+        return judged.select(*self.store.version(0).read("journal").columns)
+
     def merge(self, batch: DataFrame) -> None:
         version = self.store.latest()
-        names = batch.select(F.explode(F.array("db", log.acting_database())).alias("db"), "tbl")
-        version = version.touching(names, TABLE_KEY, _MERGED)
-        before = Mirror(version, self.warehouse.settings)
-
-        recent = version.read("journal")
-        if version.has("journal"):
-            recent = recent.where(F.col("seq") >= F.lit(batch.agg(F.min("seq")).first()[0]))
-        progress = _known_progress(version.read("progress"), before.tables)
-        version = version.stage(appended={"journal": self._take_up(batch, recent, progress)})
+        earlier_events = version.read("journal")
+        if version.has("tables") and not version.has("journal"):
+            version = version.stage({"baseline": version.read("tables").select(*TABLE_KEY, "last_seq")})
+        version = version.stage(appended={"journal": after_last_seen(batch, version.read("baseline"))})
         events = version.read_appended("journal")
+        version = version.touching(events.selectExpr("explode(array(db, acting_db)) db", "tbl"), TABLE_KEY, _MERGED)
+        before = Mirror(version, self.warehouse.settings)
 
-        version = version.stage(
-            replaced={"progress": _merge_progress(progress, events), "marks": _merge_marks(version.read("marks"), events)},
-            appended={"audit": event_rejections(events)},
-        )
-        version = version.stage(
-            {
-                "steps": _merge_steps(version, before.tables, events, recent),
-                "partitions": _merge_partitions(version, before.partitions),
-            }
-        )
-        after = Mirror(version, self.warehouse.settings).changed(tables=_merge_tables(version, before.tables, events))
-        if self.listing or version.has("files"):
-            after = after.changed(files=self._merge_files(after, events))
+        extremes_now = {"progress": _merge_progress(version, events)}
+        if not self.definitions_only:
+            extremes_now["marks"] = _merge_marks(version, events)
+        refused = unseen(event_rejections(events), version.read("audit"), events)
+        version = version.stage(extremes_now, appended={"audit": refused})
+
+        in_force = {
+            "origins": _merge_origins(version, before.tables, events, earlier_events),
+            "column_changes": _merge_column_changes(version, events),
+        }
+        if not self.definitions_only:
+            in_force["partitions"] = _merge_partitions(version, before.partitions)
+        version = version.stage(in_force)
+
+        after = Mirror(version, self.warehouse.settings).changed(tables=_merge_tables(version, before.tables))
+        if not self.definitions_only and (self.listing or version.has("files")):
+            after = after.changed(files=self._merge_files(after))
         after.publish()
 
-    def _take_up(self, batch: DataFrame, recent: DataFrame, progress: DataFrame) -> DataFrame:
-        """The journal rows of the events that are new to the mirror."""
-        unseen = once(batch).join(recent, "seq", "left_anti")
-        judged = judge_events(after_last_seen(unseen, progress.withColumn("last_seq", F.col("baseline"))), self.warehouse)
-        has_target = ~log.is_kind(log.ALTER_TABLE) | F.col("old_db").isNotNull()
-        defines = F.col("reason").isNull() & ~log.is_kind(*log.DROPPING_KINDS) & has_target
-        return judged.select(
-            "seq", "kind", *TABLE_KEY, "acting_db", "reason", defines.alias("defines"), mirror_entry().alias("definition"), "partitions", "dropped", "added"
-        )
-
-    def _merge_files(self, mirror: Mirror, events: DataFrame) -> DataFrame:
+    def _merge_files(self, mirror: Mirror) -> DataFrame:
         """Remove the files of what this batch has reset or dropped, and list those of what it has touched."""
-        version = mirror.version
-        new_marks = version.read("marks").where("is_new")
-        resets = version.read("progress").where("is_new").select(*TABLE_KEY, F.lit(True).alias("was_reset"))
-        affected = resets.unionByName(new_marks.select(*TABLE_KEY, F.lit(False).alias("was_reset")))
-        affected = affected.groupBy(*TABLE_KEY).agg(F.max("was_reset").alias("was_reset"))
-        live = mirror.partitions.select(*LOCATION_KEY, F.lit(True).alias("is_live")).distinct()
+        progress, new_marks = mirror.version.read("progress"), mirror.version.read("marks").where("not is_old")
+        affected = stacked(progress.where("just_reset"), new_marks.withColumn("just_reset", F.lit(False)))
+        affected = affected.groupBy(*TABLE_KEY).agg(F.max("just_reset").alias("just_reset"))
+        live = mirror.partitions.selectExpr(*LOCATION_KEY, "true is_live").distinct()
         files = (
             skew_join(skew_join(mirror.files, affected, TABLE_KEY, "left"), live, LOCATION_KEY, "left")
-            .where("was_reset is null or is_live or (rel_location is null and not was_reset)")
-            .drop("was_reset", "is_live")
+            .where("just_reset is null or is_live or (rel_location is null and not just_reset)")
+            .drop("just_reset", "is_live")
         )
         if self.listing is None:
             return files
 
-        registered = skew_join(new_marks.where("vals is not null"), live, LOCATION_KEY).select(*LOCATION_KEY).distinct()
-        partitions = skew_join(registered, mirror.tables.where(F.size("partition_keys") > 0), TABLE_KEY).select(
+        touched = mirror.tables.join(progress.where("just_redefined"), TABLE_KEY, "left_semi")
+        touched = materialize(touched.select(*TABLE_KEY, "location", "partition_keys"))
+        registered = live.join(new_marks.where("vals is not null").select(*LOCATION_KEY).distinct(), LOCATION_KEY)
+        partitions = skew_join(registered, touched.where("size(partition_keys) > 0"), TABLE_KEY).select(
             *LOCATION_KEY, absolute_location("location", "rel_location").alias("place")
         )
-        tables = table_places(skew_join(mirror.tables, _definitions(events).select(*TABLE_KEY).distinct(), TABLE_KEY))
-        return relist(files, self.listing(), partitions.unionByName(tables), innermost=False)
-
-
-def _resets(events: DataFrame) -> DataFrame:
-    return accepted(events).where(log.is_kind(*log.RESETTING_KINDS))
+        return relist(files, self.listing(), materialize(partitions.unionByName(table_places(touched))))
 
 
 def _definitions(events: DataFrame) -> DataFrame:
@@ -152,85 +165,91 @@ def _definitions(events: DataFrame) -> DataFrame:
     return events.where("defines").selectExpr("acting_db db", "tbl", "seq", "definition", "dropped", "added")
 
 
-def _redefined_tables(events: DataFrame) -> DataFrame:
-    return _definitions(events).select(*TABLE_KEY).union(_resets(events).select(*TABLE_KEY)).distinct()
-
-
-def _known_progress(progress: DataFrame, tables: DataFrame) -> DataFrame:
-    """The stored progress, and that of the tables that replication hasn't met yet."""
-    first_met = tables.where("last_seq is not null").selectExpr(*TABLE_KEY, "last_seq", "last_seq baseline")
-    return progress.unionByName(without(first_met, progress, TABLE_KEY), allowMissingColumns=True)
-
-
-def _merge_progress(progress: DataFrame, events: DataFrame) -> DataFrame:
-    is_reset = F.col("reason").isNull() & log.is_kind(*log.RESETTING_KINDS)
-    news = events.select(*TABLE_KEY, F.col("seq").alias("last_seq"), F.when(is_reset, F.col("seq")).alias("new_reset"))
-    reset_seq = F.greatest(F.max("reset_seq"), F.max("new_reset"))
-    return progress.unionByName(news, allowMissingColumns=True).groupBy(*TABLE_KEY).agg(
-        F.max("baseline").alias("baseline"),
-        F.max("last_seq").alias("last_seq"),
-        reset_seq.alias("reset_seq"),
-        F.coalesce(F.max("new_reset") == reset_seq, F.lit(False)).alias("is_new"),
+def _merge_progress(version: Version, events: DataFrame) -> DataFrame:
+    seen = events.selectExpr(
+        *TABLE_KEY,
+        "seq new_seq",
+        "if(resets, seq, null) new_reset",
+        f"if(resets and kind = '{log.DROP_TABLE}', seq, null) new_drop",
+    )
+    defined = _definitions(events).selectExpr(*TABLE_KEY, "seq new_definition")
+    seqs = ["last_seq", "reset_seq", "defined_seq", "new_seq", "new_reset", "new_drop", "new_definition"]
+    return (
+        stacked(version.read("progress"), seen, defined)
+        .groupBy(*TABLE_KEY)
+        .agg(*(F.max(name).alias(name) for name in seqs))
+        .selectExpr(
+            *TABLE_KEY,
+            "greatest(last_seq, new_seq) last_seq",
+            "greatest(reset_seq, new_reset) reset_seq",
+            "greatest(defined_seq, new_definition) defined_seq",
+            "not (greatest(reset_seq, new_reset) <=> reset_seq) just_reset",
+            "coalesce(new_reset, new_definition) is not null just_redefined",
+            "new_drop < defined_seq and new_drop = greatest(reset_seq, new_reset) just_dropped_late",
+        )
     )
 
 
-def _merge_marks(marks: DataFrame, events: DataFrame) -> DataFrame:
-    news = accepted(listed_partitions(accepted(events))).withColumns(
-        {"vals": F.when(log.is_kind(*log.REGISTERING_KINDS), F.col("vals")), "is_new": F.lit(True)}
-    )
-    return (
-        marks.withColumn("is_new", F.lit(False))
-        .unionByName(news.select(*marks.columns))
-        .groupBy(*PARTITION_KEY, F.when(F.col("vals").isNull(), F.col("rel_location")))
-        .agg(F.max(F.struct("seq", "pos", "rel_location", "is_new")).alias("last"))
-        .select(*PARTITION_KEY, "last.*")
+def _merge_marks(version: Version, events: DataFrame) -> DataFrame:
+    marks = version.read("marks").withColumn("is_old", F.lit(True))
+    news = accepted(listed_partitions(events)).withColumns(
+        {"vals": F.when(log.is_kind(*log.REGISTERING_KINDS), F.col("vals")), "is_old": F.lit(False)}
     )
+    keyed = stacked(marks, news).selectExpr("*", "if(vals is null, rel_location, null) dropped")
+    # A repeated event ties with the mark that it made the first time, which then stays old.
+    return greatest_per(keyed, [*PARTITION_KEY, "dropped"], "seq", "pos", "rel_location", "is_old").drop("dropped")
 
 
 def _surviving(rows: DataFrame, removals: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows that no later one of ``removals`` (keys, removed_at, is_new) cancels.
+    """The rows that no later one of ``removals`` (keys, removed_at, just_removed) cancels.
 
     A row without a seq didn't come from the stream. Only removals that arrive after it apply to it.
     """
-    marked = skew_join(rows, removals.selectExpr(*keys, "removed_at", "is_new just_removed"), keys, "left")
-    return marked.where("not coalesce(seq < removed_at, just_removed, false)").select(*rows.columns)
+    marked = skew_join(rows, removals, keys, "left")
+    return marked.where("not coalesce(seq < removed_at, just_removed, false)").drop("removed_at", "just_removed")
 
 
 def _since_reset(rows: DataFrame, version: Version) -> DataFrame:
-    resets = version.read("progress").where("reset_seq is not null").withColumnRenamed("reset_seq", "removed_at")
+    resets = version.read("progress").selectExpr(*TABLE_KEY, "reset_seq removed_at", "just_reset just_removed")
     return _surviving(rows, resets, TABLE_KEY)
 
 
 def _merge_partitions(version: Version, partitions: DataFrame) -> DataFrame:
     marks = version.read("marks")
-    registered = marks.where("is_new and vals is not null").select(*PARTITION_KEY, "rel_location", "seq")
-    drops = marks.where("vals is null").withColumnRenamed("seq", "removed_at")
+    registered = marks.where("vals is not null and not is_old").select(*PARTITION_KEY, "rel_location", "seq")
+    drops = marks.where("vals is null").selectExpr(*LOCATION_KEY, "seq removed_at", "not is_old just_removed")
     return _surviving(_since_reset(upsert(partitions, registered, PARTITION_KEY), version), drops, LOCATION_KEY)
 
 
-def _merge_steps(version: Version, tables: DataFrame, events: DataFrame, recent: DataFrame) -> DataFrame:
-    stored = version.read("steps")
-    # A table that was mirrored by other means starts from the definition that it has.
-    unmet = without(skew_join(tables, _redefined_tables(events), TABLE_KEY), stored, TABLE_KEY)
+def _merge_origins(version: Version, tables: DataFrame, events: DataFrame, earlier_events: DataFrame) -> DataFrame:
+    origins, progress = version.read("origins"), version.read("progress")
+    # A table that was mirrored by other means starts from the definition that it has, before any event.
+    unmet = tables.join(origins, TABLE_KEY, "left_anti").join(progress.where("just_redefined"), TABLE_KEY, "left_semi")
     adopted = unmet.select(*TABLE_KEY, F.struct(*unmet.drop(*TABLE_KEY).columns).alias("definition"))
+
     # After a drop that arrives late, an event that had found the table in place turns out to have created it.
-    dropped = _resets(events).where(log.is_kind(log.DROP_TABLE)).select(*TABLE_KEY).distinct()
-    recalled = skew_join(_definitions(recent), dropped, TABLE_KEY).drop("dropped", "added")
-
-    steps = stored.unionByName(_definitions(events))
-    changes = _since_reset(steps.where("size(dropped) + size(added) > 0").drop("definition"), version)
-    candidates = steps.unionByName(adopted, True).unionByName(recalled, True).where("definition is not null")
-    order = F.struct("seq")
-    origins = _since_reset(candidates, version).groupBy(*TABLE_KEY).agg(
-        F.min(order)["seq"].alias("seq"), F.min_by("definition", order).alias("definition")
-    )
-    return origins.unionByName(changes, allowMissingColumns=True)
+    late = progress.where("just_dropped_late")
+    recalled = _definitions(earlier_events).where(F.col("seq") > late.agg(F.min("reset_seq")).scalar())
+    recalled = skew_join(recalled, late.select(*TABLE_KEY), TABLE_KEY)
+
+    candidates = _since_reset(stacked(origins, adopted, recalled, _definitions(events)), version)
+    first = F.min_by(F.struct("seq", "definition"), F.struct("seq")).alias("first")
+    return extremes(candidates, TABLE_KEY, first).select(*TABLE_KEY, "first.*")
 
 
-def _merge_tables(version: Version, tables: DataFrame, events: DataFrame) -> DataFrame:
-    redefined = _redefined_tables(events)
-    steps = skew_join(version.read("steps"), redefined, TABLE_KEY)
-    origins = steps.where("definition is not null").select(*TABLE_KEY, "definition.*")
-    merged = without(tables, redefined, TABLE_KEY).unionByName(evolve_columns(origins, steps.where("added is not null")))
-    seen = version.read("progress").selectExpr(*TABLE_KEY, "last_seq seen")
-    return merged.join(seen, TABLE_KEY, "left").withColumn("last_seq", F.greatest("last_seq", "seen")).drop("seen")
+def _merge_column_changes(version: Version, events: DataFrame) -> DataFrame:
+    news = _definitions(events).where("size(dropped) + size(added) > 0").drop("definition")
+    return _since_reset(version.read("column_changes").unionByName(news), version).distinct()
+
+
+def _merge_tables(version: Version, tables: DataFrame) -> DataFrame:
+    origins = version.read("origins").select(*TABLE_KEY, "definition.*")
+    evolved = evolve_columns(origins, version.read("column_changes"))
+    progress = version.read("progress").selectExpr(*TABLE_KEY, "last_seq seen", "just_redefined")
+    return (
+        stacked(tables, evolved.withColumn("is_evolved", F.lit(True)))
+        .join(progress, TABLE_KEY, "left")
+        .where("(is_evolved <=> true) = (just_redefined <=> true)")
+        .withColumn("last_seq", F.greatest("last_seq", "seen"))
+        .select(*tables.columns)
+    )
