@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakemirror.functions.definitions import or_empty
+from lakemirror.functions.definitions import key_count, or_empty
+from lakemirror.functions.locations import relative_location
 
 # The value that the source catalog stores for a null partition key. The warehouse can't type it.
 DEFAULT_MARKER = "__HIVE_DEFAULT_PARTITION__"
@@ -28,6 +29,21 @@ def partition_problem(vals: Column | str, n_keys: Column, rel_location: Column)
     )
 
 
+def judged_entries(partitions: Column, definition: Column) -> Column:
+    """A list of (vals, location), each with its ``rel_location`` and its :func:`partition_problem`."""
+    base, n_keys = definition["location"], key_count(definition)
+
+    def locate(entry: Column) -> Column:
+        location = entry["location"]
+        rel_location = relative_location(base, location).alias("rel_location")
+        return F.struct(or_empty(entry["vals"]).alias("vals"), location.alias("location"), rel_location)
+
+    def judge(entry: Column) -> Column:
+        return entry.withField("problem", partition_problem(entry["vals"], n_keys, entry["rel_location"]))
+
+    return F.transform(F.transform(partitions, locate), judge)
+
+
 def spec(vals: Column | str = "vals") -> Column:
     """A partition's values as one text, joined by slashes."""
     return F.array_join(vals, "/").alias("spec")

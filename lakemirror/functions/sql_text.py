@@ -5,25 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Control characters that have a short escape, and the letter that stands for each.
-_SHORT_ESCAPES = "\b\t\n\f\r"
-_SHORT_LETTERS = "btnfr"
+# How a run of printable ASCII, or any one other character, is written.
+_SPELLING = r"""piece -> case
+    when piece rlike r'[\x20-\x7f]' then regexp_replace(piece, r'["\\]', r'\\$0')
+    when contains('\b\t\n\u000c\r', piece) then '\\' || translate(piece, '\b\t\n\u000c\r', 'btnfr')
+    else regexp_replace(hex(encode(piece, 'UTF-16BE')), '.{4}', r'\\u$0') end"""
 
 
 def _escaped(text: Column) -> Column:
     """Put a backslash before backslashes and double quotes, and spell out all that isn't printable ASCII."""
-
-    def spell(piece: Column) -> Column:
-        short = F.concat(F.lit("\\"), F.translate(piece, _SHORT_ESCAPES, _SHORT_LETTERS))
-        code_units = F.regexp_replace(F.hex(F.encode(piece, "UTF-16BE")), ".{4}", r"\\u$0")
-        return (
-            F.when(piece.rlike(r"[\x20-\x7f]"), F.regexp_replace(piece, r'["\\]', r"\\$0"))
-            .when(F.contains(F.lit(_SHORT_ESCAPES), piece), short)
-            .otherwise(code_units)
-        )
-
     pieces = F.regexp_extract_all(text, F.lit(r"(?s)[\x20-\x7f]++|."), 0)
-    return F.array_join(F.transform(pieces, spell), "")
+    return F.array_join(F.call_function("transform", pieces, F.expr(_SPELLING)), "")
 
 
 def _unless_harmless(text: Column | str, harmless: str, escaped: Column) -> Column:

@@ -16,12 +16,11 @@ from lakemirror.functions.definitions import (
     definition_problem,
     dropped_names,
     file_format,
-    key_count,
     or_empty,
     own_definition,
 )
 from lakemirror.functions.locations import relative_location
-from lakemirror.functions.partitions import partition_problem
+from lakemirror.functions.partitions import judged_entries, partition_problem
 from lakemirror.operators.placement import Warehouse, resolve_storage_roots, root_problem, route_namespaces
 from lakemirror.operators.skew import skew_join
 from lakemirror.schemas import REJECTION_TYPES, TABLE_KEY
@@ -82,8 +81,8 @@ def judge_partitions(partitions: DataFrame, tables: DataFrame, how: str = "inner
 def judge_events(events: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Events with their ``reason``, and with what they ask of the mirror spelled the same for all kinds.
 
-    That is: ``acting_db``, the ``definition`` with its ``file_format`` and place, the ``partitions`` to
-    register or drop, and the columns ``dropped`` and ``added``.
+    That is: ``acting_db``, the ``definition`` with its ``file_format`` and place, the judged
+    ``partitions`` to register or drop, and the columns ``dropped`` and ``added``.
     """
     old, new = F.col("old_def"), F.col("new_def")
     alters = log.is_kind(log.ALTER_TABLE) & old.isNotNull()
@@ -91,7 +90,7 @@ def judge_events(events: DataFrame, warehouse: Warehouse) -> DataFrame:
         {
             "acting_db": log.acting_database(),
             "definition": log.acting_definition(),
-            "partitions": log.acting_partitions(),
+            "partitions": judged_entries(log.acting_partitions(), new),
             "dropped": F.when(alters, dropped_names(old, new)),
             "added": F.when(alters, added_columns(old, new)),
         }
@@ -108,30 +107,23 @@ def judge_events(events: DataFrame, warehouse: Warehouse) -> DataFrame:
     return _placed(spelled, warehouse, "acting_db").withColumn("reason", reason)
 
 
-def _judge_entries(events: DataFrame, entries: Column) -> DataFrame:
-    """Judge the partitions that ``entries`` generates. A drop goes by location, so its values aren't checked."""
-    carried, rel_location = [*TABLE_KEY, "seq", "kind", "reason", "_keys"], F.col("rel_location")
-    problem = F.when(log.is_kind(log.DROP_PARTITION), F.when(rel_location.isNull(), "outside")).otherwise(
-        partition_problem("vals", F.col("_keys"), rel_location)
-    )
-    return (
-        events.withColumns({"_base": F.col("definition.location"), "_keys": key_count(F.col("definition"))})
-        .select(*carried, "_base", entries.alias("_index", "_entry"))
-        .select(
-            *carried,
-            F.expr("coalesce(_index + 1, 0) as pos"),
-            or_empty("_entry.vals").alias("vals"),
-            "_entry.location",
-            relative_location("_base", "_entry.location").alias("rel_location"),
-        )
-        .withColumn("reason", F.when(F.col("pos") > 0, problem).otherwise(F.col("reason")))
-        .drop("_keys")
+def _entries(judged: DataFrame, generator: str) -> DataFrame:
+    """The partitions of accepted events. A drop goes by location alone, so its values aren't checked."""
+    carried = [*TABLE_KEY, "seq", "kind"]
+    problem = f"if(kind = '{log.DROP_PARTITION}', nvl2(entry.rel_location, null, 'outside'), entry.problem)"
+    return judged.selectExpr(*carried, "reason", f"{generator}(nvl2(reason, null, partitions)) as (i, entry)").selectExpr(
+        *carried,
+        "coalesce(i + 1, 0) pos",
+        "entry.vals",
+        "entry.location",
+        "entry.rel_location",
+        f"nvl2(entry, {problem}, reason) reason",
     )
 
 
 def listed_partitions(judged: DataFrame) -> DataFrame:
     """One row per partition of each accepted event, with its ``pos`` from 1 and its own ``reason``."""
-    return _judge_entries(accepted(judged), F.posexplode("partitions"))
+    return _entries(judged, "posexplode")
 
 
 def accepted(judged: DataFrame) -> DataFrame:
@@ -148,7 +140,7 @@ def rejections(judged: DataFrame) -> DataFrame:
 
 def event_rejections(judged: DataFrame) -> DataFrame:
     """Every refused event, at ``pos`` 0, and every refused partition of the other events."""
-    return rejections(_judge_entries(judged, F.posexplode_outer(F.when(F.isnull("reason"), F.col("partitions")))))
+    return rejections(_entries(judged, "posexplode_outer"))
 
 
 def as_mirror_tables(judged: DataFrame, last_seq: Column | None = None) -> DataFrame:

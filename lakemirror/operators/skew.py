@@ -23,6 +23,10 @@ _SLICE = "_slice"
 _TILE_ROWS = 1000
 
 
+def _hash_of(keys: Sequence[str]) -> Column:
+    return F.expr(f"xxhash64({', '.join(keys)}) as {_HASH}")
+
+
 def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which adaptive execution can always split the hot keys of ``rows``.
 
@@ -30,8 +34,8 @@ def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
     relies on its partitioning. An aggregation on the same keys, before or after, would prevent that.
     Joining on a hash of the keys as well gives the join a partitioning that nothing else shares.
     """
-    rows, other = (side.withColumn(_HASH, F.xxhash64(*keys)) for side in (rows, other))
-    return rows.join(other, [_HASH, *keys], how).drop(_HASH)
+    hashed = _hash_of(keys)
+    return rows.withColumn(_HASH, hashed).join(other.withColumn(_HASH, hashed), [_HASH, *keys], how).drop(_HASH)
 
 
 def extremes(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -40,7 +44,7 @@ def extremes(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataF
     Spark sorts for these, and sorts fast only on what differs in its first eight bytes. Paths and table
     names rarely do, so a hash of the keys goes first. It does in :func:`skew_join` for the same reason.
     """
-    return rows.groupBy(F.xxhash64(*keys).alias(_HASH), *keys).agg(*aggregates).drop(_HASH)
+    return rows.groupBy(_hash_of(keys), *keys).agg(*aggregates).drop(_HASH)
 
 
 def greatest_per(rows: DataFrame, keys: Sequence[str], *fields: str) -> DataFrame:

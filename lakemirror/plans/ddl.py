@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from lakemirror.functions import events as log
 from lakemirror.functions import statements as sql
 from lakemirror.functions.definitions import file_format, key_count
-from lakemirror.functions.locations import relative_location
-from lakemirror.functions.partitions import BATCH_SIZE, batch_count, partition_problem
+from lakemirror.functions.partitions import BATCH_SIZE, batch_count
 from lakemirror.functions.sql_text import identifier
 from lakemirror.operators.admission import accepted
 from lakemirror.operators.placement import own_root_name
@@ -77,18 +76,14 @@ def _batch_step(clauses: Column, location: Column) -> Column:
 
 def _registration_steps() -> Column:
     """One statement per batch of an event's partitions. Invalid ones are left out after cutting."""
-    definition = F.col("definition")
-
-    def clause(partition: Column) -> Column:
-        vals, rel_location = partition["vals"], relative_location(definition["location"], partition["location"])
-        is_valid = partition_problem(vals, key_count(definition), rel_location).isNull()
-        return F.when(is_valid, sql.partition_clause(sql.key_names(definition), vals, rel_location))
+    keys, location = sql.key_names(F.col("definition")), F.col("definition.location")
 
     def clauses(start: Column) -> Column:
-        return F.array_compact(F.transform(F.slice("partitions", start, BATCH_SIZE), clause))
+        valid = F.filter(F.slice("partitions", start, BATCH_SIZE), lambda entry: entry["problem"].isNull())
+        return F.transform(valid, lambda entry: sql.partition_clause(keys, entry["vals"], entry["rel_location"]))
 
     batches = F.transform(F.sequence(F.lit(1), F.size("partitions"), F.lit(BATCH_SIZE)), clauses)
-    steps = F.transform(batches, lambda batch: _batch_step(batch, definition["location"]))
+    steps = F.transform(batches, lambda batch: _batch_step(batch, location))
     return F.when(F.size("partitions") > 0, steps).otherwise(F.array())
 
 
@@ -96,12 +91,12 @@ def _drop_steps() -> Column:
     """The statements of a drop event, with null in the place of a partition that lies outside its table."""
     table, location = F.col("_table"), F.col("definition.location")
 
-    def drop(rel_location: Column) -> Column:
-        return F.when(rel_location.isNotNull(), _step("drop_partition", sql.drop_partition(table, rel_location, location)))
+    def drop(entry: Column) -> Column:
+        statement = sql.drop_partition(table, entry["rel_location"], location)
+        return F.when(entry["rel_location"].isNotNull(), _step("drop_partition", statement))
 
-    of_table = F.array(_step("drop_table", sql.drop_table(table)), _step("drop_root", sql.drop_root(F.col("_own_root"))))
-    locations = F.transform("partitions", lambda partition: relative_location(location, partition["location"]))
-    return F.when(log.is_kind(log.DROP_TABLE), of_table).otherwise(F.transform(locations, drop))
+    of_table = [_step("drop_table", sql.drop_table(table)), _step("drop_root", sql.drop_root(F.col("_own_root")))]
+    return F.when(log.is_kind(log.DROP_TABLE), F.array(*of_table)).otherwise(F.transform("partitions", drop))
 
 
 def root_statements(tables: DataFrame, settings: Settings, replace: bool = False, stamp: bool = True) -> DataFrame:
