@@ -70,7 +70,8 @@ def format_problem(definition: Column) -> Column:
     named = _named_format(definition)
     has_format = (_is_plain_text(definition) | (named != "")).eqNullSafe(True)
     foreign_codec = ~F.upper(definition["props"][CODEC_PROPERTY]).isin(*PARQUET_CODECS)
-    return F.when(~has_format, "unsupported_format").when(foreign_codec, F.when(named == "PARQUET", "unsupported_codec"))
+    codec_problem = F.when(foreign_codec, F.when(named == "PARQUET", "unsupported_codec"))
+    return F.when(has_format, codec_problem).otherwise("unsupported_format")
 
 
 def definition_problem(definition: Column) -> Column:

@@ -49,11 +49,13 @@ def members(record: Column, reading: Column) -> Column:
     n_matches = F.when(decoded.isNotNull(), F.size(decoded) + 1)
 
     def if_whole(written: Column) -> Column:
-        found = F.struct(F.map_keys(decoded).alias("keys"), F.map_values(decoded).alias("decoded"), written.alias("written"))
+        keys, values = F.map_keys(decoded), F.map_values(decoded)
+        found = F.struct(keys.alias("keys"), values.alias("decoded"), written.alias("written"))
         return F.when(n_matches == F.size(written), found)
 
     depth = F.least(F.regexp_count(record, F.lit(r"[\[{]")), F.lit(_GREATEST_DEPTH))
-    return F.coalesce(if_whole(reading["written"]), F.when(depth > _USUAL_DEPTH, if_whole(_written_values(record, depth))))
+    second_reading = F.when(depth > _USUAL_DEPTH, if_whole(_written_values(record, depth)))
+    return F.coalesce(if_whole(reading["written"]), second_reading)
 
 
 def index_of(found: Column, key: Column) -> Column:

@@ -23,15 +23,9 @@ WAREHOUSE_TYPES = (
 TYPE_ALIASES = {"INTEGER": "INT", "DOUBLE PRECISION": "DOUBLE", "NUMERIC": "DECIMAL"}
 SIZED_TYPES = ("DECIMAL", "CHAR", "VARCHAR")
 
-INTEGER_TYPES = {
-    "TINYINT": T.ByteType(),
-    "SMALLINT": T.ShortType(),
-    "INT": T.IntegerType(),
-    "BIGINT": T.LongType(),
-}
-# The types, decimals aside, whose values can be out of form.
-CHECKED_TYPES = {
-    **INTEGER_TYPES,
+INTEGER_BITS = {"TINYINT": 8, "SMALLINT": 16, "INT": 32, "BIGINT": 64}
+# The other types, decimals aside, whose values can be out of form.
+UNSIZED_TYPES = {
     "FLOAT": T.FloatType(),
     "DOUBLE": T.DoubleType(),
     "BOOLEAN": T.BooleanType(),
@@ -139,16 +133,18 @@ def _convert_field(value: Column, stored: T.StructType, field: T.StructField) ->
     return convert(value[field.name], stored[field.name].dataType, field.dataType).alias(field.name)
 
 
-def type_rule(declared: Column) -> Column:
-    """What :func:`fits_type` needs to know about a declared type, so that it is parsed once per column."""
-    target = warehouse_type(declared)
+def type_rule(target: Column) -> Column:
+    """What :func:`fits_type` needs to know about a :func:`warehouse_type`, worked out once per column."""
 
     def size(pattern: str, group: int) -> Column:
-        return F.regexp_extract(target, pattern, group).try_cast("int")
+        digits = F.when(target.endswith(")"), F.regexp_extract(target, pattern, group))
+        return F.when(digits != "", digits.try_cast("int"))
 
+    greatest = F.create_map(*(F.lit(x) for name, bits in INTEGER_BITS.items() for x in (name, 2 ** (bits - 1) - 1)))
     decimal = r"\ADECIMAL\( *(\d+) *, *(\d+) *\)"
     return F.struct(
         target.alias("target"),
+        F.try_element_at(greatest, target).alias("greatest"),
         size(r"CHAR\((\d+)\)", 1).alias("length"),
         F.when(target == "DECIMAL", 10).otherwise(size(decimal, 1)).alias("precision"),
         F.coalesce(size(decimal, 2), F.lit(0)).alias("scale"),
@@ -157,13 +153,23 @@ def type_rule(declared: Column) -> Column:
 
 def fits_type(text: Column, rule: Column) -> Column:
     """Whether text is in the form of a type that differs from row to row, given by :func:`type_rule`."""
-    fits = F.when(rule["length"].isNotNull(), F.length(text) <= rule["length"])
-    fits = fits.when(rule["precision"].isNotNull(), _fits_decimal(text, rule["precision"], rule["scale"]))
-    for name, data_type in CHECKED_TYPES.items():
+    fits = (
+        F.when(rule["greatest"].isNotNull(), integer_within(text, rule).isNotNull())
+        .when(rule["length"].isNotNull(), F.length(text) <= rule["length"])
+        .when(rule["precision"].isNotNull(), _fits_decimal(text, rule["precision"], rule["scale"]))
+    )
+    for name, data_type in UNSIZED_TYPES.items():
         fits = fits.when(rule["target"] == name, from_text(text, data_type).isNotNull())
     return fits.otherwise(True)
 
 
+def integer_within(text: Column, rule: Column) -> Column:
+    """Text as a bigint, if it is in the form and range of the integer type that ``rule`` describes."""
+    value, greatest = text.try_cast("bigint"), rule["greatest"]
+    in_range = F.when(value.between(-greatest - 1, greatest), value)
+    return F.when(greatest.isNotNull() & _in_form(text, _INTEGER), in_range)
+
+
 def _with_text_keys(data_type: T.DataType) -> T.DataType:
     """The same type with every map keyed by text, as in JSON and in variants."""
     if isinstance(data_type, T.MapType):
@@ -188,18 +194,12 @@ def _bounded_decimal(text: Column, data_type: T.DecimalType) -> Column:
 
 
 def _fits_decimal(text: Column, precision: Column, scale: Column) -> Column:
-    """Decide from the digits, as a cast can't take its precision from a column.
+    """Whether a number fits a decimal type. A cast can't take its precision from a column.
 
-    A number overflows if it has too many digits before the point, or just enough and rounds up from all
-    nines.
+    A double settles all but the numbers near the type's limit. Of those, the significant digits tell: they
+    begin with 1 or 2 above the limit, and with all nines and a five or more where rounding reaches it.
     """
-    whole, fraction, exponent = (
-        F.regexp_extract(text, r"(\d+)\.?(\d*)[eE]?([+-]?\d*)", group) for group in (1, 2, 3)
-    )
-    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    before_point = F.length(digits) - F.length(fraction) + F.coalesce(exponent.try_cast("double"), F.lit(0))
-    leading_nines = F.length(digits) - F.length(F.ltrim(digits, F.lit("9")))
-    carries = (leading_nines >= precision) & (F.substring(digits, precision + 1, 1) >= "5")
-    room = precision - scale
-    in_range = (digits == "") | (before_point < room) | ((before_point == room) & ~carries)
-    return _in_form(text, _NUMBER) & in_range
+    share_of_limit = F.abs(text.try_cast("double")) / F.pow(10.0, precision - scale)
+    digits = F.regexp_replace(text, r"\A[^1-9]+|[eE].*|\D", "")
+    below_limit = (digits >= "4") & (digits < F.concat(F.repeat(F.lit("9"), precision), F.lit("5")))
+    return _in_form(text, _NUMBER) & ((share_of_limit < 0.5) | ((share_of_limit < 2) & below_limit))

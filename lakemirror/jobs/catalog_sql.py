@@ -82,7 +82,8 @@ from per_table group by db
 TARGET_NAME_COLLISIONS = f"""
 with targets as (
     select table_id, db, tbl,
-        case {t.route("db")} when 'listed' then {t.upper("db")} when 'quoted' then db else 'PUBLIC' end target_namespace,
+        case {t.route("db")} when 'listed' then {t.upper("db")} when 'quoted' then db
+            else 'PUBLIC' end target_namespace,
         {t.upper("replace(tbl, ' ', '')")} target_name
     from catalog_tables)
 select *, count(*) over (partition by target_namespace, target_name) n_tables from targets qualify n_tables > 1
@@ -120,7 +121,8 @@ from families join catalog_tables using (table_id)
 
 # The exact numbers that partition_key_cardinality estimates.
 EXACT_KEY_CARDINALITY = f"""
-select table_id, pos::int key_pos, partition_keys[pos].name key_name, count(*) n_partitions, count(distinct val) n_values
+select table_id, pos::int key_pos, partition_keys[pos].name key_name, count(*) n_partitions,
+    count(distinct val) n_values
 from catalog_tables join {t.PARTITIONS} using (db, tbl), unnest(vals) with ordinality u(val, pos)
 where len(vals) = len(partition_keys) group by all
 """

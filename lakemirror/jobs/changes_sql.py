@@ -25,7 +25,8 @@ with marked as (
     from {t.EVENTS} where {t.KNOWN_KIND}),
 runs as (
     select db, tbl, seq, first(seq) over w run_seq, first(new_def.location) over w table_location,
-        case when kind = 'add_partition' then partition_list when old_partition is not null then [old_partition] end parts
+        case when kind = 'add_partition' then partition_list
+            when old_partition is not null then [old_partition] end parts
     from marked where registers window w as (partition by db, tbl, last_other order by seq)),
 ranked as (
     select *, row_number() over (partition by run_seq order by seq, pos) n
@@ -127,7 +128,8 @@ group by db, tbl having 1000 * count(*) >= (select count(*) from {t.EVENTS})
 
 # The values whose quantiles delivery_lag_quantiles estimates.
 DELIVERY_LAGS = f"""
-select event_time::date event_day, list(epoch_us(received_at) - epoch_us(event_time)) lags from {t.ALL_EVENTS} group by 1
+select event_time::date event_day, list(epoch_us(received_at) - epoch_us(event_time)) lags
+from {t.ALL_EVENTS} group by event_day
 """
 
 # The loads that forecast_event_load learns from and predicts.

@@ -50,7 +50,8 @@ from listed where rel_location is not null
 # The rows of export_ddl_plan without their text.
 STATEMENT_KINDS = f"""
 with handled as (
-    select *, if(kind = 'alter_table', old_def, new_def) d, kind = 'alter_table' and old_tbl is distinct from tbl renamed,
+    select *, if(kind = 'alter_table', old_def, new_def) d,
+        kind = 'alter_table' and old_tbl is distinct from tbl renamed,
         case when kind in ('add_partition', 'drop_partition') then partition_list
             when kind = 'alter_partition' and old_partition is not null then [old_partition] end parts,
         if(kind = 'create_table', 'replace', 'ensure') verb

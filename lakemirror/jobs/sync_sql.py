@@ -14,7 +14,8 @@ _STALE = f"stale as (select db, tbl, rel_dir rel_location from ({STALE_DIRECTORI
 
 INITIAL_SYNC = f"""
 with {_SOURCE},
-places as (select db, tbl, location from winners union select db, tbl, location from synced where len(partition_keys) = 0),
+places as (
+    select db, tbl, location from winners union select db, tbl, location from synced where len(partition_keys) = 0),
 files as (select distinct db, tbl, path, size from places join {t.DATA_FILES} on {t.under("location", "path")}),
 file_totals as (select db, tbl, count(*) n_files, sum(size)::bigint n_bytes from files group by all),
 partition_totals as (select db, tbl, count(*) n_partitions from winners group by all)

@@ -7,7 +7,7 @@ jobs, so that the tests compare two independent readings of the same rules.
 EXCLUDED_TABLE = "regexp_full_match(tbl, 'tmp_.*|.*_bak')"
 EXCLUDED_DB = "regexp_full_match(db, 'scratch_.*')"
 IN_SCOPE = f"not ({EXCLUDED_TABLE} or {EXCLUDED_DB})"
-KNOWN_KIND = "kind in ('create_table', 'drop_table', 'alter_table', 'add_partition', 'drop_partition', 'alter_partition')"
+KNOWN_KIND = "regexp_full_match(kind, '(create|drop|alter)_table|(add|drop|alter)_partition')"
 
 ALL_EVENTS = "(select distinct on (seq) * from catalog_events)"
 EVENTS = "(select distinct on (seq) * from catalog_events where ok)"

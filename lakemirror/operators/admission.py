@@ -111,7 +111,8 @@ def _entries(judged: DataFrame, generator: str) -> DataFrame:
     """The partitions of accepted events. A drop goes by location alone, so its values aren't checked."""
     carried = [*TABLE_KEY, "seq", "kind"]
     problem = f"if(kind = '{log.DROP_PARTITION}', nvl2(entry.rel_location, null, 'outside'), entry.problem)"
-    return judged.selectExpr(*carried, "reason", f"{generator}(nvl2(reason, null, partitions)) as (i, entry)").selectExpr(
+    entries = judged.selectExpr(*carried, "reason", f"{generator}(nvl2(reason, null, partitions)) as (i, entry)")
+    return entries.selectExpr(
         *carried,
         "coalesce(i + 1, 0) pos",
         "entry.vals",

@@ -31,12 +31,12 @@ def _runs(events: DataFrame) -> DataFrame:
     )
 
 
-def compact_partition_batches(events: DataFrame) -> DataFrame:
+def compact_partition_batches(events: DataFrame, *of_first: Column | str) -> DataFrame:
     """Cut each run of a table's add and alter partition events into batches that fit one statement.
 
     Any other known event on the table ends a run. Order, repeats and invalid partitions are kept. Gives
-    ``run_seq`` and ``new_def`` of the run's first event, ``batch_no`` from 1, the batch's ``partitions``,
-    and the events ``first_seq`` and ``last_seq`` that they come from.
+    the ``run_seq`` and the columns ``of_first`` of the run's first event, ``batch_no`` from 1, the batch's
+    ``partitions``, and the events ``first_seq`` and ``last_seq`` that they come from.
     """
     known = events.where(log.committed(*log.KNOWN_KINDS))
     registering = known.where(log.is_kind(*log.REGISTERING_KINDS))
@@ -51,5 +51,5 @@ def compact_partition_batches(events: DataFrame) -> DataFrame:
             F.max("seq").alias("last_seq"),
         )
     )
-    heads = once(registering.select("seq", *TABLE_KEY, "new_def")).withColumnRenamed("seq", "run_seq")
+    heads = once(registering.select("seq", *TABLE_KEY, *of_first)).withColumnRenamed("seq", "run_seq")
     return skew_join(batches, heads, ["run_seq"])

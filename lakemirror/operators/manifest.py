@@ -18,21 +18,33 @@ LOCATION_KEY = [*TABLE_KEY, "rel_location"]
 FILE_COLUMNS = [*LOCATION_KEY, "path", "size", "modified"]
 
 
-def current_objects(listing: DataFrame) -> DataFrame:
-    """One row per path of merged listings: the last modified, then the largest."""
-    return greatest_per(listing, ["path"], "modified", "size")
+def current_objects(listing: DataFrame, *kept: str) -> DataFrame:
+    """One row per path of merged listings, and per value of ``kept``: the last modified, then the largest."""
+    return greatest_per(listing, ["path", *kept], "modified", "size")
 
 
-def data_files(listing: DataFrame) -> DataFrame:
-    """The current objects that hold data, each with its ``folder``."""
-    return current_objects(listing).where(is_data_file("path", F.col("size"))).withColumn("folder", folder("path"))
+def _data_files(listing: DataFrame, *kept: str) -> DataFrame:
+    return current_objects(listing, *kept).where(is_data_file("path", F.col("size")))
+
+
+def _data_files_in(listing: DataFrame, folders: DataFrame) -> DataFrame:
+    """The data files directly in each row's ``folder``. Only those objects are searched for their current row."""
+    matched = skew_join(listing.withColumn("folder", folder("path")), folders, ["folder"])
+    return _data_files(matched, *folders.drop("folder").columns)
 
 
 def folder_totals(listing: DataFrame) -> DataFrame:
-    """The data files directly in each folder: ``n_files``, ``n_bytes`` and ``last_modified``."""
-    return data_files(listing).groupBy("folder").agg(
-        F.count("*").alias("n_files"), F.sum("size").alias("n_bytes"), F.max("modified").alias("last_modified")
-    )
+    """The data files directly in each ``folder``: ``n_files``, ``n_bytes`` and ``last_modified``."""
+    totals = F.count("*").alias("n_files"), F.sum("size").alias("n_bytes"), F.max("modified").alias("last_modified")
+    return _data_files(listing).groupBy(folder("path").alias("folder")).agg(*totals)
+
+
+def near(listing: DataFrame, tables: DataFrame) -> DataFrame:
+    """The range of a listing in which the files of ``tables`` lie. For few tables, little of it is read."""
+    place = trim_slashes("location")
+    # The digit zero is the character that follows the slash.
+    first, beyond = (tables.agg(bound).scalar() for bound in (F.min(place), F.max(F.concat(place, F.lit("0")))))
+    return listing.where((F.col("path") > first) & (F.col("path") < beyond))
 
 
 def folders_under(listing: DataFrame, places: DataFrame) -> DataFrame:
@@ -60,7 +72,7 @@ def list_files(listing: DataFrame, places: DataFrame, innermost: bool = True) ->
     holders = folders_under(listing, places)
     if innermost:
         holders = extremes(holders, [*TABLE_KEY, "folder"], F.max("rel_location").alias("rel_location"))
-    return skew_join(data_files(listing), holders, ["folder"]).select(*FILE_COLUMNS)
+    return _data_files_in(listing, holders.select(*LOCATION_KEY, "folder")).select(*FILE_COLUMNS)
 
 
 def files_elsewhere(files: DataFrame, places: DataFrame) -> DataFrame:
@@ -88,5 +100,4 @@ def assign_files_to_partitions(partitions: DataFrame, listing: DataFrame) -> Dat
     innermost = F.max_by("partition_id", F.octet_length("place")).alias("partition_id")
     holders = folders_under(listing, places)
     owners = holders.groupBy("table_id", "folder").agg(innermost, F.sum("n_holders").alias("n_holders"))
-    owned = skew_join(data_files(listing), owners, ["folder"])
-    return owned.select("table_id", "path", "partition_id", "size", "n_holders")
+    return _data_files_in(listing, owners).select("table_id", "path", "partition_id", "size", "n_holders")

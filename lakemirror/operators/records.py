@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakemirror.functions import delimited, json_records
 from lakemirror.functions.definitions import (
@@ -19,7 +18,7 @@ from lakemirror.functions.definitions import (
     record_key,
     text_option,
 )
-from lakemirror.functions.types import CHECKED_TYPES, INTEGER_TYPES, fits_type, from_text, type_rule, warehouse_type
+from lakemirror.functions.types import UNSIZED_TYPES, fits_type, from_text, integer_within, type_rule, warehouse_type
 from lakemirror.operators.skew import skew_join
 from lakemirror.schemas import TABLE_KEY
 
@@ -60,6 +59,12 @@ def _plain_separator() -> Column:
     return F.when(plain, delimited.literal_pattern(F.coalesce(separator, F.lit(DEFAULT_FIELD_DELIMITER))))
 
 
+def _with_rules(columns: str) -> Column:
+    """A list of columns, each with its ``name`` and the ``rule`` of its type."""
+    mapped = F.transform(columns, lambda col: col.withField("type", warehouse_type(col["type"])))
+    return F.transform(mapped, lambda col: col.withField("rule", type_rule(col["type"]))).alias("columns")
+
+
 def project_by_position(records: DataFrame, mirror_tables: DataFrame) -> DataFrame:
     """The ``field_text`` that each column of a mirrored text table reads, by its field number.
 
@@ -106,23 +111,22 @@ def project_by_name(records: DataFrame, tables: DataFrame) -> DataFrame:
 
 def project_partition_columns(mirror_partitions: DataFrame, mirror_tables: DataFrame) -> DataFrame:
     """Each registered value under its partition key, typed by that key. Paths are never parsed."""
-    keys = F.transform("partition_keys", lambda key: key.withField("type", warehouse_type(key["type"])))
-    key_type, raw = F.col("key.type"), F.col("raw_value")
+    rule, raw = F.col("key.rule"), F.col("raw_value")
 
     def typed(name: str) -> Column:
-        return F.when(key_type == name, from_text(raw, CHECKED_TYPES[name]))
+        return F.when(rule["target"] == name, from_text(raw, UNSIZED_TYPES[name]))
 
     partitions = mirror_partitions.select(*TABLE_KEY, "vals", "rel_location").distinct()
     return (
-        skew_join(partitions, mirror_tables.select(*TABLE_KEY, keys.alias("keys")), TABLE_KEY)
-        .select(*partitions.columns, F.posexplode("keys").alias("index", "key"))
+        skew_join(partitions, mirror_tables.select(*TABLE_KEY, _with_rules("partition_keys")), TABLE_KEY)
+        .select(*partitions.columns, F.posexplode("columns").alias("index", "key"))
         .withColumn("raw_value", F.get("vals", F.col("index")))
         .select(
             *TABLE_KEY,
             "rel_location",
             F.col("key.name").alias("key_name"),
             "raw_value",
-            F.coalesce(*(typed(name).cast(T.LongType()) for name in INTEGER_TYPES)).alias("as_integer"),
+            integer_within(raw, rule).alias("as_integer"),
             typed("DATE").alias("as_date"),
             typed("TIMESTAMP").alias("as_timestamp"),
             typed("BOOLEAN").alias("as_boolean"),
@@ -133,16 +137,13 @@ def project_partition_columns(mirror_partitions: DataFrame, mirror_tables: DataF
 def count_failed_casts(records: DataFrame, tables: DataFrame) -> DataFrame:
     """Per column of the plain text tables: its ``n_values``, and the ``n_failed`` that don't fit its type."""
     plain = tables.withColumn("pattern", _plain_separator()).where("pattern is not null")
-    rules = F.transform("cols", lambda col: col.withField("type", type_rule(col["type"]))).alias("rules")
-
-    def check(col: Column, index: Column) -> Column:
-        value = F.get("fields", index)
-        return F.struct(col["name"].alias("column_name"), F.when(value != "", fits_type(value, col["type"])).alias("fits"))
-
+    value = F.col("value")
     return (
-        _with_table(records, plain, "table_id", "pattern", rules)
+        _with_table(records, plain, "table_id", "pattern", _with_rules("cols"))
         .withColumn("fields", F.split("body", F.col("pattern")))
-        .select("table_id", F.inline(F.transform("rules", check)))
+        .selectExpr("table_id", "fields", "posexplode(columns) as (index, col)")
+        .selectExpr("table_id", "col.name column_name", "col.rule", "get(fields, index) value")
+        .select("table_id", "column_name", F.when(value != "", fits_type(value, F.col("rule"))).alias("fits"))
         .groupBy("table_id", "column_name")
         .agg(F.count("fits").alias("n_values"), F.count_if(~F.col("fits")).alias("n_failed"))
     )

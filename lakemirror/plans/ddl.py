@@ -126,7 +126,8 @@ def partition_statements(tables: DataFrame, partitions: DataFrame) -> DataFrame:
     Batches are cut before invalid partitions are left out, so a partition's batch doesn't depend on them.
     """
     definition = F.col("definition")
-    ranked = numbered(partitions.select("table_id", "partition_id", "vals", "rel_location", "reason").distinct(), ["table_id"], ["partition_id"], "rank")
+    distinct = partitions.select("table_id", "partition_id", "vals", "rel_location", "reason").distinct()
+    ranked = numbered(distinct, ["table_id"], ["partition_id"], "rank")
     valid = F.when(F.col("reason").isNull(), F.struct("partition_id", "vals", "rel_location"))
     batches = ranked.groupBy("table_id", batch_count(F.col("rank")).cast("int").alias("batch_no")).agg(
         F.sort_array(F.collect_list(valid)).alias("batch")

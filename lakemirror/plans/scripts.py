@@ -63,7 +63,7 @@ def replay_commands(events: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     handled = filter_in_scope(events, warehouse.settings).drop("event_time", "received_at")
     single = once(handled.where(~log.is_kind(*log.REGISTERING_KINDS))).withColumn("batch_no", F.lit(0))
-    merged = compact_partition_batches(handled).selectExpr(
+    merged = compact_partition_batches(handled, "new_def").selectExpr(
         *TABLE_KEY,
         "run_seq seq",
         "batch_no",

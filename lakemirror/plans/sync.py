@@ -14,7 +14,7 @@ from lakemirror.functions.locations import trim_slashes
 from lakemirror.mirror import Mirror
 from lakemirror.operators.admission import accepted, judge_partitions, judge_tables, rejections
 from lakemirror.operators.maintenance import PARTITION_KEY, drop_tables, ensure_tables
-from lakemirror.operators.manifest import LOCATION_KEY, files_elsewhere, list_files, table_places
+from lakemirror.operators.manifest import LOCATION_KEY, files_elsewhere, list_files, near, table_places
 from lakemirror.operators.placement import Warehouse
 from lakemirror.operators.skew import greatest_per, numbered, stacked, without
 from lakemirror.operators.stale import outside_directories, stale_directories, uncovered_directories, with_directory
@@ -92,9 +92,9 @@ def publish_tables(
     mirror: Mirror, tables: DataFrame, partitions: DataFrame, listing: DataFrame, warehouse: Warehouse
 ) -> Mirror:
     """Register ``tables`` afresh: their definitions, all their valid partitions, and their current files."""
-    judged = judge_tables(tables, warehouse)
+    judged = materialize(judge_tables(tables, warehouse))
     emptied = ensure_tables(drop_tables(mirror, accepted(judged)), judged)
-    added = _additions(emptied, judged, judge_partitions(partitions, accepted(judged)), listing)
+    added = _additions(emptied, judged, judge_partitions(partitions, accepted(judged)), near(listing, judged))
     return added.beside(emptied.partitions, emptied.files)
 
 

@@ -139,7 +139,8 @@ def unsafe_names(tables: DataFrame) -> DataFrame:
         tables.withColumns({"names": F.concat("cols.name", "partition_keys.name"), "n_cols": F.size("cols")})
         .withColumn("folded", F.transform("names", folded))
         .select("*", F.posexplode(F.array_prepend("names", F.col("tbl"))).alias("pos", "name"))
-        .select("table_id", *TABLE_KEY, "pos", role.alias("role"), name, identifier(name).alias("rendered"), problem.alias("problem"))
+        .withColumns({"role": role, "rendered": identifier(name), "problem": problem})
+        .select("table_id", *TABLE_KEY, "pos", "role", "name", "rendered", "problem")
         .where("problem is not null")
     )
 

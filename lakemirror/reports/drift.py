@@ -40,7 +40,8 @@ def table_drift(tables: DataFrame, mirror_tables: DataFrame) -> DataFrame:
     return (
         _comparable(tables, "source")
         .join(_comparable(mirror_tables, "mirror"), TABLE_KEY, "full")
-        .select(*TABLE_KEY, status.alias("status"), *(F.when(status == "changed", flag).alias(name) for name, flag in flags.items()))
+        .withColumns({name: F.when(status == "changed", flag) for name, flag in flags.items()})
+        .select(*TABLE_KEY, status.alias("status"), *flags)
         .where(" or ".join(["status != 'changed'", *flags]))
     )
 

@@ -37,7 +37,11 @@ def similar_schemas(tables: DataFrame, min_similarity: Fraction = MIN_SIMILARITY
     members, signatures = _signatures(tables)
     equal = signatures.where("n_tables > 1").selectExpr("id a", "id b", "1D similarity", "n_tables n_a", "n_tables n_b")
     pairs = equal.unionByName(_similar_signatures(signatures, min_similarity)).select(
-        "a", "b", "similarity", tile_count(F.col("n_a")).alias("left_tiles"), tile_count(F.col("n_b")).alias("right_tiles")
+        "a",
+        "b",
+        "similarity",
+        tile_count(F.col("n_a")).alias("left_tiles"),
+        tile_count(F.col("n_b")).alias("right_tiles"),
     )
     pairs = materialize(pairs)
     left = skew_join(members.selectExpr("id a", "table_id one"), pairs, ["a"])
@@ -59,7 +63,8 @@ def schema_families(tables: DataFrame, min_similarity: Fraction = MIN_SIMILARITY
     assigned = skew_join(members, linked, ["id"], "left").selectExpr("table_id", "coalesce(least, id) family_id")
     assigned = materialize(assigned.join(tables.select("table_id", "db", "tbl", "created_at"), "table_id"))
     age = F.struct(F.isnull("created_at"), "created_at", "table_id")
-    families = assigned.groupBy("family_id").agg(F.count("*").alias("family_size"), F.min_by("table_id", age).alias("oldest"))
+    oldest = F.min_by("table_id", age).alias("oldest")
+    families = assigned.groupBy("family_id").agg(F.count("*").alias("family_size"), oldest)
     return skew_join(assigned, families.where("family_size > 1"), ["family_id"]).selectExpr(
         "table_id", "db", "tbl", "family_id", "family_size", "table_id = oldest is_oldest"
     )
@@ -100,7 +105,7 @@ def _similar_signatures(signatures: DataFrame, min_similarity: Fraction) -> Data
     )
     rarest = F.expr(f"slice(ranked, 1, int(size(ranked) * {whole - part}L div {whole}) + 1)")
     keyed = (
-        ranked.select("id", F.col("ranked.name").alias("names"), F.filter(rarest, lambda n: n["uses"] > 1).alias("rarest"))
+        ranked.withColumns({"names": F.col("ranked.name"), "rarest": F.filter(rarest, lambda name: name["uses"] > 1)})
         .where(F.size("rarest") > 0)
         .select("id", "rarest", F.explode(_bands(min_similarity)).alias("band"))
         .select("id", "band", F.explode("rarest.name").alias("name"))
@@ -114,7 +119,8 @@ def _similar_signatures(signatures: DataFrame, min_similarity: Fraction) -> Data
     candidates = candidates.where("a < b").select("a", "b").distinct()
 
     for side in ("a", "b"):
-        candidates = skew_join(candidates, signatures.selectExpr(f"id {side}", f"names names_{side}", f"n_tables n_{side}"), [side])
+        described = signatures.selectExpr(f"id {side}", f"names names_{side}", f"n_tables n_{side}")
+        candidates = skew_join(candidates, described, [side])
     return (
         candidates.withColumn("common", F.size(F.array_intersect("names_a", "names_b")))
         .withColumn("either", F.expr("size(names_a) + size(names_b) - common"))

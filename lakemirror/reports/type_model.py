@@ -70,4 +70,5 @@ def predict_families(rows: DataFrame, model: DataFrame) -> DataFrame:
         .groupBy("column_name")
         .agg(F.max(F.struct("reliability", "predicted_family")).alias("best"))
     )
-    return skew_join(rows, best, ["column_name"], "left").select(*rows.columns, "best.predicted_family", "best.reliability")
+    predicted = skew_join(rows, best, ["column_name"], "left")
+    return predicted.select(*rows.columns, "best.predicted_family", "best.reliability")

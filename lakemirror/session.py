@@ -11,6 +11,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A job that runs for months leaves no checkpoints behind that it no longer needs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every micro-batch runs the same few hundred stages, which needn't be compiled again each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -74,7 +74,10 @@ def read_table(
     options = options or ReadOptions(column_casing=mirror.settings.column_casing)
     definition = table_definition(mirror, db, tbl)
 
-    files = partition_files(mirror, db, tbl) if definition.partition_keys else of_table(mirror.files, db, tbl).select("path").distinct()
+    if definition.partition_keys:
+        files = partition_files(mirror, db, tbl)
+    else:
+        files = of_table(mirror.files, db, tbl).select("path").distinct()
     values = [partition_value(position, key) for position, key in enumerate(definition.partition_keys)]
     files = files.select(F.col("path").alias(SOURCE_FILE), *values)
     files = materialize(files if where is None else files.where(where))
@@ -83,8 +86,9 @@ def read_table(
     rows = scan_files(spark, definition, _reader_paths(files, n_files, definition.location), options)
     rows = rows.withColumn(SOURCE_FILE, _unescaped(F.col(SOURCE_FILE)))
     files = files.withColumn(SOURCE_FILE, _as_hadoop_spells(F.col(SOURCE_FILE), Folder(spark, "/").url(".")))
-    joined = rows.join(F.broadcast(files), SOURCE_FILE) if n_files <= MAX_BROADCAST_FILES else skew_join(rows, files, [SOURCE_FILE])
-    return joined.drop(SOURCE_FILE)
+    if n_files <= MAX_BROADCAST_FILES:
+        return rows.join(F.broadcast(files), SOURCE_FILE).drop(SOURCE_FILE)
+    return skew_join(rows, files, [SOURCE_FILE]).drop(SOURCE_FILE)
 
 
 def _reader_paths(files: DataFrame, n_files: int, location: str) -> list[str]:

@@ -55,8 +55,9 @@ class UnpublishedFiles(Consumer):
 
         arrived = version.read("arrived")
         version = version.touching(arrived, LOCATION_KEY, ["files", "result"])
-        files = version.read("files").unionByName(arrived).groupBy(*LOCATION_KEY, "path").agg(F.max("modified").alias("modified"))
-        work_list = files.groupBy(*LOCATION_KEY).agg(F.count("*").alias("n_files"), F.max("modified").alias("last_modified"))
+        latest = F.max("modified")
+        files = version.read("files").unionByName(arrived).groupBy(*LOCATION_KEY, "path").agg(latest.alias("modified"))
+        work_list = files.groupBy(*LOCATION_KEY).agg(F.count("*").alias("n_files"), latest.alias("last_modified"))
         version.commit({"files": files, "result": work_list})
 
 

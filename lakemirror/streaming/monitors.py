@@ -90,7 +90,8 @@ class OvertakenEvents(Consumer):
 
         version = version.touching(found, ["seq"], ["result"])
         known = version.read("result").unionByName(found.drop("received_at"))
-        version.commit({"result": known.groupBy("seq", *TABLE_KEY, "kind").agg(F.max("overtaken_by").alias("overtaken_by"))})
+        latest = F.max("overtaken_by").alias("overtaken_by")
+        version.commit({"result": known.groupBy("seq", *TABLE_KEY, "kind").agg(latest)})
 
 
 class PartitionBursts(Consumer):

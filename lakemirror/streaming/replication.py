@@ -18,6 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakemirror import schemas
 from lakemirror.functions import events as log
@@ -42,6 +43,7 @@ from lakemirror.storage.store import Version
 from lakemirror.streaming.consumer import Consumer, unseen
 
 _ENTRY = f"struct<{schemas.MIRROR_ENTRY}>"
+_JUDGED_PARTITION = "struct<vals array<string>, location string, rel_location string, problem string>"
 _COLUMN_CHANGE = f"dropped array<string>, added {schemas.BOUND_COLUMN_LIST}"
 
 # What replication stores beside the mirror.
@@ -51,7 +53,7 @@ STATE_SCHEMAS = {
     # The events, judged. `defines` marks those that create their table if it is missing.
     "journal": (
         "seq bigint, kind string, db string, tbl string, acting_db string, reason string, defines boolean, "
-        f"resets boolean, definition {_ENTRY}, partitions array<{schemas.PARTITION}>, {_COLUMN_CHANGE}"
+        f"resets boolean, definition {_ENTRY}, partitions array<{_JUDGED_PARTITION}>, {_COLUMN_CHANGE}"
     ),
     # Each table's last event, last reset and last definition, and what the last batch did to it.
     "progress": (
@@ -65,7 +67,8 @@ STATE_SCHEMAS = {
     "marks": "db string, tbl string, vals array<string>, rel_location string, seq bigint, pos int, is_old boolean",
 }
 # The tables of which a batch rewrites the buckets that it touches. The others are only appended to.
-_MERGED = ["tables", "roots", "partitions", "files", "progress", "origins", "column_changes", "marks"]
+_DEFINITION_TABLES = ["tables", "roots", "progress", "origins", "column_changes"]
+_CONTENT_TABLES = ["partitions", "files", "marks"]
 
 
 class Replicator(Consumer):
@@ -106,7 +109,7 @@ class Replicator(Consumer):
                 "definition": mirror_entry(),
             }
         )
-        return judged.select(*self.store.version(0).read("journal").columns)
+        return judged.select(*StructType.fromDDL(STATE_SCHEMAS["journal"]).names)
 
     def merge(self, batch: DataFrame) -> None:
         version = self.store.latest()
@@ -115,7 +118,8 @@ class Replicator(Consumer):
             version = version.stage({"baseline": version.read("tables").select(*TABLE_KEY, "last_seq")})
         version = version.stage(appended={"journal": after_last_seen(batch, version.read("baseline"))})
         events = version.read_appended("journal")
-        version = version.touching(events.selectExpr("explode(array(db, acting_db)) db", "tbl"), TABLE_KEY, _MERGED)
+        merged = _DEFINITION_TABLES + ([] if self.definitions_only else _CONTENT_TABLES)
+        version = version.touching(events.selectExpr("explode(array(db, acting_db)) db", "tbl"), TABLE_KEY, merged)
         before = Mirror(version, self.warehouse.settings)
 
         extremes_now = {"progress": _merge_progress(version, events)}

@@ -29,13 +29,15 @@ DIALECTS = [
     *({"separatorChar": ",", "quoteChar": '"', "escapeChar": "\\"}, {"quoteChar": '"', "escapeChar": '"'}),
     {"field.delim": "]", "quoteChar": "-", "escapeChar": "e"},
 ]
+PROPERTIES = [{}, None, *({"parquet.compression": codec} for codec in ("Snappy", "NONE", "", "gzip"))]
 FIELD_TEXTS = [
     *("", " ", "1", " +1 ", "-0", "127", "128", "-32769", "2147483648", "9223372036854775808", "1\t", "٣", "1_0"),
     *("1.5", "1.", ".5", "99.994", "99.995", "-99.995", "0.9995", "9.9995e1", "1e2", "1E-2", "0e50", "1e39", "1e400"),
     *("9999999999.5", "NaN", "Infinity", "1d", "0x10", "true", "FALSE", "t", "\\N", "abc", "größe", "😀😀"),
     *("2024-02-29", "2025-02-29", "2025-1-1", "2025", "0000-01-01", "2025-03-09 02:30:00", "2025-01-01T00:00:00"),
     *("2025-01-01 24:00:00", "2025-01-01 00:00:00.123456", "2025-01-01 00:00:00.1234567", "1\n", "\ufeff1"),
-    *('"a,b"', '""', '"a\\"b"', '"a\\\\"', '"a\\nb"', '"a\nb"', 'a"b', '"a""b"', '"open', 'a\\"b', "a\\|b", "a^|b", "a\\"),
+    *('"a,b"', '""', '"a\\"b"', '"a\\\\"', '"a\\nb"', '"a\nb"', 'a"b', '"a""b"', '"open'),
+    *('a\\"b', "a\\|b", "a^|b", "a\\"),
 ]
 JSON_VALUES = ["1", "-7", "null", "true", '""', '" 12 "', '"x\\u00e9\\n"', '"null"', "[]", '["p",1]', "[2]", "{}"]
 WRITTEN_JSON_VALUES = ["1.50", "1E3", "[1, 2.0]", '{"k" : "}\\""}', "[" * 12 + " 1.0" + "]" * 12]
@@ -99,7 +101,7 @@ class _Lake:
             "input_format": self.pick([TEXT_INPUT] * 8 + ["x.BlockInput", None]),
             "serde": self.pick(SERDES),
             "serde_params": self.pick(DIALECTS),
-            "props": self.pick([{}, None, *({"parquet.compression": codec} for codec in ("Snappy", "NONE", "", "gzip"))]),
+            "props": self.pick(PROPERTIES),
             "cols": self.columns([0, 1, 3, 6, 7]),
             "partition_keys": self.columns([0, 1, 1, 2]),
         }
@@ -152,7 +154,8 @@ class _Lake:
             return self.pick(BROKEN_JSON)
         chosen = self.random.sample(keys, self.random.randint(0, len(keys)))
         space = self.pick(["", "", " ", "\n"])
-        return space + "{" + ",".join(f'{space}"{key}"{space}:{space}{self.pick(values)}' for key in chosen) + space + "}"
+        members = ",".join(f'{space}"{key}"{space}:{space}{self.pick(values)}' for key in chosen)
+        return f"{space}{{{members}{space}}}"
 
     def log_record(self):
         def device():
@@ -167,7 +170,7 @@ class _Lake:
         inner = "".join(f"<{name}{self.pick(['', '', ' u="/>"'])}>{self.pick(XML_TEXTS)}</{name}>\n" for name in names)
         whole = f"<parcel{self.pick(['', ' carrier="x"'])}>{inner}</parcel>"
         odd = [whole[:-3], whole + "x", whole * 2, whole + "<x/>", whole.replace("parcel>", "Parcel>"), "", "<parcel/>"]
-        return self.pick([whole, f" {whole}\n", f'<?xml version="1.0"?>{whole}']) if self.chance(0.8) else self.pick(odd)
+        return self.pick([whole, f" {whole}\n", f'<?xml version="1.0"?>{whole}'] if self.chance(0.8) else odd)
 
     def record(self, name):
         definition = self.definitions[name]
@@ -225,7 +228,8 @@ def write_odd_lake(folder, seed):
     for rel_location in "ab":
         path = f"m/{rel_location}/f"
         mirror_files[meters, path] = named(meters, rel_location=rel_location, path=path, size=1, modified=START)
-    stock_columns = [{"name": name, "type": "string", "src_pos": i} for name, i in [("qty", 3), ("sku", 1), ("unit_cost", 3)]]
+    stock_fields = {"qty": 3, "sku": 1, "unit_cost": 3}
+    stock_columns = [{"name": name, "type": "string", "src_pos": i} for name, i in stock_fields.items()]
     mirror_tables.append(named(("depot", "stock_counts"), location="stock", cols=stock_columns, partition_keys=[]))
 
     roots = [("PUBLIC", "s3://b/wh/"), ("SALES", "s3://b"), ("sales", "gcs://g"), ("field ops", None)]

@@ -82,7 +82,8 @@ class PlainMirror:
         if kind == "alter_table" and event["old_db"] is not None and event["old_tbl"] == event["tbl"]:
             self._alter((event["old_db"], event["tbl"]), event["old_def"], definition)
         for partition in listed(event):
-            place, key = relative(definition["location"], partition["location"]), (*name, tuple(partition["vals"] or []))
+            place = relative(definition["location"], partition["location"])
+            key = (*name, tuple(partition["vals"] or []))
             if kind == "drop_partition":
                 self.partitions = {row for row in self.partitions if (*row[:2], row[3]) != (*name, place)}
             elif kind.endswith("_partition") and is_supported(definition) and is_valid(partition, definition):

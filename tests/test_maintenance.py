@@ -33,8 +33,16 @@ def run(spark, tmp_path):
     """Run a job on a mirror of two tables, and give the mirror that it stores."""
     mirrored = {
         "mirror_tables": [table(last_seq=10), table("t2", shared_root="common")],
-        "mirror_partitions": [registered("a", "1", "x"), registered("a/b", "2", "x"), registered("a", "1", "x", tbl="t2")],
-        "mirror_files": [registered_file("a", "a/f"), registered_file("a/b", "a/b/f"), registered_file("a", "a/f", "t2")],
+        "mirror_partitions": [
+            registered("a", "1", "x"),
+            registered("a/b", "2", "x"),
+            registered("a", "1", "x", tbl="t2"),
+        ],
+        "mirror_files": [
+            registered_file("a", "a/f"),
+            registered_file("a/b", "a/b/f"),
+            registered_file("a", "a/f", tbl="t2"),
+        ],
     }
 
     def run_job(job, **tables):
@@ -57,19 +65,22 @@ def assert_same_mirror(actual, expected):
 
 
 def test_replacing_a_table_stamps_it_and_clears_its_contents(run):
-    creations = [event(seq, "create_table", new_def=definition(cols=columns(**{f"c{seq}": "int"}))) for seq in (9, 11, 12)]
+    creations = [event(i, "create_table", new_def=definition(cols=columns(**{f"c{i}": "int"}))) for i in (9, 11, 12)]
     unsupported = event(13, "create_table", new_def=definition(serde=None))
     mirror = run(maintenance.replace_tables, catalog_events=[*creations, unsupported])
 
-    assert_rows(mirror.tables.select("tbl", "cols", "created_by"), [("t1", [("c12", "int", 1)], STAMP), ("t2", [], None)])
-    assert_rows(mirror.roots.select("root_name", "url", "created_by"), [("lake__t1", "s3://bucket/path/to/table", STAMP)])
+    tables = mirror.tables.select("tbl", "cols", "created_by")
+    assert_rows(tables, [("t1", [("c12", "int", 1)], STAMP), ("t2", [], None)])
+    roots = mirror.roots.select("root_name", "url", "created_by")
+    assert_rows(roots, [("lake__t1", "s3://bucket/path/to/table", STAMP)])
     assert_rows(mirror.partitions.select("tbl"), [("t2",)])
     assert files(mirror) == [("t2", "a", "a/f")]
     assert_rows(mirror.quarantine.select("seq", "reason"), [(13, "unsupported")])
 
 
 def test_dropping_a_table_takes_its_own_root_along(run):
-    mirror = run(maintenance.drop_tables, catalog_events=[event(11, "drop_table"), event(12, "drop_table", tbl="absent")])
+    drops = [event(11, "drop_table"), event(12, "drop_table", tbl="absent")]
+    mirror = run(maintenance.drop_tables, catalog_events=drops)
     for rows in (mirror.tables, mirror.partitions, mirror.files):
         assert_rows(rows.select("tbl"), [("t2",)])
     assert mirror.roots.isEmpty()
@@ -101,7 +112,8 @@ def test_adding_partitions_creates_the_table_and_quarantines_the_invalid(run):
 
 def test_a_touch_leaves_other_partitions_files_alone(run):
     touch = event(11, "alter_partition", partition("a/b", "2", "x"))
-    mirror = run(maintenance.touch_partitions, catalog_events=[touch], storage_objects=[stored("a/new"), stored("a/b/new")])
+    listing = [stored("a/new"), stored("a/b/new")]
+    mirror = run(maintenance.touch_partitions, catalog_events=[touch], storage_objects=listing)
     assert_rows(files(mirror), [("t1", "a", "a/f"), ("t1", "a/b", "a/b/new"), ("t2", "a", "a/f")])
 
 

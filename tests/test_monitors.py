@@ -47,7 +47,8 @@ def test_a_late_event_joins_two_bursts(spark, tmp_path):
         return event(seq, "add_partition", *[partition("p", "1", "x")] * 40, event_time=NOON + timedelta(**after))
 
     bursts = PartitionBursts(spark, str(tmp_path))
-    bursts.apply(frame(spark, "catalog_events", addition(1), addition(3, hours=1), addition(4, hours=1.5, microseconds=1)))
+    just_too_late = addition(4, hours=1.5, microseconds=1)
+    bursts.apply(frame(spark, "catalog_events", addition(1), addition(3, hours=1), just_too_late))
     assert bursts.result().count() == 3
     bursts.apply(frame(spark, "catalog_events", addition(2, minutes=30)))
     assert_rows(bursts.result().select("n_events", "n_partitions", "n_batches"), [(3, 120, 2), (1, 40, 1)])

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakemirror.functions import delimited
-from lakemirror.functions.types import fits_type, from_text, spark_type, type_rule
+from lakemirror.functions.types import fits_type, from_text, spark_type, type_rule, warehouse_type
 from lakemirror.jobs import records as jobs
 from lakemirror.operators import records
 from tests.support.odd_lake import FIELD_TEXTS, TYPES
@@ -122,7 +122,7 @@ def test_types_given_by_row_accept_the_same_texts(spark):
     ]
     cases = [(text, name) for name in TYPES for text in FIELD_TEXTS + (numbers if "(" in name else [])]
     rows = spark.createDataFrame(cases, "text string, declared string")
-    fitting = rows.withColumn("fits", fits_type(rows.text, type_rule(rows.declared)))
+    fitting = rows.withColumn("fits", fits_type(rows.text, type_rule(warehouse_type(rows.declared))))
     assert_rows(fitting, [(*case, typed(*case) is not None) for case in cases])
 
 
@@ -133,7 +133,8 @@ def test_extreme_exponents_are_settled_at_once(spark):
 
 def json_table(spark, *bodies, **declared):
     rows = [{"path": "f", "record_no": i, "db": "sales", "tbl": "t1", "body": body} for i, body in enumerate(bodies)]
-    return frame(spark, "file_records", *rows), frame(spark, "catalog_tables", table(serde="Json", cols=columns(**declared)))
+    tables = frame(spark, "catalog_tables", table(serde="Json", cols=columns(**declared)))
+    return frame(spark, "file_records", *rows), tables
 
 
 def test_deeply_nested_json_is_kept_as_written(spark):

@@ -60,7 +60,8 @@ def test_any_order_of_arrival_gives_the_mirror_of_an_ordered_replay(spark, odd_l
 
     mirror = replicator.mirror()
     assert len(mirror.version.parts["partitions"]) > 1
-    assert_matches_sql(mirror.audit.select("seq", "pos", "db", "tbl", "kind", "reason"), odd_lake, streams_sql.AUDIT_LOG)
+    audit = mirror.audit.select("seq", "pos", "db", "tbl", "kind", "reason")
+    assert_matches_sql(audit, odd_lake, streams_sql.AUDIT_LOG)
 
 
 def test_a_crash_between_merging_and_checkpointing_loses_and_doubles_nothing(spark, odd_lake, tmp_path):
@@ -125,7 +126,8 @@ def test_files_follow_their_partitions_and_tables(replicate):
 
 def test_a_table_outside_the_shared_root_is_recorded_and_stops_no_other(spark, replicate):
     root = {"root_id": 1, "root_namespace": "public", "root_name": "common", "url": "s3://bucket/path"}
-    warehouse = Warehouse(replace(STANDARD, integration=None, shared_root="common"), None, frame(spark, "storage_roots", root))
+    settings = replace(STANDARD, integration=None, shared_root="common")
+    warehouse = Warehouse(settings, storage_roots=frame(spark, "storage_roots", root))
     events = [event(1, "create_table", tbl="far", new_def=definition(location="gs://far")), event(2, "create_table")]
     mirror = replicate(events, warehouse=warehouse)
     assert_rows(mirror.tables.select("tbl", "shared_root", "root_rel_path"), [("t1", "common", "to/table")])
@@ -135,7 +137,8 @@ def test_a_table_outside_the_shared_root_is_recorded_and_stops_no_other(spark, r
 
 def test_replication_keeps_what_a_sync_in_between_has_repaired(spark, replicate):
     mirror = replicate([event(1, "create_table"), event(2, "drop_partition", partition("p1"))])
-    source = [("catalog_tables", table()), ("catalog_partitions", catalog_partition(1, "p1", "1", "x")), ("storage_objects",)]
-    sync_catalog(mirror, *(frame(spark, *rows) for rows in source), WAREHOUSE).publish()
+    tables, listing = frame(spark, "catalog_tables", table()), frame(spark, "storage_objects")
+    partitions = frame(spark, "catalog_partitions", catalog_partition(1, "p1", "1", "x"))
+    sync_catalog(mirror, tables, partitions, listing, WAREHOUSE).publish()
     mirror = replicate([event(3, "add_partition", partition("p2", "2", "x"))])
     assert_rows(mirror.partitions.select("rel_location", "seq"), [("p1", None), ("p2", 3)])

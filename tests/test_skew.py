@@ -76,7 +76,9 @@ def test_paths_are_matched_on_whole_segments(spark):
     paths = ["s3://b/t/b=1/f", "s3://b/t/b=10/f", "s3://b/t_old/f", "s3://b/t", "/f", "f", "s3://b//t/f"]
     places = ["s3://b/t", "s3://b/t/b=1", "s3://b", "", "S3://b"]
     matched = join_enclosing(
-        spark.createDataFrame(paths, "string").toDF("path"), "path", spark.createDataFrame(places, "string").toDF("place")
+        spark.createDataFrame(paths, "string").toDF("path"),
+        "path",
+        spark.createDataFrame(places, "string").toDF("place"),
     )
     expected = [(path, place) for path in paths for place in places if path.startswith(place + "/")]
     assert_rows(matched.select("path", "place"), expected)
@@ -95,4 +97,5 @@ def test_a_long_chain_of_renames_that_keeps_coming_back(spark):
     n = 100
     renames = [event(i, "alter_table", tbl=f"t{(i + 1) % 3}", old_tbl=f"t{i % 3}") for i in range(n)]
     lineage = rename_lineage(frame(spark, "catalog_events", *renames))
-    assert_rows(lineage.select("seq", "final_tbl", "hops", "is_live"), [(i, f"t{n % 3}", n - i, True) for i in range(n)])
+    expected = [(i, f"t{n % 3}", n - i, True) for i in range(n)]
+    assert_rows(lineage.select("seq", "final_tbl", "hops", "is_live"), expected)

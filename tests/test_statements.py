@@ -4,8 +4,6 @@ import re
 from dataclasses import replace
 from pathlib import Path
 
-import pytest
-
 from lakemirror import Settings, Warehouse, __version__
 from lakemirror.jobs import changes_sql, sync_sql
 from lakemirror.jobs import ddl as jobs
@@ -44,7 +42,8 @@ ENSURE_ROOT = f"CREATE STAGE IF NOT EXISTS dw__t1 URL='s3://bucket/path/to/table
 
 
 def ensure_table(shape=f"({KEYS}", options="TYPE=CSV", place="@dw__t1"):
-    return f"CREATE EXTERNAL TABLE IF NOT EXISTS t1{shape} location={place} file_format=({options}) AUTO_REFRESH=false{STAMP}"
+    storage = f"location={place} file_format=({options}) AUTO_REFRESH=false"
+    return f"CREATE EXTERNAL TABLE IF NOT EXISTS t1{shape} {storage}{STAMP}"
 
 
 def judged_tables(spark, changes, warehouse):
@@ -63,7 +62,10 @@ def test_table_statements(spark):
         ({}, ensure_table()),
         ({"partition_keys": []}, ensure_table("partition_type=implicit")),
         ({"cols": two}, ensure_table(f"(a INT as (VALUE:c1::INT),b STRING as (VALUE:c2::STRING),{KEYS}")),
-        ({"cols": two, **parquet}, ensure_table(f"(a INT as (VALUE:a::INT),b STRING as (VALUE:b::STRING),{KEYS}", "TYPE=PARQUET")),
+        (
+            {"cols": two, **parquet},
+            ensure_table(f"(a INT as (VALUE:a::INT),b STRING as (VALUE:b::STRING),{KEYS}", "TYPE=PARQUET"),
+        ),
         (
             {"cols": columns(a="varchar(200)", b="decimal(38,0)", c="numeric(3,1)"), "partition_keys": []},
             ensure_table(
@@ -77,11 +79,19 @@ def test_table_statements(spark):
         ),
         (
             {"serde_params": {"separatorChar": "\x01", "escapeChar": "\\", "quoteChar": '"'}},
-            ensure_table(options=r"""FIELD_DELIMITER='\u0001',TYPE=CSV,ESCAPE='\\',FIELD_OPTIONALLY_ENCLOSED_BY='\"'"""),
+            ensure_table(
+                options=r"""FIELD_DELIMITER='\u0001',TYPE=CSV,ESCAPE='\\',FIELD_OPTIONALLY_ENCLOSED_BY='\"'"""
+            ),
         ),
         ({**parquet, "serde_params": {"parquet.compression": "gzip"}}, ensure_table(options="TYPE=PARQUET")),
-        ({**parquet, "props": {"parquet.compression": "snappy"}}, ensure_table(options="SNAPPY_COMPRESSION=TRUE,TYPE=PARQUET")),
-        ({**parquet, "props": {"parquet.compression": "None"}}, ensure_table(options="SNAPPY_COMPRESSION=FALSE,TYPE=PARQUET")),
+        (
+            {**parquet, "props": {"parquet.compression": "snappy"}},
+            ensure_table(options="SNAPPY_COMPRESSION=TRUE,TYPE=PARQUET"),
+        ),
+        (
+            {**parquet, "props": {"parquet.compression": "None"}},
+            ensure_table(options="SNAPPY_COMPRESSION=FALSE,TYPE=PARQUET"),
+        ),
         ({"serde": "x.JsonSerDe", "serde_params": {"field.delim": ","}}, ensure_table(options="TYPE=JSON")),
         ({**parquet, "props": {"parquet.compression": "gzip"}}, None),
         ({"serde": "x.Unknown", "input_format": "x.Unknown"}, None),
@@ -98,7 +108,8 @@ def test_casing_changes_the_record_key(spark):
 
 def test_tables_under_a_shared_root(spark):
     root = {"root_id": 1, "root_namespace": "LANDING", "root_name": "COMMON", "url": "s3://bucket/path/"}
-    warehouse = Warehouse(SHARED, frame(spark, "listed_namespaces", {"entry": "web"}), frame(spark, "storage_roots", root))
+    listed = frame(spark, "listed_namespaces", {"entry": "web"})
+    warehouse = Warehouse(SHARED, listed, frame(spark, "storage_roots", root))
     locations = [BASE, "s3a://bucket/path", "s3://bucket/path/it's here", "s3://bucket/path2"]
     tables = judged_tables(spark, [*({"location": location} for location in locations), {"db": "web"}], warehouse)
 
@@ -258,7 +269,7 @@ def test_every_column_change_is_rendered(spark, lake):
             counts = [(kind, len(names)) for kind, names in [("DROP", old - new), ("ADD", new - old)] if names]
             expected += [(row["seq"], step, *count) for step, count in enumerate(counts, start=1)]
     actual = [
-        (row.seq, row.step, kind := row.statement.split()[3], row.statement.count(", COLUMN " if kind == "ADD" else ", ") + 1)
+        (row.seq, row.step, row.statement.split()[3], row.statement.count("(VALUE:") or row.statement.count(", ") + 1)
         for row in jobs.ddl_alter_columns(spark, lake, settings=STANDARD).collect()
     ]
     assert_rows(actual, expected)
@@ -274,13 +285,14 @@ def test_replay_script_has_every_event_and_every_merged_batch(spark, lake):
 
     batches = run_sql(lake, f"select run_seq, batch_no from ({changes_sql.PARTITION_BATCHES})")[1]
     additions = script.where("batch_no > 0 and statement_kind in ('add_partitions', 'noop')")
-    assert_rows(additions.select("seq", "batch_no"), [row for row in batches if is_supported(events[row[0]]["new_def"])])
+    supported = [(seq, batch_no) for seq, batch_no in batches if is_supported(events[seq]["new_def"])]
+    assert_rows(additions.select("seq", "batch_no"), supported)
 
 
 def test_sync_script_carries_out_the_sync_plan(spark, lake):
     planned = run_sql(lake, f'select db, tbl, "action", count(*) from ({sync_sql.SYNC_ACTIONS}) group by all')[1]
-    script = jobs.export_sync_script(spark, lake).where("statement_kind not in ('use_namespace', 'ensure_root', 'noop')")
-    actions = script.selectExpr(
+    script = jobs.export_sync_script(spark, lake)
+    actions = script.where("statement_kind not in ('use_namespace', 'ensure_root', 'noop')").selectExpr(
         "db", "tbl", "rtrim('s', statement_kind) action", r"greatest(1, regexp_count(statement, 'PARTITION\\(')) n"
     )
     assert_rows(actions.groupBy("db", "tbl", "action").sum("n"), planned)
