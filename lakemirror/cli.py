@@ -10,7 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakemirror.jobs import catalog, changes, ddl, drift, maintenance, records, storage, streams, sync
+from lakemirror.jobs import catalog, changes, ddl, drift, ingest, maintenance, records, storage, streams, sync
 from lakemirror.mirror import Mirror
 from lakemirror.session import session_builder
 from lakemirror.settings import STANDARD, Settings
@@ -20,7 +20,7 @@ from lakemirror.version import STAMP
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (sync, streams, maintenance, ddl, catalog, drift, changes, storage, records)
+    for module in (ingest, sync, streams, maintenance, ddl, catalog, drift, changes, storage, records)
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -36,6 +36,7 @@ def _settings_file(path: str) -> Settings:
 # The options of a command, by the name of the parameter that they set.
 _OPTIONS = {
     "out_dir": {"metavar": "FOLDER", "help": "where the job keeps what it stores"},
+    "earlier_dir": {"metavar": "FOLDER", "help": "an export from before the log begins"},
     "settings": {"metavar": "FILE", "type": _settings_file, "help": "TOML file with the fields of Settings"},
     "interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
     "db": {"help": "the table's database"},

@@ -82,7 +82,7 @@ def export_ddl_plan(
 ) -> DataFrame:
     """Render the statements of each event of the log, in order, without merging any events."""
     events = _events(Export(spark, data_dir), settings, *log.KNOWN_KINDS)
-    return _written(ddl.event_statements(events, settings), out_dir)
+    return _written(ddl.event_statements(events, settings).drop("target_namespace"), out_dir)
 
 
 def export_ddl_script(

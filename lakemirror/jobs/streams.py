@@ -16,6 +16,7 @@ from lakemirror.streaming.consumer import Consumer
 from lakemirror.streaming.files import UnpublishedFiles
 from lakemirror.streaming.monitors import AuditLog, OvertakenEvents, PartitionBursts, ReplicationLoad
 from lakemirror.streaming.replication import Replicator
+from lakemirror.streaming.statements import StatementLog
 
 
 def _result(consumer: Consumer, stream: DataFrame, interval: str | None) -> DataFrame:
@@ -52,6 +53,19 @@ def audit_log(
     return _result(audit, export.stream("catalog_events"), interval).select("seq", "pos", "db", "tbl", "kind", "reason")
 
 
+def stream_statements(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = STANDARD,
+    interval: str | None = None,
+) -> DataFrame:
+    """Append the warehouse statements of each event to a table, with the namespace to run them in."""
+    export = Export(spark, data_dir)
+    statements = StatementLog(spark, output_folder(spark, out_dir, "statements"), export.warehouse(settings))
+    return _result(statements, export.stream("catalog_events"), interval)
+
+
 def stream_replication_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:

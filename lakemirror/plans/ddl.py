@@ -181,4 +181,4 @@ def event_steps(settings: Settings) -> Column:
 def event_statements(events: DataFrame, settings: Settings) -> DataFrame:
     """One row per statement of each judged event, numbered by ``step``."""
     steps = numbered_steps(reaching_warehouse(events, settings), event_steps(settings))
-    return steps.select("seq", "step", "db", "tbl", *_STEP_FIELDS)
+    return steps.select("seq", "step", "db", "tbl", "target_namespace", *_STEP_FIELDS)

@@ -1,4 +1,4 @@
-"""A folder of exported Parquet tables: the source's catalog, log and storage, and the warehouse's state."""
+"""A folder of exported tables: the source's catalog, log and storage, and the warehouse's state."""
 
 from __future__ import annotations
 
@@ -26,6 +26,9 @@ EXPORT_SCHEMAS = {
 
 FILES_PER_BATCH = 1000
 
+# A damaged line of JSON must not pass for a row of nulls.
+_STRICT = {"mode": "FAILFAST"}
+
 
 def file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
     """A reader for arriving files. Unlike Spark's default, it doesn't pass over files that are a week late."""
@@ -33,26 +36,36 @@ def file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) ->
 
 
 class Export:
-    """The tables of :data:`EXPORT_SCHEMAS`, each a file or folder ``<name>.parquet`` under ``folder``."""
+    """The tables of :data:`EXPORT_SCHEMAS` under ``folder``.
+
+    Each is a file or a folder of files, named ``<name>.parquet``, or ``<name>.json`` for JSON lines.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._folder = Folder(spark, folder)
 
-    def has(self, name: str) -> bool:
-        return self._folder.exists(f"{name}.parquet")
+    def _format(self, name: str) -> str:
+        return "json" if self._folder.exists(f"{name}.json") else "parquet"
 
     def path(self, name: str) -> str:
-        return self._folder.url(f"{name}.parquet")
+        return self._folder.url(f"{name}.{self._format(name)}")
+
+    def has(self, name: str) -> bool:
+        return self._folder.exists(self.path(name))
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(EXPORT_SCHEMAS[name]).parquet(literal_glob(self.path(name)))
+        reader = self.spark.read.options(**_STRICT)
+        return reader.load(literal_glob(self.path(name)), self._format(name), EXPORT_SCHEMAS[name])
 
     def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """A table as a stream of its files, those that are there and those that arrive later."""
+        if not self.has(name):
+            raise FileNotFoundError(self.path(name))
         # The stream reader takes a single file only through a pattern.
-        pattern = literal_glob(self.path(name)).removesuffix("parquet") + "{parquet}"
-        return file_stream(self.spark, files_per_batch).schema(EXPORT_SCHEMAS[name]).parquet(pattern)
+        pattern = f"{literal_glob(self._folder.url(name))}.{{{self._format(name)}}}"
+        reader = file_stream(self.spark, files_per_batch).options(**_STRICT)
+        return reader.load(pattern, self._format(name), EXPORT_SCHEMAS[name])
 
     def warehouse(self, settings: Settings) -> Warehouse:
         """The warehouse under ``settings``. Without ``listed_namespaces`` all goes to the default namespace."""
@@ -64,4 +77,6 @@ class Export:
         """The mirror stored in ``folder``. A new one starts from the exported mirror, if there is one."""
         exported = {part: f"mirror_{part}" for part in ("tables", "partitions", "files")}
         paths = {part: self.path(name) for part, name in exported.items() if self.has(name)}
+        if not all(path.endswith(".parquet") for path in paths.values()):
+            raise ValueError("a mirror can only start from Parquet tables")
         return Mirror.open(self.spark, folder, settings).adopt(paths)

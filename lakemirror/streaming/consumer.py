@@ -18,12 +18,12 @@ from lakemirror.storage.store import BUCKET_BYTES, Store
 
 
 def unseen(rows: DataFrame, seen: DataFrame, batch: DataFrame) -> DataFrame:
-    """The distinct ``rows``, which come from the events of ``batch``, whose ``seq`` isn't in ``seen``.
+    """Those ``rows``, which come from the events of ``batch``, whose ``seq`` isn't in ``seen``.
 
     ``seen`` is stored in about the order of seq, so the batch's least seq skips nearly all of its files.
     """
     recent = seen.where(F.col("seq") >= batch.agg(F.min("seq")).scalar())
-    return rows.distinct().join(recent, "seq", "left_anti")
+    return rows.join(recent, "seq", "left_anti")
 
 
 class Consumer(ABC):

@@ -39,7 +39,7 @@ class AuditLog(Consumer):
 
     def merge(self, batch: DataFrame) -> None:
         version = self.store.latest()
-        version.commit(appended={"result": unseen(batch, version.read("result"), batch)})
+        version.commit(appended={"result": unseen(batch.distinct(), version.read("result"), batch)})
 
 
 class ReplicationLoad(Consumer):
@@ -57,7 +57,7 @@ class ReplicationLoad(Consumer):
     def merge(self, batch: DataFrame) -> None:
         keys, counts = ["hour_start", "kind"], ["n_events", "n_failed", "n_partitions"]
         version = self.store.latest()
-        version = version.stage(appended={"seen": unseen(batch, version.read("seen"), batch)})
+        version = version.stage(appended={"seen": unseen(batch.distinct(), version.read("seen"), batch)})
         new = version.read_appended("seen").selectExpr(
             *keys, "1 n_events", "int(not ok) n_failed", "if(ok, n_listed, 0) n_partitions"
         )
@@ -79,7 +79,7 @@ class OvertakenEvents(Consumer):
 
     def merge(self, batch: DataFrame) -> None:
         version = self.store.latest()
-        version = version.stage(appended={"seen": unseen(batch, version.read("seen"), batch)})
+        version = version.stage(appended={"seen": unseen(batch.distinct(), version.read("seen"), batch)})
         lowest, earliest = version.read_appended("seen").selectExpr("min(seq)", "string(min(received_at))").first()
 
         # An older event matters only if it can overtake a new one, or be overtaken by one.
@@ -110,7 +110,7 @@ class PartitionBursts(Consumer):
 
     def merge(self, batch: DataFrame) -> None:
         version = self.store.latest()
-        version = version.stage(appended={"seen": unseen(batch, version.read("seen"), batch)})
+        version = version.stage(appended={"seen": unseen(batch.distinct(), version.read("seen"), batch)})
         new = version.read_appended("seen").selectExpr(
             *TABLE_KEY, "event_time first_time", "event_time last_time", "1 n_events", "n_listed n_partitions"
         )

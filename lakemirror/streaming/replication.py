@@ -125,7 +125,7 @@ class Replicator(Consumer):
         extremes_now = {"progress": _merge_progress(version, events)}
         if not self.definitions_only:
             extremes_now["marks"] = _merge_marks(version, events)
-        refused = unseen(event_rejections(events), version.read("audit"), events)
+        refused = unseen(event_rejections(events).distinct(), version.read("audit"), events)
         version = version.stage(extremes_now, appended={"audit": refused})
 
         in_force = {
