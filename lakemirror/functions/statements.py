@@ -54,7 +54,7 @@ def create_root(root: Column, location: Column, integration: str | None, replace
     return F.format_string(CREATE_ROOT, _create("STAGE", replace), root, url, access, comment)
 
 
-def root_reference(root: Column, rel_path: Column) -> Column:
+def place_in_root(root: Column, rel_path: Column) -> Column:
     """Where a table lies: its root and, in a shared root, its path, which is quoted if it has to be."""
     bare = F.concat_ws("/", F.concat(F.lit("@"), root), rel_path)
     return F.when(rel_path.rlike(r"[^\w./=%+-]"), text_literal(bare)).otherwise(bare)
@@ -95,7 +95,7 @@ def _format_options(definition: Column, table_format: Column) -> Column:
 def create_table(
     table: Column, definition: Column, table_format: Column, place: Column, casing: str, replace: Column
 ) -> Column:
-    """Create an external table at ``place``, a :func:`root_reference`. Partition columns come last."""
+    """Create an external table at ``place``, a :func:`place_in_root`. Partition columns come last."""
     keys = or_empty(definition["partition_keys"])
     data_columns = _data_columns(bind_columns(definition["cols"]), table_format, casing)
     listed = F.format_string("(%s)", F.concat_ws(",", data_columns, F.transform(keys, _partition_column)))

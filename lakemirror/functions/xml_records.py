@@ -13,6 +13,7 @@ _DECLARATION = r"\A\s*<\?xml\s[^>]*\?>"
 _MISCELLANY = r"(?:\s++|<!--.*?-->|<\?.*?\?>)*+"
 _ATTRIBUTES = r"""(?:[^>"'/]++|"[^"]*+"|'[^']*+')*+"""
 
+_PADDING = "lakemirror.padding"
 # Neither name can be that of an element.
 _LOOSE_TEXT = "#text"
 _MALFORMED = "#malformed"
@@ -28,21 +29,24 @@ def parse_record(record: Column, row_tag: str) -> Column:
     """Parse a record for :func:`children`; null if it doesn't begin and end as an element ``row_tag``.
 
     ``from_xml`` stops at the end of the first element, so the record is wrapped to have all of it checked.
+    It matches names exactly only in a map, and reads as a map only what begins with an element, so one is
+    put there.
     """
     tag = re.escape(row_tag)
-    element = rf"<{tag}(?=[\s/>]){_ATTRIBUTES}(?:/>|>.*</{tag}\s*>)"
+    opening = rf"(?s)\A{_MISCELLANY}<{tag}(?=[\s/>]){_ATTRIBUTES}"
+    framed = record.rlike(rf"{opening}(?:/>|>.*</{tag}\s*>){_MISCELLANY}\z")
+    padded = F.regexp_replace(F.regexp_replace(record, _DECLARATION, ""), f"{opening}>", f"$0<{_PADDING}/>")
     schema = T.StructType()
     schema.add(row_tag, T.ArrayType(T.MapType(T.StringType(), T.StringType())))
     schema.add(_MALFORMED, T.StringType())
-    wrapped = F.concat(F.lit("<record>"), F.regexp_replace(record, _DECLARATION, ""), F.lit("</record>"))
-    framed = record.rlike(rf"(?s)\A{_MISCELLANY}{element}{_MISCELLANY}\z")
-    return F.when(framed, F.from_xml(wrapped, schema, _OPTIONS))
+    return F.when(framed, F.from_xml(F.concat(F.lit("<record>"), padded, F.lit("</record>")), schema, _OPTIONS))
 
 
 def children(parsed: Column, row_tag: str) -> Column:
     """The texts of a record's child elements by name; null unless it is one well-formed element."""
     elements = parsed[row_tag]
-    return F.when(parsed[_MALFORMED].isNull() & (F.size(elements) == 1), F.get(elements, 0))
+    found = F.map_filter(F.coalesce(F.get(elements, 0), F.create_map()), lambda name, _: name != _PADDING)
+    return F.when(parsed[_MALFORMED].isNull() & (F.size(elements) == 1), found)
 
 
 def child_text(elements: Column, name: Column) -> Column:

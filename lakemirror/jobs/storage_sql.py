@@ -52,7 +52,7 @@ with files as (
     select db, tbl, size, coalesce({t.file_format("m")}, 'NONE') file_format
     from {t.MIRROR_FILES} left join mirror_tables m using (db, tbl))
 select case when db is null then 'all' when file_format is null then 'db' else 'format' end grain, db, file_format,
-    count(distinct (db, tbl)) n_tables, count(*) n_files, sum(size)::bigint n_bytes
+    count(distinct (db, tbl)) n_tables, count(*) n_files, coalesce(sum(size), 0)::bigint n_bytes
 from files group by rollup (db, file_format)
 """
 

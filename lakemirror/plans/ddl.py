@@ -41,7 +41,7 @@ def _root_statement(settings: Settings, replace: Column, stamp: bool = True) ->
 
 
 def _table_statement(settings: Settings, replace: Column) -> Column:
-    place = sql.root_reference(F.coalesce("shared_root", "_own_root"), F.col("root_rel_path"))
+    place = sql.place_in_root(F.coalesce("shared_root", "_own_root"), F.col("root_rel_path"))
     return sql.create_table(
         F.col("_table"), F.col("definition"), F.col("file_format"), place, settings.column_casing, replace
     )

@@ -23,6 +23,8 @@ from lakemirror.storage.scratch import no_rows
 
 BUCKET_BYTES = 128 << 20
 
+# Beyond this the buckets grow instead, which keeps the version files small. A bucket may have many files.
+_MAX_BUCKETS = 4096
 # An appended table's small folders are rewritten as one when there are this many.
 _MAX_SMALL_PARTS = 24
 _BUCKET = "bucket"
@@ -136,7 +138,8 @@ class Version:
         """
         parts = [part for table in tables for part in self.parts.get(table, ())]
         buckets = max((part.buckets for part in parts), default=1)
-        while sum(part.size for part in parts) > buckets * self.store.bucket_bytes:
+        size = sum(part.size for part in parts)
+        while size > buckets * self.store.bucket_bytes and buckets < _MAX_BUCKETS:
             buckets *= 2
         scope = _Scope(tables, keys, buckets)
         if buckets > 1 and all(part.buckets == buckets for part in parts):

@@ -113,7 +113,6 @@ class Replicator(Consumer):
 
     def merge(self, batch: DataFrame) -> None:
         version = self.store.latest()
-        earlier_events = version.read("journal")
         if version.has("tables") and not version.has("journal"):
             version = version.stage({"baseline": version.read("tables").select(*TABLE_KEY, "last_seq")})
         version = version.stage(appended={"journal": after_last_seen(batch, version.read("baseline"))})
@@ -129,7 +128,7 @@ class Replicator(Consumer):
         version = version.stage(extremes_now, appended={"audit": refused})
 
         in_force = {
-            "origins": _merge_origins(version, before.tables, events, earlier_events),
+            "origins": _merge_origins(version, before.tables, events),
             "column_changes": _merge_column_changes(version, events),
         }
         if not self.definitions_only:
@@ -225,20 +224,21 @@ def _merge_partitions(version: Version, partitions: DataFrame) -> DataFrame:
     return _surviving(_since_reset(upsert(partitions, registered, PARTITION_KEY), version), drops, LOCATION_KEY)
 
 
-def _merge_origins(version: Version, tables: DataFrame, events: DataFrame, earlier_events: DataFrame) -> DataFrame:
+def _merge_origins(version: Version, tables: DataFrame, events: DataFrame) -> DataFrame:
     origins, progress = version.read("origins"), version.read("progress")
     # A table that was mirrored by other means starts from the definition that it has, before any event.
     unmet = tables.join(origins, TABLE_KEY, "left_anti").join(progress.where("just_redefined"), TABLE_KEY, "left_semi")
     adopted = unmet.select(*TABLE_KEY, F.struct(*unmet.drop(*TABLE_KEY).columns).alias("definition"))
+    candidates = stacked(origins, adopted, _definitions(events))
 
     # After a drop that arrives late, an event that had found the table in place turns out to have created it.
     late = progress.where("just_dropped_late")
-    recalled = _definitions(earlier_events).where(F.col("seq") > late.agg(F.min("reset_seq")).scalar())
-    recalled = skew_join(recalled, late.select(*TABLE_KEY), TABLE_KEY)
+    if version.has("origins") and (earliest := late.agg(F.min("reset_seq")).first()[0]) is not None:
+        since = _definitions(version.read("journal")).where(F.col("seq") > earliest)
+        candidates = stacked(candidates, skew_join(since, late.select(*TABLE_KEY), TABLE_KEY))
 
-    candidates = _since_reset(stacked(origins, adopted, recalled, _definitions(events)), version)
     first = F.min_by(F.struct("seq", "definition"), F.struct("seq")).alias("first")
-    return extremes(candidates, TABLE_KEY, first).select(*TABLE_KEY, "first.*")
+    return extremes(_since_reset(candidates, version), TABLE_KEY, first).select(*TABLE_KEY, "first.*")
 
 
 def _merge_column_changes(version: Version, events: DataFrame) -> DataFrame:

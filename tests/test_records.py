@@ -6,13 +6,15 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from lakemirror.functions import delimited
+from lakemirror import TableDefinition, fields
+from lakemirror.functions import delimited, json_records
 from lakemirror.functions.types import fits_type, from_text, spark_type, type_rule, warehouse_type
 from lakemirror.jobs import records as jobs
 from lakemirror.operators import records
+from lakemirror.sources.formats import bind_records
 from tests.support.odd_lake import FIELD_TEXTS, TYPES
 from tests.support.plain_catalog import file_format
-from tests.support.plain_records import field, json_texts, split_record, typed
+from tests.support.plain_records import field, json_texts, split_record, typed, xml_texts
 from tests.support.rows import assert_rows, columns, frame, read_export, table
 
 
@@ -40,8 +42,8 @@ def test_text_columns_read_their_field(spark, lake):
         used = [mark for mark in marks if mark is not None]
         if file_format(mirrored) == "CSV" and len({mark for mark in used if len(mark) == 1}) == len(used):
             for key, body in bodies:
-                if (fields := split_record(body, *marks)) is not None:
-                    expected += [(*key, col["name"], field(fields, col["src_pos"])) for col in mirrored["cols"]]
+                if (texts := split_record(body, *marks)) is not None:
+                    expected += [(*key, col["name"], field(texts, col["src_pos"])) for col in mirrored["cols"]]
     assert expected
     assert_rows(jobs.project_by_position(spark, lake), expected)
 
@@ -93,8 +95,44 @@ def test_random_records_split_like_a_scan_by_character(spark, in_quotes_only):
     ]
     rows = spark.createDataFrame(cases, "body string, separator string, escape string, quote string")
     marks = delimited.dialect(rows.separator, rows.escape, rows.quote, in_quotes_only)
-    fields = F.transform(delimited.raw_fields(rows.body, marks), lambda raw: delimited.field_text(raw, marks))
-    assert_rows(rows.withColumn("fields", fields), [(*case, split_record(*case, in_quotes_only)) for case in cases])
+    texts = F.transform(delimited.raw_fields(rows.body, marks), lambda raw: delimited.field_text(raw, marks))
+    assert_rows(rows.withColumn("texts", texts), [(*case, split_record(*case, in_quotes_only)) for case in cases])
+
+
+def mutated(chance, text, pieces):
+    """The text with up to two made-up changes, which may or may not leave it well-formed."""
+    for _ in range(chance.randint(0, 2)):
+        start = chance.randint(0, len(text))
+        text = text[:start] + chance.choice(pieces) + text[start + chance.randint(0, 2) :]
+    return text
+
+
+def test_mutated_json_is_read_like_by_a_strict_parser(spark):
+    chance = random.Random(11)
+    seeds = ['{"a":1.50,"b":[1,{"c":"]"}],"d":"x\\"y"}', '{ "a" : null , "":true}', "{}", '{"a":-2e+3,"b":{}}']
+    pieces = [*'{}[]",:\\ \n\t\x0c01.-e', "", "null", '"k":2', "\\u0041", "//", "\ufeff", "\x00", "é"]
+    bodies = {mutated(chance, chance.choice(seeds), pieces) for _ in range(40_000)}
+    parsed = records.json_objects(spark.createDataFrame([(body,) for body in bodies], "body string"))
+    found = parsed.withColumn("key", F.explode_outer(F.array_distinct("members.keys")))
+    text = json_records.text_at(found.members, json_records.index_of(found.members, found.key))
+    expected = [
+        (body, *entry)
+        for body in bodies
+        if (texts := json_texts(body)) is not None
+        for entry in texts.items() or [(None, None)]
+    ]
+    assert_rows(found.select("body", "key", text), expected)
+
+
+def test_mutated_xml_is_read_like_by_a_strict_parser(spark):
+    chance = random.Random(13)
+    seeds = ["<r><a>1 &lt; 2</a> <b k='v'><![CDATA[x]]></b></r>", '<r k=">"><b/><a>y</a></r>', "<r/>", "<r></r>"]
+    pieces = [*"<>/&;'= \nx!", "", "<!--c-->", "<?p?>", "&#65;", "]]>", "\x01", "é"]
+    bodies = {mutated(chance, chance.choice(seeds), pieces) for _ in range(20_000)}
+    declared = TableDefinition("", "XML", fields(a="string", b="string"), props={"xml.row.tag": "r"})
+    read = bind_records(spark.createDataFrame([(body,) for body in bodies], "body string"), declared, keep=["body"])
+    parsed = {body: xml_texts(body, "r") for body in bodies}
+    assert_rows(read, [(body, texts.get("a"), texts.get("b")) for body, texts in parsed.items() if texts is not None])
 
 
 def test_a_field_of_a_million_escapes_is_read_whole(spark):
