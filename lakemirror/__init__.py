@@ -2,7 +2,7 @@
 
 from lakemirror.mirror import Mirror
 from lakemirror.operators.placement import Warehouse
-from lakemirror.plans.sync import publish_tables, sync_catalog
+from lakemirror.plans.sync import Snapshot, publish_tables, sync_catalog
 from lakemirror.settings import Settings
 from lakemirror.sources.definition import Field, ReadOptions, TableDefinition, fields
 from lakemirror.sources.export import Export
@@ -19,6 +19,7 @@ __all__ = [
     "ReadOptions",
     "Replicator",
     "Settings",
+    "Snapshot",
     "TableDefinition",
     "Warehouse",
     "__version__",

@@ -36,6 +36,7 @@ def _settings_file(path: str) -> Settings:
 # The options of a command, by the name of the parameter that they set.
 _OPTIONS = {
     "out_dir": {"metavar": "FOLDER", "help": "where the job keeps what it stores"},
+    "as_of_seq": {"metavar": "SEQ", "type": int, "help": "the last event that the export reflects"},
     "earlier_dir": {"metavar": "FOLDER", "help": "an export from before the log begins"},
     "settings": {"metavar": "FILE", "type": _settings_file, "help": "TOML file with the fields of Settings"},
     "interval": {"help": "keep running, with a batch this often, such as '1 minute'"},

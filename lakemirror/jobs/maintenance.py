@@ -15,11 +15,9 @@ from lakemirror.jobs.defaults import UNFILTERED, output_folder
 from lakemirror.mirror import Mirror
 from lakemirror.operators import maintenance
 from lakemirror.operators.admission import accepted, judge_tables, listed_partitions
-from lakemirror.operators.maintenance import PARTITION_KEY
-from lakemirror.operators.manifest import LOCATION_KEY
-from lakemirror.operators.skew import skew_join
+from lakemirror.operators.keyed import skew_join
 from lakemirror.reports.contents import with_content_totals
-from lakemirror.schemas import TABLE_KEY
+from lakemirror.schemas import LOCATION_KEY, PARTITION_KEY, TABLE_KEY
 from lakemirror.settings import Settings
 from lakemirror.sources.export import Export
 from lakemirror.storage.scratch import materialize

@@ -6,46 +6,71 @@ started again.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemirror.functions.partitions import spec
 from lakemirror.jobs.defaults import UNFILTERED, output_folder
 from lakemirror.mirror import Mirror
-from lakemirror.operators.skew import skew_join
+from lakemirror.operators.admission import accepted, judge_tables
+from lakemirror.operators.keyed import skew_join
 from lakemirror.plans import sync
 from lakemirror.reports.contents import with_content_totals
+from lakemirror.reports.drift import wrongly_defined
 from lakemirror.settings import STANDARD, Settings
 from lakemirror.sources.definition import Field, TableDefinition, fields
 from lakemirror.sources.export import Export
 from lakemirror.sources.external import of_table, partition_files, partition_value
 from lakemirror.sources.formats import bind_records
-from lakemirror.storage.scratch import write_table
-
-
-def _synced(mirror: Mirror, export: Export) -> Mirror:
-    source = export["catalog_tables"], export["catalog_partitions"], export["storage_objects"]
-    return sync.sync_catalog(mirror, *source, export.warehouse(mirror.settings)).publish()
+from lakemirror.storage.scratch import materialize, write_table
 
 
 def initial_sync(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = STANDARD
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = STANDARD,
+    as_of_seq: int | None = None,
 ) -> DataFrame:
     """Fill a new mirror with every eligible table, and list each one's place and contents."""
-    mirror = _synced(Mirror.open(spark, output_folder(spark, out_dir, "mirror"), settings), Export(spark, data_dir))
+    mirror, export = Mirror.open(spark, output_folder(spark, out_dir, "mirror"), settings), Export(spark, data_dir)
+    mirror = sync.sync_catalog(mirror, export.snapshot(as_of_seq), export.warehouse(settings)).publish()
     tables = mirror.tables.select("db", "tbl", "target_namespace", "root_name", "file_format")
     return with_content_totals(tables, mirror)
 
 
 def sync_catalog(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = STANDARD
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = STANDARD,
+    as_of_seq: int | None = None,
 ) -> DataFrame:
     """Sync the catalog into the mirror in ``out_dir``, or else the exported one, and list its partitions."""
     export = Export(spark, data_dir)
-    mirror = _synced(export.mirror(output_folder(spark, out_dir, "mirror"), settings), export)
+    mirror = export.mirror(output_folder(spark, out_dir, "mirror"), settings)
+    mirror = sync.sync_catalog(mirror, export.snapshot(as_of_seq), export.warehouse(settings)).publish()
     return mirror.partitions.select("db", "tbl", spec(), "rel_location")
 
 
+def repair_drifted_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = STANDARD
+) -> DataFrame:
+    """Register afresh the tables that are defined wrongly in the mirror, and list their new contents.
+
+    Neither a sync nor replication follows a table that has moved, or whose format, types or keys changed.
+    """
+    export = Export(spark, data_dir)
+    mirror, source = export.mirror(output_folder(spark, out_dir, "mirror"), settings), export.snapshot()
+    drifted = materialize(wrongly_defined(source.tables, mirror.tables))
+    source = replace(source, tables=drifted, partitions=source.partitions.where("size(vals) > 0"))
+    warehouse = export.warehouse(settings)
+    mirror = sync.publish_tables(mirror, source, warehouse).publish()
+    return with_content_totals(accepted(judge_tables(drifted, warehouse)).select("db", "tbl"), mirror)
+
+
 def reconcile_catalog(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = STANDARD
 ) -> DataFrame:
@@ -75,9 +100,10 @@ def publish_and_query(
         for name in ("catalog_tables", "catalog_partitions", "mirror_files", "file_records")
     )
     mirror = Mirror.open(spark, output_folder(spark, out_dir, "mirror"), settings)
-    mirror = sync.publish_tables(mirror, tables, partitions, export["storage_objects"], export.warehouse(settings))
+    source = sync.Snapshot(tables, partitions, export["storage_objects"])
+    mirror = sync.publish_tables(mirror, source, export.warehouse(settings)).publish()
 
-    files = partition_files(mirror.publish(), db, tbl, one_owner=True)
+    files = partition_files(mirror, db, tbl, one_owner=True)
     files = files.join(earlier_files.selectExpr("path", "true was_visible").distinct(), "path", "left")
     files = files.select("path", partition_value(0, Field("dt", "date")), "was_visible")
     definition = TableDefinition(data_dir, "JSON", fields(severity="string"))

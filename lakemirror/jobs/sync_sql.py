@@ -1,7 +1,7 @@
 """The results of :mod:`lakemirror.jobs.sync` in DuckDB SQL."""
 
 from lakemirror.jobs import terms_sql as t
-from lakemirror.jobs.drift_sql import STALE_DIRECTORIES
+from lakemirror.jobs.drift_sql import MISBOUND_COLUMNS, STALE_DIRECTORIES, TABLE_DRIFT
 
 _SOURCE = f"""
 synced as (select * from catalog_tables c where {t.IN_SCOPE} and {t.supported("c")}),
@@ -25,6 +25,12 @@ select db, tbl, {t.namespace("db")} target_namespace, 'lake__' || replace(tbl, '
 from synced c left join file_totals using (db, tbl) left join partition_totals using (db, tbl)
 """
 
+REPAIRED_TABLES = f"""
+with drifted as (
+    select db, tbl from ({TABLE_DRIFT}) where status = 'changed' union select db, tbl from ({MISBOUND_COLUMNS}))
+select db, tbl, n_partitions, n_files, n_bytes from ({INITIAL_SYNC}) join drifted using (db, tbl)
+"""
+
 SYNCED_PARTITIONS = f"""
 with {_SOURCE}, {_STALE}
 select db, tbl, {t.joined("vals", "/")} spec, rel_location from (

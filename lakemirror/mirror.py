@@ -56,11 +56,10 @@ class Mirror:
 
     def adopt(self, exported: Mapping[str, str]) -> Mirror:
         """Start a new mirror from exported tables, given by name and path. One that is in use stays."""
-        if self.version.number:
-            return self
-        return Mirror(self.version.link(exported).commit(), self.settings)
+        return Mirror(self.version.link(exported).commit(), self.settings) if exported and self.is_new else self
 
     def changed(self, **tables: DataFrame) -> Mirror:
+        """This mirror with other rows in the named tables."""
         return Mirror(self.version, self.settings, {**self.changes, **tables})
 
     def publish(self) -> Mirror:
@@ -69,8 +68,13 @@ class Mirror:
         roots = {"roots": own_roots(staged.read("tables"))} if "tables" in self.changes else {}
         return Mirror(staged.commit(roots), self.settings)
 
+    @property
+    def is_new(self) -> bool:
+        return self.version.number == 0 and not self.changes
+
     @property
     def tables(self) -> DataFrame:
+        """One row per table: its definition, the field that each column reads, and its place."""
         tables = self._read("tables")
         if not self._is_foreign("tables"):
             return tables
@@ -93,6 +97,7 @@ class Mirror:
 
     @property
     def files(self) -> DataFrame:
+        """The manifest: the files that queries see, each with the partition location that registered it."""
         return self._read_distinct("files")
 
     @property

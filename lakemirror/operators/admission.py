@@ -1,7 +1,7 @@
 """Deciding which tables, partitions and events the mirror takes.
 
-Nothing is dropped here. Each row gets a ``reason``, which is null if it is accepted, so that one bad row
-never holds up another and everything that is refused can be recorded.
+A *judged* row has a ``reason``, which is null if it is accepted. So one bad row never holds up another, and
+everything that is refused can be recorded.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from lakemirror.functions.definitions import (
 )
 from lakemirror.functions.locations import relative_location
 from lakemirror.functions.partitions import judged_entries, partition_problem
+from lakemirror.operators.keyed import skew_join
 from lakemirror.operators.placement import Warehouse, resolve_storage_roots, root_problem, route_namespaces
-from lakemirror.operators.skew import skew_join
 from lakemirror.schemas import REJECTION_TYPES, TABLE_KEY
 from lakemirror.settings import Settings
 from lakemirror.version import STAMP
@@ -144,12 +144,12 @@ def event_rejections(judged: DataFrame) -> DataFrame:
     return rejections(_entries(judged, "posexplode_outer"))
 
 
-def as_mirror_tables(judged: DataFrame, last_seq: Column | None = None) -> DataFrame:
+def as_mirror_tables(judged: DataFrame, last_seq: Column | int | None = None) -> DataFrame:
     """Accepted tables or events, one per table, as rows of the mirror's tables."""
     return judged.select(*TABLE_KEY, mirror_entry(last_seq).alias("entry")).select(*TABLE_KEY, "entry.*")
 
 
-def mirror_entry(last_seq: Column | None = None) -> Column:
+def mirror_entry(last_seq: Column | int | None = None) -> Column:
     """A row of the mirror's tables without its key, from the :data:`ENTRY_SOURCES` of a judged row."""
     return F.struct(
         "definition.location",
@@ -166,4 +166,5 @@ def mirror_entry(last_seq: Column | None = None) -> Column:
         "root_name",
         "root_rel_path",
         F.lit(STAMP).alias("created_by"),
+        F.lit(False).alias("is_replicated"),
     )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lakemirror.functions import events as log
 from lakemirror.functions.partitions import batch_count
 from lakemirror.operators.admission import once
-from lakemirror.operators.skew import Ordered, skew_join
+from lakemirror.operators.keyed import skew_join
+from lakemirror.operators.ordered import Ordered
 from lakemirror.schemas import TABLE_KEY
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakemirror.functions import events as log
 from lakemirror.functions.definitions import dropped_names, or_empty
-from lakemirror.operators.skew import skew_join, stacked
+from lakemirror.operators.keyed import skew_join, stacked
 from lakemirror.schemas import TABLE_KEY
 
 

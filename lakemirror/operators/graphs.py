@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemirror.operators.skew import skew_join
+from lakemirror.operators.keyed import skew_join
 from lakemirror.storage.scratch import materialize
 
 

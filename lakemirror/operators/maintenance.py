@@ -20,26 +20,24 @@ from lakemirror.operators.admission import (
     rejections,
 )
 from lakemirror.operators.columns import evolve_columns
-from lakemirror.operators.manifest import LOCATION_KEY, partition_places, relist, table_places
+from lakemirror.operators.keyed import extremes, greatest_per, upsert, without
+from lakemirror.operators.manifest import partition_places, relist, table_places
 from lakemirror.operators.placement import Warehouse
-from lakemirror.operators.skew import extremes, greatest_per, upsert, without
-from lakemirror.schemas import TABLE_KEY
+from lakemirror.schemas import LOCATION_KEY, PARTITION_KEY, TABLE_KEY
 from lakemirror.storage.scratch import materialize
 
-PARTITION_KEY = [*TABLE_KEY, "vals"]
-
 
 def pending(mirror: Mirror, events: DataFrame, warehouse: Warehouse, *kinds: str) -> DataFrame:
     """The judged events of these kinds that succeeded in the source and that the mirror hasn't seen."""
     return judge_events(after_last_seen(events.where(log.committed(*kinds)), mirror.tables), warehouse)
 
 
-def _with_missing_tables(mirror: Mirror, judged: DataFrame, order: str) -> Mirror:
+def _with_missing_tables(mirror: Mirror, judged: DataFrame, order: str, last_seq: int | None = None) -> Mirror:
     """Define each table that the mirror lacks by the first accepted row for it."""
     stored = mirror.tables
     firsts = extremes(accepted(judged), TABLE_KEY, F.min_by(F.struct(*ENTRY_SOURCES), order).alias("first"))
     missing = firsts.join(stored, TABLE_KEY, "left_anti").select(*TABLE_KEY, "first.*")
-    return mirror.changed(tables=stored.unionByName(as_mirror_tables(missing)))
+    return mirror.changed(tables=stored.unionByName(as_mirror_tables(missing, last_seq)))
 
 
 def _without_contents(mirror: Mirror, tables: DataFrame) -> Mirror:
@@ -52,9 +50,12 @@ def _quarantined(events: DataFrame, partitions: DataFrame) -> DataFrame:
     return rejections(events).unionByName(rejections(partitions)).distinct()
 
 
-def ensure_tables(mirror: Mirror, tables: DataFrame) -> Mirror:
-    """Create those of the judged catalog ``tables`` that the mirror lacks. Existing ones stay as they are."""
-    return _with_missing_tables(mirror, tables, "table_id").changed(quarantine=rejections(tables))
+def ensure_tables(mirror: Mirror, tables: DataFrame, as_of_seq: int | None = None) -> Mirror:
+    """Create those of the judged catalog ``tables`` that the mirror lacks. Existing ones stay as they are.
+
+    ``as_of_seq`` is the last event that the catalog reflects. It becomes the new tables' ``last_seq``.
+    """
+    return _with_missing_tables(mirror, tables, "table_id", as_of_seq).changed(quarantine=rejections(tables))
 
 
 def replace_tables(mirror: Mirror, creations: DataFrame) -> Mirror:
@@ -101,7 +102,7 @@ def register_partitions(mirror: Mirror, events: DataFrame, listing: DataFrame |
     )
     if listing is None:
         return mirror
-    places = materialize(partition_places(accepted(partitions), "seq"))
+    places = materialize(partition_places(accepted(partitions)))
     return mirror.changed(files=relist(mirror.files, listing, places))
 
 

@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.functions.locations import folder, is_data_file, trim_slashes
+from lakemirror.operators.keyed import extremes, greatest_per, skew_join, without
 from lakemirror.operators.prefixes import join_enclosing
-from lakemirror.operators.skew import extremes, greatest_per, skew_join, without
-from lakemirror.schemas import TABLE_KEY
+from lakemirror.schemas import LOCATION_KEY, TABLE_KEY
 from lakemirror.storage.scratch import materialize
 
-LOCATION_KEY = [*TABLE_KEY, "rel_location"]
 FILE_COLUMNS = [*LOCATION_KEY, "path", "size", "modified"]
 
 
@@ -59,9 +58,9 @@ def table_places(tables: DataFrame) -> DataFrame:
     )
 
 
-def partition_places(partitions: DataFrame, newest: str) -> DataFrame:
-    """Where the files of judged partitions lie. If their table has moved, the greatest ``newest`` knows."""
-    return extremes(partitions, LOCATION_KEY, F.max_by(trim_slashes("location"), newest).alias("place"))
+def partition_places(partitions: DataFrame) -> DataFrame:
+    """Where the files of events' partitions lie. If their table has moved meanwhile, the last event counts."""
+    return extremes(partitions, LOCATION_KEY, F.max_by(trim_slashes("location"), "seq").alias("place"))
 
 
 def list_files(listing: DataFrame, places: DataFrame, innermost: bool = True) -> DataFrame:

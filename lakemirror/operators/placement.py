@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.functions.locations import relative_location, warehouse_url
-from lakemirror.operators.skew import skew_join
+from lakemirror.operators.keyed import skew_join
 from lakemirror.settings import RootMode, Settings
 
 

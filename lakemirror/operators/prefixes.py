@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.functions.locations import depth
-from lakemirror.operators.skew import skew_join
+from lakemirror.operators.keyed import skew_join
 
 
 def join_enclosing(rows: DataFrame, path: str, places: DataFrame) -> DataFrame:

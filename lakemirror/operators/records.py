@@ -19,7 +19,7 @@ from lakemirror.functions.definitions import (
     text_option,
 )
 from lakemirror.functions.types import UNSIZED_TYPES, fits_type, from_text, integer_within, type_rule, warehouse_type
-from lakemirror.operators.skew import skew_join
+from lakemirror.operators.keyed import skew_join
 from lakemirror.schemas import TABLE_KEY
 
 RECORD_KEY = ["path", "record_no"]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.functions.locations import directory, relative_location, trim_slashes
-from lakemirror.operators.skew import skew_join, without
+from lakemirror.operators.keyed import skew_join, without
 from lakemirror.schemas import TABLE_KEY
 from lakemirror.storage.scratch import materialize
 

@@ -8,14 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakemirror.functions import events as log
-from lakemirror.functions import statements as sql
+from lakemirror.functions import events as log, statements as sql
 from lakemirror.functions.definitions import file_format, key_count
 from lakemirror.functions.partitions import BATCH_SIZE, batch_count
 from lakemirror.functions.sql_text import identifier
 from lakemirror.operators.admission import accepted
+from lakemirror.operators.keyed import skew_join
+from lakemirror.operators.ordered import numbered
 from lakemirror.operators.placement import own_root_name
-from lakemirror.operators.skew import numbered, skew_join
 from lakemirror.settings import RootMode, Settings
 
 _STEP_FIELDS = ["statement_kind", "statement"]

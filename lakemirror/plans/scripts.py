@@ -12,14 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakemirror.functions import events as log
-from lakemirror.functions import statements as sql
+from lakemirror.functions import events as log, statements as sql
 from lakemirror.functions.definitions import column_names, or_empty
 from lakemirror.functions.sql_text import identifier, is_plain_identifier
 from lakemirror.operators.admission import accepted, filter_in_scope, judge_events, once
 from lakemirror.operators.batching import compact_partition_batches
+from lakemirror.operators.keyed import skew_join, stacked
+from lakemirror.operators.ordered import numbered
 from lakemirror.operators.placement import Warehouse
-from lakemirror.operators.skew import numbered, skew_join, stacked
 from lakemirror.operators.stale import stale_directories
 from lakemirror.plans.ddl import (
     definition_statements,

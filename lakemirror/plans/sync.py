@@ -13,18 +13,33 @@ from pyspark.sql import functions as F
 from lakemirror.functions.locations import trim_slashes
 from lakemirror.mirror import Mirror
 from lakemirror.operators.admission import accepted, judge_partitions, judge_tables, rejections
-from lakemirror.operators.maintenance import PARTITION_KEY, drop_tables, ensure_tables
-from lakemirror.operators.manifest import LOCATION_KEY, files_elsewhere, list_files, near, table_places
+from lakemirror.operators.keyed import greatest_per, stacked, without
+from lakemirror.operators.maintenance import drop_tables, ensure_tables
+from lakemirror.operators.manifest import files_elsewhere, list_files, near, table_places
+from lakemirror.operators.ordered import numbered
 from lakemirror.operators.placement import Warehouse
-from lakemirror.operators.skew import greatest_per, numbered, stacked, without
 from lakemirror.operators.stale import outside_directories, stale_directories, uncovered_directories, with_directory
-from lakemirror.schemas import TABLE_KEY
+from lakemirror.schemas import LOCATION_KEY, PARTITION_KEY, TABLE_KEY
 from lakemirror.storage.scratch import materialize
 
 _HAS_KEYS = "size(partition_keys) > 0"
 _DIRECTORY_KEY = [*TABLE_KEY, "directory"]
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """The source at one time: its catalog's ``tables`` and ``partitions``, and a ``listing`` of its storage.
+
+    ``as_of_seq`` is the last event of the log that it reflects. If that is given, replication of the tables
+    that a sync creates starts after it, and otherwise at the beginning of the log.
+    """
+
+    tables: DataFrame
+    partitions: DataFrame
+    listing: DataFrame
+    as_of_seq: int | None = None
+
+
 @dataclass(frozen=True)
 class SyncPlan:
     """The source's judged ``tables`` and ``partitions``, and the mirror's ``uncovered`` directories."""
@@ -59,9 +74,9 @@ def sync_actions(plan: SyncPlan) -> DataFrame:
     return steps.select(*TABLE_KEY, F.col("step").cast("int"), "action", "rel_location", "partition_id")
 
 
-def apply_sync(mirror: Mirror, plan: SyncPlan, listing: DataFrame) -> Mirror:
+def apply_sync(mirror: Mirror, plan: SyncPlan, listing: DataFrame, as_of_seq: int | None = None) -> Mirror:
     """The mirror after the plan. Its quarantine lists what was refused, and whose removals were cancelled."""
-    added = _additions(ensure_tables(mirror, plan.tables), plan.tables, plan.partitions, listing)
+    added = _additions(ensure_tables(mirror, plan.tables, as_of_seq), plan.tables, plan.partitions, listing)
     stale = stale_directories(plan.uncovered).withColumnRenamed("rel_dir", "rel_location")
 
     # Most of the old mirror is superseded, so that goes first and leaves little for the other steps.
@@ -76,25 +91,26 @@ def apply_sync(mirror: Mirror, plan: SyncPlan, listing: DataFrame) -> Mirror:
     return synced.changed(quarantine=synced.quarantine.unionByName(cancelled))
 
 
-def sync_catalog(
-    mirror: Mirror, tables: DataFrame, partitions: DataFrame, listing: DataFrame, warehouse: Warehouse
-) -> Mirror:
-    """Plan and apply a sync of a catalog export into ``mirror``. A new mirror has nothing to compare with."""
-    if mirror.version.number or mirror.changes:
-        return apply_sync(mirror, plan_sync(mirror.files, tables, partitions, warehouse), listing)
-    judged = judge_tables(tables, warehouse)
-    judged_partitions = judge_partitions(partitions, accepted(judged).where(_HAS_KEYS))
-    added = _additions(ensure_tables(mirror, judged), judged, judged_partitions, listing)
+def sync_catalog(mirror: Mirror, source: Snapshot, warehouse: Warehouse) -> Mirror:
+    """Plan and apply a sync of ``source`` into ``mirror``. A new mirror has nothing to compare with."""
+    if not mirror.is_new:
+        plan = plan_sync(mirror.files, source.tables, source.partitions, warehouse)
+        return apply_sync(mirror, plan, source.listing, source.as_of_seq)
+    tables = judge_tables(source.tables, warehouse)
+    partitions = judge_partitions(source.partitions, accepted(tables).where(_HAS_KEYS))
+    added = _additions(ensure_tables(mirror, tables, source.as_of_seq), tables, partitions, source.listing)
     return added.beside(mirror.partitions, mirror.files)
 
 
-def publish_tables(
-    mirror: Mirror, tables: DataFrame, partitions: DataFrame, listing: DataFrame, warehouse: Warehouse
-) -> Mirror:
-    """Register ``tables`` afresh: their definitions, all their valid partitions, and their current files."""
-    judged = materialize(judge_tables(tables, warehouse))
-    emptied = ensure_tables(drop_tables(mirror, accepted(judged)), judged)
-    added = _additions(emptied, judged, judge_partitions(partitions, accepted(judged)), near(listing, judged))
+def publish_tables(mirror: Mirror, source: Snapshot, warehouse: Warehouse) -> Mirror:
+    """Register the tables of ``source`` afresh: their definitions, valid partitions and current files.
+
+    Unlike a sync, this replaces what the mirror has for them. Other tables stay as they are.
+    """
+    tables = materialize(judge_tables(source.tables, warehouse))
+    emptied = ensure_tables(drop_tables(mirror, accepted(tables)), tables, source.as_of_seq)
+    partitions = judge_partitions(source.partitions, accepted(tables))
+    added = _additions(emptied, tables, partitions, near(source.listing, tables))
     return added.beside(emptied.partitions, emptied.files)
 
 

@@ -22,8 +22,8 @@ from lakemirror.functions.partitions import batch_count, spec
 from lakemirror.functions.sql_text import identifier, is_plain_identifier
 from lakemirror.functions.types import warehouse_type
 from lakemirror.operators.admission import judge_partitions
+from lakemirror.operators.keyed import skew_join
 from lakemirror.operators.placement import Warehouse, route_namespaces, unquoted
-from lakemirror.operators.skew import skew_join
 from lakemirror.schemas import TABLE_KEY
 from lakemirror.settings import Settings
 

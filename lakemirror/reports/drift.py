@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from lakemirror.functions.definitions import file_format, has_retyped_column, own_definition
 from lakemirror.functions.locations import directory, path_under, trim_slashes
 from lakemirror.operators.admission import accepted, judge_partitions
+from lakemirror.operators.keyed import skew_join, stacked
 from lakemirror.operators.manifest import current_objects
-from lakemirror.operators.skew import skew_join
 from lakemirror.schemas import TABLE_KEY
 
 
@@ -105,6 +105,12 @@ def misbound_columns(mirror_tables: DataFrame, tables: DataFrame) -> DataFrame:
     )
 
 
+def wrongly_defined(tables: DataFrame, mirror_tables: DataFrame) -> DataFrame:
+    """The catalog tables that are mirrored with another definition, or with a column that reads the wrong field."""
+    changed = table_drift(tables, mirror_tables).where("status = 'changed'")
+    return tables.join(stacked(changed, misbound_columns(mirror_tables, tables)), TABLE_KEY, "left_semi")
+
+
 def relativize_files(mirror_files: DataFrame, tables: DataFrame) -> DataFrame:
     """Each registered file relative to the location that its table has in the source now."""
     files = mirror_files.select(*TABLE_KEY, "path").distinct()

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.operators.graphs import connected_components
-from lakemirror.operators.skew import skew_join, tile_count, tiled_join
+from lakemirror.operators.keyed import skew_join, tile_count, tiled_join
 from lakemirror.storage.scratch import materialize
 
 MIN_NAMES = 5

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakemirror.operators.skew import skew_join
+from lakemirror.operators.keyed import skew_join
 
 TYPE_FAMILIES = {
     "integer": ("tinyint", "smallint", "int", "integer", "bigint"),

@@ -1,6 +1,9 @@
 """Declared schemas of everything the library reads and stores. Nothing is inferred from data."""
 
 TABLE_KEY = ["db", "tbl"]
+# A partition is added by its values, and dropped by its location.
+PARTITION_KEY = [*TABLE_KEY, "vals"]
+LOCATION_KEY = [*TABLE_KEY, "rel_location"]
 
 DEFINITION_FIELDS = ["location", "input_format", "serde", "serde_params", "props", "cols", "partition_keys"]
 
@@ -37,7 +40,8 @@ STORAGE_ROOTS = "root_id bigint, root_namespace string, root_name string, url st
 # a partition's `rel_location` are absent and read as null.
 MIRROR_ENTRY = (
     f"{_STORAGE}, cols {BOUND_COLUMN_LIST}, partition_keys {COLUMN_LIST}, shared_root string, last_seq bigint, "
-    "target_namespace string, file_format string, root_name string, root_rel_path string, created_by string"
+    "target_namespace string, file_format string, root_name string, root_rel_path string, created_by string, "
+    "is_replicated boolean"
 )
 MIRROR_TABLES = f"db string, tbl string, {MIRROR_ENTRY}"
 MIRROR_PARTITIONS = "db string, tbl string, vals array<string>, rel_location string, seq bigint, partition_id bigint"

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 
 from lakemirror import schemas
 from lakemirror.mirror import Mirror
 from lakemirror.operators.placement import Warehouse
+from lakemirror.plans.sync import Snapshot
 from lakemirror.settings import RootMode, Settings
+from lakemirror.sources.arrivals import FILES_PER_BATCH, file_stream
 from lakemirror.storage.filesystem import Folder, literal_glob
 
 EXPORT_SCHEMAS = {
@@ -24,17 +25,10 @@ EXPORT_SCHEMAS = {
     "mirror_files": schemas.MIRROR_FILES,
 }
 
-FILES_PER_BATCH = 1000
-
 # A damaged line of JSON must not pass for a row of nulls.
 _STRICT = {"mode": "FAILFAST"}
 
 
-def file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
-    """A reader for arriving files. Unlike Spark's default, it doesn't pass over files that are a week late."""
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-
-
 class Export:
     """The tables of :data:`EXPORT_SCHEMAS` under ``folder``.
 
@@ -67,6 +61,10 @@ class Export:
         reader = file_stream(self.spark, files_per_batch).options(**_STRICT)
         return reader.load(pattern, self._format(name), EXPORT_SCHEMAS[name])
 
+    def snapshot(self, as_of_seq: int | None = None) -> Snapshot:
+        """The source's catalog and storage, which reflect the log up to ``as_of_seq`` if that is known."""
+        return Snapshot(self["catalog_tables"], self["catalog_partitions"], self["storage_objects"], as_of_seq)
+
     def warehouse(self, settings: Settings) -> Warehouse:
         """The warehouse under ``settings``. Without ``listed_namespaces`` all goes to the default namespace."""
         listed = self["listed_namespaces"] if self.has("listed_namespaces") else None

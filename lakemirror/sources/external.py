@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from lakemirror.functions.locations import directory
 from lakemirror.functions.types import from_text, is_nested, spark_type
 from lakemirror.mirror import Mirror
-from lakemirror.operators.skew import skew_join
+from lakemirror.operators.keyed import skew_join
 from lakemirror.sources.definition import Field, ReadOptions, TableDefinition
 from lakemirror.sources.formats import SOURCE_FILE, scan_files
 from lakemirror.storage.filesystem import Folder

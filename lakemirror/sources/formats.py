@@ -21,8 +21,8 @@ from lakemirror.functions import delimited, json_records, xml_records
 from lakemirror.functions.definitions import DEFAULT_FIELD_DELIMITER
 from lakemirror.functions.types import convert, is_nested
 from lakemirror.operators.records import json_objects, with_parsed
+from lakemirror.sources.arrivals import FILES_PER_BATCH, file_stream
 from lakemirror.sources.definition import ROW_TAG_PROPERTY, Field, ReadOptions, TableDefinition
-from lakemirror.sources.export import FILES_PER_BATCH, file_stream
 from lakemirror.storage.filesystem import literal_glob
 
 # Avro's short name is registered by an optional package; the class itself ships with Spark.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakemirror.functions.definitions import or_empty
 from lakemirror.functions.times import utc_clock_time
-from lakemirror.operators.skew import skew_join
+from lakemirror.operators.keyed import skew_join
 
 # Gives a metastore table by its name, such as ``TBLS``: from a dump, or through ``spark.read.jdbc``.
 Loader = Callable[[str], DataFrame]

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from lakemirror.functions import events as log
 from lakemirror.functions.definitions import or_empty
 from lakemirror.functions.times import utc_clock_time
-from lakemirror.operators.maintenance import PARTITION_KEY
-from lakemirror.operators.skew import Ordered, stacked
-from lakemirror.schemas import TABLE_KEY
+from lakemirror.operators.keyed import stacked
+from lakemirror.operators.ordered import Ordered
+from lakemirror.schemas import PARTITION_KEY, TABLE_KEY
 from lakemirror.storage.scratch import materialize
 
 _MESSAGE = (

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from lakemirror.functions.locations import absolute_location, folder, is_data_file
 from lakemirror.mirror import Mirror
-from lakemirror.operators.manifest import LOCATION_KEY, folders_under, table_places
-from lakemirror.operators.skew import skew_join, upsert, without
-from lakemirror.schemas import TABLE_KEY
+from lakemirror.operators.keyed import skew_join, upsert, without
+from lakemirror.operators.manifest import folders_under, table_places
+from lakemirror.schemas import LOCATION_KEY, TABLE_KEY
 from lakemirror.storage.scratch import materialize
 from lakemirror.storage.store import BUCKET_BYTES
 from lakemirror.streaming.consumer import Consumer

@@ -12,8 +12,8 @@ from lakemirror.functions.definitions import or_empty
 from lakemirror.functions.partitions import batch_count
 from lakemirror.functions.times import floor_time
 from lakemirror.operators.admission import event_rejections, judge_events
+from lakemirror.operators.ordered import Ordered
 from lakemirror.operators.placement import Warehouse
-from lakemirror.operators.skew import Ordered
 from lakemirror.schemas import REJECTIONS, TABLE_KEY
 from lakemirror.storage.store import BUCKET_BYTES
 from lakemirror.streaming.consumer import Consumer, unseen

@@ -33,11 +33,10 @@ from lakemirror.operators.admission import (
     mirror_entry,
 )
 from lakemirror.operators.columns import evolve_columns
-from lakemirror.operators.maintenance import PARTITION_KEY
-from lakemirror.operators.manifest import LOCATION_KEY, relist, table_places
+from lakemirror.operators.keyed import extremes, greatest_per, skew_join, stacked, upsert
+from lakemirror.operators.manifest import relist, table_places
 from lakemirror.operators.placement import Warehouse
-from lakemirror.operators.skew import extremes, greatest_per, skew_join, stacked, upsert
-from lakemirror.schemas import TABLE_KEY
+from lakemirror.schemas import LOCATION_KEY, PARTITION_KEY, TABLE_KEY
 from lakemirror.storage.scratch import materialize
 from lakemirror.storage.store import Version
 from lakemirror.streaming.consumer import Consumer, unseen
@@ -129,7 +128,7 @@ class Replicator(Consumer):
 
         in_force = {
             "origins": _merge_origins(version, before.tables, events),
-            "column_changes": _merge_column_changes(version, events),
+            "column_changes": _merge_column_changes(version, before.tables, events),
         }
         if not self.definitions_only:
             in_force["partitions"] = _merge_partitions(version, before.partitions)
@@ -224,12 +223,17 @@ def _merge_partitions(version: Version, partitions: DataFrame) -> DataFrame:
     return _surviving(_since_reset(upsert(partitions, registered, PARTITION_KEY), version), drops, LOCATION_KEY)
 
 
+def _still_valid(state: DataFrame, tables: DataFrame) -> DataFrame:
+    """The stored state of those tables that no other job has dropped or redefined since."""
+    return skew_join(state, tables.where("is_replicated").select(*TABLE_KEY), TABLE_KEY)
+
+
 def _merge_origins(version: Version, tables: DataFrame, events: DataFrame) -> DataFrame:
-    origins, progress = version.read("origins"), version.read("progress")
-    # A table that was mirrored by other means starts from the definition that it has, before any event.
-    unmet = tables.join(origins, TABLE_KEY, "left_anti").join(progress.where("just_redefined"), TABLE_KEY, "left_semi")
+    progress = version.read("progress")
+    # A table that was defined by other means starts from the definition that it has, before any event.
+    unmet = tables.where("is_replicated is not true").join(progress.where("just_redefined"), TABLE_KEY, "left_semi")
     adopted = unmet.select(*TABLE_KEY, F.struct(*unmet.drop(*TABLE_KEY).columns).alias("definition"))
-    candidates = stacked(origins, adopted, _definitions(events))
+    candidates = stacked(_still_valid(version.read("origins"), tables), adopted, _definitions(events))
 
     # After a drop that arrives late, an event that had found the table in place turns out to have created it.
     late = progress.where("just_dropped_late")
@@ -241,9 +245,9 @@ def _merge_origins(version: Version, tables: DataFrame, events: DataFrame) -> Da
     return extremes(_since_reset(candidates, version), TABLE_KEY, first).select(*TABLE_KEY, "first.*")
 
 
-def _merge_column_changes(version: Version, events: DataFrame) -> DataFrame:
+def _merge_column_changes(version: Version, tables: DataFrame, events: DataFrame) -> DataFrame:
     news = _definitions(events).where("size(dropped) + size(added) > 0").drop("definition")
-    return _since_reset(version.read("column_changes").unionByName(news), version).distinct()
+    return _since_reset(_still_valid(version.read("column_changes"), tables).unionByName(news), version).distinct()
 
 
 def _merge_tables(version: Version, tables: DataFrame) -> DataFrame:
@@ -251,7 +255,7 @@ def _merge_tables(version: Version, tables: DataFrame) -> DataFrame:
     evolved = evolve_columns(origins, version.read("column_changes"))
     progress = version.read("progress").selectExpr(*TABLE_KEY, "last_seq seen", "just_redefined")
     return (
-        stacked(tables, evolved.withColumn("is_evolved", F.lit(True)))
+        stacked(tables, evolved.withColumns({"is_replicated": F.lit(True), "is_evolved": F.lit(True)}))
         .join(progress, TABLE_KEY, "left")
         .where("(is_evolved <=> true) = (just_redefined <=> true)")
         .withColumn("last_seq", F.greatest("last_seq", "seen"))

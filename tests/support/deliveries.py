@@ -2,7 +2,8 @@
 
 import pyarrow.parquet as pq
 
-from lakemirror.sources.export import EXPORT_SCHEMAS, file_stream
+from lakemirror.sources.arrivals import file_stream
+from lakemirror.sources.export import EXPORT_SCHEMAS
 from tests.support.rows import arrow_table
 
 

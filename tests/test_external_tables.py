@@ -6,7 +6,7 @@ from urllib.parse import unquote
 import pytest
 from pyspark.errors import AnalysisException
 
-from lakemirror import Mirror, Warehouse, list_storage, publish_tables, read_table, sync_catalog
+from lakemirror import Mirror, Snapshot, Warehouse, list_storage, publish_tables, read_table, sync_catalog
 from lakemirror.operators import maintenance
 from lakemirror.settings import STANDARD
 from lakemirror.sources import external
@@ -43,7 +43,7 @@ class Lake:
     def sync(self, *partitions, through=sync_catalog):
         rows = [{"partition_id": i, "db": "sales", "tbl": "t1", **self.partition(*p)} for i, p in enumerate(partitions)]
         source = frame(self.spark, "catalog_tables", self.table), frame(self.spark, "catalog_partitions", *rows)
-        return through(self.mirror(), *source, self.listing(), WAREHOUSE).publish()
+        return through(self.mirror(), Snapshot(*source, self.listing()), WAREHOUSE).publish()
 
     def touch(self, rel_location, day):
         touch = event(1, "alter_partition", self.partition(rel_location, day), new_def=self.table)

@@ -71,6 +71,7 @@ JOB_SQL = {
     maintenance.refresh_file_manifest: maintenance_sql.REFRESHED_MANIFEST,
     sync.initial_sync: sync_sql.INITIAL_SYNC,
     sync.sync_catalog: sync_sql.SYNCED_PARTITIONS,
+    sync.repair_drifted_tables: sync_sql.REPAIRED_TABLES,
     sync.reconcile_catalog: sync_sql.SYNC_ACTIONS,
     sync.publish_and_query: sync_sql.PUBLISHED_SEVERITIES,
     ddl.ddl_create_roots: ddl_sql.ROOT_STATEMENTS,

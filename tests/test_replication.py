@@ -6,7 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lakemirror import Export, Mirror, Replicator, Warehouse, sync_catalog
+from lakemirror import Export, Mirror, Replicator, Snapshot, Warehouse, publish_tables, sync_catalog
 from lakemirror.jobs import streams_sql
 from lakemirror.settings import STANDARD
 from tests.support.deliveries import Deliveries
@@ -135,10 +135,22 @@ def test_a_table_outside_the_shared_root_is_recorded_and_stops_no_other(spark, r
     assert mirror.roots.isEmpty()
 
 
-def test_replication_keeps_what_a_sync_in_between_has_repaired(spark, replicate):
-    mirror = replicate([event(1, "create_table"), event(2, "drop_partition", partition("p1"))])
-    tables, listing = frame(spark, "catalog_tables", table()), frame(spark, "storage_objects")
+def snapshot(spark, as_of_seq=None, **changes):
     partitions = frame(spark, "catalog_partitions", catalog_partition(1, "p1", "1", "x"))
-    sync_catalog(mirror, tables, partitions, listing, WAREHOUSE).publish()
-    mirror = replicate([event(3, "add_partition", partition("p2", "2", "x"))])
-    assert_rows(mirror.partitions.select("rel_location", "seq"), [("p1", None), ("p2", 3)])
+    tables = frame(spark, "catalog_tables", table(**changes))
+    return Snapshot(tables, partitions, frame(spark, "storage_objects"), as_of_seq)
+
+
+def test_replication_takes_over_where_a_sync_left_off(spark, replicate):
+    sync_catalog(replicate(), snapshot(spark, as_of_seq=5), WAREHOUSE).publish()
+    mirror = replicate([event(5, "create_table"), event(6, "add_partition", partition("p2", "2", "x"))])
+    assert_rows(mirror.partitions.select("rel_location", "seq"), [("p1", None), ("p2", 6)])
+
+
+def test_replication_keeps_what_another_job_has_repaired_in_between(spark, replicate):
+    alteration = event(1, "alter_table", new_def=with_columns("a"))
+    mirror = replicate([alteration, event(2, "drop_partition", partition("p1"))])
+    publish_tables(mirror, snapshot(spark, cols=columns(b="date")), WAREHOUSE).publish()
+    mirror = replicate([event(3, "alter_table", old_def=with_columns("b"), new_def=with_columns("b", "c"))])
+    assert_rows(mirror.tables.select("cols"), [([("b", "date", 1), ("c", "int", 2)],)])
+    assert_rows(mirror.partitions.select("rel_location"), [("p1",)])

@@ -7,8 +7,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lakemirror.operators.graphs import connected_components
+from lakemirror.operators.keyed import skew_join, tile_count, tiled_join
+from lakemirror.operators.ordered import Ordered
 from lakemirror.operators.prefixes import join_enclosing
-from lakemirror.operators.skew import Ordered, skew_join, tile_count, tiled_join
 from lakemirror.reports.history import rename_lineage
 from tests.support.rows import assert_rows, event, frame
 

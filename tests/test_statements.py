@@ -5,8 +5,7 @@ from dataclasses import replace
 from pathlib import Path
 
 from lakemirror import Settings, Warehouse, __version__
-from lakemirror.jobs import changes_sql, sync_sql
-from lakemirror.jobs import ddl as jobs
+from lakemirror.jobs import changes_sql, ddl as jobs, sync_sql
 from lakemirror.jobs.defaults import UNFILTERED
 from lakemirror.operators.admission import judge_events, judge_tables
 from lakemirror.plans import ddl, scripts
