@@ -29,7 +29,7 @@ def partition_problem(vals: Column | str, n_keys: Column, rel_location: Column)
     )
 
 
-def judged_entries(partitions: Column, definition: Column) -> Column:
+def vetted_entries(partitions: Column, definition: Column) -> Column:
     """A list of (vals, location), each with its ``rel_location`` and its :func:`partition_problem`."""
     base, n_keys = definition["location"], key_count(definition)
 
@@ -38,10 +38,10 @@ def judged_entries(partitions: Column, definition: Column) -> Column:
         rel_location = relative_location(base, location).alias("rel_location")
         return F.struct(or_empty(entry["vals"]).alias("vals"), location.alias("location"), rel_location)
 
-    def judge(entry: Column) -> Column:
+    def vet(entry: Column) -> Column:
         return entry.withField("problem", partition_problem(entry["vals"], n_keys, entry["rel_location"]))
 
-    return F.transform(F.transform(partitions, locate), judge)
+    return F.transform(F.transform(partitions, locate), vet)
 
 
 def spec(vals: Column | str = "vals") -> Column:

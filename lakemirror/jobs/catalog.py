@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakemirror import schemas
 from lakemirror.jobs.defaults import SHARED_ROOT, output_folder
 from lakemirror.operators import placement
-from lakemirror.operators.admission import accepted, judge_partitions, rejections
+from lakemirror.operators.admission import accepted, rejections, vet_partitions
 from lakemirror.reports import catalog, similarity, type_model
 from lakemirror.settings import STANDARD, Settings
 from lakemirror.sources.export import Export
@@ -58,13 +58,13 @@ def validate_partitions(spark: SparkSession, data_dir: str, out_dir: str | None
     """Store the partitions that can be registered, quarantine the others, and give each one's status."""
     export = Export(spark, data_dir)
     partitions = export["catalog_partitions"].drop("created_at").distinct()
-    judged = materialize(judge_partitions(partitions, export["catalog_tables"], how="left"))
+    vetted = materialize(vet_partitions(partitions, export["catalog_tables"], how="left"))
 
     stored = {"accepted": schemas.MIRROR_PARTITIONS, "quarantine": schemas.REJECTIONS}
     store = Store(spark, output_folder(spark, out_dir, "validated-partitions"), stored)
-    valid = accepted(judged).select("partition_id", "db", "tbl", "vals", "rel_location")
-    store.latest().commit({"accepted": valid, "quarantine": rejections(judged)})
-    return judged.selectExpr(
+    valid = accepted(vetted).select("partition_id", "db", "tbl", "vals", "rel_location")
+    store.latest().commit({"accepted": valid, "quarantine": rejections(vetted)})
+    return vetted.selectExpr(
         "partition_id", "db", "tbl", "coalesce(reason, 'ok') status", "nvl2(reason, null, rel_location) rel_location"
     )
 

@@ -10,11 +10,11 @@ from lakemirror.operators.admission import (
     accepted,
     event_rejections,
     filter_in_scope,
-    judge_events,
-    judge_partitions,
-    judge_tables,
     once,
     rejections,
+    vet_events,
+    vet_partitions,
+    vet_tables,
 )
 from lakemirror.plans import ddl, scripts
 from lakemirror.plans.sync import plan_sync
@@ -24,12 +24,12 @@ from lakemirror.storage.scratch import materialize, write_table
 
 
 def _tables(export: Export, settings: Settings) -> DataFrame:
-    return judge_tables(export["catalog_tables"], export.warehouse(settings))
+    return vet_tables(export["catalog_tables"], export.warehouse(settings))
 
 
 def _events(export: Export, settings: Settings, *kinds: str) -> DataFrame:
     events = filter_in_scope(export["catalog_events"], settings).where(log.is_kind(*kinds))
-    return judge_events(once(events), export.warehouse(settings))
+    return vet_events(once(events), export.warehouse(settings))
 
 
 def _written(statements: DataFrame, out_dir: str | None) -> DataFrame:
@@ -56,7 +56,7 @@ def ddl_add_partitions(
     """Render the batched statements that register all partitions; the invalid ones go to ``out_dir``/rejected."""
     export, out_dir = Export(spark, data_dir), output_folder(spark, out_dir, "ddl")
     tables = accepted(_tables(export, settings)).where("size(partition_keys) > 0")
-    partitions = materialize(judge_partitions(export["catalog_partitions"], tables))
+    partitions = materialize(vet_partitions(export["catalog_partitions"], tables))
     rejections(partitions).distinct().write.parquet(f"{out_dir}/rejected")
     return _written(ddl.partition_statements(tables, partitions).drop("statement_kind"), out_dir)
 

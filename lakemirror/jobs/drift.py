@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemirror.operators.admission import judge_partitions
+from lakemirror.operators.admission import vet_partitions
 from lakemirror.operators.stale import stale_directories, uncovered_directories, with_directory
 from lakemirror.reports import drift
 from lakemirror.sources.export import Export
@@ -47,5 +47,5 @@ def find_stale_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, files = export["catalog_tables"], export["mirror_files"].select("db", "tbl", "path", "size").distinct()
     totals = F.count("*").alias("n_files"), F.sum("size").alias("n_bytes")
     directories = with_directory(files).groupBy("db", "tbl", "directory").agg(*totals)
-    uncovered = uncovered_directories(directories, tables, judge_partitions(export["catalog_partitions"], tables))
+    uncovered = uncovered_directories(directories, tables, vet_partitions(export["catalog_partitions"], tables))
     return stale_directories(uncovered).select("db", "tbl", "rel_dir", "n_files", "n_bytes")

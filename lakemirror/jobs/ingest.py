@@ -22,10 +22,16 @@ def export_metastore_catalog(spark: SparkSession, dump_dir: str, out_dir: str) -
 
 
 def export_metastore_log(spark: SparkSession, dump_dir: str, out_dir: str, earlier_dir: str | None = None) -> DataFrame:
-    """Write ``catalog_events`` from the metastore's notification log.
+    """Add the new notifications in a dump to ``catalog_events``, and list all events.
 
-    An export in ``earlier_dir`` locates the dropped partitions that were added before the log begins.
+    Run it on every new dump; replication takes up the files that it adds. An export in ``earlier_dir``
+    locates the dropped partitions that were added before the log begins.
     """
-    earlier = Export(spark, earlier_dir)["catalog_partitions"] if earlier_dir else None
+    export = Export(spark, out_dir)
     events = notifications.parse_notifications(_dump(spark, dump_dir)("NOTIFICATION_LOG"))
-    return write_table(notifications.locate_drops(events, earlier), f"{out_dir}/catalog_events.parquet")
+    earlier = [Export(spark, earlier_dir)["catalog_partitions"]] if earlier_dir else []
+    if export.has("catalog_events"):
+        events = events.join(export["catalog_events"], "seq", "left_anti")
+        earlier.append(notifications.mentions(export["catalog_events"]))
+    notifications.locate_drops(events, *earlier).write.mode("append").parquet(export.path("catalog_events"))
+    return export["catalog_events"]

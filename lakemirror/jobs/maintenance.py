@@ -14,7 +14,7 @@ from lakemirror.functions.partitions import spec
 from lakemirror.jobs.defaults import UNFILTERED, output_folder
 from lakemirror.mirror import Mirror
 from lakemirror.operators import maintenance
-from lakemirror.operators.admission import accepted, judge_tables, listed_partitions
+from lakemirror.operators.admission import accepted, listed_partitions, vet_tables
 from lakemirror.operators.keyed import skew_join
 from lakemirror.reports.contents import with_content_totals
 from lakemirror.schemas import LOCATION_KEY, PARTITION_KEY, TABLE_KEY
@@ -43,8 +43,8 @@ def ensure_tables(
 ) -> DataFrame:
     """Create every source table that the mirror lacks, and list all tables as ``created`` or ``kept``."""
     export, before = _open(spark, data_dir, out_dir, settings)
-    judged = judge_tables(export["catalog_tables"], export.warehouse(settings))
-    after = maintenance.ensure_tables(before, judged).publish()
+    vetted = vet_tables(export["catalog_tables"], export.warehouse(settings))
+    after = maintenance.ensure_tables(before, vetted).publish()
     return _marked_if_in(after.tables, before.tables, TABLE_KEY).select(
         *TABLE_KEY,
         F.when(F.col("existed"), "kept").otherwise("created").alias("outcome"),

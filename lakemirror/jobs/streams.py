@@ -36,8 +36,8 @@ def replicate_with_files(
     mirror = export.mirror(output_folder(spark, out_dir, "mirror"), settings)
     listing = (lambda: export["storage_objects"]) if export.has("storage_objects") else None
     replicator = Replicator(mirror, export.warehouse(settings), listing)
-    replicator.follow(export.stream("catalog_events"), interval).awaitTermination()
-    return replicator.mirror().partitions.select("db", "tbl", spec(), "rel_location", "seq")
+    partitions = _result(replicator, export.stream("catalog_events"), interval)
+    return partitions.select("db", "tbl", spec(), "rel_location", "seq")
 
 
 def audit_log(

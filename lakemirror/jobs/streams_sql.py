@@ -29,7 +29,7 @@ CAUGHT_UP_PARTITIONS = replicated_partitions(t.PENDING_EVENTS, t.MIRROR_PARTITIO
 
 AUDIT_LOG = f"""
 with acting as (select *, if(kind = 'alter_table', old_def, new_def) d from {t.ALL_EVENTS}),
-judged as (
+vetted as (
     select *, case when not ok then 'failed' when {t.EXCLUDED_TABLE} then 'table_excluded'
             when {t.EXCLUDED_DB} then 'db_excluded' when not {t.KNOWN_KIND} then 'unknown_kind'
             when kind = 'alter_table' and old_tbl is distinct from tbl then 'rename'
@@ -37,11 +37,11 @@ judged as (
         case when kind in ('add_partition', 'drop_partition') then partition_list
             when kind = 'alter_partition' and old_partition is not null then [old_partition] end parts
     from acting)
-select seq, 0 pos, db, tbl, kind, verdict reason from judged where verdict is not null
+select seq, 0 pos, db, tbl, kind, verdict reason from vetted where verdict is not null
 union all
 select seq, pos::int, db, tbl, kind, case when kind != 'drop_partition' then {t.partition_problem("p", "new_def")}
     when {t.relative("new_def.location", "p.location")} is null then 'outside' end reason
-from judged, unnest(parts) with ordinality u(p, pos) where verdict is null and reason is not null
+from vetted, unnest(parts) with ordinality u(p, pos) where verdict is null and reason is not null
 """
 
 REPLICATION_LOAD = f"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lakemirror.functions.partitions import spec
 from lakemirror.jobs.defaults import UNFILTERED, output_folder
 from lakemirror.mirror import Mirror
-from lakemirror.operators.admission import accepted, judge_tables
+from lakemirror.operators.admission import accepted, vet_tables
 from lakemirror.operators.keyed import skew_join
 from lakemirror.plans import sync
 from lakemirror.reports.contents import with_content_totals
@@ -68,7 +68,7 @@ def repair_drifted_tables(
     source = replace(source, tables=drifted, partitions=source.partitions.where("size(vals) > 0"))
     warehouse = export.warehouse(settings)
     mirror = sync.publish_tables(mirror, source, warehouse).publish()
-    return with_content_totals(accepted(judge_tables(drifted, warehouse)).select("db", "tbl"), mirror)
+    return with_content_totals(accepted(vet_tables(drifted, warehouse)).select("db", "tbl"), mirror)
 
 
 def reconcile_catalog(

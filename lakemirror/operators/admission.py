@@ -1,6 +1,6 @@
 """Deciding which tables, partitions and events the mirror takes.
 
-A *judged* row has a ``reason``, which is null if it is accepted. So one bad row never holds up another, and
+A *vetted* row has a ``reason``, which is null if it is accepted. So one bad row never holds up another, and
 everything that is refused can be recorded.
 """
 
@@ -20,14 +20,14 @@ from lakemirror.functions.definitions import (
     own_definition,
 )
 from lakemirror.functions.locations import relative_location
-from lakemirror.functions.partitions import judged_entries, partition_problem
+from lakemirror.functions.partitions import partition_problem, vetted_entries
 from lakemirror.operators.keyed import skew_join
 from lakemirror.operators.placement import Warehouse, resolve_storage_roots, root_problem, route_namespaces
 from lakemirror.schemas import REJECTION_TYPES, TABLE_KEY
 from lakemirror.settings import Settings
 from lakemirror.version import STAMP
 
-# The columns of a judged table or event from which the mirror's entry for the table is made.
+# The columns of a vetted table or event from which the mirror's entry for the table is made.
 ENTRY_SOURCES = ["definition", "target_namespace", "shared_root", "root_name", "root_rel_path"]
 
 
@@ -54,14 +54,14 @@ def _placed(rows: DataFrame, warehouse: Warehouse, db: str) -> DataFrame:
     return resolve_storage_roots(routed, warehouse, definition["location"])
 
 
-def judge_tables(tables: DataFrame, warehouse: Warehouse) -> DataFrame:
+def vet_tables(tables: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The catalog tables in scope, each with its ``definition``, ``file_format``, place and ``reason``."""
     in_scope = tables.where(log.in_scope(warehouse.settings)).withColumn("definition", own_definition())
     reason = F.coalesce(definition_problem(F.col("definition")), root_problem())
     return _placed(in_scope, warehouse, "db").withColumn("reason", reason)
 
 
-def judge_partitions(partitions: DataFrame, tables: DataFrame, how: str = "inner") -> DataFrame:
+def vet_partitions(partitions: DataFrame, tables: DataFrame, how: str = "inner") -> DataFrame:
     """Catalog partitions with their ``table_id``, ``rel_location`` and ``reason``.
 
     Partitions of other tables are left out, or with ``how="left"`` refused as ``no_table``.
@@ -78,10 +78,10 @@ def judge_partitions(partitions: DataFrame, tables: DataFrame, how: str = "inner
     )
 
 
-def judge_events(events: DataFrame, warehouse: Warehouse) -> DataFrame:
+def vet_events(events: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Events with their ``reason``, and with what they ask of the mirror spelled the same for all kinds.
 
-    That is: ``acting_db``, the ``definition`` with its ``file_format`` and place, the judged
+    That is: ``acting_db``, the ``definition`` with its ``file_format`` and place, the vetted
     ``partitions`` to register or drop, and the columns ``dropped`` and ``added``.
     """
     old, new = F.col("old_def"), F.col("new_def")
@@ -90,7 +90,7 @@ def judge_events(events: DataFrame, warehouse: Warehouse) -> DataFrame:
         {
             "acting_db": log.acting_database(),
             "definition": log.acting_definition(),
-            "partitions": judged_entries(log.acting_partitions(), new),
+            "partitions": vetted_entries(log.acting_partitions(), new),
             "dropped": F.when(alters, dropped_names(old, new)),
             "added": F.when(alters, added_columns(old, new)),
         }
@@ -107,11 +107,11 @@ def judge_events(events: DataFrame, warehouse: Warehouse) -> DataFrame:
     return _placed(spelled, warehouse, "acting_db").withColumn("reason", reason)
 
 
-def _entries(judged: DataFrame, generator: str) -> DataFrame:
+def _entries(vetted: DataFrame, generator: str) -> DataFrame:
     """The partitions of accepted events. A drop goes by location alone, so its values aren't checked."""
     carried = [*TABLE_KEY, "seq", "kind"]
     problem = f"if(kind = '{log.DROP_PARTITION}', nvl2(entry.rel_location, null, 'outside'), entry.problem)"
-    entries = judged.selectExpr(*carried, "reason", f"{generator}(nvl2(reason, null, partitions)) as (i, entry)")
+    entries = vetted.selectExpr(*carried, "reason", f"{generator}(nvl2(reason, null, partitions)) as (i, entry)")
     return entries.selectExpr(
         *carried,
         "coalesce(i + 1, 0) pos",
@@ -122,35 +122,35 @@ def _entries(judged: DataFrame, generator: str) -> DataFrame:
     )
 
 
-def listed_partitions(judged: DataFrame) -> DataFrame:
+def listed_partitions(vetted: DataFrame) -> DataFrame:
     """One row per partition of each accepted event, with its ``pos`` from 1 and its own ``reason``."""
-    return _entries(judged, "posexplode")
+    return _entries(vetted, "posexplode")
 
 
-def accepted(judged: DataFrame) -> DataFrame:
-    return judged.where("reason is null")
+def accepted(vetted: DataFrame) -> DataFrame:
+    return vetted.where("reason is null")
 
 
-def rejections(judged: DataFrame) -> DataFrame:
-    """The refused rows of any judged DataFrame, in the one schema of audit and quarantine tables."""
-    present = set(judged.columns)
-    return judged.where("reason is not null").selectExpr(
+def rejections(vetted: DataFrame) -> DataFrame:
+    """The refused rows of any vetted DataFrame, in the one schema of audit and quarantine tables."""
+    present = set(vetted.columns)
+    return vetted.where("reason is not null").selectExpr(
         *(name if name in present else f"cast(null as {kind}) {name}" for name, kind in REJECTION_TYPES.items())
     )
 
 
-def event_rejections(judged: DataFrame) -> DataFrame:
+def event_rejections(vetted: DataFrame) -> DataFrame:
     """Every refused event, at ``pos`` 0, and every refused partition of the other events."""
-    return rejections(_entries(judged, "posexplode_outer"))
+    return rejections(_entries(vetted, "posexplode_outer"))
 
 
-def as_mirror_tables(judged: DataFrame, last_seq: Column | int | None = None) -> DataFrame:
+def as_mirror_tables(vetted: DataFrame, last_seq: Column | int | None = None) -> DataFrame:
     """Accepted tables or events, one per table, as rows of the mirror's tables."""
-    return judged.select(*TABLE_KEY, mirror_entry(last_seq).alias("entry")).select(*TABLE_KEY, "entry.*")
+    return vetted.select(*TABLE_KEY, mirror_entry(last_seq).alias("entry")).select(*TABLE_KEY, "entry.*")
 
 
 def mirror_entry(last_seq: Column | int | None = None) -> Column:
-    """A row of the mirror's tables without its key, from the :data:`ENTRY_SOURCES` of a judged row."""
+    """A row of the mirror's tables without its key, from the :data:`ENTRY_SOURCES` of a vetted row."""
     return F.struct(
         "definition.location",
         "definition.input_format",

@@ -15,9 +15,9 @@ from lakemirror.operators.admission import (
     accepted,
     after_last_seen,
     as_mirror_tables,
-    judge_events,
     listed_partitions,
     rejections,
+    vet_events,
 )
 from lakemirror.operators.columns import evolve_columns
 from lakemirror.operators.keyed import extremes, greatest_per, upsert, without
@@ -28,14 +28,14 @@ from lakemirror.storage.scratch import materialize
 
 
 def pending(mirror: Mirror, events: DataFrame, warehouse: Warehouse, *kinds: str) -> DataFrame:
-    """The judged events of these kinds that succeeded in the source and that the mirror hasn't seen."""
-    return judge_events(after_last_seen(events.where(log.committed(*kinds)), mirror.tables), warehouse)
+    """The vetted events of these kinds that succeeded in the source and that the mirror hasn't seen."""
+    return vet_events(after_last_seen(events.where(log.committed(*kinds)), mirror.tables), warehouse)
 
 
-def _with_missing_tables(mirror: Mirror, judged: DataFrame, order: str, last_seq: int | None = None) -> Mirror:
+def _with_missing_tables(mirror: Mirror, vetted: DataFrame, order: str, last_seq: int | None = None) -> Mirror:
     """Define each table that the mirror lacks by the first accepted row for it."""
     stored = mirror.tables
-    firsts = extremes(accepted(judged), TABLE_KEY, F.min_by(F.struct(*ENTRY_SOURCES), order).alias("first"))
+    firsts = extremes(accepted(vetted), TABLE_KEY, F.min_by(F.struct(*ENTRY_SOURCES), order).alias("first"))
     missing = firsts.join(stored, TABLE_KEY, "left_anti").select(*TABLE_KEY, "first.*")
     return mirror.changed(tables=stored.unionByName(as_mirror_tables(missing, last_seq)))
 
@@ -51,7 +51,7 @@ def _quarantined(events: DataFrame, partitions: DataFrame) -> DataFrame:
 
 
 def ensure_tables(mirror: Mirror, tables: DataFrame, as_of_seq: int | None = None) -> Mirror:
-    """Create those of the judged catalog ``tables`` that the mirror lacks. Existing ones stay as they are.
+    """Create those of the vetted catalog ``tables`` that the mirror lacks. Existing ones stay as they are.
 
     ``as_of_seq`` is the last event that the catalog reflects. It becomes the new tables' ``last_seq``.
     """

@@ -88,7 +88,7 @@ def relist(files: DataFrame, listing: DataFrame, places: DataFrame) -> DataFrame
 def assign_files_to_partitions(partitions: DataFrame, listing: DataFrame) -> DataFrame:
     """Give each data file to the partition of each table that holds it most closely.
 
-    ``partitions`` are judged catalog partitions. Of several at one location, the greatest id owns the file.
+    ``partitions`` are vetted catalog partitions. Of several at one location, the greatest id owns the file.
     ``n_holders`` counts all partitions of the table that the file lies under.
     """
     places = materialize(

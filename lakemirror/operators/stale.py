@@ -18,7 +18,7 @@ def with_directory(files: DataFrame) -> DataFrame:
 
 
 def uncovered_directories(directories: DataFrame, tables: DataFrame, partitions: DataFrame) -> DataFrame:
-    """The rows of ``directories`` (db, tbl, directory) that none of a table's judged ``partitions`` covers.
+    """The rows of ``directories`` (db, tbl, directory) that none of a table's vetted ``partitions`` covers.
 
     Each gets its ``rel_dir``, which is null outside the table. Tables without partition keys give no rows.
 

@@ -21,9 +21,9 @@ from lakemirror.settings import RootMode, Settings
 _STEP_FIELDS = ["statement_kind", "statement"]
 
 
-def with_sql_names(judged: DataFrame, settings: Settings) -> DataFrame:
+def with_sql_names(vetted: DataFrame, settings: Settings) -> DataFrame:
     """Escape the names that several statements of a row share."""
-    return judged.withColumns({"_table": identifier("tbl"), "_own_root": identifier(own_root_name(settings))})
+    return vetted.withColumns({"_table": identifier("tbl"), "_own_root": identifier(own_root_name(settings))})
 
 
 def _step(kind: Column | str, statement: Column) -> Column:
@@ -121,7 +121,7 @@ def definition_statements(tables: DataFrame, settings: Settings) -> DataFrame:
 
 
 def partition_statements(tables: DataFrame, partitions: DataFrame) -> DataFrame:
-    """The statements that register the judged ``partitions`` of accepted tables, in batches by id.
+    """The statements that register the vetted ``partitions`` of accepted tables, in batches by id.
 
     Batches are cut before invalid partitions are left out, so a partition's batch doesn't depend on them.
     """
@@ -159,7 +159,7 @@ def drop_statements(events: DataFrame, settings: Settings) -> DataFrame:
 
 
 def reaching_warehouse(events: DataFrame, settings: Settings) -> DataFrame:
-    """The judged events that have :func:`event_steps`. A rename has one that does nothing."""
+    """The vetted events that have :func:`event_steps`. A rename has one that does nothing."""
     return with_sql_names(events.where("coalesce(reason, 'rename') = 'rename'"), settings)
 
 
@@ -179,6 +179,6 @@ def event_steps(settings: Settings) -> Column:
 
 
 def event_statements(events: DataFrame, settings: Settings) -> DataFrame:
-    """One row per statement of each judged event, numbered by ``step``."""
+    """One row per statement of each vetted event, numbered by ``step``."""
     steps = numbered_steps(reaching_warehouse(events, settings), event_steps(settings))
     return steps.select("seq", "step", "db", "tbl", "target_namespace", *_STEP_FIELDS)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lakemirror.functions import events as log, statements as sql
 from lakemirror.functions.definitions import column_names, or_empty
 from lakemirror.functions.sql_text import identifier, is_plain_identifier
-from lakemirror.operators.admission import accepted, filter_in_scope, judge_events, once
+from lakemirror.operators.admission import accepted, filter_in_scope, once, vet_events
 from lakemirror.operators.batching import compact_partition_batches
 from lakemirror.operators.keyed import skew_join, stacked
 from lakemirror.operators.ordered import numbered
@@ -57,7 +57,7 @@ def _use_namespace() -> list[Column]:
 
 
 def replay_commands(events: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The events in scope, judged, with each table's consecutive partition additions merged into batches.
+    """The events in scope, vetted, with each table's consecutive partition additions merged into batches.
 
     A batch has the ``seq`` and definition of its run's first event and a ``batch_no`` from 1; others have 0.
     """
@@ -72,7 +72,7 @@ def replay_commands(events: DataFrame, warehouse: Warehouse) -> DataFrame:
         "new_def",
         "partitions partition_list",
     )
-    return judge_events(materialize(stacked(single, merged)), warehouse)
+    return vet_events(materialize(stacked(single, merged)), warehouse)
 
 
 def replay_script(commands: DataFrame, settings: Settings) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakemirror.functions.locations import trim_slashes
 from lakemirror.mirror import Mirror
-from lakemirror.operators.admission import accepted, judge_partitions, judge_tables, rejections
+from lakemirror.operators.admission import accepted, rejections, vet_partitions, vet_tables
 from lakemirror.operators.keyed import greatest_per, stacked, without
 from lakemirror.operators.maintenance import drop_tables, ensure_tables
 from lakemirror.operators.manifest import files_elsewhere, list_files, near, table_places
@@ -42,7 +42,7 @@ class Snapshot:
 
 @dataclass(frozen=True)
 class SyncPlan:
-    """The source's judged ``tables`` and ``partitions``, and the mirror's ``uncovered`` directories."""
+    """The source's vetted ``tables`` and ``partitions``, and the mirror's ``uncovered`` directories."""
 
     tables: DataFrame
     partitions: DataFrame
@@ -54,11 +54,11 @@ def plan_sync(files: DataFrame, tables: DataFrame, partitions: DataFrame, wareho
 
     The export must be at least as new as the files, or partitions added in between would count as stale.
     """
-    judged = materialize(judge_tables(tables, warehouse))
-    keyed = accepted(judged).where(_HAS_KEYS)
-    judged_partitions = materialize(judge_partitions(partitions, keyed))
+    vetted = materialize(vet_tables(tables, warehouse))
+    keyed = accepted(vetted).where(_HAS_KEYS)
+    vetted_partitions = materialize(vet_partitions(partitions, keyed))
     directories = with_directory(files).select(*_DIRECTORY_KEY).distinct()
-    return SyncPlan(judged, judged_partitions, uncovered_directories(directories, keyed, judged_partitions))
+    return SyncPlan(vetted, vetted_partitions, uncovered_directories(directories, keyed, vetted_partitions))
 
 
 def sync_actions(plan: SyncPlan) -> DataFrame:
@@ -96,8 +96,8 @@ def sync_catalog(mirror: Mirror, source: Snapshot, warehouse: Warehouse) -> Mirr
     if not mirror.is_new:
         plan = plan_sync(mirror.files, source.tables, source.partitions, warehouse)
         return apply_sync(mirror, plan, source.listing, source.as_of_seq)
-    tables = judge_tables(source.tables, warehouse)
-    partitions = judge_partitions(source.partitions, accepted(tables).where(_HAS_KEYS))
+    tables = vet_tables(source.tables, warehouse)
+    partitions = vet_partitions(source.partitions, accepted(tables).where(_HAS_KEYS))
     added = _additions(ensure_tables(mirror, tables, source.as_of_seq), tables, partitions, source.listing)
     return added.beside(mirror.partitions, mirror.files)
 
@@ -107,9 +107,9 @@ def publish_tables(mirror: Mirror, source: Snapshot, warehouse: Warehouse) -> Mi
 
     Unlike a sync, this replaces what the mirror has for them. Other tables stay as they are.
     """
-    tables = materialize(judge_tables(source.tables, warehouse))
+    tables = materialize(vet_tables(source.tables, warehouse))
     emptied = ensure_tables(drop_tables(mirror, accepted(tables)), tables, source.as_of_seq)
-    partitions = judge_partitions(source.partitions, accepted(tables))
+    partitions = vet_partitions(source.partitions, accepted(tables))
     added = _additions(emptied, tables, partitions, near(source.listing, tables))
     return added.beside(emptied.partitions, emptied.files)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.functions.definitions import (
@@ -21,7 +21,7 @@ from lakemirror.functions.locations import warehouse_url
 from lakemirror.functions.partitions import batch_count, spec
 from lakemirror.functions.sql_text import identifier, is_plain_identifier
 from lakemirror.functions.types import warehouse_type
-from lakemirror.operators.admission import judge_partitions
+from lakemirror.operators.admission import vet_partitions
 from lakemirror.operators.keyed import skew_join
 from lakemirror.operators.placement import Warehouse, route_namespaces, unquoted
 from lakemirror.schemas import TABLE_KEY
@@ -85,9 +85,9 @@ def sync_readiness(tables: DataFrame, partitions: DataFrame, settings: Settings)
     """Per database: the tables and partitions that a sync would take or refuse, and its partition statements."""
     state = F.when(~in_scope(settings), "excluded").when(is_supported(own_definition()), "ready")
     tables = tables.withColumn("state", state.otherwise("unsupported"))
-    judged = judge_partitions(partitions, tables.where("state = 'ready' and size(partition_keys) > 0"))
+    vetted = vet_partitions(partitions, tables.where("state = 'ready' and size(partition_keys) > 0"))
     counts = (
-        judged.selectExpr("table_id", "partition_id", "reason is null is_valid")
+        vetted.selectExpr("table_id", "partition_id", "reason is null is_valid")
         .distinct()
         .groupBy("table_id")
         .agg(F.count_if("is_valid").alias("n_valid"), F.count_if(~F.col("is_valid")).alias("n_rejected"))
@@ -128,7 +128,7 @@ def unsafe_names(tables: DataFrame) -> DataFrame:
     key that equals another of its table once spaces and case are gone.
     """
 
-    def folded(name):
+    def folded(name: Column) -> Column:
         return F.upper(F.replace(name, F.lit(" ")))
 
     name, is_table = F.col("name"), F.col("pos") == 0

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakemirror.functions.definitions import file_format, has_retyped_column, own_definition
 from lakemirror.functions.locations import directory, path_under, trim_slashes
-from lakemirror.operators.admission import accepted, judge_partitions
+from lakemirror.operators.admission import accepted, vet_partitions
 from lakemirror.operators.keyed import skew_join, stacked
 from lakemirror.operators.manifest import current_objects
 from lakemirror.schemas import TABLE_KEY
@@ -49,7 +49,7 @@ def table_drift(tables: DataFrame, mirror_tables: DataFrame) -> DataFrame:
 def partition_drift(tables: DataFrame, partitions: DataFrame, mirror_partitions: DataFrame) -> DataFrame:
     """Per table: source partitions that are mirrored in place, elsewhere or not at all, and extra ones."""
     located = [*TABLE_KEY, "vals", "rel_location"]
-    source = accepted(judge_partitions(partitions, tables.where(F.size("partition_keys") > 0)))
+    source = accepted(vet_partitions(partitions, tables.where(F.size("partition_keys") > 0)))
     mirrored = mirror_partitions.select(*located, F.lit(None).alias("partition_id"))
     state = (
         F.when(F.max("partition_id").isNull(), "extra")

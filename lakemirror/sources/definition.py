@@ -55,6 +55,12 @@ class TableDefinition:
     def column_names(self) -> list[str]:
         return [col.name for col in self.cols] or [WHOLE_RECORD]
 
+    @property
+    def may_span_lines(self) -> bool:
+        """Whether a line break can both end a record and stand inside a quoted field."""
+        ends_with_line = self.text_option("record_delimiter") in (None, "\n", "\r\n")
+        return self.file_format == "CSV" and bool(self.text_option("quote_char")) and ends_with_line
+
     def text_option(self, option: str) -> str | None:
         """One of the text options; None unless it is set to something."""
         return next(filter(None, map(self.serde_params.get, TEXT_OPTIONS[option])), None)
@@ -68,14 +74,15 @@ class ReadOptions:
         column_casing: Look fields up by their ``UPPER`` or ``LOWER`` name. Output names stay as declared.
         nested_as_variant: Read arrays, maps and structs as variants, which keep values of any shape.
         strict: Fail on a value that doesn't fit its type, instead of reading null.
-        multiline: Let quoted fields hold the record delimiter. Files are then read one per task, by Spark's
-            CSV reader, which makes the best of misplaced quotes instead of skipping the record.
+        single_line: Promise that no quoted field holds the line break that ends a record. Without that
+            promise such files can't be split: each is read by one task of Spark's CSV reader, which also
+            makes the best of misplaced quotes instead of skipping the record.
     """
 
     column_casing: str = "NONE"
     nested_as_variant: bool = False
     strict: bool = False
-    multiline: bool = False
+    single_line: bool = False
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "column_casing", checked_casing(self.column_casing))

@@ -2,7 +2,8 @@
 
 The catalog declares the schema. Text binds to columns by field number, everything else by case-sensitive
 name, and what a file lacks is null. Delimited text, JSON and XML are read record by record, so files of any
-size split across tasks, and a malformed record never affects its neighbours.
+size split across tasks, and a malformed record never affects its neighbours. The exception is CSV whose
+records may span lines; see :class:`~lakemirror.sources.definition.ReadOptions`.
 """
 
 from __future__ import annotations
@@ -89,7 +90,7 @@ def _scan(
         source = SPARK_FORMATS[definition.file_format]
         schema = _reader_schema(_sample_schema(spark, source, globs), definition, options)
         records = _typed_file(load(source, schema), schema, options)
-    elif definition.file_format == "CSV" and options.multiline:
+    elif definition.may_span_lines and not options.single_line:
         records = _multiline_csv(load, definition)
     else:
         lines = load("text", "body string", lineSep=definition.text_option("record_delimiter"))
@@ -134,7 +135,7 @@ def _delimited(records: DataFrame, definition: TableDefinition, options: ReadOpt
 
 def _multiline_csv(load: Callable[..., DataFrame], definition: TableDefinition) -> _Records:
     if not definition.cols:
-        raise ValueError("a table needs declared columns to be read with multiline=True")
+        raise ValueError("a quoted table without columns can only be read with single_line=True")
     separator, escape, quote = _text_marks(definition)
     positions = range(1, max(col.src_pos or 1 for col in definition.cols) + 1)
     rows = load(

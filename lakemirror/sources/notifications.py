@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakemirror.functions import events as log
 from lakemirror.functions.definitions import or_empty
 from lakemirror.functions.times import utc_clock_time
-from lakemirror.operators.keyed import stacked
+from lakemirror.operators.keyed import skew_join, stacked
 from lakemirror.operators.ordered import Ordered
 from lakemirror.schemas import PARTITION_KEY, TABLE_KEY
 from lakemirror.storage.scratch import materialize
@@ -109,21 +109,27 @@ def parse_notifications(notifications: DataFrame) -> DataFrame:
     )
 
 
-def locate_drops(events: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def mentions(events: DataFrame) -> DataFrame:
+    """One row per listed partition: its table, ``seq``, ``pos``, ``vals``, ``location`` and ``is_drop``."""
+    is_drop = log.is_kind(log.DROP_PARTITION).alias("is_drop")
+    listed = events.select(*TABLE_KEY, "seq", is_drop, F.posexplode("partition_list"))
+    return listed.select(*TABLE_KEY, "seq", "is_drop", "pos", "col.*")
+
+
+def locate_drops(events: DataFrame, *earlier: DataFrame) -> DataFrame:
     """Give each dropped partition the location that it last had, since the mirror drops by location.
 
-    That is the location in the last event before the drop that added or altered the partition, or else the
-    one in ``earlier``, catalog partitions from before the log begins. Failing both it stays null.
+    That is the location in the last event before the drop that added or altered the partition. What came
+    before ``events`` can be given as ``earlier``: :func:`mentions` of older events, or catalog partitions
+    from before all events. The location of a partition that none of them knows stays null.
     """
-    events = materialize(events)
-    is_drop = log.is_kind(log.DROP_PARTITION)
-    mentions = events.select(*TABLE_KEY, "seq", is_drop.alias("is_drop"), F.posexplode("partition_list"))
-    mentions = mentions.select(*TABLE_KEY, "seq", "is_drop", "pos", "col.*")
-    if earlier is not None:
-        mentions = stacked(mentions, earlier.selectExpr(*PARTITION_KEY, "location", "false is_drop"))
+    events, is_drop = materialize(events), log.is_kind(log.DROP_PARTITION)
+    dropped = mentions(events).where("is_drop").select(*PARTITION_KEY).distinct()
+    known = stacked(mentions(events), *earlier).select(*mentions(events).columns).fillna({"is_drop": False})
+    known = skew_join(known, dropped, PARTITION_KEY).distinct()
 
     sighting = F.when(~F.col("is_drop"), F.struct("seq", "pos", "location"))
-    timeline = Ordered.by(mentions.distinct(), PARTITION_KEY, "seq", "pos", "location")
+    timeline = Ordered.by(known, PARTITION_KEY, "seq", "pos", "location")
     entry = F.struct("pos", F.struct("vals", "last_seen.location").alias("partition"))
     located = (
         timeline.running(last_seen=(F.max, sighting))

@@ -28,6 +28,8 @@ _MAX_BUCKETS = 4096
 # An appended table's small folders are rewritten as one when there are this many.
 _MAX_SMALL_PARTS = 24
 _BUCKET = "bucket"
+# The version file says that a folder is complete, so it needs no marker of its own.
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 Tables = Mapping[str, DataFrame]
 
@@ -196,14 +198,14 @@ class Version:
 
     def _write(self, table: str, rows: DataFrame) -> Part:
         folder, path = self.store.folder, _new_path(table)
-        rows.write.parquet(folder.url(path))
+        rows.write.options(**_NO_MARKER).parquet(folder.url(path))
         return Part(path, folder.size(path))
 
     def _write_buckets(self, table: str, rows: DataFrame) -> list[Part]:
         folder, path = self.store.folder, _new_path(table)
         # Rebalancing gathers small buckets into few files and splits a large one over many tasks.
         bucketed = rows.withColumn(_BUCKET, self.scope.bucket()).hint("rebalance", _BUCKET)
-        bucketed.write.partitionBy(_BUCKET).parquet(folder.url(path))
+        bucketed.write.options(**_NO_MARKER).partitionBy(_BUCKET).parquet(folder.url(path))
         return [
             Part(f"{path}/{name}", folder.size(f"{path}/{name}"), int(name.split("=")[1]), self.scope.buckets)
             for name in folder.subfolders(path)

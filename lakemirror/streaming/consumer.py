@@ -64,4 +64,5 @@ class Consumer(ABC):
         self.follow(stream).awaitTermination()
 
     def result(self) -> DataFrame:
+        """The stored result as of the last batch that was merged."""
         return self.store.latest().read("result")

@@ -11,7 +11,7 @@ from lakemirror.functions import events as log
 from lakemirror.functions.definitions import or_empty
 from lakemirror.functions.partitions import batch_count
 from lakemirror.functions.times import floor_time
-from lakemirror.operators.admission import event_rejections, judge_events
+from lakemirror.operators.admission import event_rejections, vet_events
 from lakemirror.operators.ordered import Ordered
 from lakemirror.operators.placement import Warehouse
 from lakemirror.schemas import REJECTIONS, TABLE_KEY
@@ -35,7 +35,7 @@ class AuditLog(Consumer):
         self.warehouse = warehouse
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return event_rejections(judge_events(stream, self.warehouse))
+        return event_rejections(vet_events(stream, self.warehouse))
 
     def merge(self, batch: DataFrame) -> None:
         version = self.store.latest()

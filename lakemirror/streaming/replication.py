@@ -1,15 +1,7 @@
 """Keeping a mirror current from the change stream.
 
 The mirror ends up as if each table's events had been applied once, in seq order, however they arrive.
-Events aren't replayed for that. What holds now follows from a few extremes per key, which any batch can
-update with an aggregation:
-
-* A table is *reset* by its last create or drop event. Nothing before that counts.
-* Its definition is the first one that an event brings from then on, plus the column changes that follow.
-* A partition is the last *registration* of its values, unless the table was reset or that location was
-  *dropped* later.
-
-So a busy table is never handled by a single task, and a late event simply takes its place.
+:mod:`lakemirror.streaming.state` says how.
 """
 
 from __future__ import annotations
@@ -24,47 +16,16 @@ from lakemirror import schemas
 from lakemirror.functions import events as log
 from lakemirror.functions.locations import absolute_location
 from lakemirror.mirror import MIRROR_SCHEMAS, Mirror
-from lakemirror.operators.admission import (
-    accepted,
-    after_last_seen,
-    event_rejections,
-    judge_events,
-    listed_partitions,
-    mirror_entry,
-)
-from lakemirror.operators.columns import evolve_columns
-from lakemirror.operators.keyed import extremes, greatest_per, skew_join, stacked, upsert
+from lakemirror.operators.admission import after_last_seen, event_rejections, mirror_entry, vet_events
+from lakemirror.operators.keyed import skew_join, stacked
 from lakemirror.operators.manifest import relist, table_places
 from lakemirror.operators.placement import Warehouse
-from lakemirror.schemas import LOCATION_KEY, PARTITION_KEY, TABLE_KEY
+from lakemirror.schemas import LOCATION_KEY, TABLE_KEY
 from lakemirror.storage.scratch import materialize
 from lakemirror.storage.store import Version
+from lakemirror.streaming import state
 from lakemirror.streaming.consumer import Consumer, unseen
 
-_ENTRY = f"struct<{schemas.MIRROR_ENTRY}>"
-_JUDGED_PARTITION = "struct<vals array<string>, location string, rel_location string, problem string>"
-_COLUMN_CHANGE = f"dropped array<string>, added {schemas.BOUND_COLUMN_LIST}"
-
-# What replication stores beside the mirror.
-STATE_SCHEMAS = {
-    # Each table's last_seq from before replication began. The events after it may arrive in any order.
-    "baseline": "db string, tbl string, last_seq bigint",
-    # The events, judged. `defines` marks those that create their table if it is missing.
-    "journal": (
-        "seq bigint, kind string, db string, tbl string, acting_db string, reason string, defines boolean, "
-        f"resets boolean, definition {_ENTRY}, partitions array<{_JUDGED_PARTITION}>, {_COLUMN_CHANGE}"
-    ),
-    # Each table's last event, last reset and last definition, and what the last batch did to it.
-    "progress": (
-        "db string, tbl string, last_seq bigint, reset_seq bigint, defined_seq bigint, "
-        "just_reset boolean, just_redefined boolean, just_dropped_late boolean"
-    ),
-    # Since each table's reset: the definition that it started from, and the changes to its columns.
-    "origins": f"db string, tbl string, seq bigint, definition {_ENTRY}",
-    "column_changes": f"db string, tbl string, seq bigint, {_COLUMN_CHANGE}",
-    # The last registration of each partition's values and, without values, the last drop of each location.
-    "marks": "db string, tbl string, vals array<string>, rel_location string, seq bigint, pos int, is_old boolean",
-}
 # The tables of which a batch rewrites the buckets that it touches. The others are only appended to.
 _DEFINITION_TABLES = ["tables", "roots", "progress", "origins", "column_changes"]
 _CONTENT_TABLES = ["partitions", "files", "marks"]
@@ -79,7 +40,7 @@ class Replicator(Consumer):
         definitions_only: Follow tables and columns, but no partitions or files.
     """
 
-    schemas = {**MIRROR_SCHEMAS, **STATE_SCHEMAS}
+    schemas = {**MIRROR_SCHEMAS, **state.STATE_SCHEMAS}
 
     def __init__(
         self,
@@ -98,47 +59,55 @@ class Replicator(Consumer):
         """The mirror as of the last batch that was merged."""
         return Mirror(self.store.latest(), self.warehouse.settings)
 
+    def result(self) -> DataFrame:
+        return self.mirror().partitions
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         is_accepted = F.isnull("reason")
         has_target = ~log.is_kind(log.ALTER_TABLE) | F.isnotnull("old_db")
-        judged = judge_events(stream, self.warehouse).withColumns(
+        vetted = vet_events(stream, self.warehouse).withColumns(
             {
                 "defines": is_accepted & ~log.is_kind(*log.DROPPING_KINDS) & has_target,
                 "resets": is_accepted & log.is_kind(*log.RESETTING_KINDS),
                 "definition": mirror_entry(),
             }
         )
-        return judged.select(*StructType.fromDDL(STATE_SCHEMAS["journal"]).names)
+        return vetted.select(*StructType.fromDDL(state.STATE_SCHEMAS["journal"]).names)
 
     def merge(self, batch: DataFrame) -> None:
-        version = self.store.latest()
-        if version.has("tables") and not version.has("journal"):
-            version = version.stage({"baseline": version.read("tables").select(*TABLE_KEY, "last_seq")})
-        version = version.stage(appended={"journal": after_last_seen(batch, version.read("baseline"))})
-        events = version.read_appended("journal")
-        merged = _DEFINITION_TABLES + ([] if self.definitions_only else _CONTENT_TABLES)
-        version = version.touching(events.selectExpr("explode(array(db, acting_db)) db", "tbl"), TABLE_KEY, merged)
+        version, events = self._journal(batch)
         before = Mirror(version, self.warehouse.settings)
 
-        extremes_now = {"progress": _merge_progress(version, events)}
+        remembered = {"progress": state.merge_progress(version, events)}
         if not self.definitions_only:
-            extremes_now["marks"] = _merge_marks(version, events)
+            remembered["marks"] = state.merge_marks(version, events)
         refused = unseen(event_rejections(events).distinct(), version.read("audit"), events)
-        version = version.stage(extremes_now, appended={"audit": refused})
+        version = version.stage(remembered, appended={"audit": refused})
 
         in_force = {
-            "origins": _merge_origins(version, before.tables, events),
-            "column_changes": _merge_column_changes(version, before.tables, events),
+            "origins": state.merge_origins(version, before.tables, events),
+            "column_changes": state.merge_column_changes(version, before.tables, events),
         }
         if not self.definitions_only:
-            in_force["partitions"] = _merge_partitions(version, before.partitions)
+            in_force["partitions"] = state.merge_partitions(version, before.partitions)
         version = version.stage(in_force)
 
-        after = Mirror(version, self.warehouse.settings).changed(tables=_merge_tables(version, before.tables))
+        after = Mirror(version, self.warehouse.settings).changed(tables=state.merge_tables(version, before.tables))
         if not self.definitions_only and (self.listing or version.has("files")):
             after = after.changed(files=self._merge_files(after))
         after.publish()
 
+    def _journal(self, batch: DataFrame) -> tuple[Version, DataFrame]:
+        """Stage the batch's pending events. Gives them, and the store narrowed to the tables they concern."""
+        version = self.store.latest()
+        if version.has("tables") and not version.has("journal"):
+            version = version.stage({"baseline": version.read("tables").select(*TABLE_KEY, "last_seq")})
+        version = version.stage(appended={"journal": after_last_seen(batch, version.read("baseline"))})
+        events = version.read_appended("journal")
+        concerned = events.selectExpr("explode(array(db, acting_db)) db", "tbl")
+        merged = _DEFINITION_TABLES + ([] if self.definitions_only else _CONTENT_TABLES)
+        return version.touching(concerned, TABLE_KEY, merged), events
+
     def _merge_files(self, mirror: Mirror) -> DataFrame:
         """Remove the files of what this batch has reset or dropped, and list those of what it has touched."""
         progress, new_marks = mirror.version.read("progress"), mirror.version.read("marks").where("not is_old")
@@ -160,104 +129,3 @@ class Replicator(Consumer):
             *LOCATION_KEY, absolute_location("location", "rel_location").alias("place")
         )
         return relist(files, self.listing(), materialize(partitions.unionByName(table_places(touched))))
-
-
-def _definitions(events: DataFrame) -> DataFrame:
-    """The events that create their table if it is missing, under the name of that table."""
-    return events.where("defines").selectExpr("acting_db db", "tbl", "seq", "definition", "dropped", "added")
-
-
-def _merge_progress(version: Version, events: DataFrame) -> DataFrame:
-    seen = events.selectExpr(
-        *TABLE_KEY,
-        "seq new_seq",
-        "if(resets, seq, null) new_reset",
-        f"if(resets and kind = '{log.DROP_TABLE}', seq, null) new_drop",
-    )
-    defined = _definitions(events).selectExpr(*TABLE_KEY, "seq new_definition")
-    seqs = ["last_seq", "reset_seq", "defined_seq", "new_seq", "new_reset", "new_drop", "new_definition"]
-    return (
-        stacked(version.read("progress"), seen, defined)
-        .groupBy(*TABLE_KEY)
-        .agg(*(F.max(name).alias(name) for name in seqs))
-        .selectExpr(
-            *TABLE_KEY,
-            "greatest(last_seq, new_seq) last_seq",
-            "greatest(reset_seq, new_reset) reset_seq",
-            "greatest(defined_seq, new_definition) defined_seq",
-            "not (greatest(reset_seq, new_reset) <=> reset_seq) just_reset",
-            "coalesce(new_reset, new_definition) is not null just_redefined",
-            "new_drop < defined_seq and new_drop = greatest(reset_seq, new_reset) just_dropped_late",
-        )
-    )
-
-
-def _merge_marks(version: Version, events: DataFrame) -> DataFrame:
-    marks = version.read("marks").withColumn("is_old", F.lit(True))
-    news = accepted(listed_partitions(events)).withColumns(
-        {"vals": F.when(log.is_kind(*log.REGISTERING_KINDS), F.col("vals")), "is_old": F.lit(False)}
-    )
-    keyed = stacked(marks, news).selectExpr("*", "if(vals is null, rel_location, null) dropped")
-    # A repeated event ties with the mark that it made the first time, which then stays old.
-    return greatest_per(keyed, [*PARTITION_KEY, "dropped"], "seq", "pos", "rel_location", "is_old").drop("dropped")
-
-
-def _surviving(rows: DataFrame, removals: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows that no later one of ``removals`` (keys, removed_at, just_removed) cancels.
-
-    A row without a seq didn't come from the stream. Only removals that arrive after it apply to it.
-    """
-    marked = skew_join(rows, removals, keys, "left")
-    return marked.where("not coalesce(seq < removed_at, just_removed, false)").drop("removed_at", "just_removed")
-
-
-def _since_reset(rows: DataFrame, version: Version) -> DataFrame:
-    resets = version.read("progress").selectExpr(*TABLE_KEY, "reset_seq removed_at", "just_reset just_removed")
-    return _surviving(rows, resets, TABLE_KEY)
-
-
-def _merge_partitions(version: Version, partitions: DataFrame) -> DataFrame:
-    marks = version.read("marks")
-    registered = marks.where("vals is not null and not is_old").select(*PARTITION_KEY, "rel_location", "seq")
-    drops = marks.where("vals is null").selectExpr(*LOCATION_KEY, "seq removed_at", "not is_old just_removed")
-    return _surviving(_since_reset(upsert(partitions, registered, PARTITION_KEY), version), drops, LOCATION_KEY)
-
-
-def _still_valid(state: DataFrame, tables: DataFrame) -> DataFrame:
-    """The stored state of those tables that no other job has dropped or redefined since."""
-    return skew_join(state, tables.where("is_replicated").select(*TABLE_KEY), TABLE_KEY)
-
-
-def _merge_origins(version: Version, tables: DataFrame, events: DataFrame) -> DataFrame:
-    progress = version.read("progress")
-    # A table that was defined by other means starts from the definition that it has, before any event.
-    unmet = tables.where("is_replicated is not true").join(progress.where("just_redefined"), TABLE_KEY, "left_semi")
-    adopted = unmet.select(*TABLE_KEY, F.struct(*unmet.drop(*TABLE_KEY).columns).alias("definition"))
-    candidates = stacked(_still_valid(version.read("origins"), tables), adopted, _definitions(events))
-
-    # After a drop that arrives late, an event that had found the table in place turns out to have created it.
-    late = progress.where("just_dropped_late")
-    if version.has("origins") and (earliest := late.agg(F.min("reset_seq")).first()[0]) is not None:
-        since = _definitions(version.read("journal")).where(F.col("seq") > earliest)
-        candidates = stacked(candidates, skew_join(since, late.select(*TABLE_KEY), TABLE_KEY))
-
-    first = F.min_by(F.struct("seq", "definition"), F.struct("seq")).alias("first")
-    return extremes(_since_reset(candidates, version), TABLE_KEY, first).select(*TABLE_KEY, "first.*")
-
-
-def _merge_column_changes(version: Version, tables: DataFrame, events: DataFrame) -> DataFrame:
-    news = _definitions(events).where("size(dropped) + size(added) > 0").drop("definition")
-    return _since_reset(_still_valid(version.read("column_changes"), tables).unionByName(news), version).distinct()
-
-
-def _merge_tables(version: Version, tables: DataFrame) -> DataFrame:
-    origins = version.read("origins").select(*TABLE_KEY, "definition.*")
-    evolved = evolve_columns(origins, version.read("column_changes"))
-    progress = version.read("progress").selectExpr(*TABLE_KEY, "last_seq seen", "just_redefined")
-    return (
-        stacked(tables, evolved.withColumns({"is_replicated": F.lit(True), "is_evolved": F.lit(True)}))
-        .join(progress, TABLE_KEY, "left")
-        .where("(is_evolved <=> true) = (just_redefined <=> true)")
-        .withColumn("last_seq", F.greatest("last_seq", "seen"))
-        .select(*tables.columns)
-    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakemirror.operators.admission import filter_in_scope, judge_events, once
+from lakemirror.operators.admission import filter_in_scope, once, vet_events
 from lakemirror.operators.placement import Warehouse
 from lakemirror.plans.ddl import event_statements
 from lakemirror.storage.store import BUCKET_BYTES
@@ -30,5 +30,5 @@ class StatementLog(Consumer):
 
     def merge(self, batch: DataFrame) -> None:
         version = self.store.latest()
-        judged = judge_events(unseen(once(batch), version.read("result"), batch), self.warehouse)
-        version.commit(appended={"result": event_statements(judged, self.warehouse.settings)})
+        vetted = vet_events(unseen(once(batch), version.read("result"), batch), self.warehouse)
+        version.commit(appended={"result": event_statements(vetted, self.warehouse.settings)})

@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from lakemirror import Export
 from lakemirror.jobs import ingest
@@ -103,7 +104,8 @@ class Messages:
         return factory.buildDropPartitionMessage(after, listed.iterator())
 
 
-def test_notifications_give_back_the_events(spark, tmp_path):
+@pytest.mark.parametrize("dumps", [[(0, 9)], [(0, 3), (2, 9)]], ids=["at once", "overlapping"])
+def test_notifications_give_back_the_events(spark, tmp_path, dumps):
     rich = definition(cols=columns(a="map<int,int>", é="date"), serde_params={"quoteChar": '"'}, props={"k": "\\\n"})
     first, moved, again = (partition(place, "1", 'x"y') for place in ("first", "moved", "again"))
     older, unknown = partition("older", "2", ""), {"vals": ["3", "z"], "location": None}
@@ -120,9 +122,11 @@ def test_notifications_give_back_the_events(spark, tmp_path):
     log = [(e["seq"], NOON_SECONDS, e["kind"].upper(), e["db"], e["tbl"], messages.of(e).toString()) for e in events]
     # The damaged message is made up for the test.
     log += [(8, NOON_SECONDS, "DROP_TABLE", "sales", "t1", "damaged"), (9, 0, "CREATE_DATABASE", "new", None, "{}")]
-    dump = write_dump(tmp_path, NOTIFICATION_LOG=["EVENT_ID EVENT_TIME EVENT_TYPE DB_NAME TBL_NAME MESSAGE", *log])
     earlier = write_export(tmp_path / "earlier", catalog_partitions=[catalog_partition(1, "older", "2", "")])
-    ingest.export_metastore_log(spark, dump, str(tmp_path / "export"), earlier)
+    for start, end in dumps:
+        header = "EVENT_ID EVENT_TIME EVENT_TYPE DB_NAME TBL_NAME MESSAGE"
+        dump = write_dump(tmp_path, NOTIFICATION_LOG=[header, *log[start:end]])
+        ingest.export_metastore_log(spark, dump, str(tmp_path / "export"), earlier)
 
     events[-1]["new_def"] = {}
     events.append(event(8, "drop_table", ok=False, new_def={}, partition_list=None))

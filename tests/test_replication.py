@@ -104,6 +104,14 @@ def test_a_late_drop_makes_the_next_event_the_one_that_created_the_table(replica
     assert_rows(mirror.partitions.select("rel_location"), [("p3",)])
 
 
+def test_definitions_can_be_followed_without_partitions(spark, tmp_path):
+    replicator = Replicator(Mirror.open(spark, str(tmp_path)), WAREHOUSE, definitions_only=True)
+    replicator.apply(frame(spark, "catalog_events", event(1, "add_partition", partition("p1", "1", "x"))))
+    mirror = replicator.mirror()
+    assert_rows(mirror.tables.select("tbl", "target_namespace", "file_format"), [("t1", "public", "CSV")])
+    assert mirror.partitions.isEmpty()
+
+
 def test_files_follow_their_partitions_and_tables(replicate):
     def files(mirror):
         return {(row.tbl, row.rel_location, row.path.removeprefix(BASE + "/")) for row in mirror.files.collect()}

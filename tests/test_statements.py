@@ -7,7 +7,7 @@ from pathlib import Path
 from lakemirror import Settings, Warehouse, __version__
 from lakemirror.jobs import changes_sql, ddl as jobs, sync_sql
 from lakemirror.jobs.defaults import UNFILTERED
-from lakemirror.operators.admission import judge_events, judge_tables
+from lakemirror.operators.admission import vet_events, vet_tables
 from lakemirror.plans import ddl, scripts
 from lakemirror.settings import STANDARD
 from tests.support.plain_catalog import file_format, handled_in_order, is_supported
@@ -45,9 +45,9 @@ def ensure_table(shape=f"({KEYS}", options="TYPE=CSV", place="@dw__t1"):
     return f"CREATE EXTERNAL TABLE IF NOT EXISTS t1{shape} {storage}{STAMP}"
 
 
-def judged_tables(spark, changes, warehouse):
+def vetted_tables(spark, changes, warehouse):
     rows = [table(table_id=i, **change) for i, change in enumerate(changes)]
-    return judge_tables(frame(spark, "catalog_tables", *rows), warehouse)
+    return vet_tables(frame(spark, "catalog_tables", *rows), warehouse)
 
 
 def texts(statements, *order):
@@ -95,13 +95,13 @@ def test_table_statements(spark):
         ({**parquet, "props": {"parquet.compression": "gzip"}}, None),
         ({"serde": "x.Unknown", "input_format": "x.Unknown"}, None),
     ]
-    tables = judged_tables(spark, [change for change, _ in cases], Warehouse(SETTINGS))
+    tables = vetted_tables(spark, [change for change, _ in cases], Warehouse(SETTINGS))
     assert texts(ddl.table_statements(tables, SETTINGS), "table_id") == [text for _, text in cases if text]
 
 
 def test_casing_changes_the_record_key(spark):
     settings = replace(SETTINGS, column_casing="upper")
-    tables = judged_tables(spark, [{"serde": "Orc", "cols": columns(userId="int")}], Warehouse(settings))
+    tables = vetted_tables(spark, [{"serde": "Orc", "cols": columns(userId="int")}], Warehouse(settings))
     assert "(userId INT as (VALUE:USERID::INT)," in ddl.table_statements(tables, settings).first().statement
 
 
@@ -110,7 +110,7 @@ def test_tables_under_a_shared_root(spark):
     listed = frame(spark, "listed_namespaces", {"entry": "web"})
     warehouse = Warehouse(SHARED, listed, frame(spark, "storage_roots", root))
     locations = [BASE, "s3a://bucket/path", "s3://bucket/path/it's here", "s3://bucket/path2"]
-    tables = judged_tables(spark, [*({"location": location} for location in locations), {"db": "web"}], warehouse)
+    tables = vetted_tables(spark, [*({"location": location} for location in locations), {"db": "web"}], warehouse)
 
     places = ["@common/to/table", "@common/", "'@common/it''s here'"]
     assert texts(ddl.table_statements(tables, SHARED), "table_id") == [ensure_table(place=place) for place in places]
@@ -122,7 +122,7 @@ def test_an_integration_wins_over_a_shared_root_and_ambient_access_names_none(sp
     both = replace(SETTINGS, shared_root="common")
     ambient = replace(SETTINGS, integration=None, ambient_access=True)
     with_both, with_ambient = (
-        ddl.root_statements(judged_tables(spark, [{}], Warehouse(settings)), settings).first().statement
+        ddl.root_statements(vetted_tables(spark, [{}], Warehouse(settings)), settings).first().statement
         for settings in (both, ambient)
     )
     assert with_both == ENSURE_ROOT
@@ -139,7 +139,7 @@ def test_root_urls(spark):
         "wasbs:///t": "wasbs:///t",
         "other://b/t": "other://b/t",
     }
-    tables = judged_tables(spark, [{"location": location} for location in urls], Warehouse(SETTINGS))
+    tables = vetted_tables(spark, [{"location": location} for location in urls], Warehouse(SETTINGS))
     statements = texts(ddl.root_statements(tables, SETTINGS), "table_id")
     assert [statement.split("'")[1] for statement in statements] == list(urls.values())
 
@@ -189,7 +189,7 @@ def test_statements_of_each_kind_of_event(spark):
         (event(15, "create_table", ok=False), []),
         (event(16, "insert"), []),
     ]
-    events = judge_events(frame(spark, "catalog_events", *(row for row, _ in cases)), Warehouse(SETTINGS))
+    events = vet_events(frame(spark, "catalog_events", *(row for row, _ in cases)), Warehouse(SETTINGS))
     expected = [(row["seq"], step, text) for row, steps in cases for step, text in enumerate(steps, start=1)]
     assert_rows(ddl.event_statements(events, SETTINGS).select("seq", "step", "statement"), expected)
 
