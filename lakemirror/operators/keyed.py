@@ -44,9 +44,12 @@ def greatest_per(rows: DataFrame, keys: Sequence[str], *fields: str) -> DataFram
     return extremes(rows, keys, F.max(F.struct(*fields)).alias("_greatest")).select(*keys, "_greatest.*")
 
 
-def without(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys don't occur in ``other``."""
-    return skew_join(rows, other.select(*keys).distinct(), keys, "left_anti")
+def without(rows: DataFrame, other: DataFrame, keys: Sequence[str], unique: bool = False) -> DataFrame:
+    """The rows whose keys don't occur in ``other``.
+
+    A hot key of ``other`` couldn't be split, so its keys are made distinct unless they are ``unique`` already.
+    """
+    return skew_join(rows, other if unique else other.select(*keys).distinct(), keys, "left_anti")
 
 
 def stacked(*parts: DataFrame) -> DataFrame:
@@ -55,8 +58,8 @@ def stacked(*parts: DataFrame) -> DataFrame:
 
 
 def upsert(rows: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``newer``, and those of ``rows`` whose keys it doesn't have. Columns that it lacks are null."""
-    return stacked(without(rows, newer, keys), newer)
+    """``newer``, which has one row per key, and those of ``rows`` with other keys. Missing columns are null."""
+    return stacked(without(rows, newer, keys, unique=True), newer)
 
 
 def tile_count(n_rows: Column) -> Column:

@@ -42,7 +42,8 @@ def _with_missing_tables(mirror: Mirror, vetted: DataFrame, order: str, last_seq
 
 def _without_contents(mirror: Mirror, tables: DataFrame) -> Mirror:
     return mirror.changed(
-        partitions=without(mirror.partitions, tables, TABLE_KEY), files=without(mirror.files, tables, TABLE_KEY)
+        partitions=without(mirror.partitions, tables, TABLE_KEY, unique=True),
+        files=without(mirror.files, tables, TABLE_KEY, unique=True),
     )
 
 
@@ -76,7 +77,7 @@ def final_drops(events: DataFrame) -> DataFrame:
 
 def drop_tables(mirror: Mirror, tables: DataFrame) -> Mirror:
     """Remove ``tables`` with their partitions, files and own roots. An absent table is no error."""
-    return _without_contents(mirror, tables).changed(tables=without(mirror.tables, tables, TABLE_KEY))
+    return _without_contents(mirror, tables).changed(tables=without(mirror.tables, tables, TABLE_KEY, unique=True))
 
 
 def apply_column_changes(mirror: Mirror, alterations: DataFrame) -> Mirror:

@@ -76,8 +76,8 @@ def list_files(listing: DataFrame, places: DataFrame, innermost: bool = True) ->
 
 def files_elsewhere(files: DataFrame, places: DataFrame) -> DataFrame:
     """The registered files that belong to none of ``places``. A table's own place stands for all its files."""
-    kept = without(files, places.where("rel_location is not null"), LOCATION_KEY)
-    return without(kept, places.where("rel_location is null"), TABLE_KEY)
+    kept = without(files, places.where("rel_location is not null"), LOCATION_KEY, unique=True)
+    return without(kept, places.where("rel_location is null"), TABLE_KEY, unique=True)
 
 
 def relist(files: DataFrame, listing: DataFrame, places: DataFrame) -> DataFrame:

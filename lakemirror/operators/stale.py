@@ -20,7 +20,8 @@ def with_directory(files: DataFrame) -> DataFrame:
 def uncovered_directories(directories: DataFrame, tables: DataFrame, partitions: DataFrame) -> DataFrame:
     """The rows of ``directories`` (db, tbl, directory) that none of a table's vetted ``partitions`` covers.
 
-    Each gets its ``rel_dir``, which is null outside the table. Tables without partition keys give no rows.
+    Each gets its ``rel_dir``, which is null outside the table, and ``has_moved`` if any of the table's is.
+    Tables without partition keys give no rows.
 
     A partition, valid or not, covers every directory that starts with its relative location as plain text,
     so ``b=1`` also covers ``b=10``. That errs towards keeping data registered.
@@ -40,7 +41,8 @@ def uncovered_directories(directories: DataFrame, tables: DataFrame, partitions:
         .select(*_DIRECTORY_KEY, F.left("rel_dir", "length").alias("cover"))
     )
     covered = skew_join(beginnings, covers.distinct(), [*TABLE_KEY, "cover"])
-    return materialize(without(doubtful, covered, _DIRECTORY_KEY))
+    outside = outside_directories(doubtful).selectExpr(*TABLE_KEY, "true has_moved").distinct()
+    return materialize(skew_join(without(doubtful, covered, _DIRECTORY_KEY), outside, TABLE_KEY, "left"))
 
 
 def outside_directories(uncovered: DataFrame) -> DataFrame:
@@ -52,4 +54,4 @@ def stale_directories(uncovered: DataFrame) -> DataFrame:
 
     A file outside its table suggests that the table has moved, so none of that table's directories is.
     """
-    return without(uncovered, outside_directories(uncovered), TABLE_KEY)
+    return uncovered.where("has_moved is null").drop("has_moved")

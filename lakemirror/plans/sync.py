@@ -80,10 +80,11 @@ def apply_sync(mirror: Mirror, plan: SyncPlan, listing: DataFrame, as_of_seq: in
     stale = stale_directories(plan.uncovered).withColumnRenamed("rel_dir", "rel_location")
 
     # Most of the old mirror is superseded, so that goes first and leaves little for the other steps.
-    partitions = materialize(without(without(mirror.partitions, added.partitions, PARTITION_KEY), stale, LOCATION_KEY))
+    partitions = without(mirror.partitions, added.partitions, PARTITION_KEY, unique=True)
+    partitions = materialize(without(partitions, stale, LOCATION_KEY, unique=True))
     vacated = without(mirror.partitions, partitions, LOCATION_KEY)
     files = without(files_elsewhere(mirror.files, added.places), stacked(stale, vacated), LOCATION_KEY)
-    files = without(with_directory(files), stale, _DIRECTORY_KEY).drop("directory")
+    files = without(with_directory(files), stale, _DIRECTORY_KEY, unique=True).drop("directory")
 
     cancelled = outside_directories(plan.uncovered).groupBy(*TABLE_KEY).agg(F.min("directory").alias("location"))
     synced = added.beside(partitions, files)
