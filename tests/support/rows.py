@@ -1,5 +1,6 @@
 """Small catalog rows, and ways to hand them to Spark and to compare what comes back."""
 
+import math
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
@@ -119,21 +120,33 @@ def run_sql(folder, sql):
 
 
 def bag(rows):
-    """Rows as a multiset. Sums of floats depend on their order, so floats are compared to ten digits."""
+    """Rows as a multiset."""
 
     def comparable(value):
         if isinstance(value, (list, tuple)):
             return tuple(map(comparable, value))
         if isinstance(value, dict):
             return tuple(sorted(value.items()))
-        return float(f"{value:.10g}") if isinstance(value, float) else value
+        return value
 
     return Counter(map(comparable, rows.collect() if hasattr(rows, "collect") else rows))
 
 
+def _is_close(left, right):
+    """Sums of floats depend on their order, so floats need only agree to twelve digits."""
+    if isinstance(left, tuple) and isinstance(right, tuple):
+        return len(left) == len(right) and all(map(_is_close, left, right))
+    if isinstance(left, float) and isinstance(right, float):
+        return math.isclose(left, right, rel_tol=1e-12)
+    return left == right
+
+
 def assert_rows(actual, expected):
     actual, expected = bag(actual), bag(expected)
-    surplus, missing = list(actual - expected), list(expected - actual)
+    surplus, missing = list((actual - expected).elements()), list((expected - actual).elements())
+    while surplus and (twin := next((row for row in missing if _is_close(row, surplus[0])), None)):
+        missing.remove(twin)
+        del surplus[0]
     assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:3]}; {len(missing)} missing: {missing[:3]}"
 
 
