@@ -44,20 +44,26 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in fs.listStatus(path) if entry.isDirectory())
 
     def read_text(self, name: str) -> str:
+        return self.read_bytes(name).decode()
+
+    def read_bytes(self, name: str) -> bytes:
         fs, path = self._locate(name)
         stream = fs.open(path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all. An existing file is never replaced."""
         fs, path = self._locate(name)
         _, draft = self._locate(f"{name}.{uuid.uuid4().hex}.draft")
         stream = fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if fs.exists(path) or not fs.rename(draft, path):

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import os
 import re
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,16 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from lakemirror.storage.filesystem import literal_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_SCRATCH_VARIABLE = "LAKEMIRROR_LOCAL_SCRATCH"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    A local session that lacks the setting may name a folder in the environment, as ``LAKEMIRROR_LOCAL_SCRATCH``.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder and re.fullmatch(r"local(\[.*\])?", context.master):
+        folder = os.environ.get(LOCAL_SCRATCH_VARIABLE)
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="lakemirror-")
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
