@@ -2,8 +2,17 @@
 
 from __future__ import annotations
 
+import io
+import uuid
+import weakref
+import zipfile
+from pathlib import Path
+
 from pyspark.sql import SparkSession
 
+from lakemirror.storage.filesystem import Folder
+from lakemirror.storage.scratch import shared_folder
+
 RECOMMENDED = {
     # Hot tables are split at run time.
     "spark.sql.adaptive.enabled": "true",
@@ -15,9 +24,29 @@ RECOMMENDED = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Readers are handed exact lists of files, and would start a task for each just to learn its size.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
+_shipped_to = weakref.WeakSet()
+
 
 def session_builder(app_name: str) -> SparkSession.Builder:
     """A builder with :data:`RECOMMENDED`. The master and ``spark.checkpoint.dir`` come from the cluster."""
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let executors import this package although it is installed only where the job was started."""
+    package = Path(__file__).resolve().parent
+    # A package that is no folder came as an archive with --py-files, which executors get too.
+    if spark.sparkContext in _shipped_to or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+    folder, name = Folder(spark, shared_folder(spark)), f"{package.name}-{uuid.uuid4().hex}.zip"
+    folder.publish_bytes(name, content.getvalue())
+    spark.sparkContext.addPyFile(folder.url(name))
+    _shipped_to.add(spark.sparkContext)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 import uuid
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 
@@ -13,6 +15,13 @@ def literal_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def arrow_location(url: str) -> tuple[FileSystem, str]:
+    """The Arrow file system and path of a qualified Hadoop URL, for Python code that opens files within a task."""
+    if url.startswith("file:"):
+        return LocalFileSystem(), url.removeprefix("file:")
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", url), safe="/:@"))
+
+
 class Folder:
     """A folder on shared storage. Names are relative to it, unless they are absolute."""
 
