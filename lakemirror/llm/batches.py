@@ -2,13 +2,8 @@
 
 from __future__ import annotations
 
-import io
-import uuid
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -18,31 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lakemirror.storage.filesystem import Folder
-from lakemirror.storage.scratch import shared_folder
+from lakemirror.session import ship_package
 
 CHUNK_BYTES = 4 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
-_shipped_to = weakref.WeakSet()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Let executors import this package although it is installed only where the job was started."""
-    package = Path(__file__).resolve().parents[1]
-    # A package that is no folder came as an archive with --py-files, which executors get too.
-    if spark.sparkContext in _shipped_to or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    folder, name = Folder(spark, shared_folder(spark)), f"{package.name}-{uuid.uuid4().hex}.zip"
-    folder.publish_bytes(name, content.getvalue())
-    spark.sparkContext.addPyFile(folder.url(name))
-    _shipped_to.add(spark.sparkContext)
-
 
 def whole_text(name: str = "text") -> Column:
     """A text column as all operators read it: never null, and valid UTF-8."""

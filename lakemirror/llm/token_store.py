@@ -16,16 +16,13 @@ from __future__ import annotations
 
 import hashlib
 import json
-import re
 import uuid
 from collections.abc import Iterator
 from itertools import chain, pairwise
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +30,7 @@ from lakemirror.llm import ragged
 from lakemirror.llm.batches import CHUNK_BYTES, Batches, chunks, map_batches, map_texts, whole_text
 from lakemirror.llm.tables import n_partitions, uniform
 from lakemirror.llm.tokens import Encoding
-from lakemirror.storage.filesystem import Folder, literal_glob
+from lakemirror.storage.filesystem import Folder, arrow_location, literal_glob
 from lakemirror.storage.scratch import write_table
 
 _INDEX = "doc_id long, shard string, offset long, size long, start_in_shard long, n_tokens long"
@@ -68,7 +65,7 @@ def write_token_store(
             return
         shard = f"{first['part'][0].as_py():08d}-{uuid.uuid4().hex}.zst"
         compressor = zstandard.ZstdCompressor(level, _parsed(dictionary), write_checksum=True, write_dict_id=False)
-        filesystem, shards = _locate(shards_url)
+        filesystem, shards = arrow_location(shards_url)
         filesystem.create_dir(shards)
         n_ids = 0
         with filesystem.open_output_stream(f"{shards}/{shard}", compression=None) as out:
@@ -119,7 +116,7 @@ def read_token_store(spark: SparkSession, path: str, where: Column | str | None
 
     def read_frames(batches: Batches) -> Iterator[list]:
         decompressor = zstandard.ZstdDecompressor(_parsed(dictionary))
-        filesystem, shards = _locate(shards_url)
+        filesystem, shards = arrow_location(shards_url)
         for run in _adjacent_runs(batches):
             frame_bounds = ragged.bounds_of(run["size"].to_numpy()).tolist()
             with filesystem.open_input_file(f"{shards}/{run['shard'][0].as_py()}") as shard:
@@ -150,10 +147,3 @@ def _adjacent_runs(batches: Batches) -> Batches:
 
 def _parsed(dictionary: bytes) -> zstandard.ZstdCompressionDict | None:
     return zstandard.ZstdCompressionDict(dictionary) if dictionary else None
-
-
-def _locate(url: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path of a Hadoop URL, which isn't percent-encoded."""
-    if url.startswith("file:"):
-        return fs.LocalFileSystem(), url.removeprefix("file:")
-    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", url), safe="/:@"))
