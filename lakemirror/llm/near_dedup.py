@@ -1,12 +1,13 @@
 """Near duplicates by a chosen-path set similarity join (Christiani, Pagh and Sivertsen, 2018).
 
 A document goes down each of several trees along paths that its minwise tokens choose, so similar documents tend to
-meet in a node. Small nodes are compared exhaustively and the others branch again; no node is ever cut short. Every
+meet in a node. Small nodes are compared exhaustively. The others branch again, unless their members are so alike that
+branching would only copy them; those are compared exhaustively too, in tiles. No node is ever cut short, and every
 link is confirmed on the full shingle sets.
 
-Only components are wanted, so pairs within a known component are never compared. Members of a node are first tried
-against its least member, which joins a group of near copies with one comparison each. A node then counts as small
-if few of its members lie outside its largest component.
+Only components are wanted, so pairs within a known component are never compared. Documents are first tried against a
+pivot, which joins a group of near copies with one comparison each. A node then counts as small if little of it lies
+outside its largest component.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import accumulate, batched, count, groupby
+from itertools import accumulate, batched, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -29,10 +30,12 @@ from lakemirror.llm.shingles import N_TOKENS, TOKEN_TYPE
 from lakemirror.llm.tables import join_numbers, n_partitions, saved
 from lakemirror.operators.graphs import connected_components
 from lakemirror.operators.keyed import extremes, greatest_per, skew_join, stacked
-from lakemirror.storage.scratch import no_rows
+from lakemirror.operators.ordered import numbered
 
 _TOKENS_PER_STEP = 3
-_LEVELS_PER_PIVOT_PASS = 3
+# Nodes are measured in documents of up to this many shingles; a longer one weighs as much as several.
+_SHINGLES_PER_WEIGHT = 256
+_IS_OUTSIDE = "component != largest"
 
 
 @dataclass(frozen=True)
@@ -41,7 +44,7 @@ class ChosenPaths:
 
     Documents are linked if their sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
     ``recall`` is aimed at for a pair right at the threshold, however deep its trees get; other pairs fare far better.
-    A task compares about twice ``leaf_size`` documents at a time.
+    A node is small if no more than ``leaf_size`` short documents lie outside its largest component.
     """
 
     threshold: float = 0.75
@@ -54,6 +57,11 @@ class ChosenPaths:
         if not (0 < self.threshold < 1 and 0 < self.recall < 1 and self.width > 0 and self.leaf_size > 0):
             raise ValueError("threshold and recall must lie between 0 and 1, and width and leaf_size be positive")
 
+    @property
+    def tile_size(self) -> int:
+        """A task compares two tiles at a time, each about as large as this many short documents."""
+        return 4 * self.leaf_size
+
     @property
     def fan_out(self) -> int:
         """Enough branches that a linked pair stays together in more than one on average."""
@@ -86,7 +94,7 @@ def near_duplicates(docs: DataFrame, join: ChosenPaths = ChosenPaths()) -> DataF
     sketches = saved(_sketch(texts, join), "sketches")
     linkable = sketches.where("n_shingles > 0 and doc_id is not null")
     # Equal sets are linked already, so only the first of each takes part.
-    sets = extremes(linkable, ["digest"], F.min(F.struct("doc_id", "text_key", "tokens")).alias("first"))
+    sets = extremes(linkable, ["digest"], F.min(F.struct("doc_id", "text_key", "n_shingles", "tokens")).alias("first"))
     sets = saved(sets.select("digest", "first.*"), "sets")
 
     components = _with_components(sets.select("digest", "doc_id"), _components(sets, texts, join))
@@ -115,26 +123,41 @@ def _sketch(texts: DataFrame, join: ChosenPaths) -> DataFrame:
 
 def _components(sets: DataFrame, texts: DataFrame, join: ChosenPaths) -> DataFrame:
     """Grow all trees level by level, and return the (node, least) of the confirmed links."""
-    tokens = sets.select("doc_id", "tokens")
-    nodes = _meetings(_roots(tokens, join))
+    nodes = _meetings(_roots(sets, join))
     met = saved(sets.join(nodes.select("doc_id").distinct(), "doc_id").select("doc_id", "text_key"), "met")
     texts = join_numbers(texts, met, ["doc_id", "text_key"], "left_semi")
     texts = saved(texts.select("doc_id", "text").dropDuplicates(["doc_id"]), "met-texts")
 
-    known, leaves = no_rows(sets.sparkSession, "node long, least long"), []
-    for level in count():
-        if level % _LEVELS_PER_PIVOT_PASS == 0:
-            known = _merged(known, _confirm(_pivot_pairs(nodes), texts, join))
-        members = saved(skew_join(_unsettled(nodes, known), tokens, ["doc_id"]), "members")
-        is_small = F.col("n_outside") <= join.leaf_size
-        leaves.append(members.where(is_small))
-        if members.where(~is_small).isEmpty():
-            return _merged(known, _confirm(_suspects(stacked(*leaves), join), texts, join))
-        nodes = _meetings(_children(members.where(~is_small), join))
+    known = connected_components(_confirm(_usual_pivots(nodes), texts, join))
+    members = _unsettled(_with_components(nodes.drop("pivot"), known))
+    leaves = _leaves(saved(skew_join(members, sets.select("doc_id", "tokens"), ["doc_id"]), "members"), join)
+
+    # Leaves of very many tiles get further pivots, for as long as each try settles half of what is left of them.
+    is_crowded, n_before = F.col("n_outside") > 4 * join.tile_size, math.inf
+    while 0 < (n_crowded := leaves.where(is_crowded).where(_IS_OUTSIDE).count()) <= n_before / 2:
+        links = _confirm(_nearest_pivots(leaves.where(is_crowded), seed=n_crowded), texts, join)
+        known, n_before = connected_components(links.union(known)), n_crowded
+        leaves = saved(_unsettled(_with_components(leaves.select("node", "doc_id", "weight", "tokens"), known)), "members")
+    return connected_components(_confirm(_suspects(leaves, join), texts, join).union(known))
 
 
-def _token(place: Column | int) -> Column:
-    return F.substring("tokens", place * TOKEN_TYPE.itemsize + 1, TOKEN_TYPE.itemsize)
+def _leaves(members: DataFrame, join: ChosenPaths) -> DataFrame:
+    """Branch every large node for which that makes the exhaustive comparison cheaper, until there is none."""
+    # In proportion to the number of pairs of tiles that a member of the node is part of, on average.
+    cost = F.sum(join.tile_size + 2 * F.col("n_outside").cast("double"))
+    is_large, leaves = F.col("n_outside") > join.leaf_size, []
+    while not (large := members.where(is_large)).isEmpty():
+        children = saved(_unsettled(_children(large, join)), "members")
+        costs = large.groupBy(F.col("node").alias("parent")).agg(cost.alias("whole"))
+        costs = costs.join(children.groupBy("parent").agg(cost.alias("branched")), "parent")
+        dense = saved(costs.where("branched > 0.9 * whole").select("parent"), "dense")
+        leaves += [members.where(~is_large), join_numbers(large, dense.toDF("node"), ["node"], "left_semi")]
+        members = join_numbers(children, dense, ["parent"], "left_anti").drop("parent")
+    return stacked(*leaves, members)
+
+
+def _token(place: Column, tokens: str = "tokens") -> Column:
+    return F.substring(tokens, place * TOKEN_TYPE.itemsize + 1, TOKEN_TYPE.itemsize)
 
 
 def _roots(sets: DataFrame, join: ChosenPaths) -> DataFrame:
@@ -144,14 +167,16 @@ def _roots(sets: DataFrame, join: ChosenPaths) -> DataFrame:
     has_own = first + _TOKENS_PER_STEP <= N_TOKENS
     path = [_token(F.when(has_own, first + step).otherwise(place)) for step, place in enumerate(drawn)]
     trees = sets.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(join.n_trees - 1))))
-    return trees.select(F.xxhash64("tree", *path).alias("node"), "doc_id")
+    weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT).alias("weight")
+    return trees.select(F.xxhash64("tree", *path).alias("node"), "doc_id", weight)
 
 
 def _children(members: DataFrame, join: ChosenPaths) -> DataFrame:
     """A node draws the tokens of its branches, and its members part by their values of those."""
     path = map(_token, _drawn_places(F.col("node"), F.col("branch")))
     branches = members.withColumn("branch", F.explode(F.sequence(F.lit(1), F.lit(join.fan_out))))
-    return branches.select(F.xxhash64("node", "branch", *path).alias("node"), "doc_id")
+    child = F.xxhash64("node", "branch", *path).alias("node")
+    return branches.select(child, F.col("node").alias("parent"), "doc_id", "weight", "component", "tokens")
 
 
 def _drawn_places(*seeds: Column) -> list[Column]:
@@ -164,11 +189,25 @@ def _meetings(nodes: DataFrame) -> DataFrame:
     return saved(join_numbers(nodes, saved(shared.drop("size"), "pivots"), ["node"]), "nodes")
 
 
-def _pivot_pairs(nodes: DataFrame) -> DataFrame:
-    """For each document one group (doc_ids): itself and the pivot that it met most often, if more than by chance."""
-    meetings = nodes.where("doc_id != pivot").groupBy("doc_id", "pivot").count().where("count > 1")
-    best = meetings.groupBy("doc_id").agg(F.min(F.struct(-F.col("count"), "pivot")).pivot.alias("pivot"))
-    return best.select(F.array("pivot", "doc_id").alias("doc_ids"))
+def _usual_pivots(nodes: DataFrame) -> DataFrame:
+    """Pair each document with the pivot that it met most often, if more than by chance."""
+    meetings = nodes.where("doc_id != pivot").groupBy("doc_id", "pivot").agg(F.count("*").alias("promise"))
+    return _best_pairs(meetings.where("promise > 1"))
+
+
+def _nearest_pivots(members: DataFrame, seed: int) -> DataFrame:
+    """Draw a pivot in each node, and pair each outside document with the one that has the most tokens like its own."""
+    drawn = F.struct(F.xxhash64("node", "doc_id", F.lit(seed)), "doc_id", "component", "tokens")
+    pivots = members.groupBy("node").agg(F.min(drawn).alias("drawn"))
+    met = skew_join(members.where(_IS_OUTSIDE), pivots, ["node"]).where("component != drawn.component")
+    are_equal = F.filter(F.sequence(F.lit(0), F.lit(N_TOKENS - 1)), lambda n: _token(n) == _token(n, "drawn.tokens"))
+    return _best_pairs(met.select("doc_id", F.col("drawn.doc_id").alias("pivot"), F.size(are_equal).alias("promise")))
+
+
+def _best_pairs(choices: DataFrame) -> DataFrame:
+    """For each document one ``group`` to confirm, whose ``doc_ids`` are it and its pivot of greatest ``promise``."""
+    best = choices.groupBy("doc_id").agg(F.min(F.struct(-F.col("promise"), "pivot")).pivot.alias("pivot"))
+    return best.select(F.col("doc_id").alias("group"), F.array("pivot", "doc_id").alias("doc_ids"), F.hash("doc_id").alias("task"))
 
 
 def _with_components(rows: DataFrame, known: DataFrame) -> DataFrame:
@@ -176,23 +215,18 @@ def _with_components(rows: DataFrame, known: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("least", "doc_id")).drop("least")
 
 
-def _merged(known: DataFrame, links: DataFrame) -> DataFrame:
-    return connected_components(links.union(known))
-
-
-def _unsettled(nodes: DataFrame, known: DataFrame) -> DataFrame:
-    """The members of nodes that span components, with how many lie inside and outside the node's largest one."""
-    members = _with_components(nodes.select("node", "doc_id"), known)
-    parts = members.groupBy("node", "component").count()
-    sizes = parts.groupBy("node").agg(F.max(F.struct("count", "component")).alias("top"), F.sum("count").alias("size"))
-    sizes = sizes.selectExpr("node", "top.component as largest", "top.count as n_inside", "size - top.count as n_outside")
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of nodes that span components, with the weight inside and outside the node's ``largest`` one."""
+    parts = members.groupBy("node", "component").agg(F.sum("weight").alias("n"))
+    sizes = parts.groupBy("node").agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("n"))
+    sizes = sizes.selectExpr("node", "top.component as largest", "top.n as n_inside", "n - top.n as n_outside")
     return skew_join(members, sizes.where("n_outside > 0"), ["node"])
 
 
 def _suspects(leaves: DataFrame, join: ChosenPaths) -> DataFrame:
-    """Compare the tokens of all pairs of a leaf that span components, and return groups (doc_ids) to confirm.
+    """Compare the tokens of all pairs of a leaf that span components, and return groups of documents to confirm.
 
-    The largest component of a leaf is cut into tiles, each of which meets all the other members.
+    A leaf is cut into tiles inside and outside its largest component. Each outside tile meets all other tiles.
     """
     min_equal = join.min_equal_tokens
 
@@ -204,17 +238,22 @@ def _suspects(leaves: DataFrame, join: ChosenPaths) -> DataFrame:
             tiles = zip(*(np.split(np.asarray(column), cuts) for column in (doc_ids, components, tokens)), strict=True)
             yield [[group for tile in tiles for group in _alike_groups(*tile, min_equal)]]
 
-    n_tiles = F.ceil(F.col("n_inside") / join.leaf_size)
-    own_tile, all_tiles = F.array(F.pmod(F.xxhash64("doc_id"), n_tiles)), F.sequence(F.lit(0), n_tiles - 1)
-    tiled = leaves.withColumn("tile", F.explode(F.when(F.expr("component = largest"), own_tile).otherwise(all_tiles)))
+    n_outer, n_inner = (F.ceil(F.col(name) / join.tile_size) for name in ("n_outside", "n_inside"))
+    is_outside, draw = F.expr(_IS_OUTSIDE), F.xxhash64("doc_id")
+    own = F.when(is_outside, F.pmod(draw, n_outer)).otherwise(n_outer + F.pmod(draw, n_inner))
+    others = F.array_remove(F.sequence(F.lit(0), n_outer + F.when(is_outside, n_inner).otherwise(0) - 1), own)
+    tiled = leaves.withColumn("other", F.explode(others)).withColumn("tiles", F.sort_array(F.array(own, "other")))
     members = F.collect_list(F.struct("doc_id", "component", "tokens")).alias("members")
-    tiles = tiled.repartition(n_partitions(leaves), "node", "tile").groupBy("node", "tile").agg(members)
-    return map_batches(tiles.select("members"), compare, "doc_ids array<long>").distinct()
+    tiles = tiled.repartition(n_partitions(leaves), "node", "tiles").groupBy("node", "tiles").agg(members)
+    groups = map_batches(tiles.select("members"), compare, "doc_ids array<long>").distinct()
+    # Groups are dealt out in order of size, so that no task gets many of the large ones.
+    dealt = numbered(groups.withColumn("size", F.size("doc_ids")), [], ["size", "doc_ids"], "group")
+    return dealt.select("group", "doc_ids", F.col("group").alias("task"))
 
 
 def _alike_groups(doc_ids: np.ndarray, components: np.ndarray, tokens: np.ndarray, min_equal: int) -> list[list[int]]:
     """The pairs that may be links; or all their documents as one group, if that is shorter."""
-    n_equal = (tokens[:, None] == tokens).sum(axis=2, dtype=np.uint8)
+    n_equal = np.array([(row == tokens).sum(axis=1, dtype=np.uint8) for row in tokens])
     pairs = doc_ids[np.argwhere((n_equal >= min_equal) & (components[:, None] < components))]
     if not len(pairs):
         return []
@@ -227,7 +266,7 @@ def _confirm(groups: DataFrame, texts: DataFrame, join: ChosenPaths) -> DataFram
     """The links (a, b) that connect whatever is similar within each of the ``groups``, by full shingle sets."""
     threshold = Fraction(join.threshold).limit_denominator(1_000_000)
 
-    def members(batches: Batches) -> Iterator[tuple[bytes, int, np.ndarray]]:
+    def members(batches: Batches) -> Iterator[tuple[int, int, np.ndarray]]:
         for chunk in chunks(batches):
             hashes, bounds = shingles.shingle_sets(chunk["text"], join.width)
             sets = np.split(hashes, bounds[1:-1])
@@ -241,6 +280,7 @@ def _confirm(groups: DataFrame, texts: DataFrame, join: ChosenPaths) -> DataFram
     def confirm(batches: Batches) -> Iterator[list]:
         return (list(zip(*some, strict=True)) for some in batched(links(batches), 10_000))
 
-    keyed = groups.withColumn("group", F.unhex(F.md5(F.col("doc_ids").cast("string"))))
-    rows = skew_join(keyed.select("group", F.explode("doc_ids").alias("doc_id")), texts, ["doc_id"])
-    return map_batches(rows.repartition("group").sortWithinPartitions("group"), confirm, "a long, b long")
+    n_tasks = n_partitions(groups)
+    task = F.pmod("task", F.lit(n_tasks)).cast("int").alias("task")
+    rows = skew_join(groups.select("group", task, F.explode("doc_ids").alias("doc_id")), texts, ["doc_id"])
+    return map_batches(rows.repartitionById(n_tasks, "task").sortWithinPartitions("group"), confirm, "a long, b long")
