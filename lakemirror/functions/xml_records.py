@@ -1,18 +1,33 @@
-"""Reading a record that is one XML element."""
+"""Finding and reading records that are one XML element each.
 
-from __future__ import annotations
+Wherever a function takes a ``row_tag``, that is the name that a record's element must have, or null for any.
+"""
 
-import re
+from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakemirror.functions.delimited import literal_pattern
+
 _WHITE_SPACE = " \t\r\n"
 _DECLARATION = r"\A\s*<\?xml\s[^>]*\?>"
 _MISCELLANY = r"(?:\s++|<!--.*?-->|<\?.*?\?>)*+"
-_ATTRIBUTES = r"""(?:[^>"'/]++|"[^"]*+"|'[^']*+')*+"""
+_ATTRIBUTES = r"""(?:[^<>"'/]++|"[^<"]*+"|'[^<']*+')*+"""
+_NAME = r"[\p{L}_][\p{L}\p{M}\p{N}._:-]*+"
+_MISCELLANY_IN_LINE = r"(?:[ \t\r]++|<!--[^\n]*?-->|<\?[^\n]*?\?>)*+"
+_LINE_END = rf"{_MISCELLANY_IN_LINE}(?![^\n])"
+
+# A record begins a line, and has its name in group 1. It runs to the first end tag of that name that ends a line. If
+# another element of that name begins a line first, it was cut off, and runs up to the next element with children.
+_OPENING = rf"(?<![^\n]){_MISCELLANY_IN_LINE}<(%s)(?![^\s/>])"
+_NEXT_LINE = rf"[^\n]*+\n(?!{_MISCELLANY_IN_LINE}<\1[\s/>])"
+_CLOSING = rf"[^\n]*</\1\s*>{_LINE_END}"
+_WHOLE = rf"{_ATTRIBUTES}(?:/>{_LINE_END}|>(?:(?!{_CLOSING}){_NEXT_LINE})*+{_CLOSING})"
+_CUT_OFF = rf"(?:{_NEXT_LINE}(?!<{_NAME}{_ATTRIBUTES}>\s*+<{_NAME}))*+[^\n]*+"
 
+_ELEMENT = "lakemirror.element"
 _PADDING = "lakemirror.padding"
 # Neither name can be that of an element.
 _LOOSE_TEXT = "#text"
@@ -25,27 +40,53 @@ _OPTIONS = {
 }
 
 
-def parse_record(record: Column, row_tag: str) -> Column:
-    """Parse a record for :func:`children`; null if it doesn't begin and end as an element ``row_tag``.
+def _name_pattern(row_tag: Column) -> Column:
+    return F.coalesce(literal_pattern(row_tag), F.lit(_NAME))
+
+
+def split_records(text: Column, row_tag: Column) -> Column:
+    """The records in ``text``, well-formed or not. They may span lines, but don't share one."""
+    before, after = f"{_OPENING}(?:{_WHOLE}|{_CUT_OFF})".split("%s")
+    return F.regexp_extract_all(text, F.concat(F.lit(before), _name_pattern(row_tag), F.lit(after)), 0)
+
 
-    ``from_xml`` stops at the end of the first element, so the record is wrapped to have all of it checked.
-    It matches names exactly only in a map, and reads as a map only what begins with an element, so one is
-    put there.
+def surely_starts_record(line: Column, previous: Column, row_tag: Column) -> Column:
+    """Whether a file can be cut before ``line`` without cutting a record.
+
+    Without a row tag that is where an element with children has ended, and one of the same name begins unindented.
     """
-    tag = re.escape(row_tag)
-    opening = rf"(?s)\A{_MISCELLANY}<{tag}(?=[\s/>]){_ATTRIBUTES}"
-    framed = record.rlike(rf"{opening}(?:/>|>.*</{tag}\s*>){_MISCELLANY}\z")
-    padded = F.regexp_replace(F.regexp_replace(record, _DECLARATION, ""), f"{opening}>", f"$0<{_PADDING}/>")
+    opened = F.regexp_extract(line, rf"\A[ \t]*+<({_NAME})[\s/>]", 1)
+    ended = F.regexp_extract(previous, rf"(?:\A|/>|</{_NAME}>)\s*+</({_NAME})>\s*+\z", 1)
+    repeats = line.startswith("<") & (opened != "") & opened.eqNullSafe(ended)
+    return F.when(row_tag.isNull(), repeats).otherwise(opened == row_tag)
+
+
+def parse_record(record: Column, row_tag: Column) -> Column:
+    """Parse a record for :func:`children`; null if it doesn't begin and end as one element with the right name.
+
+    ``from_xml`` stops at the end of the first element, so the record is wrapped to have all of it checked. It needs
+    to know the element's name, so that is replaced. It matches names exactly only in a map, and reads as a map only
+    what begins with an element, so one is put there.
+    """
+    opening = rf"(?s)\A({_MISCELLANY})<({_NAME})(?=[\s/>])({_ATTRIBUTES})"
+    element = rf"{opening}(?:/>|>(.*)</\2\s*>)({_MISCELLANY})\z"
+    renamed = f"<record>$1<{_ELEMENT}$3><{_PADDING}/>$4</{_ELEMENT}>$5</record>"
     schema = T.StructType()
-    schema.add(row_tag, T.ArrayType(T.MapType(T.StringType(), T.StringType())))
+    schema.add(_ELEMENT, T.ArrayType(T.MapType(T.StringType(), T.StringType())))
     schema.add(_MALFORMED, T.StringType())
-    return F.when(framed, F.from_xml(F.concat(F.lit("<record>"), padded, F.lit("</record>")), schema, _OPTIONS))
+    name = F.regexp_extract(record, element, 2)
+    is_framed = F.when(row_tag.isNull(), name != "").otherwise(F.nullif(name, F.lit("")) == row_tag)
+    return F.when(is_framed, F.from_xml(F.regexp_replace(F.regexp_replace(record, _DECLARATION, ""), element, renamed), schema, _OPTIONS))
 
 
-def children(parsed: Column, row_tag: str) -> Column:
+def children(parsed: Column) -> Column:
     """The texts of a record's child elements by name; null unless it is one well-formed element."""
-    elements = parsed[row_tag]
-    found = F.map_filter(F.coalesce(F.get(elements, 0), F.create_map()), lambda name, _: name != _PADDING)
+    elements = parsed[_ELEMENT]
+
+    def is_child(name: Column, _: Column) -> Column:
+        return ~name.isin(_PADDING, _LOOSE_TEXT) & ~name.startswith(_OPTIONS["attributePrefix"])
+
+    found = F.map_filter(F.coalesce(F.get(elements, 0), F.create_map()), is_child)
     return F.when(parsed[_MALFORMED].isNull() & (F.size(elements) == 1), found)
 
 

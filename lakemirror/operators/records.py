@@ -7,6 +7,8 @@ results are long: one row per record and column. To read one table with a column
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,11 +37,11 @@ def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(parsed))).where(F.col(name).isNotNull())
 
 
-def json_objects(records: DataFrame) -> DataFrame:
-    """The records whose ``body`` is a well-formed JSON object, with its ``members``."""
+def json_objects(records: DataFrame, check: Callable[[Column], Column] = lambda members: members) -> DataFrame:
+    """The records whose ``body`` is a well-formed JSON object, with its ``members``. ``check`` sees null for others."""
     body = F.col("body")
     read = records.withColumn("_reading", json_records.first_reading(body))
-    return with_parsed(read, "members", json_records.members(body, F.col("_reading"))).drop("_reading")
+    return with_parsed(read, "members", check(json_records.members(body, F.col("_reading")))).drop("_reading")
 
 
 def _of_format(tables: DataFrame, wanted: str) -> DataFrame:

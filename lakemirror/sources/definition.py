@@ -13,7 +13,7 @@ from lakemirror.functions.definitions import FILE_FORMATS, TEXT_OPTIONS
 from lakemirror.functions.types import is_nested, spark_type
 from lakemirror.settings import checked_casing
 
-# The table property that names the element of an XML record.
+# The table property that names the element of an XML record. Without it, any name will do.
 ROW_TAG_PROPERTY = "xml.row.tag"
 # The one column of a table that declares none: the whole record, as a variant.
 WHOLE_RECORD = "value"
@@ -55,11 +55,16 @@ class TableDefinition:
     def column_names(self) -> list[str]:
         return [col.name for col in self.cols] or [WHOLE_RECORD]
 
+    @property
+    def all_names(self) -> list[str]:
+        return [*self.column_names, *(key.name for key in self.partition_keys)]
+
     @property
     def may_span_lines(self) -> bool:
-        """Whether a line break can both end a record and stand inside a quoted field."""
-        ends_with_line = self.text_option("record_delimiter") in (None, "\n", "\r\n")
-        return self.file_format == "CSV" and bool(self.text_option("quote_char")) and ends_with_line
+        """Whether what ends a record may also stand inside one: in a quoted field, or anywhere in XML."""
+        if self.file_format == "XML":
+            return self.text_option("record_delimiter") in (None, "\n", "\r\n")
+        return self.file_format == "CSV" and bool(self.text_option("quote_char"))
 
     def text_option(self, option: str) -> str | None:
         """One of the text options; None unless it is set to something."""
@@ -73,10 +78,9 @@ class ReadOptions:
     Attributes:
         column_casing: Look fields up by their ``UPPER`` or ``LOWER`` name. Output names stay as declared.
         nested_as_variant: Read arrays, maps and structs as variants, which keep values of any shape.
-        strict: Fail on a value that doesn't fit its type, instead of reading null.
-        single_line: Promise that no quoted field holds the line break that ends a record. Without that
-            promise such files can't be split: each is read by one task of Spark's CSV reader, which also
-            makes the best of misplaced quotes instead of skipping the record.
+        strict: Fail on a value that doesn't fit its type and on a malformed record, instead of reading null and no row.
+        single_line: Promise that no record of quoted CSV or XML spans lines. That saves the shuffle which puts lines
+            together, and lets a stream split its files. An unclosed quote then affects only its own line.
     """
 
     column_casing: str = "NONE"

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections import defaultdict
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakemirror.functions.locations import directory
+from lakemirror.functions.locations import folder
 from lakemirror.functions.types import from_text, is_nested, spark_type
 from lakemirror.mirror import Mirror
 from lakemirror.operators.keyed import skew_join
 from lakemirror.sources.definition import Field, ReadOptions, TableDefinition
-from lakemirror.sources.formats import SOURCE_FILE, scan_files
+from lakemirror.sources.formats import scan_files
+from lakemirror.sources.framing import SOURCE_FILE
 from lakemirror.storage.filesystem import Folder
 from lakemirror.storage.scratch import materialize
 
-# The most paths that are handed to Spark's reader. Beyond that it gets directories, then the table's folder.
-MAX_READER_PATHS = 10_000
-# The most manifest rows that are broadcast, at a few hundred bytes each. Beyond that the join shuffles.
-MAX_BROADCAST_FILES = 1_000_000
+# The partition values of folders are broadcast in parts of about this size, each to a scan of its own files.
+BROADCAST_BYTES = 32 << 20
+
+_PATH, _LOCATION, _VALS, _FOLDER, _SCAN = "_path", "_rel_location", "_vals", "_folder", "_scan"
 
 
 def of_table(rows: DataFrame, db: str, tbl: str) -> DataFrame:
@@ -33,7 +37,7 @@ def table_definition(mirror: Mirror, db: str, tbl: str) -> TableDefinition:
 
 
 def partition_files(mirror: Mirror, db: str, tbl: str, one_owner: bool = False) -> DataFrame:
-    """The ``path`` of each visible file of a partitioned table, with the ``vals`` of its partition.
+    """The ``path`` of each visible file of a partitioned table, with its partition's ``vals`` and location.
 
     A file that nested partitions have registered counts for the innermost. Partitions that share a location
     all show its files; with ``one_owner`` only the newest of them does.
@@ -45,7 +49,7 @@ def partition_files(mirror: Mirror, db: str, tbl: str, one_owner: bool = False)
     partitions = partitions.select("rel_location", "vals")
     registered = skew_join(of_table(mirror.files, db, tbl), partitions, ["rel_location"], "left_semi")
     innermost = registered.groupBy("path").agg(F.max("rel_location").alias("rel_location"))
-    return skew_join(innermost, partitions, ["rel_location"]).select("path", "vals")
+    return skew_join(innermost, partitions, ["rel_location"]).select("path", "vals", "rel_location")
 
 
 def partition_value(position: int, key: Field) -> Column:
@@ -56,6 +60,15 @@ def partition_value(position: int, key: Field) -> Column:
     return from_text(F.get("vals", position), data_type).alias(key.name)
 
 
+def visible_files(mirror: Mirror, db: str, tbl: str, definition: TableDefinition) -> DataFrame:
+    """What :func:`read_files` needs to know of each registered file, with its typed partition columns."""
+    if not definition.partition_keys:
+        return of_table(mirror.files, db, tbl).select(F.col("path").alias(_PATH))
+    values = [partition_value(position, key) for position, key in enumerate(definition.partition_keys)]
+    hidden = (F.col(name.lstrip("_")).alias(name) for name in (_PATH, _LOCATION, _VALS))
+    return partition_files(mirror, db, tbl).select(*hidden, *values)
+
+
 def read_table(
     mirror: Mirror, db: str, tbl: str, where: Column | str | None = None, options: ReadOptions | None = None
 ) -> DataFrame:
@@ -66,50 +79,60 @@ def read_table(
 
     Args:
         where: A condition on the partition columns. Files of other partitions are never opened. A filter on
-            the result gives the same rows, but reads every file: partitions lie at arbitrary paths, which
-            Spark can't prune.
+            the result gives the same rows, but reads every file; :func:`~.sql.query_mirror` finds the condition itself.
         options: By default those that follow from the mirror's settings.
     """
-    spark = mirror.version.store.spark
-    options = options or ReadOptions(column_casing=mirror.settings.column_casing)
     definition = table_definition(mirror, db, tbl)
+    files = visible_files(mirror, db, tbl, definition)
+    options = options or ReadOptions(column_casing=mirror.settings.column_casing)
+    return read_files(files if where is None else files.where(where), definition, options)
 
-    if definition.partition_keys:
-        files = partition_files(mirror, db, tbl)
-    else:
-        files = of_table(mirror.files, db, tbl).select("path").distinct()
-    values = [partition_value(position, key) for position, key in enumerate(definition.partition_keys)]
-    files = files.select(F.col("path").alias(SOURCE_FILE), *values)
-    files = materialize(files if where is None else files.where(where))
-    n_files = files.count()
-
-    rows = scan_files(spark, definition, _reader_paths(files, n_files, definition.location), options)
-    rows = rows.withColumn(SOURCE_FILE, _unescaped(F.col(SOURCE_FILE)))
-    files = files.withColumn(SOURCE_FILE, _as_hadoop_spells(F.col(SOURCE_FILE), Folder(spark, "/").url(".")))
-    if n_files <= MAX_BROADCAST_FILES:
-        return rows.join(F.broadcast(files), SOURCE_FILE).drop(SOURCE_FILE)
-    return skew_join(rows, files, [SOURCE_FILE]).drop(SOURCE_FILE)
-
-
-def _reader_paths(files: DataFrame, n_files: int, location: str) -> list[str]:
-    """The narrowest list of paths that covers ``files`` and isn't too long. The join removes any surplus."""
-    paths = files.select(F.col(SOURCE_FILE).alias("path"))
-    if n_files <= MAX_READER_PATHS:
-        return sorted({row.path for row in paths.collect()})
-    base = location.rstrip("/")
-    parent = directory("path")
-    for cover in (parent, F.when(F.col("path").startswith(base + "/"), base).otherwise(parent)):
-        covering = paths.select(cover).distinct().take(MAX_READER_PATHS + 1)
-        if len(covering) <= MAX_READER_PATHS:
-            return sorted(row[0] for row in covering)
-    raise ValueError(f"registered files lie in over {MAX_READER_PATHS} directories outside {location}")
-
-
-def _unescaped(url: Column) -> Column:
+
+def read_files(files: DataFrame, definition: TableDefinition, options: ReadOptions) -> DataFrame:
+    """Read exactly these :func:`visible_files`, however many they are. No data row is shuffled to meet its partition.
+
+    Spark plans every file scan from a list of the files that it will read, so their paths are handed to it.
+    """
+    spark = files.sparkSession
+    if not definition.partition_keys:
+        paths = {path for (path,) in files.select(_PATH).toLocalIterator(prefetchPartitions=True)}
+        return scan_files(spark, definition, sorted(paths), options).drop(SOURCE_FILE)
+
+    files = materialize(files.withColumn(_FOLDER, folder(as_readers_spell(spark, F.col(_PATH)))))
+    folders = _folders_by_scan(files)
+    scans = defaultdict(set)
+    assigned = skew_join(files, folders.select(_FOLDER, _LOCATION, _SCAN).distinct(), [_FOLDER, _LOCATION])
+    for scan, path in assigned.select(_SCAN, _PATH).toLocalIterator(prefetchPartitions=True):
+        scans[scan].add(path)
+
+    def read(scan: int) -> DataFrame:
+        rows = scan_files(spark, definition, sorted(scans[scan]), options).withColumn(_FOLDER, folder(source_path()))
+        values = folders.where(F.col(_SCAN) == scan).drop(_SCAN, _LOCATION, _VALS)
+        return rows.join(F.broadcast(values), _FOLDER).drop(_FOLDER, SOURCE_FILE)
+
+    return reduce(DataFrame.union, map(read, sorted(scans) or [0]))
+
+
+def _folders_by_scan(files: DataFrame) -> DataFrame:
+    """The folders of ``files`` with their partitions, dealt out to as many scans as keep each broadcast small.
+
+    In the rare folder whose files were registered by different locations, those go to different scans too.
+    """
+    folders = files.drop(_PATH).distinct()
+    n_bytes = F.sum(F.octet_length(_FOLDER) + F.octet_length(F.array_join(_VALS, "")) + 16 * (F.size(_VALS) + 2))
+    n_parts = folders.agg(F.ceil(n_bytes / BROADCAST_BYTES)).first()[0] or 1
+    turn = F.dense_rank().over(Window.partitionBy(_FOLDER).orderBy(_LOCATION)) - 1
+    return folders.withColumn(_SCAN, turn * n_parts + F.pmod(F.xxhash64(_FOLDER), F.lit(n_parts)))
+
+
+def source_path() -> Column:
+    """The file that a row was read from, spelled as by :func:`as_readers_spell`."""
+    url = F.col(SOURCE_FILE)
     return F.when(url.contains("%"), F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))).otherwise(url)
 
 
-def _as_hadoop_spells(path: Column, default_root: str) -> Column:
+def as_readers_spell(spark: SparkSession, path: Column) -> Column:
     """A path with the default file system filled in, and without empty segments or an empty authority."""
-    qualified = F.when(path.startswith("/"), F.concat(F.lit(default_root.rstrip("/")), path)).otherwise(path)
+    default_root = F.lit(Folder(spark, "/").url(".").rstrip("/"))
+    qualified = F.when(path.startswith("/"), F.concat(default_root, path)).otherwise(path)
     return F.regexp_replace(F.regexp_replace(qualified, ":///", ":/"), "(?<!:)/{2,}", "/")

@@ -1,18 +1,17 @@
 """Typed rows from the files of an external table, in any of its six formats.
 
 The catalog declares the schema. Text binds to columns by field number, everything else by case-sensitive
-name, and what a file lacks is null. Delimited text, JSON and XML are read record by record, so files of any
-size split across tasks, and a malformed record never affects its neighbours. The exception is CSV whose
-records may span lines; see :class:`~lakemirror.sources.definition.ReadOptions`.
+name, and what a file lacks is null. Delimited text, JSON and XML are first cut into records and then parsed record
+by record, so files of any size split across tasks, and a malformed record doesn't affect its neighbours.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,16 +21,13 @@ from lakemirror.functions import delimited, json_records, xml_records
 from lakemirror.functions.definitions import DEFAULT_FIELD_DELIMITER
 from lakemirror.functions.types import convert, is_nested
 from lakemirror.operators.records import json_objects, with_parsed
+from lakemirror.sources import framing
 from lakemirror.sources.arrivals import FILES_PER_BATCH, file_stream
 from lakemirror.sources.definition import ROW_TAG_PROPERTY, Field, ReadOptions, TableDefinition
+from lakemirror.sources.framing import SOURCE_FILE
+from lakemirror.sources.layouts import SPARK_FORMATS, stored_schemas
 from lakemirror.storage.filesystem import literal_glob
 
-# Avro's short name is registered by an optional package; the class itself ships with Spark.
-SPARK_FORMATS = {"AVRO": "org.apache.spark.sql.avro.AvroFileFormat", "ORC": "orc", "PARQUET": "parquet"}
-
-# The column of :func:`scan_files` that says which file a row is from, as an escaped URL.
-SOURCE_FILE = "_source_file"
-
 _TEXT = T.StringType()
 
 
@@ -45,7 +41,7 @@ class _Records(NamedTuple):
 
 def scan_table(spark: SparkSession, definition: TableDefinition, options: ReadOptions = ReadOptions()) -> DataFrame:
     """The data columns of all files under a table's location, registered or not."""
-    return _scan(spark, spark.read, literal_glob(definition.location), definition, options)
+    return _scan(spark, spark.read, [literal_glob(definition.location)], definition, options)
 
 
 def stream_table(
@@ -54,9 +50,13 @@ def stream_table(
     options: ReadOptions = ReadOptions(),
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Like :func:`scan_table`, as a stream that takes up each file once, when it arrives."""
+    """Like :func:`scan_table`, as a stream that takes up each file once, when it arrives.
+
+    A stream has one reader schema, so typed files must agree on how they store the declared columns. A file whose
+    records may span lines is framed as a whole, by one task.
+    """
     reader = file_stream(spark, files_per_batch)
-    return _scan(spark, reader, literal_glob(definition.location), definition, options)
+    return _scan(spark, reader, [literal_glob(definition.location)], definition, options)
 
 
 def scan_files(
@@ -76,26 +76,51 @@ def bind_records(
 def _scan(
     spark: SparkSession,
     reader: DataFrameReader | DataStreamReader,
-    globs: str | list[str],
+    globs: list[str],
     definition: TableDefinition,
     options: ReadOptions,
     name_files: bool = False,
 ) -> DataFrame:
-    def load(source: str, schema: T.StructType | str, **settings: object) -> DataFrame:
+    is_stream = isinstance(reader, DataStreamReader)
+
+    def load(source: str, schema: T.StructType | str, paths: list[str], **settings: object) -> DataFrame:
         chosen = {name: value for name, value in settings.items() if value is not None}
-        rows = reader.format(source).schema(schema).options(recursiveFileLookup=True, **chosen).load(globs)
+        configured = reader.format(source).schema(schema).options(recursiveFileLookup=True, **chosen)
+        rows = configured.load(paths[0] if is_stream else paths)
         return rows.withColumn(SOURCE_FILE, rows.metadataColumn("_metadata")["file_path"]) if name_files else rows
 
     if definition.file_format in SPARK_FORMATS:
+        groups = _files_by_reader_schema(spark, globs, definition, options)
+        if is_stream and len(groups) > 1:
+            raise ValueError(f"the files at {definition.location} store their columns in different ways")
         source = SPARK_FORMATS[definition.file_format]
-        schema = _reader_schema(_sample_schema(spark, source, globs), definition, options)
-        records = _typed_file(load(source, schema), schema, options)
-    elif definition.may_span_lines and not options.single_line:
-        records = _multiline_csv(load, definition)
+        parts = [_typed_file(load(source, schema, paths), schema, options) for schema, paths in groups.items()]
     else:
-        lines = load("text", "body string", lineSep=definition.text_option("record_delimiter"))
-        records = _RECORD_PARSERS[definition.file_format](lines, definition, options)
-    return _typed(records, definition, options, [SOURCE_FILE] if name_files else [])
+        delimiter = definition.text_option("record_delimiter")
+        if options.single_line or not definition.may_span_lines:
+            bodies = load("text", "body string", globs, lineSep=delimiter)
+        else:
+            line_end = delimiter if definition.file_format == "CSV" and delimiter else "\n"
+            texts = load("text", "body string", globs, lineSep=line_end, wholetext=is_stream)
+            bodies = _framed(texts, definition, line_end)
+        parts = [_RECORD_PARSERS[definition.file_format](bodies, definition, options)]
+    keep = [SOURCE_FILE] if name_files else []
+    return reduce(DataFrame.union, (_typed(records, definition, options, keep) for records in parts))
+
+
+def _framed(texts: DataFrame, definition: TableDefinition, line_end: str) -> DataFrame:
+    """The records in ``texts``, which are whole files in a stream and otherwise lines."""
+    body = F.col("body")
+    if definition.file_format == "XML":
+        if texts.isStreaming:
+            return texts.withColumn("body", F.explode(xml_records.split_records(body, _row_tag(definition))))
+        return framing.xml_elements(framing.placed_lines(texts), _row_tag(definition))
+    if texts.isStreaming:
+        records = texts.withColumn("body", F.explode(delimited.split_records(body, _dialect(definition), line_end)))
+    else:
+        records = framing.quoted_records(framing.placed_lines(texts), _dialect(definition), line_end)
+    is_declared = definition.text_option("record_delimiter")
+    return records if is_declared else records.withColumn("body", delimited.without_carriage_return(body))
 
 
 def _typed(records: _Records, definition: TableDefinition, options: ReadOptions, keep: Sequence[str]) -> DataFrame:
@@ -112,17 +137,27 @@ def _typed(records: _Records, definition: TableDefinition, options: ReadOptions,
     return records.rows.select(*keep, *(value.alias(name) for value, name in zip(values, definition.column_names)))
 
 
-def _text_marks(definition: TableDefinition) -> tuple[str, str | None, str | None]:
-    separator = definition.text_option("field_delimiter") or DEFAULT_FIELD_DELIMITER
-    return separator, definition.text_option("escape_char"), definition.text_option("quote_char")
+def _unless_malformed(parsed: Column, options: ReadOptions) -> Column:
+    complaint = F.concat(F.lit("malformed record: "), F.left("body", F.lit(200)))
+    return F.coalesce(parsed, F.when(F.col("body") != "", F.raise_error(complaint))) if options.strict else parsed
 
 
-def _delimited(records: DataFrame, definition: TableDefinition, options: ReadOptions) -> _Records:
-    marks = separator, escape, quote = _text_marks(definition)
+def _dialect(definition: TableDefinition) -> Column:
+    separator = definition.text_option("field_delimiter") or DEFAULT_FIELD_DELIMITER
+    marks = separator, escape, quote = separator, *map(definition.text_option, ("escape_char", "quote_char"))
     if (escape or quote) and (separator in (escape, quote) or any(mark and len(mark) > 1 for mark in marks)):
         raise ValueError(f"separator, escape and quote must be distinct single characters, not {marks}")
-    dialect = delimited.dialect(*(F.lit(mark).cast(_TEXT) for mark in marks), escape_in_quotes_only=bool(quote))
-    rows = with_parsed(records.where("body != ''"), "_fields", delimited.raw_fields(F.col("body"), dialect))
+    return delimited.dialect(*(F.lit(mark).cast(_TEXT) for mark in marks), escape_in_quotes_only=bool(quote))
+
+
+def _row_tag(definition: TableDefinition) -> Column:
+    return F.lit(definition.props.get(ROW_TAG_PROPERTY)).cast(_TEXT)
+
+
+def _delimited(records: DataFrame, definition: TableDefinition, options: ReadOptions) -> _Records:
+    dialect = _dialect(definition)
+    fields = _unless_malformed(delimited.raw_fields(F.col("body"), dialect), options)
+    rows = with_parsed(records.where("body != ''"), "_fields", fields)
 
     def lookup(col: Field, wanted: T.DataType) -> tuple[Column, T.DataType]:
         return delimited.field_text(F.get("_fields", (col.src_pos or 0) - 1), dialect), _TEXT
@@ -133,28 +168,6 @@ def _delimited(records: DataFrame, definition: TableDefinition, options: ReadOpt
     return _Records(rows, lookup, lambda: F.to_variant_object(F.map_from_entries(F.transform("_fields", entry))))
 
 
-def _multiline_csv(load: Callable[..., DataFrame], definition: TableDefinition) -> _Records:
-    if not definition.cols:
-        raise ValueError("a quoted table without columns can only be read with single_line=True")
-    separator, escape, quote = _text_marks(definition)
-    positions = range(1, max(col.src_pos or 1 for col in definition.cols) + 1)
-    rows = load(
-        "csv",
-        ", ".join(f"c{position} string" for position in positions),
-        multiLine=True,
-        sep=separator,
-        quote=quote or "",
-        escape=escape or quote,
-        lineSep=definition.text_option("record_delimiter"),
-    )
-
-    def lookup(col: Field, wanted: T.DataType) -> tuple[Column, T.DataType]:
-        text = F.col(f"c{col.src_pos}") if col.src_pos in positions else F.lit(None).cast(_TEXT)
-        return F.nullif(text, F.lit("")), _TEXT
-
-    return _Records(rows, lookup, lambda: F.lit(None))
-
-
 def _json(records: DataFrame, definition: TableDefinition, options: ReadOptions) -> _Records:
     members = F.col("members")
 
@@ -166,15 +179,14 @@ def _json(records: DataFrame, definition: TableDefinition, options: ReadOptions)
             read = json_records.json_at
         return read(members, json_records.index_of(members, F.lit(options.record_key(col)))), _TEXT
 
-    return _Records(json_objects(records), lookup, lambda: F.try_parse_json("body"))
+    rows = json_objects(records, lambda parsed: _unless_malformed(parsed, options))
+    return _Records(rows, lookup, lambda: F.try_parse_json("body"))
 
 
 def _xml(records: DataFrame, definition: TableDefinition, options: ReadOptions) -> _Records:
-    row_tag = definition.props.get(ROW_TAG_PROPERTY)
-    if not row_tag:
-        raise ValueError(f"an XML table needs the property {ROW_TAG_PROPERTY}")
-    parsed = with_parsed(records, "_parsed", xml_records.parse_record(F.col("body"), row_tag))
-    rows = with_parsed(parsed, "_children", xml_records.children(F.col("_parsed"), row_tag))
+    element = xml_records.parse_record(F.col("body"), _row_tag(definition))
+    parsed = with_parsed(records, "_parsed", _unless_malformed(element, options))
+    rows = with_parsed(parsed, "_children", _unless_malformed(xml_records.children(F.col("_parsed")), options))
 
     def lookup(col: Field, wanted: T.DataType) -> tuple[Column, T.DataType]:
         return xml_records.child_text(F.col("_children"), F.lit(options.record_key(col))), _TEXT
@@ -185,21 +197,17 @@ def _xml(records: DataFrame, definition: TableDefinition, options: ReadOptions)
 _RECORD_PARSERS = {"CSV": _delimited, "JSON": _json, "XML": _xml}
 
 
-def _sample_schema(spark: SparkSession, source: str, globs: str | list[str]) -> T.StructType:
-    """The schema that one of the files was written with; an empty one if there are no files."""
-    try:
-        first = globs if isinstance(globs, str) else globs[:1]
-        return spark.read.format(source).option("recursiveFileLookup", True).load(first).schema
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-    except Py4JJavaError as error:
-        if "No Avro files found" not in str(error.java_exception):
-            raise
-    return T.StructType()
+def _files_by_reader_schema(
+    spark: SparkSession, globs: list[str], definition: TableDefinition, options: ReadOptions
+) -> dict[T.StructType, list[str]]:
+    """Each schema that the reader must be asked for, with globs for the files that need it."""
+    groups = defaultdict(list)
+    for stored, paths in stored_schemas(spark, definition.file_format, globs) or [(T.StructType(), globs)]:
+        groups[_reader_schema(stored, definition, options)] += paths
+    return groups if len(groups) > 1 else dict.fromkeys(groups, globs)
 
 
-def _reader_schema(sample: T.StructType, definition: TableDefinition, options: ReadOptions) -> T.StructType:
+def _reader_schema(written: T.StructType, definition: TableDefinition, options: ReadOptions) -> T.StructType:
     """The declared columns, as the file reader is asked for them.
 
     Readers widen numbers but convert nothing else, so a column that is stored as another kind of type is
@@ -207,8 +215,8 @@ def _reader_schema(sample: T.StructType, definition: TableDefinition, options: R
     another case isn't asked for at all.
     """
     if not definition.cols:
-        return sample
-    stored = {field.name: field.dataType for field in sample}
+        return written
+    stored = {field.name: field.dataType for field in written}
     lower_names = {name.lower() for name in stored}
     requested = {}
     for col in definition.cols:
@@ -224,7 +232,8 @@ def _reads_as(stored: T.DataType, wanted: T.DataType) -> bool:
     """Whether all three readers can deliver one type as the other, matching struct fields by name."""
     if isinstance(stored, T.StructType) and isinstance(wanted, T.StructType):
         shared = set(stored.names) & set(wanted.names)
-        return all(_reads_as(stored[name].dataType, wanted[name].dataType) for name in shared)
+        in_other_case = {name.lower() for name in stored.names} & {n.lower() for n in set(wanted.names) - shared}
+        return not in_other_case and all(_reads_as(stored[name].dataType, wanted[name].dataType) for name in shared)
     if isinstance(stored, T.ArrayType) and isinstance(wanted, T.ArrayType):
         return _reads_as(stored.elementType, wanted.elementType)
     if isinstance(stored, T.MapType) and isinstance(wanted, T.MapType):

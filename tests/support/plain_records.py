@@ -95,9 +95,9 @@ def json_texts(body):
 
 
 def xml_texts(body, row_tag):
-    """Each child element's trimmed text; None if the record isn't one element of that name."""
+    """Each child element's trimmed text; None if the record isn't one element of that name, or of any if None."""
     try:
         root = ElementTree.fromstring(body)
     except ElementTree.ParseError:
         return None
-    return {child.tag: (child.text or "").strip(" \t\r\n") or None for child in root} if root.tag == row_tag else None
+    return {child.tag: (child.text or "").strip(" \t\r\n") or None for child in root} if row_tag in (root.tag, None) else None

@@ -4,9 +4,9 @@ from datetime import date
 from urllib.parse import unquote
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, ParseException
 
-from lakemirror import Mirror, Snapshot, Warehouse, list_storage, publish_tables, read_table, sync_catalog
+from lakemirror import Mirror, Snapshot, Warehouse, list_storage, publish_tables, query_mirror, read_table, sync_catalog
 from lakemirror.operators import maintenance
 from lakemirror.settings import STANDARD
 from lakemirror.sources import external
@@ -65,6 +65,10 @@ def synced(spark, tmp_path_factory):
     return lake
 
 
+def opened(rows):
+    return sorted(unquote(url).split("/table/")[1] for url in rows.inputFiles() if "/table/" in url)
+
+
 def test_only_registered_files_are_read_with_registered_values(synced):
     rows = synced.read()
     assert rows.dtypes == [("n", "int"), ("day", "date")]
@@ -74,23 +78,64 @@ def test_only_registered_files_are_read_with_registered_values(synced):
 def test_files_of_other_partitions_are_not_opened(synced):
     rows = synced.read("day > date '2025-01-01'")
     assert_rows(rows, [(3, SECOND)])
-    opened = [unquote(url).split("/table/")[1] for url in rows.inputFiles() if "/table/" in url]
-    assert opened == [f"{ODD_DIRECTORY}/f g"]
+    assert opened(rows) == [f"{ODD_DIRECTORY}/f g"]
 
 
 def test_a_filter_that_leaves_nothing(synced):
     assert synced.read("day is null").collect() == []
 
 
-@pytest.mark.parametrize("most_paths", [1, 2])
-def test_large_manifests_give_the_same_rows(spark, tmp_path, monkeypatch, most_paths):
-    monkeypatch.setattr(external, "MAX_READER_PATHS", most_paths)
-    monkeypatch.setattr(external, "MAX_BROADCAST_FILES", 0)
+def test_values_that_outgrow_a_broadcast_go_to_several_scans(spark, tmp_path, monkeypatch, as_if_large):
+    monkeypatch.setattr(external, "BROADCAST_BYTES", 10)
     lake = Lake(spark, tmp_path, prefix="file://")
     lake.write(**{"a/f": 1, "a/g": 2, "a/b/f": 3, "unregistered/f": 9})
     lake.sync(("a", FIRST), ("a/b", SECOND))
     lake.write(**{"a/late": 8})
-    assert_rows(lake.read(), [(1, FIRST), (2, FIRST), (3, SECOND)])
+    rows = lake.read()
+    assert_rows(rows, [(1, FIRST), (2, FIRST), (3, SECOND)])
+    assert opened(rows) == ["a/b/f", "a/f", "a/g"]
+    assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_table_of_very_many_folders_is_read_like_a_small_one(spark, tmp_path, configure):
+    configure({"spark.sql.files.openCostInBytes": "1k"})
+    lake, n_folders = Lake(spark, tmp_path), 10_050
+    lake.write(**{f"p{n}/f": n for n in range(n_folders)}, **{"other/f": -1, "unregistered/f": -2})
+    lake.sync(*((f"p{n}", date.fromordinal(FIRST.toordinal() + n)) for n in range(n_folders)), ("other", "1999-01-01"))
+    rows = lake.read("day > date '2000-01-01'")
+    assert opened(rows) == sorted(f"p{n}/f" for n in range(n_folders))
+    assert rows.where(f"date_add(date '{FIRST}', n) = day").count() == n_folders
+    (tmp_path / "table" / "p77" / "f").unlink()
+    with pytest.raises(AnalysisException, match="p77"):
+        lake.read()
+
+
+def test_a_filter_in_sql_decides_which_files_are_opened(spark, synced):
+    rows = query_mirror(synced.mirror(), "select n from `sales.t1` t where dayofmonth(t.day) = 2 and n > 0;")
+    assert_rows(rows, [(3,)])
+    assert opened(rows) == [f"{ODD_DIRECTORY}/f g"]
+    assert not [view for view in spark.catalog.listTables() if "t1" in view.name]
+
+
+@pytest.mark.parametrize(
+    ("statement", "expected"),
+    [
+        ("select a.n + b.n from `sales.t1` a join `sales.t1` b on a.day = '2025-01-01' and b.day = '2025-01-02'", [4, 5]),
+        ("select n from `sales.t1` where day = '2025-01-02' or n = 1", [1, 3]),
+        ("select n from `sales.t1` where day = '2025-01-01' and n + 1 = (select max(n) from `sales.t1`)", [2]),
+        ("select n from `sales.t1` where day = (select max(day) from `sales.t1` where n < 3)", [1, 2]),
+        ("select count(*) from `sales.t1` where false", [0]),
+    ],
+)
+def test_every_use_of_a_table_in_sql_gets_its_files(synced, statement, expected):
+    assert_rows(query_mirror(synced.mirror(), statement), [(value,) for value in expected])
+
+
+def test_sql_takes_only_queries_on_known_tables(synced):
+    with pytest.raises(LookupError, match="sales.t2"):
+        query_mirror(synced.mirror(), "select * from `sales.t1` union select * from `sales.t2`")
+    with pytest.raises(ParseException):
+        query_mirror(synced.mirror(), "create table copied as select * from `sales.t1`")
 
 
 def test_a_touch_publishes_late_files_without_doubling_nested_ones(spark, tmp_path):
