@@ -20,7 +20,6 @@ from lakemirror.reports.contents import with_content_totals
 from lakemirror.schemas import LOCATION_KEY, PARTITION_KEY, TABLE_KEY
 from lakemirror.settings import Settings
 from lakemirror.sources.export import Export
-from lakemirror.storage.scratch import materialize
 
 
 def _open(spark: SparkSession, data_dir: str, out_dir: str | None, settings: Settings) -> tuple[Export, Mirror]:
@@ -32,10 +31,10 @@ def _pending(export: Export, mirror: Mirror, *kinds: str) -> DataFrame:
     return maintenance.pending(mirror, export["catalog_events"], export.warehouse(mirror.settings), *kinds)
 
 
-def _marked_if_in(rows: DataFrame, earlier: DataFrame, keys: list[str]) -> DataFrame:
-    """Add ``existed``: whether ``earlier`` has a row with the same keys."""
-    known = earlier.select(*keys).distinct().withColumn("existed", F.lit(True))
-    return skew_join(rows, known, keys, "left").fillna({"existed": False})
+def _marked_if_in(rows: DataFrame, others: DataFrame, keys: list[str], mark: str = "existed") -> DataFrame:
+    """Add the column ``mark``: whether ``others`` has a row with the same keys."""
+    known = others.select(*keys).distinct().withColumn(mark, F.lit(True))
+    return skew_join(rows, known, keys, "left").fillna({mark: False})
 
 
 def ensure_tables(
@@ -80,7 +79,7 @@ def drop_tables(
 ) -> DataFrame:
     """Remove the tables that the source has dropped, and list what went with each."""
     export, before = _open(spark, data_dir, out_dir, settings)
-    dropped = materialize(maintenance.final_drops(_pending(export, before, *log.RESETTING_KINDS)))
+    dropped = maintenance.final_drops(_pending(export, before, *log.RESETTING_KINDS))
     maintenance.drop_tables(before, dropped).publish()
     earlier = before.tables.selectExpr(*TABLE_KEY, "true existed", "nvl2(shared_root, null, root_name) dropped_root")
     return with_content_totals(dropped.join(earlier, TABLE_KEY, "left"), before).selectExpr(
@@ -109,9 +108,11 @@ def add_partitions(
 ) -> DataFrame:
     """Register the pending partition additions, and list all as ``inserted``, ``updated`` or ``kept``."""
     export, before = _open(spark, data_dir, out_dir, settings)
-    after = maintenance.register_partitions(before, _pending(export, before, log.ADD_PARTITION)).publish()
-    outcome = F.when(~F.col("existed"), "inserted").when(F.isnotnull("seq"), "updated").otherwise("kept")
+    additions = _pending(export, before, log.ADD_PARTITION)
+    after = maintenance.register_partitions(before, additions).publish()
+    outcome = F.when(~F.col("existed"), "inserted").when(F.col("is_added"), "updated").otherwise("kept")
     partitions = _marked_if_in(after.partitions, before.partitions, PARTITION_KEY)
+    partitions = _marked_if_in(partitions, additions, ["seq"], "is_added")
     return partitions.select(*TABLE_KEY, spec(), "rel_location", outcome.alias("outcome"))
 
 

@@ -82,13 +82,18 @@ select db, tbl, {t.joined("vals", "/")} spec, rel_location, outcome from (
 
 TOUCH_PARTITIONS = f"""
 with touched as (
-    select db, tbl, old_partition.location, {t.relative("new_def.location", "old_partition.location")} rel_location
+    select db, tbl, seq, old_partition.location, {t.relative("new_def.location", "old_partition.location")} rel_location
     from {t.PENDING_EVENTS}
     where kind = 'alter_partition' and {t.supported("new_def")} and {t.valid("old_partition", "new_def")}
-    qualify seq = max(seq) over (partition by db, tbl, rel_location))
+    qualify seq = max(seq) over (partition by db, tbl, rel_location)),
+claims as (
+    select db, tbl, rel_location, seq, f.* from touched join {t.DATA_FILES} f on {t.under("location", "path")}
+    union all by name from {t.MIRROR_FILES} anti join touched using (db, tbl, rel_location))
 select db, tbl, rel_location, path, size, modified,
-    not exists (from mirror_files m where m.db = x.db and m.tbl = x.tbl and m.path = f.path) is_new
-from touched x join {t.DATA_FILES} f on {t.under("location", "path")}
+    not exists (from mirror_files m where m.db = x.db and m.tbl = x.tbl and m.path = x.path) is_new
+from claims x
+qualify seq is not null
+    and row_number() over (partition by db, tbl, path order by length(rel_location) desc, seq desc) = 1
 """
 
 DROP_PARTITIONS = f"""

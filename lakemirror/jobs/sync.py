@@ -56,14 +56,18 @@ def sync_catalog(
 
 
 def repair_drifted_tables(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = STANDARD
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = STANDARD,
+    as_of_seq: int | None = None,
 ) -> DataFrame:
     """Register afresh the tables that are defined wrongly in the mirror, and list their new contents.
 
     Neither a sync nor replication follows a table that has moved, or whose format, types or keys changed.
     """
     export = Export(spark, data_dir)
-    mirror, source = export.mirror(output_folder(spark, out_dir, "mirror"), settings), export.snapshot()
+    mirror, source = export.mirror(output_folder(spark, out_dir, "mirror"), settings), export.snapshot(as_of_seq)
     drifted = materialize(wrongly_defined(source.tables, mirror.tables))
     source = replace(source, tables=drifted, partitions=source.partitions.where("size(vals) > 0"))
     warehouse = export.warehouse(settings)

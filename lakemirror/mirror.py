@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from lakemirror import schemas
 from lakemirror.functions.definitions import file_format, own_definition
 from lakemirror.functions.locations import warehouse_url
-from lakemirror.operators.placement import own_root_name
+from lakemirror.operators import deferred
+from lakemirror.operators.placement import Warehouse, own_root_name, route_namespaces
 from lakemirror.settings import STANDARD, Settings
 from lakemirror.storage.store import BUCKET_BYTES, Store, Version
 
@@ -22,8 +23,18 @@ MIRROR_SCHEMAS = {
     "files": schemas.MIRROR_FILES,
     "quarantine": schemas.REJECTIONS,
     "audit": schemas.REJECTIONS,
+    "baseline": schemas.BASELINE,
+    "marks": schemas.MARKS,
+    "pending_marks": schemas.MARKS,
+    "pending_listings": schemas.LISTINGS,
 }
 
+# What is stored per table, and so in hash buckets of tables.
+DEFINITION_TABLES = ["tables", "roots", "progress", "origins", "column_changes"]
+
+_PENDING = ("pending_marks", "pending_listings")
+_CONTENTS = ("partitions", "files", "marks")
+
 
 def own_roots(tables: DataFrame) -> DataFrame:
     """The roots that come and go with their table. A shared root is never among them."""
@@ -54,17 +65,48 @@ class Mirror:
         """The newest published version of this mirror."""
         return Mirror(self.version.store.latest(), self.settings)
 
-    def adopt(self, exported: Mapping[str, str]) -> Mirror:
-        """Start a new mirror from exported tables, given by name and path. One that is in use stays."""
-        return Mirror(self.version.link(exported).commit(), self.settings) if exported and self.is_new else self
+    def adopt(self, exported: Mapping[str, str], warehouse: Warehouse) -> Mirror:
+        """Start a new mirror from exported tables, given by name and path. One that is in use stays.
+
+        Partitions and files are read in place. Tables are stored anew, with their namespace, format and root.
+        """
+        if not (exported and self.is_new):
+            return self
+        version = self.version.link(exported)
+        tables = version.read("tables")
+        routed = route_namespaces(tables.withColumnRenamed("target_namespace", "known_namespace"), warehouse)
+        derived = {
+            "target_namespace": F.coalesce("known_namespace", "target_namespace"),
+            "file_format": file_format(own_definition()),
+            "root_name": F.coalesce("root_name", "shared_root", own_root_name(self.settings)),
+        }
+        return Mirror(version.commit({"tables": routed.withColumns(derived).select(tables.columns)}), self.settings)
 
     def changed(self, **tables: DataFrame) -> Mirror:
         """This mirror with other rows in the named tables."""
         return Mirror(self.version, self.settings, {**self.changes, **tables})
 
+    def folded(self) -> Mirror:
+        """This mirror with its deferred changes as ordinary ones, so that publishing it stores their outcome."""
+        if not self.version.has("pending_marks"):
+            return self
+        contents = {"partitions": self.partitions, "marks": self._marks().drop("is_old")}
+        if self.version.has("files") or self.version.has("pending_listings"):
+            contents["files"] = self.files
+        return Mirror(self.version.emptied(*_PENDING), self.settings, {**self.changes, **contents})
+
+    @property
+    def is_worth_folding(self) -> bool:
+        """Whether enough is deferred that rewriting the contents costs only a few times what deferring it did."""
+        least = max(self.version.size(*_CONTENTS), self.version.store.bucket_bytes) / 4
+        return self.version.size(*_PENDING) > least
+
     def publish(self) -> Mirror:
         """Store the changes as one new version, and return that."""
-        staged = self.version.stage(self.changes)
+        # Changed contents were worked out from the current ones, so what was deferred must not apply again.
+        mirror = self.folded() if self.changes.keys() & set(_CONTENTS) else self
+        version = mirror.version if mirror.version.scope.tables else mirror.version.bucketed(schemas.TABLE_KEY, DEFINITION_TABLES)
+        staged = version.stage(mirror.changes)
         roots = {"roots": own_roots(staged.read("tables"))} if "tables" in self.changes else {}
         return Mirror(staged.commit(roots), self.settings)
 
@@ -75,15 +117,7 @@ class Mirror:
     @property
     def tables(self) -> DataFrame:
         """One row per table: its definition, the field that each column reads, and its place."""
-        tables = self._read("tables")
-        if not self._is_foreign("tables"):
-            return tables
-        return tables.withColumns(
-            {
-                "file_format": file_format(own_definition()),
-                "root_name": F.coalesce("root_name", "shared_root", own_root_name(self.settings)),
-            }
-        )
+        return self._read("tables")
 
     @property
     def roots(self) -> DataFrame:
@@ -93,18 +127,29 @@ class Mirror:
     @property
     def partitions(self) -> DataFrame:
         """One row per registered partition. ``seq`` or ``partition_id`` says which event or export row it is from."""
-        return self._read_distinct("partitions")
+        stored = self._read_distinct("partitions")
+        return deferred.current_partitions(stored, self._marks()) if self._is_deferred("partitions") else stored
 
     @property
     def files(self) -> DataFrame:
         """The manifest: the files that queries see, each with the partition location that registered it."""
-        return self._read_distinct("files")
+        stored = self._read_distinct("files")
+        if not self._is_deferred("files"):
+            return stored
+        partitions = Mirror(self.version, self.settings).partitions
+        return deferred.current_files(stored, self.version.read("pending_listings"), self._marks(), partitions)
 
     @property
     def quarantine(self) -> DataFrame:
         """What the last batch job refused."""
         return self._read("quarantine")
 
+    @property
+    def baseline(self) -> DataFrame:
+        """Each table's last event that replication needn't apply. Until that has begun, it is the last one seen."""
+        is_stored = self.version.has("baseline") or "baseline" in self.changes
+        return self._read("baseline") if is_stored else self.tables.select(*schemas.TABLE_KEY, "last_seq")
+
     @property
     def audit(self) -> DataFrame:
         """Every event and partition that replication has skipped."""
@@ -114,8 +159,12 @@ class Mirror:
         return self.changes[table] if table in self.changes else self.version.read(table)
 
     def _read_distinct(self, table: str) -> DataFrame:
-        return self._read(table).distinct() if self._is_foreign(table) else self._read(table)
+        """Adopted data may repeat rows."""
+        is_adopted = table not in self.changes and self.version.is_linked(table)
+        return self._read(table).distinct() if is_adopted else self._read(table)
+
+    def _is_deferred(self, table: str) -> bool:
+        return table not in self.changes and self.version.has("pending_marks")
 
-    def _is_foreign(self, table: str) -> bool:
-        """Adopted data may repeat rows, and lacks the columns that this library derives."""
-        return table not in self.changes and self.version.is_linked(table)
+    def _marks(self) -> DataFrame:
+        return deferred.merged_marks(self.version.read("marks"), self.version.read("pending_marks"))

@@ -21,7 +21,7 @@ from lakemirror.operators.admission import (
 )
 from lakemirror.operators.columns import evolve_columns
 from lakemirror.operators.keyed import extremes, greatest_per, upsert, without
-from lakemirror.operators.manifest import partition_places, relist, table_places
+from lakemirror.operators.manifest import partition_places, relist_partitions, relist_tables, table_places
 from lakemirror.operators.placement import Warehouse
 from lakemirror.schemas import LOCATION_KEY, PARTITION_KEY, TABLE_KEY
 from lakemirror.storage.scratch import materialize
@@ -29,7 +29,9 @@ from lakemirror.storage.scratch import materialize
 
 def pending(mirror: Mirror, events: DataFrame, warehouse: Warehouse, *kinds: str) -> DataFrame:
     """The vetted events of these kinds that succeeded in the source and that the mirror hasn't seen."""
-    return vet_events(after_last_seen(events.where(log.committed(*kinds)), mirror.tables), warehouse)
+    vetted = vet_events(after_last_seen(events.where(log.committed(*kinds)), mirror.tables), warehouse)
+    # Every operator makes several tables of them, so they are vetted only once.
+    return materialize(vetted.drop("event_time", "received_at", "new_def", "old_def", "partition_list", "old_partition"))
 
 
 def _with_missing_tables(mirror: Mirror, vetted: DataFrame, order: str, last_seq: int | None = None) -> Mirror:
@@ -56,7 +58,16 @@ def ensure_tables(mirror: Mirror, tables: DataFrame, as_of_seq: int | None = Non
 
     ``as_of_seq`` is the last event that the catalog reflects. It becomes the new tables' ``last_seq``.
     """
-    return _with_missing_tables(mirror, tables, "table_id", as_of_seq).changed(quarantine=rejections(tables))
+    ensured = _with_missing_tables(mirror, tables, "table_id", as_of_seq).changed(quarantine=rejections(tables))
+    return _reflecting(ensured, without(accepted(tables), mirror.tables, TABLE_KEY, unique=True), as_of_seq)
+
+
+def _reflecting(mirror: Mirror, tables: DataFrame, as_of_seq: int | None) -> Mirror:
+    """Tell a replication that has begun already that ``tables`` need no event up to ``as_of_seq``, however late."""
+    if as_of_seq is None or not mirror.version.has("baseline"):
+        return mirror
+    raised = tables.select(*TABLE_KEY, F.lit(as_of_seq).cast("bigint").alias("last_seq"))
+    return mirror.changed(baseline=greatest_per(mirror.baseline.unionByName(raised), TABLE_KEY, "last_seq"))
 
 
 def replace_tables(mirror: Mirror, creations: DataFrame) -> Mirror:
@@ -87,7 +98,7 @@ def apply_column_changes(mirror: Mirror, alterations: DataFrame) -> Mirror:
     """
     in_place = alterations.where("old_db = db and old_tbl = tbl").where(log.in_scope(mirror.settings))
     changes = in_place.where("size(dropped) + size(added) > 0").select(*TABLE_KEY, "seq", "dropped", "added")
-    return mirror.changed(tables=evolve_columns(mirror.tables, materialize(changes)))
+    return mirror.changed(tables=evolve_columns(mirror.tables, changes))
 
 
 def register_partitions(mirror: Mirror, events: DataFrame, listing: DataFrame | None = None) -> Mirror:
@@ -96,7 +107,7 @@ def register_partitions(mirror: Mirror, events: DataFrame, listing: DataFrame |
     The last one with given values replaces all that the mirror has with those values. With a storage
     ``listing``, each registered location also gets the files that lie under it now.
     """
-    partitions = materialize(listed_partitions(events))
+    partitions = listed_partitions(events)
     winners = greatest_per(accepted(partitions), PARTITION_KEY, "seq", "pos", "rel_location").drop("pos")
     mirror = _with_missing_tables(mirror, events, "seq").changed(
         partitions=upsert(mirror.partitions, winners, PARTITION_KEY), quarantine=_quarantined(events, partitions)
@@ -104,7 +115,7 @@ def register_partitions(mirror: Mirror, events: DataFrame, listing: DataFrame |
     if listing is None:
         return mirror
     places = materialize(partition_places(accepted(partitions)))
-    return mirror.changed(files=relist(mirror.files, listing, places))
+    return mirror.changed(files=relist_partitions(mirror.files, listing, places))
 
 
 def drop_partitions(mirror: Mirror, events: DataFrame) -> Mirror:
@@ -112,7 +123,7 @@ def drop_partitions(mirror: Mirror, events: DataFrame) -> Mirror:
 
     Values don't matter, and nested locations stay.
     """
-    partitions = materialize(listed_partitions(events))
+    partitions = listed_partitions(events)
     return mirror.changed(
         partitions=without(mirror.partitions, accepted(partitions), LOCATION_KEY),
         files=without(mirror.files, accepted(partitions), LOCATION_KEY),
@@ -122,4 +133,4 @@ def drop_partitions(mirror: Mirror, events: DataFrame) -> Mirror:
 
 def refresh_file_manifest(mirror: Mirror, listing: DataFrame) -> Mirror:
     """Register the current files of every table without partition keys, in place of its old ones."""
-    return mirror.changed(files=relist(mirror.files, listing, table_places(mirror.tables)))
+    return mirror.changed(files=relist_tables(mirror.files, listing, table_places(mirror.tables)))

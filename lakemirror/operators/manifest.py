@@ -5,17 +5,23 @@ Everything here works on a listing (path, size, modified). No file is opened.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.functions.locations import folder, is_data_file, trim_slashes
-from lakemirror.operators.keyed import extremes, greatest_per, skew_join, without
+from lakemirror.operators.keyed import extremes, greatest_per, skew_join, stacked, without
 from lakemirror.operators.prefixes import join_enclosing
 from lakemirror.schemas import LOCATION_KEY, TABLE_KEY
 from lakemirror.storage.scratch import materialize
 
 FILE_COLUMNS = [*LOCATION_KEY, "path", "size", "modified"]
 
+# With more ranges than this, a filter would cost more to plan than it saves.
+_MAX_RANGES = 32
+
 
 def current_objects(listing: DataFrame, *kept: str) -> DataFrame:
     """One row per path of merged listings, and per value of ``kept``: the last modified, then the largest."""
@@ -38,12 +44,16 @@ def folder_totals(listing: DataFrame) -> DataFrame:
     return _data_files(listing).groupBy(folder("path").alias("folder")).agg(*totals)
 
 
-def near(listing: DataFrame, tables: DataFrame) -> DataFrame:
-    """The range of a listing in which the files of ``tables`` lie. For few tables, little of it is read."""
-    place = trim_slashes("location")
+def near(listing: DataFrame, places: DataFrame) -> DataFrame:
+    """The few ranges of a listing in which all files under ``places`` lie, as a filter that reaches the scan.
+
+    Inventories are sorted by path, so little of one is read for few places.
+    """
+    groups = places.select("place").repartitionByRange(_MAX_RANGES, "place").groupBy(F.spark_partition_id())
     # The digit zero is the character that follows the slash.
-    first, beyond = (tables.agg(bound).scalar() for bound in (F.min(place), F.max(F.concat(place, F.lit("0")))))
-    return listing.where((F.col("path") > first) & (F.col("path") < beyond))
+    ranges = groups.agg(F.min("place"), F.max(F.concat("place", F.lit("0")))).collect()
+    within = [(F.col("path") > first) & (F.col("path") < beyond) for _, first, beyond in ranges]
+    return listing.where(reduce(or_, within, F.lit(False)))
 
 
 def folders_under(listing: DataFrame, places: DataFrame) -> DataFrame:
@@ -60,7 +70,7 @@ def table_places(tables: DataFrame) -> DataFrame:
 
 def partition_places(partitions: DataFrame) -> DataFrame:
     """Where the files of events' partitions lie. If their table has moved meanwhile, the last event counts."""
-    return extremes(partitions, LOCATION_KEY, F.max_by(trim_slashes("location"), "seq").alias("place"))
+    return extremes(partitions, LOCATION_KEY, F.max_by(trim_slashes("location"), "seq").alias("place"), F.max("seq").alias("seq"))
 
 
 def list_files(listing: DataFrame, places: DataFrame, innermost: bool = True) -> DataFrame:
@@ -80,11 +90,23 @@ def files_elsewhere(files: DataFrame, places: DataFrame) -> DataFrame:
     return without(kept, places.where("rel_location is null"), TABLE_KEY, unique=True)
 
 
-def relist(files: DataFrame, listing: DataFrame, places: DataFrame) -> DataFrame:
-    """Replace the registered files of each of ``places`` by all that are stored under it now."""
+def one_owner(files: DataFrame) -> DataFrame:
+    """One row per table and path: that of the longest ``rel_location``, then of the greatest ``seq``; nulls last."""
+    ranked = files.withColumn("length", F.length("rel_location"))
+    return greatest_per(ranked, [*TABLE_KEY, "path"], "length", "seq", "rel_location", "modified", "size").select(*FILE_COLUMNS)
+
+
+def relist_tables(files: DataFrame, listing: DataFrame, places: DataFrame) -> DataFrame:
+    """Replace the registered files of each of the :func:`table_places` by all that are stored under it now."""
     return files_elsewhere(files, places).unionByName(list_files(listing, places, innermost=False))
 
 
+def relist_partitions(files: DataFrame, listing: DataFrame, places: DataFrame) -> DataFrame:
+    """The same for :func:`partition_places`. These can overlap others, so each file is left with :func:`one_owner`."""
+    listed = _data_files_in(listing, folders_under(listing, places).select(*LOCATION_KEY, "seq", "folder"))
+    return one_owner(stacked(files_elsewhere(files, places), listed))
+
+
 def assign_files_to_partitions(partitions: DataFrame, listing: DataFrame) -> DataFrame:
     """Give each data file to the partition of each table that holds it most closely.
 

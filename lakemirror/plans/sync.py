@@ -15,7 +15,7 @@ from lakemirror.mirror import Mirror
 from lakemirror.operators.admission import accepted, rejections, vet_partitions, vet_tables
 from lakemirror.operators.keyed import greatest_per, stacked, without
 from lakemirror.operators.maintenance import drop_tables, ensure_tables
-from lakemirror.operators.manifest import files_elsewhere, list_files, near, table_places
+from lakemirror.operators.manifest import FILE_COLUMNS, files_elsewhere, list_files, near, table_places
 from lakemirror.operators.ordered import numbered
 from lakemirror.operators.placement import Warehouse
 from lakemirror.operators.stale import outside_directories, stale_directories, uncovered_directories, with_directory
@@ -54,11 +54,14 @@ def plan_sync(files: DataFrame, tables: DataFrame, partitions: DataFrame, wareho
 
     The export must be at least as new as the files, or partitions added in between would count as stale.
     """
-    vetted = materialize(vet_tables(tables, warehouse))
-    keyed = accepted(vetted).where(_HAS_KEYS)
-    vetted_partitions = materialize(vet_partitions(partitions, keyed))
+    tables, partitions = _vetted(tables, partitions, warehouse)
     directories = with_directory(files).select(*_DIRECTORY_KEY).distinct()
-    return SyncPlan(vetted, vetted_partitions, uncovered_directories(directories, keyed, vetted_partitions))
+    return SyncPlan(tables, partitions, uncovered_directories(directories, accepted(tables), partitions))
+
+
+def _vetted(tables: DataFrame, partitions: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    tables = materialize(vet_tables(tables, warehouse))
+    return tables, materialize(vet_partitions(partitions, accepted(tables).where(_HAS_KEYS)))
 
 
 def sync_actions(plan: SyncPlan) -> DataFrame:
@@ -81,13 +84,16 @@ def apply_sync(mirror: Mirror, plan: SyncPlan, listing: DataFrame, as_of_seq: in
 
     # Most of the old mirror is superseded, so that goes first and leaves little for the other steps.
     partitions = without(mirror.partitions, added.partitions, PARTITION_KEY, unique=True)
-    partitions = materialize(without(partitions, stale, LOCATION_KEY, unique=True))
+    partitions = without(partitions, stale, LOCATION_KEY, unique=True)
     vacated = without(mirror.partitions, partitions, LOCATION_KEY)
     files = without(files_elsewhere(mirror.files, added.places), stacked(stale, vacated), LOCATION_KEY)
     files = without(with_directory(files), stale, _DIRECTORY_KEY, unique=True).drop("directory")
 
     cancelled = outside_directories(plan.uncovered).groupBy(*TABLE_KEY).agg(F.min("directory").alias("location"))
-    synced = added.beside(partitions, files)
+    # A file that was listed anew leaves whatever location it was registered at before.
+    claims = stacked(files, added.files.withColumn("is_listed", F.lit(True)))
+    files = greatest_per(claims, [*TABLE_KEY, "path"], "is_listed", "rel_location", "modified", "size")
+    synced = added.mirror.changed(partitions=stacked(partitions, added.partitions), files=files.select(*FILE_COLUMNS))
     cancelled = rejections(cancelled.withColumn("reason", F.lit("removals_cancelled")))
     return synced.changed(quarantine=synced.quarantine.unionByName(cancelled))
 
@@ -97,8 +103,7 @@ def sync_catalog(mirror: Mirror, source: Snapshot, warehouse: Warehouse) -> Mirr
     if not mirror.is_new:
         plan = plan_sync(mirror.files, source.tables, source.partitions, warehouse)
         return apply_sync(mirror, plan, source.listing, source.as_of_seq)
-    tables = vet_tables(source.tables, warehouse)
-    partitions = vet_partitions(source.partitions, accepted(tables).where(_HAS_KEYS))
+    tables, partitions = _vetted(source.tables, source.partitions, warehouse)
     added = _additions(ensure_tables(mirror, tables, source.as_of_seq), tables, partitions, source.listing)
     return added.beside(mirror.partitions, mirror.files)
 
@@ -106,12 +111,16 @@ def sync_catalog(mirror: Mirror, source: Snapshot, warehouse: Warehouse) -> Mirr
 def publish_tables(mirror: Mirror, source: Snapshot, warehouse: Warehouse) -> Mirror:
     """Register the tables of ``source`` afresh: their definitions, valid partitions and current files.
 
-    Unlike a sync, this replaces what the mirror has for them. Other tables stay as they are.
+    Unlike a sync, this replaces what the mirror has for them. Other tables stay as they are. No table's ``last_seq``
+    is lowered, or replication would undo this with events that the mirror has seen already.
     """
     tables = materialize(vet_tables(source.tables, warehouse))
     emptied = ensure_tables(drop_tables(mirror, accepted(tables)), tables, source.as_of_seq)
+    seen = emptied.tables.join(mirror.tables.selectExpr(*TABLE_KEY, "last_seq seen"), TABLE_KEY, "left")
+    emptied = emptied.changed(tables=seen.withColumn("last_seq", F.greatest("last_seq", "seen")).drop("seen"))
     partitions = vet_partitions(source.partitions, accepted(tables))
-    added = _additions(emptied, tables, partitions, near(source.listing, tables))
+    listing = near(source.listing, accepted(tables).select(trim_slashes("location").alias("place")))
+    added = _additions(emptied, tables, partitions, listing)
     return added.beside(emptied.partitions, emptied.files)
 
 

@@ -49,6 +49,11 @@ MIRROR_FILES = "db string, tbl string, rel_location string, path string, size bi
 MIRROR_ROOTS = (
     "db string, tbl string, target_namespace string, root_name string, url string, created_by string"
 )
+# Deferred changes to partitions and files; see lakemirror.operators.deferred.
+MARKS = "db string, tbl string, vals array<string>, rel_location string, seq bigint, pos int"
+LISTINGS = f"{MIRROR_FILES}, batch bigint"
+# For each table, the last event that replication needn't apply. The events after it may arrive in any order.
+BASELINE = "db string, tbl string, last_seq bigint"
 
 # What was refused and why: a table, an event (`seq`), or one partition (`pos` or `partition_id`).
 REJECTION_TYPES = {

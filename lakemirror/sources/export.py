@@ -77,4 +77,4 @@ class Export:
         paths = {part: self.path(name) for part, name in exported.items() if self.has(name)}
         if not all(path.endswith(".parquet") for path in paths.values()):
             raise ValueError("a mirror can only start from Parquet tables")
-        return Mirror.open(self.spark, folder, settings).adopt(paths)
+        return Mirror.open(self.spark, folder, settings).adopt(paths, self.warehouse(settings))

@@ -128,23 +128,34 @@ class Version:
         """The rows that were last appended to a table."""
         return self._scan(table, self.parts[table][-1:])
 
+    def size(self, *tables: str) -> int:
+        """The bytes that ``tables`` take."""
+        return sum(part.size for table in tables for part in self.parts.get(table, ()))
+
+    def emptied(self, *tables: str) -> Version:
+        """Stage that ``tables`` have no rows."""
+        return replace(self, parts={table: parts for table, parts in self.parts.items() if table not in tables})
+
     def is_linked(self, table: str) -> bool:
         """Whether a table holds data that was written by something else."""
         return any(part.linked for part in self.parts.get(table, ()))
 
+    def bucketed(self, keys: Sequence[str], tables: Sequence[str]) -> Version:
+        """Write ``tables`` in hash buckets of their ``keys``. The number of buckets doubles as the tables grow."""
+        buckets = max((part.buckets for table in tables for part in self.parts.get(table, ())), default=1)
+        while self.size(*tables) > buckets * self.store.bucket_bytes and buckets < _MAX_BUCKETS:
+            buckets *= 2
+        return replace(self, scope=_Scope(tables, keys, buckets))
+
     def touching(self, rows: DataFrame, keys: Sequence[str], tables: Sequence[str]) -> Version:
-        """Narrow ``tables`` to the hash buckets in which the ``keys`` of ``rows`` fall.
+        """Narrow the :meth:`bucketed` ``tables`` to the buckets in which the ``keys`` of ``rows`` fall.
 
         The result reads only those buckets and its ``commit`` replaces only them, so that merging a small
-        batch doesn't rewrite a large table. The number of buckets doubles as the tables grow.
+        batch doesn't rewrite a large table.
         """
+        scope = self.bucketed(keys, tables).scope
         parts = [part for table in tables for part in self.parts.get(table, ())]
-        buckets = max((part.buckets for part in parts), default=1)
-        size = sum(part.size for part in parts)
-        while size > buckets * self.store.bucket_bytes and buckets < _MAX_BUCKETS:
-            buckets *= 2
-        scope = _Scope(tables, keys, buckets)
-        if buckets > 1 and all(part.buckets == buckets for part in parts):
+        if scope.buckets > 1 and all(part.buckets == scope.buckets for part in parts):
             touched = rows.agg(F.collect_set(scope.bucket())).first()[0]
             scope = replace(scope, touched=frozenset(touched))
         return replace(self, scope=scope)
@@ -206,11 +217,13 @@ class Version:
         # Rebalancing gathers small buckets into few files and splits a large one over many tasks.
         bucketed = rows.withColumn(_BUCKET, self.scope.bucket()).hint("rebalance", _BUCKET)
         bucketed.write.options(**_NO_MARKER).partitionBy(_BUCKET).parquet(folder.url(path))
-        return [
-            Part(f"{path}/{name}", folder.size(f"{path}/{name}"), int(name.split("=")[1]), self.scope.buckets)
-            for name in folder.subfolders(path)
-            if name.startswith(f"{_BUCKET}=")
-        ]
+        names = [name for name in folder.subfolders(path) if name.startswith(f"{_BUCKET}=")]
+
+        def part(name: str) -> Part:
+            return Part(f"{path}/{name}", folder.size(f"{path}/{name}"), int(name.split("=")[1]), self.scope.buckets)
+
+        with ThreadPoolExecutor(max_workers=16) as pool:
+            return list(pool.map(part, names))
 
 
 def _version_file(number: int) -> str:

@@ -12,6 +12,7 @@ from lakemirror.functions.definitions import or_empty
 from lakemirror.functions.partitions import batch_count
 from lakemirror.functions.times import floor_time
 from lakemirror.operators.admission import event_rejections, vet_events
+from lakemirror.operators.keyed import skew_join
 from lakemirror.operators.ordered import Ordered
 from lakemirror.operators.placement import Warehouse
 from lakemirror.schemas import REJECTIONS, TABLE_KEY
@@ -80,12 +81,19 @@ class OvertakenEvents(Consumer):
     def merge(self, batch: DataFrame) -> None:
         version = self.store.latest()
         version = version.stage(appended={"seen": unseen(batch.distinct(), version.read("seen"), batch)})
-        lowest, earliest = version.read_appended("seen").selectExpr("min(seq)", "string(min(received_at))").first()
+        new = version.read_appended("seen")
+        bounds = F.min("seq").alias("lowest"), F.min("received_at").alias("earliest")
 
-        # An older event matters only if it can overtake a new one, or be overtaken by one.
-        involved = (F.col("seq") >= F.lit(lowest)) | (F.col("received_at") > F.lit(earliest).cast("timestamp_ntz"))
+        # An older event matters only if it can overtake a new one of its table, or be overtaken by one. The bounds
+        # of the whole batch let the scan skip files, and those of each table leave little to be sorted.
+        def is_involved(lowest: Column, earliest: Column) -> Column:
+            return (F.col("seq") >= lowest) | (F.col("received_at") > earliest)
+
+        recent = version.read("seen").where(is_involved(*(new.agg(bound).scalar() for bound in bounds)))
+        involved = skew_join(recent, new.groupBy(*TABLE_KEY).agg(*bounds), TABLE_KEY)
+        involved = involved.where(is_involved(F.col("lowest"), F.col("earliest"))).select(new.columns)
         # Among events delivered at the same time the lesser seq comes first, so they don't overtake each other.
-        delivered = Ordered.by(version.read("seen").where(involved), TABLE_KEY, "received_at", "seq")
+        delivered = Ordered.by(involved, TABLE_KEY, "received_at", "seq")
         found = delivered.running(overtaken_by=(F.max, F.col("seq"))).rows.where("overtaken_by > seq")
 
         version = version.touching(found, ["seq"], ["result"])

@@ -1,7 +1,8 @@
 """Keeping a mirror current from the change stream.
 
 The mirror ends up as if each table's events had been applied once, in seq order, however they arrive.
-:mod:`lakemirror.streaming.state` says how.
+:mod:`lakemirror.streaming.state` says how. A batch rewrites the definitions in the hash buckets of its tables, and
+only appends what it does to partitions and files, so it costs the same for a huge table as for a small one.
 """
 
 from __future__ import annotations
@@ -12,13 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakemirror import schemas
 from lakemirror.functions import events as log
 from lakemirror.functions.locations import absolute_location
-from lakemirror.mirror import MIRROR_SCHEMAS, Mirror
+from lakemirror.mirror import DEFINITION_TABLES, MIRROR_SCHEMAS, Mirror, own_roots
 from lakemirror.operators.admission import after_last_seen, event_rejections, mirror_entry, vet_events
 from lakemirror.operators.keyed import skew_join, stacked
-from lakemirror.operators.manifest import relist, table_places
+from lakemirror.operators.manifest import list_files, near, table_places
 from lakemirror.operators.placement import Warehouse
 from lakemirror.schemas import LOCATION_KEY, TABLE_KEY
 from lakemirror.storage.scratch import materialize
@@ -26,10 +26,6 @@ from lakemirror.storage.store import Version
 from lakemirror.streaming import state
 from lakemirror.streaming.consumer import Consumer, unseen
 
-# The tables of which a batch rewrites the buckets that it touches. The others are only appended to.
-_DEFINITION_TABLES = ["tables", "roots", "progress", "origins", "column_changes"]
-_CONTENT_TABLES = ["partitions", "files", "marks"]
-
 
 class Replicator(Consumer):
     """Applies change events to a mirror, starting after each table's ``last_seq``.
@@ -78,54 +74,48 @@ class Replicator(Consumer):
         version, events = self._journal(batch)
         before = Mirror(version, self.warehouse.settings)
 
-        remembered = {"progress": state.merge_progress(version, events)}
-        if not self.definitions_only:
-            remembered["marks"] = state.merge_marks(version, events)
-        refused = unseen(event_rejections(events).distinct(), version.read("audit"), events)
-        version = version.stage(remembered, appended={"audit": refused})
-
-        in_force = {
-            "origins": state.merge_origins(version, before.tables, events),
-            "column_changes": state.merge_column_changes(version, before.tables, events),
-        }
+        appended = {"audit": unseen(event_rejections(events).distinct(), version.read("audit"), events)}
         if not self.definitions_only:
-            in_force["partitions"] = state.merge_partitions(version, before.partitions)
-        version = version.stage(in_force)
+            appended["pending_marks"] = state.new_marks(events)
+        version = version.stage({"progress": state.merge_progress(version, events)}, appended)
+        version = version.stage(
+            {
+                "origins": state.merge_origins(version, before.tables, events),
+                "column_changes": state.merge_column_changes(version, before.tables, events),
+            }
+        )
+        version = version.stage({"tables": state.merge_tables(version, before.tables)})
 
-        after = Mirror(version, self.warehouse.settings).changed(tables=state.merge_tables(version, before.tables))
-        if not self.definitions_only and (self.listing or version.has("files")):
-            after = after.changed(files=self._merge_files(after))
-        after.publish()
+        has_files = self.listing or version.has("files") or version.has("pending_listings")
+        listed = {"pending_listings": self._listings(version, events)} if has_files and not self.definitions_only else {}
+        after = Mirror(version.commit({"roots": own_roots(version.read("tables"))}, listed), self.warehouse.settings)
+        if after.is_worth_folding:
+            after.folded().publish()
 
     def _journal(self, batch: DataFrame) -> tuple[Version, DataFrame]:
         """Stage the batch's pending events. Gives them, and the store narrowed to the tables they concern."""
         version = self.store.latest()
-        if version.has("tables") and not version.has("journal"):
-            version = version.stage({"baseline": version.read("tables").select(*TABLE_KEY, "last_seq")})
+        if not version.has("baseline"):
+            version = version.stage({"baseline": self.mirror().baseline})
         version = version.stage(appended={"journal": after_last_seen(batch, version.read("baseline"))})
         events = version.read_appended("journal")
         concerned = events.selectExpr("explode(array(db, acting_db)) db", "tbl")
-        merged = _DEFINITION_TABLES + ([] if self.definitions_only else _CONTENT_TABLES)
-        return version.touching(concerned, TABLE_KEY, merged), events
-
-    def _merge_files(self, mirror: Mirror) -> DataFrame:
-        """Remove the files of what this batch has reset or dropped, and list those of what it has touched."""
-        progress, new_marks = mirror.version.read("progress"), mirror.version.read("marks").where("not is_old")
-        affected = stacked(progress.where("just_reset"), new_marks.withColumn("just_reset", F.lit(False)))
-        affected = affected.groupBy(*TABLE_KEY).agg(F.max("just_reset").alias("just_reset"))
-        live = mirror.partitions.selectExpr(*LOCATION_KEY, "true is_live").distinct()
-        files = (
-            skew_join(skew_join(mirror.files, affected, TABLE_KEY, "left"), live, LOCATION_KEY, "left")
-            .where("just_reset is null or is_live or (rel_location is null and not just_reset)")
-            .drop("just_reset", "is_live")
-        )
-        if self.listing is None:
-            return files
-
-        touched = mirror.tables.join(progress.where("just_redefined"), TABLE_KEY, "left_semi")
-        touched = materialize(touched.select(*TABLE_KEY, "location", "partition_keys"))
-        registered = live.join(new_marks.where("vals is not null").select(*LOCATION_KEY).distinct(), LOCATION_KEY)
-        partitions = skew_join(registered, touched.where("size(partition_keys) > 0"), TABLE_KEY).select(
-            *LOCATION_KEY, absolute_location("location", "rel_location").alias("place")
-        )
-        return relist(files, self.listing(), materialize(partitions.unionByName(table_places(touched))))
+        return version.touching(concerned, TABLE_KEY, DEFINITION_TABLES), events
+
+    def _listings(self, version: Version, events: DataFrame) -> DataFrame:
+        """The files of what a batch has touched, and that there are none for what it has reset.
+
+        An event that was delivered before touches nothing, or it would publish the files that have landed since.
+        """
+        listed = version.read("progress").where("just_reset").select(*TABLE_KEY)
+        if self.listing:
+            events = unseen(events, self.store.latest().read("journal"), events)
+            touched = version.read("tables").join(events.where("defines").selectExpr("acting_db db", "tbl"), TABLE_KEY, "left_semi")
+            registered = state.new_marks(events).where("vals is not null").select(*LOCATION_KEY).distinct()
+            partitions = skew_join(registered, touched.where("size(partition_keys) > 0"), TABLE_KEY).select(
+                *LOCATION_KEY, absolute_location("location", "rel_location").alias("place")
+            )
+            places = materialize(partitions.unionByName(table_places(touched)))
+            files = list_files(near(self.listing(), places), places, innermost=False)
+            listed = stacked(listed, places.drop("place"), files)
+        return stacked(version.read("pending_listings").limit(0), listed).withColumn("batch", F.lit(version.number).cast("bigint"))

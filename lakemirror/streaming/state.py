@@ -5,8 +5,7 @@ update with an aggregation:
 
 * A table is *reset* by its last create or drop event. Nothing before that counts.
 * Its definition is the first one that an event brings from then on, plus the column changes that follow.
-* A partition is the last *registration* of its values, unless the table was reset or that location was
-  *dropped* later.
+* Its partitions follow from the *marks* of :mod:`lakemirror.operators.deferred`.
 
 So a busy table is never handled by a single task, a late event simply takes its place, and a repeated one
 changes nothing.
@@ -21,8 +20,9 @@ from lakemirror import schemas
 from lakemirror.functions import events as log
 from lakemirror.operators.admission import accepted, listed_partitions
 from lakemirror.operators.columns import evolve_columns
-from lakemirror.operators.keyed import extremes, greatest_per, skew_join, stacked, upsert
-from lakemirror.schemas import LOCATION_KEY, PARTITION_KEY, TABLE_KEY
+from lakemirror.operators.deferred import surviving
+from lakemirror.operators.keyed import extremes, skew_join, stacked
+from lakemirror.schemas import TABLE_KEY
 from lakemirror.storage.store import Version
 
 _ENTRY = f"struct<{schemas.MIRROR_ENTRY}>"
@@ -31,8 +31,6 @@ _COLUMN_CHANGE = f"dropped array<string>, added {schemas.BOUND_COLUMN_LIST}"
 
 # What replication stores beside the mirror.
 STATE_SCHEMAS = {
-    # Each table's last_seq from before replication began. The events after it may arrive in any order.
-    "baseline": "db string, tbl string, last_seq bigint",
     # The events, vetted. `defines` marks those that create their table if it is missing.
     "journal": (
         "seq bigint, kind string, db string, tbl string, acting_db string, reason string, defines boolean, "
@@ -46,8 +44,6 @@ STATE_SCHEMAS = {
     # Since each table's reset: the definition that it started from, and the changes to its columns.
     "origins": f"db string, tbl string, seq bigint, definition {_ENTRY}",
     "column_changes": f"db string, tbl string, seq bigint, {_COLUMN_CHANGE}",
-    # The last registration of each partition's values and, without values, the last drop of each location.
-    "marks": "db string, tbl string, vals array<string>, rel_location string, seq bigint, pos int, is_old boolean",
 }
 
 
@@ -82,37 +78,16 @@ def merge_progress(version: Version, events: DataFrame) -> DataFrame:
     )
 
 
-def merge_marks(version: Version, events: DataFrame) -> DataFrame:
-    """Take the partitions that ``events`` register and drop into the marks."""
-    marks = version.read("marks").withColumn("is_old", F.lit(True))
-    news = accepted(listed_partitions(events)).withColumns(
-        {"vals": F.when(log.is_kind(*log.REGISTERING_KINDS), F.col("vals")), "is_old": F.lit(False)}
-    )
-    keyed = stacked(marks, news).selectExpr("*", "if(vals is null, rel_location, null) dropped")
-    # A repeated event ties with the mark that it made the first time, which then stays old.
-    return greatest_per(keyed, [*PARTITION_KEY, "dropped"], "seq", "pos", "rel_location", "is_old").drop("dropped")
-
-
-def _surviving(rows: DataFrame, removals: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows that no later one of ``removals`` (keys, removed_at, just_removed) cancels.
-
-    A row without a seq didn't come from the stream. Only removals that arrive after it apply to it.
-    """
-    marked = skew_join(rows, removals, keys, "left")
-    return marked.where("not coalesce(seq < removed_at, just_removed, false)").drop("removed_at", "just_removed")
+def new_marks(events: DataFrame) -> DataFrame:
+    """The marks of the partitions that the journal rows ``events`` register and drop, and of the tables they reset."""
+    vals = F.when(log.is_kind(*log.REGISTERING_KINDS), F.col("vals")).alias("vals")
+    listed = accepted(listed_partitions(events)).select(*TABLE_KEY, vals, "rel_location", "seq", "pos")
+    return stacked(listed, events.where("resets").select(*TABLE_KEY, "seq"))
 
 
 def _since_reset(rows: DataFrame, version: Version) -> DataFrame:
     resets = version.read("progress").selectExpr(*TABLE_KEY, "reset_seq removed_at", "just_reset just_removed")
-    return _surviving(rows, resets, TABLE_KEY)
-
-
-def merge_partitions(version: Version, partitions: DataFrame) -> DataFrame:
-    """The mirror's ``partitions`` after the batch whose progress and marks ``version`` has staged."""
-    marks = version.read("marks")
-    registered = marks.where("vals is not null and not is_old").select(*PARTITION_KEY, "rel_location", "seq")
-    drops = marks.where("vals is null").selectExpr(*LOCATION_KEY, "seq removed_at", "not is_old just_removed")
-    return _surviving(_since_reset(upsert(partitions, registered, PARTITION_KEY), version), drops, LOCATION_KEY)
+    return surviving(rows, resets, TABLE_KEY)
 
 
 def _still_valid(state: DataFrame, tables: DataFrame) -> DataFrame:

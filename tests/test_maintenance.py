@@ -3,7 +3,7 @@
 import pytest
 
 from lakemirror import Mirror
-from lakemirror.jobs import catalog, maintenance, sync
+from lakemirror.jobs import catalog, maintenance, streams, sync
 from lakemirror.storage.filesystem import Folder
 from lakemirror.version import STAMP
 from tests.support.rows import (
@@ -110,6 +110,27 @@ def test_adding_partitions_creates_the_table_and_quarantines_the_invalid(run):
     assert_same_mirror(run(maintenance.add_partitions), mirror)
 
 
+def test_with_nothing_pending_replicated_partitions_are_kept(spark, tmp_path):
+    export = write_export(tmp_path / "export", catalog_events=[event(1, "add_partition", partition("a", "1", "x"))])
+    streams.replicate_with_files(spark, export, str(tmp_path / "mirror"))
+    assert_rows(maintenance.add_partitions(spark, export, str(tmp_path / "mirror")).select("outcome"), [("kept",)])
+
+
+def test_a_touch_takes_no_file_from_a_longer_location_and_adopted_tables_are_routed(run):
+    touch = event(11, "alter_partition", partition("a", "1", "x"))
+    mirror = run(maintenance.touch_partitions, catalog_events=[touch], storage_objects=[stored("a/b/f"), stored("a/b/g")])
+    assert_rows(files(mirror), [("t1", "a/b", "a/b/f"), ("t1", "a", "a/b/g"), ("t2", "a", "a/f")])
+    assert_rows(mirror.tables.select("target_namespace"), [("public",)] * 2)
+
+
+@pytest.mark.parametrize("job", [sync.sync_catalog, streams.replicate_with_files])
+def test_every_file_has_one_owner_and_every_table_a_namespace(spark, sample_lake, tmp_path, job):
+    job(spark, sample_lake, str(tmp_path))
+    mirror = Mirror.open(spark, str(tmp_path))
+    assert mirror.files.groupBy("db", "tbl", "path").count().where("count > 1").isEmpty()
+    assert mirror.tables.where("target_namespace is null").isEmpty()
+
+
 def test_a_touch_leaves_other_partitions_files_alone(run):
     touch = event(11, "alter_partition", partition("a/b", "2", "x"))
     listing = [stored("a/new"), stored("a/b/new")]

@@ -3,6 +3,7 @@
 import random
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,6 +14,7 @@ from tests.support.deliveries import Deliveries
 from tests.support.plain_catalog import PlainMirror
 from tests.support.rows import (
     BASE,
+    arrow_table,
     assert_matches_sql,
     assert_rows,
     catalog_partition,
@@ -53,13 +55,14 @@ def test_any_order_of_arrival_gives_the_mirror_of_an_ordered_replay(spark, odd_l
     events = read_export(odd_lake, "catalog_events")
     random.Random(2).shuffle(events)
     # Small buckets, so that the last batches rewrite only a part of the mirror.
-    replicator = Replicator(Mirror.open(spark, str(tmp_path), bucket_bytes=60_000), WAREHOUSE)
+    replicator = Replicator(Mirror.open(spark, str(tmp_path), bucket_bytes=30_000), WAREHOUSE)
     for start, end in [(0, 400), (400, 700), (650, -6), (-6, -3), (-3, None)]:
         replicator.apply(frame(spark, "catalog_events", *events[start:end]))
         assert_mirrors(replicator.mirror(), PlainMirror().replay(events[:end]))
 
     mirror = replicator.mirror()
-    assert len(mirror.version.parts["partitions"]) > 1
+    assert len(mirror.version.parts["tables"]) > 1
+    assert mirror.version.has("marks"), "deferred changes were folded in on the way"
     audit = mirror.audit.select("seq", "pos", "db", "tbl", "kind", "reason")
     assert_matches_sql(audit, odd_lake, streams_sql.AUDIT_LOG)
 
@@ -162,3 +165,39 @@ def test_replication_keeps_what_another_job_has_repaired_in_between(spark, repli
     mirror = replicate([event(3, "alter_table", old_def=with_columns("b"), new_def=with_columns("b", "c"))])
     assert_rows(mirror.tables.select("cols"), [([("b", "date", 1), ("c", "int", 2)],)])
     assert_rows(mirror.partitions.select("rel_location"), [("p1",)])
+
+
+def test_a_repair_survives_a_replication_that_starts_after_it(spark, replicate):
+    mirror = sync_catalog(replicate(), snapshot(spark, as_of_seq=5, cols=columns(a="int")), WAREHOUSE).publish()
+    publish_tables(mirror, snapshot(spark, cols=columns(a="date")), WAREHOUSE).publish()
+    mirror = replicate([event(5, "create_table", new_def=with_columns("a"))])
+    assert_rows(mirror.tables.select("cols", "last_seq"), [([("a", "date", 1)], 5)])
+
+
+def test_a_repair_survives_a_late_event_that_it_already_reflects(spark, replicate):
+    mirror = replicate([event(7, "add_partition", partition("p7", "7", "x"))])
+    publish_tables(mirror, snapshot(spark, as_of_seq=8, cols=columns(a="date")), WAREHOUSE).publish()
+    mirror = replicate([event(5, "create_table"), event(9, "add_partition", partition("p9", "9", "x"))])
+    assert_rows(mirror.tables.select("cols", "last_seq"), [([("a", "date", 1)], 9)])
+    assert_rows(mirror.partitions.select("rel_location"), [("p1",), ("p9",)])
+
+
+def test_one_event_on_a_large_table_neither_rewrites_it_nor_reads_the_whole_listing(spark, tmp_path):
+    names = sorted(f"{random.Random(n).getrandbits(128):032x}" for n in range(20_000))
+    inventory = tmp_path / "inventory.parquet"
+    pq.write_table(arrow_table("storage_objects", [stored(f"{name}/f") for name in names]), inventory, row_group_size=1000)
+    partitions = frame(spark, "catalog_partitions", *(catalog_partition(n, name, name, "x") for n, name in enumerate(names[1:])))
+    source = Snapshot(frame(spark, "catalog_tables", table()), partitions, spark.read.parquet(str(inventory)))
+    synced = sync_catalog(Mirror.open(spark, str(tmp_path / "mirror")), source, WAREHOUSE).publish()
+    size_before = synced.version.store.folder.size(".")
+
+    # Deliberately corrupted: all row groups but the first, so that reading any of their rows fails.
+    footer, content = pq.read_metadata(inventory), bytearray(inventory.read_bytes())
+    start, end = footer.row_group(1).column(0).dictionary_page_offset, len(content) - footer.serialized_size - 8
+    content[start:end] = bytes(end - start)
+    inventory.write_bytes(content)
+
+    replicator = Replicator(synced, WAREHOUSE, listing=lambda: spark.read.parquet(str(inventory)))
+    replicator.apply(frame(spark, "catalog_events", event(1, "add_partition", partition(names[0], "new", "x"))))
+    assert synced.version.store.folder.size(".") - size_before < 0.05 * size_before
+    assert replicator.mirror().partitions.count() == replicator.mirror().files.count() == len(names)
