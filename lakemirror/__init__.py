@@ -9,13 +9,16 @@ from lakemirror.sources.export import Export
 from lakemirror.sources.external import read_table
 from lakemirror.sources.formats import scan_table, stream_table
 from lakemirror.sources.listing import list_storage
+from lakemirror.sources.sql import query_mirror
 from lakemirror.streaming.replication import Replicator
+from lakemirror.streaming.statements import Outbox
 from lakemirror.version import __version__
 
 __all__ = [
     "Export",
     "Field",
     "Mirror",
+    "Outbox",
     "ReadOptions",
     "Replicator",
     "Settings",
@@ -26,6 +29,7 @@ __all__ = [
     "fields",
     "list_storage",
     "publish_tables",
+    "query_mirror",
     "read_table",
     "scan_table",
     "stream_table",

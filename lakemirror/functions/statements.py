@@ -12,7 +12,7 @@ from lakemirror.functions.definitions import bind_columns, or_empty, source_key,
 from lakemirror.functions.locations import warehouse_url
 from lakemirror.functions.sql_text import comment_text, identifier, text_literal
 from lakemirror.functions.types import warehouse_type
-from lakemirror.version import __version__
+from lakemirror.settings import Settings
 
 # The statement forms of the warehouse.
 USE_NAMESPACE = "USE SCHEMA %s;"
@@ -26,6 +26,8 @@ DROP_PARTITION = "ALTER EXTERNAL TABLE %s DROP PARTITION LOCATION %s /* TABLE LO
 DROP_TABLE = "DROP EXTERNAL TABLE IF EXISTS %s;"
 DROP_ROOT = "DROP STAGE IF EXISTS %s;"
 NO_PARTITIONS = "SELECT NULL /* No partitions to add. */;"
+NO_DROPS = "SELECT NULL /* No partitions to drop. */;"
+NOT_SUPPORTED = "SELECT NULL /* The table's definition is not supported. */;"
 NO_ALTERATION = "SELECT NULL /* Received no-op alter table command. */;"
 
 # Their clauses.
@@ -35,23 +37,26 @@ KEYED_PARTITIONING = "partition by (%s)partition_type=user_specified"
 IMPLICIT_PARTITIONING = "partition_type=implicit"
 PARTITION = "PARTITION(%s) LOCATION %s"
 INTEGRATION = "\nSTORAGE_INTEGRATION=%s"
-VERSION_COMMENT = f" COMMENT='Generated with lakemirror (version={__version__}).'"
+SIGNATURE = "Generated with {} (version={})."
 
 
 def _create(what: str, replace: Column) -> Column:
     return F.when(replace, f"CREATE OR REPLACE {what}").otherwise(f"CREATE {what} IF NOT EXISTS")
 
 
+def _signature(settings: Settings) -> Column:
+    return F.concat(F.lit(" COMMENT="), text_literal(F.lit(SIGNATURE.format(settings.tool, settings.tool_version))))
+
+
 def use_namespace(namespace: Column) -> Column:
     return F.format_string(USE_NAMESPACE, namespace)
 
 
-def create_root(root: Column, location: Column, integration: str | None, replace: Column, stamp: bool) -> Column:
+def create_root(root: Column, location: Column, settings: Settings, replace: Column) -> Column:
     """Create a table's own root. Access is named through an integration or not at all."""
-    access = F.format_string(INTEGRATION, identifier(F.lit(integration))) if integration else F.lit("")
+    access = F.format_string(INTEGRATION, identifier(F.lit(settings.integration))) if settings.integration else F.lit("")
     url = text_literal(warehouse_url(location))
-    comment = F.lit(VERSION_COMMENT if stamp else "")
-    return F.format_string(CREATE_ROOT, _create("STAGE", replace), root, url, access, comment)
+    return F.format_string(CREATE_ROOT, _create("STAGE", replace), root, url, access, _signature(settings))
 
 
 def place_in_root(root: Column, rel_path: Column) -> Column:
@@ -93,11 +98,11 @@ def _format_options(definition: Column, table_format: Column) -> Column:
 
 
 def create_table(
-    table: Column, definition: Column, table_format: Column, place: Column, casing: str, replace: Column
+    table: Column, definition: Column, table_format: Column, place: Column, settings: Settings, replace: Column
 ) -> Column:
     """Create an external table at ``place``, a :func:`place_in_root`. Partition columns come last."""
     keys = or_empty(definition["partition_keys"])
-    data_columns = _data_columns(bind_columns(definition["cols"]), table_format, casing)
+    data_columns = _data_columns(bind_columns(definition["cols"]), table_format, settings.column_casing)
     listed = F.format_string("(%s)", F.concat_ws(",", data_columns, F.transform(keys, _partition_column)))
     keyed = F.format_string(KEYED_PARTITIONING, F.concat_ws(",", key_names(definition)))
     return F.format_string(
@@ -108,7 +113,7 @@ def create_table(
         F.when(F.size(keys) > 0, keyed).otherwise(IMPLICIT_PARTITIONING),
         place,
         _format_options(definition, table_format),
-        F.lit(VERSION_COMMENT),
+        _signature(settings),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemirror.functions import events as log
-from lakemirror.jobs.defaults import SHARED_ROOT, UNFILTERED, output_folder
+from lakemirror.jobs.defaults import SHARED_ROOT, SIGNED_AS_MIRROR, UNFILTERED, output_folder
 from lakemirror.operators.admission import (
     accepted,
     event_rejections,
@@ -16,6 +16,7 @@ from lakemirror.operators.admission import (
     vet_partitions,
     vet_tables,
 )
+from lakemirror.operators.keyed import stacked
 from lakemirror.plans import ddl, scripts
 from lakemirror.plans.sync import plan_sync
 from lakemirror.settings import STANDARD, Settings
@@ -37,10 +38,10 @@ def _written(statements: DataFrame, out_dir: str | None) -> DataFrame:
 
 
 def ddl_create_roots(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = UNFILTERED
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = SIGNED_AS_MIRROR
 ) -> DataFrame:
     """Render the statement that creates each table's own storage root."""
-    return _written(ddl.root_statements(_tables(Export(spark, data_dir), settings), settings, stamp=False), out_dir)
+    return _written(ddl.root_statements(_tables(Export(spark, data_dir), settings), settings), out_dir)
 
 
 def ddl_create_tables(
@@ -80,9 +81,14 @@ def ddl_drop_statements(
 def export_ddl_plan(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = STANDARD
 ) -> DataFrame:
-    """Render the statements of each event of the log, in order, without merging any events."""
-    events = _events(Export(spark, data_dir), settings, *log.KNOWN_KINDS)
-    return _written(ddl.event_statements(events, settings).drop("target_namespace"), out_dir)
+    """Render the statements of each event of the log, in order, without merging any events.
+
+    Those with an unsafe name or type are commented out, and their events go to ``out_dir``/rejected with the reason.
+    """
+    events, out_dir = _events(Export(spark, data_dir), settings, *log.KNOWN_KINDS), output_folder(spark, out_dir, "ddl")
+    plan = _written(ddl.event_statements(events, settings), out_dir)
+    rejections(plan.where("step = 1").withColumnRenamed("hazard", "reason")).write.parquet(f"{out_dir}/rejected")
+    return plan.select("seq", "step", "db", "tbl", "statement_kind", "statement")
 
 
 def export_ddl_script(
@@ -94,7 +100,7 @@ def export_ddl_script(
     """
     export, out_dir = Export(spark, data_dir), output_folder(spark, out_dir, "ddl")
     commands = scripts.replay_commands(export["catalog_events"], export.warehouse(settings))
-    event_rejections(commands).write.parquet(f"{out_dir}/rejected")
+    event_rejections(commands).unionByName(ddl.unsafe_events(commands)).write.parquet(f"{out_dir}/rejected")
     script = _written(scripts.replay_script(commands, settings), out_dir)
     scripts.write_script_text(script, scripts.REPLAY_ORDER, f"{out_dir}/script")
     return script
@@ -103,11 +109,16 @@ def export_ddl_script(
 def export_sync_script(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = STANDARD
 ) -> DataFrame:
-    """Render the script that carries out a full sync on the warehouse. Its text goes to ``out_dir``/script."""
+    """Render the script that carries out a full sync on the warehouse.
+
+    Its text goes to ``out_dir``/script, and the tables and partitions that it can't create to ``out_dir``/rejected.
+    """
     export, out_dir = Export(spark, data_dir), output_folder(spark, out_dir, "ddl")
     plan = plan_sync(
         export["mirror_files"], export["catalog_tables"], export["catalog_partitions"], export.warehouse(settings)
     )
+    refused = stacked(rejections(plan.tables), ddl.unsafe_tables(plan.tables), rejections(plan.partitions).distinct())
+    refused.write.parquet(f"{out_dir}/rejected")
     script = _written(scripts.sync_script(plan, settings), out_dir)
     scripts.write_script_text(script, scripts.SYNC_ORDER, f"{out_dir}/script")
     return script

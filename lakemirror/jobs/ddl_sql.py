@@ -12,7 +12,7 @@ with roots as (
     select table_id, 'lake__' || {t.identifier("tbl")} root_name, {t.warehouse_url("location")} url
     from catalog_tables c where {t.supported("c")})
 select table_id, root_name, 'CREATE STAGE IF NOT EXISTS ' || root_name || ' URL=' || {t.quoted_text("url")}
-    || chr(10) || 'STORAGE_INTEGRATION=lake_access;' "statement"
+    || chr(10) || 'STORAGE_INTEGRATION=lake_access COMMENT=''Generated with mirror (version=1.0).'';' "statement"
 from roots
 """
 

@@ -13,6 +13,8 @@ from lakemirror.storage.scratch import new_folder
 UNFILTERED = replace(STANDARD, exclude_tables=None, exclude_databases=None)
 # For jobs that place tables under their namespace's named root.
 SHARED_ROOT = replace(STANDARD, integration=None, shared_root="lake_root")
+# For statements that are kept and compared over time, and so mustn't change with this library's version.
+SIGNED_AS_MIRROR = replace(UNFILTERED, tool="mirror", tool_version="1.0")
 
 
 def output_folder(spark: SparkSession, out_dir: str | None, label: str) -> str:

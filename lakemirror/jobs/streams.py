@@ -7,8 +7,8 @@ same ``out_dir``, they go on where they were.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakemirror.functions.partitions import spec
 from lakemirror.jobs.defaults import output_folder
 from lakemirror.settings import STANDARD, Settings
 from lakemirror.sources.export import Export
@@ -16,7 +16,7 @@ from lakemirror.streaming.consumer import Consumer
 from lakemirror.streaming.files import UnpublishedFiles
 from lakemirror.streaming.monitors import AuditLog, OvertakenEvents, PartitionBursts, ReplicationLoad
 from lakemirror.streaming.replication import Replicator
-from lakemirror.streaming.statements import StatementLog
+from lakemirror.streaming.statements import Outbox
 
 
 def _result(consumer: Consumer, stream: DataFrame, interval: str | None) -> DataFrame:
@@ -31,13 +31,13 @@ def replicate_with_files(
     settings: Settings = STANDARD,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep a mirror's tables, partitions and files current from the change log, and list its partitions."""
+    """Keep a mirror's tables, partitions and files current from the change log, and list its files."""
     export = Export(spark, data_dir)
     mirror = export.mirror(output_folder(spark, out_dir, "mirror"), settings)
     listing = (lambda: export["storage_objects"]) if export.has("storage_objects") else None
     replicator = Replicator(mirror, export.warehouse(settings), listing)
-    partitions = _result(replicator, export.stream("catalog_events"), interval)
-    return partitions.select("db", "tbl", spec(), "rel_location", "seq")
+    replicator.follow(export.stream("catalog_events"), interval).awaitTermination()
+    return replicator.mirror().files
 
 
 def audit_log(
@@ -60,10 +60,14 @@ def stream_statements(
     settings: Settings = STANDARD,
     interval: str | None = None,
 ) -> DataFrame:
-    """Append the warehouse statements of each event to a table, with the namespace to run them in."""
+    """Keep an outbox of warehouse commands current, and list their statements.
+
+    Run in the order of ``step`` and ``statement_no``, a table's statements end in the state of an ordered replay.
+    """
     export = Export(spark, data_dir)
-    statements = StatementLog(spark, output_folder(spark, out_dir, "statements"), export.warehouse(settings))
-    return _result(statements, export.stream("catalog_events"), interval)
+    outbox = Outbox(spark, output_folder(spark, out_dir, "outbox"), export.warehouse(settings))
+    statements = _result(outbox, export.stream("catalog_events"), interval).select("*", F.posexplode("steps"))
+    return statements.selectExpr("db", "tbl", "step", "pos + 1 statement_no", "round_day", "first_seq", "last_seq", "target_namespace", "col.*")
 
 
 def stream_replication_load(

@@ -27,6 +27,66 @@ where not exists (from cleared x where x.db = r.db and x.tbl = r.tbl and (r.seq
 
 CAUGHT_UP_PARTITIONS = replicated_partitions(t.PENDING_EVENTS, t.MIRROR_PARTITIONS)
 
+CAUGHT_UP_FILES = f"""
+with handled as (
+    select *, if(kind = 'alter_table', old_def, new_def) d, if(kind = 'alter_table', old_db, db) acting_db,
+        if(kind = 'alter_partition', [old_partition], partition_list) parts
+    from {t.PENDING_EVENTS} where {t.IN_SCOPE} and {t.KNOWN_KIND}),
+defining as (
+    select acting_db db, tbl, seq, d from handled
+    where kind not like 'drop%' and {t.supported("d")} and (kind != 'alter_table' or old_tbl = tbl)),
+resets as (
+    select db, tbl, max(seq) reset_seq from handled
+    where kind = 'drop_table' or (kind = 'create_table' and {t.supported("d")}) group by all),
+touched as (
+    from (select db, tbl, seq, d.location, {t.size("d.partition_keys")} n_keys from defining
+        union all select db, tbl, null, location, len(partition_keys) from mirror_tables semi join defining using (db, tbl))
+    left join resets using (db, tbl) where db is not null and (reset_seq is null or seq >= reset_seq)
+    qualify row_number() over (partition by db, tbl order by seq nulls first) = 1),
+marked as (
+    select distinct db, tbl, kind = 'drop_partition' is_drop, {t.relative("d.location", "p.location")} rel_location
+    from handled, unnest(parts) u(p) where kind like '%partition' and rel_location is not null
+        and (is_drop or ({t.supported("d")} and {t.valid("p", "d")}))),
+live as (select distinct db, tbl, rel_location from ({CAUGHT_UP_PARTITIONS})),
+places as (
+    select db, tbl, rel_location, rtrim(location, '/') || '/' || rel_location place
+    from marked join touched using (db, tbl) where n_keys > 0 and not is_drop
+    union all select db, tbl, null, location from touched where n_keys = 0),
+emptied as (select db, tbl, rel_location from places union select db, tbl, null from resets),
+changed as (select db, tbl from marked union select db, tbl from emptied),
+claims as (
+    select db, tbl, rel_location, f.*, true is_listed from places join {t.DATA_FILES} f on {t.under("place", "path")}
+    union all by name from {t.MIRROR_FILES} f where not exists (
+        from emptied x where x.db = f.db and x.tbl = f.tbl and x.rel_location is not distinct from f.rel_location))
+select db, tbl, rel_location, path, size, modified from claims f
+where rel_location is null or not exists (from changed x where x.db = f.db and x.tbl = f.tbl)
+    or exists (from live x where x.db = f.db and x.tbl = f.tbl and x.rel_location = f.rel_location)
+qualify 1 = row_number() over (
+    partition by db, tbl, path order by length(rel_location) desc, is_listed, rel_location desc)
+"""
+
+# The commands of an outbox, without their text.
+OUTBOX_COMMANDS = f"""
+with kept as (
+    select db, tbl, seq, kind, received_at::date received_on, kind in ('add_partition', 'alter_partition') registers,
+        if(kind = 'alter_partition', (old_partition is not null)::int, {t.size("partition_list")}) n
+    from {t.EVENTS} where {t.IN_SCOPE} and {t.KNOWN_KIND}),
+rounds as (select db, tbl, received_on round_day, min(seq) from_seq from kept group by all),
+sent as (
+    select *, count(*) filter (not registers) over (partition by db, tbl, round_day order by seq) run
+    from kept join rounds using (db, tbl) where received_on <= round_day and seq >= from_seq),
+entries as (
+    select *, (row_number() over (partition by db, tbl, round_day, run order by seq) - 1) // 100 batch
+    from sent, unnest(range(n)) where registers),
+commands as (
+    select db, tbl, round_day, kind, seq first_seq, seq last_seq, 0 n_partitions, 0 batch from sent where not registers
+    union all select db, tbl, round_day, 'add_partition', min(seq), max(seq), count(*), batch
+    from entries group by db, tbl, round_day, run, batch)
+select db, tbl, row_number() over (partition by db, tbl order by round_day, first_seq, batch) step, round_day, kind,
+    first_seq, last_seq, n_partitions::int n_partitions
+from commands
+"""
+
 AUDIT_LOG = f"""
 with acting as (select *, if(kind = 'alter_table', old_def, new_def) d from {t.ALL_EVENTS}),
 vetted as (

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.functions import events as log
@@ -13,44 +16,56 @@ from lakemirror.operators.ordered import Ordered
 from lakemirror.schemas import TABLE_KEY
 
 
-def _runs(events: DataFrame) -> DataFrame:
-    """For each registering event: the ``run_seq`` of its run, and the run's partitions ``before`` it."""
-    registers, seq = F.col("registers"), F.col("seq")
-    outline = events.select(
-        *TABLE_KEY,
-        "seq",
-        log.is_kind(*log.REGISTERING_KINDS).alias("registers"),
-        F.size(log.acting_partitions()).alias("n_listed"),
-    ).distinct()
-    return (
-        Ordered.by(outline, TABLE_KEY, "seq")
-        .running(run_no=(F.sum, (~registers).cast("int")))
+class Runs(NamedTuple):
+    """All events as ``source``, computed once, and the ``registering`` ones with their place in their run."""
+
+    source: DataFrame
+    registering: DataFrame
+    keys: Sequence[str]
+    entries: str
+
+
+def in_runs(events: DataFrame, keys: Sequence[str], entries: str) -> Runs:
+    """Find the runs of add and alter partition events among the distinct ``events`` of each key.
+
+    Any other event ends a run. ``entries`` names the list that an event has for its partitions.
+    """
+    registers, ordered = log.is_kind(*log.REGISTERING_KINDS), Ordered.by(events, keys, "seq")
+    registering = (
+        ordered.running(run_no=(F.sum, (~registers).cast("int")))
         .within("run_no")
-        .running(run_seq=(F.min, F.when(registers, seq)), through=(F.sum, F.when(registers, F.col("n_listed"))))
+        .running(run_seq=(F.min, F.when(registers, F.col("seq"))), through=(F.sum, F.when(registers, F.size(entries))))
         .rows.where(registers)
-        .selectExpr("seq", "run_seq", "through - n_listed as before")
     )
+    return Runs(ordered.rows, registering, keys, entries)
 
 
-def compact_partition_batches(events: DataFrame, *of_first: Column | str) -> DataFrame:
-    """Cut each run of a table's add and alter partition events into batches that fit one statement.
+def run_batches(runs: Runs, *aggregates: Column) -> DataFrame:
+    """String together the entries of each run, and cut them into batches that fit one statement.
 
-    Any other known event on the table ends a run. Order, repeats and invalid partitions are kept. Gives
-    the ``run_seq`` and the columns ``of_first`` of the run's first event, ``batch_no`` from 1, the batch's
-    ``partitions``, and the events ``first_seq`` and ``last_seq`` that they come from.
+    Gives the keys, ``run_seq``, ``batch_no`` from 1, the batch's entries, the events ``first_seq`` and ``last_seq``
+    that they come from, and the ``aggregates`` over those events.
     """
-    known = events.where(log.committed(*log.KNOWN_KINDS))
-    registering = known.where(log.is_kind(*log.REGISTERING_KINDS))
-    lists = registering.select("seq", log.acting_partitions().alias("partitions")).distinct()
-    batches = (
-        lists.join(_runs(known), "seq")
-        .select("seq", "run_seq", "before", F.posexplode("partitions").alias("index", "entry"))
-        .groupBy("run_seq", batch_count(F.expr("before + index + 1")).cast("int").alias("batch_no"))
+    placed = runs.registering.withColumn("before", F.col("through") - F.size(runs.entries))
+    return (
+        placed.select(*placed.drop(runs.entries).columns, F.posexplode(runs.entries).alias("index", "entry"))
+        .groupBy(*runs.keys, "run_seq", batch_count(F.expr("before + index + 1")).cast("int").alias("batch_no"))
         .agg(
-            F.sort_array(F.collect_list(F.struct("seq", "index", "entry")))["entry"].alias("partitions"),
+            F.sort_array(F.collect_list(F.struct("seq", "index", "entry")))["entry"].alias(runs.entries),
             F.min("seq").alias("first_seq"),
             F.max("seq").alias("last_seq"),
+            *aggregates,
         )
     )
-    heads = once(registering.select("seq", *TABLE_KEY, *of_first)).withColumnRenamed("seq", "run_seq")
-    return skew_join(batches, heads, ["run_seq"])
+
+
+def compact_partition_batches(events: DataFrame, *of_first: Column | str) -> DataFrame:
+    """The :func:`run_batches` of each table's ``partitions``, with the columns ``of_first`` of each run's first event.
+
+    Order, repeats and invalid partitions are kept.
+    """
+    known = events.where(log.committed(*log.KNOWN_KINDS))
+    outline = once(known.select(*TABLE_KEY, "seq", "kind", log.acting_partitions().alias("partitions"), *of_first))
+    runs = in_runs(outline, TABLE_KEY, "partitions")
+    heads = runs.source.drop(*TABLE_KEY, "kind", "partitions").withColumnRenamed("seq", "run_seq")
+    return skew_join(run_batches(runs), heads, ["run_seq"])

@@ -1,6 +1,7 @@
 """Tables of the statements that bring the warehouse in line with the source.
 
 Nothing is sent anywhere: statements are rows, to be read, stored or replayed. They never hold credentials.
+Those of whole events are commented out where :mod:`~lakemirror.functions.hazards` finds a reason.
 """
 
 from __future__ import annotations
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 
 from lakemirror.functions import events as log, statements as sql
 from lakemirror.functions.definitions import file_format, key_count
+from lakemirror.functions.hazards import defused, event_hazard, table_hazard
 from lakemirror.functions.partitions import BATCH_SIZE, batch_count
 from lakemirror.functions.sql_text import identifier
-from lakemirror.operators.admission import accepted
+from lakemirror.operators.admission import accepted, rejections
 from lakemirror.operators.keyed import skew_join
 from lakemirror.operators.ordered import numbered
 from lakemirror.operators.placement import own_root_name
@@ -36,15 +38,13 @@ def numbered_steps(rows: DataFrame, steps: Column) -> DataFrame:
     return exploded.selectExpr("*", "_index + 1 step", "_step.*")
 
 
-def _root_statement(settings: Settings, replace: Column, stamp: bool = True) -> Column:
-    return sql.create_root(F.col("_own_root"), F.col("definition.location"), settings.integration, replace, stamp)
+def _root_statement(settings: Settings, replace: Column) -> Column:
+    return sql.create_root(F.col("_own_root"), F.col("definition.location"), settings, replace)
 
 
 def _table_statement(settings: Settings, replace: Column) -> Column:
     place = sql.place_in_root(F.coalesce("shared_root", "_own_root"), F.col("root_rel_path"))
-    return sql.create_table(
-        F.col("_table"), F.col("definition"), F.col("file_format"), place, settings.column_casing, replace
-    )
+    return sql.create_table(F.col("_table"), F.col("definition"), F.col("file_format"), place, settings, replace)
 
 
 def _definition_steps(settings: Settings, replace: Column) -> Column:
@@ -69,9 +69,9 @@ def _column_steps(settings: Settings) -> Column:
     )
 
 
-def _batch_step(clauses: Column, location: Column) -> Column:
+def _batch_step(table: Column, clauses: Column, location: Column) -> Column:
     kind = F.when(F.size(clauses) > 0, "add_partitions").otherwise("noop")
-    return _step(kind, sql.add_partitions(F.col("_table"), clauses, location))
+    return _step(kind, sql.add_partitions(table, clauses, location))
 
 
 def _registration_steps() -> Column:
@@ -83,7 +83,7 @@ def _registration_steps() -> Column:
         return F.transform(valid, lambda entry: sql.partition_clause(keys, entry["vals"], entry["rel_location"]))
 
     batches = F.transform(F.sequence(F.lit(1), F.size("partitions"), F.lit(BATCH_SIZE)), clauses)
-    steps = F.transform(batches, lambda batch: _batch_step(batch, location))
+    steps = F.transform(batches, lambda batch: _batch_step(F.col("_table"), batch, location))
     return F.when(F.size("partitions") > 0, steps).otherwise(F.array())
 
 
@@ -99,12 +99,12 @@ def _drop_steps() -> Column:
     return F.when(log.is_kind(log.DROP_TABLE), F.array(*of_table)).otherwise(F.transform("partitions", drop))
 
 
-def root_statements(tables: DataFrame, settings: Settings, replace: bool = False, stamp: bool = True) -> DataFrame:
+def root_statements(tables: DataFrame, settings: Settings, replace: bool = False) -> DataFrame:
     """The statement that creates the own root of each accepted table. Equal root names aren't merged."""
     return with_sql_names(accepted(tables).where("shared_root is null"), settings).select(
         "table_id",
         F.col("_own_root").alias("root_name"),
-        _root_statement(settings, F.lit(replace), stamp).alias("statement"),
+        _root_statement(settings, F.lit(replace)).alias("statement"),
     )
 
 
@@ -139,7 +139,7 @@ def partition_statements(tables: DataFrame, partitions: DataFrame) -> DataFrame:
     return (
         skew_join(batches, owners, ["table_id"])
         .withColumn("clauses", clauses)
-        .withColumn("step", _batch_step(F.col("clauses"), F.col("location")))
+        .withColumn("step", _batch_step(F.col("_table"), F.col("clauses"), F.col("location")))
         .select("table_id", "batch_no", F.size("batch").alias("n_partitions"), "step.*")
     )
 
@@ -158,19 +158,32 @@ def drop_statements(events: DataFrame, settings: Settings) -> DataFrame:
     return steps.where("statement is not null").select("seq", "step", "statement")
 
 
+def unsafe_tables(tables: DataFrame) -> DataFrame:
+    """The accepted tables whose statements mustn't run, as rejections."""
+    return rejections(accepted(tables).withColumn("reason", table_hazard()))
+
+
+def unsafe_events(events: DataFrame) -> DataFrame:
+    """The accepted events whose statements mustn't run, as rejections."""
+    return rejections(accepted(events).withColumn("reason", event_hazard()))
+
+
 def reaching_warehouse(events: DataFrame, settings: Settings) -> DataFrame:
-    """The vetted events that have :func:`event_steps`. A rename has one that does nothing."""
-    return with_sql_names(events.where("coalesce(reason, 'rename') = 'rename'"), settings)
+    """The vetted events that have :func:`event_steps`, each with its ``hazard``. A rename has one that does nothing."""
+    return _with_hazard(events.where("coalesce(reason, 'rename') = 'rename'"), settings)
+
 
+def _with_hazard(events: DataFrame, settings: Settings) -> DataFrame:
+    return with_sql_names(events, settings).withColumn("hazard", event_hazard())
 
-def event_steps(settings: Settings) -> Column:
-    """An event's statements in order, as (statement_kind, statement).
+
+def event_steps(settings: Settings, registering: bool = True) -> Column:
+    """An event's statements in order, as (statement_kind, statement); all but those ``registering``, if so asked.
 
     Every change but a drop first makes sure that its table exists, so a log can be replayed from any point.
     """
-    changes = F.concat(
-        _definition_steps(settings, log.is_kind(log.CREATE_TABLE)), _registration_steps(), _column_steps(settings)
-    )
+    registrations = [_registration_steps()] if registering else []
+    changes = F.concat(_definition_steps(settings, log.is_kind(log.CREATE_TABLE)), *registrations, _column_steps(settings))
     return F.array_compact(
         F.when(log.is_unfollowed_rename(), F.array(_step("noop", F.lit(sql.NO_ALTERATION))))
         .when(log.is_kind(*log.DROPPING_KINDS), _drop_steps())
@@ -181,4 +194,34 @@ def event_steps(settings: Settings) -> Column:
 def event_statements(events: DataFrame, settings: Settings) -> DataFrame:
     """One row per statement of each vetted event, numbered by ``step``."""
     steps = numbered_steps(reaching_warehouse(events, settings), event_steps(settings))
-    return steps.select("seq", "step", "db", "tbl", "target_namespace", *_STEP_FIELDS)
+    statement = defused(F.col("statement"), F.col("hazard")).alias("statement")
+    return steps.select("seq", "step", "db", "tbl", "kind", "target_namespace", "statement_kind", statement, "hazard")
+
+
+def with_mergeable_steps(events: DataFrame, settings: Settings) -> DataFrame:
+    """Vetted events with their ``steps``, but for registrations: those are ``clauses``, for :func:`merged_steps`.
+
+    There is a clause per partition, which is null unless the partition is valid and the event ``is_runnable``.
+    """
+    is_accepted, hazard, keys = F.isnull("reason"), F.col("hazard"), sql.key_names(F.col("definition"))
+    is_runnable = is_accepted & hazard.isNull()
+
+    def clause(entry: Column) -> Column:
+        return F.when(is_runnable & entry["problem"].isNull(), sql.partition_clause(keys, entry["vals"], entry["rel_location"]))
+
+    steps = F.transform(event_steps(settings, False), lambda step: step.withField("statement", defused(step["statement"], hazard)))
+    drops_nothing = log.is_kind(log.DROP_PARTITION) & (F.size(F.array_compact("partitions.rel_location")) == 0)
+    excuse = F.when(~is_accepted & ~log.is_unfollowed_rename(), sql.NOT_SUPPORTED).when(drops_nothing, sql.NO_DROPS)
+    return _with_hazard(events, settings).withColumns(
+        {
+            "location": F.col("definition.location"),
+            "is_runnable": is_runnable,
+            "steps": F.when(excuse.isNull(), steps).otherwise(F.array(_step("noop", excuse))),
+            "clauses": F.transform("partitions", clause),
+        }
+    )
+
+
+def merged_steps() -> Column:
+    """The ``steps`` of one event, and then one statement for the ``clauses`` of several."""
+    return F.array_append("steps", _batch_step(identifier("tbl"), F.array_compact("clauses"), F.col("location")))

@@ -1,8 +1,7 @@
 """Whole scripts for the warehouse: one that replays the change log, and one that carries out a full sync.
 
-A script is a table with one row per statement. The warehouse takes names unquoted, so a catalog name with
-other characters than letters, digits, ``_`` and ``$`` would fail or, worse, change what a statement means.
-Statements with such a name have ``is_safe`` false, and are commented out in a script's text.
+A script is a table with one row per statement. Statements with a name or type that would break them or change their
+meaning have a ``hazard``, and are commented out.
 """
 
 from __future__ import annotations
@@ -13,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.functions import events as log, statements as sql
-from lakemirror.functions.definitions import column_names, or_empty
-from lakemirror.functions.sql_text import identifier, is_plain_identifier
+from lakemirror.functions.hazards import defused, table_hazard
+from lakemirror.functions.sql_text import identifier
 from lakemirror.operators.admission import accepted, filter_in_scope, once, vet_events
 from lakemirror.operators.batching import compact_partition_batches
 from lakemirror.operators.keyed import skew_join, stacked
@@ -37,18 +36,10 @@ from lakemirror.storage.scratch import materialize
 REPLAY_ORDER = ["seq", "batch_no", "step"]
 SYNC_ORDER = [*TABLE_KEY, "step"]
 
-_STATEMENT_COLUMNS = ["target_namespace", "statement_kind", "statement", "is_safe"]
 
-
-def _is_safe(*name_lists: Column) -> Column:
-    names = F.concat(F.array("tbl"), *map(or_empty, name_lists))
-    namespace = F.col("target_namespace").rlike(r'\A(?:[A-Za-z_][\w$]*|"[^"]+")\z')
-    return namespace & F.forall(names, is_plain_identifier)
-
-
-def _defined_names() -> Column:
-    definition = F.col("definition")
-    return F.concat(column_names(definition), or_empty(definition["partition_keys"]["name"]))
+def _statement_columns() -> list[Column | str]:
+    statement = defused(F.col("statement"), F.col("hazard")).alias("statement")
+    return ["target_namespace", "statement_kind", statement, F.isnull("hazard").alias("is_safe"), "hazard"]
 
 
 def _use_namespace() -> list[Column]:
@@ -77,11 +68,9 @@ def replay_commands(events: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def replay_script(commands: DataFrame, settings: Settings) -> DataFrame:
     """The statements of :func:`replay_commands`, in :data:`REPLAY_ORDER`. Each first selects its namespace."""
-    defines = ~log.is_unfollowed_rename() & ~log.is_kind(*log.DROPPING_KINDS)
-    is_safe = _is_safe(F.when(defines, _defined_names()), F.when(defines, F.col("added.name")))
     steps = F.concat(F.array(F.struct(*_use_namespace())), event_steps(settings))
-    statements = numbered_steps(reaching_warehouse(commands, settings).withColumn("is_safe", is_safe), steps)
-    return statements.select(*REPLAY_ORDER, *TABLE_KEY, *_STATEMENT_COLUMNS)
+    statements = numbered_steps(reaching_warehouse(commands, settings), steps)
+    return statements.select(*REPLAY_ORDER, *TABLE_KEY, *_statement_columns())
 
 
 def sync_script(plan: SyncPlan, settings: Settings) -> DataFrame:
@@ -90,7 +79,7 @@ def sync_script(plan: SyncPlan, settings: Settings) -> DataFrame:
     Per table: select the namespace, ensure root and table, drop stale directories, add partitions in batches.
     """
     tables = accepted(plan.tables).select(
-        "table_id", *TABLE_KEY, "location", "target_namespace", _is_safe(_defined_names()).alias("is_safe")
+        "table_id", *TABLE_KEY, "location", "target_namespace", table_hazard().alias("hazard")
     )
     drops = skew_join(stale_directories(plan.uncovered), tables, TABLE_KEY).select(
         "table_id",
@@ -106,10 +95,9 @@ def sync_script(plan: SyncPlan, settings: Settings) -> DataFrame:
     ]
     statements = materialize(stacked(*(rows.withColumn("phase", F.lit(phase)) for phase, rows in enumerate(phases))))
     steps = numbered(statements, ["table_id"], ["phase", "rank", "rel_dir"], "step")
-    return skew_join(steps, tables, ["table_id"]).select(*TABLE_KEY, F.col("step").cast("int"), *_STATEMENT_COLUMNS)
+    return skew_join(steps, tables, ["table_id"]).select(*TABLE_KEY, F.col("step").cast("int"), *_statement_columns())
 
 
 def write_script_text(script: DataFrame, order: Sequence[str], path: str) -> None:
     """Write a script as text files, to be run in the order of their names."""
-    commented = F.regexp_replace("statement", r"(?m)^", "-- ")
-    script.orderBy(*order).select(F.when(F.col("is_safe"), F.col("statement")).otherwise(commented)).write.text(path)
+    script.orderBy(*order).select("statement").write.text(path)

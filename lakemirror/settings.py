@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from enum import Enum
 
+from lakemirror.version import __version__
+
 COLUMN_CASINGS = ("NONE", "UPPER", "LOWER")
 
 
@@ -29,6 +31,8 @@ class Settings:
         exclude_tables: Java regular expression; a table whose whole name matches is not mirrored.
         exclude_databases: The same, for database names.
         column_casing: ``UPPER`` or ``LOWER`` if files spell their field names that way, else ``NONE``.
+        tool: The name under which statements sign the tables and roots that they create.
+        tool_version: The version in that signature.
     """
 
     default_namespace: str | None = None
@@ -39,6 +43,8 @@ class Settings:
     exclude_tables: str | None = None
     exclude_databases: str | None = None
     column_casing: str = "NONE"
+    tool: str = "lakemirror"
+    tool_version: str = __version__
 
     def __post_init__(self) -> None:
         if not self.default_namespace:

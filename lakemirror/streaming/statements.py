@@ -1,24 +1,51 @@
-"""The warehouse statements of a change stream, rendered as the events arrive."""
+"""An outbox of warehouse commands, which a consumer can run in the order in which they come.
+
+Each table has a round per day on which events for it were received. A round sends, in seq order, all its events so far
+from the least seq of that day on. So what follows a late event is sent again after it, and a late ``CREATE OR REPLACE``
+can't wipe out additions for good. Within a round, consecutive partition additions are merged into full statements.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakemirror.operators.admission import filter_in_scope, once, vet_events
+from lakemirror.functions import events as log
+from lakemirror.operators.admission import event_rejections, filter_in_scope, once, vet_events
+from lakemirror.operators.batching import in_runs, run_batches
+from lakemirror.operators.keyed import skew_join, stacked
+from lakemirror.operators.ordered import numbered
 from lakemirror.operators.placement import Warehouse
-from lakemirror.plans.ddl import event_statements
-from lakemirror.storage.store import BUCKET_BYTES
+from lakemirror.plans import ddl
+from lakemirror.schemas import REJECTIONS, TABLE_KEY
+from lakemirror.storage.scratch import materialize
+from lakemirror.storage.store import BUCKET_BYTES, Version
 from lakemirror.streaming.consumer import Consumer, unseen
 
+_ROUND_KEY = [*TABLE_KEY, "round_day"]
+_STEPS = "array<struct<statement_kind string, statement string>>"
+
 
-class StatementLog(Consumer):
-    """An append-only table with each event's statements, once, for whatever runs them on the warehouse."""
+class Outbox(Consumer):
+    """Keeps the commands of a change stream, numbered by ``step`` within each table, and what it had to refuse.
+
+    Everything is only appended to. A batch works out the rounds from its events' earliest day on, for their tables
+    alone, as a new ``revision`` of those rounds. Events that are read in the order of their delivery thus only ever
+    revise the present day; a consumer can take the rounds of earlier days as final.
+    """
 
     schemas = {
-        "result": (
-            "seq bigint, step int, db string, tbl string, target_namespace string, "
-            "statement_kind string, statement string"
-        )
+        # Each event's statements are rendered once, however often it is sent.
+        "journal": (
+            "seq bigint, db string, tbl string, kind string, day date, target_namespace string, location string, "
+            f"is_runnable boolean, steps {_STEPS}, clauses array<string>"
+        ),
+        "rounds": "db string, tbl string, round_day date, from_seq bigint, revision bigint",
+        "commands": (
+            "db string, tbl string, step bigint, round_day date, kind string, first_seq bigint, last_seq bigint, "
+            f"n_partitions int, target_namespace string, steps {_STEPS}, revision bigint"
+        ),
+        "rejected": REJECTIONS,
     }
 
     def __init__(self, spark: SparkSession, folder: str, warehouse: Warehouse, bucket_bytes: int = BUCKET_BYTES):
@@ -26,9 +53,57 @@ class StatementLog(Consumer):
         self.warehouse = warehouse
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return filter_in_scope(stream, self.warehouse.settings)
+        return filter_in_scope(stream, self.warehouse.settings).where(log.is_kind(*log.KNOWN_KINDS))
+
+    def result(self) -> DataFrame:
+        """The commands in force, each with the namespace to run it in and its ``steps`` (statement_kind, statement)."""
+        return _in_force(self.store.latest())
+
+    def rejected(self) -> DataFrame:
+        """Unsupported definitions, invalid partitions and unsafe names and types. None is in any runnable statement."""
+        return self.store.latest().read("rejected")
 
     def merge(self, batch: DataFrame) -> None:
-        version = self.store.latest()
-        vetted = vet_events(unseen(once(batch), version.read("result"), batch), self.warehouse)
-        version.commit(appended={"result": event_statements(vetted, self.warehouse.settings)})
+        before = self.store.latest()
+        events = materialize(vet_events(unseen(once(batch), before.read("journal"), batch), self.warehouse))
+        rendered = ddl.with_mergeable_steps(events, self.warehouse.settings).withColumn("day", F.col("received_at").cast("date"))
+        refused = event_rejections(events).unionByName(ddl.unsafe_events(events))
+        version = before.stage(appended={"journal": rendered.select(before.read("journal").columns), "rejected": refused})
+
+        revised = version.read_appended("journal").groupBy(*TABLE_KEY).agg(F.min("day").alias("from_day"))
+        recent = skew_join(version.read("journal"), revised, TABLE_KEY).where("day >= from_day")
+        rounds = recent.groupBy(*TABLE_KEY, F.col("day").alias("round_day")).agg(F.min("seq").alias("from_seq"))
+        revision = F.lit(before.number + 1).cast("bigint")
+        version = version.stage(appended={"rounds": rounds.withColumn("revision", revision)})
+
+        commands = materialize(_commands(_sent(version.read("journal"), version.read_appended("rounds"))))
+        standing = skew_join(_in_force(before), revised, TABLE_KEY).where("round_day < from_day")
+        steps_before = standing.groupBy(*TABLE_KEY).agg(F.max("step").alias("steps_before"))
+        ranked = numbered(commands, TABLE_KEY, ["round_day", "first_seq", "batch_no"], "rank")
+        stepped = skew_join(ranked, steps_before, TABLE_KEY, "left")
+        stepped = stepped.withColumns({"step": F.expr("coalesce(steps_before, 0) + rank"), "revision": revision})
+        version.commit(appended={"commands": stepped.select(before.read("commands").columns)})
+
+
+def _in_force(version: Version) -> DataFrame:
+    latest = version.read("rounds").groupBy(*_ROUND_KEY).agg(F.max("revision").alias("revision"))
+    commands = version.read("commands")
+    return skew_join(commands, latest, [*_ROUND_KEY, "revision"]).select(commands.drop("revision").columns)
+
+
+def _sent(journal: DataFrame, rounds: DataFrame) -> DataFrame:
+    """Each event once for every one of the ``rounds`` that sends it. A table has at most one round per day."""
+    of_table = rounds.groupBy(*TABLE_KEY).agg(F.collect_list(F.struct("round_day", "from_seq")).alias("rounds"))
+    sending = F.filter("rounds", lambda one: (F.col("day") <= one["round_day"]) & (F.col("seq") >= one["from_seq"]))
+    recent = journal.where(F.col("seq") >= rounds.agg(F.min("from_seq")).scalar())
+    return skew_join(recent, of_table, TABLE_KEY).withColumn("round_day", F.explode(sending["round_day"])).drop("rounds")
+
+
+def _commands(sent: DataFrame) -> DataFrame:
+    """The commands of rounds. Merged additions first ensure their table as their first runnable event defines it."""
+    events, registers = in_runs(sent, _ROUND_KEY, "clauses"), log.is_kind(*log.REGISTERING_KINDS)
+    single = events.source.where(~registers).withColumns({"first_seq": F.col("seq"), "last_seq": F.col("seq")})
+    leader = F.coalesce(F.min(F.when(F.col("is_runnable"), F.col("seq"))), F.min("seq")).alias("seq")
+    batches = skew_join(run_batches(events, leader), events.source.drop("clauses"), [*_ROUND_KEY, "seq"])
+    merged = batches.withColumns({"kind": F.lit(log.ADD_PARTITION), "steps": ddl.merged_steps()})
+    return stacked(single.withColumn("n_partitions", F.lit(0)), merged.withColumn("n_partitions", F.size("clauses"))).drop("clauses")

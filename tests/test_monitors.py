@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakemirror import Export, TableDefinition, Warehouse, fields, stream_table
-from lakemirror.jobs import ddl, streams, streams_sql
+from lakemirror.jobs import streams, streams_sql
 from lakemirror.settings import STANDARD
 from lakemirror.streaming.files import CurrentTotals, UnpublishedFiles
 from lakemirror.streaming.monitors import AuditLog, OvertakenEvents, PartitionBursts, ReplicationLoad
@@ -42,16 +42,6 @@ def test_batches_repeats_and_restarts_dont_matter(spark, odd_lake, tmp_path, mon
     assert_rows(consumer.result().select(*names), expected)
 
 
-def test_statements_are_appended_once_however_often_an_event_arrives(spark, odd_lake, tmp_path):
-    events = read_export(odd_lake, "catalog_events")
-    (tmp_path / "export").mkdir()
-    deliveries = Deliveries(spark, tmp_path / "export" / "catalog_events.parquet", "catalog_events")
-    for batch in (events[:600], events[400:]):
-        deliveries.add(batch)
-        statements = streams.stream_statements(spark, str(tmp_path / "export"), str(tmp_path / "statements"))
-    assert_rows(statements.drop("target_namespace"), ddl.export_ddl_plan(spark, odd_lake))
-
-
 def test_the_log_may_be_json_lines(spark, odd_lake, tmp_path):
     exact_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
     events = Export(spark, odd_lake)["catalog_events"]

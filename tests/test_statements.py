@@ -224,7 +224,7 @@ def test_replay_script_merges_routes_and_disarms(spark, tmp_path):
             f"ALTER EXTERNAL TABLE t1 DROP PARTITION LOCATION 'a'{AT_TABLE}",
         ]
     ]
-    assert_rows(spark.read.parquet(str(tmp_path / "rejected")).select("seq", "reason"), [(5, "unsupported")])
+    assert_rows(spark.read.parquet(str(tmp_path / "rejected")).select("reason"), [("unsafe_name",), ("unsupported",)])
 
 
 def test_sync_script_ensures_then_drops_then_adds(spark, tmp_path):
