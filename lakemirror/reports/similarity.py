@@ -2,20 +2,16 @@
 
 A table's signature is the set of its lower-cased column names, and similarity is the Jaccard index of two
 signatures. Equal signatures are collapsed first, so a schema that a third of all tables share is compared
-once. Two signatures are then compared only if they pass both of these, and their similarity is exact:
-
-* They share one of their rarest names, as any two similar enough must (prefix filtering; Chaudhuri et
-  al., 2006). This sets apart tables that merely have the same boilerplate columns.
-* They agree on a band of min-hashes (Broder, 1997). This sets apart tables that share a name by chance, and
-  misses about one pair in 100,000 at a similarity of 0.8, and fewer above.
+once. Two signatures are then compared only if they share two of their rarest names, as any two similar enough must
+(Wang, Li and Feng, 2012). That sets apart tables that have the same boilerplate columns or share a name by chance,
+and it misses no pair.
 """
 
 from __future__ import annotations
 
-import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.operators.graphs import connected_components
@@ -25,9 +21,6 @@ from lakemirror.storage.scratch import materialize
 MIN_NAMES = 5
 MIN_SIMILARITY = Fraction(4, 5)
 
-_HASHES_PER_BAND = 4
-_MISS_RATE = 1e-5
-
 
 def similar_schemas(tables: DataFrame, min_similarity: Fraction = MIN_SIMILARITY) -> DataFrame:
     """Every pair of similar tables, the lesser id first.
@@ -36,7 +29,9 @@ def similar_schemas(tables: DataFrame, min_similarity: Fraction = MIN_SIMILARITY
     """
     members, signatures = _signatures(tables)
     equal = signatures.where("n_tables > 1").selectExpr("id a", "id b", "1D similarity", "n_tables n_a", "n_tables n_b")
-    pairs = equal.unionByName(_similar_signatures(signatures, min_similarity)).select(
+    buckets = _buckets(signatures, min_similarity)
+    candidates = _pairs(buckets, buckets).where("a < b")
+    pairs = equal.unionByName(_similar(candidates, signatures, min_similarity)).select(
         "a",
         "b",
         "similarity",
@@ -59,7 +54,7 @@ def schema_families(tables: DataFrame, min_similarity: Fraction = MIN_SIMILARITY
     ``family_id`` is the least table id in the family, and ``is_oldest`` marks the likely original.
     """
     members, signatures = _signatures(tables)
-    linked = connected_components(_similar_signatures(signatures, min_similarity)).withColumnRenamed("node", "id")
+    linked = _components(signatures, min_similarity).withColumnRenamed("node", "id")
     assigned = skew_join(members, linked, ["id"], "left").selectExpr("table_id", "coalesce(least, id) family_id")
     assigned = materialize(assigned.join(tables.select("table_id", "db", "tbl", "created_at"), "table_id"))
     age = F.struct(F.isnull("created_at"), "created_at", "table_id")
@@ -78,22 +73,8 @@ def _signatures(tables: DataFrame) -> tuple[DataFrame, DataFrame]:
     return skew_join(signed, signatures, ["names"]).select("table_id", "id"), signatures
 
 
-def _bands(min_similarity: Fraction) -> Column:
-    """One hash per band of a signature's min-hashes, with enough bands to keep to the miss rate."""
-    band_agrees = min(float(min_similarity) ** _HASHES_PER_BAND, 1 - _MISS_RATE)
-    n_bands = math.ceil(math.log(_MISS_RATE, 1 - band_agrees))
-
-    def band(number: Column) -> Column:
-        def min_hash(row: Column) -> Column:
-            return F.array_min(F.transform("names", lambda name: F.xxhash64(number, row, name)))
-
-        return F.xxhash64(number, F.transform(F.sequence(F.lit(1), F.lit(_HASHES_PER_BAND)), min_hash))
-
-    return F.transform(F.sequence(F.lit(1), F.lit(n_bands)), band)
-
-
-def _similar_signatures(signatures: DataFrame, min_similarity: Fraction) -> DataFrame:
-    """Pairs (a, b) of different signatures with their ``similarity`` and their numbers of tables."""
+def _buckets(signatures: DataFrame, min_similarity: Fraction) -> DataFrame:
+    """Rows (bucket, id), such that any two similar signatures share a bucket. No bucket has just one."""
     if not 0 < min_similarity <= 1:
         raise ValueError("the least similarity must lie above 0 and be at most 1")
     part, whole = min_similarity.as_integer_ratio()
@@ -103,21 +84,48 @@ def _similar_signatures(signatures: DataFrame, min_similarity: Fraction) -> Data
         .groupBy("id")
         .agg(F.sort_array(F.collect_list(F.struct("uses", "name"))).alias("ranked"))
     )
-    rarest = F.expr(f"slice(ranked, 1, int(size(ranked) * {whole - part}L div {whole}) + 1)")
-    keyed = (
-        ranked.withColumns({"names": F.col("ranked.name"), "rarest": F.filter(rarest, lambda name: name["uses"] > 1)})
-        .where(F.size("rarest") > 0)
-        .select("id", "rarest", F.explode(_bands(min_similarity)).alias("band"))
-        .select("id", "band", F.explode("rarest.name").alias("name"))
-        .select("id", F.xxhash64("band", "name").alias("bucket"))
-    )
-    keyed = materialize(keyed)
-    tiles = tile_count(F.col("count"))
-    shared = keyed.groupBy("bucket").count().where("count > 1")
-    keyed = skew_join(keyed, shared.select("bucket", tiles.alias("left_tiles"), tiles.alias("right_tiles")), ["bucket"])
-    candidates = tiled_join(keyed.withColumnRenamed("id", "a"), keyed.withColumnRenamed("id", "b"), ["bucket"])
-    candidates = candidates.where("a < b").select("a", "b").distinct()
+    # All signatures end in one made-up name, so that two names are shared even where one real name would be enough.
+    padded = "array_append(transform(ranked, r -> if(r.uses > 1, xxhash64(r.name), null)), 0L)"
+    rarest = f"array_compact(slice({padded}, 1, int(size(ranked) * {whole - part}L div {whole}) + 2))"
+    firsts = ranked.selectExpr("id", f"{rarest} rarest").select("*", F.posexplode("rarest").alias("index", "first"))
+    pairs = firsts.selectExpr("id", "first", "explode(slice(rarest, index + 2, size(rarest))) second")
+    keyed = materialize(pairs.select(F.xxhash64("first", "second").alias("bucket"), "id"))
+    return materialize(skew_join(keyed, keyed.groupBy("bucket").count().where("count > 1").drop("count"), ["bucket"]))
+
 
+def _components(signatures: DataFrame, min_similarity: Fraction) -> DataFrame:
+    """The components of similar signatures, without comparing all pairs of near copies.
+
+    Each signature is first compared with the least one of each of its buckets, which links near copies. After that a
+    pair matters only if it spans components, and so has a signature outside the largest component of its bucket.
+    """
+    buckets = _buckets(signatures, min_similarity)
+    to_least = skew_join(buckets.withColumnRenamed("id", "b"), buckets.groupBy("bucket").agg(F.min("id").alias("a")), ["bucket"])
+    known = connected_components(_similar(to_least.where("a < b"), signatures, min_similarity))
+
+    labelled = skew_join(buckets, known.withColumnRenamed("node", "id"), ["id"], "left")
+    labelled = labelled.selectExpr("bucket", "id", "coalesce(least, id) component")
+    largest = F.max(F.struct("count", "component"))["component"].alias("largest")
+    mixed = labelled.groupBy("bucket", "component").count().groupBy("bucket").agg(largest, F.count("*").alias("n"))
+    labelled = materialize(skew_join(labelled, mixed.where("n > 1"), ["bucket"]))
+    outside = labelled.where("component != largest").selectExpr("bucket", "id", "component own")
+    spanning = _pairs(outside, labelled.select("bucket", "id", "component")).where("own != component")
+    links = _similar(spanning.selectExpr("least(a, b) a", "greatest(a, b) b"), signatures, min_similarity)
+    return connected_components(links.select("a", "b").union(known))
+
+
+def _pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The pairs of an id ``a`` of ``left`` and an id ``b`` of ``right`` in the same bucket."""
+    sides = {"left_tiles": left, "right_tiles": right}
+    counts = [side.groupBy("bucket").agg(tile_count(F.count("*")).alias(name)) for name, side in sides.items()]
+    left, right = (skew_join(side, counts[0].join(counts[1], "bucket"), ["bucket"]) for side in (left, right))
+    return tiled_join(left.withColumnRenamed("id", "a"), right.withColumnRenamed("id", "b"), ["bucket"])
+
+
+def _similar(candidates: DataFrame, signatures: DataFrame, min_similarity: Fraction) -> DataFrame:
+    """Those pairs (a, b) of signatures that are similar, with their ``similarity`` and their numbers of tables."""
+    part, whole = min_similarity.as_integer_ratio()
+    candidates = candidates.select("a", "b").distinct()
     for side in ("a", "b"):
         described = signatures.selectExpr(f"id {side}", f"names names_{side}", f"n_tables n_{side}")
         candidates = skew_join(candidates, described, [side])

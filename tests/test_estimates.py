@@ -121,3 +121,18 @@ def test_a_large_group_of_copies_gives_all_its_pairs_but_one_family(spark):
     copies = copies.withColumn("table_id", F.explode(F.sequence(F.lit(1), F.lit(n))))
     assert similarity.similar_schemas(copies).where("table_a < table_b").distinct().count() == n * (n - 1) // 2
     assert_rows(similarity.schema_families(copies).groupBy("family_id", "family_size").count(), [(1, n, n)])
+
+
+def test_thousands_of_near_copies_give_one_family_without_all_their_pairs(spark, monkeypatch):
+    compare, n_pairs = similarity._similar, []
+
+    def counting(candidates, *arguments):
+        n_pairs.append(candidates.select("a", "b").distinct().count())
+        return compare(candidates, *arguments)
+
+    monkeypatch.setattr(similarity, "_similar", counting)
+    shared = {f"c{n}": "int" for n in range(20)}
+    tables = [table(f"t{n}", n, cols=columns(**shared, **{f"own{n}": "int"})) for n in range(3000)]
+    families = similarity.schema_families(frame(spark, "catalog_tables", *tables))
+    assert_rows(families.select("family_id", "family_size").distinct(), [(0, 3000)])
+    assert sum(n_pairs) < 3000
