@@ -1,4 +1,4 @@
-"""The command line: one command per job, ``read`` for a mirrored table, and ``unused`` for old versions."""
+"""The command line: one command per job, ``read`` and ``sql`` for mirrored tables, and ``unused`` for old versions."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from lakemirror.mirror import Mirror
 from lakemirror.session import session_builder
 from lakemirror.settings import STANDARD, Settings
 from lakemirror.sources.external import read_table
+from lakemirror.sources.sql import query_mirror
 from lakemirror.storage.store import Store
 from lakemirror.version import STAMP
 
@@ -38,6 +39,7 @@ _OPTIONS = {
     "out_dir": {"metavar": "FOLDER", "help": "where the job keeps what it stores"},
     "as_of_seq": {"metavar": "SEQ", "type": int, "help": "the last event that the export reflects"},
     "earlier_dir": {"metavar": "FOLDER", "help": "an export from before the log begins"},
+    "mirror_dir": {"metavar": "FOLDER", "help": "the mirror that the log is for"},
     "settings": {"metavar": "FILE", "type": _settings_file, "help": "TOML file with the fields of Settings"},
     "interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
     "db": {"help": "the table's database"},
@@ -53,11 +55,16 @@ def _read(
     return read_table(Mirror.open(spark, mirror_dir, settings), db, tbl, where)
 
 
+def _sql(spark: SparkSession, mirror_dir: str, statement: str, settings: Settings = STANDARD) -> DataFrame:
+    """Run a SQL query over mirrored tables, each named as `db.tbl` in one pair of backticks."""
+    return query_mirror(Mirror.open(spark, mirror_dir, settings), statement)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lakemirror", description="Mirror a data lake's catalog with Spark.")
     parser.add_argument("--version", action="version", version=STAMP)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, job in {**JOBS, "read": _read}.items():
+    for name, job in {**JOBS, "read": _read, "sql": _sql}.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:

@@ -14,6 +14,8 @@ ALTER_TABLE = "alter_table"
 ADD_PARTITION = "add_partition"
 DROP_PARTITION = "drop_partition"
 ALTER_PARTITION = "alter_partition"
+# A change that the source committed, but of which the log doesn't tell what it was.
+UNREADABLE = "unreadable_message"
 
 KNOWN_KINDS = (CREATE_TABLE, DROP_TABLE, ALTER_TABLE, ADD_PARTITION, DROP_PARTITION, ALTER_PARTITION)
 # Kinds after which nothing earlier matters to a table.

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakemirror.mirror import Mirror
 from lakemirror.sources import metastore, notifications
 from lakemirror.sources.export import Export
 from lakemirror.storage.filesystem import literal_glob
-from lakemirror.storage.scratch import write_table
+from lakemirror.storage.scratch import materialize, write_table
 
 
 def _dump(spark: SparkSession, dump_dir: str) -> metastore.Loader:
@@ -21,17 +22,24 @@ def export_metastore_catalog(spark: SparkSession, dump_dir: str, out_dir: str) -
     return write_table(metastore.catalog_tables(load), f"{out_dir}/catalog_tables.parquet")
 
 
-def export_metastore_log(spark: SparkSession, dump_dir: str, out_dir: str, earlier_dir: str | None = None) -> DataFrame:
+def export_metastore_log(
+    spark: SparkSession, dump_dir: str, out_dir: str, earlier_dir: str | None = None, mirror_dir: str | None = None
+) -> DataFrame:
     """Add the new notifications in a dump to ``catalog_events``, and list all events.
 
-    Run it on every new dump; replication takes up the files that it adds. An export in ``earlier_dir``
-    locates the dropped partitions that were added before the log begins.
+    Run it on every new dump; replication takes up the files that it adds. Dropped partitions that were added before
+    the log begins are located by the mirror in ``mirror_dir``, or by an export in ``earlier_dir``. Those that neither
+    knows, and damaged messages, are added to ``lost_changes`` with the reason.
     """
     export = Export(spark, out_dir)
     events = notifications.parse_notifications(_dump(spark, dump_dir)("NOTIFICATION_LOG"))
     earlier = [Export(spark, earlier_dir)["catalog_partitions"]] if earlier_dir else []
+    if mirror_dir:
+        earlier.append(notifications.mirrored_locations(Mirror.open(spark, mirror_dir)))
     if export.has("catalog_events"):
         events = events.join(export["catalog_events"], "seq", "left_anti")
         earlier.append(notifications.mentions(export["catalog_events"]))
-    notifications.locate_drops(events, *earlier).write.mode("append").parquet(export.path("catalog_events"))
+    events = materialize(notifications.locate_drops(events, *earlier))
+    notifications.lost_changes(events).write.mode("append").parquet(f"{out_dir}/lost_changes.parquet")
+    events.write.mode("append").parquet(export.path("catalog_events"))
     return export["catalog_events"]

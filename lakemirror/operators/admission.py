@@ -98,7 +98,8 @@ def vet_events(events: DataFrame, warehouse: Warehouse) -> DataFrame:
     reason = F.coalesce(
         F.when(~F.col("ok"), "failed"),
         log.exclusion(warehouse.settings),
-        F.when(~log.is_kind(*log.KNOWN_KINDS), "unknown_kind")
+        F.when(log.is_kind(log.UNREADABLE), log.UNREADABLE)
+        .when(~log.is_kind(*log.KNOWN_KINDS), "unknown_kind")
         .when(log.is_unfollowed_rename(), "rename")
         .when(log.is_kind(*log.DROPPING_KINDS), None)
         .when(definition_problem(F.col("definition")).isNotNull(), "unsupported")

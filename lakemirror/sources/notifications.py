@@ -1,17 +1,25 @@
 """The change log from a Hive metastore's ``NOTIFICATION_LOG``, so that nothing has to run in the metastore.
 
-A notification's message is JSON. The tables and partitions in it are again JSON, in Thrift's encoding: fields
-go by number, a list is ``[type, length, entries...]`` and a map is ``[key type, value type, size, {entries}]``.
+A notification's message is JSON, perhaps gzipped and then in base 64. The tables and partitions in it are again JSON,
+in Thrift's encoding: fields go by number, a list is ``[type, length, entries...]`` and a map is
+``[key type, value type, size, {entries}]``.
 """
 
 from __future__ import annotations
 
+import base64
+import gzip
+import zlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.functions import events as log
 from lakemirror.functions.definitions import or_empty
+from lakemirror.functions.locations import absolute_location
 from lakemirror.functions.times import utc_clock_time
+from lakemirror.mirror import Mirror
+from lakemirror.operators.admission import rejections
 from lakemirror.operators.keyed import skew_join, stacked
 from lakemirror.operators.ordered import Ordered
 from lakemirror.schemas import PARTITION_KEY, TABLE_KEY
@@ -67,11 +75,24 @@ def _partitions(texts: Column) -> Column:
     return F.transform(F.transform(F.array_compact(texts), lambda text: F.from_json(text, _PARTITION)), described)
 
 
+def _decompressed(message: Column) -> Column:
+    """Spark has no function for gzip, so the messages that begin with its magic number go through Python."""
+
+    @F.udf("string", useArrow=True)
+    def inflate(packed: str | None) -> str | None:
+        try:
+            return packed and gzip.decompress(base64.b64decode(packed)).decode()
+        except (OSError, EOFError, ValueError, zlib.error):
+            return None
+
+    return F.coalesce(inflate(F.when(message.startswith("H4sI"), message)), message)
+
+
 def parse_notifications(notifications: DataFrame) -> DataFrame:
     """Notifications about tables as rows of the change log. Works on a stream too.
 
     A dropped partition has no location yet, as its message only gives the values; see :func:`locate_drops`.
-    The metastore logs only what succeeded, so ``ok`` is false just for a message that can't be read.
+    The metastore logs only what succeeded, so all are ``ok``; one whose message is damaged has a kind of its own.
     """
     message, table, old_table = F.col("message"), F.col("table"), F.col("old_table")
     keys = or_empty(_columns(table["8"])["name"])
@@ -88,15 +109,15 @@ def parse_notifications(notifications: DataFrame) -> DataFrame:
     committed_at = utc_clock_time(F.timestamp_seconds("EVENT_TIME"))
     return (
         notifications.where("TBL_NAME is not null")
-        .withColumns({"message": F.from_json("MESSAGE", _MESSAGE), "kind": F.lower("EVENT_TYPE")})
+        .withColumns({"message": F.from_json(_decompressed(F.col("MESSAGE")), _MESSAGE), "kind": F.lower("EVENT_TYPE")})
         .withColumn("table", F.from_json(F.coalesce(message["tableObjAfterJson"], message["tableObjJson"]), _TABLE))
         .withColumn("old_table", F.from_json(message["tableObjBeforeJson"], _TABLE))
         .select(
             F.col("EVENT_ID").cast("bigint").alias("seq"),
             committed_at.alias("event_time"),
             committed_at.alias("received_at"),
-            "kind",
-            message["db"].isNotNull().alias("ok"),
+            F.when(message["db"].isNull(), log.UNREADABLE).otherwise(F.col("kind")).alias("kind"),
+            F.lit(True).alias("ok"),
             F.coalesce(table["2"]["str"], "DB_NAME").alias("db"),
             F.coalesce(table["1"]["str"], "TBL_NAME").alias("tbl"),
             _definition(table).alias("new_def"),
@@ -116,12 +137,25 @@ def mentions(events: DataFrame) -> DataFrame:
     return listed.select(*TABLE_KEY, "seq", "is_drop", "pos", "col.*")
 
 
+def mirrored_locations(mirror: Mirror) -> DataFrame:
+    """Where a mirror has each partition's ``vals``, for :func:`locate_drops`."""
+    partitions = skew_join(mirror.partitions, mirror.tables.select(*TABLE_KEY, "location"), TABLE_KEY)
+    return partitions.select(*PARTITION_KEY, absolute_location("location", "rel_location").alias("location"))
+
+
+def lost_changes(events: DataFrame) -> DataFrame:
+    """What the mirror won't be able to follow, as rejections: an ``unreadable_message``, or an ``unlocated_drop``."""
+    unlocated = mentions(events).where("is_drop and location is null").withColumn("pos", F.col("pos") + 1)
+    unlocated = unlocated.withColumns({"kind": F.lit(log.DROP_PARTITION), "reason": F.lit("unlocated_drop")})
+    return rejections(events.where(log.is_kind(log.UNREADABLE)).withColumn("reason", F.col("kind"))).union(rejections(unlocated))
+
+
 def locate_drops(events: DataFrame, *earlier: DataFrame) -> DataFrame:
     """Give each dropped partition the location that it last had, since the mirror drops by location.
 
     That is the location in the last event before the drop that added or altered the partition. What came
-    before ``events`` can be given as ``earlier``: :func:`mentions` of older events, or catalog partitions
-    from before all events. The location of a partition that none of them knows stays null.
+    before ``events`` can be given as ``earlier``: :func:`mentions` of older events, and catalog partitions or
+    :func:`mirrored_locations` from before all events. The location of a partition that none of them knows stays null.
     """
     events, is_drop = materialize(events), log.is_kind(log.DROP_PARTITION)
     dropped = mentions(events).where("is_drop").select(*PARTITION_KEY).distinct()

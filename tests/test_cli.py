@@ -25,6 +25,8 @@ def test_sync_and_then_read(spark, export, tmp_path, capsys):
 
     main(["read", mirror, "sales", "t1", "--save", saved])
     assert_rows(spark.read.parquet(saved), [(1, "one"), (2, "two")])
+    main(["sql", mirror, "select upper(word) from `sales.t1` where id = 2"])
+    assert "TWO" in capsys.readouterr().out
 
 
 def test_unused_lists_what_a_later_run_has_replaced(spark, export, tmp_path, capsys):

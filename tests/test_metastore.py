@@ -1,5 +1,7 @@
 """Reading a metastore's own tables. Its messages are written by the Hive classes that ship with Spark."""
 
+import base64
+import gzip
 from datetime import datetime
 
 import pyarrow as pa
@@ -7,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lakemirror import Export
-from lakemirror.jobs import ingest
+from lakemirror.jobs import ingest, sync
 from tests.support.rows import (
     assert_rows,
     catalog_partition,
@@ -120,6 +122,7 @@ def test_notifications_give_back_the_events(spark, tmp_path, dumps):
     ]
     messages = Messages(spark)
     log = [(e["seq"], NOON_SECONDS, e["kind"].upper(), e["db"], e["tbl"], messages.of(e).toString()) for e in events]
+    log[1] = (*log[1][:-1], base64.b64encode(gzip.compress(log[1][-1].encode())).decode())
     # The damaged message is made up for the test.
     log += [(8, NOON_SECONDS, "DROP_TABLE", "sales", "t1", "damaged"), (9, 0, "CREATE_DATABASE", "new", None, "{}")]
     earlier = write_export(tmp_path / "earlier", catalog_partitions=[catalog_partition(1, "older", "2", "")])
@@ -129,5 +132,17 @@ def test_notifications_give_back_the_events(spark, tmp_path, dumps):
         ingest.export_metastore_log(spark, dump, str(tmp_path / "export"), earlier)
 
     events[-1]["new_def"] = {}
-    events.append(event(8, "drop_table", ok=False, new_def={}, partition_list=None))
+    events.append(event(8, "unreadable_message", new_def={}, partition_list=None))
     assert_rows(Export(spark, str(tmp_path / "export"))["catalog_events"], frame(spark, "catalog_events", *events))
+    lost = spark.read.parquet(str(tmp_path / "export" / "lost_changes.parquet"))
+    assert_rows(lost.select("seq", "vals", "reason"), [(4, ["3", "z"], "unlocated_drop"), (8, None, "unreadable_message")])
+
+
+def test_the_mirror_locates_a_dropped_partition_that_is_older_than_the_log(spark, tmp_path):
+    source = write_export(tmp_path / "source", catalog_tables=[table()], catalog_partitions=[catalog_partition(1, "old", "1", "x")])
+    sync.initial_sync(spark, source, str(tmp_path / "mirror"))
+    drop = event(1, "drop_partition", partition("old", "1", "x"))
+    row = 1, NOON_SECONDS, "DROP_PARTITION", "sales", "t1", Messages(spark).of(drop).toString()
+    dump = write_dump(tmp_path, NOTIFICATION_LOG=["EVENT_ID EVENT_TIME EVENT_TYPE DB_NAME TBL_NAME MESSAGE", row])
+    events = ingest.export_metastore_log(spark, dump, str(tmp_path / "export"), mirror_dir=str(tmp_path / "mirror"))
+    assert_rows(events, frame(spark, "catalog_events", drop))
