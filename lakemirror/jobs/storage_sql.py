@@ -11,6 +11,33 @@ select table_id, path, first(partition_id order by length(place) desc, partition
 from holders join {t.DATA_FILES} on starts_with(path, place || '/') group by table_id, path, size
 """
 
+_DECODED_VALUE = t.joined(
+    """list_transform(regexp_extract_all(substr(segment, strpos(segment, '=') + 1), '(?s)%[0-7][0-9a-fA-F]|.'),
+        lambda piece: if(length(piece) = 3, chr(try_cast('0x' || piece[2:] as int)), piece))""",
+    "",
+)
+
+DISCOVERED_PARTITIONS = f"""
+with uncovered as (
+    select table_id, db, tbl, partition_keys, size,
+        string_split({t.relative("c.location", "path")}, '/')[:-2][:len(partition_keys)] segments
+    from catalog_tables c join {t.DATA_FILES} on {t.under("c.location", "path")}
+    where {t.supported("c")} and len(partition_keys) > 0 and not exists (
+        from catalog_partitions p where p.db = c.db and p.tbl = c.tbl and {t.under("p.location", "path")})),
+found as (
+    select table_id, db, tbl, segments, list_transform(segments, lambda segment: {_DECODED_VALUE}) vals,
+        count(*) n_files, sum(size)::bigint n_bytes
+    from uncovered
+    where list_transform(segments, lambda s: lower(regexp_extract(s, '(?s)^([^=]*=).', 1)))
+        = list_transform(partition_keys, lambda k: lower(k.name) || '=')
+    group by table_id, db, tbl, segments)
+select table_id, {t.joined("segments", "/")} rel_location, {t.joined("vals", "/")} spec,
+    case when {t.has_default("vals")} then 'default_value'
+        when exists (from catalog_partitions p where p.db = f.db and p.tbl = f.tbl and p.vals = f.vals) then 'elsewhere'
+        else 'new' end status, n_files, n_bytes
+from found f
+"""
+
 DEFAULT_PARTITIONS = f"""
 select partition_id, db, tbl,
     list_position(list_transform(vals, lambda v: upper(v)), '__HIVE_DEFAULT_PARTITION__') first_pos,

@@ -77,7 +77,7 @@ JOB_SQL = {
     ddl.ddl_create_roots: ddl_sql.ROOT_STATEMENTS,
     ddl.ddl_add_partitions: ddl_sql.ADD_PARTITION_STATEMENTS,
     ddl.ddl_drop_statements: ddl_sql.DROP_STATEMENTS,
-    streams.replicate_with_files: streams_sql.CAUGHT_UP_PARTITIONS,
+    streams.replicate_with_files: streams_sql.CAUGHT_UP_FILES,
     streams.audit_log: streams_sql.AUDIT_LOG,
     streams.stream_replication_load: streams_sql.REPLICATION_LOAD,
     streams.stream_out_of_order_events: streams_sql.OVERTAKEN_EVENTS,
@@ -93,3 +93,7 @@ def test_job_gives_what_its_sql_states(spark, lake, job):
 
 def test_statement_plan_has_the_steps_that_its_sql_states(spark, lake):
     assert_matches_sql(ddl.export_ddl_plan(spark, lake).drop("statement"), lake, ddl_sql.STATEMENT_KINDS)
+
+
+def test_discovered_partitions_are_those_that_their_sql_states(spark, sample_lake):
+    assert_matches_sql(storage.discover_partitions(spark, sample_lake), sample_lake, storage_sql.DISCOVERED_PARTITIONS)
