@@ -38,7 +38,7 @@ def test_quoted_tables_without_columns_each_in_its_own_dialect(scan):
         ({"serde_params": {"quoteChar": ","}}, "a\n"),
         ({"serde_params": {"quoteChar": '"'}, "cols": columns(a="int")}, "a\n"),
     )
-    assert_rows(found, [(0, 3, "c1=a;c2=b,\n\;c3="), (0, 1, "c1= c "), (1, 2, "c1='\r\n;c2=^")])
+    assert_rows(found, [(0, 3, "c1=a;c2=b,\n\\;c3="), (0, 1, "c1= c "), (1, 2, "c1='\r\n;c2=^")])
 
 
 @pytest.mark.parametrize("reader", [scan_csv_texts, scan_xml_texts])
