@@ -25,7 +25,9 @@ def whole_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias(name)
 
 
-def map_batches(rows: DataFrame, compute: Callable[[Batches], Iterable[Sequence]], schema: str | StructType) -> DataFrame:
+def map_batches(
+    rows: DataFrame, compute: Callable[[Batches], Iterable[Sequence]], schema: str | StructType
+) -> DataFrame:
     """``mapInArrow`` for a function that yields lists of columns: Arrow arrays, numpy arrays or Python lists."""
     ship_package(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

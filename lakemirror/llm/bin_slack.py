@@ -24,7 +24,8 @@ def minimum_slack_patterns(histogram: Mapping[int, int], capacity: int) -> Itera
     remaining = {length: histogram[length] for length in sorted(histogram, reverse=True) if histogram[length]}
     while remaining:
         longest = next(iter(remaining))
-        counts = Counter([longest]) + fullest_multiset(remaining | {longest: remaining[longest] - 1}, capacity - longest)
+        others = remaining | {longest: remaining[longest] - 1}
+        counts = Counter([longest]) + fullest_multiset(others, capacity - longest)
         # Taking items away offers no better choice, so a pattern stays the best for as long as it can be had.
         repeats = min(remaining[length] // count for length, count in counts.items())
         for length, count in counts.items():
@@ -35,7 +36,7 @@ def minimum_slack_patterns(histogram: Mapping[int, int], capacity: int) -> Itera
 
 
 def fullest_multiset(available: Mapping[int, int], room: int) -> Counter[int]:
-    """How many of each ``available`` length add up closest to ``room`` without passing it. Earlier ones are preferred."""
+    """The counts of ``available`` lengths that come closest to ``room`` without passing it; earlier lengths first."""
     within_room = (2 << room) - 1
     reachable = 1  # Bit s says that some of the bundles so far add up to s.
     history = []

@@ -83,7 +83,9 @@ def word_features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return features.view(np.int64), np.concatenate([owner for _, owner in families])
 
 
-def forward_backward(potentials: np.ndarray, transitions: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def forward_backward(
+    potentials: np.ndarray, transitions: np.ndarray, bounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The marginals of all positions of many sequences, and how often each transition is expected in them.
 
     Messages are rescaled at every step, so sequences may be of any length.

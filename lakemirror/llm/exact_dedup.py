@@ -81,7 +81,8 @@ class ExactDeduplicator:
         return self
 
     def _drain(self, writer: DataStreamWriter, name: str) -> None:
-        writer.option("checkpointLocation", self._folder.url(name)).trigger(availableNow=True).start().awaitTermination()
+        query = writer.option("checkpointLocation", self._folder.url(name)).trigger(availableNow=True).start()
+        query.awaitTermination()
 
     def _record(self, batch: DataFrame, batch_no: int) -> None:
         """Store a batch's arrivals, the state entries they changed, and the hits whose bytes differ."""
@@ -149,16 +150,18 @@ class ExactDeduplicator:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row per distinct text. They are written to files first, as the state refers to texts by place."""
+    """``docs`` with one row per distinct text. They are written out first, as the state refers to texts by place."""
     spool = new_folder(docs.sparkSession, "spool")
     docs.write.parquet(spool)
-    return ExactDeduplicator(docs.sparkSession, spool, new_folder(docs.sparkSession, "dedup")).catch_up().kept_documents()
+    deduplicator = ExactDeduplicator(docs.sparkSession, spool, new_folder(docs.sparkSession, "dedup"))
+    return deduplicator.catch_up().kept_documents()
 
 
 def _place(docs: DataFrame) -> Column:
     """The id of a row that is being read from a file, and where it lies."""
     metadata = docs.metadataColumn("_metadata")
-    fields = F.col("doc_id").cast("long").alias("doc_id"), metadata.file_path.alias("file"), metadata.row_index.alias("row")
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    fields = doc_id, metadata.file_path.alias("file"), metadata.row_index.alias("row")
     return F.struct(*fields).alias("place")
 
 

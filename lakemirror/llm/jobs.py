@@ -51,8 +51,10 @@ def byte_pair_encoding(end_id: int, tokenizer_dir: str | None = None) -> Encodin
     return Encoding(vocabulary_file("byte_bpe_50k.json", tokenizer_dir), end_id)
 
 
-def standard_mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget: float = 1.5, max_epochs: float = 2) -> Mix:
-    """Mix ``budget`` times the words of ``docs``. The sources, in order of their names, take the ``weights`` in turn."""
+def standard_mix(
+    docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget: float = 1.5, max_epochs: float = 2
+) -> Mix:
+    """Mix ``budget`` times the words of ``docs``. The sources, ordered by name, take the ``weights`` in turn."""
     inventory = Inventory.of(docs)
     sizes = inventory.source_sizes
     targets = capped_targets(sizes, dict(zip(sizes, cycle(weights))), budget * sum(sizes.values()), max_epochs)

@@ -87,7 +87,8 @@ class LanguageIdentifier:
 def _with_letters(words: Words) -> tuple[Words, np.ndarray]:
     """The words that have a letter, and the place of each among all words of its text."""
     kept = pc.match_substring_regex(words.distinct, r"\pL").to_numpy(zero_copy_only=False)[words.codes]
-    return Words(words.distinct, words.codes[kept], ragged.bounds_of(kept)[words.bounds]), ragged.places(words.bounds)[kept]
+    lettered = Words(words.distinct, words.codes[kept], ragged.bounds_of(kept)[words.bounds])
+    return lettered, ragged.places(words.bounds)[kept]
 
 
 def _excerpts(docs: DataFrame, n_docs: int, n_chars: int, seed: int) -> pa.Table:
@@ -100,7 +101,8 @@ def _excerpts(docs: DataFrame, n_docs: int, n_chars: int, seed: int) -> pa.Table
     # Roughly a document's rank in a shuffle of its language.
     rank = uniform("text", F.lit(seed)) * F.col("n_docs")
     start = 1 + uniform(F.lit(seed), "text") * F.greatest(F.length("text") - n_chars, F.lit(0))
-    drawn = labelled.join(F.broadcast(sizes), "lang").withColumn("rank", rank).where(F.col("rank") * len(counts) < n_docs)
+    ranked = labelled.join(F.broadcast(sizes), "lang").withColumn("rank", rank)
+    drawn = ranked.where(F.col("rank") * len(counts) < n_docs)
     excerpts = drawn.select("rank", "lang", F.substring("text", start.cast("int"), n_chars).alias("text"))
     return excerpts.distinct().orderBy("rank", "lang", "text").limit(n_docs).toArrow()
 

@@ -33,7 +33,7 @@ class PieceModel:
 
         Single bytes that are missing get the least weight, so that every text has a segmentation.
         """
-        usable = {piece: weight for piece, weight in weights.items() if b" " not in piece[1:] and piece == piece.lower()}
+        usable = {piece: weights[piece] for piece in weights if b" " not in piece[1:] and piece == piece.lower()}
         usable = dict.fromkeys((bytes([byte]) for byte in range(256)), min(usable.values(), default=1.0)) | usable
         shares = np.array(list(usable.values())) / sum(usable.values())
         return cls(tuple(usable), np.log(np.append(shares * (1 - _PRIOR_END_PROBABILITY), _PRIOR_END_PROBABILITY)))
@@ -42,7 +42,7 @@ class PieceModel:
     def from_sentencepiece(cls, path: str) -> PieceModel:
         """The pieces and scores of a SentencePiece file.
 
-        A unigram file's scores are log probabilities. A BPE file's are negated ranks, which Zipf's law makes weights of.
+        A unigram file's scores are log probabilities. A BPE file's are negated ranks, and are weighted by Zipf's law.
         """
         vocabulary = SentencePieceProcessor(model_file=path)
         special = vocabulary.is_control, vocabulary.is_unknown, vocabulary.is_unused, vocabulary.is_byte

@@ -83,7 +83,8 @@ class LexiconAutomaton:
                 self._table = np.concatenate([self._table, np.full_like(self._table, _UNKNOWN)])
                 self._nearest = np.concatenate([self._nearest, self._nearest])
             endings = ((edits, *self._endings[node]) for node, edits in state if node in self._endings)
-            self._nearest[number] = min(((edits, term) for edits, term, most in endings if edits <= most), default=(0, -1))
+            within_reach = [(edits, term) for edits, term, most in endings if edits <= most]
+            self._nearest[number] = min(within_reach, default=(0, -1))
         return number
 
     def _follow(self, number: int, symbol: int) -> None:

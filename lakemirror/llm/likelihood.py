@@ -116,7 +116,8 @@ def _score_tokens(vocabulary: DataFrame, model: PieceModel) -> DataFrame:
 
 def _most_frequent(scored: DataFrame, limit: int) -> pa.Table:
     """At most ``limit`` short tokens: the most frequent ones, as told by a histogram of a few hundred bands."""
-    short = scored.where(F.octet_length("token") <= _MAX_FREQUENT_BYTES).withColumn("band", F.floor(8 * F.log2("n_all")))
+    banded = scored.withColumn("band", F.floor(8 * F.log2("n_all")))
+    short = banded.where(F.octet_length("token") <= _MAX_FREQUENT_BYTES)
     histogram = sorted(short.groupBy("band").count().collect(), reverse=True)
     n_tokens = accumulate(count for _, count in histogram)
     bands = [band for (band, _), total in zip(histogram, n_tokens, strict=True) if total <= limit]
@@ -132,9 +133,11 @@ def _add_up(texts: DataFrame, scored: DataFrame, frequent: pa.Table) -> DataFram
         found = shared.value.select(_MEASURES).take(pc.index_in(distinct, shared.value["token"]))
         totals = [ragged.sums(found[name].fill_null(0).to_numpy()[codes], bounds) for name in _MEASURES]
         is_rare = found["score"].is_null().to_numpy()[codes]
-        return [np.diff(bounds), *totals, ragged.lists(distinct.take(codes[is_rare]), ragged.bounds_of(is_rare)[bounds])]
+        rare = ragged.lists(distinct.take(codes[is_rare]), ragged.bounds_of(is_rare)[bounds])
+        return [np.diff(bounds), *totals, rare]
 
-    partial = map_texts(texts, add_frequent, "n_tokens long, n_known long, base_score double, score double, rare array<string>")
+    schema = "n_tokens long, n_known long, base_score double, score double, rare array<string>"
+    partial = map_texts(texts, add_frequent, schema)
     partial = saved(partial.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
     rare = skew_join(partial.select("row", F.explode("rare").alias("token")), scored, ["token"])
     rest = rare.groupBy("row").agg(F.struct(*(F.sum(name).alias(name) for name in _MEASURES)).alias("rest"))

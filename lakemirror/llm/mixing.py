@@ -137,7 +137,8 @@ def _schedule(spark: SparkSession, n_blocks: list[int], n_tasks: int) -> DataFra
 def _blocks(rows: DataFrame, block_size: int, seed: int) -> DataFrame:
     """The spans of rows that make up each (source_no, block)."""
     epochs = F.explode(F.sequence(F.lit(0), F.expr("(quota - 1) div source_size"))).alias("epoch")
-    passes = rows.where("size > 0 and quota > 0").select("source_no", "source", "quota", "doc_id", "row_id", "size", epochs)
+    wanted = rows.where("size > 0 and quota > 0")
+    passes = wanted.select("source_no", "source", "quota", "doc_id", "row_id", "size", epochs)
     passes = passes.withColumn("draw", F.xxhash64("doc_id", "epoch", F.lit(seed)))
     tape = Ordered.by(passes, ["source_no"], "epoch", "draw", "doc_id", "size", "row_id")
     laid = tape.running(end=(F.sum, F.col("size"))).rows

@@ -137,7 +137,8 @@ def _components(sets: DataFrame, texts: DataFrame, join: ChosenPaths) -> DataFra
     while 0 < (n_crowded := leaves.where(is_crowded).where(_IS_OUTSIDE).count()) <= n_before / 2:
         links = _confirm(_nearest_pivots(leaves.where(is_crowded), seed=n_crowded), texts, join)
         known, n_before = connected_components(links.union(known)), n_crowded
-        leaves = saved(_unsettled(_with_components(leaves.select("node", "doc_id", "weight", "tokens"), known)), "members")
+        members = _with_components(leaves.select("node", "doc_id", "weight", "tokens"), known)
+        leaves = saved(_unsettled(members), "members")
     return connected_components(_confirm(_suspects(leaves, join), texts, join).union(known))
 
 
@@ -161,7 +162,7 @@ def _token(place: Column, tokens: str = "tokens") -> Column:
 
 
 def _roots(sets: DataFrame, join: ChosenPaths) -> DataFrame:
-    """Each tree's first step takes tokens of its own for as long as there are any, which makes the trees independent."""
+    """Each tree's first step takes tokens of its own while there are any, which makes the trees independent."""
     first = F.col("tree") * _TOKENS_PER_STEP
     drawn = _drawn_places(F.col("tree"), F.lit(join.seed))
     has_own = first + _TOKENS_PER_STEP <= N_TOKENS
@@ -207,7 +208,7 @@ def _nearest_pivots(members: DataFrame, seed: int) -> DataFrame:
 def _best_pairs(choices: DataFrame) -> DataFrame:
     """For each document one ``group`` to confirm, whose ``doc_ids`` are it and its pivot of greatest ``promise``."""
     best = choices.groupBy("doc_id").agg(F.min(F.struct(-F.col("promise"), "pivot")).pivot.alias("pivot"))
-    return best.select(F.col("doc_id").alias("group"), F.array("pivot", "doc_id").alias("doc_ids"), F.hash("doc_id").alias("task"))
+    return best.selectExpr("doc_id as group", "array(pivot, doc_id) as doc_ids", "hash(doc_id) as task")
 
 
 def _with_components(rows: DataFrame, known: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ from lakemirror.operators.ordered import numbered
 CAPACITY = 2048
 
 # The seats that one pattern has for one length. Seats are numbered through all lengths, shortest first.
-_SEATS = np.dtype([(name, np.int64) for name in ("length", "first_sequence", "first_offset", "per_sequence", "n_seats")])
+_SEAT_FIELDS = "length", "first_sequence", "first_offset", "per_sequence", "n_seats"
+_SEATS = np.dtype([(name, np.int64) for name in _SEAT_FIELDS])
 
 
 def pack_documents(docs: DataFrame, encoding: Encoding, capacity: int = CAPACITY) -> DataFrame:
@@ -44,7 +45,8 @@ def cut_pieces(docs: DataFrame, encoding: Encoding, capacity: int = CAPACITY) ->
             pieces = ragged.bounds_of((doc_tokens + capacity - 1) // capacity)
             doc, start = ragged.owners(pieces), ragged.places(pieces) * capacity
             length = np.minimum(capacity, doc_tokens[doc] - start)
-            yield [chunk["doc_id"].take(doc), start, length, doc_tokens[doc], ragged.binaries(ids, ragged.bounds_of(length))]
+            piece_ids = ragged.binaries(ids, ragged.bounds_of(length))
+            yield [chunk["doc_id"].take(doc), start, length, doc_tokens[doc], piece_ids]
 
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
     return map_batches(docs.select("doc_id", whole_text()), cut, schema)
@@ -72,7 +74,8 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             yield [batch["_piece"], seats["first_sequence"][at] + repeat, seats["first_offset"][at] + place * length]
 
     narrow = keyed.select("_piece", "length", "doc_id", "start", F.xxhash64("doc_id", "start").alias("draw"))
-    ranked = numbered(narrow, ["length"], ["draw", "doc_id", "start", "_piece"], "rank").select("_piece", "length", "rank")
+    order = ["draw", "doc_id", "start", "_piece"]
+    ranked = numbered(narrow, ["length"], order, "rank").select("_piece", "length", "rank")
     places = saved(map_batches(ranked, take_seats, "_piece long, sequence_id long, offset long"), "places")
     return join_numbers(keyed, places, ["_piece"]).select(*pieces.columns, "sequence_id", "offset")
 
@@ -89,7 +92,7 @@ def _seats(patterns: Iterable[Pattern]) -> np.ndarray:
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
-    """One row per sequence: sequence_id, the offsets at which its pieces begin, n_tokens, and ids padded to capacity."""
+    """Per sequence: sequence_id, the offsets at which its pieces begin, n_tokens, and its ids padded to capacity."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     sequences = placed.groupBy("sequence_id").agg(in_order.alias("pieces"), F.sum("length").alias("n_tokens"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))

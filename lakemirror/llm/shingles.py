@@ -60,7 +60,7 @@ def _odd_numbers(count: int, seed: int) -> np.ndarray:
 
 
 def spanning_links(sets: Sequence[np.ndarray], threshold: Fraction) -> Iterator[tuple[int, int]]:
-    """Pairs of the non-empty ``sets`` with a Jaccard similarity of ``threshold`` or more; as few as connect the same."""
+    """Pairs of non-empty ``sets`` with a Jaccard similarity of ``threshold`` or more; as few as connect the same."""
     sizes = np.array([len(members) for members in sets])
     bounds = ragged.bounds_of(sizes)
     universe, codes = np.unique(np.concatenate(sets), return_inverse=True)

@@ -57,7 +57,11 @@ def count_below(ascending: Sequence, element_type: str, key: Column) -> Column:
     """How many of the ``ascending`` values are less than ``key``, by binary search; zero for null."""
     values = constant_array(ascending, element_type)
     steps = constant_array([1 << bit for bit in reversed(range(len(ascending).bit_length()))], "int")
-    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(values, n + step - 1) < key, n + step).otherwise(n))
+
+    def advance(n_below: Column, step: Column) -> Column:
+        return F.when(F.get(values, n_below + step - 1) < key, n_below + step).otherwise(n_below)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def cut_points(rows: DataFrame, key: Column, draws_per_slice: int = 30) -> list:

@@ -84,7 +84,8 @@ def write_token_store(
     totals = write_table(index, folder.url("index")).groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens"))
     shard_start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
     totals.select("shard", shard_start.alias("shard_start")).write.parquet(folder.url("shard_starts"))
-    manifest = {"dictionary_sha256": hashlib.sha256(dictionary).hexdigest(), "id_type": id_type, "end_id": encoding.end_id}
+    digest = hashlib.sha256(dictionary).hexdigest()
+    manifest = {"dictionary_sha256": digest, "id_type": id_type, "end_id": encoding.end_id}
     folder.publish_text("manifest.json", json.dumps(manifest, indent=2))
 
 

@@ -44,7 +44,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     covered = skew_join(parsed.select("host", "path").distinct(), prefix_join(hosts, ruled_hosts), ["host"])
 
     rule = F.concat("host", "path")
-    standing = F.struct(F.length(rule).alias("length"), F.length("host").alias("host_length"), rule.alias("rule"), "verdict")
+    lengths = F.length(rule).alias("length"), F.length("host").alias("host_length")
+    standing = F.struct(*lengths, rule.alias("rule"), "verdict")
     fits = prefix_join(
         covered.select("host", "path", F.concat("rule_host", F.lit("/"), "path").alias("key")),
         rules.select(standing.alias("standing"), F.concat("host", F.lit("/"), "path").alias("key")),
@@ -71,11 +72,13 @@ def prefix_join(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     a prefix goes to every slice that its interval reaches. A task holds only the prefixes of its current key.
     """
     point_columns, prefix_columns = points.drop("key").columns, prefixes.drop("key").columns
-    rows = saved(stacked(points.withColumn("is_point", F.lit(True)), prefixes.withColumn("is_point", F.lit(False))), "keys")
+    sides = points.withColumn("is_point", F.lit(True)), prefixes.withColumn("is_point", F.lit(False))
+    rows = saved(stacked(*sides), "keys")
     cuts = cut_points(rows, F.substring("key", 1, _CUT_CHARS))
     first = count_below(cuts, "string", F.col("key"))
     interval_end = F.concat("key", F.lit(chr(0x10FFFF) * (_CUT_CHARS + 1)))
-    slices = F.when(F.col("is_point"), F.array(first)).otherwise(F.sequence(first, count_below(cuts, "string", interval_end)))
+    last = count_below(cuts, "string", interval_end)
+    slices = F.when(F.col("is_point"), F.array(first)).otherwise(F.sequence(first, last))
     ordered = (
         rows.withColumn("slice", F.explode(slices))
         .repartitionById(len(cuts) + 1, "slice")
@@ -87,7 +90,8 @@ def prefix_join(points: DataFrame, prefixes: DataFrame) -> DataFrame:
         for batch in batches:
             prefix_rows = iter(batch.filter(pc.invert(batch["is_point"])).to_pylist())
             matched, matching = [], []
-            for at, (key, is_point) in enumerate(zip(batch["key"].to_pylist(), batch["is_point"].to_pylist(), strict=True)):
+            keys, are_points = batch["key"].to_pylist(), batch["is_point"].to_pylist()
+            for at, (key, is_point) in enumerate(zip(keys, are_points, strict=True)):
                 while active and not key.startswith(active[-1]["key"]):
                     active.pop()
                 if is_point:

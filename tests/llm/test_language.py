@@ -32,7 +32,8 @@ def test_forward_backward_agrees_with_enumerating_all_labellings():
     marginals, moves = np.zeros_like(potentials), np.zeros_like(transitions)
     for start, end in pairwise(bounds):
         weights = {
-            labels: potentials[range(start, end), labels].prod() * np.exp(sum(transitions[step] for step in pairwise(labels)))
+            labels: potentials[range(start, end), labels].prod()
+            * np.exp(sum(transitions[step] for step in pairwise(labels)))
             for labels in product(range(3), repeat=end - start)
             if labels
         }
@@ -45,7 +46,8 @@ def test_forward_backward_agrees_with_enumerating_all_labellings():
 
 
 def test_switches_are_found_and_shared_words_take_the_language_around_them(spark, identifier):
-    first, second = (f"{prose('a', n, SYLLABLES[lang])} ok {prose('b', n, SYLLABLES[lang])}" for lang, n in [("aa", 4), ("zz", 13)])
+    first = f"{prose(1, 4, SYLLABLES['aa'])} ok {prose(2, 4, SYLLABLES['aa'])}"
+    second = f"{prose(3, 13, SYLLABLES['zz'])} ok {prose(4, 13, SYLLABLES['zz'])}"
     found = identifier.predict(documents(spark, numbered([f"{first} -- 42 {second}"]))).first()
     assert (found.lang_pred, found.spans) == ("zz", [("aa", 0, 9), ("zz", 11, 27)])
     assert found.score == pytest.approx(0.75, abs=0.02)

@@ -75,7 +75,8 @@ def test_odd_rows_score_as_the_sum_of_their_tokens_however_many_are_joined(spark
         for doc_id, tokens in rows
     ]
     scored = score_documents(documents(spark, ODD_ROWS), TOY, F.col("doc_id").isin(5, 6), 0, max_frequent).collect()
-    for actual, wanted in zip(*(sorted(rows, key=lambda row: str(row[:3])) for rows in (scored, expected)), strict=True):
+    in_order = (sorted(rows, key=lambda row: str(row[:3])) for rows in (scored, expected))
+    for actual, wanted in zip(*in_order, strict=True):
         assert actual[:5] == wanted[:5]
         assert actual[5:] == pytest.approx(wanted[5:], rel=1e-9)
 
@@ -83,7 +84,8 @@ def test_odd_rows_score_as_the_sum_of_their_tokens_however_many_are_joined(spark
 def test_fitting_favours_held_out_text_of_the_same_kind_and_never_sees_it(spark, published):
     def scores(held_out, rounds):
         docs = documents(spark, numbered([prose("training", 5000), *held_out]))
-        return score_documents(docs, published, F.col("doc_id") > 0, rounds).orderBy("doc_id").toArrow()["score"].to_pylist()
+        scored = score_documents(docs, published, F.col("doc_id") > 0, rounds)
+        return [row.score for row in scored.orderBy("doc_id").collect()]
 
     held_out = [prose("alike", 300), "the quick brown fox jumps over the lazy dog"]
     before, after = scores(held_out, 0), scores(held_out, 2)

@@ -64,7 +64,8 @@ def test_a_large_group_of_near_copies_takes_few_comparisons_each(spark, monkeypa
     # Decoys have the least ids, so they are the first pivots, but they are just too short to be linked with the rest.
     decoys = [prose("original", 150 - n) for n in range(n_decoys)]
     texts = decoys + [edited(original, seed, 1) for seed in range(1500)] + [original] * 1500
-    groups = near_duplicates(documents(spark, numbered(texts)), ChosenPaths(leaf_size=4)).groupBy("component_id").count()
+    found = near_duplicates(documents(spark, numbered(texts)), ChosenPaths(leaf_size=4))
+    groups = found.groupBy("component_id").count()
     assert_rows(groups, [(0, n_decoys)] * bool(n_decoys) + [(n_decoys, 3000)])
     assert sum(n_texts) < (20 if n_decoys else 3) * 1500
 

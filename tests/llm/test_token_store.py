@@ -52,7 +52,8 @@ def test_one_document_is_read_without_any_other_and_damage_is_noticed(spark, sto
     # Deliberately corrupted: the checksum of the shard's last frame.
     first_shard.write_bytes(first_shard.read_bytes()[:-4] + bytes(4))
     (store_copy / "shards" / "00000000-of-a-lost-task.zst").write_bytes(b"half written")
-    assert [row[2] for row in stored_ids(spark, store_copy, "doc_id in (0, 2)")] == [ids_of(prose(n, 25)) for n in (0, 2)]
+    found = stored_ids(spark, store_copy, "doc_id in (0, 2)")
+    assert [ids for _, _, ids in found] == [ids_of(prose(n, 25)) for n in (0, 2)]
     with pytest.raises(PySparkException, match="checksum"):
         stored_ids(spark, store_copy)
 

@@ -35,10 +35,14 @@ def trained(spark):
     much_copied = ["some rare bystanders and a blockhead"] * 10
     texts = [*clean, *toxic, *much_copied]
     labels = [(n, int(n >= len(clean))) for n in range(len(texts))] + [(0, None), (len(clean), 0), (None, 1)]
-    return ToxicityModel.train(documents(spark, numbered(texts)), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    docs = documents(spark, numbered(texts))
+    return ToxicityModel.train(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
 
 
-@given(st.lists(st.text("abé", min_size=1, max_size=11), max_size=6), st.lists(st.text("abéx🙂", max_size=12), max_size=20))
+@given(
+    terms=st.lists(st.text("abé", min_size=1, max_size=11), max_size=6),
+    words=st.lists(st.text("abéx🙂", max_size=12), max_size=20),
+)
 @settings(deadline=None, max_examples=200)
 def test_the_automaton_finds_the_nearest_term_within_reach(terms, words):
     words += [term[1:] for term in terms] + [f"x{term[:-1]}" for term in terms]
