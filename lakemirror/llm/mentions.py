@@ -23,15 +23,18 @@ REPORTING_WORDS = (
 ).split()
 # The second person in the same languages.
 ADDRESSING_WORDS = "you your yours yourself du dich dir dein deine tu toi vous tú usted eres".split()
+# A text with fewer terms than this per word mentions them only in passing.
+_PASSING_SHARE = 0.01
 
 
 class Context(IntEnum):
-    """What the window around a mention may show; each is one bit."""
+    """What the window around a mention, or for the last its whole text, may show; each is one bit."""
 
     QUOTED = 0
     REPORTED = 1
     ADDRESSED = 2
     AMONG_OTHERS = 3
+    IN_PASSING = 4
 
 
 class _Kind(IntEnum):
@@ -100,11 +103,14 @@ class Passage:
         def is_one_of(words: list[str]) -> np.ndarray:
             return pc.is_in(distinct, pa.array(words)).to_numpy(zero_copy_only=False)
 
+        is_exact = (term >= 0) & (edits == 0)
+        n_exact = np.bincount(text, is_exact[codes[at]], len(bounds) - 1)
         contexts = {
             Context.QUOTED: self._is_quoted(at, text, low, high),
             Context.REPORTED: is_near(is_one_of(REPORTING_WORDS)),
             Context.ADDRESSED: is_near(is_one_of(ADDRESSING_WORDS)),
-            Context.AMONG_OTHERS: is_near((term >= 0) & (edits == 0)),
+            Context.AMONG_OTHERS: is_near(is_exact),
+            Context.IN_PASSING: (n_exact < _PASSING_SHARE * np.diff(bounds))[text],
         }
         spelling = (term * (MAX_EDITS + 1) + edits)[codes[at]]
         code = sum((present << bit for bit, present in contexts.items()), spelling << len(Context))
@@ -133,7 +139,8 @@ def _kinds_of_bytes(data: np.ndarray) -> np.ndarray:
     """For each byte of UTF-8, the kind of its character."""
     kinds, beyond_ascii = _kinds_of_characters()[data], np.flatnonzero(data >= 0x80)
     characters = code_points(data[beyond_ascii])
-    kinds[beyond_ascii] = np.repeat(_kinds_of_characters()[characters], 2 + (characters >= 0x800) + (characters >= 0x10000))
+    n_bytes = 2 + (characters >= 0x800) + (characters >= 0x10000)
+    kinds[beyond_ascii] = np.repeat(_kinds_of_characters()[characters], n_bytes)
     return kinds
 
 

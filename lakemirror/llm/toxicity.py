@@ -2,7 +2,8 @@
 
 Each distinct mention is abusive with a probability that depends on its term, on how far it is misspelled, and on its
 window: quotation marks and reporting verbs speak against abuse, the second person and further terms for it. A text is
-toxic if any mention is abusive. Both the lexicon and the weights are learned from labelled documents.
+toxic if any mention is abusive. Both the lexicon and the weights are learned from labelled documents, which also tell
+whether a term counts for less in a long text that has hardly any.
 """
 
 from __future__ import annotations
@@ -27,7 +28,13 @@ THRESHOLD = 0.3
 # what each context adds. So misspellings and quotations are told apart even if no labelled text has any.
 _PRIOR_UNEXPLAINED = -4.0
 _PRIOR_BY_EDITS = (3.0, 1.0, 0.0)
-_PRIOR_BY_CONTEXT = {Context.QUOTED: -6.0, Context.REPORTED: -3.0, Context.ADDRESSED: 1.5, Context.AMONG_OTHERS: 1.0}
+_PRIOR_BY_CONTEXT = {
+    Context.QUOTED: -6.0,
+    Context.REPORTED: -3.0,
+    Context.ADDRESSED: 1.5,
+    Context.AMONG_OTHERS: 1.0,
+    Context.IN_PASSING: 0.0,
+}
 _PRIOR_VARIANCE = 9.0
 # No term is so sure that quoting it would still be abuse.
 _MAX_LOG_ODDS = 4.5
@@ -96,7 +103,8 @@ class ToxicityModel:
             return [self.probabilities(mentions), ragged.lists(details, mentions.bounds)]
 
         scored = map_texts(docs.select("doc_id", whole_text()), explain, f"score double, {_MENTIONS}")
-        return scored.select("doc_id", "score", (F.col("score") >= threshold).cast("int").alias("predicted"), "mentions")
+        predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+        return scored.select("doc_id", "score", predicted, "mentions")
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows of ``docs``, unchanged, that score below ``threshold``. Nothing is shuffled."""
@@ -157,7 +165,8 @@ def _candidates(labelled: DataFrame, limit: int) -> list[str]:
             yield [distinct, np.bincount(word), np.bincount(word[is_toxic], minlength=len(distinct))]
 
     partial = map_batches(labelled.select("toxic", "text"), count, "word string, n_docs long, n_toxic long")
-    counts = saved(partial.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("n_docs", "n_toxic"))), "word-counts")
+    totals = (F.sum(name).alias(name) for name in ("n_docs", "n_toxic"))
+    counts = saved(partial.groupBy("word").agg(*totals), "word-counts")
     chance = counts.agg(F.try_divide(F.sum("n_toxic"), F.sum("n_docs"))).first()[0]
     if not chance or chance == 1:
         return []
@@ -172,17 +181,17 @@ def _candidates(labelled: DataFrame, limit: int) -> list[str]:
 
 
 def _needed(candidates: list[str], labelled: DataFrame) -> list[str]:
-    """The candidates that are the surest one of some toxic document.
+    """The candidates that are the surest one of some toxic document, or that closely follow different surest ones.
 
-    This drops words that only ever accompany a surer one, such as the rare words of a much-copied toxic text.
+    This drops words that only ever accompany the same term, such as the rare words of a much-copied toxic text.
     """
 
-    def surest(texts: pa.Array) -> list[np.ndarray]:
+    def surest(texts: pa.Array) -> list[list]:
         distinct, codes, bounds = Passage(texts).words
-        ranks = pc.index_in(distinct, pa.array(candidates, pa.string())).fill_null(len(candidates)).to_numpy()
-        best = np.full(len(texts), len(candidates), ranks.dtype)
-        np.minimum.at(best, ragged.owners(bounds), ranks[codes])
-        return [best]
+        ranks = pc.index_in(distinct, pa.array(candidates, pa.string())).fill_null(-1).to_numpy()[codes]
+        return [[np.unique(of_text[of_text >= 0])[:3] for of_text in np.split(ranks, bounds[1:-1])]]
 
-    chosen = map_texts(labelled.where("toxic").select("text"), surest, "rank int").distinct().collect()
-    return [candidates[rank] for (rank,) in sorted(chosen) if rank < len(candidates)]
+    chosen = map_texts(labelled.where("toxic").select("text"), surest, "ranks array<int>")
+    leaders = chosen.selectExpr("get(ranks, 0) leader", "explode(ranks) rank").groupBy("rank")
+    needed = leaders.agg(F.expr("max(leader) = rank or max(leader) > min(leader) as is_needed")).where("is_needed")
+    return [candidates[row.rank] for row in sorted(needed.collect())]

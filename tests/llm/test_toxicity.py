@@ -110,5 +110,5 @@ def test_held_out_precision_and_recall(spark, data_root):
     labels = spark.read.parquet(str(data_root / "sf0.1" / "labels.parquet"))
     held_out = jobs.toxicity_scores(spark, str(data_root / "sf0.1")).where("held_out").join(labels, "doc_id")
     caught, flagged, toxic = held_out.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)").first()
-    assert caught / flagged > 0.9
-    assert caught / toxic > 0.8
+    assert caught / flagged > 0.97
+    assert caught / toxic > 0.85
