@@ -18,11 +18,15 @@ _NAMESPACE = r'\A(?:[A-Za-z_][\w$]*|"[^"]+")\z'
 _TYPE = r"\A[A-Z]+(?:\( *\d+ *(?:, *\d+ *)?\))?\z"
 
 
+def _has_unsafe_size(declared: Column) -> Column:
+    return declared.contains("(") & ~warehouse_type(declared).rlike(_TYPE)
+
+
 def _hazard(*column_lists: Column) -> Column:
     names, types = (F.concat(*(or_empty(columns[field]) for columns in column_lists)) for field in ("name", "type"))
     return (
         F.when(~F.forall(F.array_append(names, F.col("tbl")), is_plain_identifier), "unsafe_name")
-        .when(F.exists(types, lambda declared: declared.contains("(") & ~warehouse_type(declared).rlike(_TYPE)), "unsafe_type")
+        .when(F.exists(types, _has_unsafe_size), "unsafe_type")
         .when(~F.col("target_namespace").rlike(_NAMESPACE), "unsafe_namespace")
     )
 
@@ -35,7 +39,8 @@ def table_hazard() -> Column:
 def event_hazard() -> Column:
     """The same for a vetted event. Drops and renames name no columns."""
     defines = ~log.is_unfollowed_rename() & ~log.is_kind(*log.DROPPING_KINDS)
-    return _hazard(*(F.when(defines, F.col(name)) for name in ("definition.cols", "definition.partition_keys", "added")))
+    column_lists = "definition.cols", "definition.partition_keys", "added"
+    return _hazard(*(F.when(defines, F.col(name)) for name in column_lists))
 
 
 def defused(statement: Column, hazard: Column) -> Column:

@@ -54,7 +54,8 @@ def use_namespace(namespace: Column) -> Column:
 
 def create_root(root: Column, location: Column, settings: Settings, replace: Column) -> Column:
     """Create a table's own root. Access is named through an integration or not at all."""
-    access = F.format_string(INTEGRATION, identifier(F.lit(settings.integration))) if settings.integration else F.lit("")
+    integration = settings.integration
+    access = F.format_string(INTEGRATION, identifier(F.lit(integration))) if integration else F.lit("")
     url = text_literal(warehouse_url(location))
     return F.format_string(CREATE_ROOT, _create("STAGE", replace), root, url, access, _signature(settings))
 

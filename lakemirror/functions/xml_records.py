@@ -76,7 +76,8 @@ def parse_record(record: Column, row_tag: Column) -> Column:
     schema.add(_MALFORMED, T.StringType())
     name = F.regexp_extract(record, element, 2)
     is_framed = F.when(row_tag.isNull(), name != "").otherwise(F.nullif(name, F.lit("")) == row_tag)
-    return F.when(is_framed, F.from_xml(F.regexp_replace(F.regexp_replace(record, _DECLARATION, ""), element, renamed), schema, _OPTIONS))
+    wrapped = F.regexp_replace(F.regexp_replace(record, _DECLARATION, ""), element, renamed)
+    return F.when(is_framed, F.from_xml(wrapped, schema, _OPTIONS))
 
 
 def children(parsed: Column) -> Column:

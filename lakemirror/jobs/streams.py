@@ -67,7 +67,8 @@ def stream_statements(
     export = Export(spark, data_dir)
     outbox = Outbox(spark, output_folder(spark, out_dir, "outbox"), export.warehouse(settings))
     statements = _result(outbox, export.stream("catalog_events"), interval).select("*", F.posexplode("steps"))
-    return statements.selectExpr("db", "tbl", "step", "pos + 1 statement_no", "round_day", "first_seq", "last_seq", "target_namespace", "col.*")
+    order = "db", "tbl", "step", "pos + 1 statement_no"
+    return statements.selectExpr(*order, "round_day", "first_seq", "last_seq", "target_namespace", "col.*")
 
 
 def stream_replication_load(

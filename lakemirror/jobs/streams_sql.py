@@ -40,7 +40,8 @@ resets as (
     where kind = 'drop_table' or (kind = 'create_table' and {t.supported("d")}) group by all),
 touched as (
     from (select db, tbl, seq, d.location, {t.size("d.partition_keys")} n_keys from defining
-        union all select db, tbl, null, location, len(partition_keys) from mirror_tables semi join defining using (db, tbl))
+        union all select db, tbl, null, location, len(partition_keys)
+        from mirror_tables semi join defining using (db, tbl))
     left join resets using (db, tbl) where db is not null and (reset_seq is null or seq >= reset_seq)
     qualify row_number() over (partition by db, tbl order by seq nulls first) = 1),
 marked as (

@@ -105,7 +105,7 @@ class Mirror:
         """Store the changes as one new version, and return that."""
         # Changed contents were worked out from the current ones, so what was deferred must not apply again.
         mirror = self.folded() if self.changes.keys() & set(_CONTENTS) else self
-        version = mirror.version if mirror.version.scope.tables else mirror.version.bucketed(schemas.TABLE_KEY, DEFINITION_TABLES)
+        version = mirror.version.bucketed(schemas.TABLE_KEY, DEFINITION_TABLES)
         staged = version.stage(mirror.changes)
         roots = {"roots": own_roots(staged.read("tables"))} if "tables" in self.changes else {}
         return Mirror(staged.commit(roots), self.settings)

@@ -39,7 +39,8 @@ def current_partitions(stored: DataFrame, marks: DataFrame) -> DataFrame:
     """The ``stored`` partitions after the :func:`merged_marks`."""
     registered = marks.where("vals is not null and not is_old").select(*PARTITION_KEY, "rel_location", "seq")
     removals = marks.where("vals is null").selectExpr(*LOCATION_KEY, "seq removed_at", "not is_old just_removed")
-    since_reset = surviving(upsert(stored, registered, PARTITION_KEY), removals.where("rel_location is null"), TABLE_KEY)
+    resets = removals.where("rel_location is null")
+    since_reset = surviving(upsert(stored, registered, PARTITION_KEY), resets, TABLE_KEY)
     return surviving(since_reset, removals, LOCATION_KEY)
 
 
@@ -55,7 +56,8 @@ def current_files(stored: DataFrame, listings: DataFrame, marks: DataFrame, part
     files = stacked(stored, listings.where("path is not null")).select("*", place)
     files = skew_join(files, last_listed, ["place"], "left").where("batch <=> last_batch")
 
-    changed = stacked(marks.where("not is_old"), listings.where("path is null")).selectExpr(*TABLE_KEY, "true has_changed")
+    changes = stacked(marks.where("not is_old"), listings.where("path is null"))
+    changed = changes.selectExpr(*TABLE_KEY, "true has_changed")
     live = partitions.selectExpr(*LOCATION_KEY, "true is_live").distinct()
     marked = skew_join(skew_join(files, changed.distinct(), TABLE_KEY, "left"), live, LOCATION_KEY, "left")
     kept = marked.where("has_changed is null or is_live or rel_location is null")

@@ -22,12 +22,14 @@ def discover_partitions(tables: DataFrame, partitions: DataFrame, listing: DataF
     ``default_value`` if a value stands for null, ``elsewhere`` if the catalog has these values, and otherwise ``new``.
     """
     keyed = tables.where(is_supported(own_definition()) & (F.size("partition_keys") > 0))
-    bases = keyed.select("table_id", *TABLE_KEY, F.col("partition_keys.name").alias("keys"), trim_slashes("location").alias("place"))
+    place = trim_slashes("location").alias("place")
+    bases = keyed.select("table_id", *TABLE_KEY, F.col("partition_keys.name").alias("keys"), place)
     below = F.slice(F.split(path_under("place", "folder"), "/"), 1, F.size("keys"))
     inside = join_enclosing(folder_totals(listing), "folder", bases).withColumn("segments", below)
-    spelled = materialize(inside.where(F.forall(F.zip_with("segments", "keys", _assigns), lambda fits: fits.eqNullSafe(True))))
+    spells_all_keys = F.forall(F.zip_with("segments", "keys", _assigns), lambda fits: fits.eqNullSafe(True))
+    spelled = materialize(inside.where(spells_all_keys))
 
-    places = partitions.select(F.struct(*TABLE_KEY).alias("owner"), trim_slashes("location").alias("place")).distinct()
+    places = partitions.select(F.struct(*TABLE_KEY).alias("owner"), place).distinct()
     covered = join_enclosing(spelled.select("folder").distinct(), "folder", places).select("owner.*", "folder")
     vals = F.transform("segments", lambda segment: _decoded(F.substr(segment, F.instr(segment, "=") + 1)))
     found = (
@@ -37,14 +39,16 @@ def discover_partitions(tables: DataFrame, partitions: DataFrame, listing: DataF
         .withColumns({"rel_location": F.array_join("segments", "/"), "vals": vals})
     )
     known = partitions.selectExpr(*PARTITION_KEY, "true is_known").distinct()
-    status = F.when(default_marker_position("vals") > 0, "default_value").when(F.col("is_known"), "elsewhere").otherwise("new")
+    status = F.when(default_marker_position("vals") > 0, "default_value")
+    status = status.when(F.col("is_known"), "elsewhere").otherwise("new")
     described = {"status": status, "location": absolute_location("place", "rel_location")}
     return skew_join(found, known, PARTITION_KEY, "left").withColumns(described).drop("place", "segments", "is_known")
 
 
 def _assigns(segment: Column, key: Column) -> Column:
     """Whether a directory's name is ``key``, in any case, an equals sign and a value."""
-    return (F.lower(F.substring_index(segment, "=", 1)) == F.lower(key)) & F.instr(segment, "=").between(1, F.length(segment) - 1)
+    has_value = F.instr(segment, "=").between(1, F.length(segment) - 1)
+    return has_value & (F.lower(F.substring_index(segment, "=", 1)) == F.lower(key))
 
 
 def _decoded(value: Column) -> Column:

@@ -31,7 +31,7 @@ def pending(mirror: Mirror, events: DataFrame, warehouse: Warehouse, *kinds: str
     """The vetted events of these kinds that succeeded in the source and that the mirror hasn't seen."""
     vetted = vet_events(after_last_seen(events.where(log.committed(*kinds)), mirror.tables), warehouse)
     # Every operator makes several tables of them, so they are vetted only once.
-    return materialize(vetted.drop("event_time", "received_at", "new_def", "old_def", "partition_list", "old_partition"))
+    return materialize(vetted.drop("new_def", "old_def", "partition_list", "old_partition"))
 
 
 def _with_missing_tables(mirror: Mirror, vetted: DataFrame, order: str, last_seq: int | None = None) -> Mirror:

@@ -70,7 +70,8 @@ def table_places(tables: DataFrame) -> DataFrame:
 
 def partition_places(partitions: DataFrame) -> DataFrame:
     """Where the files of events' partitions lie. If their table has moved meanwhile, the last event counts."""
-    return extremes(partitions, LOCATION_KEY, F.max_by(trim_slashes("location"), "seq").alias("place"), F.max("seq").alias("seq"))
+    place = F.max_by(trim_slashes("location"), "seq").alias("place")
+    return extremes(partitions, LOCATION_KEY, place, F.max("seq").alias("seq"))
 
 
 def list_files(listing: DataFrame, places: DataFrame, innermost: bool = True) -> DataFrame:
@@ -93,7 +94,8 @@ def files_elsewhere(files: DataFrame, places: DataFrame) -> DataFrame:
 def one_owner(files: DataFrame) -> DataFrame:
     """One row per table and path: that of the longest ``rel_location``, then of the greatest ``seq``; nulls last."""
     ranked = files.withColumn("length", F.length("rel_location"))
-    return greatest_per(ranked, [*TABLE_KEY, "path"], "length", "seq", "rel_location", "modified", "size").select(*FILE_COLUMNS)
+    owned = greatest_per(ranked, [*TABLE_KEY, "path"], "length", "seq", "rel_location", "modified", "size")
+    return owned.select(*FILE_COLUMNS)
 
 
 def relist_tables(files: DataFrame, listing: DataFrame, places: DataFrame) -> DataFrame:

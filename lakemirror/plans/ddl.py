@@ -183,7 +183,8 @@ def event_steps(settings: Settings, registering: bool = True) -> Column:
     Every change but a drop first makes sure that its table exists, so a log can be replayed from any point.
     """
     registrations = [_registration_steps()] if registering else []
-    changes = F.concat(_definition_steps(settings, log.is_kind(log.CREATE_TABLE)), *registrations, _column_steps(settings))
+    definitions = _definition_steps(settings, log.is_kind(log.CREATE_TABLE))
+    changes = F.concat(definitions, *registrations, _column_steps(settings))
     return F.array_compact(
         F.when(log.is_unfollowed_rename(), F.array(_step("noop", F.lit(sql.NO_ALTERATION))))
         .when(log.is_kind(*log.DROPPING_KINDS), _drop_steps())
@@ -207,9 +208,13 @@ def with_mergeable_steps(events: DataFrame, settings: Settings) -> DataFrame:
     is_runnable = is_accepted & hazard.isNull()
 
     def clause(entry: Column) -> Column:
-        return F.when(is_runnable & entry["problem"].isNull(), sql.partition_clause(keys, entry["vals"], entry["rel_location"]))
+        text = sql.partition_clause(keys, entry["vals"], entry["rel_location"])
+        return F.when(is_runnable & entry["problem"].isNull(), text)
 
-    steps = F.transform(event_steps(settings, False), lambda step: step.withField("statement", defused(step["statement"], hazard)))
+    def harmless(step: Column) -> Column:
+        return step.withField("statement", defused(step["statement"], hazard))
+
+    steps = F.transform(event_steps(settings, registering=False), harmless)
     drops_nothing = log.is_kind(log.DROP_PARTITION) & (F.size(F.array_compact("partitions.rel_location")) == 0)
     excuse = F.when(~is_accepted & ~log.is_unfollowed_rename(), sql.NOT_SUPPORTED).when(drops_nothing, sql.NO_DROPS)
     return _with_hazard(events, settings).withColumns(

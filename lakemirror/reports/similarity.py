@@ -100,7 +100,8 @@ def _components(signatures: DataFrame, min_similarity: Fraction) -> DataFrame:
     pair matters only if it spans components, and so has a signature outside the largest component of its bucket.
     """
     buckets = _buckets(signatures, min_similarity)
-    to_least = skew_join(buckets.withColumnRenamed("id", "b"), buckets.groupBy("bucket").agg(F.min("id").alias("a")), ["bucket"])
+    least = buckets.groupBy("bucket").agg(F.min("id").alias("a"))
+    to_least = skew_join(buckets.withColumnRenamed("id", "b"), least, ["bucket"])
     known = connected_components(_similar(to_least.where("a < b"), signatures, min_similarity))
 
     labelled = skew_join(buckets, known.withColumnRenamed("node", "id"), ["id"], "left")

@@ -33,8 +33,10 @@ def quoted_records(lines: DataFrame, dialect: Column, delimiter: str) -> DataFra
     from_inside = ~body.contains(dialect["quote"]) | delimited.ends_in_quotes(F.concat(dialect["quote"], body), dialect)
     chained = _chain(lines.withColumns({"_from_outside": from_outside, "_from_inside": from_inside}), in_block)
 
-    blocks = chained.groupBy(*_BLOCK).agg(*(F.max_by(name, "_line").alias(name) for name in ("_from_outside", "_from_inside")))
-    entries = _chain(blocks, in_file).select(*_BLOCK, F.lag("_from_outside", 1, False).over(in_file).alias("_entered_inside"))
+    at_end = (F.max_by(name, "_line").alias(name) for name in ("_from_outside", "_from_inside"))
+    blocks = chained.groupBy(*_BLOCK).agg(*at_end)
+    entered_inside = F.lag("_from_outside", default=False).over(in_file).alias("_entered_inside")
+    entries = _chain(blocks, in_file).select(*_BLOCK, entered_inside)
     is_open = F.expr("if(_entered_inside, _from_inside, _from_outside)")
     starts = ~F.coalesce(F.lag(is_open).over(in_block), "_entered_inside")
     return _joined(chained.join(entries, _BLOCK).select(*lines.columns, starts.alias("_starts")), delimiter)
@@ -60,7 +62,10 @@ def _chain(steps: DataFrame, order: WindowSpec) -> DataFrame:
     counted = steps.withColumn("_odd", F.count_if(outside & ~inside).over(so_far) % 2 == 1)
     settled = counted.withColumn("_settled", F.last(F.when(outside == inside, outside != odd), True).over(so_far))
     return settled.withColumns(
-        {"_from_outside": F.coalesce("_settled", F.lit(False)) != odd, "_from_inside": F.coalesce("_settled", F.lit(True)) != odd}
+        {
+            "_from_outside": F.coalesce("_settled", F.lit(False)) != odd,
+            "_from_inside": F.coalesce("_settled", F.lit(True)) != odd,
+        }
     )
 
 
@@ -77,6 +82,7 @@ def _joined(lines: DataFrame, delimiter: str) -> DataFrame:
     is_last = F.lead("_line").over(Window.partitionBy(*_BLOCK).orderBy("_line")).isNull()
     pieces = gather(lines.withColumn("_is_last", is_last), _BLOCK, "_line")
     at_edge = F.expr("_number = 0 or _is_last")
-    edges = pieces.where(at_edge).withColumns({"_starts": F.expr("_number > 0"), "_place": F.struct("_block", "_number")})
+    placing = {"_starts": F.expr("_number > 0"), "_place": F.struct("_block", "_number")}
+    edges = pieces.where(at_edge).withColumns(placing)
     kept = [SOURCE_FILE, *carried, "body"]
     return pieces.where(~at_edge).select(*kept).union(gather(edges, [SOURCE_FILE], "_place").select(*kept))

@@ -46,7 +46,7 @@ def stored_schemas(spark: SparkSession, file_format: str, globs: list[str]) -> l
 
 
 def _layout(file_format: str, url: str) -> str:
-    """A text that only files with the same schema share. Where Arrow can't reach the storage, each file is its own kind."""
+    """A text that only files with the same schema share. A file that Arrow can't open is of a kind of its own."""
     try:
         filesystem, path = arrow_location(url)
         with filesystem.open_input_file(path) as file:

@@ -147,7 +147,8 @@ def lost_changes(events: DataFrame) -> DataFrame:
     """What the mirror won't be able to follow, as rejections: an ``unreadable_message``, or an ``unlocated_drop``."""
     unlocated = mentions(events).where("is_drop and location is null").withColumn("pos", F.col("pos") + 1)
     unlocated = unlocated.withColumns({"kind": F.lit(log.DROP_PARTITION), "reason": F.lit("unlocated_drop")})
-    return rejections(events.where(log.is_kind(log.UNREADABLE)).withColumn("reason", F.col("kind"))).union(rejections(unlocated))
+    unreadable = events.where(log.is_kind(log.UNREADABLE)).withColumn("reason", F.col("kind"))
+    return rejections(unreadable).union(rejections(unlocated))
 
 
 def locate_drops(events: DataFrame, *earlier: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def xml_tables(tables: DataFrame) -> DataFrame:
 
 
 def columnless_csv_tables(tables: DataFrame) -> DataFrame:
-    """The table_id, marks and record ``delimiter`` of the quoted tables without columns whose marks can be told apart."""
+    """The table_id, ``dialect`` and record ``delimiter`` of the readable quoted tables without columns."""
     definition = own_definition()
     marks = {
         "separator": F.coalesce(text_option(definition, "field_delimiter"), F.lit(DEFAULT_FIELD_DELIMITER)),
@@ -51,8 +51,9 @@ def scan_xml_texts(tables: DataFrame, files: DataFrame) -> DataFrame:
     children = F.col("children")
     names = F.when(F.size("names") > 0, F.col("names")).otherwise(F.sort_array(F.map_keys(children)))
     entries = F.transform(names, lambda name: F.concat(name, F.lit("="), xml_records.child_text(children, name)))
-    listed = with_parsed(parsed, "children", xml_records.children(F.col("parsed"))).withColumn("entries", F.array_compact(entries))
-    return listed.select("table_id", F.size("entries").alias("n_values"), F.array_join("entries", ";").alias("record_text"))
+    elements = with_parsed(parsed, "children", xml_records.children(F.col("parsed")))
+    listed = elements.withColumn("entries", F.array_compact(entries))
+    return listed.selectExpr("table_id", "size(entries) n_values", "array_join(entries, ';') record_text")
 
 
 def scan_csv_texts(tables: DataFrame, files: DataFrame) -> DataFrame:
@@ -71,7 +72,9 @@ def scan_csv_texts(tables: DataFrame, files: DataFrame) -> DataFrame:
     delimiters = [row.delimiter for row in described.select("delimiter").distinct().collect()] or [None]
     filled = stacked(*map(records, delimiters)).where("body != ''")
     return with_parsed(filled, "fields", delimited.raw_fields(F.col("body"), dialect)).select(
-        "table_id", F.size("fields").alias("n_fields"), F.array_join(F.transform("fields", entry), ";").alias("record_text")
+        "table_id",
+        F.size("fields").alias("n_fields"),
+        F.array_join(F.transform("fields", entry), ";").alias("record_text"),
     )
 
 

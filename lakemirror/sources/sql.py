@@ -43,15 +43,18 @@ def query_mirror(mirror: Mirror, statement: str, options: ReadOptions | None = N
             if len(found) != 1:
                 raise LookupError(f"the mirror has {'several tables' if found else 'no table'} {view}")
             definition = TableDefinition.from_row(found[0])
-            manifest = _stand_in(visible_files(mirror, found[0].db, found[0].tbl, definition), definition, options, view)
-            manifest.drop(*(column for column in manifest.columns if column not in definition.all_names)).createTempView(view)
+            files = visible_files(mirror, found[0].db, found[0].tbl, definition)
+            manifest = _stand_in(files, definition, options, view)
+            manifest.drop(*set(manifest.columns) - set(definition.all_names)).createTempView(view)
             views.callback(spark.sql, f"drop view {view}")
             tables[view] = definition, manifest
 
-        selections = list(_selected_files(spark, _as_query(spark, statement)._jdf.queryExecution().optimizedPlan(), tables))
+        plan = _as_query(spark, statement)._jdf.queryExecution().optimizedPlan()
+        selections = list(_selected_files(spark, plan, tables))
         for view, (definition, manifest) in tables.items():
             files = reduce(DataFrame.union, (rows for name, rows in selections if name == view), manifest.limit(0))
-            read_files(files.drop(*definition.column_names).distinct(), definition, options).createOrReplaceTempView(view)
+            rows = read_files(files.drop(*definition.column_names).distinct(), definition, options)
+            rows.createOrReplaceTempView(view)
         return spark.sql(statement)
 
 

@@ -87,7 +87,8 @@ class Replicator(Consumer):
         version = version.stage({"tables": state.merge_tables(version, before.tables)})
 
         has_files = self.listing or version.has("files") or version.has("pending_listings")
-        listed = {"pending_listings": self._listings(version, events)} if has_files and not self.definitions_only else {}
+        follows_files = has_files and not self.definitions_only
+        listed = {"pending_listings": self._listings(version, events)} if follows_files else {}
         after = Mirror(version.commit({"roots": own_roots(version.read("tables"))}, listed), self.warehouse.settings)
         if after.is_worth_folding:
             after.folded().publish()
@@ -110,7 +111,8 @@ class Replicator(Consumer):
         listed = version.read("progress").where("just_reset").select(*TABLE_KEY)
         if self.listing:
             events = unseen(events, self.store.latest().read("journal"), events)
-            touched = version.read("tables").join(events.where("defines").selectExpr("acting_db db", "tbl"), TABLE_KEY, "left_semi")
+            defined = events.where("defines").selectExpr("acting_db db", "tbl")
+            touched = version.read("tables").join(defined, TABLE_KEY, "left_semi")
             registered = state.new_marks(events).where("vals is not null").select(*LOCATION_KEY).distinct()
             partitions = skew_join(registered, touched.where("size(partition_keys) > 0"), TABLE_KEY).select(
                 *LOCATION_KEY, absolute_location("location", "rel_location").alias("place")
@@ -118,4 +120,5 @@ class Replicator(Consumer):
             places = materialize(partitions.unionByName(table_places(touched)))
             files = list_files(near(self.listing(), places), places, innermost=False)
             listed = stacked(listed, places.drop("place"), files)
-        return stacked(version.read("pending_listings").limit(0), listed).withColumn("batch", F.lit(version.number).cast("bigint"))
+        batch = F.lit(version.number).cast("bigint")
+        return stacked(version.read("pending_listings").limit(0), listed).withColumn("batch", batch)

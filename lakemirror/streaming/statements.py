@@ -66,9 +66,10 @@ class Outbox(Consumer):
     def merge(self, batch: DataFrame) -> None:
         before = self.store.latest()
         events = materialize(vet_events(unseen(once(batch), before.read("journal"), batch), self.warehouse))
-        rendered = ddl.with_mergeable_steps(events, self.warehouse.settings).withColumn("day", F.col("received_at").cast("date"))
+        dated = events.withColumn("day", F.col("received_at").cast("date"))
+        rendered = ddl.with_mergeable_steps(dated, self.warehouse.settings).select(before.read("journal").columns)
         refused = event_rejections(events).unionByName(ddl.unsafe_events(events))
-        version = before.stage(appended={"journal": rendered.select(before.read("journal").columns), "rejected": refused})
+        version = before.stage(appended={"journal": rendered, "rejected": refused})
 
         revised = version.read_appended("journal").groupBy(*TABLE_KEY).agg(F.min("day").alias("from_day"))
         recent = skew_join(version.read("journal"), revised, TABLE_KEY).where("day >= from_day")
@@ -96,7 +97,8 @@ def _sent(journal: DataFrame, rounds: DataFrame) -> DataFrame:
     of_table = rounds.groupBy(*TABLE_KEY).agg(F.collect_list(F.struct("round_day", "from_seq")).alias("rounds"))
     sending = F.filter("rounds", lambda one: (F.col("day") <= one["round_day"]) & (F.col("seq") >= one["from_seq"]))
     recent = journal.where(F.col("seq") >= rounds.agg(F.min("from_seq")).scalar())
-    return skew_join(recent, of_table, TABLE_KEY).withColumn("round_day", F.explode(sending["round_day"])).drop("rounds")
+    joined = skew_join(recent, of_table, TABLE_KEY)
+    return joined.withColumn("round_day", F.explode(sending["round_day"])).drop("rounds")
 
 
 def _commands(sent: DataFrame) -> DataFrame:
@@ -106,4 +108,5 @@ def _commands(sent: DataFrame) -> DataFrame:
     leader = F.coalesce(F.min(F.when(F.col("is_runnable"), F.col("seq"))), F.min("seq")).alias("seq")
     batches = skew_join(run_batches(events, leader), events.source.drop("clauses"), [*_ROUND_KEY, "seq"])
     merged = batches.withColumns({"kind": F.lit(log.ADD_PARTITION), "steps": ddl.merged_steps()})
-    return stacked(single.withColumn("n_partitions", F.lit(0)), merged.withColumn("n_partitions", F.size("clauses"))).drop("clauses")
+    commands = stacked(single, merged.withColumn("n_partitions", F.size("clauses")))
+    return commands.fillna({"n_partitions": 0}).drop("clauses")

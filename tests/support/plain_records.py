@@ -100,4 +100,6 @@ def xml_texts(body, row_tag):
         root = ElementTree.fromstring(body)
     except ElementTree.ParseError:
         return None
-    return {child.tag: (child.text or "").strip(" \t\r\n") or None for child in root} if row_tag in (root.tag, None) else None
+    if row_tag not in (root.tag, None):
+        return None
+    return {child.tag: (child.text or "").strip(" \t\r\n") or None for child in root}

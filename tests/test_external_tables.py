@@ -120,7 +120,7 @@ def test_a_filter_in_sql_decides_which_files_are_opened(spark, synced):
 @pytest.mark.parametrize(
     ("statement", "expected"),
     [
-        ("select a.n + b.n from `sales.t1` a join `sales.t1` b on a.day = '2025-01-01' and b.day = '2025-01-02'", [4, 5]),
+        ("select a.n + b.n from `sales.t1` a, `sales.t1` b where day(a.day) = 1 and day(b.day) = 2", [4, 5]),
         ("select n from `sales.t1` where day = '2025-01-02' or n = 1", [1, 3]),
         ("select n from `sales.t1` where day = '2025-01-01' and n + 1 = (select max(n) from `sales.t1`)", [2]),
         ("select n from `sales.t1` where day = (select max(day) from `sales.t1` where n < 3)", [1, 2]),

@@ -118,7 +118,8 @@ def test_with_nothing_pending_replicated_partitions_are_kept(spark, tmp_path):
 
 def test_a_touch_takes_no_file_from_a_longer_location_and_adopted_tables_are_routed(run):
     touch = event(11, "alter_partition", partition("a", "1", "x"))
-    mirror = run(maintenance.touch_partitions, catalog_events=[touch], storage_objects=[stored("a/b/f"), stored("a/b/g")])
+    listing = [stored("a/b/f"), stored("a/b/g")]
+    mirror = run(maintenance.touch_partitions, catalog_events=[touch], storage_objects=listing)
     assert_rows(files(mirror), [("t1", "a/b", "a/b/f"), ("t1", "a", "a/b/g"), ("t2", "a", "a/f")])
     assert_rows(mirror.tables.select("target_namespace"), [("public",)] * 2)
 

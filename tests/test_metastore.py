@@ -135,11 +135,13 @@ def test_notifications_give_back_the_events(spark, tmp_path, dumps):
     events.append(event(8, "unreadable_message", new_def={}, partition_list=None))
     assert_rows(Export(spark, str(tmp_path / "export"))["catalog_events"], frame(spark, "catalog_events", *events))
     lost = spark.read.parquet(str(tmp_path / "export" / "lost_changes.parquet"))
-    assert_rows(lost.select("seq", "vals", "reason"), [(4, ["3", "z"], "unlocated_drop"), (8, None, "unreadable_message")])
+    expected = [(4, ["3", "z"], "unlocated_drop"), (8, None, "unreadable_message")]
+    assert_rows(lost.select("seq", "vals", "reason"), expected)
 
 
 def test_the_mirror_locates_a_dropped_partition_that_is_older_than_the_log(spark, tmp_path):
-    source = write_export(tmp_path / "source", catalog_tables=[table()], catalog_partitions=[catalog_partition(1, "old", "1", "x")])
+    partitions = [catalog_partition(1, "old", "1", "x")]
+    source = write_export(tmp_path / "source", catalog_tables=[table()], catalog_partitions=partitions)
     sync.initial_sync(spark, source, str(tmp_path / "mirror"))
     drop = event(1, "drop_partition", partition("old", "1", "x"))
     row = 1, NOON_SECONDS, "DROP_PARTITION", "sales", "t1", Messages(spark).of(drop).toString()

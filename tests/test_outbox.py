@@ -47,7 +47,8 @@ def test_statements_in_their_order_end_in_the_state_of_an_ordered_replay(spark,
         return event(seq, "add_partition", *(partition(f"p{n}", str(n), "x") for n in numbers))
 
     late_create = event(2, "create_table", received_at=NOON + timedelta(days=1))
-    first_day = [addition(1, 0), addition(3, *range(1, 61)), addition(4, *range(61, 121)), event(5, "drop_partition", partition("p7"))]
+    additions = addition(1, 0), addition(3, *range(1, 61)), addition(4, *range(61, 121))
+    first_day = [*additions, event(5, "drop_partition", partition("p7"))]
     (tmp_path / "export").mkdir()
     deliveries, runs = Deliveries(spark, tmp_path / "export" / "catalog_events.parquet", "catalog_events"), []
     for batch in (first_day, [late_create]):
@@ -69,7 +70,9 @@ def test_statements_in_their_order_end_in_the_state_of_an_ordered_replay(spark,
     assert sizes == [100, 21, 100, 20]
 
 
-@pytest.mark.parametrize("job", [ddl.export_ddl_plan, ddl.export_ddl_script, ddl.export_sync_script, streams.stream_statements])
+@pytest.mark.parametrize(
+    "job", [ddl.export_ddl_plan, ddl.export_ddl_script, ddl.export_sync_script, streams.stream_statements]
+)
 def test_a_hostile_name_or_type_is_recorded_and_never_runnable(spark, tmp_path, job):
     hostile = definition(cols=columns(a=HOSTILE_TYPE))
     events = [
@@ -81,11 +84,13 @@ def test_a_hostile_name_or_type_is_recorded_and_never_runnable(spark, tmp_path,
     ]
     tables = [table(HOSTILE_NAME, 1), table("t1", 2, **hostile), table("harmless", 3, cols=columns(a="decimal(9, 2)"))]
     out_dir = str(tmp_path / "out")
-    result = job(spark, write_export(tmp_path / "export", catalog_events=events, catalog_tables=tables), out_dir, STANDARD)
+    export = write_export(tmp_path / "export", catalog_events=events, catalog_tables=tables)
+    result = job(spark, export, out_dir, STANDARD)
 
     lines = [line for (line,) in result.select(F.explode(F.split("statement", "\n"))).collect()]
     runnable = "\n".join(line for line in lines if not line.startswith("-- "))
     assert "DATABASE" not in runnable
     assert "DECIMAL(9, 2)" in runnable
-    rejected = Outbox(spark, out_dir, WAREHOUSE).rejected() if job is streams.stream_statements else spark.read.parquet(f"{out_dir}/rejected")
+    is_outbox = job is streams.stream_statements
+    rejected = Outbox(spark, out_dir, WAREHOUSE).rejected() if is_outbox else spark.read.parquet(f"{out_dir}/rejected")
     assert_rows(rejected.select("tbl", "reason").distinct(), [(HOSTILE_NAME, "unsafe_name"), ("t1", "unsafe_type")])

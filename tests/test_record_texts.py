@@ -13,7 +13,8 @@ def scan(spark, tmp_path):
         for table_id, (_, text) in enumerate(tables):
             (tmp_path / f"file {table_id}%").write_bytes(text.encode())
         catalog = [table(f"t{table_id}", table_id, **changes) for table_id, (changes, _) in enumerate(tables)]
-        return reader(frame(spark, "catalog_tables", *catalog), spark.createDataFrame(files, "table_id long, path string"))
+        listing = spark.createDataFrame(files, "table_id long, path string")
+        return reader(frame(spark, "catalog_tables", *catalog), listing)
 
     return scan_tables
 
@@ -34,7 +35,10 @@ def test_quoted_tables_without_columns_each_in_its_own_dialect(scan):
     found = scan(
         scan_csv_texts,
         ({"serde_params": {"quoteChar": '"'}}, 'a,"b,\n\\",\nx"y\n\n c \n'),
-        ({"serde_params": {"quoteChar": "'", "separatorChar": "|", "escapeChar": "^", "line.delim": "\r\n"}}, "'^'\r\n'|^\r\n"),
+        (
+            {"serde_params": {"quoteChar": "'", "separatorChar": "|", "escapeChar": "^", "line.delim": "\r\n"}},
+            "'^'\r\n'|^\r\n",
+        ),
         ({"serde_params": {"quoteChar": ","}}, "a\n"),
         ({"serde_params": {"quoteChar": '"'}, "cols": columns(a="int")}, "a\n"),
     )

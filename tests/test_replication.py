@@ -185,8 +185,10 @@ def test_a_repair_survives_a_late_event_that_it_already_reflects(spark, replicat
 def test_one_event_on_a_large_table_neither_rewrites_it_nor_reads_the_whole_listing(spark, tmp_path):
     names = sorted(f"{random.Random(n).getrandbits(128):032x}" for n in range(20_000))
     inventory = tmp_path / "inventory.parquet"
-    pq.write_table(arrow_table("storage_objects", [stored(f"{name}/f") for name in names]), inventory, row_group_size=1000)
-    partitions = frame(spark, "catalog_partitions", *(catalog_partition(n, name, name, "x") for n, name in enumerate(names[1:])))
+    objects = arrow_table("storage_objects", [stored(f"{name}/f") for name in names])
+    pq.write_table(objects, inventory, row_group_size=1000)
+    known = [catalog_partition(n, name, name, "x") for n, name in enumerate(names[1:])]
+    partitions = frame(spark, "catalog_partitions", *known)
     source = Snapshot(frame(spark, "catalog_tables", table()), partitions, spark.read.parquet(str(inventory)))
     synced = sync_catalog(Mirror.open(spark, str(tmp_path / "mirror")), source, WAREHOUSE).publish()
     size_before = synced.version.store.folder.size(".")

@@ -118,7 +118,8 @@ def test_table_drift(run):
         table("reshaped", 3, cols=columns(a="date", B="int"), partition_keys=columns(site="string", day="int")),
         table("missing", 4),
     ]
-    mirrored = [table("same", cols=bound(a=1, b=2)), table("moved"), table("reshaped", cols=bound(a=1, b=2)), table("extra")]
+    two = bound(a=1, b=2)
+    mirrored = [table("same", cols=two), table("moved"), table("reshaped", cols=two), table("extra")]
     assert_rows(
         run(drift.table_drift, catalog_tables=source, mirror_tables=mirrored).drop("db"),
         [
@@ -138,13 +139,15 @@ def test_partition_drift(run):
     ]
     mirrored = [registered("p1", "1", "x"), registered("also", "1", "x"), registered("p2", "2", "x")]
     mirrored += [registered("invalid", "5"), registered("twice", "5"), registered("p", "1", tbl="unknown")]
-    found = run(drift.partition_drift, catalog_tables=[table()], catalog_partitions=source * 2, mirror_partitions=mirrored)
+    tables = {"catalog_tables": [table()], "catalog_partitions": source * 2, "mirror_partitions": mirrored}
+    found = run(drift.partition_drift, **tables)
     assert_rows(found, [("sales", "t1", 1, 1, 1, 1), ("sales", "unknown", 0, 0, 0, 1)])
 
 
 def test_manifest_drift(run):
     files = [*map(registered_file, ["same", "emptied", "touched", "gone", "gone"]), registered_file("gone", tbl="t2")]
-    listing = [stored("same"), stored("same", 0), stored("emptied"), stored("emptied", 0, LATER), stored("touched", 1, LATER)]
+    listing = [stored("same"), stored("same", 0), stored("touched", 1, LATER)]
+    listing += [stored("emptied"), stored("emptied", 0, LATER)]
     assert_rows(
         run(drift.manifest_drift, mirror_files=files, storage_objects=[*listing, stored("GONE")]).drop("db"),
         [
@@ -168,7 +171,8 @@ def test_orphan_storage(run):
         return {"path": path, "size": size, "modified": modified}
 
     stray = {"partition_id": 1, "db": "no", "tbl": "such", "vals": [], "location": "s3://claimed/"}
-    listing = [stored("deep/f"), at("s3://claimed/f"), at("loose"), at("s3://o/_SUCCESS"), at("s3://o/f"), at("s3://o/f", 0, LATER)]
+    listing = [stored("deep/f"), at("s3://claimed/f"), at("loose")]
+    listing += [at("s3://o/_SUCCESS"), at("s3://o/f"), at("s3://o/f", 0, LATER)]
     listing += [at(f"{BASE}2/f", 5), at(f"{BASE}2/f", 7), at(f"{BASE}2/g", 1, LATER)]
     found = run(storage.orphan_storage, catalog_tables=[table()], catalog_partitions=[stray], storage_objects=listing)
     assert_rows(found, [("", 1, 1, NOON), (f"{BASE}2", 2, 8, LATER)])
@@ -182,7 +186,8 @@ def test_discover_partitions(spark, run, tmp_path):
         *("day=4/site=__hive_default_partition__/f", "day=5/site=/f", "site=x/day=6/f", "day=7/site=x"),
     ]
     tables = {"catalog_tables": [table(), table("view", 2, serde=None)], "catalog_partitions": known}
-    found = run(storage.discover_partitions, str(tmp_path), storage_objects=[stored(path, 5) for path in paths], **tables)
+    listing = [stored(path, 5) for path in paths]
+    found = run(storage.discover_partitions, str(tmp_path), storage_objects=listing, **tables)
     assert_rows(
         found,
         [
