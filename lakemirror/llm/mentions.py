@@ -110,7 +110,7 @@ class Passage:
             Context.REPORTED: is_near(is_one_of(REPORTING_WORDS)),
             Context.ADDRESSED: is_near(is_one_of(ADDRESSING_WORDS)),
             Context.AMONG_OTHERS: is_near(is_exact),
-            Context.IN_PASSING: (n_exact < _PASSING_SHARE * np.diff(bounds))[text],
+            Context.IN_PASSING: (np.maximum(n_exact, 1) < _PASSING_SHARE * np.diff(bounds))[text],
         }
         spelling = (term * (MAX_EDITS + 1) + edits)[codes[at]]
         code = sum((present << bit for bit, present in contexts.items()), spelling << len(Context))

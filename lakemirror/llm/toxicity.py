@@ -41,7 +41,8 @@ _MAX_LOG_ODDS = 4.5
 
 _MAX_TERM_CHARS = 40
 _MIN_TOXIC_SHARE = 0.5
-_MIN_EVIDENCE = 6.0
+# Log likelihood ratios against chance: for a word that explains some toxic text, and for one that no text needs.
+_MIN_EVIDENCE, _AMPLE_EVIDENCE = 6.0, 10.0
 
 _MENTIONS = "mentions array<struct<term string, edits int, quoted boolean>>"
 
@@ -153,8 +154,8 @@ def _hazards(weights: np.ndarray, mentions: Mentions) -> tuple[np.ndarray, np.nd
     return np.logaddexp(0, unexplained) + ragged.sums(np.logaddexp(0, log_odds), mentions.bounds), log_odds
 
 
-def _candidates(labelled: DataFrame, limit: int) -> list[str]:
-    """The words that are found in toxic documents far more often than chance would have it, surest first."""
+def _candidates(labelled: DataFrame, limit: int) -> dict[str, float]:
+    """The words that toxic documents have far more often than by chance, with the evidence for that; surest first."""
 
     def count(batches: Batches) -> Iterator[list]:
         for chunk in chunks(batches):
@@ -169,7 +170,7 @@ def _candidates(labelled: DataFrame, limit: int) -> list[str]:
     counts = saved(partial.groupBy("word").agg(*totals), "word-counts")
     chance = counts.agg(F.try_divide(F.sum("n_toxic"), F.sum("n_docs"))).first()[0]
     if not chance or chance == 1:
-        return []
+        return {}
 
     def surprise(observed: Column, expected_share: float) -> Column:
         return F.when(observed > 0, observed * F.log(observed / (F.col("n_docs") * expected_share))).otherwise(0)
@@ -177,14 +178,15 @@ def _candidates(labelled: DataFrame, limit: int) -> list[str]:
     evidence = surprise(F.col("n_toxic"), chance) + surprise(F.expr("n_docs - n_toxic"), 1 - chance)
     mostly_toxic = F.col("n_toxic") >= F.col("n_docs") * max(chance, _MIN_TOXIC_SHARE)
     likely = counts.where(mostly_toxic & (evidence >= _MIN_EVIDENCE) & (F.length("word") <= _MAX_TERM_CHARS))
-    return [row.word for row in likely.orderBy(evidence.desc(), "word").limit(limit).collect()]
+    return dict(likely.orderBy(evidence.desc(), "word").limit(limit).select("word", evidence).collect())
 
 
-def _needed(candidates: list[str], labelled: DataFrame) -> list[str]:
+def _needed(evidence: dict[str, float], labelled: DataFrame) -> list[str]:
     """The candidates that are the surest one of some toxic document, or that closely follow different surest ones.
 
     This drops words that only ever accompany the same term, such as the rare words of a much-copied toxic text.
     """
+    candidates = list(evidence)
 
     def surest(texts: pa.Array) -> list[list]:
         distinct, codes, bounds = Passage(texts).words
@@ -193,5 +195,9 @@ def _needed(candidates: list[str], labelled: DataFrame) -> list[str]:
 
     chosen = map_texts(labelled.where("toxic").select("text"), surest, "ranks array<int>")
     leaders = chosen.selectExpr("get(ranks, 0) leader", "explode(ranks) rank").groupBy("rank")
-    needed = leaders.agg(F.expr("max(leader) = rank or max(leader) > min(leader) as is_needed")).where("is_needed")
-    return [candidates[row.rank] for row in sorted(needed.collect())]
+    roles = leaders.agg(F.expr("max(leader) = rank"), F.expr("max(leader) > min(leader)")).collect()
+    return [
+        candidates[rank]
+        for rank, leads, follows_several in sorted(roles)
+        if leads or (follows_several and evidence[candidates[rank]] >= _AMPLE_EVIDENCE)
+    ]

@@ -55,7 +55,7 @@ def test_the_automaton_finds_the_nearest_term_within_reach(terms, words):
 def test_the_automaton_may_forget_its_states(monkeypatch):
     monkeypatch.setattr(levenshtein, "_MAX_TABLE_CELLS", 0)
     automaton = LexiconAutomaton(INSULTS)
-    assert [automaton.match(pa.array([word]))[0].tolist() for word in ("nincompop", "x", "blockhed")] == [[1], [-1], [0]]
+    assert [automaton.match(pa.array([word]))[0][0] for word in ("nincompop", "x", "blockhed")] == [1, -1, 0]
 
 
 @pytest.mark.parametrize(
