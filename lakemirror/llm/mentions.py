@@ -23,7 +23,7 @@ REPORTING_WORDS = (
 ).split()
 # The second person in the same languages.
 ADDRESSING_WORDS = "you your yours yourself du dich dir dein deine tu toi vous tú usted eres".split()
-# A text with fewer terms than this per word mentions them only in passing.
+# A text with fewer terms than this per word mentions them only in passing. A disguised term never counts as that.
 _PASSING_SHARE = 0.01
 
 
@@ -110,7 +110,7 @@ class Passage:
             Context.REPORTED: is_near(is_one_of(REPORTING_WORDS)),
             Context.ADDRESSED: is_near(is_one_of(ADDRESSING_WORDS)),
             Context.AMONG_OTHERS: is_near(is_exact),
-            Context.IN_PASSING: (np.maximum(n_exact, 1) < _PASSING_SHARE * np.diff(bounds))[text],
+            Context.IN_PASSING: is_exact[codes[at]] & (n_exact < _PASSING_SHARE * np.diff(bounds))[text],
         }
         spelling = (term * (MAX_EDITS + 1) + edits)[codes[at]]
         code = sum((present << bit for bit, present in contexts.items()), spelling << len(Context))
