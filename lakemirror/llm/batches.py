@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -19,6 +19,20 @@ CHUNK_BYTES = 4 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
+_kept = {}
+
+
+def kept_by_worker[T](build: Callable[..., T], *arguments: Hashable) -> T:
+    """``build(*arguments)``, kept for the worker's next tasks.
+
+    Workers outlive jobs, so each keeps just one such thing: what one operator needed makes room for the next one's.
+    """
+    key = build, arguments
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = build(*arguments)
+    return _kept[key]
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column as all operators read it: never null, and valid UTF-8."""
@@ -37,6 +51,7 @@ def map_batches(
         for columns in compute(batches):
             arrays = [_as_array(column, field.type) for column, field in zip(columns, arrow_schema, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +12,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from lakemirror.llm import ragged
+from lakemirror.llm.batches import kept_by_worker
 
 _PRIOR_END_PROBABILITY = 1e-3
 
@@ -139,7 +139,7 @@ class _Lattice:
 
 def _occurrences(data: np.ndarray, pieces: tuple[bytes, ...]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Walk the trie from every byte but the last, and yield by ascending length where which pieces begin."""
-    children, piece_at = _trie(pieces)
+    children, piece_at = kept_by_worker(_trie, pieces)
     starts = np.arange(len(data) - 1)
     nodes, length = children[0, data[:-1]], 1
     while len(starts):
@@ -150,7 +150,6 @@ def _occurrences(data: np.ndarray, pieces: tuple[bytes, ...]) -> Iterator[tuple[
         starts, nodes, length = starts[nodes > 0], nodes[nodes > 0], length + 1
 
 
-@lru_cache(maxsize=1)
 def _trie(pieces: tuple[bytes, ...]) -> tuple[np.ndarray, np.ndarray]:
     """The child of every node for every byte, 0 being the root and no child; and the piece that ends there, or -1."""
     edges: dict[tuple[int, int], int] = defaultdict(lambda: len(edges) + 1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 import unicodedata
 from enum import IntEnum
-from functools import cache, lru_cache
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from lakemirror.llm import ragged
+from lakemirror.llm.batches import kept_by_worker
 from lakemirror.llm.levenshtein import MAX_EDITS, LexiconAutomaton, code_points
 from lakemirror.llm.words import Words
 
@@ -91,7 +92,7 @@ class Passage:
     def mentions(self, terms: tuple[str, ...], window: int) -> Mentions:
         """Find ``terms`` and their misspellings, and look ``window`` words to either side within the same text."""
         distinct, codes, bounds = self.words
-        term, edits = _automaton(terms).match(distinct)
+        term, edits = kept_by_worker(LexiconAutomaton, terms).match(distinct)
         at = np.flatnonzero((term >= 0)[codes])
         text = np.searchsorted(bounds, at, side="right") - 1
         low, high = np.maximum(at - window, bounds[text]), np.minimum(at + window + 1, bounds[text + 1])
@@ -152,8 +153,3 @@ def _kinds_of_characters() -> np.ndarray:
     for kind, signs in _SIGNS.items():
         kinds[list(map(ord, signs))] = kind
     return kinds
-
-
-@lru_cache(maxsize=1)
-def _automaton(terms: tuple[str, ...]) -> LexiconAutomaton:
-    return LexiconAutomaton(terms)

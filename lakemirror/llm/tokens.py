@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +11,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from lakemirror.llm import ragged
+from lakemirror.llm.batches import kept_by_worker
 
 _REMEMBERED_BYTES = 48 << 20
 _STRINGS_PER_CALL = 2048
@@ -33,7 +33,7 @@ class Encoding:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` as little-endian unsigned 32-bit integers, and their bounds."""
-        ids, bounds = _encoder(self.path).encode(texts)
+        ids, bounds = kept_by_worker(_encoder, self.path).encode(texts)
         return np.insert(ids, bounds[1:], self.end_id).astype("<u4", copy=False), bounds + np.arange(len(bounds))
 
     def greatest_id(self) -> int:
@@ -106,7 +106,6 @@ def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
-@cache
 def _encoder(path: str) -> _Encoder:
     # Spark runs a worker per core already.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
