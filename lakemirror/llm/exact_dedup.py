@@ -7,18 +7,15 @@ fetched by their locations and compared in full, so that colliding digests can n
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lakemirror.llm.batches import map_texts, whole_text
+from lakemirror.llm.batches import lower_a_to_z, whole_text
 from lakemirror.llm.tables import join_numbers, saved
 from lakemirror.operators.keyed import greatest_per, skew_join, stacked
 from lakemirror.sources.arrivals import FILES_PER_BATCH, file_stream
@@ -29,6 +26,7 @@ _STATE_ON_DISK = {
     f"spark.sql.streaming.stateStore.{name}": value
     for name, value in {
         "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "unloadOnCommit": "true",
         "rocksdb.boundedMemoryUsage": "true",
         "rocksdb.maxMemoryUsageMB": "200",
         "rocksdb.allowFAllocate": "false",
@@ -64,7 +62,7 @@ class ExactDeduplicator:
         schema = self.spark.read.parquet(self._source).schema
         # The stream reader takes a single file only through a pattern.
         docs = file_stream(self.spark, files_per_batch).schema(schema).parquet(self._source + "{}")
-        digests = map_texts(docs.select(_place(docs), whole_text()), _digests, "text_sha256 string")
+        digests = _texts(docs).select("place", F.sha2(_normalized(), 256).alias("text_sha256"))
         self._drain(digests.writeStream.format("parquet").option("path", self._folder.url("digests")), "digesting")
 
         # Texts are read once. The state and the check of its hits both follow the log of digests.
@@ -105,11 +103,10 @@ class ExactDeduplicator:
         files = [literal_glob(unquote(row.file)) for row in places.select("place.file").distinct().collect()]
         if not files:
             return no_rows(self.spark, f"place {_PLACE}, variant string")
-        docs = self.spark.read.parquet(*files)
-        docs = docs.select(_place(docs), whole_text()).withColumn("at", F.xxhash64("place"))
+        docs = _texts(self.spark.read.parquet(*files)).withColumn("at", F.xxhash64("place"))
         wanted = saved(places.select(F.xxhash64("place").alias("at")).distinct(), "wanted")
         found = join_numbers(docs, wanted, ["at"], "left_semi").drop("at")
-        return saved(map_texts(found, lambda texts: [pc.ascii_lower(texts)], "variant string"), "hit-texts")
+        return saved(found.select("place", _normalized().alias("variant")), "hit-texts")
 
     def _read(self, folder: str, table: str) -> DataFrame:
         if not self._folder.exists(folder):
@@ -171,8 +168,12 @@ def _identity(place: Column) -> Column:
     return F.struct(*fields).alias("identity")
 
 
-def _digests(texts: pa.Array) -> list[list[str]]:
-    return [[hashlib.sha256(text.as_buffer()).hexdigest() for text in pc.ascii_lower(texts)]]
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(_place(docs), whole_text())
+
+
+def _normalized() -> Column:
+    return lower_a_to_z(F.col("text"))
 
 
 @contextmanager

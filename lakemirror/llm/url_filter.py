@@ -13,14 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakemirror.llm.batches import Batches, map_batches, whole_text
+from lakemirror.llm.batches import Batches, lower_a_to_z, map_batches, whole_text
 from lakemirror.llm.tables import count_below, cut_points, saved
 from lakemirror.operators.keyed import skew_join, stacked
 
 RULES_SCHEMA = "host string, path string, verdict string"
 
 _AFTER_SCHEME = "://([^/?#]*)([^?#]*)"
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _CUT_CHARS = 256
 
 
@@ -34,8 +33,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     """
     url = whole_text("url")
     host, path = (F.regexp_extract(url, _AFTER_SCHEME, group) for group in (1, 2))
-    parsed = saved(pages.select("page_id", _lower(host).alias("host"), path.alias("path")), "urls")
-    rules = rules.select(_lower(whole_text("host")).alias("host"), whole_text("path"), "verdict")
+    parsed = saved(pages.select("page_id", lower_a_to_z(host).alias("host"), path.alias("path")), "urls")
+    rules = rules.select(lower_a_to_z(whole_text("host")).alias("host"), whole_text("path"), "verdict")
     rules = rules.where("host != '' and not contains(host, '/') and verdict is not null")
     rules = saved(rules.groupBy("host", "path").agg(F.max("verdict").alias("verdict")), "rules")
 
@@ -56,10 +55,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     return judged.select("page_id", "host", "path", "winner.rule", verdict.alias("verdict"))
 
 
-def _lower(host: Column) -> Column:
-    return F.translate(host, _UPPER, _UPPER.lower())
-
-
 def _reversed(host: str) -> Column:
     """``www.example.com`` as ``com.example.www.``; the last dot keeps ``com.example.`` off ``com.examples.``."""
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit("."))
