@@ -128,7 +128,10 @@ def _components(sets: DataFrame, texts: DataFrame, join: ChosenPaths) -> DataFra
     texts = join_numbers(texts, met, ["doc_id", "text_key"], "left_semi")
     texts = saved(texts.select("doc_id", "text").dropDuplicates(["doc_id"]), "met-texts")
 
-    known = connected_components(_confirm(_usual_pivots(nodes), texts, join))
+    # A pivot's pivot seldom has one of its own, and a component that is known only in parts merely costs comparisons.
+    links = saved(_confirm(_usual_pivots(nodes), texts, join), "pivot-links")
+    known = saved(_with_components(links.toDF("a", "doc_id"), links.toDF("node", "least")), "pivot-links")
+    known = known.selectExpr("a as node", "component as least")
     members = _unsettled(_with_components(nodes.drop("pivot"), known))
     leaves = _leaves(saved(skew_join(members, sets.select("doc_id", "tokens"), ["doc_id"]), "members"), join)
 
@@ -264,7 +267,7 @@ def _alike_groups(doc_ids: np.ndarray, components: np.ndarray, tokens: np.ndarra
 
 
 def _confirm(groups: DataFrame, texts: DataFrame, join: ChosenPaths) -> DataFrame:
-    """The links (a, b) that connect whatever is similar within each of the ``groups``, by full shingle sets."""
+    """Compare the full shingle sets within ``groups``, and link each document ``a`` to the least ``b`` it reaches."""
     threshold = Fraction(join.threshold).limit_denominator(1_000_000)
 
     def members(batches: Batches) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -276,7 +279,8 @@ def _confirm(groups: DataFrame, texts: DataFrame, join: ChosenPaths) -> DataFram
     def links(batches: Batches) -> Iterator[tuple[int, int]]:
         for _, group in groupby(members(batches), itemgetter(0)):
             _, doc_ids, sets = zip(*group, strict=True)
-            yield from ((doc_ids[one], doc_ids[other]) for one, other in shingles.spanning_links(sets, threshold))
+            least = (doc_ids[first] for first in shingles.least_linked(sets, threshold))
+            yield from (link for link in zip(doc_ids, least, strict=True) if link[0] != link[1])
 
     def confirm(batches: Batches) -> Iterator[list]:
         return (list(zip(*some, strict=True)) for some in batched(links(batches), 10_000))
@@ -284,4 +288,5 @@ def _confirm(groups: DataFrame, texts: DataFrame, join: ChosenPaths) -> DataFram
     n_tasks = n_partitions(groups)
     task = F.pmod("task", F.lit(n_tasks)).cast("int").alias("task")
     rows = skew_join(groups.select("group", task, F.explode("doc_ids").alias("doc_id")), texts, ["doc_id"])
-    return map_batches(rows.repartitionById(n_tasks, "task").sortWithinPartitions("group"), confirm, "a long, b long")
+    dealt = rows.repartitionById(n_tasks, "task").sortWithinPartitions("group", "doc_id")
+    return map_batches(dealt, confirm, "a long, b long")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
 from itertools import pairwise
 
@@ -59,8 +59,8 @@ def _odd_numbers(count: int, seed: int) -> np.ndarray:
     return ragged.scramble(np.arange(1, count + 1, dtype=np.uint64) + np.uint64(seed * count % 2**63)) | np.uint64(1)
 
 
-def spanning_links(sets: Sequence[np.ndarray], threshold: Fraction) -> Iterator[tuple[int, int]]:
-    """Pairs of non-empty ``sets`` with a Jaccard similarity of ``threshold`` or more; as few as connect the same."""
+def least_linked(sets: Sequence[np.ndarray], threshold: Fraction) -> np.ndarray:
+    """For each of the non-empty ``sets``, the first one that Jaccard similarities of ``threshold`` or more lead to."""
     sizes = np.array([len(members) for members in sets])
     bounds = ragged.bounds_of(sizes)
     universe, codes = np.unique(np.concatenate(sets), return_inverse=True)
@@ -73,7 +73,8 @@ def spanning_links(sets: Sequence[np.ndarray], threshold: Fraction) -> Iterator[
         is_member[codes[bounds[one] : bounds[one + 1]]] = True
         shared = ragged.sums(is_member[codes[bounds[one + 1] :]], bounds[later] - bounds[one + 1])
         united = sizes[one] + sizes[later] - shared
-        for other in one + 1 + np.flatnonzero(shared * threshold.denominator >= united * threshold.numerator):
-            if component[other] != component[one]:
-                component[component == component[other]] = component[one]
-                yield one, other
+        is_linked = shared * threshold.denominator >= united * threshold.numerator
+        if is_linked.any():
+            merged = np.append(component[later][is_linked], component[one])
+            component[np.isin(component, merged)] = merged.min()
+    return component
