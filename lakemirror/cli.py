@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import tomllib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,11 +60,11 @@ def _sql(spark: SparkSession, mirror_dir: str, statement: str, settings: Setting
     return query_mirror(Mirror.open(spark, mirror_dir, settings), statement)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="lakemirror", description="Mirror a data lake's catalog with Spark.")
+def _parser(jobs: Mapping[str, Callable[..., DataFrame]], summary: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="lakemirror", description=summary)
     parser.add_argument("--version", action="version", version=STAMP)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, job in {**JOBS, "read": _read, "sql": _sql}.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -96,7 +96,12 @@ def _list_unused(spark: SparkSession, folder: str, keep_versions: int) -> None:
         print(path)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(_parser().parse_args(argv))
+def run_command(jobs: Mapping[str, Callable[..., DataFrame]], summary: str, argv: Sequence[str] | None = None) -> None:
+    """Run the one of ``jobs`` that the command line names, with the arguments that it gives."""
+    arguments = vars(_parser(jobs, summary).parse_args(argv))
     run = arguments.pop("run")
     run(SparkSession.getActiveSession() or session_builder("lakemirror").getOrCreate(), **arguments)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    run_command({**JOBS, "read": _read, "sql": _sql}, "Mirror a data lake's catalog with Spark.", argv)

@@ -114,6 +114,11 @@ class Mirror:
     def is_new(self) -> bool:
         return self.version.number == 0 and not self.changes
 
+    @property
+    def is_replicated(self) -> bool:
+        """Whether replication has begun."""
+        return self.version.has("journal")
+
     @property
     def tables(self) -> DataFrame:
         """One row per table: its definition, the field that each column reads, and its place."""
@@ -147,8 +152,7 @@ class Mirror:
     @property
     def baseline(self) -> DataFrame:
         """Each table's last event that replication needn't apply. Until that has begun, it is the last one seen."""
-        is_stored = self.version.has("baseline") or "baseline" in self.changes
-        return self._read("baseline") if is_stored else self.tables.select(*schemas.TABLE_KEY, "last_seq")
+        return self._read("baseline") if self.is_replicated else self.tables.select(*schemas.TABLE_KEY, "last_seq")
 
     @property
     def audit(self) -> DataFrame:

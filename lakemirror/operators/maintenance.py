@@ -64,7 +64,7 @@ def ensure_tables(mirror: Mirror, tables: DataFrame, as_of_seq: int | None = Non
 
 def _reflecting(mirror: Mirror, tables: DataFrame, as_of_seq: int | None) -> Mirror:
     """Tell a replication that has begun already that ``tables`` need no event up to ``as_of_seq``, however late."""
-    if as_of_seq is None or not mirror.version.has("baseline"):
+    if as_of_seq is None or not mirror.is_replicated:
         return mirror
     raised = tables.select(*TABLE_KEY, F.lit(as_of_seq).cast("bigint").alias("last_seq"))
     return mirror.changed(baseline=greatest_per(mirror.baseline.unionByName(raised), TABLE_KEY, "last_seq"))

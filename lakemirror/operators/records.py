@@ -49,7 +49,10 @@ def _of_format(tables: DataFrame, wanted: str) -> DataFrame:
 
 
 def _with_table(records: DataFrame, tables: DataFrame, *columns: Column | str) -> DataFrame:
-    return skew_join(records.where("body != ''"), tables.select(*TABLE_KEY, *columns), TABLE_KEY)
+    # Hashes of names can be broadcast long after definitions can't, so other tables' records never reach a shuffle.
+    name = F.xxhash64(*TABLE_KEY).alias("_name")
+    wanted = records.where("body != ''").select("*", name).join(tables.select(name), "_name", "left_semi")
+    return skew_join(wanted.drop("_name"), tables.select(*TABLE_KEY, *columns), TABLE_KEY)
 
 
 def _plain_separator() -> Column:

@@ -95,9 +95,10 @@ class Replicator(Consumer):
 
     def _journal(self, batch: DataFrame) -> tuple[Version, DataFrame]:
         """Stage the batch's pending events. Gives them, and the store narrowed to the tables they concern."""
-        version = self.store.latest()
-        if not version.has("baseline"):
-            version = version.stage({"baseline": self.mirror().baseline})
+        mirror = self.mirror()
+        version = mirror.version
+        if version.has("tables") and not mirror.is_replicated:
+            version = version.stage({"baseline": mirror.baseline})
         version = version.stage(appended={"journal": after_last_seen(batch, version.read("baseline"))})
         events = version.read_appended("journal")
         concerned = events.selectExpr("explode(array(db, acting_db)) db", "tbl")

@@ -57,7 +57,10 @@ class Outbox(Consumer):
 
     def result(self) -> DataFrame:
         """The commands in force, each with the namespace to run it in and its ``steps`` (statement_kind, statement)."""
-        return _in_force(self.store.latest())
+        version = self.store.latest()
+        latest = version.read("rounds").groupBy(*_ROUND_KEY).agg(F.max("revision").alias("revision"))
+        commands = version.read("commands")
+        return skew_join(commands, latest, [*_ROUND_KEY, "revision"]).select(commands.drop("revision").columns)
 
     def rejected(self) -> DataFrame:
         """Unsupported definitions, invalid partitions and unsafe names and types. None is in any runnable statement."""
@@ -78,20 +81,15 @@ class Outbox(Consumer):
         version = version.stage(appended={"rounds": rounds.withColumn("revision", revision)})
 
         commands = materialize(_commands(_sent(version.read("journal"), version.read_appended("rounds"))))
-        standing = skew_join(_in_force(before), revised, TABLE_KEY).where("round_day < from_day")
-        steps_before = standing.groupBy(*TABLE_KEY).agg(F.max("step").alias("steps_before"))
+        standing = skew_join(before.read("commands"), revised, TABLE_KEY).where("round_day < from_day")
+        last_step = F.max(F.struct("round_day", "revision", "step"))["step"]
+        steps_before = standing.groupBy(*TABLE_KEY).agg(last_step.alias("steps_before"))
         ranked = numbered(commands, TABLE_KEY, ["round_day", "first_seq", "batch_no"], "rank")
         stepped = skew_join(ranked, steps_before, TABLE_KEY, "left")
         stepped = stepped.withColumns({"step": F.expr("coalesce(steps_before, 0) + rank"), "revision": revision})
         version.commit(appended={"commands": stepped.select(before.read("commands").columns)})
 
 
-def _in_force(version: Version) -> DataFrame:
-    latest = version.read("rounds").groupBy(*_ROUND_KEY).agg(F.max("revision").alias("revision"))
-    commands = version.read("commands")
-    return skew_join(commands, latest, [*_ROUND_KEY, "revision"]).select(commands.drop("revision").columns)
-
-
 def _sent(journal: DataFrame, rounds: DataFrame) -> DataFrame:
     """Each event once for every one of the ``rounds`` that sends it. A table has at most one round per day."""
     of_table = rounds.groupBy(*TABLE_KEY).agg(F.collect_list(F.struct("round_day", "from_seq")).alias("rounds"))

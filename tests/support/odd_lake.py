@@ -223,7 +223,7 @@ def write_odd_lake(folder, seed):
         bodies.append((("depot", "stock_counts"), "stock", lake.text_record("\t")))
         bodies.append((("logistics", "parcels"), "parcels", lake.xml_record()))
     meters = ("metering", "meter_readings")
-    for rel_location, vals in [("a", ["2025-01-01", "1"]), ("a", ["x"]), ("c", ["2025-01-02", " 2"])]:
+    for rel_location, vals in [("a", ["2025-02-01", "1"]), ("a", ["x"]), ("c", ["2025-01-02", " 2"])]:
         mirror_partitions.append(named(meters, vals=vals, rel_location=rel_location))
     for rel_location in "ab":
         path = f"m/{rel_location}/f"
@@ -231,6 +231,10 @@ def write_odd_lake(folder, seed):
     stock_fields = {"qty": 3, "sku": 1, "unit_cost": 3}
     stock_columns = [{"name": name, "type": "string", "src_pos": i} for name, i in stock_fields.items()]
     mirror_tables.append(named(("depot", "stock_counts"), location="stock", cols=stock_columns, partition_keys=[]))
+    unnamed = {"location": "s3://b/records", "cols": [], "partition_keys": []}
+    tables.append(named(("logistics", "parcels"), table_id=900, serde="XmlSerDe", **unnamed))
+    quoted = {"quoteChar": '"', "escapeChar": "\\", "line.delim": "\r\n"}
+    tables.append(named(("support", "tickets"), table_id=901, serde="CsvSerDe", serde_params=quoted, **unnamed))
 
     roots = [("PUBLIC", "s3://b/wh/"), ("SALES", "s3://b"), ("sales", "gcs://g"), ("field ops", None)]
     return write_export(

@@ -68,6 +68,23 @@ def split_record(body, separator, escape=None, quote=None, escape_in_quotes_only
     return None if state == "quoted" else [*fields, text or None]
 
 
+def cut_records(text, delimiter, separator, escape, quote):
+    """The non-empty records of a text, cut at each delimiter outside quotes; none if a quote is left open."""
+    records, start, state, position = [], 0, "start", 0
+    while position < len(text):
+        char, step = text[position], 1
+        if state == "quoted":
+            step = 2 if char == escape and text[position + 1 : position + 2] in (quote, escape) else 1
+            state = "bare" if char == quote else state
+        elif text.startswith(delimiter, position):
+            records.append(text[start:position])
+            start, state, step = position + len(delimiter), "start", len(delimiter)
+        else:
+            state = "start" if char == separator else "quoted" if (state, char) == ("start", quote) else "bare"
+        position += step
+    return [] if state == "quoted" else list(filter(None, [*records, text[start:]]))
+
+
 def field(fields, position):
     return (fields[position - 1] or None) if 1 <= position <= len(fields) else None
 
