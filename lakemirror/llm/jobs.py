@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemirror.llm.exact_dedup import ExactDeduplicator
+from lakemirror.llm.fingerprints import fingerprint_documents
 from lakemirror.llm.language import LanguageIdentifier
 from lakemirror.llm.lattice import PieceModel
 from lakemirror.llm.likelihood import score_documents
@@ -80,6 +81,11 @@ def exact_duplicates(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return ExactDeduplicator(spark, f"{data_dir}/documents.parquet", state).catch_up().decisions()
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The least hashes of each document's Lempel-Ziv phrases, by which texts can be compared without reading them."""
+    return fingerprint_documents(read_corpus_table(spark, data_dir, "documents"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the least one that it is connected with by sharing three quarters of their 5-word shingles."""
     return near_duplicates(read_corpus_table(spark, data_dir, "documents"))

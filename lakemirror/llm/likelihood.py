@@ -29,13 +29,13 @@ _LATTICE_BYTES = 256 << 10
 
 
 def score_documents(
-    docs: DataFrame, model: PieceModel, held_out: Column, fitting_rounds: int = 2, max_frequent: int = 400_000
+    docs: DataFrame, model: PieceModel, held_out: Column, n_iterations: int = 2, max_frequent: int = 400_000
 ) -> DataFrame:
     """Score every row of ``docs``, learning from those for which ``held_out`` isn't true.
 
     A text's tokens are its words, with A to Z lower-cased, and one end; a null or empty text has just the end.
     Returns doc_id, held_out, n_tokens, n_known (tokens seen in training), train_tokens and two log10 probabilities:
-    ``score`` under ``model``, whose weights are first fitted for ``fitting_rounds``, and for comparison ``base_score``
+    ``score`` under ``model``, whose weights are first fitted in ``n_iterations``, and for comparison ``base_score``
     under token counts plus one. Repeated rows and null ids are counted and scored like any others. Without training
     rows the model keeps its weights.
 
@@ -46,7 +46,7 @@ def score_documents(
     vocabulary = saved(_count_tokens(texts), "vocabulary")
     trained = vocabulary.where("n_trained > 0").select("token", "n_trained")
     n_tokens, n_types = trained.agg(F.coalesce(F.sum("n_trained"), F.lit(0)), F.count("*")).first()
-    model = fit_weights(model, trained, fitting_rounds)
+    model = fit_weights(model, trained, n_iterations)
 
     measures = {
         "n_known": (F.col("n_trained") > 0).cast("long"),
@@ -58,13 +58,13 @@ def score_documents(
     return totals.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
-def fit_weights(model: PieceModel, frequencies: DataFrame, rounds: int) -> PieceModel:
+def fit_weights(model: PieceModel, frequencies: DataFrame, n_iterations: int) -> PieceModel:
     """Fit the weights of the model's pieces to ``frequencies`` (token, n_trained) by expectation maximization.
 
     The pieces stay as they are, and their given weights serve as the starting point and as the prior.
     """
     fitted = model
-    for _ in range(rounds):
+    for _ in range(n_iterations):
         fitted = model.reweighted(_expected_counts(fitted, frequencies))
     return fitted
 

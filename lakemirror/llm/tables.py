@@ -12,7 +12,7 @@ from lakemirror.operators.keyed import skew_join
 from lakemirror.storage.filesystem import literal_glob
 from lakemirror.storage.scratch import new_folder
 
-# Some 40 MB of rows with a few numbers each.
+# As a hash table, this many rows of a few numbers each take about 100 MB.
 MAX_BROADCAST_ROWS = 1_000_000
 
 

@@ -1,9 +1,11 @@
+import runpy
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from lakemirror.llm.fingerprints import fingerprint_documents, likeness, phrases, resemblance, signature
-from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, prose
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, numbered, prose, write_corpus
 from tests.support.rows import assert_rows
 
 
@@ -51,3 +53,10 @@ def test_likeness_of_empty_and_missing_fingerprints(spark):
     some = signature(b"some text")
     pairs = spark.createDataFrame([(some, some), ("", ""), (some, ""), (None, some)], "a string, b string")
     assert [row[0] for row in pairs.select(likeness("a", "b")).collect()] == [1, 1, 0, None]
+
+
+def test_the_job_runs_as_a_command(spark, tmp_path, monkeypatch):
+    corpus, result = write_corpus(tmp_path, numbered(["some text"])), str(tmp_path / "result")
+    monkeypatch.setattr("sys.argv", ["lakemirror", "document_fingerprints", corpus, "--save", result])
+    runpy.run_module("lakemirror.llm", run_name="__main__")
+    assert_rows(spark.read.parquet(result), [(0, signature(b"some text"))])

@@ -82,9 +82,9 @@ def test_odd_rows_score_as_the_sum_of_their_tokens_however_many_are_joined(spark
 
 
 def test_fitting_favours_held_out_text_of_the_same_kind_and_never_sees_it(spark, published):
-    def scores(held_out, rounds):
+    def scores(held_out, n_iterations):
         docs = documents(spark, numbered([prose("training", 5000), *held_out]))
-        scored = score_documents(docs, published, F.col("doc_id") > 0, rounds)
+        scored = score_documents(docs, published, F.col("doc_id") > 0, n_iterations)
         return [row.score for row in scored.orderBy("doc_id").collect()]
 
     held_out = [prose("alike", 300), "the quick brown fox jumps over the lazy dog"]
