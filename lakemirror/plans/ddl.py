@@ -6,7 +6,7 @@ Those of whole events are commented out where :mod:`~lakemirror.functions.hazard
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemirror.functions import events as log, statements as sql
@@ -21,6 +21,8 @@ from lakemirror.operators.placement import own_root_name
 from lakemirror.settings import RootMode, Settings
 
 _STEP_FIELDS = ["statement_kind", "statement"]
+# Definitions are rendered once per stretch of this many seq numbers, which keeps a busy table spread over tasks.
+_STRETCH = 100_000
 
 
 def with_sql_names(vetted: DataFrame, settings: Settings) -> DataFrame:
@@ -177,13 +179,15 @@ def _with_hazard(events: DataFrame, settings: Settings) -> DataFrame:
     return with_sql_names(events, settings).withColumn("hazard", event_hazard())
 
 
-def event_steps(settings: Settings, registering: bool = True) -> Column:
+def event_steps(settings: Settings, registering: bool = True, definitions: Column | None = None) -> Column:
     """An event's statements in order, as (statement_kind, statement); all but those ``registering``, if so asked.
 
-    Every change but a drop first makes sure that its table exists, so a log can be replayed from any point.
+    Every change but a drop first makes sure that its table exists, so a log can be replayed from any point. The
+    statements for that are the ``definitions``, if they have been rendered already.
     """
     registrations = [_registration_steps()] if registering else []
-    definitions = _definition_steps(settings, log.is_kind(log.CREATE_TABLE))
+    if definitions is None:
+        definitions = _definition_steps(settings, log.is_kind(log.CREATE_TABLE))
     changes = F.concat(definitions, *registrations, _column_steps(settings))
     return F.array_compact(
         F.when(log.is_unfollowed_rename(), F.array(_step("noop", F.lit(sql.NO_ALTERATION))))
@@ -192,9 +196,25 @@ def event_steps(settings: Settings, registering: bool = True) -> Column:
     )
 
 
+def _with_definitions(events: DataFrame, settings: Settings) -> DataFrame:
+    """Each event once, with the statements that define its table as ``_definitions``.
+
+    These are most of the work, and the same for most events of a table, so only the first of those renders them.
+    """
+    replaces = log.is_kind(log.CREATE_TABLE)
+    rendered_from = F.to_json(F.struct("tbl", "definition", "shared_root", "root_rel_path", replaces))
+    keyed = events.withColumns({"_alike": F.sha2(rendered_from, 256), "_stretch": F.expr(f"seq div {_STRETCH}")})
+    alike = Window.partitionBy("_alike", "_stretch").orderBy("seq")
+    chained = keyed.withColumn("_previous", F.lag("seq").over(alike))
+    firsts = chained.withColumn("_definitions", F.when(F.isnull("_previous"), _definition_steps(settings, replaces)))
+    shared = firsts.withColumn("_definitions", F.first("_definitions", ignorenulls=True).over(alike))
+    return shared.where("not _previous <=> seq")
+
+
 def event_statements(events: DataFrame, settings: Settings) -> DataFrame:
-    """One row per statement of each vetted event, numbered by ``step``."""
-    steps = numbered_steps(reaching_warehouse(events, settings), event_steps(settings))
+    """One row per statement of each vetted event, however often it is given, numbered by ``step``."""
+    defined = _with_definitions(reaching_warehouse(events, settings), settings)
+    steps = numbered_steps(defined, event_steps(settings, definitions=F.col("_definitions")))
     statement = defused(F.col("statement"), F.col("hazard")).alias("statement")
     return steps.select("seq", "step", "db", "tbl", "kind", "target_namespace", "statement_kind", statement, "hazard")
 
