@@ -30,7 +30,6 @@ from lakemirror.llm.shingles import N_TOKENS, TOKEN_TYPE
 from lakemirror.llm.tables import join_numbers, n_partitions, saved
 from lakemirror.operators.graphs import connected_components
 from lakemirror.operators.keyed import extremes, greatest_per, skew_join, stacked
-from lakemirror.operators.ordered import numbered
 
 _TOKENS_PER_STEP = 3
 # Nodes are measured in documents of up to this many shingles; a longer one weighs as much as several.
@@ -92,12 +91,20 @@ def near_duplicates(docs: DataFrame, join: ChosenPaths = ChosenPaths()) -> DataF
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text()).withColumn("text_key", F.xxhash64("text"))
     sketches = saved(_sketch(texts, join), "sketches")
+    ids_repeat = sketches.groupBy("doc_id").count().where("count > 1").count() > 0
+    if ids_repeat:
+        sketches = saved(greatest_per(sketches, ["doc_id"], "text_key", "n_shingles", "digest", "tokens"), "sketches")
     linkable = sketches.where("n_shingles > 0 and doc_id is not null")
     # Equal sets are linked already, so only the first of each takes part.
     sets = extremes(linkable, ["digest"], F.min(F.struct("doc_id", "text_key", "n_shingles", "tokens")).alias("first"))
     sets = saved(sets.select("digest", "first.*"), "sets")
 
-    components = _with_components(sets.select("digest", "doc_id"), _components(sets, texts, join))
+    # Most documents meet no other, and their texts aren't needed again.
+    nodes = _meetings(_roots(sets, join))
+    met = join_numbers(texts, nodes.select("doc_id", "text_key"), ["doc_id", "text_key"], "left_semi").drop("text_key")
+    met = saved(met.dropDuplicates(["doc_id"]) if ids_repeat else met, "met-texts")
+
+    components = _with_components(sets.select("digest", "doc_id"), _components(nodes.drop("text_key"), sets, met, join))
     found = skew_join(sketches, components.select("digest", "component"), ["digest"], "left")
     component_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     kept = component_id.eqNullSafe(F.col("doc_id"))
@@ -117,17 +124,11 @@ def _sketch(texts: DataFrame, join: ChosenPaths) -> DataFrame:
         matrices = shingles.set_digests(hashes, bounds), shingles.minwise_tokens(hashes, bounds, join.seed)
         return [np.diff(bounds), *([row.tobytes() for row in matrix] for matrix in matrices)]
 
-    sketches = map_texts(texts, sketch, "n_shingles long, digest binary, tokens binary")
-    return greatest_per(sketches, ["doc_id"], "text_key", "n_shingles", "digest", "tokens")
+    return map_texts(texts, sketch, "n_shingles long, digest binary, tokens binary")
 
 
-def _components(sets: DataFrame, texts: DataFrame, join: ChosenPaths) -> DataFrame:
-    """Grow all trees level by level, and return the (node, least) of the confirmed links."""
-    nodes = _meetings(_roots(sets, join))
-    met = saved(sets.join(nodes.select("doc_id").distinct(), "doc_id").select("doc_id", "text_key"), "met")
-    texts = join_numbers(texts, met, ["doc_id", "text_key"], "left_semi")
-    texts = saved(texts.select("doc_id", "text").dropDuplicates(["doc_id"]), "met-texts")
-
+def _components(nodes: DataFrame, sets: DataFrame, texts: DataFrame, join: ChosenPaths) -> DataFrame:
+    """Grow all trees from their first ``nodes``, and return the (node, least) of the confirmed links."""
     # A pivot's pivot seldom has one of its own, and a component that is known only in parts merely costs comparisons.
     links = saved(_confirm(_usual_pivots(nodes), texts, join), "pivot-links")
     known = saved(_with_components(links.toDF("a", "doc_id"), links.toDF("node", "least")), "pivot-links")
@@ -146,11 +147,13 @@ def _components(sets: DataFrame, texts: DataFrame, join: ChosenPaths) -> DataFra
 
 
 def _leaves(members: DataFrame, join: ChosenPaths) -> DataFrame:
-    """Branch every large node for which that makes the exhaustive comparison cheaper, until there is none."""
+    """Branch every large node for which that makes the exhaustive comparison cheaper, level by level."""
     # In proportion to the number of pairs of tiles that a member of the node is part of, on average.
     cost = F.sum(join.tile_size + 2 * F.col("n_outside").cast("double"))
     is_large, leaves = F.col("n_outside") > join.leaf_size, []
-    while not (large := members.where(is_large)).isEmpty():
+    # A level takes several shuffles, which is worth it only while some node needs more than one outside tile.
+    while not members.where(F.col("n_outside") > join.tile_size).isEmpty():
+        large = members.where(is_large)
         children = saved(_unsettled(_children(large, join)), "members")
         costs = large.groupBy(F.col("node").alias("parent")).agg(cost.alias("whole"))
         costs = costs.join(children.groupBy("parent").agg(cost.alias("branched")), "parent")
@@ -172,7 +175,7 @@ def _roots(sets: DataFrame, join: ChosenPaths) -> DataFrame:
     path = [_token(F.when(has_own, first + step).otherwise(place)) for step, place in enumerate(drawn)]
     trees = sets.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(join.n_trees - 1))))
     weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT).alias("weight")
-    return trees.select(F.xxhash64("tree", *path).alias("node"), "doc_id", weight)
+    return trees.select(F.xxhash64("tree", *path).alias("node"), "doc_id", "text_key", weight)
 
 
 def _children(members: DataFrame, join: ChosenPaths) -> DataFrame:
@@ -251,8 +254,8 @@ def _suspects(leaves: DataFrame, join: ChosenPaths) -> DataFrame:
     tiles = tiled.repartition(n_partitions(leaves), "node", "tiles").groupBy("node", "tiles").agg(members)
     groups = map_batches(tiles.select("members"), compare, "doc_ids array<long>").distinct()
     # Groups are dealt out in order of size, so that no task gets many of the large ones.
-    dealt = numbered(groups.withColumn("size", F.size("doc_ids")), [], ["size", "doc_ids"], "group")
-    return dealt.select("group", "doc_ids", F.col("group").alias("task"))
+    dealt = groups.orderBy(F.size("doc_ids"), "doc_ids").withColumn("group", F.monotonically_increasing_id())
+    return dealt.withColumn("task", F.col("group"))
 
 
 def _alike_groups(doc_ids: np.ndarray, components: np.ndarray, tokens: np.ndarray, min_equal: int) -> list[list[int]]:
