@@ -89,7 +89,7 @@ def near_duplicates(docs: DataFrame, join: ChosenPaths = ChosenPaths()) -> DataF
     shingle. A null text, a text without words and a null id are linked with nothing. Rows that share an id are one
     document, represented by one of their texts, the same in every run. No rows give no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text()).withColumn("text_key", F.xxhash64("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text()).withColumn("text_key", F.xxhash64("doc_id", "text"))
     sketches = saved(_sketch(texts, join), "sketches")
     ids_repeat = sketches.groupBy("doc_id").count().where("count > 1").count() > 0
     if ids_repeat:
@@ -101,7 +101,7 @@ def near_duplicates(docs: DataFrame, join: ChosenPaths = ChosenPaths()) -> DataF
 
     # Most documents meet no other, and their texts aren't needed again.
     nodes = _meetings(_roots(sets, join))
-    met = join_numbers(texts, nodes.select("doc_id", "text_key"), ["doc_id", "text_key"], "left_semi").drop("text_key")
+    met = join_numbers(texts, nodes.select("text_key"), ["text_key"], "left_semi").drop("text_key")
     met = saved(met.dropDuplicates(["doc_id"]) if ids_repeat else met, "met-texts")
 
     components = _with_components(sets.select("digest", "doc_id"), _components(nodes.drop("text_key"), sets, met, join))
