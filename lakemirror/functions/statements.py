@@ -37,7 +37,7 @@ KEYED_PARTITIONING = "partition by (%s)partition_type=user_specified"
 IMPLICIT_PARTITIONING = "partition_type=implicit"
 PARTITION = "PARTITION(%s) LOCATION %s"
 INTEGRATION = "\nSTORAGE_INTEGRATION=%s"
-SIGNATURE = "Generated with {} (version={})."
+SIGNATURE = " COMMENT='Generated with {} (version={}).'"
 
 
 def _create(what: str, replace: Column) -> Column:
@@ -45,7 +45,7 @@ def _create(what: str, replace: Column) -> Column:
 
 
 def _signature(settings: Settings) -> Column:
-    return F.concat(F.lit(" COMMENT="), text_literal(F.lit(SIGNATURE.format(settings.tool, settings.tool_version))))
+    return F.lit(SIGNATURE.format(settings.tool, settings.tool_version))
 
 
 def use_namespace(namespace: Column) -> Column:

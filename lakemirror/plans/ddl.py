@@ -22,7 +22,7 @@ from lakemirror.settings import RootMode, Settings
 
 _STEP_FIELDS = ["statement_kind", "statement"]
 # Definitions are rendered once per stretch of this many seq numbers, which keeps a busy table spread over tasks.
-_STRETCH = 100_000
+_STRETCH = 10_000
 
 
 def with_sql_names(vetted: DataFrame, settings: Settings) -> DataFrame:
@@ -171,12 +171,8 @@ def unsafe_events(events: DataFrame) -> DataFrame:
 
 
 def reaching_warehouse(events: DataFrame, settings: Settings) -> DataFrame:
-    """The vetted events that have :func:`event_steps`, each with its ``hazard``. A rename has one that does nothing."""
-    return _with_hazard(events.where("coalesce(reason, 'rename') = 'rename'"), settings)
-
-
-def _with_hazard(events: DataFrame, settings: Settings) -> DataFrame:
-    return with_sql_names(events, settings).withColumn("hazard", event_hazard())
+    """The vetted events that have :func:`event_steps`. A rename has one that does nothing."""
+    return with_sql_names(events.where("coalesce(reason, 'rename') = 'rename'"), settings)
 
 
 def event_steps(settings: Settings, registering: bool = True, definitions: Column | None = None) -> Column:
@@ -197,18 +193,21 @@ def event_steps(settings: Settings, registering: bool = True, definitions: Colum
 
 
 def _with_definitions(events: DataFrame, settings: Settings) -> DataFrame:
-    """Each event once, with the statements that define its table as ``_definitions``.
+    """Each event once, with its ``hazard`` and the statements that define its table as ``_definitions``.
 
-    These are most of the work, and the same for most events of a table, so only the first of those renders them.
+    These are most of the work, and the same for most events of a table, so only the first of those works them out.
     """
-    replaces = log.is_kind(log.CREATE_TABLE)
-    rendered_from = F.to_json(F.struct("tbl", "definition", "shared_root", "root_rel_path", replaces))
-    keyed = events.withColumns({"_alike": F.sha2(rendered_from, 256), "_stretch": F.expr(f"seq div {_STRETCH}")})
+    sources = F.struct("kind", "reason", "tbl", "definition", "added", "target_namespace", "root_rel_path")
+    keyed = events.withColumns({"_alike": F.sha2(F.to_json(sources), 256), "_stretch": F.expr(f"seq div {_STRETCH}")})
     alike = Window.partitionBy("_alike", "_stretch").orderBy("seq")
-    chained = keyed.withColumn("_previous", F.lag("seq").over(alike))
-    firsts = chained.withColumn("_definitions", F.when(F.isnull("_previous"), _definition_steps(settings, replaces)))
-    shared = firsts.withColumn("_definitions", F.first("_definitions", ignorenulls=True).over(alike))
-    return shared.where("not _previous <=> seq")
+    definitions = _definition_steps(settings, log.is_kind(log.CREATE_TABLE))
+    shared = {"hazard": event_hazard(), "_definitions": definitions}
+    return (
+        keyed.withColumn("_previous", F.lag("seq").over(alike))
+        .withColumns({name: F.when(F.isnull("_previous"), value) for name, value in shared.items()})
+        .withColumns({name: F.first(name).over(alike.rowsBetween(Window.unboundedPreceding, 0)) for name in shared})
+        .where("not _previous <=> seq")
+    )
 
 
 def event_statements(events: DataFrame, settings: Settings) -> DataFrame:
@@ -237,7 +236,7 @@ def with_mergeable_steps(events: DataFrame, settings: Settings) -> DataFrame:
     steps = F.transform(event_steps(settings, registering=False), harmless)
     drops_nothing = log.is_kind(log.DROP_PARTITION) & (F.size(F.array_compact("partitions.rel_location")) == 0)
     excuse = F.when(~is_accepted & ~log.is_unfollowed_rename(), sql.NOT_SUPPORTED).when(drops_nothing, sql.NO_DROPS)
-    return _with_hazard(events, settings).withColumns(
+    return with_sql_names(events.withColumn("hazard", event_hazard()), settings).withColumns(
         {
             "location": F.col("definition.location"),
             "is_runnable": is_runnable,

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.functions import events as log, statements as sql
-from lakemirror.functions.hazards import defused, table_hazard
+from lakemirror.functions.hazards import defused, event_hazard, table_hazard
 from lakemirror.functions.sql_text import identifier
 from lakemirror.operators.admission import accepted, filter_in_scope, once, vet_events
 from lakemirror.operators.batching import compact_partition_batches
@@ -69,7 +69,7 @@ def replay_commands(events: DataFrame, warehouse: Warehouse) -> DataFrame:
 def replay_script(commands: DataFrame, settings: Settings) -> DataFrame:
     """The statements of :func:`replay_commands`, in :data:`REPLAY_ORDER`. Each first selects its namespace."""
     steps = F.concat(F.array(F.struct(*_use_namespace())), event_steps(settings))
-    statements = numbered_steps(reaching_warehouse(commands, settings), steps)
+    statements = numbered_steps(reaching_warehouse(commands, settings).withColumn("hazard", event_hazard()), steps)
     return statements.select(*REPLAY_ORDER, *TABLE_KEY, *_statement_columns())
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from enum import Enum
 
@@ -53,6 +54,8 @@ class Settings:
             raise ValueError("settings need a warehouse database")
         if not (self.integration or self.shared_root or self.ambient_access):
             raise ValueError("settings need a root mode: an integration, a shared root or ambient access")
+        if not re.fullmatch(r"[\w .+-]*", self.tool + self.tool_version, re.ASCII):
+            raise ValueError("the tool's name and version may have only letters, digits, spaces and _ . + -")
         object.__setattr__(self, "column_casing", checked_casing(self.column_casing))
 
     @property

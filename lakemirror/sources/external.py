@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections.abc import Iterable
+from dataclasses import dataclass, field
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,7 +25,7 @@ from lakemirror.storage.scratch import materialize
 # The partition values of folders are broadcast in parts of about this size, each to a scan of its own files.
 BROADCAST_BYTES = 32 << 20
 
-_PATH, _LOCATION, _VALS, _FOLDER, _SCAN = "_path", "_rel_location", "_vals", "_folder", "_scan"
+_PATH, _LOCATION, _VALS, _FOLDER = "_path", "_rel_location", "_vals", "_folder"
 
 
 def of_table(rows: DataFrame, db: str, tbl: str) -> DataFrame:
@@ -99,30 +102,42 @@ def read_files(files: DataFrame, definition: TableDefinition, options: ReadOptio
         return scan_files(spark, definition, sorted(paths), options).drop(SOURCE_FILE)
 
     files = materialize(files.withColumn(_FOLDER, folder(as_readers_spell(spark, F.col(_PATH)))))
-    folders = _folders_by_scan(files)
-    scans = defaultdict(set)
-    assigned = skew_join(files, folders.select(_FOLDER, _LOCATION, _SCAN).distinct(), [_FOLDER, _LOCATION])
-    for scan, path in assigned.select(_SCAN, _PATH).toLocalIterator(prefetchPartitions=True):
-        scans[scan].add(path)
-
-    def read(scan: int) -> DataFrame:
-        rows = scan_files(spark, definition, sorted(scans[scan]), options).withColumn(_FOLDER, folder(source_path()))
-        values = folders.where(F.col(_SCAN) == scan).drop(_SCAN, _LOCATION, _VALS)
-        return rows.join(F.broadcast(values), _FOLDER).drop(_FOLDER, SOURCE_FILE)
-
-    return reduce(DataFrame.union, map(read, sorted(scans) or [0]))
-
+    place = F.xxhash64(_FOLDER, _LOCATION)
+    n_bytes = F.octet_length(_FOLDER) + F.octet_length(F.array_join(_VALS, "")) + 16 * (F.size(_VALS) + 2)
 
-def _folders_by_scan(files: DataFrame) -> DataFrame:
-    """The folders of ``files`` with their partitions, dealt out to as many scans as keep each broadcast small.
+    def read(scan: _Scan) -> DataFrame:
+        rows = scan_files(spark, definition, sorted(scan.paths), options).withColumn(_FOLDER, folder(source_path()))
+        values = files.where(place.between(scan.first, scan.last)).drop(_PATH).distinct().drop(_LOCATION, _VALS)
+        return rows.join(F.broadcast(values), _FOLDER).drop(_FOLDER, SOURCE_FILE)
 
-    In the rare folder whose files were registered by different locations, those go to different scans too.
-    """
-    folders = files.drop(_PATH).distinct()
-    n_bytes = F.sum(F.octet_length(_FOLDER) + F.octet_length(F.array_join(_VALS, "")) + 16 * (F.size(_VALS) + 2))
-    n_parts = folders.agg(F.ceil(n_bytes / BROADCAST_BYTES)).first()[0] or 1
-    turn = F.dense_rank().over(Window.partitionBy(_FOLDER).orderBy(_LOCATION)) - 1
-    return folders.withColumn(_SCAN, turn * n_parts + F.pmod(F.xxhash64(_FOLDER), F.lit(n_parts)))
+    listed = sorted(files.select(place, _FOLDER, _VALS, n_bytes, _PATH).toLocalIterator(prefetchPartitions=True))
+    return reduce(DataFrame.union, map(read, _scans(listed)))
+
+
+@dataclass
+class _Scan:
+    """The files of the places from ``first`` to ``last``. A place is a folder as registered by one location."""
+
+    first: int
+    last: int
+    n_bytes: int = 0
+    folders: set[str] = field(default_factory=set)
+    paths: set[str] = field(default_factory=set)
+
+
+def _scans(listed: Iterable[tuple[int, str, list[str], int, str]]) -> list[_Scan]:
+    """Cut the sorted places into scans whose partition values are a small broadcast, with each folder at most once."""
+    scans: list[_Scan] = []
+    for (place, name), rows in groupby(listed, itemgetter(0, 1)):
+        if not scans or scans[-1].n_bytes >= BROADCAST_BYTES or name in scans[-1].folders:
+            scans.append(_Scan(place, place))
+        scan = scans[-1]
+        scan.last = place
+        scan.folders.add(name)
+        for (_, n_bytes), of_partition in groupby(rows, itemgetter(2, 3)):
+            scan.n_bytes += n_bytes
+            scan.paths.update(path for *_, path in of_partition)
+    return scans or [_Scan(0, 0)]
 
 
 def source_path() -> Column:

@@ -21,10 +21,11 @@ from lakemirror.storage.filesystem import arrow_location, literal_glob
 # Avro's short name is registered by an optional package; the class itself ships with Spark.
 SPARK_FORMATS = {"AVRO": "org.apache.spark.sql.avro.AvroFileFormat", "ORC": "orc", "PARQUET": "parquet"}
 
+_FEW_FILES = 32
+
 
 def stored_schemas(spark: SparkSession, file_format: str, globs: list[str]) -> list[tuple[T.StructType, list[str]]]:
     """Each schema that files under ``globs`` have, with globs for just those files. No files give no schemas."""
-    ship_package(spark)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -35,6 +36,11 @@ def stored_schemas(spark: SparkSession, file_format: str, globs: list[str]) -> l
         return spark.read.format(SPARK_FORMATS[file_format]).load(literal_glob(path)).schema
 
     paths = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(globs).select("path")
+    # For a few files of one kind, starting Python on the executors would take longer than the answer.
+    few = [row.path for row in paths.coalesce(1).take(_FEW_FILES + 1)]
+    if len(few) <= _FEW_FILES and len({_layout(file_format, path) for path in few}) <= 1:
+        return [(schema_of(path), globs) for path in few[:1]]
+    ship_package(spark)
     files = paths.mapInArrow(describe, "path string, layout string")
     examples = dict(files.groupBy("layout").agg(F.min("path")).collect())
     if len(examples) <= 1:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
 
@@ -31,7 +31,8 @@ _BUCKET = "bucket"
 # The version file says that a folder is complete, so it needs no marker of its own.
 _NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
-Tables = Mapping[str, DataFrame]
+# A table may be given as a function, so that its plan is built while the others are being written.
+Tables = Mapping[str, DataFrame | Callable[[], DataFrame]]
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -164,11 +165,13 @@ class Version:
         """Write the given tables side by side. Only the result sees them, until it is committed."""
         writes = {table: (self._replace, rows) for table, rows in (replaced or {}).items()}
         writes |= {table: (self._append, rows) for table, rows in (appended or {}).items()}
+
+        def run(table: str) -> list[Part]:
+            write, rows = writes[table]
+            return write(table, rows() if callable(rows) else rows)
+
         with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
-            written = {
-                table: pool.submit(inheritable_thread_target(self.store.spark)(write), table, rows)
-                for table, (write, rows) in writes.items()
-            }
+            written = {table: pool.submit(inheritable_thread_target(self.store.spark)(run), table) for table in writes}
         return replace(self, parts={**self.parts, **{table: w.result() for table, w in written.items()}})
 
     def link(self, paths: Mapping[str, str]) -> Version:

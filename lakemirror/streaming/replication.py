@@ -8,6 +8,7 @@ only appends what it does to partitions and files, so it costs the same for a hu
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,19 +73,18 @@ class Replicator(Consumer):
 
     def merge(self, batch: DataFrame) -> None:
         version, events = self._journal(batch)
-        before = Mirror(version, self.warehouse.settings)
+        tables = version.read("tables")
+        version = version.stage({"progress": state.merge_progress(version, events)})
 
-        appended = {"audit": unseen(event_rejections(events).distinct(), version.read("audit"), events)}
+        appended = {"audit": partial(_newly_refused, version, events)}
         if not self.definitions_only:
-            appended["pending_marks"] = state.new_marks(events)
-        version = version.stage({"progress": state.merge_progress(version, events)}, appended)
-        version = version.stage(
-            {
-                "origins": state.merge_origins(version, before.tables, events),
-                "column_changes": state.merge_column_changes(version, before.tables, events),
-            }
-        )
-        version = version.stage({"tables": state.merge_tables(version, before.tables)})
+            appended["pending_marks"] = partial(state.new_marks, events)
+        in_force = {
+            "origins": partial(state.merge_origins, version, tables, events),
+            "column_changes": partial(state.merge_column_changes, version, tables, events),
+        }
+        version = version.stage(in_force, appended)
+        version = version.stage({"tables": state.merge_tables(version, tables)})
 
         has_files = self.listing or version.has("files") or version.has("pending_listings")
         follows_files = has_files and not self.definitions_only
@@ -123,3 +123,7 @@ class Replicator(Consumer):
             listed = stacked(listed, places.drop("place"), files)
         batch = F.lit(version.number).cast("bigint")
         return stacked(version.read("pending_listings").limit(0), listed).withColumn("batch", batch)
+
+
+def _newly_refused(version: Version, events: DataFrame) -> DataFrame:
+    return unseen(event_rejections(events).distinct(), version.read("audit"), events)

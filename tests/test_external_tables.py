@@ -147,6 +147,15 @@ def test_a_touch_publishes_late_files_without_doubling_nested_ones(spark, tmp_pa
     assert_rows(lake.read(), [(1, FIRST), (2, SECOND), (3, FIRST)])
 
 
+def test_files_of_one_folder_may_belong_to_different_partitions(spark, tmp_path):
+    lake = Lake(spark, tmp_path)
+    lake.write(**{"a/b/f": 1})
+    lake.sync(("a", FIRST), ("a/b", SECOND))
+    lake.write(**{"a/b/late": 2})
+    lake.touch("a", FIRST)
+    assert_rows(lake.read(), [(1, SECOND), (2, FIRST)])
+
+
 def test_publishing_again_forgets_what_the_source_no_longer_has(spark, tmp_path):
     lake = Lake(spark, tmp_path)
     lake.write(**{"a/f": 1, "b/f": 2})
