@@ -6,41 +6,74 @@ together share many phrases, and the least hashes of two phrase sets are enough
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import StructType
 
-from lakemirror.llm.batches import arrow_function, whole_text
+from lakemirror.llm.batches import Batches, arrow_function, chunks, map_batches, whole_text
 from lakemirror.llm.ragged import scramble
 
 N_HASHES = 128
 
+_EMPTY_PHRASE = 1
+_COMPARISON = "fingerprint string, edited_fingerprint string, near_edited double, near_previous double"
 
-def phrases(data: bytes) -> set[int]:
-    """Cut ``data`` wherever the bytes since the last cut are a new phrase. A phrase is its bytes behind a one bit."""
-    seen, phrase = set(), 1
+
+def _parse(data: bytes, seen: set[int], phrase: int = _EMPTY_PHRASE) -> int:
+    """Go on from an unfinished ``phrase``, add each new one to ``seen``, and return what is unfinished at the end."""
     for byte in data:
         phrase = phrase * 256 + byte
         if phrase not in seen:
             seen.add(phrase)
-            phrase = 1
+            phrase = _EMPTY_PHRASE
+    return phrase
+
+
+def phrases(data: bytes) -> set[int]:
+    """Cut ``data`` wherever the bytes since the last cut are a new phrase. A phrase is its bytes behind a one bit."""
+    seen = set()
+    _parse(data, seen)
     return seen
 
 
-def signature(data: bytes, n_hashes: int = N_HASHES) -> str:
-    """The ``n_hashes`` least 32-bit hashes of the phrases, ascending and in hexadecimal."""
-    found = phrases(data)
+def _is_first(ascending: np.ndarray) -> np.ndarray:
+    is_first = np.ones(len(ascending), bool)
+    is_first[1:] = ascending[1:] != ascending[:-1]
+    return is_first
+
+
+def _least_hashes(found: set[int], n_hashes: int) -> str:
     # The hash of an integer is its remainder by 2^61 - 1, in every process.
-    hashes = scramble(np.fromiter(map(hash, found), np.uint64, len(found))) >> np.uint64(32)
+    hashes = (scramble(np.fromiter(map(hash, found), np.uint64, len(found))) >> np.uint64(32)).astype(np.uint32)
     hashes.sort()
-    distinct = hashes[np.diff(hashes.astype(np.int64), prepend=-1) != 0]
-    return distinct[:n_hashes].astype(">u4").tobytes().hex()
+    return hashes[_is_first(hashes)][:n_hashes].astype(">u4").tobytes().hex()
+
+
+def signature(data: bytes, n_hashes: int = N_HASHES) -> str:
+    """The ``n_hashes`` least 32-bit hashes of the phrases, ascending and in hexadecimal."""
+    return _least_hashes(phrases(data), n_hashes)
+
+
+def edit_signatures(data: bytes, edited: bytes, n_hashes: int = N_HASHES) -> tuple[str, str]:
+    """The :func:`signature` of each of two versions of a text. What precedes their first difference is parsed once."""
+    n_bytes = min(len(data), len(edited))
+    differs = np.frombuffer(data, np.uint8, n_bytes) != np.frombuffer(edited, np.uint8, n_bytes)
+    n_common = int(differs.argmax()) if differs.any() else n_bytes
+    seen = set()
+    unfinished = _parse(data[:n_common], seen)
+    seen_in_edited = seen.copy()
+    _parse(data[n_common:], seen, unfinished)
+    _parse(edited[n_common:], seen_in_edited, unfinished)
+    return _least_hashes(seen, n_hashes), _least_hashes(seen_in_edited, n_hashes)
 
 
 def resemblance(left: str, right: str, n_hashes: int = N_HASHES) -> float:
     """The share of the least hashes of the united phrase sets that both signatures have; 1 if both are empty."""
-    merged = np.sort(np.frombuffer(bytes.fromhex(left + right), ">u4").astype(np.int64))
-    firsts = np.flatnonzero(np.diff(merged, prepend=-1, append=1 << 32))[: n_hashes + 1]
+    merged = np.sort(np.frombuffer(bytes.fromhex(left + right), ">u4").astype(np.uint32))
+    firsts = np.append(np.flatnonzero(_is_first(merged)), len(merged))[: n_hashes + 1]
     n_least = len(firsts) - 1
     return float(firsts[-1] - n_least) / n_least if n_least else 1.0
 
@@ -67,3 +100,28 @@ def likeness(left: Column | str, right: Column | str, n_hashes: int = N_HASHES)
 def fingerprint_documents(docs: DataFrame, n_hashes: int = N_HASHES) -> DataFrame:
     """The doc_id and :func:`fingerprint` of every row, also of repeated ones and those with a null id."""
     return docs.select("doc_id", fingerprint("text", n_hashes).alias("fingerprint"))
+
+
+def compare_edits(rows: DataFrame, n_hashes: int = N_HASHES) -> DataFrame:
+    """How far each ``text`` is from its ``edited`` version and, as a yardstick, from the text of the row before it.
+
+    Both texts are replaced by ``fingerprint`` and ``edited_fingerprint``, and by the likenesses ``near_edited`` and
+    ``near_previous``; columns that have one of these names already give way. Nothing is shuffled, so the caller's order
+    decides which row comes before, and ``near_previous`` is null for the first of a partition. A null text is empty.
+    """
+    added = StructType.fromDDL(_COMPARISON)
+    carried = rows.drop("text", "edited", *added.names).schema
+
+    def compare(batches: Batches) -> Iterator[list]:
+        previous = None
+        for chunk in chunks(batches):
+            found = []
+            for versions in zip(chunk["text"], chunk["edited"], strict=True):
+                own, edited = edit_signatures(*(text.as_buffer().to_pybytes() for text in versions), n_hashes)
+                near_previous = None if previous is None else resemblance(own, previous, n_hashes)
+                found.append((own, edited, resemblance(own, edited, n_hashes), near_previous))
+                previous = own
+            yield [*chunk.select(carried.names).columns, *zip(*found, strict=True)]
+
+    texts = rows.withColumns({name: whole_text(name) for name in ("text", "edited")})
+    return map_batches(texts, compare, StructType([*carried, *added]))

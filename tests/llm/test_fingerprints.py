@@ -4,8 +4,16 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from lakemirror.llm.fingerprints import fingerprint_documents, likeness, phrases, resemblance, signature
-from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, numbered, prose, write_corpus
+from lakemirror.llm.fingerprints import (
+    compare_edits,
+    edit_signatures,
+    fingerprint_documents,
+    likeness,
+    phrases,
+    resemblance,
+    signature,
+)
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, ODD_TEXTS, documents, numbered, prose, write_corpus
 from tests.support.rows import assert_rows
 
 
@@ -55,6 +63,25 @@ def test_likeness_of_empty_and_missing_fingerprints(spark):
     assert [row[0] for row in pairs.select(likeness("a", "b")).collect()] == [1, 1, 0, None]
 
 
+@given(*[st.text("ab\0éè", max_size=40)] * 3)
+def test_versions_with_a_common_opening_get_the_signatures_that_they_have_alone(opening, ending, other_ending):
+    versions = (opening + ending).encode(), (opening + other_ending).encode()
+    assert edit_signatures(*versions) == tuple(map(signature, versions))
+
+
+def test_edits_and_previous_rows_are_compared_across_batches(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    rows = [(n, *versions, "clash") for n, versions in enumerate(zip(ODD_TEXTS, ODD_TEXTS[::-1], strict=True))]
+    edits = spark.createDataFrame(rows, "doc_id long, text string, edited string, near_edited string").coalesce(1)
+    expected, previous = [], None
+    for n, *versions, _ in rows:
+        own, edited = (signature((text or "").encode()) for text in versions)
+        expected.append((n, own, edited, resemblance(own, edited), resemblance(own, previous) if n else None))
+        previous = own
+    assert_rows(compare_edits(edits), expected)
+    assert compare_edits(edits.limit(0)).collect() == []
+
+
 def test_the_job_runs_as_a_command(spark, tmp_path, monkeypatch):
     corpus, result = write_corpus(tmp_path, numbered(["some text"])), str(tmp_path / "result")
     monkeypatch.setattr("sys.argv", ["lakemirror", "document_fingerprints", corpus, "--save", result])
