@@ -86,8 +86,8 @@ def export_ddl_plan(
     Those with an unsafe name or type are commented out, and their events go to ``out_dir``/rejected with the reason.
     """
     export, out_dir = Export(spark, data_dir), output_folder(spark, out_dir, "ddl")
-    events = vet_events(filter_in_scope(export["catalog_events"], settings), export.warehouse(settings))
-    plan = _written(ddl.event_statements(events, settings), out_dir)
+    events = filter_in_scope(export["catalog_events"], settings)
+    plan = _written(ddl.event_statements(events, export.warehouse(settings)), out_dir)
     rejections(plan.where("step = 1").withColumnRenamed("hazard", "reason")).write.parquet(f"{out_dir}/rejected")
     return plan.select("seq", "step", "db", "tbl", "statement_kind", "statement")
 

@@ -14,10 +14,10 @@ from lakemirror.functions.definitions import file_format, key_count
 from lakemirror.functions.hazards import defused, event_hazard, table_hazard
 from lakemirror.functions.partitions import BATCH_SIZE, batch_count
 from lakemirror.functions.sql_text import identifier
-from lakemirror.operators.admission import accepted, rejections
+from lakemirror.operators.admission import accepted, rejections, vet_events
 from lakemirror.operators.keyed import skew_join
 from lakemirror.operators.ordered import numbered
-from lakemirror.operators.placement import own_root_name
+from lakemirror.operators.placement import Warehouse, own_root_name
 from lakemirror.settings import RootMode, Settings
 
 _STEP_FIELDS = ["statement_kind", "statement"]
@@ -198,8 +198,8 @@ def _with_definitions(events: DataFrame, settings: Settings) -> DataFrame:
     These are most of the work, and the same for most events of a table, so only the first of those works them out.
     """
     sources = F.struct("kind", "reason", "tbl", "definition", "added", "target_namespace", "root_rel_path")
-    keyed = events.withColumns({"_alike": F.sha2(F.to_json(sources), 256), "_stretch": F.expr(f"seq div {_STRETCH}")})
-    alike = Window.partitionBy("_alike", "_stretch").orderBy("seq")
+    keyed = events.withColumn("_alike", F.sha2(F.to_json(sources), 256))
+    alike = Window.partitionBy("_alike", "tbl", "_stretch").orderBy("seq")
     definitions = _definition_steps(settings, log.is_kind(log.CREATE_TABLE))
     shared = {"hazard": event_hazard(), "_definitions": definitions}
     return (
@@ -210,9 +210,12 @@ def _with_definitions(events: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def event_statements(events: DataFrame, settings: Settings) -> DataFrame:
-    """One row per statement of each vetted event, however often it is given, numbered by ``step``."""
-    defined = _with_definitions(reaching_warehouse(events, settings), settings)
+def event_statements(events: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """One row per statement of each event of a log, however often it is given, numbered by ``step``."""
+    settings = warehouse.settings
+    # The one shuffle comes first: a log compresses so well that its scan has too few tasks for vetting it.
+    spread = events.withColumn("_stretch", F.expr(f"seq div {_STRETCH}")).repartition("tbl", "_stretch")
+    defined = _with_definitions(reaching_warehouse(vet_events(spread, warehouse), settings), settings)
     steps = numbered_steps(defined, event_steps(settings, definitions=F.col("_definitions")))
     statement = defused(F.col("statement"), F.col("hazard")).alias("statement")
     return steps.select("seq", "step", "db", "tbl", "kind", "target_namespace", "statement_kind", statement, "hazard")

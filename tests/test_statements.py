@@ -7,7 +7,7 @@ from pathlib import Path
 from lakemirror import Settings, Warehouse, __version__
 from lakemirror.jobs import changes_sql, ddl as jobs, sync_sql
 from lakemirror.jobs.defaults import UNFILTERED
-from lakemirror.operators.admission import vet_events, vet_tables
+from lakemirror.operators.admission import vet_tables
 from lakemirror.plans import ddl, scripts
 from lakemirror.settings import STANDARD
 from tests.support.plain_catalog import file_format, handled_in_order, is_supported
@@ -189,9 +189,9 @@ def test_statements_of_each_kind_of_event(spark):
         (event(15, "create_table", ok=False), []),
         (event(16, "insert"), []),
     ]
-    events = vet_events(frame(spark, "catalog_events", *(row for row, _ in cases)), Warehouse(SETTINGS))
+    events = frame(spark, "catalog_events", *(row for row, _ in cases))
     expected = [(row["seq"], step, text) for row, steps in cases for step, text in enumerate(steps, start=1)]
-    assert_rows(ddl.event_statements(events, SETTINGS).select("seq", "step", "statement"), expected)
+    assert_rows(ddl.event_statements(events, Warehouse(SETTINGS)).select("seq", "step", "statement"), expected)
 
 
 def script_text(folder):
