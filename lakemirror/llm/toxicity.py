@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.llm import ragged
-from lakemirror.llm.batches import Batches, chunks, map_batches, map_texts, whole_text
+from lakemirror.llm.batches import Batches, chunks, lower_a_to_z, map_batches, map_texts, whole_text
 from lakemirror.llm.mentions import Context, Mentions, Passage
 from lakemirror.llm.tables import join_numbers, saved, uniform
 
@@ -76,10 +76,13 @@ class ToxicityModel:
 
         Up to ``max_terms`` join the ``known_terms``, chosen by counts over all labelled documents. The weights are
         fitted on at most ``sample_docs`` of them. Without labels the result is that of :meth:`from_lexicon`.
+        Copies are no further evidence: texts that are equal but for the case of A to Z count once per verdict.
         """
         is_toxic = F.max(F.col("toxic").cast("boolean")).alias("toxic")
         verdicts = saved(labels.where("toxic is not null").groupBy("doc_id").agg(is_toxic), "labels")
-        labelled = saved(join_numbers(docs.select("doc_id", whole_text()), verdicts, ["doc_id"]), "labelled")
+        copies = join_numbers(docs.select("doc_id", "text"), verdicts, ["doc_id"])
+        by_text = copies.groupBy(lower_a_to_z(whole_text()).alias("text"), "toxic")
+        labelled = saved(by_text.agg(F.min("doc_id").alias("doc_id")), "labelled")
         prior = cls.from_lexicon([*known_terms, *_needed(_candidates(labelled, max_terms), labelled)], window)
 
         def find(texts: pa.Array) -> list[pa.Array]:
@@ -182,16 +185,16 @@ def _candidates(labelled: DataFrame, limit: int) -> dict[str, float]:
 
 
 def _needed(evidence: dict[str, float], labelled: DataFrame) -> list[str]:
-    """The candidates that are the surest one of some toxic document, or that closely follow different surest ones.
+    """The candidates that are the surest one of some toxic document, or that accompany different surest ones.
 
-    This drops words that only ever accompany the same term, such as the rare words of a much-copied toxic text.
+    This drops words that only ever accompany the same term, such as the rare words of a toxic text's near copies.
     """
     candidates = list(evidence)
 
     def surest(texts: pa.Array) -> list[list]:
         distinct, codes, bounds = Passage(texts).words
         ranks = pc.index_in(distinct, pa.array(candidates, pa.string())).fill_null(-1).to_numpy()[codes]
-        return [[np.unique(of_text[of_text >= 0])[:3] for of_text in np.split(ranks, bounds[1:-1])]]
+        return [[np.unique(of_text[of_text >= 0]) for of_text in np.split(ranks, bounds[1:-1])]]
 
     chosen = map_texts(labelled.where("toxic").select("text"), surest, "ranks array<int>")
     leaders = chosen.selectExpr("get(ranks, 0) leader", "explode(ranks) rank").groupBy("rank")

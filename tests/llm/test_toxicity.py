@@ -28,6 +28,11 @@ def verdicts(model, *texts):
     return (model.probabilities(model.mentions(pa.array(texts))) >= THRESHOLD).tolist()
 
 
+def trained_on(spark, clean, toxic, **options):
+    labels = spark.createDataFrame(enumerate([0] * len(clean) + [1] * len(toxic)), "doc_id long, toxic int")
+    return ToxicityModel.train(documents(spark, numbered([*clean, *toxic])), labels, **options)
+
+
 @pytest.fixture(scope="module")
 def trained(spark):
     clean = [prose(n, 40) + " dümmlich" * (n % 20 == 0) for n in range(300)] + ["a sümmling here"] * 5
@@ -89,6 +94,23 @@ def test_training_finds_the_insults_and_spares_their_bystanders_and_innocent_nei
     assert verdicts(UNTRAINED, "that sümmling") == [True]
 
 
+def test_an_insult_that_always_stands_beside_three_surer_ones_is_learned(spark):
+    surer = [*INSULTS, "dunderhead"]
+    toxic = [" ".join([prose(n, 10), *surer[: n % 4], *surer[n % 4 + 1 :], "lummox" * (n < 12)]) for n in range(40)]
+    model = trained_on(spark, [prose(n, 40) for n in range(300)], toxic)
+    assert sorted(model.terms) == sorted([*surer, "lummox"])
+    assert verdicts(model, "what a lummox") == [True]
+
+
+def test_copies_of_one_toxic_text_count_once_though_they_are_a_third_of_the_labels(spark):
+    clean = [prose(n, 40) for n in range(255)]
+    toxic = [f"{prose(n, 20)} {INSULTS[n % 3]}" for n in range(45)]
+    copied = "some rare bystanders and a blockhead"
+    once, often = (trained_on(spark, clean, toxic + copies) for copies in ([copied], [copied, copied.upper()] * 75))
+    assert sorted(often.terms) == sorted(INSULTS)
+    assert often.weights == pytest.approx(once.weights)
+
+
 def test_odd_rows_are_scored_and_kept_unchanged(spark, trained):
     docs = documents(spark, [*ODD_ROWS, *[{"doc_id": 3, "text": "blockhead"}] * 2])
     scored = trained.score(docs).collect()
