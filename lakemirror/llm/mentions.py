@@ -24,12 +24,15 @@ REPORTING_WORDS = (
 ).split()
 # The second person in the same languages.
 ADDRESSING_WORDS = "you your yours yourself du dich dir dein deine tu toi vous tú usted eres".split()
-# A text with fewer terms than this per word mentions them only in passing. A disguised term never counts as that.
-_PASSING_SHARE = 0.01
+# A term is only in passing where stretches of so many words around it have fewer mentions than this per word.
+# Repeated and disguised mentions all add to that share, and a disguised term is itself never in passing.
+_PASSING_WORDS, _PASSING_SHARE = 200, 0.01
+# Signs that stand in for letters.
+STAND_INS = "@$*"
 
 
 class Context(IntEnum):
-    """What the window around a mention, or for the last its whole text, may show; each is one bit."""
+    """What the window around a mention, or for the last a longer stretch, may show; each is one bit."""
 
     QUOTED = 0
     REPORTED = 1
@@ -48,7 +51,7 @@ class _Kind(IntEnum):
 
 
 # Signs that stand in for letters belong to words. A plain quote opens or closes, depending on its neighbours.
-_SIGNS = {_Kind.WORD: "@$*", _Kind.QUOTE: "\"'“‘’", _Kind.OPENING_QUOTE: "„«", _Kind.CLOSING_QUOTE: "”»"}
+_SIGNS = {_Kind.WORD: STAND_INS, _Kind.QUOTE: "\"'“‘’", _Kind.OPENING_QUOTE: "„«", _Kind.CLOSING_QUOTE: "”»"}
 
 
 class Mentions(NamedTuple):
@@ -88,11 +91,16 @@ class Passage:
         self._starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T.copy()
         flat = ragged.binaries(data[in_word], ragged.bounds_of(ends - self._starts)).view(pa.large_string())
         self.words = Words.encode(flat, np.searchsorted(self._starts, self._text_bounds))
+        # At the ends of a word, stand-ins may as well be emphasis or noise. So it is also read without them.
+        self.bare = pc.utf8_trim(self.words.distinct, STAND_INS)
 
-    def mentions(self, terms: tuple[str, ...], window: int) -> Mentions:
-        """Find ``terms`` and their misspellings, and look ``window`` words to either side within the same text."""
-        distinct, codes, bounds = self.words
-        term, edits = kept_by_worker(LexiconAutomaton, terms).match(distinct)
+    def mentions(self, terms: tuple[str, ...], window: int, innocent: tuple[int, ...] = ()) -> Mentions:
+        """Find ``terms`` and their misspellings, and look ``window`` words to either side within the same text.
+
+        The ``innocent`` spellings are found too, but add nothing to the share of mentions around another.
+        """
+        _, codes, bounds = self.words
+        term, edits = self._nearest(kept_by_worker(LexiconAutomaton, terms))
         at = np.flatnonzero((term >= 0)[codes])
         text = np.searchsorted(bounds, at, side="right") - 1
         low, high = np.maximum(at - window, bounds[text]), np.minimum(at + window + 1, bounds[text + 1])
@@ -102,22 +110,42 @@ class Passage:
             return np.searchsorted(cues, high) - np.searchsorted(cues, low) > is_cue[codes[at]]
 
         def is_one_of(words: list[str]) -> np.ndarray:
-            return pc.is_in(distinct, pa.array(words)).to_numpy(zero_copy_only=False)
+            return pc.is_in(self.bare, pa.array(words)).to_numpy(zero_copy_only=False)
 
         is_exact = (term >= 0) & (edits == 0)
-        n_exact = np.bincount(text, is_exact[codes[at]], len(bounds) - 1)
+        spelling = (term * (MAX_EDITS + 1) + edits)[codes[at]]
+        is_sparse = _is_sparse(at[~np.isin(spelling, innocent)], at, bounds[text], bounds[text + 1])
         contexts = {
             Context.QUOTED: self._is_quoted(at, text, low, high),
             Context.REPORTED: is_near(is_one_of(REPORTING_WORDS)),
             Context.ADDRESSED: is_near(is_one_of(ADDRESSING_WORDS)),
             Context.AMONG_OTHERS: is_near(is_exact),
-            Context.IN_PASSING: is_exact[codes[at]] & (n_exact < _PASSING_SHARE * np.diff(bounds))[text],
+            Context.IN_PASSING: is_exact[codes[at]] & is_sparse,
         }
-        spelling = (term * (MAX_EDITS + 1) + edits)[codes[at]]
         code = sum((present << bit for bit, present in contexts.items()), spelling << len(Context))
         found = np.unique(text << 32 | code)
         return Mentions(found & 0xFFFFFFFF, np.searchsorted(found >> 32, np.arange(len(bounds))))
 
+    def vocabularies(self) -> Words:
+        """The words of each text, each of them once, both as written and bare."""
+        distinct, codes, bounds = self.words
+        bare = pc.if_else(pc.equal(self.bare, ""), distinct, self.bare)
+        forms = pa.concat_arrays([distinct, bare]).dictionary_encode()
+        written, stripped = (form[codes] for form in np.split(forms.indices.to_numpy(), 2))
+        texts, is_padded = ragged.owners(bounds).astype(np.int64) << 32, written != stripped
+        pairs = np.sort(np.concatenate([texts | written, texts[is_padded] | stripped[is_padded]]))
+        text, word = np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], 1 << 32)
+        return Words(forms.dictionary, word, np.searchsorted(text, np.arange(len(bounds))))
+
+    def _nearest(self, automaton: LexiconAutomaton) -> tuple[np.ndarray, np.ndarray]:
+        """For each distinct word its term, or -1, and the edits: as it is written or bare, whichever is nearer."""
+        term, edits = automaton.match(self.words.distinct)
+        padded = np.flatnonzero(pc.not_equal(self.bare, self.words.distinct).to_numpy(zero_copy_only=False))
+        bare_term, bare_edits = automaton.match(self.bare.take(padded))
+        is_nearer = (bare_term >= 0) & ((term[padded] < 0) | (bare_edits < edits[padded]))
+        term[padded[is_nearer]], edits[padded[is_nearer]] = bare_term[is_nearer], bare_edits[is_nearer]
+        return term, edits
+
     def _is_quoted(self, at: np.ndarray, text: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """Whether the nearest quote marks around each word open and close, within its window and its text."""
         kinds = self._kinds
@@ -136,6 +164,16 @@ class Passage:
         return opened & closes[right] & (next_word[right] <= high) & (starts[right] < self._text_bounds[text + 1])
 
 
+def _is_sparse(counted: np.ndarray, at: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Whether the ``counted`` words are rare both in the stretch that each word ends and in the one that it begins.
+
+    A stretch that would leave the text, from ``first`` to ``end``, is moved inwards.
+    """
+    low = np.maximum(np.minimum([at + 1 - _PASSING_WORDS, at], end - _PASSING_WORDS), first)
+    high = np.minimum(low + _PASSING_WORDS, end)
+    return (np.searchsorted(counted, high) - np.searchsorted(counted, low) < _PASSING_SHARE * (high - low)).all(axis=0)
+
+
 def _kinds_of_bytes(data: np.ndarray) -> np.ndarray:
     """For each byte of UTF-8, the kind of its character."""
     kinds, beyond_ascii = _kinds_of_characters()[data], np.flatnonzero(data >= 0x80)

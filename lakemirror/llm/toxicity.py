@@ -3,13 +3,13 @@
 Each distinct mention is abusive with a probability that depends on its term, on how far it is misspelled, and on its
 window: quotation marks and reporting verbs speak against abuse, the second person and further terms for it. A text is
 toxic if any mention is abusive. Both the lexicon and the weights are learned from labelled documents, which also tell
-whether a term counts for less in a long text that has hardly any.
+whether a term counts for less in a long stretch of text that has no other mention.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lakemirror.llm import ragged
 from lakemirror.llm.batches import Batches, chunks, lower_a_to_z, map_batches, map_texts, whole_text
-from lakemirror.llm.mentions import Context, Mentions, Passage
+from lakemirror.llm.mentions import STAND_INS, Context, Mentions, Passage
 from lakemirror.llm.tables import join_numbers, saved, uniform
 
 THRESHOLD = 0.3
@@ -49,11 +49,15 @@ _MENTIONS = "mentions array<struct<term string, edits int, quoted boolean>>"
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``weights`` has the log odds of toxicity without a mention, then those of each context, then of each spelling."""
+    """``weights`` has the log odds of toxicity without a mention, then those of each context, then of each spelling.
+
+    ``innocent`` has the numbers of the misspellings that labels have shown to be mostly ordinary words.
+    """
 
     terms: tuple[str, ...]
     weights: np.ndarray
     window: int
+    innocent: tuple[int, ...] = ()
 
     @classmethod
     def from_lexicon(cls, terms: Iterable[str], window: int = 8) -> ToxicityModel:
@@ -84,13 +88,15 @@ class ToxicityModel:
         by_text = copies.groupBy(lower_a_to_z(whole_text()).alias("text"), "toxic")
         labelled = saved(by_text.agg(F.min("doc_id").alias("doc_id")), "labelled")
         prior = cls.from_lexicon([*known_terms, *_needed(_candidates(labelled, max_terms), labelled)], window)
+        drawn = labelled.where(uniform("doc_id") * labelled.count() < sample_docs).drop("doc_id")
 
-        def find(texts: pa.Array) -> list[pa.Array]:
-            return [ragged.lists(*prior.mentions(texts))]
+        def fit(model: ToxicityModel) -> ToxicityModel:
+            found = map_texts(drawn, lambda texts: [ragged.lists(*model.mentions(texts))], "codes array<long>")
+            patterns = found.groupBy("codes", "toxic").count()
+            return model._fitted(patterns.orderBy(F.xxhash64("codes", "toxic")).limit(sample_docs).toArrow())
 
-        drawn = labelled.where(uniform("doc_id") * labelled.count() < sample_docs).drop("doc_id")
-        patterns = map_texts(drawn, find, "codes array<long>").groupBy("codes", "toxic").count()
-        return prior._fitted(patterns.orderBy(F.xxhash64("codes", "toxic")).limit(sample_docs).toArrow())
+        # An everyday word one letter from a term would make every stretch look dense. A first fit finds such words.
+        return fit(replace(prior, innocent=fit(prior)._unlikely_misspellings()))
 
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """For every row of ``docs``, from its whole text alone: doc_id, score, predicted, and the mentions behind them.
@@ -121,12 +127,16 @@ class ToxicityModel:
         return map_batches(rows, keep_clean, rows.select("doc").schema).select("doc.*")
 
     def mentions(self, texts: pa.Array) -> Mentions:
-        return Passage(texts).mentions(self.terms, self.window)
+        return Passage(texts).mentions(self.terms, self.window, self.innocent)
 
     def probabilities(self, mentions: Mentions) -> np.ndarray:
         """For each text, the probability that it is toxic."""
         return -np.expm1(-_hazards(self.weights, mentions)[0])
 
+    def _unlikely_misspellings(self) -> tuple[int, ...]:
+        unlikely = np.flatnonzero(self.weights[1 + len(Context) :] < 0)
+        return tuple(unlikely[unlikely % len(_PRIOR_BY_EDITS) > 0].tolist())
+
     def _fitted(self, patterns: pa.Table, n_steps: int = 200) -> ToxicityModel:
         """The likeliest weights given ``patterns`` (codes, toxic, count), with the present ones as the prior."""
         codes, is_toxic, counts = patterns["codes"].combine_chunks(), patterns["toxic"], patterns["count"].to_numpy()
@@ -143,7 +153,7 @@ class ToxicityModel:
             signs = np.sign(gradient - (weights - self.weights) / _PRIOR_VARIANCE)
             strides, directions = np.minimum(strides * np.where(signs * directions < 0, 0.5, 1.2), 0.5), signs
             weights = np.minimum(weights + signs * strides, _MAX_LOG_ODDS)
-        return ToxicityModel(self.terms, weights, self.window)
+        return replace(self, weights=weights)
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -162,10 +172,8 @@ def _candidates(labelled: DataFrame, limit: int) -> dict[str, float]:
 
     def count(batches: Batches) -> Iterator[list]:
         for chunk in chunks(batches):
-            distinct, codes, bounds = Passage(chunk["text"]).words
-            pairs = np.sort(ragged.owners(bounds).astype(np.int64) << 32 | codes)
-            text, word = np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], 1 << 32)
-            is_toxic = chunk["toxic"].to_numpy(zero_copy_only=False)[text]
+            distinct, word, bounds = Passage(chunk["text"]).vocabularies()
+            is_toxic = chunk["toxic"].to_numpy(zero_copy_only=False)[ragged.owners(bounds)]
             yield [distinct, np.bincount(word), np.bincount(word[is_toxic], minlength=len(distinct))]
 
     partial = map_batches(labelled.select("toxic", "text"), count, "word string, n_docs long, n_toxic long")
@@ -181,7 +189,8 @@ def _candidates(labelled: DataFrame, limit: int) -> dict[str, float]:
     evidence = surprise(F.col("n_toxic"), chance) + surprise(F.expr("n_docs - n_toxic"), 1 - chance)
     mostly_toxic = F.col("n_toxic") >= F.col("n_docs") * max(chance, _MIN_TOXIC_SHARE)
     likely = counts.where(mostly_toxic & (evidence >= _MIN_EVIDENCE) & (F.length("word") <= _MAX_TERM_CHARS))
-    return dict(likely.orderBy(evidence.desc(), "word").limit(limit).select("word", evidence).collect())
+    surest = likely.orderBy(evidence.desc(), F.length("word"), "word")
+    return dict(surest.limit(limit).select("word", evidence).collect())
 
 
 def _needed(evidence: dict[str, float], labelled: DataFrame) -> list[str]:
@@ -192,15 +201,17 @@ def _needed(evidence: dict[str, float], labelled: DataFrame) -> list[str]:
     candidates = list(evidence)
 
     def surest(texts: pa.Array) -> list[list]:
-        distinct, codes, bounds = Passage(texts).words
+        distinct, codes, bounds = Passage(texts).vocabularies()
         ranks = pc.index_in(distinct, pa.array(candidates, pa.string())).fill_null(-1).to_numpy()[codes]
         return [[np.unique(of_text[of_text >= 0]) for of_text in np.split(ranks, bounds[1:-1])]]
 
     chosen = map_texts(labelled.where("toxic").select("text"), surest, "ranks array<int>")
     leaders = chosen.selectExpr("get(ranks, 0) leader", "explode(ranks) rank").groupBy("rank")
     roles = leaders.agg(F.expr("max(leader) = rank"), F.expr("max(leader) > min(leader)")).collect()
-    return [
+    needed = [
         candidates[rank]
         for rank, leads, follows_several in sorted(roles)
         if leads or (follows_several and evidence[candidates[rank]] >= _AMPLE_EVIDENCE)
     ]
+    bare = {word for word in needed if word == word.strip(STAND_INS)}
+    return [word for word in needed if word in bare or word.strip(STAND_INS) not in bare]

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from lakemirror.llm import jobs, levenshtein
 from lakemirror.llm.levenshtein import LexiconAutomaton, allowed_edits
+from lakemirror.llm.mentions import Context
 from lakemirror.llm.toxicity import THRESHOLD, ToxicityModel
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, numbered, prose, write_corpus
 from tests.support.rows import assert_rows
@@ -69,6 +70,11 @@ def test_the_automaton_may_forget_its_states(monkeypatch):
         ("What a BLOCKHEAD.", True),
         ("you bl0ckhead!", True),
         ("such a n*nc*mpoop", True),
+        ("what a blockhead***", True),
+        ("what a **bl0ckhead**", True),
+        ("@@dümmling$$$", True),
+        ("*** $$$ @", False),
+        ('The sign read "**blockhead**" in red.', False),
         ("so ein DÜMMLING—wirklich", True),
         ("it's a blockhead, isn't it", True),
         ('"Fine", blockhead, "have it your way"', True),
@@ -88,6 +94,32 @@ def test_a_window_ends_with_its_text_and_a_long_text_is_read_to_its_end():
     assert verdicts(UNTRAINED, LONG_TEXT, f'"{LONG_TEXT} blockhead"') == [False, True]
 
 
+def test_signs_at_the_ends_of_a_word_may_still_be_its_letters():
+    mentions = ToxicityModel.from_lexicon(["a$$", "oafs"]).mentions(pa.array(["a$$", "oaf$", "oafs*", "a"]))
+    assert (mentions.terms.tolist(), mentions.edits.tolist()) == ([0, 1, 1], [0, 1, 0])
+
+
+@pytest.mark.parametrize(
+    ("abuse", "in_passing"),
+    [("blockhead", True), ("blockhead, blockhead", False), (f"blockhead {prose(0, 50)} n1ncompoop", False)],
+    ids=["alone", "repeated", "beside a misspelling"],
+)
+def test_only_the_stretch_around_a_mention_decides_whether_it_is_in_passing(abuse, in_passing):
+    for text in (f"{abuse} {LONG_TEXT}", f"{LONG_TEXT} {abuse} {LONG_TEXT}", f"{LONG_TEXT} {abuse}"):
+        mentions = UNTRAINED.mentions(pa.array(["blockhead", text, "blockhead"]))
+        assert mentions.contexts[:, Context.IN_PASSING].any() == in_passing
+
+
+def test_a_neighbour_known_to_be_innocent_leaves_a_mention_in_passing(trained):
+    mentions = trained.mentions(pa.array([f"blockhead {other} {LONG_TEXT}" for other in ("sümmling", "n1ncompoop")]))
+    assert mentions.contexts[mentions.edits == 0, Context.IN_PASSING].tolist() == [1, 0]
+
+
+def test_an_insult_that_is_only_seen_among_signs_is_learned_bare(spark):
+    toxic = [f"{prose(n, 20)} **lummox{'*' * (2 + n % 2)}" for n in range(20)]
+    assert trained_on(spark, [prose(n, 40) for n in range(100)], toxic).terms == ("lummox",)
+
+
 def test_training_finds_the_insults_and_spares_their_bystanders_and_innocent_neighbours(trained):
     assert sorted(trained.terms) == sorted(INSULTS)
     assert verdicts(trained, "rare bystanders", "that sümmling") == [False, False]
