@@ -13,14 +13,14 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemirror.llm import ragged
 from lakemirror.llm.batches import Batches, chunks, lower_a_to_z, map_batches, map_texts, whole_text
 from lakemirror.llm.mentions import STAND_INS, Context, Mentions, Passage
 from lakemirror.llm.tables import join_numbers, saved, uniform
+from lakemirror.storage.scratch import no_rows
 
 THRESHOLD = 0.3
 
@@ -78,17 +78,20 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from the ``docs`` that have ``labels`` (doc_id, toxic). Null is no label; of several, toxic wins.
 
-        Up to ``max_terms`` join the ``known_terms``, chosen by counts over all labelled documents. The weights are
-        fitted on at most ``sample_docs`` of them. Without labels the result is that of :meth:`from_lexicon`.
+        The terms that join the ``known_terms`` are chosen by counts over all labelled documents; if they are more than
+        ``max_terms``, a ValueError is raised. The weights are fitted on at most ``sample_docs`` documents. Without
+        labels the result is that of :meth:`from_lexicon`.
         Copies are no further evidence: texts that are equal but for the case of A to Z count once per verdict.
         """
         is_toxic = F.max(F.col("toxic").cast("boolean")).alias("toxic")
         verdicts = saved(labels.where("toxic is not null").groupBy("doc_id").agg(is_toxic), "labels")
         copies = join_numbers(docs.select("doc_id", "text"), verdicts, ["doc_id"])
         by_text = copies.groupBy(lower_a_to_z(whole_text()).alias("text"), "toxic")
-        labelled = saved(by_text.agg(F.min("doc_id").alias("doc_id")), "labelled")
-        prior = cls.from_lexicon([*known_terms, *_needed(_candidates(labelled, max_terms), labelled)], window)
-        drawn = labelled.where(uniform("doc_id") * labelled.count() < sample_docs).drop("doc_id")
+        distinct = by_text.agg(F.min("doc_id").alias("doc_id")).withColumn("text_id", F.monotonically_increasing_id())
+        labelled = saved(distinct, "labelled")
+        learned = _lexicon(_needed(_candidates(labelled), labelled), max_terms)
+        prior = cls.from_lexicon([*known_terms, *learned], window)
+        drawn = labelled.where(uniform("doc_id") * labelled.count() < sample_docs).select("text", "toxic")
 
         def fit(model: ToxicityModel) -> ToxicityModel:
             found = map_texts(drawn, lambda texts: [ragged.lists(*model.mentions(texts))], "codes array<long>")
@@ -167,8 +170,8 @@ def _hazards(weights: np.ndarray, mentions: Mentions) -> tuple[np.ndarray, np.nd
     return np.logaddexp(0, unexplained) + ragged.sums(np.logaddexp(0, log_odds), mentions.bounds), log_odds
 
 
-def _candidates(labelled: DataFrame, limit: int) -> dict[str, float]:
-    """The words that toxic documents have far more often than by chance, with the evidence for that; surest first."""
+def _candidates(labelled: DataFrame) -> DataFrame:
+    """The words that toxic documents have far more often than by chance, with the evidence for that."""
 
     def count(batches: Batches) -> Iterator[list]:
         for chunk in chunks(batches):
@@ -181,7 +184,7 @@ def _candidates(labelled: DataFrame, limit: int) -> dict[str, float]:
     counts = saved(partial.groupBy("word").agg(*totals), "word-counts")
     chance = counts.agg(F.try_divide(F.sum("n_toxic"), F.sum("n_docs"))).first()[0]
     if not chance or chance == 1:
-        return {}
+        return no_rows(labelled.sparkSession, "word string, evidence double")
 
     def surprise(observed: Column, expected_share: float) -> Column:
         return F.when(observed > 0, observed * F.log(observed / (F.col("n_docs") * expected_share))).otherwise(0)
@@ -189,29 +192,39 @@ def _candidates(labelled: DataFrame, limit: int) -> dict[str, float]:
     evidence = surprise(F.col("n_toxic"), chance) + surprise(F.expr("n_docs - n_toxic"), 1 - chance)
     mostly_toxic = F.col("n_toxic") >= F.col("n_docs") * max(chance, _MIN_TOXIC_SHARE)
     likely = counts.where(mostly_toxic & (evidence >= _MIN_EVIDENCE) & (F.length("word") <= _MAX_TERM_CHARS))
-    surest = likely.orderBy(evidence.desc(), F.length("word"), "word")
-    return dict(surest.limit(limit).select("word", evidence).collect())
+    return saved(likely.select("word", evidence.alias("evidence")), "candidates")
 
 
-def _needed(evidence: dict[str, float], labelled: DataFrame) -> list[str]:
+def _needed(candidates: DataFrame, labelled: DataFrame) -> DataFrame:
     """The candidates that are the surest one of some toxic document, or that accompany different surest ones.
 
-    This drops words that only ever accompany the same term, such as the rare words of a toxic text's near copies.
+    This drops words that only ever accompany the same term, such as the rare words of a toxic text's near copies, and
+    words that are another term with signs at its ends.
     """
-    candidates = list(evidence)
-
-    def surest(texts: pa.Array) -> list[list]:
-        distinct, codes, bounds = Passage(texts).vocabularies()
-        ranks = pc.index_in(distinct, pa.array(candidates, pa.string())).fill_null(-1).to_numpy()[codes]
-        return [[np.unique(of_text[of_text >= 0]) for of_text in np.split(ranks, bounds[1:-1])]]
-
-    chosen = map_texts(labelled.where("toxic").select("text"), surest, "ranks array<int>")
-    leaders = chosen.selectExpr("get(ranks, 0) leader", "explode(ranks) rank").groupBy("rank")
-    roles = leaders.agg(F.expr("max(leader) = rank"), F.expr("max(leader) > min(leader)")).collect()
-    needed = [
-        candidates[rank]
-        for rank, leads, follows_several in sorted(roles)
-        if leads or (follows_several and evidence[candidates[rank]] >= _AMPLE_EVIDENCE)
-    ]
-    bare = {word for word in needed if word == word.strip(STAND_INS)}
-    return [word for word in needed if word in bare or word.strip(STAND_INS) not in bare]
+
+    def list_words(batches: Batches) -> Iterator[list]:
+        for chunk in chunks(batches):
+            distinct, word, bounds = Passage(chunk["text"]).vocabularies()
+            yield [chunk["text_id"].take(ragged.owners(bounds)), distinct.take(word)]
+
+    words = map_batches(labelled.where("toxic").select("text_id", "text"), list_words, "text_id long, word string")
+    leader = F.first("word").over(Window.partitionBy("text_id").orderBy(*_surest_first()))
+    led = join_numbers(words, candidates, ["word"]).withColumn("leader", leader)
+    leads, follows_several = F.expr("max(leader = word)"), F.expr("max(leader) > min(leader)")
+    is_needed = leads | follows_several & (F.col("evidence") >= _AMPLE_EVIDENCE)
+    roles = led.groupBy("word", "evidence").agg(is_needed.alias("is_needed"))
+    needed = saved(roles.where("is_needed").drop("is_needed"), "terms")
+    padded = needed.withColumn("bare", F.nullif(F.btrim("word", F.lit(STAND_INS)), F.col("word")))
+    return join_numbers(padded, needed.selectExpr("word bare"), ["bare"], "left_anti").drop("bare")
+
+
+def _lexicon(needed: DataFrame, max_terms: int) -> list[str]:
+    """All the words, surest first. Every worker holds them, so more than ``max_terms`` are refused."""
+    terms = [row.word for row in needed.orderBy(*_surest_first()).take(max_terms + 1)]
+    if len(terms) > max_terms:
+        raise ValueError(f"the labels call for {needed.count()} terms, but max_terms is {max_terms}")
+    return terms
+
+
+def _surest_first() -> list[Column]:
+    return [F.desc("evidence"), F.length("word"), F.col("word")]

@@ -143,6 +143,15 @@ def test_copies_of_one_toxic_text_count_once_though_they_are_a_third_of_the_labe
     assert often.weights == pytest.approx(once.weights)
 
 
+def test_bystanders_crowd_out_no_term_and_too_many_terms_are_refused(spark):
+    clean = [prose(n, 40) for n in range(200)]
+    near_copies = [f"{prose(n, 5)} oaf " + " ".join(f"bystander{k}" for k in range(10)) for n in range(20)]
+    toxic = [*near_copies, *(f"{prose(n, 5)} blockhead" for n in range(20, 30))]
+    assert trained_on(spark, clean, toxic, max_terms=2).terms == ("oaf", "blockhead")
+    with pytest.raises(ValueError, match="2 terms, but max_terms is 1"):
+        trained_on(spark, clean, toxic, max_terms=1)
+
+
 def test_odd_rows_are_scored_and_kept_unchanged(spark, trained):
     docs = documents(spark, [*ODD_ROWS, *[{"doc_id": 3, "text": "blockhead"}] * 2])
     scored = trained.score(docs).collect()
