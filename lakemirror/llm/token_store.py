@@ -28,14 +28,13 @@ from pyspark.sql import functions as F
 
 from lakemirror.llm import ragged
 from lakemirror.llm.batches import CHUNK_BYTES, Batches, chunks, map_batches, map_texts, whole_text
-from lakemirror.llm.tables import n_partitions, uniform
+from lakemirror.llm.tables import constant_array, n_partitions, saved, uniform
 from lakemirror.llm.tokens import Encoding
 from lakemirror.storage.filesystem import Folder, arrow_location, literal_glob
 from lakemirror.storage.scratch import write_table
 
 _INDEX = "doc_id long, shard string, offset long, size long, start_in_shard long, n_tokens long"
 _SHARD_STARTS = "shard string, shard_start long"
-_SAMPLE_CHARS = 4096
 
 
 def write_token_store(
@@ -45,17 +44,20 @@ def write_token_store(
     dictionary_bytes: int = 112 << 10,
     sample_docs: int = 2000,
     level: int = 3,
+    sample_bytes: int = 16 << 20,
 ) -> None:
     """Write the ids of all ``docs`` as a new store at ``path``, which both Spark and Arrow must be able to reach.
 
-    The dictionary is trained on the openings of at most ``sample_docs`` documents, and is empty if they are too few to
-    learn from. A null or empty text is stored as the end id. Null ids come first; rows with the same id are all stored,
-    in the order of their texts' hashes. No rows give an empty store.
+    The dictionary is trained on whole documents: of at most ``sample_docs`` that are drawn, each whose ids still fit
+    into a total of ``sample_bytes``. It is empty if they are too few to learn from. A null or empty text is stored as
+    the end id. Null ids come first; rows with the same id are all stored, in the order of their texts' hashes. No rows
+    give an empty store.
     """
     folder = Folder(docs.sparkSession, path)
     texts = docs.select("doc_id", whole_text())
     id_type = "<u2" if encoding.greatest_id() < 1 << 16 else "<u4"
-    dictionary = _train_dictionary(texts, encoding, id_type, dictionary_bytes, sample_docs, level)
+    samples = _sample_ids(texts, encoding, id_type, sample_docs, sample_bytes)
+    dictionary = _train_dictionary(samples, dictionary_bytes, level)
     folder.publish_bytes("dictionary.zdict", dictionary)
     shards_url = folder.url("shards")
 
@@ -89,14 +91,28 @@ def write_token_store(
     folder.publish_text("manifest.json", json.dumps(manifest, indent=2))
 
 
-def _train_dictionary(texts: DataFrame, encoding: Encoding, id_type: str, size: int, n_docs: int, level: int) -> bytes:
-    def serialize(openings: pa.Array) -> list[pa.Array]:
-        ids, bounds = encoding.encode(openings)
+def _sample_ids(texts: DataFrame, encoding: Encoding, id_type: str, n_docs: int, n_bytes: int) -> list[bytes]:
+    """The id arrays of drawn documents. They are chosen by their sizes, so no more than ``n_bytes`` are fetched."""
+
+    def serialize(chunk: pa.Array) -> list[pa.Array]:
+        ids, bounds = encoding.encode(chunk)
         return [ragged.binaries(ids.astype(id_type), bounds)]
 
-    openings = texts.select(uniform("doc_id").alias("draw"), F.substring("text", 1, _SAMPLE_CHARS).alias("text"))
-    drawn = map_texts(openings.where(F.col("draw") * texts.count() < n_docs), serialize, "ids binary")
-    samples = [bytes(row.ids) for row in drawn.orderBy("draw", "ids").limit(n_docs).collect()]
+    drawn = texts.select(uniform("doc_id").alias("draw"), "text").where(F.col("draw") * texts.count() < n_docs)
+    arrays = map_texts(drawn, serialize, "ids binary").withColumn("number", F.monotonically_increasing_id())
+    arrays = saved(arrays, "dictionary-sample")
+    sizes = arrays.select("number", F.length("ids"), "draw", F.xxhash64("ids").alias("hash"))
+    chosen = []
+    for number, size, *_ in sizes.orderBy("draw", "hash").take(n_docs):
+        if size <= n_bytes:
+            chosen.append(number)
+            n_bytes -= size
+    is_chosen = F.array_contains(constant_array(chosen, "long"), F.col("number"))
+    fetched = dict(arrays.where(is_chosen).select("number", "ids").collect())
+    return [bytes(fetched[number]) for number in chosen]
+
+
+def _train_dictionary(samples: list[bytes], size: int, level: int) -> bytes:
     try:
         return zstandard.train_dictionary(size, samples, k=200, d=6, level=level).as_bytes()
     except zstandard.ZstdError:

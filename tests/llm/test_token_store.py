@@ -1,8 +1,10 @@
 import shutil
 import zlib
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.errors import PySparkException
 
 from lakemirror.llm import jobs
@@ -47,6 +49,19 @@ def test_the_dictionary_makes_short_documents_smaller(spark, store, encoding, tm
     assert shard_bytes(store) < 0.8 * shard_bytes(tmp_path)
 
 
+def test_the_dictionary_learns_from_whole_documents_within_a_budget(spark, encoding, ids_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(zstandard, "train_dictionary", train := Mock(wraps=zstandard.train_dictionary))
+    texts = [prose(seed, 1500) for seed in range(12)] + [prose("longest", 30_000)]
+    id_type = "<u2" if encoding.greatest_id() < 1 << 16 else "<u4"
+    whole = [np.array(ids_of(text), id_type).tobytes() for text in texts]
+    docs = documents(spark, numbered(texts))
+    write_token_store(docs, str(tmp_path / "all"), encoding)
+    assert sorted(train.call_args.args[1]) == sorted(whole)
+    write_token_store(docs, str(tmp_path / "some"), encoding, sample_bytes=sum(map(len, whole[:-1])) - 1)
+    assert len(train.call_args.args[1]) == 11
+    assert set(train.call_args.args[1]) < set(whole[:-1])
+
+
 def test_one_document_is_read_without_any_other_and_damage_is_noticed(spark, store_copy, ids_of):
     first_shard = min((store_copy / "shards").iterdir())
     # Deliberately corrupted: the checksum of the shard's last frame.
