@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass, field
+from collections import defaultdict
 from functools import reduce
-from itertools import groupby
-from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +13,7 @@ from lakemirror.functions.locations import folder
 from lakemirror.functions.types import from_text, is_nested, spark_type
 from lakemirror.mirror import Mirror
 from lakemirror.operators.keyed import skew_join
+from lakemirror.operators.ordered import Ordered
 from lakemirror.sources.definition import Field, ReadOptions, TableDefinition
 from lakemirror.sources.formats import scan_files
 from lakemirror.sources.framing import SOURCE_FILE
@@ -25,7 +23,7 @@ from lakemirror.storage.scratch import materialize
 # The partition values of folders are broadcast in parts of about this size, each to a scan of its own files.
 BROADCAST_BYTES = 32 << 20
 
-_PATH, _LOCATION, _VALS, _FOLDER = "_path", "_rel_location", "_vals", "_folder"
+_PATH, _LOCATION, _VALS, _FOLDER, _SCAN = "_path", "_rel_location", "_vals", "_folder", "_scan"
 
 
 def of_table(rows: DataFrame, db: str, tbl: str) -> DataFrame:
@@ -102,42 +100,34 @@ def read_files(files: DataFrame, definition: TableDefinition, options: ReadOptio
         return scan_files(spark, definition, sorted(paths), options).drop(SOURCE_FILE)
 
     files = materialize(files.withColumn(_FOLDER, folder(as_readers_spell(spark, F.col(_PATH)))))
-    place = F.xxhash64(_FOLDER, _LOCATION)
-    n_bytes = F.octet_length(_FOLDER) + F.octet_length(F.array_join(_VALS, "")) + 16 * (F.size(_VALS) + 2)
+    files = _with_scans(files)
 
-    def read(scan: _Scan) -> DataFrame:
-        rows = scan_files(spark, definition, sorted(scan.paths), options).withColumn(_FOLDER, folder(source_path()))
-        values = files.where(place.between(scan.first, scan.last)).drop(_PATH).distinct().drop(_LOCATION, _VALS)
+    def read(scan: int, paths: set[str]) -> DataFrame:
+        rows = scan_files(spark, definition, sorted(paths), options).withColumn(_FOLDER, folder(source_path()))
+        values = files.where(F.col(_SCAN) == scan).drop(_PATH, _SCAN).distinct().drop(_LOCATION, _VALS)
         return rows.join(F.broadcast(values), _FOLDER).drop(_FOLDER, SOURCE_FILE)
 
-    listed = sorted(files.select(place, _FOLDER, _VALS, n_bytes, _PATH).toLocalIterator(prefetchPartitions=True))
-    return reduce(DataFrame.union, map(read, _scans(listed)))
-
-
-@dataclass
-class _Scan:
-    """The files of the places from ``first`` to ``last``. A place is a folder as registered by one location."""
-
-    first: int
-    last: int
-    n_bytes: int = 0
-    folders: set[str] = field(default_factory=set)
-    paths: set[str] = field(default_factory=set)
-
-
-def _scans(listed: Iterable[tuple[int, str, list[str], int, str]]) -> list[_Scan]:
-    """Cut the sorted places into scans whose partition values are a small broadcast, with each folder at most once."""
-    scans: list[_Scan] = []
-    for (place, name), rows in groupby(listed, itemgetter(0, 1)):
-        if not scans or scans[-1].n_bytes >= BROADCAST_BYTES or name in scans[-1].folders:
-            scans.append(_Scan(place, place))
-        scan = scans[-1]
-        scan.last = place
-        scan.folders.add(name)
-        for (_, n_bytes), of_partition in groupby(rows, itemgetter(2, 3)):
-            scan.n_bytes += n_bytes
-            scan.paths.update(path for *_, path in of_partition)
-    return scans or [_Scan(0, 0)]
+    scans = defaultdict(set)
+    for scan, path in files.select(_SCAN, _PATH).toLocalIterator(prefetchPartitions=True):
+        scans[scan].add(path)
+    return reduce(DataFrame.union, (read(scan, scans[scan]) for scan in sorted(scans) or [0]))
+
+
+def _with_scans(files: DataFrame) -> DataFrame:
+    """Add the number of each file's scan. A scan's partition values are a small broadcast, with each folder once.
+
+    A folder that several locations have registered lies in as many layers, and no scan spans two layers.
+    """
+    n_bytes = F.octet_length(_FOLDER) + F.octet_length(F.array_join(_VALS, "")) + 16 * (F.size(_VALS) + 2)
+    partitions = files.select(_FOLDER, _LOCATION, _VALS).distinct()
+    places = partitions.groupBy(_FOLDER, _LOCATION).agg(F.sum(n_bytes).alias("n_bytes"))
+    places = places.withColumn("layer", F.row_number().over(Window.partitionBy(_FOLDER).orderBy(_LOCATION)))
+    n_layers, total = places.agg(F.max("layer"), F.sum("n_bytes")).fillna(0).first()
+    if n_layers <= 1 and total <= BROADCAST_BYTES:
+        return files.withColumn(_SCAN, F.lit(0))
+    places = Ordered.by(places, ["layer"], _FOLDER).running(include_row=False, before=(F.sum, F.col("n_bytes"))).rows
+    scan = F.expr(f"coalesce(before, 0) div {BROADCAST_BYTES}") * n_layers + F.col("layer")
+    return materialize(skew_join(files, places.select(_FOLDER, _LOCATION, scan.alias(_SCAN)), [_FOLDER, _LOCATION]))
 
 
 def source_path() -> Column:

@@ -97,6 +97,19 @@ def test_values_that_outgrow_a_broadcast_go_to_several_scans(spark, tmp_path, mo
     assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
 
 
+def test_planning_a_read_fetches_only_paths_and_their_scans(spark, synced, monkeypatch):
+    frames, fetched = type(spark.range(0)), []
+    iterate = frames.toLocalIterator
+
+    def record(rows, **options):
+        fetched.append(rows.columns)
+        return iterate(rows, **options)
+
+    monkeypatch.setattr(frames, "toLocalIterator", record)
+    synced.read()
+    assert fetched == [["_scan", "_path"]]
+
+
 def test_a_table_of_very_many_folders_is_read_like_a_small_one(spark, tmp_path, configure):
     configure({"spark.sql.files.openCostInBytes": "1k"})
     lake, n_folders = Lake(spark, tmp_path), 10_050
