@@ -14,6 +14,11 @@ COMMANDS = (
     jobs.source_mix,
     jobs.packed_pieces,
     jobs.stored_token_ids,
+    jobs.piece_ids,
+    jobs.piece_round_trips,
+    jobs.hard_negatives,
+    jobs.dataset_manifest,
+    jobs.verified_documents,
 )
 
 if __name__ == "__main__":

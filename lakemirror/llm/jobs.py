@@ -1,4 +1,4 @@
-"""Each corpus operator as a job over a folder with the tables ``documents``, ``labels`` and ``pages``.
+"""Each corpus operator as a job over a folder with ``documents``, ``labels``, ``pages`` and ``embeddings``.
 
 A job returns a row for every document, piece or page, so that its decisions can be audited. Jobs that learn leave a
 fold of the documents out of training and mark it ``held_out``, so that the result also shows how well they do.
@@ -15,17 +15,21 @@ from pyspark.sql import functions as F
 
 from lakemirror.llm.exact_dedup import ExactDeduplicator
 from lakemirror.llm.fingerprints import fingerprint_documents
+from lakemirror.llm.hard_negatives import mine_hard_negatives
 from lakemirror.llm.language import LanguageIdentifier
 from lakemirror.llm.lattice import PieceModel
 from lakemirror.llm.likelihood import score_documents
+from lakemirror.llm.merkle import build_manifest, verify_documents
 from lakemirror.llm.mixing import Inventory, Mix, capped_targets, mix_sources
 from lakemirror.llm.near_dedup import near_duplicates
 from lakemirror.llm.packing import cut_pieces, place_pieces
+from lakemirror.llm.piece_codec import encode_documents, round_trip
 from lakemirror.llm.tables import read_corpus_table
 from lakemirror.llm.token_store import read_token_store, write_token_store
 from lakemirror.llm.tokens import Encoding
 from lakemirror.llm.toxicity import ToxicityModel
 from lakemirror.llm.url_filter import RULES_SCHEMA, judge_urls
+from lakemirror.storage.filesystem import literal_glob
 from lakemirror.storage.scratch import new_folder
 
 # The default rules: host, path and verdict.
@@ -129,3 +133,36 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = in_fold(2, 4)
     scored = toxicity_model(spark, data_dir, held_out).score(read_corpus_table(spark, data_dir, "documents"))
     return scored.select("doc_id", held_out, "score", "predicted", "mentions")
+
+
+def hard_negatives(spark: SparkSession, data_dir: str, anchor_step: int = 50) -> DataFrame:
+    """Triplets of anchor, positive and hard negative. Anchors are the embeddings whose id ``anchor_step`` divides."""
+    return mine_hard_negatives(read_corpus_table(spark, data_dir, "embeddings"), F.col("vec_id") % anchor_step == 0)
+
+
+def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The SentencePiece ids of each document."""
+    model_path = vocabulary_file("piece_bpe_32k.model", tokenizer_dir)
+    return encode_documents(read_corpus_table(spark, data_dir, "documents"), model_path)
+
+
+def piece_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of each document's SentencePiece ids and of their decoding, to hold against another encoder's."""
+    model_path = vocabulary_file("piece_bpe_32k.model", tokenizer_dir)
+    return round_trip(read_corpus_table(spark, data_dir, "documents"), model_path).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle root of the documents, with each one's leaf and the witness that leads from there to the root."""
+    return build_manifest(read_corpus_table(spark, data_dir, "documents"))
+
+
+def verified_documents(spark: SparkSession, data_dir: str, manifest_dir: str, root: str) -> DataFrame:
+    """Which documents a saved manifest proves to belong under a trusted root, and which of its own are missing."""
+    manifest = spark.read.parquet(literal_glob(manifest_dir))
+    return verify_documents(read_corpus_table(spark, data_dir, "documents"), manifest, root)
