@@ -14,6 +14,7 @@ from lakemirror.settings import STANDARD, Settings
 from lakemirror.sources.export import Export
 from lakemirror.streaming.consumer import Consumer
 from lakemirror.streaming.files import UnpublishedFiles
+from lakemirror.streaming.journal import ChangeJournal
 from lakemirror.streaming.monitors import AuditLog, OvertakenEvents, PartitionBursts, ReplicationLoad
 from lakemirror.streaming.replication import Replicator
 from lakemirror.streaming.statements import Outbox
@@ -53,6 +54,21 @@ def audit_log(
     return _result(audit, export.stream("catalog_events"), interval).select("seq", "pos", "db", "tbl", "kind", "reason")
 
 
+def trim_change_journal(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = STANDARD,
+    interval: str | None = None,
+) -> DataFrame:
+    """Keep a copy of the change log without the events that a later create or drop has made needless."""
+    export = Export(spark, data_dir)
+    journal = ChangeJournal(spark, output_folder(spark, out_dir, "journal"), export.warehouse(settings))
+    journal.follow(export.stream("catalog_events"), interval).awaitTermination()
+    journal.trim()
+    return journal.result()
+
+
 def stream_statements(
     spark: SparkSession,
     data_dir: str,

@@ -137,3 +137,12 @@ landed as (from watched join storage_objects on {t.under("location", "path")} wh
 select db, tbl, rel_location, count(distinct path) n_files, max(modified) last_modified
 from landed anti join mirror_files using (db, tbl, path) group by all
 """
+
+TRIMMED_JOURNAL = f"""
+with owned as (
+    select seq, if(kind = 'alter_table' and old_tbl = tbl, coalesce(old_db, db), db) db, tbl, kind,
+        kind = 'drop_table' or (kind = 'create_table' and {t.supported("new_def")}) resets
+    from (from {t.EVENTS} where {t.IN_SCOPE} and {t.KNOWN_KIND}))
+select seq, db, tbl, kind, max(if(resets, seq, null)) over (partition by db, tbl) reset_seq
+from owned qualify reset_seq is null or seq >= reset_seq
+"""

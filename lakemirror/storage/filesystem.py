@@ -4,10 +4,17 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from functools import lru_cache
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# The setting that lists the URL schemes which tasks may open through Arrow, with the credentials of their machine.
+DIRECT_SCHEMES_SETTING = "spark.lakemirror.directSchemes"
+_DIRECT_SCHEMES = "file,s3,s3a,s3n,gs"
 
 
 def literal_glob(path: str) -> str:
@@ -15,11 +22,37 @@ def literal_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def as_readers_spell(spark: SparkSession, path: Column) -> Column:
+    """A path with the default file system filled in, and without empty segments or an empty authority."""
+    default_root = F.lit(Folder(spark, "/").url(".").rstrip("/"))
+    qualified = F.when(path.startswith("/"), F.concat(default_root, path)).otherwise(path)
+    return F.regexp_replace(F.regexp_replace(qualified, ":///", ":/"), "(?<!:)/{2,}", "/")
+
+
+def path_read_from(rows: DataFrame) -> Column:
+    """The file that each row of a file reader is from, spelled as by :func:`as_readers_spell`."""
+    url = rows.metadataColumn("_metadata")["file_path"]
+    return F.when(url.contains("%"), F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))).otherwise(url)
+
+
+def is_direct(spark: SparkSession, url: Column) -> Column:
+    """Whether tasks may open a qualified URL with :func:`arrow_location`. Any other is left to Spark's file systems."""
+    schemes = spark.conf.get(DIRECT_SCHEMES_SETTING, _DIRECT_SCHEMES).replace(" ", "").split(",")
+    return F.substring_index(url, ":", 1).isin(schemes)
+
+
 def arrow_location(url: str) -> tuple[FileSystem, str]:
     """The Arrow file system and path of a qualified Hadoop URL, for Python code that opens files within a task."""
     if url.startswith("file:"):
         return LocalFileSystem(), url.removeprefix("file:")
-    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", url), safe="/:@"))
+    store, path = re.fullmatch(r"(?s)([^/]*(?://[^/]*)?)(.*)", url).groups()
+    filesystem, base = _arrow_store(store)
+    return filesystem, base.rstrip("/") + path
+
+
+@lru_cache(maxsize=64)
+def _arrow_store(url: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", url), safe="/:@") + "/")
 
 
 class Folder:
@@ -52,6 +85,19 @@ class Folder:
         fs, path = self._locate(name)
         return sorted(entry.getPath().getName() for entry in fs.listStatus(path) if entry.isDirectory())
 
+    def walk(self) -> Iterator[tuple[str, int, int]]:
+        """The name, size and time in milliseconds of every file at any depth; none if there is no such folder."""
+        fs, path = self._locate(".")
+        if fs.exists(path) and fs.getFileStatus(path).isDirectory():
+            files, prefix = fs.listFiles(path, True), path.toString().rstrip("/") + "/"
+            while files.hasNext():
+                file = files.next()
+                yield file.getPath().toString().removeprefix(prefix), file.getLen(), file.getModificationTime()
+
+    def remove(self, name: str) -> None:
+        fs, path = self._locate(name)
+        fs.delete(path, True)
+
     def read_text(self, name: str) -> str:
         return self.read_bytes(name).decode()
 

@@ -2,8 +2,8 @@
 
 Every write goes to a new folder under ``data/``. A small JSON file under ``versions/`` then names the
 folders that make up each table. It is published last, so readers see all of a change or none of it, and a
-job that stops half way leaves the previous version in force. Nothing is ever overwritten or deleted.
-A store has one writer at a time.
+job that stops half way leaves the previous version in force. Nothing is ever overwritten, and only
+:meth:`Store.release` deletes. A store has one writer at a time.
 """
 
 from __future__ import annotations
@@ -76,6 +76,7 @@ class Store:
         self.schemas = dict(schemas)
         self.bucket_bytes = bucket_bytes
         self.folder = Folder(spark, root)
+        self._own_folders: dict[str, str] = {}
 
     def latest(self) -> Version:
         """The newest version. Versions count up without gaps, so a few probes find it."""
@@ -95,18 +96,30 @@ class Store:
 
     def unused_folders(self, keep_versions: int) -> list[str]:
         """Folders that none of the newest versions reads. They can be removed while no job is writing."""
+        used = self._used_folders(keep_versions)
+        written = self.folder.subfolders("data") if self.folder.exists("data") else []
+        return [self.folder.url(f"data/{name}") for name in written if f"data/{name}" not in used]
+
+    def new_folder(self, table: str) -> str:
+        """A name under which rows of a table can be written."""
+        name = f"data/{table}-{uuid.uuid4().hex}"
+        self._own_folders[name] = table
+        return name
+
+    def release(self, tables: Sequence[str], keep_versions: int) -> None:
+        """Remove those :meth:`unused_folders` of ``tables`` that this object has written. Nothing may be staged."""
+        used = self._used_folders(keep_versions)
+        for name in [name for name, table in self._own_folders.items() if table in tables and name not in used]:
+            self.folder.remove(name)
+            del self._own_folders[name]
+
+    def _used_folders(self, keep_versions: int) -> set[str]:
         if keep_versions < 1:
             raise ValueError("at least one version must be kept")
         newest = self.latest().number
         kept = [self.version(number) for number in range(max(1, newest - keep_versions + 1), newest + 1)]
-        used = {
-            part.path.split(f"/{_BUCKET}=")[0]
-            for version in kept
-            for parts in version.parts.values()
-            for part in parts
-        }
-        written = self.folder.subfolders("data") if self.folder.exists("data") else []
-        return [self.folder.url(f"data/{name}") for name in written if f"data/{name}" not in used]
+        parts = (part for version in kept for parts in version.parts.values() for part in parts)
+        return {part.path.split(f"/{_BUCKET}=")[0] for part in parts}
 
 
 @dataclass(frozen=True)
@@ -133,6 +146,16 @@ class Version:
         """The bytes that ``tables`` take."""
         return sum(part.size for table in tables for part in self.parts.get(table, ()))
 
+    def has_doubled(self, table: str) -> bool:
+        """Whether appending has doubled a table since it was last replaced, or is about to rewrite it anyway."""
+        first, *appended = self.parts[table]
+        is_due = first.size < self.store.bucket_bytes and len(appended) + 1 >= _MAX_SMALL_PARTS
+        return is_due or sum(part.size for part in appended) > first.size
+
+    def whole(self) -> Version:
+        """Undo :meth:`touching`, keeping what was staged."""
+        return replace(self, scope=replace(self.scope, touched=None))
+
     def emptied(self, *tables: str) -> Version:
         """Stage that ``tables`` have no rows."""
         return replace(self, parts={table: parts for table, parts in self.parts.items() if table not in tables})
@@ -211,12 +234,12 @@ class Version:
         return [*kept, self._write(table, rows)]
 
     def _write(self, table: str, rows: DataFrame) -> Part:
-        folder, path = self.store.folder, _new_path(table)
+        folder, path = self.store.folder, self.store.new_folder(table)
         rows.write.options(**_NO_MARKER).parquet(folder.url(path))
         return Part(path, folder.size(path))
 
     def _write_buckets(self, table: str, rows: DataFrame) -> list[Part]:
-        folder, path = self.store.folder, _new_path(table)
+        folder, path = self.store.folder, self.store.new_folder(table)
         # Rebalancing gathers small buckets into few files and splits a large one over many tasks.
         bucketed = rows.withColumn(_BUCKET, self.scope.bucket()).hint("rebalance", _BUCKET)
         bucketed.write.options(**_NO_MARKER).partitionBy(_BUCKET).parquet(folder.url(path))
@@ -231,7 +254,3 @@ class Version:
 
 def _version_file(number: int) -> str:
     return f"versions/{number:012d}.json"
-
-
-def _new_path(table: str) -> str:
-    return f"data/{table}-{uuid.uuid4().hex}"

@@ -3,6 +3,7 @@
 The mirror ends up as if each table's events had been applied once, in seq order, however they arrive.
 :mod:`lakemirror.streaming.state` says how. A batch rewrites the definitions in the hash buckets of its tables, and
 only appends what it does to partitions and files, so it costs the same for a huge table as for a small one.
+The journal of events is cut back to each table's last reset whenever it has doubled.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 from lakemirror.functions import events as log
 from lakemirror.functions.locations import absolute_location
 from lakemirror.mirror import DEFINITION_TABLES, MIRROR_SCHEMAS, Mirror, own_roots
-from lakemirror.operators.admission import after_last_seen, event_rejections, mirror_entry, vet_events
+from lakemirror.operators.admission import accepted, after_last_seen, event_rejections, mirror_entry, once, vet_events
 from lakemirror.operators.keyed import skew_join, stacked
 from lakemirror.operators.manifest import list_files, near, table_places
 from lakemirror.operators.placement import Warehouse
@@ -26,6 +27,7 @@ from lakemirror.storage.scratch import materialize
 from lakemirror.storage.store import Version
 from lakemirror.streaming import state
 from lakemirror.streaming.consumer import Consumer, unseen
+from lakemirror.streaming.journal import in_log_order, since_reset
 
 
 class Replicator(Consumer):
@@ -89,7 +91,11 @@ class Replicator(Consumer):
         has_files = self.listing or version.has("files") or version.has("pending_listings")
         follows_files = has_files and not self.definitions_only
         listed = {"pending_listings": self._listings(version, events)} if follows_files else {}
-        after = Mirror(version.commit({"roots": own_roots(version.read("tables"))}, listed), self.warehouse.settings)
+        replaced = {"roots": own_roots(version.read("tables"))}
+        if version.has_doubled("journal") and version.size("journal") > self.store.bucket_bytes / 4:
+            replaced["journal"] = _trimmed_journal(version.whole())
+        after = Mirror(version.commit(replaced, listed), self.warehouse.settings)
+        self.store.release(["journal"], keep_versions=1)
         if after.is_worth_folding:
             after.folded().publish()
 
@@ -107,11 +113,12 @@ class Replicator(Consumer):
     def _listings(self, version: Version, events: DataFrame) -> DataFrame:
         """The files of what a batch has touched, and that there are none for what it has reset.
 
-        An event that was delivered before touches nothing, or it would publish the files that have landed since.
+        An event that was delivered before touches nothing, or it would publish the files that have landed since. Nor
+        does one from before its table's reset, which the journal may have forgotten.
         """
         listed = version.read("progress").where("just_reset").select(*TABLE_KEY)
         if self.listing:
-            events = unseen(events, self.store.latest().read("journal"), events)
+            events = unseen(since_reset(events, version.read("progress")), self.store.latest().read("journal"), events)
             defined = events.where("defines").selectExpr("acting_db db", "tbl")
             touched = version.read("tables").join(defined, TABLE_KEY, "left_semi")
             registered = state.new_marks(events).where("vals is not null").select(*LOCATION_KEY).distinct()
@@ -125,5 +132,11 @@ class Replicator(Consumer):
         return stacked(version.read("pending_listings").limit(0), listed).withColumn("batch", batch)
 
 
+def _trimmed_journal(version: Version) -> DataFrame:
+    """The events that may still define a table or be delivered again. Refused ones are in the audit."""
+    needed = since_reset(accepted(version.read("journal")), version.read("progress"))
+    return in_log_order(once(needed).drop("reset_seq"))
+
+
 def _newly_refused(version: Version, events: DataFrame) -> DataFrame:
     return unseen(event_rejections(events).distinct(), version.read("audit"), events)

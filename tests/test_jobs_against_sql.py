@@ -78,6 +78,7 @@ JOB_SQL = {
     ddl.ddl_add_partitions: ddl_sql.ADD_PARTITION_STATEMENTS,
     ddl.ddl_drop_statements: ddl_sql.DROP_STATEMENTS,
     streams.replicate_with_files: streams_sql.CAUGHT_UP_FILES,
+    streams.trim_change_journal: streams_sql.TRIMMED_JOURNAL,
     streams.audit_log: streams_sql.AUDIT_LOG,
     streams.stream_replication_load: streams_sql.REPLICATION_LOAD,
     streams.stream_out_of_order_events: streams_sql.OVERTAKEN_EVENTS,
