@@ -1,29 +1,110 @@
-"""Listing storage directly, for stores that have no inventory to read instead."""
+"""Listing storage directly, for stores that have no inventory to read instead.
+
+The folders that are still to be listed are a table. Executors list them side by side and write what they find to the
+shared folder, and the subfolders among that are the next level's table. So no process holds more than one folder's
+entries, and a lost executor costs only its part of one level.
+"""
 
 from __future__ import annotations
 
+import time
+from collections import deque
+from collections.abc import Iterator
+from itertools import batched, count
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakemirror.functions.locations import is_data_file, trim_slashes
 from lakemirror.functions.times import utc_clock_time
-from lakemirror.schemas import STORAGE_OBJECTS
-from lakemirror.storage.filesystem import Folder, literal_glob
-from lakemirror.storage.scratch import no_rows
+from lakemirror.operators.keyed import without
+from lakemirror.operators.prefixes import join_enclosing
+from lakemirror.session import ship_package
+from lakemirror.storage.filesystem import Folder, arrow_location, as_readers_spell, is_direct, literal_glob
+from lakemirror.storage.scratch import materialize, new_folder, write_table
+
+# For this long a task goes on into subfolders itself, so that a small or narrow tree doesn't take a job per level.
+DESCENT_SECONDS = 1.0
+
+_FOLDERS_PER_TASK = 1000
+_PAGE_ENTRIES = 10_000
+# A file has a size and a time, and a folder that is yet to be listed has a URL.
+_ENTRIES = "path string, size bigint, millis bigint, url string"
+_ENTRY = pa.struct({"path": pa.string(), "size": pa.int64(), "millis": pa.int64(), "url": pa.string()})
 
 
 def list_storage(spark: SparkSession, location: str) -> DataFrame:
-    """The files under ``location`` at any depth, as (path, size, modified). Their contents aren't read.
+    """:func:`walk_storage` for one location."""
+    return _walk(spark.range(0, 1, 1, 1).select(F.lit(location.rstrip("/")).alias("path")))
 
-    Paths begin with ``location`` as it is spelled here, so they match the catalog's locations. Spark holds
-    a listing in one process: list a table or a database this way, and a whole lake from its inventory.
+
+def walk_storage(locations: DataFrame) -> DataFrame:
+    """The data files under any ``location``, at any depth, as (path, size, modified). Their contents aren't read.
+
+    Paths begin with a location as it is spelled here, so they match the catalog's. Locations are literal. They may be
+    null, repeated, nested or absent from the storage, and no file is listed twice.
     """
-    base = Folder(spark, location)
-    if not base.exists("."):
-        return no_rows(spark, STORAGE_OBJECTS)
-    qualified = base.url(".").rstrip("/")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_glob(location))
-    return files.select(
-        F.concat(F.lit(location.rstrip("/")), F.substr("path", F.lit(len(qualified) + 1))).alias("path"),
-        F.col("length").alias("size"),
-        utc_clock_time(F.col("modificationTime")).alias("modified"),
+    places = materialize(locations.select(trim_slashes("location").alias("place")).dropna().distinct())
+    folders = places.toDF("path")
+    return _walk(materialize(without(folders, join_enclosing(folders, "path", places), ["path"])))
+
+
+def _walk(tops: DataFrame) -> DataFrame:
+    spark, scratch, seconds = tops.sparkSession, new_folder(tops.sparkSession, "listing"), DESCENT_SECONDS
+    ship_package(spark)
+    direct = is_direct(spark, F.col("url"))
+    folders = tops.withColumn("url", as_readers_spell(spark, F.concat("path", F.lit("/"))))
+    for level in count():
+        n_direct, n_others = folders.agg(F.count_if(direct), F.count_if(~direct)).first()
+        if n_others:
+            _list_through_hadoop(folders.where(~direct), f"{scratch}/paged")
+        if level and not n_direct:
+            break
+        n_tasks = max(n_direct // _FOLDERS_PER_TASK + 1, min(n_direct, spark.sparkContext.defaultParallelism))
+        entries = folders.where(direct).repartition(n_tasks).mapInArrow(lambda own: _list(own, seconds), _ENTRIES)
+        folders = write_table(entries, f"{scratch}/{level}").where("url is not null").select("path", "url")
+
+    found = spark.read.schema(_ENTRIES).option("recursiveFileLookup", True).parquet(literal_glob(scratch))
+    modified = utc_clock_time(F.timestamp_millis("millis")).alias("modified")
+    return found.where(is_data_file("path", F.col("size"))).select("path", "size", modified)
+
+
+def _list(batches: Iterator[pa.RecordBatch], seconds: float) -> Iterator[pa.RecordBatch]:
+    def entries() -> Iterator[tuple]:
+        queue = deque((folder["path"], folder["url"], True) for batch in batches for folder in batch.to_pylist())
+        deadline = time.monotonic() + seconds
+        while queue:
+            path, url, is_assigned = queue.popleft()
+            if not is_assigned and time.monotonic() >= deadline:
+                yield path, None, None, url
+                continue
+            for entry in _children(url):
+                if entry.type == FileType.Directory:
+                    queue.appendleft((f"{path}/{entry.base_name}", f"{url}{entry.base_name}/", False))
+                elif entry.is_file:
+                    yield f"{path}/{entry.base_name}", entry.size, entry.mtime_ns // 10**6, None
+
+    for page in batched(entries(), _PAGE_ENTRIES):
+        yield pa.RecordBatch.from_struct_array(pa.array(page, _ENTRY))
+
+
+def _children(url: str) -> list:
+    filesystem, path = arrow_location(url)
+    try:
+        return filesystem.get_file_info(FileSelector(path, allow_not_found=True))
+    except NotADirectoryError:
+        return []
+
+
+def _list_through_hadoop(folders: DataFrame, target: str) -> None:
+    """For storage that only Spark's own file systems reach: list it from here, a page of entries at a time."""
+    spark = folders.sparkSession
+    entries = (
+        (f"{path}/{name}", size, millis, None)
+        for path, url in folders.toLocalIterator()
+        for name, size, millis in Folder(spark, url).walk()
     )
+    for page in batched(entries, _PAGE_ENTRIES):
+        spark.createDataFrame(list(page), _ENTRIES).coalesce(1).write.mode("append").parquet(target)
