@@ -1,4 +1,4 @@
-"""The command line: one command per job, ``read`` and ``sql`` for mirrored tables, and ``unused`` for old versions."""
+"""The command line: one command per job, some for the tables of a mirror, and ``unused`` for old versions."""
 
 from __future__ import annotations
 
@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakemirror.jobs import catalog, changes, ddl, drift, ingest, maintenance, records, storage, streams, sync
 from lakemirror.mirror import Mirror
+from lakemirror.operators.maintenance import touch_table
 from lakemirror.session import session_builder
 from lakemirror.settings import STANDARD, Settings
-from lakemirror.sources.external import read_table
-from lakemirror.sources.sql import query_mirror
+from lakemirror.sources.external import of_table, read_table
+from lakemirror.sources.listing import list_storage
+from lakemirror.sources.quarantine import RecordQuarantine
+from lakemirror.sources.sql import find_table, query_mirror
 from lakemirror.storage.store import Store
 from lakemirror.version import STAMP
 
@@ -45,6 +48,7 @@ _OPTIONS = {
     "db": {"help": "the table's database"},
     "tbl": {"help": "the table's name"},
     "where": {"metavar": "SQL", "help": "a condition on the partition columns"},
+    "database": {"metavar": "DB", "help": "the database of the tables that are named without one"},
 }
 
 
@@ -55,9 +59,28 @@ def _read(
     return read_table(Mirror.open(spark, mirror_dir, settings), db, tbl, where)
 
 
-def _sql(spark: SparkSession, mirror_dir: str, statement: str, settings: Settings = STANDARD) -> DataFrame:
-    """Run a SQL query over mirrored tables, each named as `db.tbl` in one pair of backticks."""
-    return query_mirror(Mirror.open(spark, mirror_dir, settings), statement)
+def _sql(
+    spark: SparkSession, mirror_dir: str, statement: str, database: str | None = None, settings: Settings = STANDARD
+) -> DataFrame:
+    """Run a SQL query over mirrored tables, each named as db.tbl in any letter case."""
+    return query_mirror(Mirror.open(spark, mirror_dir, settings), statement, database=database)
+
+
+def _touch(spark: SparkSession, mirror_dir: str, name: str, settings: Settings = STANDARD) -> DataFrame:
+    """Make the present files of a table without partitions visible, and list them."""
+    mirror = Mirror.open(spark, mirror_dir, settings)
+    table = find_table(mirror, name)
+    if table.partition_keys:
+        raise ValueError(f"{name} has partitions, each of which is touched on its own")
+    touched = touch_table(mirror, table.db, table.tbl, list_storage(spark, table.location)).publish()
+    return of_table(touched.files, table.db, table.tbl)
+
+
+def _quarantine(spark: SparkSession, mirror_dir: str, out_dir: str) -> DataFrame:
+    """Read the new files of all mirrored text tables, keep each record as accepted or rejected, and count them."""
+    mirror, quarantine = Mirror.open(spark, mirror_dir), RecordQuarantine(spark, out_dir)
+    quarantine.read_files(mirror.tables, mirror.files)
+    return quarantine.summary()
 
 
 def _parser(jobs: Mapping[str, Callable[..., DataFrame]], summary: str) -> argparse.ArgumentParser:
@@ -104,4 +127,5 @@ def run_command(jobs: Mapping[str, Callable[..., DataFrame]], summary: str, argv
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    run_command({**JOBS, "read": _read, "sql": _sql}, "Mirror a data lake's catalog with Spark.", argv)
+    on_mirror = {"read": _read, "sql": _sql, "touch": _touch, "quarantine": _quarantine}
+    run_command(JOBS | on_mirror, "Mirror a data lake's catalog with Spark.", argv)

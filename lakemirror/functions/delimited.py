@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 _ESCAPED_ANYWHERE = r"%3$s(?:[^%2$s%3$s]++|%2$s.)*+%3$s|(?:[^%1$s%2$s%3$s]++|%2$s.?+)*+"
 _QUOTED = r"%3$s(?:[^%2$s%3$s]++|%2$s[%2$s%3$s]|(?!%3$s)%2$s)*+%3$s"
 _ESCAPED_IN_QUOTES = rf"{_QUOTED}|[^%1$s%3$s]*+"
-# What a field begins with, if misplaced quotes are put up with: only its first character can open one.
-_FIELD_OPENING = rf"(?:{_QUOTED}|(?!%3$s))"
 _NO_CHARACTER = r"[^\s\S]"
 
 
@@ -47,33 +45,15 @@ def dialect(separator: Column, escape: Column, quote: Column, escape_in_quotes_o
         marks[0].alias("separator_pattern"),
         F.format_string(rf"(?s)\G%1$s({one_field})(?=%1$s|\z)", *marks).alias("field_pattern"),
         F.format_string(rf"(?s)\A(?:%1$s(?:{one_field})(?=%1$s|\z))++\z", *marks).alias("record_pattern"),
-        F.format_string(_FIELD_OPENING, *marks).alias("opening_pattern"),
         F.format_string("%2$s([%2$s%3$s])" if escape_in_quotes_only else "(?s)%2$s(.)", *marks).alias(
             "escape_pattern"
         ),
     )
 
 
-def ends_in_quotes(text: Column, marks: Column) -> Column:
-    """Whether the last field of ``text`` has opened a quote and not closed it."""
-    closed = F.concat(
-        *(F.lit(r"\A(?:"), marks["separator_pattern"], marks["opening_pattern"]),
-        *(F.lit("[^"), marks["separator_pattern"], F.lit(r"]*+)++\z")),
-    )
-    return F.contains(text, marks["quote"]) & ~F.regexp_like(F.concat(marks["separator"], text), closed)
-
-
-def split_records(text: Column, marks: Column, delimiter: str) -> Column:
-    """Cut ``text`` at each ``delimiter`` that isn't in quotes. A quote that is never closed takes all the rest."""
-    field = "%2$s(?:(?!%3$s)[^%1$s])*+"
-    record = rf"(?s)\G({field}(?:%1$s{field})*+|.+)(?:%3$s|\z)"
-    parts = marks["separator_pattern"], marks["opening_pattern"], literal_pattern(F.lit(delimiter))
-    return F.regexp_extract_all(text, F.format_string(record, *parts), 1)
-
-
-def without_carriage_return(record: Column) -> Column:
-    """A record that was cut off at a line feed, without the first half of a two-character line end."""
-    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+def is_well_quoted(record: Column, marks: Column) -> Column:
+    """Whether each quote of a record encloses a whole field, or is escaped."""
+    return F.regexp_like(F.concat(marks["separator"], record), marks["record_pattern"])
 
 
 def raw_fields(record: Column, marks: Column) -> Column:
@@ -82,7 +62,7 @@ def raw_fields(record: Column, marks: Column) -> Column:
     has_escape = F.contains(record, marks["escape"]).eqNullSafe(True)
     led = F.concat(marks["separator"], record)
     return F.when(~has_quote & ~has_escape, F.split(record, marks["separator_pattern"])).when(
-        ~has_quote | F.regexp_like(led, marks["record_pattern"]),
+        ~has_quote | is_well_quoted(record, marks),
         F.regexp_extract_all(led, marks["field_pattern"], 1),
     )
 

@@ -1,4 +1,4 @@
-"""Finding and reading records that are one XML element each.
+"""Reading records that are one XML element each.
 
 Wherever a function takes a ``row_tag``, that is the name that a record's element must have, or null for any.
 """
@@ -9,23 +9,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakemirror.functions.delimited import literal_pattern
-
 _WHITE_SPACE = " \t\r\n"
 _DECLARATION = r"\A\s*<\?xml\s[^>]*\?>"
 _MISCELLANY = r"(?:\s++|<!--.*?-->|<\?.*?\?>)*+"
 _ATTRIBUTES = r"""(?:[^<>"'/]++|"[^<"]*+"|'[^<']*+')*+"""
 _NAME = r"[\p{L}_][\p{L}\p{M}\p{N}._:-]*+"
-_MISCELLANY_IN_LINE = r"(?:[ \t\r]++|<!--[^\n]*?-->|<\?[^\n]*?\?>)*+"
-_LINE_END = rf"{_MISCELLANY_IN_LINE}(?![^\n])"
-
-# A record begins a line, and has its name in group 1. It runs to the first end tag of that name that ends a line. If
-# another element of that name begins a line first, it was cut off, and runs up to the next element with children.
-_OPENING = rf"(?<![^\n]){_MISCELLANY_IN_LINE}<(%s)(?![^\s/>])"
-_NEXT_LINE = rf"[^\n]*+\n(?!{_MISCELLANY_IN_LINE}<\1[\s/>])"
-_CLOSING = rf"[^\n]*</\1\s*>{_LINE_END}"
-_WHOLE = rf"{_ATTRIBUTES}(?:/>{_LINE_END}|>(?:(?!{_CLOSING}){_NEXT_LINE})*+{_CLOSING})"
-_CUT_OFF = rf"(?:{_NEXT_LINE}(?!<{_NAME}{_ATTRIBUTES}>\s*+<{_NAME}))*+[^\n]*+"
 
 _ELEMENT = "lakemirror.element"
 _PADDING = "lakemirror.padding"
@@ -40,27 +28,6 @@ _OPTIONS = {
 }
 
 
-def _name_pattern(row_tag: Column) -> Column:
-    return F.coalesce(literal_pattern(row_tag), F.lit(_NAME))
-
-
-def split_records(text: Column, row_tag: Column) -> Column:
-    """The records in ``text``, well-formed or not. They may span lines, but don't share one."""
-    before, after = f"{_OPENING}(?:{_WHOLE}|{_CUT_OFF})".split("%s")
-    return F.regexp_extract_all(text, F.concat(F.lit(before), _name_pattern(row_tag), F.lit(after)), 0)
-
-
-def surely_starts_record(line: Column, previous: Column, row_tag: Column) -> Column:
-    """Whether a file can be cut before ``line`` without cutting a record.
-
-    Without a row tag that is where an element with children has ended, and one of the same name begins unindented.
-    """
-    opened = F.regexp_extract(line, rf"\A[ \t]*+<({_NAME})[\s/>]", 1)
-    ended = F.regexp_extract(previous, rf"(?:\A|/>|</{_NAME}>)\s*+</({_NAME})>\s*+\z", 1)
-    repeats = line.startswith("<") & (opened != "") & opened.eqNullSafe(ended)
-    return F.when(row_tag.isNull(), repeats).otherwise(opened == row_tag)
-
-
 def parse_record(record: Column, row_tag: Column) -> Column:
     """Parse a record for :func:`children`; null if it doesn't begin and end as one element with the right name.
 

@@ -21,7 +21,7 @@ from lakemirror.operators.admission import (
 )
 from lakemirror.operators.columns import evolve_columns
 from lakemirror.operators.keyed import extremes, greatest_per, upsert, without
-from lakemirror.operators.manifest import partition_places, relist_partitions, relist_tables, table_places
+from lakemirror.operators.manifest import near, partition_places, relist_partitions, relist_tables, table_places
 from lakemirror.operators.placement import Warehouse
 from lakemirror.schemas import LOCATION_KEY, PARTITION_KEY, TABLE_KEY
 from lakemirror.storage.scratch import materialize
@@ -134,3 +134,9 @@ def drop_partitions(mirror: Mirror, events: DataFrame) -> Mirror:
 def refresh_file_manifest(mirror: Mirror, listing: DataFrame) -> Mirror:
     """Register the current files of every table without partition keys, in place of its old ones."""
     return mirror.changed(files=relist_tables(mirror.files, listing, table_places(mirror.tables)))
+
+
+def touch_table(mirror: Mirror, db: str, tbl: str, listing: DataFrame) -> Mirror:
+    """:func:`refresh_file_manifest` for one table, reading only its range of the listing."""
+    place = materialize(table_places(mirror.tables.where((F.col("db") == db) & (F.col("tbl") == tbl))))
+    return mirror.changed(files=relist_tables(mirror.files, near(listing, place), place))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import Row
+from pyspark.sql import Column, Row
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakemirror.functions.definitions import FILE_FORMATS, TEXT_OPTIONS
@@ -17,6 +19,7 @@ from lakemirror.settings import checked_casing
 ROW_TAG_PROPERTY = "xml.row.tag"
 # The one column of a table that declares none: the whole record, as a variant.
 WHOLE_RECORD = "value"
+MAX_RECORD_BYTES = 64 << 20
 
 
 class Field(NamedTuple):
@@ -61,10 +64,16 @@ class TableDefinition:
 
     @property
     def may_span_lines(self) -> bool:
-        """Whether what ends a record may also stand inside one: in a quoted field, or anywhere in XML."""
+        """Whether what ends a record may also stand inside one: after an escape, in a quoted field, or in XML."""
         if self.file_format == "XML":
             return self.text_option("record_delimiter") in (None, "\n", "\r\n")
-        return self.file_format == "CSV" and bool(self.text_option("quote_char"))
+        return self.file_format == "CSV" and bool(self.text_option("quote_char") or self.text_option("escape_char"))
+
+    def as_column(self) -> Column:
+        """Format and options as a constant, in the form of a catalog's definitions."""
+        entry = {"serde": self.file_format, "serde_params": dict(self.serde_params), "props": dict(self.props)}
+        schema = "input_format string, serde string, serde_params map<string,string>, props map<string,string>"
+        return F.from_json(F.lit(json.dumps(entry)), schema)
 
     def text_option(self, option: str) -> str | None:
         """One of the text options; None unless it is set to something."""
@@ -79,16 +88,23 @@ class ReadOptions:
         column_casing: Look fields up by their ``UPPER`` or ``LOWER`` name. Output names stay as declared.
         nested_as_variant: Read arrays, maps and structs as variants, which keep values of any shape.
         strict: Fail on a value that doesn't fit its type and on a malformed record, instead of reading null and no row.
-        single_line: Promise that no record of quoted CSV or XML spans lines. That saves the shuffle which puts lines
-            together, and lets a stream split its files. An unclosed quote then affects only its own line.
+        single_line: Promise that each line of quoted or escaped text or of XML is one record. That saves the step
+            which finds the records.
+        max_record_bytes: How long a quoted field or an XML record may be. A quote or element that isn't closed within
+            this many bytes is taken as left open, which makes its record malformed.
+        files_per_scan: The most files whose paths are handed to Spark at once. More are read in waves.
     """
 
     column_casing: str = "NONE"
     nested_as_variant: bool = False
     strict: bool = False
     single_line: bool = False
+    max_record_bytes: int = MAX_RECORD_BYTES
+    files_per_scan: int = 200_000
 
     def __post_init__(self) -> None:
+        if self.max_record_bytes < 2048 or self.files_per_scan < 1:
+            raise ValueError("a record may take at least 2048 bytes, and a scan at least one file")
         object.__setattr__(self, "column_casing", checked_casing(self.column_casing))
 
     def record_key(self, col: Field) -> str:

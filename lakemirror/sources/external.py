@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,17 +14,20 @@ from lakemirror.functions.locations import folder
 from lakemirror.functions.types import from_text, is_nested, spark_type
 from lakemirror.mirror import Mirror
 from lakemirror.operators.keyed import skew_join
-from lakemirror.operators.ordered import Ordered
+from lakemirror.operators.ordered import Ordered, numbered
 from lakemirror.sources.definition import Field, ReadOptions, TableDefinition
-from lakemirror.sources.formats import scan_files
-from lakemirror.sources.framing import SOURCE_FILE
-from lakemirror.storage.filesystem import Folder
-from lakemirror.storage.scratch import materialize
+from lakemirror.sources.formats import SOURCE_FILE, bind_records, framed_records, needs_framing, scan_files
+from lakemirror.storage.filesystem import as_readers_spell
+from lakemirror.storage.scratch import materialize, new_folder
+from lakemirror.storage.store import Store
 
 # The partition values of folders are broadcast in parts of about this size, each to a scan of its own files.
 BROADCAST_BYTES = 32 << 20
+# Up to this many partitions get a scan each. Their values are then constants, which need no join.
+FEW_PARTITIONS = 8
 
-_PATH, _LOCATION, _VALS, _FOLDER, _SCAN = "_path", "_rel_location", "_vals", "_folder", "_scan"
+_PATH, _SIZE, _LOCATION, _VALS = "_path", "_size", "_rel_location", "_vals"
+_FOLDER, _SCAN, _WAVE = "_folder", "_scan", "_wave"
 
 
 def of_table(rows: DataFrame, db: str, tbl: str) -> DataFrame:
@@ -38,7 +42,7 @@ def table_definition(mirror: Mirror, db: str, tbl: str) -> TableDefinition:
 
 
 def partition_files(mirror: Mirror, db: str, tbl: str, one_owner: bool = False) -> DataFrame:
-    """The ``path`` of each visible file of a partitioned table, with its partition's ``vals`` and location.
+    """The ``path`` and ``size`` of each visible file of a partitioned table, with its ``vals`` and ``rel_location``.
 
     A file that nested partitions have registered counts for the innermost. Partitions that share a location
     all show its files; with ``one_owner`` only the newest of them does.
@@ -49,25 +53,28 @@ def partition_files(mirror: Mirror, db: str, tbl: str, one_owner: bool = False)
         partitions = partitions.groupBy("rel_location").agg(newest.alias("vals"))
     partitions = partitions.select("rel_location", "vals")
     registered = skew_join(of_table(mirror.files, db, tbl), partitions, ["rel_location"], "left_semi")
-    innermost = registered.groupBy("path").agg(F.max("rel_location").alias("rel_location"))
-    return skew_join(innermost, partitions, ["rel_location"]).select("path", "vals", "rel_location")
+    innermost = registered.groupBy("path").agg(*(F.max(name).alias(name) for name in ("rel_location", "size")))
+    return skew_join(innermost, partitions, ["rel_location"]).select("path", "size", "rel_location", "vals")
 
 
-def partition_value(position: int, key: Field) -> Column:
+def partition_value(position: int, key: Field, vals: Column | str = "vals") -> Column:
     """The registered value of a partition key, typed; null if it is missing or out of form."""
     data_type = spark_type(key.type)
     if is_nested(data_type) or isinstance(data_type, T.VariantType):
         data_type = T.StringType()
-    return from_text(F.get("vals", position), data_type).alias(key.name)
+    return from_text(F.get(vals, position), data_type).alias(key.name)
 
 
 def visible_files(mirror: Mirror, db: str, tbl: str, definition: TableDefinition) -> DataFrame:
     """What :func:`read_files` needs to know of each registered file, with its typed partition columns."""
     if not definition.partition_keys:
-        return of_table(mirror.files, db, tbl).select(F.col("path").alias(_PATH))
-    values = [partition_value(position, key) for position, key in enumerate(definition.partition_keys)]
-    hidden = (F.col(name.lstrip("_")).alias(name) for name in (_PATH, _LOCATION, _VALS))
-    return partition_files(mirror, db, tbl).select(*hidden, *values)
+        return of_table(mirror.files, db, tbl).groupBy("path").agg(F.max("size")).toDF(_PATH, _SIZE)
+    files = partition_files(mirror, db, tbl).toDF(_PATH, _SIZE, _LOCATION, _VALS)
+    return files.select("*", *_partition_values(definition, F.col(_VALS)))
+
+
+def _partition_values(definition: TableDefinition, vals: Column) -> list[Column]:
+    return [partition_value(position, key, vals) for position, key in enumerate(definition.partition_keys)]
 
 
 def read_table(
@@ -83,34 +90,104 @@ def read_table(
             the result gives the same rows, but reads every file; :func:`~.sql.query_mirror` finds the condition itself.
         options: By default those that follow from the mirror's settings.
     """
+    return read_files(*_selection(mirror, db, tbl, where, options))
+
+
+def scan_in_waves(
+    mirror: Mirror,
+    db: str,
+    tbl: str,
+    step: Callable[[DataFrame], DataFrame],
+    where: Column | str | None = None,
+    options: ReadOptions | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Apply ``step`` to a table a wave of files at a time, and give the rows of all its results.
+
+    This is :func:`read_table` for more files than one process should know of. A wave has the ``files_per_scan`` of the
+    options. Its result is stored before the next is planned, so the step should filter, project or aggregate. Started
+    again on the same ``out_dir``, the scan goes on after the last stored wave, with the files it had set out to read.
+    """
+    return _in_waves(*_selection(mirror, db, tbl, where, options), step, out_dir)
+
+
+def _selection(
+    mirror: Mirror, db: str, tbl: str, where: Column | str | None, options: ReadOptions | None
+) -> tuple[DataFrame, TableDefinition, ReadOptions]:
     definition = table_definition(mirror, db, tbl)
     files = visible_files(mirror, db, tbl, definition)
     options = options or ReadOptions(column_casing=mirror.settings.column_casing)
-    return read_files(files if where is None else files.where(where), definition, options)
+    return files if where is None else files.where(where), definition, options
 
 
 def read_files(files: DataFrame, definition: TableDefinition, options: ReadOptions) -> DataFrame:
     """Read exactly these :func:`visible_files`, however many they are. No data row is shuffled to meet its partition.
 
-    Spark plans every file scan from a list of the files that it will read, so their paths are handed to it.
+    Spark plans a file scan from a list of paths. If they are more than the options' ``files_per_scan``, the rows are
+    gathered in the shared folder, wave by wave. Files whose records need framing are never listed in one place.
     """
-    spark = files.sparkSession
-    if not definition.partition_keys:
-        paths = {path for (path,) in files.select(_PATH).toLocalIterator(prefetchPartitions=True)}
-        return scan_files(spark, definition, sorted(paths), options).drop(SOURCE_FILE)
-
-    files = materialize(files.withColumn(_FOLDER, folder(as_readers_spell(spark, F.col(_PATH)))))
-    files = _with_scans(files)
-
-    def read(scan: int, paths: set[str]) -> DataFrame:
-        rows = scan_files(spark, definition, sorted(paths), options).withColumn(_FOLDER, folder(source_path()))
-        values = files.where(F.col(_SCAN) == scan).drop(_PATH, _SCAN).distinct().drop(_LOCATION, _VALS)
-        return rows.join(F.broadcast(values), _FOLDER).drop(_FOLDER, SOURCE_FILE)
+    files = materialize(files)
+    if needs_framing(definition, options) or files.count() <= options.files_per_scan:
+        return _read_at_once(files, definition, options)
+    return _in_waves(files, definition, options, lambda rows: rows)
+
+
+def _in_waves(
+    files: DataFrame,
+    definition: TableDefinition,
+    options: ReadOptions,
+    step: Callable[[DataFrame], DataFrame],
+    out_dir: str | None = None,
+) -> DataFrame:
+    """The first version of the store holds the plan, and each later one adds the result of a wave."""
+    spark, plan_schema = files.sparkSession, f"{files.schema.toNullable().toDDL()}, {_WAVE} bigint"
+    store = Store(spark, out_dir or new_folder(spark, "waves"), {"plan": plan_schema})
+    version = store.latest()
+    if not version.number:
+        files = materialize(files)
+        paths = numbered(files.select(_PATH).distinct(), [], [_PATH], _WAVE)
+        waves = paths.withColumn(_WAVE, F.expr(f"({_WAVE} - 1) div {options.files_per_scan}"))
+        version = version.commit({"plan": files.join(waves, _PATH).orderBy(_PATH)})
+    plan = version.read("plan")
+    n_waves = (plan.agg(F.max(_WAVE)).first()[0] or 0) + 1
+    for wave in range(min(version.number, n_waves) - 1, n_waves):
+        rows = step(_read_at_once(plan.where(F.col(_WAVE) == wave).drop(_WAVE), definition, options))
+        # Parquet can't hold names that differ only in case.
+        stored = rows.toDF(*(f"c{position}" for position in range(len(rows.columns))))
+        store.schemas["rows"] = stored.schema.toNullable().toDDL()
+        if version.number <= n_waves:
+            version = version.commit(appended={"rows": stored})
+    return version.read("rows").toDF(*rows.columns)
+
+
+def _read_at_once(files: DataFrame, definition: TableDefinition, options: ReadOptions) -> DataFrame:
+    spark, vals = files.sparkSession, F.col(_VALS) if definition.partition_keys else F.array().cast("array<string>")
+    if needs_framing(definition, options):
+        records = framed_records(files.select(_PATH, _SIZE, vals).toDF("path", "size", _VALS), definition, options)
+        rows = bind_records(records, definition, options, keep=[_VALS])
+        return rows.select("*", *_partition_values(definition, F.col(_VALS))).drop(_VALS)
+
+    partitions = files.select(vals).distinct()
+    few = [row[0] for row in partitions.take(FEW_PARTITIONS + 1)] if definition.partition_keys else [[]]
+    if len(few) <= FEW_PARTITIONS:
+        constants = F.lit(few).cast("array<array<string>>")
+        files = files.withColumn(_SCAN, F.array_position(constants, vals) - 1)
+
+        def with_values(rows: DataFrame, scan: int) -> DataFrame:
+            return rows.select("*", *_partition_values(definition, F.get(constants, scan)))
+
+    else:
+        files = _with_scans(files.withColumn(_FOLDER, folder(as_readers_spell(spark, F.col(_PATH)))))
+
+        def with_values(rows: DataFrame, scan: int) -> DataFrame:
+            values = files.where(F.col(_SCAN) == scan).drop(_PATH, _SIZE, _SCAN).distinct().drop(_LOCATION, _VALS)
+            return rows.withColumn(_FOLDER, folder(SOURCE_FILE)).join(F.broadcast(values), _FOLDER).drop(_FOLDER)
 
     scans = defaultdict(set)
     for scan, path in files.select(_SCAN, _PATH).toLocalIterator(prefetchPartitions=True):
         scans[scan].add(path)
-    return reduce(DataFrame.union, (read(scan, scans[scan]) for scan in sorted(scans) or [0]))
+    parts = (with_values(scan_files(spark, definition, sorted(scans[n]), options), n) for n in sorted(scans) or [0])
+    return reduce(DataFrame.union, parts).drop(SOURCE_FILE)
 
 
 def _with_scans(files: DataFrame) -> DataFrame:
@@ -128,16 +205,3 @@ def _with_scans(files: DataFrame) -> DataFrame:
     places = Ordered.by(places, ["layer"], _FOLDER).running(include_row=False, before=(F.sum, F.col("n_bytes"))).rows
     scan = F.expr(f"coalesce(before, 0) div {BROADCAST_BYTES}") * n_layers + F.col("layer")
     return materialize(skew_join(files, places.select(_FOLDER, _LOCATION, scan.alias(_SCAN)), [_FOLDER, _LOCATION]))
-
-
-def source_path() -> Column:
-    """The file that a row was read from, spelled as by :func:`as_readers_spell`."""
-    url = F.col(SOURCE_FILE)
-    return F.when(url.contains("%"), F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))).otherwise(url)
-
-
-def as_readers_spell(spark: SparkSession, path: Column) -> Column:
-    """A path with the default file system filled in, and without empty segments or an empty authority."""
-    default_root = F.lit(Folder(spark, "/").url(".").rstrip("/"))
-    qualified = F.when(path.startswith("/"), F.concat(default_root, path)).otherwise(path)
-    return F.regexp_replace(F.regexp_replace(qualified, ":///", ":/"), "(?<!:)/{2,}", "/")

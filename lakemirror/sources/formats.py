@@ -15,19 +15,22 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from lakemirror.functions import delimited, json_records, xml_records
 from lakemirror.functions.definitions import DEFAULT_FIELD_DELIMITER
 from lakemirror.functions.types import convert, is_nested
 from lakemirror.operators.records import json_objects, with_parsed
-from lakemirror.sources import framing
 from lakemirror.sources.arrivals import FILES_PER_BATCH, file_stream
 from lakemirror.sources.definition import ROW_TAG_PROPERTY, Field, ReadOptions, TableDefinition
-from lakemirror.sources.framing import SOURCE_FILE
+from lakemirror.sources.framing import read_records, record_syntax
 from lakemirror.sources.layouts import SPARK_FORMATS, stored_schemas
-from lakemirror.storage.filesystem import literal_glob
+from lakemirror.storage.filesystem import literal_glob, path_read_from
 
+# The column that says which file a row is from.
+SOURCE_FILE = "_source_file"
+
+_FILE_STATUS = "path string, modificationTime timestamp, length bigint, content binary"
 _TEXT = T.StringType()
 
 
@@ -52,13 +55,36 @@ def stream_table(
 ) -> DataFrame:
     """Like :func:`scan_table`, as a stream that takes up each file once, when it arrives.
 
-    A stream has one reader schema, so typed files must agree on how they store the declared columns. A file whose
-    records may span lines is framed as a whole, by one task.
+    Such a stream has one reader schema, so typed files must agree on how they store the declared columns. Where they
+    may not, use :func:`follow_table`.
     """
     reader = file_stream(spark, files_per_batch)
     return _scan(spark, reader, [literal_glob(definition.location)], definition, options)
 
 
+def follow_table(
+    spark: SparkSession,
+    definition: TableDefinition,
+    sink: Callable[[DataFrame, int], None],
+    options: ReadOptions = ReadOptions(),
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataStreamWriter:
+    """A stream, yet to be started, that hands ``sink`` the rows and the number of each batch of arriving files.
+
+    Every batch is planned like a scan of just its files, so writers may add, drop, reorder and retype fields at will.
+    """
+
+    def read(files: DataFrame, number: int) -> None:
+        sink(scan_files(spark, definition, [file.path for file in files.collect()], options).drop(SOURCE_FILE), number)
+
+    return arriving_files(spark, definition.location, files_per_batch).writeStream.foreachBatch(read)
+
+
+def arriving_files(spark: SparkSession, location: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A stream of the ``path`` and ``size`` of the files under a location. None is opened."""
+    return _listed(file_stream(spark, files_per_batch), literal_glob(location))
+
+
 def scan_files(
     spark: SparkSession, definition: TableDefinition, paths: Sequence[str], options: ReadOptions = ReadOptions()
 ) -> DataFrame:
@@ -87,40 +113,39 @@ def _scan(
         chosen = {name: value for name, value in settings.items() if value is not None}
         configured = reader.format(source).schema(schema).options(recursiveFileLookup=True, **chosen)
         rows = configured.load(paths[0] if is_stream else paths)
-        return rows.withColumn(SOURCE_FILE, rows.metadataColumn("_metadata")["file_path"]) if name_files else rows
+        return rows.withColumn(SOURCE_FILE, path_read_from(rows))
 
     if definition.file_format in SPARK_FORMATS:
         groups = _files_by_reader_schema(spark, globs, definition, options)
         if is_stream and len(groups) > 1:
-            raise ValueError(f"the files at {definition.location} store their columns in different ways")
+            raise ValueError(f"the files at {definition.location} differ in their columns; use follow_table")
         source = SPARK_FORMATS[definition.file_format]
         parts = [_typed_file(load(source, schema, paths), schema, options) for schema, paths in groups.items()]
     else:
-        delimiter = definition.text_option("record_delimiter")
-        if options.single_line or not definition.may_span_lines:
-            bodies = load("text", "body string", globs, lineSep=delimiter)
+        if needs_framing(definition, options):
+            files = _listed(reader, globs[0] if is_stream else globs)
+            bodies = framed_records(files, definition, options)
         else:
-            line_end = delimiter if definition.file_format == "CSV" and delimiter else "\n"
-            texts = load("text", "body string", globs, lineSep=line_end, wholetext=is_stream)
-            bodies = _framed(texts, definition, line_end)
+            bodies = load("text", "body string", globs, lineSep=definition.text_option("record_delimiter"))
         parts = [_RECORD_PARSERS[definition.file_format](bodies, definition, options)]
     keep = [SOURCE_FILE] if name_files else []
     return reduce(DataFrame.union, (_typed(records, definition, options, keep) for records in parts))
 
 
-def _framed(texts: DataFrame, definition: TableDefinition, line_end: str) -> DataFrame:
-    """The records in ``texts``, which are whole files in a stream and otherwise lines."""
-    body = F.col("body")
-    if definition.file_format == "XML":
-        if texts.isStreaming:
-            return texts.withColumn("body", F.explode(xml_records.split_records(body, _row_tag(definition))))
-        return framing.xml_elements(framing.placed_lines(texts), _row_tag(definition))
-    if texts.isStreaming:
-        records = texts.withColumn("body", F.explode(delimited.split_records(body, _dialect(definition), line_end)))
-    else:
-        records = framing.quoted_records(framing.placed_lines(texts), _dialect(definition), line_end)
-    is_declared = definition.text_option("record_delimiter")
-    return records if is_declared else records.withColumn("body", delimited.without_carriage_return(body))
+def needs_framing(definition: TableDefinition, options: ReadOptions) -> bool:
+    """Whether a table's records must be searched for, because they needn't be its lines."""
+    return definition.may_span_lines and not options.single_line
+
+
+def framed_records(files: DataFrame, definition: TableDefinition, options: ReadOptions) -> DataFrame:
+    """The :func:`~.framing.read_records` of one table's ``files`` (path, size), ready for :func:`bind_records`."""
+    records = read_records(files.withColumn("syntax", record_syntax(definition.as_column())), options.max_record_bytes)
+    return records.withColumnRenamed("path", SOURCE_FILE)
+
+
+def _listed(reader: DataFrameReader | DataStreamReader, globs: str | list[str]) -> DataFrame:
+    files = reader.format("binaryFile").schema(_FILE_STATUS).option("recursiveFileLookup", True).load(globs)
+    return files.select("path", F.col("length").alias("size"))
 
 
 def _typed(records: _Records, definition: TableDefinition, options: ReadOptions, keep: Sequence[str]) -> DataFrame:
@@ -137,9 +162,12 @@ def _typed(records: _Records, definition: TableDefinition, options: ReadOptions,
     return records.rows.select(*keep, *(value.alias(name) for value, name in zip(values, definition.column_names)))
 
 
-def _unless_malformed(parsed: Column, options: ReadOptions) -> Column:
-    complaint = F.concat(F.lit("malformed record: "), F.left("body", F.lit(200)))
-    return F.coalesce(parsed, F.when(F.col("body") != "", F.raise_error(complaint))) if options.strict else parsed
+def _unless_malformed(parsed: Column, records: DataFrame, options: ReadOptions) -> Column:
+    if not options.strict:
+        return parsed
+    place = F.concat(F.lit(" in "), SOURCE_FILE) if SOURCE_FILE in records.columns else F.lit("")
+    complaint = F.format_string("malformed record%s: %s", place, F.left("body", F.lit(200)))
+    return F.coalesce(parsed, F.when(F.col("body") != "", F.raise_error(complaint)))
 
 
 def _dialect(definition: TableDefinition) -> Column:
@@ -156,7 +184,7 @@ def _row_tag(definition: TableDefinition) -> Column:
 
 def _delimited(records: DataFrame, definition: TableDefinition, options: ReadOptions) -> _Records:
     dialect = _dialect(definition)
-    fields = _unless_malformed(delimited.raw_fields(F.col("body"), dialect), options)
+    fields = _unless_malformed(delimited.raw_fields(F.col("body"), dialect), records, options)
     rows = with_parsed(records.where("body != ''"), "_fields", fields)
 
     def lookup(col: Field, wanted: T.DataType) -> tuple[Column, T.DataType]:
@@ -179,14 +207,14 @@ def _json(records: DataFrame, definition: TableDefinition, options: ReadOptions)
             read = json_records.json_at
         return read(members, json_records.index_of(members, F.lit(options.record_key(col)))), _TEXT
 
-    rows = json_objects(records, lambda parsed: _unless_malformed(parsed, options))
+    rows = json_objects(records, lambda parsed: _unless_malformed(parsed, records, options))
     return _Records(rows, lookup, lambda: F.try_parse_json("body"))
 
 
 def _xml(records: DataFrame, definition: TableDefinition, options: ReadOptions) -> _Records:
     element = xml_records.parse_record(F.col("body"), _row_tag(definition))
-    parsed = with_parsed(records, "_parsed", _unless_malformed(element, options))
-    rows = with_parsed(parsed, "_children", _unless_malformed(xml_records.children(F.col("_parsed")), options))
+    parsed = with_parsed(records, "_parsed", _unless_malformed(element, records, options))
+    rows = with_parsed(parsed, "_children", _unless_malformed(xml_records.children(F.col("_parsed")), records, options))
 
     def lookup(col: Field, wanted: T.DataType) -> tuple[Column, T.DataType]:
         return xml_records.child_text(F.col("_children"), F.lit(options.record_key(col))), _TEXT

@@ -1,88 +1,212 @@
-"""Finding the records of text files in which a record may run over several lines.
+"""Finding the records of text files in which a line end doesn't always end a record.
 
-Files are read line by line, so they split into blocks like any text. Lines are put together within their block, and
-only what hangs over the edges of blocks meets in a task per file. Records are framed here and parsed elsewhere, by
-the same code that parses records of one line.
-"""
-
-from __future__ import annotations
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
-
-from lakemirror.functions import delimited, xml_records
-
-# The column that says which file a row is from, as an escaped URL.
-SOURCE_FILE = "_source_file"
-
-_BLOCK = [SOURCE_FILE, "_block"]
-
-
-def placed_lines(lines: DataFrame) -> DataFrame:
-    """Add where they stand to ``lines`` that come straight from a file reader."""
-    metadata = lines.metadataColumn("_metadata")
-    place = {"_block": metadata["file_block_start"], "_line": F.monotonically_increasing_id()}
-    return lines.withColumns({SOURCE_FILE: metadata["file_path"], **place})
+Files are rows, and so are their blocks. Whether a block begins within a quote, a comment or an element depends on all
+that comes before it, so its first record is found in three steps:
 
+1. *Survey.* Each block is cut into records, from a guess, and reports a few of the boundaries that it passed.
+2. *Settle.* The reports of a file are chained: a block truly begins where the one before it ended. If its guess wasn't
+   that, it is cut again from there until it meets a reported boundary, from which on its report is right.
+3. *Read.* Each block gives the records that begin in it, and reads on to the end of its last one.
 
-def quoted_records(lines: DataFrame, dialect: Column, delimiter: str) -> DataFrame:
-    """Join those of the :func:`placed_lines` that a quoted field runs across. Other columns must be equal in a file."""
-    body, lines = F.col("body"), lines.repartition(*_BLOCK)
-    in_block, in_file = Window.partitionBy(*_BLOCK).orderBy("_line"), Window.partitionBy(SOURCE_FILE).orderBy("_block")
-    from_outside = delimited.ends_in_quotes(body, dialect)
-    from_inside = ~body.contains(dialect["quote"]) | delimited.ends_in_quotes(F.concat(dialect["quote"], body), dialect)
-    chained = _chain(lines.withColumns({"_from_outside": from_outside, "_from_inside": from_inside}), in_block)
-
-    at_end = (F.max_by(name, "_line").alias(name) for name in ("_from_outside", "_from_inside"))
-    blocks = chained.groupBy(*_BLOCK).agg(*at_end)
-    entered_inside = F.lag("_from_outside", default=False).over(in_file).alias("_entered_inside")
-    entries = _chain(blocks, in_file).select(*_BLOCK, entered_inside)
-    is_open = F.expr("if(_entered_inside, _from_inside, _from_outside)")
-    starts = ~F.coalesce(F.lag(is_open).over(in_block), "_entered_inside")
-    return _joined(chained.join(entries, _BLOCK).select(*lines.columns, starts.alias("_starts")), delimiter)
-
-
-def xml_elements(lines: DataFrame, row_tag: Column) -> DataFrame:
-    """The records among :func:`placed_lines`, as :func:`~lakemirror.functions.xml_records.split_records` finds them."""
-    previous = F.lag("body").over(Window.partitionBy(*_BLOCK).orderBy("_line"))
-    marked = lines.withColumn("_previous", previous)
-    marked = marked.withColumn("_starts", xml_records.surely_starts_record(F.col("body"), F.col("_previous"), row_tag))
-    stretches = _joined(marked.drop("_previous"), "\n")
-    return stretches.withColumn("body", F.explode(xml_records.split_records(F.col("body"), row_tag)))
+Only the reports are shuffled. A task holds one record at a time, and no list of files is made in any one place.
+Records are parsed elsewhere, by the same expressions that parse records of one line.
+"""
 
+from __future__ import annotations
 
-def _chain(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Turn whether each step ends in quotes, ``_from_outside`` and ``_from_inside``, into that of all steps so far.
+import codecs
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import chain, groupby
 
-    A step either settles the matter, or passes it on, perhaps reversed. So it is enough to know the last step that
-    settled it, and how many reversals there have been since.
-    """
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    outside, inside, odd = F.col("_from_outside"), F.col("_from_inside"), F.col("_odd")
-    counted = steps.withColumn("_odd", F.count_if(outside & ~inside).over(so_far) % 2 == 1)
-    settled = counted.withColumn("_settled", F.last(F.when(outside == inside, outside != odd), True).over(so_far))
-    return settled.withColumns(
-        {
-            "_from_outside": F.coalesce("_settled", F.lit(False)) != odd,
-            "_from_inside": F.coalesce("_settled", F.lit(True)) != odd,
-        }
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from lakemirror.functions.definitions import DEFAULT_FIELD_DELIMITER, file_format, text_option
+from lakemirror.operators.keyed import skew_join, stacked
+from lakemirror.session import ship_package
+from lakemirror.sources.cutters import NO_LIMIT, Elements, Lines, QuotedRecords, Tape
+from lakemirror.sources.definition import MAX_RECORD_BYTES, ROW_TAG_PROPERTY
+from lakemirror.storage.filesystem import arrow_location, as_readers_spell, is_direct, literal_glob, path_read_from
+
+_RUN_UP_BYTES = 64 << 10
+_CHUNK_BYTES = 1 << 20
+_LEAST_BLOCK_BYTES = 4 << 20
+_BATCH_RECORDS = 8192
+# Endings of compressed files: those that Arrow unpacks, and those that only Spark's reader does.
+_PACKED = r"\.(gz|bz2|zst)$"
+_PACKED_FOR_SPARK = r"\.(deflate|snappy|lz4|lzo|gzip|zstd)$"
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def record_syntax(definition: Column) -> Column:
+    """What a table definition says about how its records are written."""
+    kind = file_format(definition)
+    option = partial(text_option, definition, skip_empty=True)
+    return F.struct(
+        kind.alias("file_format"),
+        option("record_delimiter").alias("delimiter"),
+        F.coalesce(option("field_delimiter"), F.lit(DEFAULT_FIELD_DELIMITER)).alias("separator"),
+        F.when(kind == "CSV", option("escape_char")).alias("escape"),
+        F.when(kind == "CSV", option("quote_char")).alias("quote"),
+        F.when(kind == "XML", definition["props"][ROW_TAG_PROPERTY]).alias("row_tag"),
     )
 
 
-def _joined(lines: DataFrame, delimiter: str) -> DataFrame:
-    """One row per line that ``_starts`` something, with the lines that follow it."""
-    carried = lines.drop(*_BLOCK, "_line", "_starts", "body").columns
+def read_records(files: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+    """A row for each non-empty record of ``files``, well-formed or not: its file's columns, ``offset`` and ``body``.
 
-    def gather(rows: DataFrame, within: list[str], order: str) -> DataFrame:
-        number = F.count_if("_starts").over(Window.partitionBy(*within).orderBy(order))
-        body = F.array_join(F.sort_array(F.collect_list(F.struct(order, "body")))["body"], delimiter)
-        others = [F.first(name).alias(name) for name in carried] + [F.max("_is_last").alias("_is_last")]
-        return rows.withColumn("_number", number).groupBy(*within, "_number").agg(body.alias("body"), *others)
-
-    is_last = F.lead("_line").over(Window.partitionBy(*_BLOCK).orderBy("_line")).isNull()
-    pieces = gather(lines.withColumn("_is_last", is_last), _BLOCK, "_line")
-    at_edge = F.expr("_number = 0 or _is_last")
-    placing = {"_starts": F.expr("_number > 0"), "_place": F.struct("_block", "_number")}
-    edges = pieces.where(at_edge).withColumns(placing)
-    kept = [SOURCE_FILE, *carried, "body"]
-    return pieces.where(~at_edge).select(*kept).union(gather(edges, [SOURCE_FILE], "_place").select(*kept))
+    ``files`` are distinct rows, or a stream of them, with a ``path``, a ``size`` and a :func:`record_syntax` as
+    ``syntax``. The size only guides the splitting. Compressed files aren't split, and are read as they unpack.
+    """
+    spark = files.sparkSession
+    ship_package(spark)
+    reader = _Reader(files.schema, max_record_bytes)
+    files = files.withColumns({"_url": as_readers_spell(spark, F.col("path")), "_file": F.xxhash64(*files.columns)})
+    if files.isStreaming:
+        n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return reader.in_blocks(files, _split_bytes(spark), n_tasks, may_split=True)
+
+    direct = is_direct(spark, F.col("_url")) & ~F.col("path").rlike(_PACKED_FOR_SPARK)
+    totals = files.agg(F.count("*"), F.count_if(~direct), F.sum("size"), F.max("size"))
+    n_files, n_indirect, n_bytes, largest = totals.fillna(0).first()
+    n_cores = spark.sparkContext.defaultParallelism
+    block_bytes = min(_split_bytes(spark), max(_LEAST_BLOCK_BYTES, n_bytes // n_cores))
+    # Opening a file costs about as much as reading a chunk of it.
+    n_tasks = max(n_bytes // block_bytes + 1, min(n_files, max(n_cores, n_files * _CHUNK_BYTES // _split_bytes(spark))))
+    records = reader.in_blocks(files.where(direct), block_bytes, n_tasks, may_split=largest > block_bytes)
+    return stacked(records, *reader.through_spark(files.where(~direct))) if n_indirect else records
+
+
+def is_one_record(body: Column, syntax: Column) -> Column:
+    """Whether a text, written to a file as a record, would be found again as just that, whatever follows it."""
+    ship_package(SparkSession.active())
+
+    def stands_alone(text: bytes, marks: dict) -> bool:
+        cutter, end = _cutter(marks, MAX_RECORD_BYTES), (marks["delimiter"] or "\n").encode()
+        return cutter.cut(Tape(iter([text, end, cutter.closers])), 0)[:2] == (0, len(text))
+
+    def judge(texts: pa.Array, syntaxes: pa.Array) -> pa.Array:
+        return pa.array(map(stands_alone, texts.to_pylist(), syntaxes.to_pylist()), pa.bool_())
+
+    return F.arrow_udf(lambda *arrays: judge(*arrays), "boolean")(body.cast("binary"), syntax)
+
+
+class _Reader:
+    def __init__(self, file_schema: StructType, patience: int):
+        self._columns, self._patience = file_schema.names, patience
+        self._schema = StructType([*file_schema, *StructType.fromDDL("offset bigint, body string")])
+
+    def in_blocks(self, files: DataFrame, block_bytes: int, n_tasks: int, may_split: bool) -> DataFrame:
+        last_byte = F.when(F.col("path").rlike(_PACKED), 0).otherwise(F.greatest(F.col("size") - 1, F.lit(0)))
+        blocks = files.withColumn("_start", F.explode(F.sequence(F.lit(0), last_byte.cast("long"), F.lit(block_bytes))))
+        end = F.col("_start") + block_bytes
+        blocks = blocks.withColumn("_end", F.when(end <= last_byte, end).otherwise(NO_LIMIT)).repartition(n_tasks)
+        if may_split:
+            survey = F.udf(lambda *block: self._survey(*block), "array<long>", useArrow=False)
+            reports = blocks.withColumn("_passed", survey("_url", "syntax", "_start", "_end"))
+            settled = reports.groupBy("_url", "_file").applyInArrow(lambda file: self._settle(file), blocks.schema)
+            blocks = settled.where("_start < _end").repartition(n_tasks)
+        return blocks.mapInArrow(self._read, self._schema)
+
+    def through_spark(self, files: DataFrame) -> Iterator[DataFrame]:
+        """For files that only Spark's reader can open: the lines of each are shuffled to a task that runs over them."""
+        joint = F.when(F.col("syntax.file_format") == "XML", "<").otherwise(F.coalesce("syntax.delimiter", F.lit("\n")))
+        files, globs = files.withColumn("_joint", joint), defaultdict(list)
+        for joint, url in files.select("_joint", "_url").distinct().toLocalIterator():
+            globs[joint].append(literal_glob(url))
+        for joint, paths in globs.items():
+            texts = files.sparkSession.read.text(paths, lineSep=joint)
+            order = F.struct(texts.metadataColumn("_metadata")["file_block_start"], F.monotonically_increasing_id())
+            lines = texts.select(path_read_from(texts), order, F.col("value").cast("binary"))
+            described = skew_join(lines.toDF("_url", "_at", "_line"), files.where(F.col("_joint") == joint), ["_url"])
+            in_order = described.repartition("_file").sortWithinPartitions("_file", "_url", "_at")
+            yield in_order.mapInArrow(partial(self._read_lines, joint.encode()), self._schema)
+
+    def _survey(self, url: str, syntax: dict, start: int, end: int) -> list[int]:
+        """The first, second, fourth, eighth boundary of a block and so on, and last where the next block begins."""
+        if end == NO_LIMIT:
+            return [start, end]
+        passed, boundaries = [], self._boundaries(url, syntax, max(0, start - _RUN_UP_BYTES))
+        for count, boundary in enumerate((at for at in boundaries if at >= start), start=1):
+            if boundary >= end:
+                return [*passed, boundary]
+            if count.bit_count() == 1:
+                passed.append(boundary)
+
+    def _settle(self, reports: pa.Table) -> pa.Table:
+        reports, starts, position = reports.sort_by("_start"), [], 0
+        for block in reports.select(["_url", "syntax", "_end", "_passed"]).to_pylist():
+            starts.append(position)
+            url, syntax, end, passed = block.values()
+            if position < end < NO_LIMIT:
+                position = next(at for at in self._boundaries(url, syntax, position) if at >= end or at in passed)
+                position = position if position >= end else passed[-1]
+        settled = reports.set_column(reports.schema.get_field_index("_start"), "_start", pa.array(starts, pa.int64()))
+        return settled.drop_columns("_passed")
+
+    def _read(self, batches: Batches) -> Batches:
+        for batch in batches:
+            for index, block in enumerate(batch.select(["_url", "syntax", "_start", "_end"]).to_pylist()):
+                url, syntax, start, end = block.values()
+                yield from self._rows(batch.slice(index, 1), self._cuts(_chunks(url, start), syntax, start, end))
+
+    def _read_lines(self, joint: bytes, batches: Batches) -> Batches:
+        def each_line() -> Iterator[tuple]:
+            for batch in batches:
+                columns = (batch[name].to_pylist() for name in ("_file", "_url", "_line"))
+                yield from ((*values, batch, index) for index, values in enumerate(zip(*columns)))
+
+        for _, lines in groupby(each_line(), lambda line: line[:2]):
+            *_, first, batch, index = next(lines)
+            chunks = chain([first], (joint + line[2] for line in lines))
+            yield from self._rows(batch.slice(index, 1), self._cuts(chunks, batch["syntax"][index].as_py(), 0))
+
+    def _boundaries(self, url: str, syntax: dict, position: int) -> Iterator[int]:
+        following = (boundary for *_, boundary in self._cuts(_chunks(url, position), syntax, position))
+        return chain([position], following, [NO_LIMIT])
+
+    def _cuts(self, chunks: Iterator[bytes], syntax: dict, position: int, end: int = NO_LIMIT) -> Iterator[tuple]:
+        """The offset and bytes of each record from a boundary on, with the boundary after it."""
+        tape, cutter = Tape(chunks, position), _cutter(syntax, self._patience)
+        while position < end and tape.reach(position + 1) > position:
+            has_mark = position == 0 and tape.has(codecs.BOM_UTF8, 0)
+            start, stop, position = cutter.cut(tape, len(codecs.BOM_UTF8) if has_mark else position)
+            yield start, tape.take(start, stop, position), position
+
+    def _rows(self, file: pa.RecordBatch, cuts: Iterable[tuple]) -> Batches:
+        filled = ((offset, body) for offset, body, _ in cuts if body)
+        for _, some in groupby(enumerate(filled), lambda item: (item[0] // _BATCH_RECORDS, item[1][0] // _CHUNK_BYTES)):
+            offsets, bodies = zip(*((offset, body.decode(errors="replace")) for _, (offset, body) in some))
+            rows = file.select(self._columns).take(pa.repeat(0, len(bodies)))
+            yield rows.append_column("offset", pa.array(offsets)).append_column("body", pa.array(bodies))
+
+
+def _cutter(syntax: dict, patience: int) -> Lines | Elements:
+    names = "delimiter", "separator", "escape", "quote", "row_tag"
+    delimiter, separator, escape, quote, row_tag = (syntax[name].encode() if syntax[name] else None for name in names)
+    if syntax["file_format"] == "XML" and delimiter in (None, b"\n", b"\r\n"):
+        return Elements(row_tag, patience)
+    if quote:
+        return QuotedRecords((delimiter,) if delimiter else (b"\r\n", b"\n"), separator, escape, quote, patience)
+    return Lines((delimiter,) if delimiter else (b"\r\n", b"\n", b"\r"), escape)
+
+
+def _chunks(url: str, position: int) -> Iterator[bytes]:
+    filesystem, path = arrow_location(url)
+    with (filesystem.open_input_stream if re.search(_PACKED, path) else filesystem.open_input_file)(path) as file:
+        if position:
+            file.seek(min(position, file.size()))
+        yield from iter(partial(file.read, _CHUNK_BYTES), b"")
+
+
+def _split_bytes(spark: SparkSession) -> int:
+    """The most that the session lets a task read of a file."""
+    setting = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    number, unit = re.fullmatch(r"(\d+)([kmgt]?)b?", setting.strip().lower()).groups()
+    return int(number) << 10 * ("", "k", "m", "g", "t").index(unit)

@@ -1,7 +1,7 @@
 """Reading the files of many tables in one scan, each under its own definition, as the texts of their records.
 
 This shows what tables hold before anyone has declared, or trusts, their columns. ``tables`` are catalog tables, and
-``files`` has the ``table_id`` and ``path`` of every file to read.
+``files`` has the ``table_id``, ``path`` and ``size`` of every file to read.
 """
 
 from __future__ import annotations
@@ -10,34 +10,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.functions import delimited, xml_records
-from lakemirror.functions.definitions import DEFAULT_FIELD_DELIMITER, file_format, own_definition, text_option
-from lakemirror.operators.keyed import skew_join, stacked
+from lakemirror.functions.definitions import DEFAULT_FIELD_DELIMITER, own_definition, text_option
+from lakemirror.operators.keyed import skew_join
 from lakemirror.operators.records import with_parsed
-from lakemirror.sources import framing
-from lakemirror.sources.definition import ROW_TAG_PROPERTY
-from lakemirror.sources.external import as_readers_spell, source_path
-from lakemirror.storage.filesystem import literal_glob
+from lakemirror.sources.framing import read_records, record_syntax
 from lakemirror.storage.scratch import materialize
 
 
+def text_tables(tables: DataFrame) -> DataFrame:
+    """The JSON and XML tables, and the delimited ones whose marks are distinct characters, each with its ``syntax``."""
+    definition, kind = own_definition(), F.col("syntax.file_format")
+    separator = F.coalesce(text_option(definition, "field_delimiter"), F.lit(DEFAULT_FIELD_DELIMITER))
+    escape, quote = text_option(definition, "escape_char"), text_option(definition, "quote_char")
+    is_readable = kind.isin("JSON", "XML") | ((kind == "CSV") & delimited.is_usable_dialect(separator, escape, quote))
+    return tables.withColumn("syntax", record_syntax(definition)).where(is_readable)
+
+
+def quoted_dialect(syntax: Column) -> Column:
+    """The dialect of a table with a quote character."""
+    return delimited.dialect(syntax["separator"], syntax["escape"], syntax["quote"], escape_in_quotes_only=True)
+
+
 def xml_tables(tables: DataFrame) -> DataFrame:
-    """The table_id, ``row_tag`` and column ``names`` of the XML tables."""
-    row_tag, names = F.col("props")[ROW_TAG_PROPERTY].alias("row_tag"), F.col("cols.name").alias("names")
-    return tables.where(file_format(own_definition()) == "XML").select("table_id", row_tag, names)
+    """The table_id, ``syntax`` and column ``names`` of the XML tables."""
+    return text_tables(tables).where("syntax.file_format = 'XML'").selectExpr("table_id", "syntax", "cols.name names")
 
 
 def columnless_csv_tables(tables: DataFrame) -> DataFrame:
-    """The table_id, ``dialect`` and record ``delimiter`` of the readable quoted tables without columns."""
-    definition = own_definition()
-    marks = {
-        "separator": F.coalesce(text_option(definition, "field_delimiter"), F.lit(DEFAULT_FIELD_DELIMITER)),
-        "escape": text_option(definition, "escape_char"),
-        "quote": text_option(definition, "quote_char"),
-    }
-    readable = (file_format(definition) == "CSV") & marks["quote"].isNotNull() & delimited.is_usable_dialect(**marks)
-    delimiter = text_option(definition, "record_delimiter", skip_empty=True).alias("delimiter")
-    dialect = delimited.dialect(**marks, escape_in_quotes_only=True).alias("dialect")
-    return tables.where(readable & (F.size("cols") == 0)).select("table_id", dialect, delimiter)
+    """The table_id and ``syntax`` of the readable quoted tables without columns."""
+    return text_tables(tables).where("syntax.quote is not null and size(cols) = 0").select("table_id", "syntax")
 
 
 def scan_xml_texts(tables: DataFrame, files: DataFrame) -> DataFrame:
@@ -45,9 +46,8 @@ def scan_xml_texts(tables: DataFrame, files: DataFrame) -> DataFrame:
 
     These are the declared columns in order or, if there are none, all child elements by name.
     """
-    lines = _lines(materialize(files.join(xml_tables(tables), "table_id")), "\n")
-    records = framing.xml_elements(lines, F.col("row_tag"))
-    parsed = with_parsed(records, "parsed", xml_records.parse_record(F.col("body"), F.col("row_tag")))
+    records = _records(files, xml_tables(tables))
+    parsed = with_parsed(records, "parsed", xml_records.parse_record(F.col("body"), F.col("syntax.row_tag")))
     children = F.col("children")
     names = F.when(F.size("names") > 0, F.col("names")).otherwise(F.sort_array(F.map_keys(children)))
     entries = F.transform(names, lambda name: F.concat(name, F.lit("="), xml_records.child_text(children, name)))
@@ -58,30 +58,18 @@ def scan_xml_texts(tables: DataFrame, files: DataFrame) -> DataFrame:
 
 def scan_csv_texts(tables: DataFrame, files: DataFrame) -> DataFrame:
     """Per well-formed record of the :func:`columnless_csv_tables`: ``record_text``, its ``n_fields`` as c1=text, ..."""
-    described, dialect = materialize(files.join(columnless_csv_tables(tables), "table_id")), F.col("dialect")
-
-    def records(delimiter: str | None) -> DataFrame:
-        lines = _lines(described.where(F.col("delimiter").eqNullSafe(delimiter)), delimiter or "\n")
-        framed = framing.quoted_records(lines, dialect, delimiter or "\n")
-        return framed if delimiter else framed.withColumn("body", delimited.without_carriage_return(F.col("body")))
+    described = columnless_csv_tables(tables).withColumn("dialect", quoted_dialect(F.col("syntax")))
+    dialect = F.col("dialect")
 
     def entry(raw: Column, index: Column) -> Column:
         return F.concat_ws("", F.lit("c"), (index + 1).cast("string"), F.lit("="), delimited.field_text(raw, dialect))
 
-    # A scan takes one record delimiter, of which a catalog has a handful.
-    delimiters = [row.delimiter for row in described.select("delimiter").distinct().collect()] or [None]
-    filled = stacked(*map(records, delimiters)).where("body != ''")
-    return with_parsed(filled, "fields", delimited.raw_fields(F.col("body"), dialect)).select(
+    return with_parsed(_records(files, described), "fields", delimited.raw_fields(F.col("body"), dialect)).select(
         "table_id",
         F.size("fields").alias("n_fields"),
         F.array_join(F.transform("fields", entry), ";").alias("record_text"),
     )
 
 
-def _lines(files: DataFrame, delimiter: str) -> DataFrame:
-    """The placed lines of ``files``, each with the other columns of its file."""
-    spark = files.sparkSession
-    globs = [literal_glob(row.path) for row in files.select("path").distinct().toLocalIterator()]
-    lines = framing.placed_lines(spark.read.schema("body string").load(globs, "text", lineSep=delimiter))
-    owners = files.withColumn("path", as_readers_spell(spark, F.col("path")))
-    return skew_join(lines.withColumn("path", source_path()), owners, ["path"]).drop("path")
+def _records(files: DataFrame, tables: DataFrame) -> DataFrame:
+    return read_records(materialize(skew_join(files, tables, ["table_id"])))

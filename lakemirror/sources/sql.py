@@ -1,116 +1,127 @@
 """SQL over a mirror's tables by name.
 
-Partitions lie at arbitrary paths, so Spark can't prune them from a folder's layout. A statement is therefore first
-planned against each table's manifest in place of its data. The conditions on partition columns that the optimizer
-pushes down to a manifest select the files, and the statement then runs on those files alone.
+Spark parses the statement and says where it names a table that the session lacks. That name is looked up in the mirror
+and replaced by a view of the table, so a mirror may have any number of tables, and only those in use are opened.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+import uuid
 from contextlib import ExitStack
-from functools import reduce
 
-from py4j.java_gateway import JavaObject
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException, ParseException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakemirror.mirror import Mirror
 from lakemirror.sources.definition import ReadOptions, TableDefinition
 from lakemirror.sources.external import read_files, visible_files
-from lakemirror.storage.filesystem import literal_glob
-from lakemirror.storage.scratch import new_folder
+from lakemirror.sources.pushdown import StandIn
 
-_VIEW_OPTION = "lakemirror.view"
+_NAME_PART = re.compile(r"`(?:[^`]|``)*`|[^\s.`]+")
 
 
-def query_mirror(mirror: Mirror, statement: str, options: ReadOptions | None = None) -> DataFrame:
-    """Run a Spark SQL query in which each mirrored table is named like `` `db.tbl` ``, in one pair of backticks.
+def query_mirror(
+    mirror: Mirror, statement: str, options: ReadOptions | None = None, database: str | None = None
+) -> DataFrame:
+    """Run a Spark SQL query in which a mirrored table is named ``db.tbl``, or just ``tbl`` if it is in ``database``.
 
-    No data is copied, and no file is listed or opened whose partition the query's filters exclude. Views and tables
-    that the session has already can be used beside the mirrored ones.
+    Names are matched as by :func:`find_table`. Views and tables that the session has already can be used beside the
+    mirrored ones, and win over them.
+
+    No file is listed or opened whose partition is excluded by comparing a partition column with constants, also
+    through a join. Other conditions on those columns spare files only where few partitions remain;
+    :func:`~.external.read_table` selects partitions by any condition.
     """
     spark = mirror.version.store.spark
     options = options or ReadOptions(column_casing=mirror.settings.column_casing)
     statement = statement.strip().removesuffix(";")
-    tables: dict[str, tuple[TableDefinition, DataFrame]] = {}
-    with ExitStack() as views:
-        while view := _missing_view(spark, statement):
-            name = F.format_string("`%s`", F.replace(F.concat_ws(".", "db", "tbl"), F.lit("`"), F.lit("``")))
-            found = mirror.tables.where(name == view).take(2)
-            if len(found) != 1:
-                raise LookupError(f"the mirror has {'several tables' if found else 'no table'} {view}")
-            definition = TableDefinition.from_row(found[0])
-            files = visible_files(mirror, found[0].db, found[0].tbl, definition)
-            manifest = _stand_in(files, definition, options, view)
-            manifest.drop(*set(manifest.columns) - set(definition.all_names)).createTempView(view)
-            views.callback(spark.sql, f"drop view {view}")
-            tables[view] = definition, manifest
-
-        plan = _as_query(spark, statement)._jdf.queryExecution().optimizedPlan()
-        selections = list(_selected_files(spark, plan, tables))
-        for view, (definition, manifest) in tables.items():
-            files = reduce(DataFrame.union, (rows for name, rows in selections if name == view), manifest.limit(0))
-            rows = read_files(files.drop(*definition.column_names).distinct(), definition, options)
-            rows.createOrReplaceTempView(view)
+    views: dict[tuple[str, str], _View] = {}
+    with ExitStack() as cleanup:
+        while missing := _missing_table(spark, statement):
+            table = find_table(mirror, statement[missing], database)
+            if table[:2] not in views:
+                views[table[:2]] = view = _View(mirror, table, options)
+                cleanup.callback(spark.catalog.dropTempView, view.name)
+            statement = _renamed(spark, statement, missing, views[table[:2]].name)
+
+        if partitioned := [view for view in views.values() if view.stand_in]:
+            (plan,) = spark.sql(f"explain {_enclosed(statement)}").first()
+            # Planning that failed half way would have left some scans without a note.
+            if not plan.startswith("== Physical Plan =="):
+                raise ValueError(plan)
+            for view in partitioned:
+                view.read_selected()
         return spark.sql(statement)
 
 
-def _as_query(spark: SparkSession, statement: str) -> DataFrame:
-    """In parentheses a command doesn't parse, so none can run against a stand-in."""
-    return spark.sql(f"(\n{statement}\n)")
+def find_table(mirror: Mirror, name: str, database: str | None = None) -> Row:
+    """The one mirrored table that a name in SQL stands for; anything else is a ``LookupError``.
 
+    An unquoted part matches in any letter case, and one in backticks only as it is spelled. `` `db.tbl` `` may also
+    be quoted as a whole.
+    """
 
-def _missing_view(spark: SparkSession, statement: str) -> str | None:
-    try:
-        _as_query(spark, statement)
-    except AnalysisException as error:
-        if error.getCondition() != "TABLE_OR_VIEW_NOT_FOUND":
-            raise
-        return error.getMessageParameters()["relationName"]
-    return None
+    def fits(text: Column, part: str) -> Column:
+        return text == part[1:-1].replace("``", "`") if part.startswith("`") else F.lower(text) == F.lower(F.lit(part))
 
+    *qualifiers, last = _NAME_PART.findall(name)
+    db, tbl = F.col("db"), F.col("tbl")
+    wanted = F.lit(False) if qualifiers else fits(F.concat_ws(".", db, tbl), last)
+    if len(qualifiers) == 1 or (database and not qualifiers):
+        wanted |= fits(db, qualifiers[0] if qualifiers else database) & fits(tbl, last)
+    found = mirror.tables.where(wanted).take(2)
+    if len(found) != 1:
+        raise LookupError(f"the mirror has {'several tables' if found else 'no table'} {name}")
+    return found[0]
 
-def _stand_in(files: DataFrame, definition: TableDefinition, options: ReadOptions, view: str) -> DataFrame:
-    """A table's visible files as a stored table that also has its data columns, all null."""
-    spark, path = files.sparkSession, new_folder(files.sparkSession, "manifest")
-    files.write.parquet(path)
-    types = [options.data_type(col) for col in definition.cols] or [T.VariantType()]
-    schema = T.StructType([*map(T.StructField, definition.column_names, types), *files.schema])
-    return spark.read.schema(schema).option(_VIEW_OPTION, view).parquet(literal_glob(path))
 
+class _View:
+    """A temporary view of a mirrored table. One with partitions starts as a :class:`~.pushdown.StandIn`."""
 
-def _selected_files(spark: SparkSession, plan: JavaObject, tables: dict) -> Iterator[tuple[str, DataFrame]]:
-    """For each use of a stand-in in an optimized plan: its view, and its rows that pass the filters on its keys."""
-    expressions = spark._jvm.org.apache.spark.sql.catalyst.expressions.SubqueryExpression
-    leaf = plan.child() if plan.nodeName() == "Filter" else plan
-    if view := _view_read_by(leaf):
-        keys = {key.name.lower() for key in tables[view][0].partition_keys}
-        for condition in [] if leaf is plan else _conjuncts(plan.condition()):
-            names = {column.name().lower() for column in _each(condition.references())}
-            # A subquery would be answered from stand-ins.
-            if names and names <= keys and condition.deterministic() and not expressions.hasSubquery(condition):
-                leaf = plan.copy(condition, leaf)
-        yield view, DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, leaf), spark)
-    for below in (*_each(plan.subqueries()), *(() if view else _each(plan.children()))):
-        yield from _selected_files(spark, below, tables)
+    def __init__(self, mirror: Mirror, table: Row, options: ReadOptions):
+        self.name, self.stand_in = f"mirrored_{uuid.uuid4().hex}", None
+        self._definition, self._options = TableDefinition.from_row(table), options
+        self._files = visible_files(mirror, table.db, table.tbl, self._definition)
+        self._keys = [key.name for key in self._definition.partition_keys]
+        if self._keys:
+            types = [options.data_type(col) for col in self._definition.cols] or [T.VariantType()]
+            types += [self._files.schema[key].dataType for key in self._keys]
+            schema = T.StructType(list(map(T.StructField, self._definition.all_names, types)))
+            self.stand_in = StandIn(self._files.sparkSession, schema)
+        rows = self.stand_in.rows if self.stand_in else read_files(self._files, self._definition, options)
+        rows.createTempView(self.name)
 
+    def read_selected(self) -> None:
+        files = self._files.where(self.stand_in.condition(self._keys))
+        read_files(files, self._definition, self._options).createOrReplaceTempView(self.name)
 
-def _view_read_by(plan: JavaObject) -> str | None:
-    if plan.nodeName() != "LogicalRelation" or plan.relation().getClass().getSimpleName() != "HadoopFsRelation":
-        return None
-    return next(_each(plan.relation().options().get(_VIEW_OPTION)), None)
 
+def _enclosed(statement: str) -> str:
+    """In parentheses a command doesn't parse, so none is run while its names are being looked up."""
+    return f"({statement}\n)"
 
-def _conjuncts(condition: JavaObject) -> list[JavaObject]:
-    if condition.nodeName() != "And":
-        return [condition]
-    return _conjuncts(condition.left()) + _conjuncts(condition.right())
+
+def _missing_table(spark: SparkSession, statement: str) -> slice | None:
+    """Where the statement names a table that the session doesn't have."""
+    try:
+        spark.sql(_enclosed(statement))
+    except AnalysisException as error:
+        if error.getCondition() != "TABLE_OR_VIEW_NOT_FOUND":
+            raise
+        place = error.getQueryContext()[0]
+        return slice(place.startIndex() - 1, place.stopIndex())
+    return None
 
 
-def _each(collection: JavaObject) -> Iterator:
-    items = collection.iterator()
-    while items.hasNext():
-        yield items.next()
+def _renamed(spark: SparkSession, statement: str, name: slice, view: str) -> str:
+    """Put a view in place of a table's name. Unless an alias follows, that name still qualifies the columns."""
+    before, after = statement[: name.start], statement[name.stop :]
+    aliased = f"{before} {view} as {_NAME_PART.findall(statement[name])[-1]}{after}"
+    try:
+        _missing_table(spark, aliased)
+    except ParseException:
+        return f"{before} {view} {after}"
+    return aliased

@@ -28,6 +28,13 @@ def test_sync_and_then_read(spark, export, tmp_path, capsys):
     main(["sql", mirror, "select upper(word) from `sales.t1` where id = 2"])
     assert "TWO" in capsys.readouterr().out
 
+    (tmp_path / "lake" / "t1" / "late").write_text("3,three\n")
+    main(["touch", mirror, "Sales.T1"])
+    main(["sql", mirror, "select upper(word) from t1 where id = 3", "--database", "sales"])
+    assert "THREE" in capsys.readouterr().out
+    main(["quarantine", mirror, str(tmp_path / "records"), "--save", str(tmp_path / "summary")])
+    assert_rows(spark.read.parquet(str(tmp_path / "summary")), [("sales", "t1", "accepted", None, 3)])
+
 
 def test_unused_lists_what_a_later_run_has_replaced(spark, export, tmp_path, capsys):
     mirror = str(tmp_path / "mirror")

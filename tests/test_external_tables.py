@@ -4,12 +4,13 @@ from datetime import date
 from urllib.parse import unquote
 
 import pytest
-from pyspark.errors import AnalysisException, ParseException
+from pyspark.errors import AnalysisException, ParseException, PySparkException
 
 from lakemirror import Mirror, Snapshot, Warehouse, list_storage, publish_tables, query_mirror, read_table, sync_catalog
 from lakemirror.operators import maintenance
 from lakemirror.settings import STANDARD
 from lakemirror.sources import external
+from lakemirror.sources.definition import ReadOptions
 from tests.support.rows import assert_rows, columns, event, frame, table
 
 WAREHOUSE = Warehouse(STANDARD)
@@ -151,6 +152,114 @@ def test_sql_takes_only_queries_on_known_tables(synced):
         query_mirror(synced.mirror(), "create table copied as select * from `sales.t1`")
 
 
+@pytest.fixture(scope="module")
+def daily(spark, tmp_path_factory):
+    """More partitions than get a scan each, under keys of several types. The last two share a location."""
+    lake = Lake(spark, tmp_path_factory.mktemp("daily"))
+    lake.table["partition_keys"] = columns(Day="date", at="timestamp", rate="decimal(4,1)", **{"a.b": "string"})
+    lake.write(**{f"p{n}/f": n for n in range(1, 21)})
+    partitions = [
+        {
+            **{"partition_id": n, "db": "sales", "tbl": "t1", "location": f"{lake.location}/p{min(n, 20)}"},
+            "vals": [f"2025-03-{n:02}", f"2025-03-{n:02} 02:30:00", f"{n}.5" if n > 1 else "none", f"v{n}"],
+        }
+        for n in range(1, 22)
+    ]
+    source = frame(spark, "catalog_tables", lake.table), frame(spark, "catalog_partitions", *partitions)
+    return sync_catalog(lake.mirror(), Snapshot(*source, lake.listing()), WAREHOUSE).publish()
+
+
+@pytest.mark.parametrize(
+    ("condition", "days"),
+    [
+        ("day between '2025-03-03' and '2025-03-14' and day != '2025-03-04'", [3, *range(5, 15)]),
+        ("at in (timestamp_ntz '2025-03-09 02:30:00', timestamp_ntz '2025-03-10 02:30:00') and rate < 10.5", [9]),
+        ("`a.b` like 'v1%' and rate is null and `a.b` <=> 'v1'", [1]),
+    ],
+)
+def test_comparisons_select_among_many_partitions(daily, condition, days):
+    rows = query_mirror(daily, f"select n from sales.t1 where {condition}")
+    assert_rows(rows, zip(days))
+    assert opened(rows) == sorted(f"p{day}/f" for day in days)
+
+
+def test_waves_hold_few_paths_and_go_on_where_they_were_stopped(daily, tmp_path):
+    waves, options = [], ReadOptions(files_per_scan=7)
+
+    def step(rows):
+        waves.append(opened(rows))
+        if len(waves) == 2:
+            raise InterruptedError
+        return rows.select("n", "day")
+
+    with pytest.raises(InterruptedError):
+        external.scan_in_waves(daily, "sales", "t1", step, options=options, out_dir=str(tmp_path))
+    for _ in range(2):
+        rows = external.scan_in_waves(daily, "sales", "t1", step, options=options, out_dir=str(tmp_path))
+        assert_rows(rows, [(min(n, 20), date(2025, 3, n)) for n in range(1, 22)])
+    assert max(map(len, waves)) == 7
+    assert waves.count(waves[0]) == 1
+
+
+def test_a_read_of_more_files_than_a_scan_may_hold_gives_the_same_rows(daily):
+    rows = read_table(daily, "sales", "t1", options=ReadOptions(files_per_scan=19))
+    assert not opened(rows)
+    assert rows.dtypes == read_table(daily, "sales", "t1").dtypes
+    assert_rows(rows, read_table(daily, "sales", "t1"))
+
+
+@pytest.fixture(scope="module")
+def named(spark, tmp_path_factory):
+    """Tables without keys whose names differ little. Each holds its number."""
+    lake, names = Lake(spark, tmp_path_factory.mktemp("named")), [("web", "Logs"), ("a", "t"), ("a", "T"), ("b c", "é")]
+    lake.write(**{f"{n}/f": n for n in range(len(names))})
+    tables = [
+        table(tbl, n, db, location=f"{lake.location}/{n}", cols=columns(n="int"), partition_keys=[])
+        for n, (db, tbl) in enumerate(names)
+    ]
+    source = Snapshot(frame(spark, "catalog_tables", *tables), frame(spark, "catalog_partitions"), lake.listing())
+    sync_catalog(lake.mirror(), source, WAREHOUSE).publish()
+    return lake
+
+
+@pytest.mark.parametrize(
+    ("statement", "expected"),
+    [
+        ("select '🙂 from web.logs', LOGS.n from WEB . logs -- web.other", ("🙂 from web.logs", 0)),
+        ("select x.n, y.n from logs x, web.Logs as y", (0, 0)),
+        ("with logs as (select n + 7 n from web.logs) select n from logs", (7,)),
+        ("select (select n from a.`t`), (select n from A.`T`), `é`.n from `b c`.`é`", (1, 2, 3)),
+    ],
+)
+def test_tables_answer_to_plain_names_in_any_case(named, statement, expected):
+    assert_rows(query_mirror(named.mirror(), statement, database="Web"), [expected])
+
+
+@pytest.mark.parametrize(("name", "complaint"), [("a.t", "several"), ("logs", "no table"), ("`WEB`.logs", "no table")])
+def test_a_name_must_fit_exactly_one_table(named, name, complaint):
+    with pytest.raises(LookupError, match=complaint):
+        query_mirror(named.mirror(), f"select * from {name}")
+
+
+def test_touching_a_table_shows_its_late_files_and_no_others(named):
+    named.write(**{"0/late": 8, "3/late": 9})
+    once = maintenance.touch_table(named.mirror(), "web", "Logs", named.listing())
+    assert_rows(query_mirror(once, "select * from web.logs union all select * from `b c`.`é`"), [(0,), (8,), (3,)])
+    assert_rows(maintenance.touch_table(once, "web", "Logs", named.listing()).files, once.files)
+
+
+def test_framed_files_are_read_from_the_manifest_without_a_list_of_paths(spark, tmp_path, monkeypatch):
+    lake = Lake(spark, tmp_path)
+    lake.table |= {"serde_params": {"quoteChar": '"'}, "cols": columns(path="string", offset="int")}
+    lake.write(**{"a/f": '"x\ny",1', f"{ODD_DIRECTORY}/f": "z,2", "c/f": "gone,3"})
+    lake.sync(("a", FIRST), (ODD_DIRECTORY, SECOND), ("c", "1999-01-01"))
+    (tmp_path / "table" / "c" / "f").unlink()
+    monkeypatch.setattr(type(spark.range(0)), "toLocalIterator", None)
+    assert_rows(lake.read("year(day) = 2025"), [("x\ny", 1, FIRST), ("z", 2, SECOND)])
+    with pytest.raises(PySparkException, match="table/c/f"):
+        lake.read().collect()
+
+
 def test_a_touch_publishes_late_files_without_doubling_nested_ones(spark, tmp_path):
     lake = Lake(spark, tmp_path)
     lake.write(**{"a/f": 1, "a/b/f": 2})

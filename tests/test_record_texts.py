@@ -9,11 +9,11 @@ from tests.support.rows import assert_rows, columns, frame, table
 @pytest.fixture
 def scan(spark, tmp_path):
     def scan_tables(reader, *tables):
-        files = [(table_id, str(tmp_path / f"file {table_id}%")) for table_id in range(len(tables))]
+        files = [(n, str(tmp_path / f"file {n}%"), len(text)) for n, (_, text) in enumerate(tables)]
         for table_id, (_, text) in enumerate(tables):
             (tmp_path / f"file {table_id}%").write_bytes(text.encode())
         catalog = [table(f"t{table_id}", table_id, **changes) for table_id, (changes, _) in enumerate(tables)]
-        listing = spark.createDataFrame(files, "table_id long, path string")
+        listing = spark.createDataFrame(files, "table_id long, path string, size long")
         return reader(frame(spark, "catalog_tables", *catalog), listing)
 
     return scan_tables
@@ -28,7 +28,7 @@ def test_xml_tables_with_and_without_a_row_tag_and_columns(scan):
         (xml, text),
         ({"serde": "JsonSerDe"}, text),
     )
-    assert_rows(found, [(0, 2, "b=2;a=<&>"), (1, 2, "a=<&>;b=2"), (1, 1, "a=3"), (1, 0, "")])
+    assert_rows(found, [(0, 2, "b=2;a=<&>"), (1, 2, "a=<&>;b=2"), (1, 1, "a=3"), *[(1, 0, "")] * 3])
 
 
 def test_quoted_tables_without_columns_each_in_its_own_dialect(scan):
