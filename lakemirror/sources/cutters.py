@@ -81,9 +81,6 @@ def _any_run(*patterns: bytes) -> re.Pattern:
 class Lines:
     """Records that end at one of the delimiters ``ends``, unless an ``escape`` makes that literal."""
 
-    # What would close anything that a record has left open.
-    closers = b""
-
     def __init__(self, ends: tuple[bytes, ...], escape: bytes | None = None):
         self._ends = ends
         self._end = re.compile(b"%s|" % b"|".join(map(re.escape, ends)))
@@ -100,7 +97,6 @@ class QuotedRecords(Lines):
     def __init__(self, ends: tuple[bytes, ...], separator: bytes, escape: bytes | None, quote: bytes, patience: int):
         super().__init__(ends)
         self._separator, self._quote, self._patience = separator, quote, patience
-        self.closers = separator + quote
         marks = {b"s": re.escape(separator), b"e": re.escape(escape) if escape else b"(?!)", b"q": re.escape(quote)}
         self._quoted = _any_run(_other_than(quote, escape), b"%(e)s(?:%(e)s|%(q)s)|(?!%(q)s)%(e)s" % marks)
         self._unquoted = _any_run(_other_than(separator, *ends))
@@ -169,8 +165,6 @@ class Elements:
     stands between records, but for white space, comments and declarations, is cut out too, so that it can be refused.
     """
 
-    closers = b"]]>-->?>"
-
     def __init__(self, row_tag: bytes | None, patience: int):
         self._row_tag, self._patience = row_tag, patience
         # How far each search that failed has come, so that a file with many damaged records isn't read again for each.
@@ -251,3 +245,14 @@ class Elements:
             return found[0] + len(found[1])
         self._unclosed_sections[opener] = range(position, limit - _MARGIN)
         return None
+
+
+def cutter_for(syntax: dict, patience: int) -> Lines | Elements:
+    """A cutter for one file with this :func:`~.framing.record_syntax`."""
+    names = "delimiter", "separator", "escape", "quote", "row_tag"
+    delimiter, separator, escape, quote, row_tag = (syntax[name].encode() if syntax[name] else None for name in names)
+    if syntax["file_format"] == "XML" and delimiter in (None, b"\n", b"\r\n"):
+        return Elements(row_tag, patience)
+    if quote:
+        return QuotedRecords((delimiter,) if delimiter else (b"\r\n", b"\n"), separator, escape, quote, patience)
+    return Lines((delimiter,) if delimiter else (b"\r\n", b"\n", b"\r"), escape)

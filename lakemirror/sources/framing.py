@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from lakemirror.functions.definitions import DEFAULT_FIELD_DELIMITER, file_format, text_option
 from lakemirror.operators.keyed import skew_join, stacked
 from lakemirror.session import ship_package
-from lakemirror.sources.cutters import NO_LIMIT, Elements, Lines, QuotedRecords, Tape
+from lakemirror.sources.cutters import NO_LIMIT, Tape, cutter_for
 from lakemirror.sources.definition import MAX_RECORD_BYTES, ROW_TAG_PROPERTY
 from lakemirror.storage.filesystem import arrow_location, as_readers_spell, is_direct, literal_glob, path_read_from
 
@@ -83,20 +83,6 @@ def read_records(files: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) ->
     return stacked(records, *reader.through_spark(files.where(~direct))) if n_indirect else records
 
 
-def is_one_record(body: Column, syntax: Column) -> Column:
-    """Whether a text, written to a file as a record, would be found again as just that, whatever follows it."""
-    ship_package(SparkSession.active())
-
-    def stands_alone(text: bytes, marks: dict) -> bool:
-        cutter, end = _cutter(marks, MAX_RECORD_BYTES), (marks["delimiter"] or "\n").encode()
-        return cutter.cut(Tape(iter([text, end, cutter.closers])), 0)[:2] == (0, len(text))
-
-    def judge(texts: pa.Array, syntaxes: pa.Array) -> pa.Array:
-        return pa.array(map(stands_alone, texts.to_pylist(), syntaxes.to_pylist()), pa.bool_())
-
-    return F.arrow_udf(lambda *arrays: judge(*arrays), "boolean")(body.cast("binary"), syntax)
-
-
 class _Reader:
     def __init__(self, file_schema: StructType, patience: int):
         self._columns, self._patience = file_schema.names, patience
@@ -173,7 +159,7 @@ class _Reader:
 
     def _cuts(self, chunks: Iterator[bytes], syntax: dict, position: int, end: int = NO_LIMIT) -> Iterator[tuple]:
         """The offset and bytes of each record from a boundary on, with the boundary after it."""
-        tape, cutter = Tape(chunks, position), _cutter(syntax, self._patience)
+        tape, cutter = Tape(chunks, position), cutter_for(syntax, self._patience)
         while position < end and tape.reach(position + 1) > position:
             has_mark = position == 0 and tape.has(codecs.BOM_UTF8, 0)
             start, stop, position = cutter.cut(tape, len(codecs.BOM_UTF8) if has_mark else position)
@@ -187,16 +173,6 @@ class _Reader:
             yield rows.append_column("offset", pa.array(offsets)).append_column("body", pa.array(bodies))
 
 
-def _cutter(syntax: dict, patience: int) -> Lines | Elements:
-    names = "delimiter", "separator", "escape", "quote", "row_tag"
-    delimiter, separator, escape, quote, row_tag = (syntax[name].encode() if syntax[name] else None for name in names)
-    if syntax["file_format"] == "XML" and delimiter in (None, b"\n", b"\r\n"):
-        return Elements(row_tag, patience)
-    if quote:
-        return QuotedRecords((delimiter,) if delimiter else (b"\r\n", b"\n"), separator, escape, quote, patience)
-    return Lines((delimiter,) if delimiter else (b"\r\n", b"\n", b"\r"), escape)
-
-
 def _chunks(url: str, position: int) -> Iterator[bytes]:
     filesystem, path = arrow_location(url)
     with (filesystem.open_input_stream if re.search(_PACKED, path) else filesystem.open_input_file)(path) as file:

@@ -231,6 +231,7 @@ def write_odd_lake(folder, seed):
     stock_fields = {"qty": 3, "sku": 1, "unit_cost": 3}
     stock_columns = [{"name": name, "type": "string", "src_pos": i} for name, i in stock_fields.items()]
     mirror_tables.append(named(("depot", "stock_counts"), location="stock", cols=stock_columns, partition_keys=[]))
+    mirror_files["stock"] = named(("depot", "stock_counts"), path="stock", size=1, modified=START)
     unnamed = {"location": "s3://b/records", "cols": [], "partition_keys": []}
     tables.append(named(("logistics", "parcels"), table_id=900, serde="XmlSerDe", **unnamed))
     quoted = {"quoteChar": '"', "escapeChar": "\\", "line.delim": "\r\n"}
