@@ -3,6 +3,7 @@
 The Levenshtein automata of all terms are laid over the lexicon's trie, so that terms share their states as they share
 prefixes. A state of that intersection is a set of (trie node, edits so far). States are made as words come to need
 them, and from then on a character costs one table lookup, however large the lexicon is (Schulz and Mihov, 2002).
+Swapping two neighbours is one edit. Half way through a swap, a state has the complement of the node it leads to.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ _State = tuple[tuple[int, int], ...]
 
 
 def allowed_edits(term: str) -> int:
-    """How many characters may be inserted, dropped or replaced. Short terms have too many innocent neighbours."""
+    """How many characters may be inserted, dropped, replaced or swapped. Short terms have too many neighbours."""
     return 0 if len(term) < 4 else 1 if len(term) < 10 else MAX_EDITS
 
 
@@ -43,6 +44,7 @@ class LexiconAutomaton:
         self._n_symbols = len(alphabet) + 1
         self._children: list[dict[int, int]] = [{}]
         self._budgets = [0]  # The most edits that any term at or below a node allows.
+        self._last_two = [(0, 0)]  # The last two symbols on the way to each node.
         self._endings: dict[int, tuple[int, int]] = {}
         for number, term in enumerate(terms):
             self._insert(number, term)
@@ -55,6 +57,7 @@ class LexiconAutomaton:
             if path[-1] == len(self._children):
                 self._children.append({})
                 self._budgets.append(0)
+                self._last_two.append((self._last_two[path[-2]][1], symbol))
         for node in path:
             self._budgets[node] = max(self._budgets[node], allowed_edits(term))
         self._endings.setdefault(path[-1], (number, allowed_edits(term)))
@@ -72,9 +75,10 @@ class LexiconAutomaton:
         least, pending = {}, list(reached)
         while pending:
             node, edits = pending.pop()
-            if edits < least.get(node, self._budgets[node] + 1):
+            if edits < least.get(node, self._budgets[max(node, ~node)] + 1):
                 least[node] = edits
-                pending += ((child, edits + 1) for child in self._children[node].values())
+                if node >= 0:
+                    pending += ((child, edits + 1) for child in self._children[node].values())
         state = tuple(sorted(least.items()))
         number = self._numbers.setdefault(state, len(self._states))
         if number == len(self._states):
@@ -90,8 +94,14 @@ class LexiconAutomaton:
     def _follow(self, number: int, symbol: int) -> None:
         reached = []
         for node, edits in self._states[number]:
+            if node < 0:
+                reached += [(~node, edits)] * (self._last_two[~node][0] == symbol)
+                continue
             reached.append((node, edits + 1))
-            reached += ((child, edits + (label != symbol)) for label, child in self._children[node].items())
+            for label, child in self._children[node].items():
+                reached.append((child, edits + (label != symbol)))
+                if symbol in self._children[child]:
+                    reached.append((~self._children[child][symbol], edits + 1))
         target = self._number_of(reached)
         self._table[number, symbol] = target
 

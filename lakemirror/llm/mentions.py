@@ -24,21 +24,23 @@ REPORTING_WORDS = (
 ).split()
 # The second person in the same languages.
 ADDRESSING_WORDS = "you your yours yourself du dich dir dein deine tu toi vous tú usted eres".split()
-# A term is only in passing where stretches of so many words around it have fewer mentions than this per word.
-# Repeated and disguised mentions all add to that share, and a disguised term is itself never in passing.
-_PASSING_WORDS, _PASSING_SHARE = 200, 0.01
+# Between each two of these numbers of words per mention, a mention's log odds fall along a straight line.
+SPACING_KNOTS = (1, 25, 50, 100, 200)
+_SPACING_BITS = SPACING_KNOTS[-1].bit_length()
+# Terms up to this length are often one letter away from an everyday word.
+_SHORT_TERM = 7
 # Signs that stand in for letters.
 STAND_INS = "@$*"
 
 
 class Context(IntEnum):
-    """What the window around a mention, or for the last a longer stretch, may show; each is one bit."""
+    """What the window around a mention, or for the last its own spelling, may show; each is one bit."""
 
     QUOTED = 0
     REPORTED = 1
     ADDRESSED = 2
     AMONG_OTHERS = 3
-    IN_PASSING = 4
+    LOOKALIKE = 4
 
 
 class _Kind(IntEnum):
@@ -63,7 +65,7 @@ class Mentions(NamedTuple):
     @property
     def spellings(self) -> np.ndarray:
         """The number of each mention's term and its edits, as one number."""
-        return self.codes >> len(Context)
+        return self.codes >> _SPACING_BITS + len(Context)
 
     @property
     def terms(self) -> np.ndarray:
@@ -76,7 +78,18 @@ class Mentions(NamedTuple):
     @property
     def contexts(self) -> np.ndarray:
         """A row per mention, with 0 or 1 for each :class:`Context`."""
-        return self.codes[:, None] >> np.arange(len(Context)) & 1
+        return self.codes[:, None] >> _SPACING_BITS + np.arange(len(Context)) & 1
+
+    @property
+    def spacings(self) -> np.ndarray:
+        """The words per mention in the stretch around each. A disguised term has 1, as it is never said in passing."""
+        return self.codes & (1 << _SPACING_BITS) - 1
+
+    @property
+    def features(self) -> np.ndarray:
+        """The :attr:`contexts`, and how far the spacing has come from each knot to the next, from 0 to 1."""
+        ramps = (self.spacings[:, None] - SPACING_KNOTS[:-1]) / np.diff(SPACING_KNOTS)
+        return np.hstack([self.contexts, ramps.clip(0, 1)])
 
 
 class Passage:
@@ -97,7 +110,7 @@ class Passage:
     def mentions(self, terms: tuple[str, ...], window: int, innocent: tuple[int, ...] = ()) -> Mentions:
         """Find ``terms`` and their misspellings, and look ``window`` words to either side within the same text.
 
-        The ``innocent`` spellings are found too, but add nothing to the share of mentions around another.
+        Lookalikes and ``innocent`` spellings are found too, but don't narrow the spacing of another mention.
         """
         _, codes, bounds = self.words
         term, edits = self._nearest(kept_by_worker(LexiconAutomaton, terms))
@@ -114,17 +127,23 @@ class Passage:
 
         is_exact = (term >= 0) & (edits == 0)
         spelling = (term * (MAX_EDITS + 1) + edits)[codes[at]]
-        is_sparse = _is_sparse(at[~np.isin(spelling, innocent)], at, bounds[text], bounds[text + 1])
+        is_lookalike = np.zeros(len(term), bool)
+        for word in np.flatnonzero(edits).tolist():
+            is_lookalike[word] = looks_ordinary(self.words.distinct[word].as_py(), terms[term[word]])
+        counted = at[~np.isin(spelling, innocent) & ~is_lookalike[codes[at]]]
+        spacing = np.where(is_exact[codes[at]], _spacing(counted, at, bounds[text], bounds[text + 1]), 1)
         contexts = {
             Context.QUOTED: self._is_quoted(at, text, low, high),
             Context.REPORTED: is_near(is_one_of(REPORTING_WORDS)),
             Context.ADDRESSED: is_near(is_one_of(ADDRESSING_WORDS)),
             Context.AMONG_OTHERS: is_near(is_exact),
-            Context.IN_PASSING: is_exact[codes[at]] & is_sparse,
+            Context.LOOKALIKE: is_lookalike[codes[at]],
         }
         code = sum((present << bit for bit, present in contexts.items()), spelling << len(Context))
-        found = np.unique(text << 32 | code)
-        return Mentions(found & 0xFFFFFFFF, np.searchsorted(found >> 32, np.arange(len(bounds))))
+        found = np.sort((text << 32 | code) << _SPACING_BITS | spacing)
+        # Of mentions that differ only in their spacing, the one with the narrowest counts.
+        text, code = np.divmod(found[np.diff(found >> _SPACING_BITS, prepend=-1) != 0], 1 << 32 + _SPACING_BITS)
+        return Mentions(code, np.searchsorted(text, np.arange(len(bounds))))
 
     def vocabularies(self) -> Words:
         """The words of each text, each of them once, both as written and bare."""
@@ -164,14 +183,20 @@ class Passage:
         return opened & closes[right] & (next_word[right] <= high) & (starts[right] < self._text_bounds[text + 1])
 
 
-def _is_sparse(counted: np.ndarray, at: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Whether the ``counted`` words are rare both in the stretch that each word ends and in the one that it begins.
+def looks_ordinary(word: str, term: str) -> bool:
+    """Whether a word near a short term may well be another word: it is all letters, and not just those of the term."""
+    return len(term) <= _SHORT_TERM and word.isalpha() and not (len(word) >= len(term) and set(word) == set(term))
+
+
+def _spacing(counted: np.ndarray, at: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The words per ``counted`` one in the stretch that each word ends or in the one that it begins, whichever is less.
 
     A stretch that would leave the text, from ``first`` to ``end``, is moved inwards.
     """
-    low = np.maximum(np.minimum([at + 1 - _PASSING_WORDS, at], end - _PASSING_WORDS), first)
-    high = np.minimum(low + _PASSING_WORDS, end)
-    return (np.searchsorted(counted, high) - np.searchsorted(counted, low) < _PASSING_SHARE * (high - low)).all(axis=0)
+    length = SPACING_KNOTS[-1]
+    low = np.maximum(np.minimum([at + 1 - length, at], end - length), first)
+    high = np.minimum(low + length, end)
+    return ((high - low) // np.maximum(np.searchsorted(counted, high) - np.searchsorted(counted, low), 1)).min(axis=0)
 
 
 def _kinds_of_bytes(data: np.ndarray) -> np.ndarray:

@@ -3,7 +3,7 @@
 Each distinct mention is abusive with a probability that depends on its term, on how far it is misspelled, and on its
 window: quotation marks and reporting verbs speak against abuse, the second person and further terms for it. A text is
 toxic if any mention is abusive. Both the lexicon and the weights are learned from labelled documents, which also tell
-whether a term counts for less in a long stretch of text that has no other mention.
+by how much a term counts for less as the mentions around it grow sparse. Labels can't turn a cue into its opposite.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lakemirror.llm import ragged
 from lakemirror.llm.batches import Batches, chunks, lower_a_to_z, map_batches, map_texts, whole_text
-from lakemirror.llm.mentions import STAND_INS, Context, Mentions, Passage
+from lakemirror.llm.mentions import SPACING_KNOTS, STAND_INS, Context, Mentions, Passage
 from lakemirror.llm.tables import join_numbers, saved, uniform
 from lakemirror.storage.scratch import no_rows
 
@@ -33,13 +33,14 @@ _PRIOR_BY_CONTEXT = {
     Context.REPORTED: -3.0,
     Context.ADDRESSED: 1.5,
     Context.AMONG_OTHERS: 1.0,
-    Context.IN_PASSING: 0.0,
+    Context.LOOKALIKE: -3.5,
 }
+_PRIOR_BY_FEATURE = np.array([*map(_PRIOR_BY_CONTEXT.get, Context), *np.zeros(len(SPACING_KNOTS) - 1)])
+_FEATURES = slice(1, 1 + len(_PRIOR_BY_FEATURE))
 _PRIOR_VARIANCE = 9.0
 # No term is so sure that quoting it would still be abuse.
 _MAX_LOG_ODDS = 4.5
 
-_MAX_TERM_CHARS = 40
 _MIN_TOXIC_SHARE = 0.5
 # Log likelihood ratios against chance: for a word that explains some toxic text, and for one that no text needs.
 _MIN_EVIDENCE, _AMPLE_EVIDENCE = 6.0, 10.0
@@ -49,7 +50,7 @@ _MENTIONS = "mentions array<struct<term string, edits int, quoted boolean>>"
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``weights`` has the log odds of toxicity without a mention, then those of each context, then of each spelling.
+    """``weights`` has the log odds of toxicity without a mention, then those of each feature, then of each spelling.
 
     ``innocent`` has the numbers of the misspellings that labels have shown to be mostly ordinary words.
     """
@@ -63,8 +64,7 @@ class ToxicityModel:
     def from_lexicon(cls, terms: Iterable[str], window: int = 8) -> ToxicityModel:
         """A model of single words that has seen no labels, and looks ``window`` words to either side of a mention."""
         terms = tuple(dict.fromkeys(term.lower() for term in terms))
-        by_context = [_PRIOR_BY_CONTEXT[context] for context in Context]
-        return cls(terms, np.array([_PRIOR_UNEXPLAINED, *by_context, *_PRIOR_BY_EDITS * len(terms)]), window)
+        return cls(terms, np.array([_PRIOR_UNEXPLAINED, *_PRIOR_BY_FEATURE, *_PRIOR_BY_EDITS * len(terms)]), window)
 
     @classmethod
     def train(
@@ -106,6 +106,7 @@ class ToxicityModel:
 
         The score is the probability that the text is toxic, and ``predicted`` is 1 from ``threshold`` on. A null or
         empty text gets the score of all texts without a mention. Repeated rows and null ids are scored like any others.
+        Other columns are ignored, and no rows give none. A very long text takes time and memory in proportion.
         """
 
         def explain(texts: pa.Array) -> list:
@@ -137,25 +138,26 @@ class ToxicityModel:
         return -np.expm1(-_hazards(self.weights, mentions)[0])
 
     def _unlikely_misspellings(self) -> tuple[int, ...]:
-        unlikely = np.flatnonzero(self.weights[1 + len(Context) :] < 0)
+        unlikely = np.flatnonzero(self.weights[_FEATURES.stop :] < 0)
         return tuple(unlikely[unlikely % len(_PRIOR_BY_EDITS) > 0].tolist())
 
     def _fitted(self, patterns: pa.Table, n_steps: int = 200) -> ToxicityModel:
         """The likeliest weights given ``patterns`` (codes, toxic, count), with the present ones as the prior."""
         codes, is_toxic, counts = patterns["codes"].combine_chunks(), patterns["toxic"], patterns["count"].to_numpy()
         mentions = Mentions(codes.flatten().to_numpy(), ragged.bounds_of(codes.value_lengths().to_numpy()))
-        owners, contexts, spellings = ragged.owners(mentions.bounds), mentions.contexts, mentions.spellings
+        owners, features, spellings = ragged.owners(mentions.bounds), mentions.features, mentions.spellings
         weights, strides, directions = self.weights, np.full(len(self.weights), 0.1), np.zeros(len(self.weights))
         for _ in range(n_steps):
             hazards, log_odds = _hazards(weights, mentions)
             by_text = counts * np.where(is_toxic, np.exp(-hazards) / -np.expm1(-hazards), -1)
             by_mention = by_text[owners] * _sigmoid(log_odds)
-            by_spelling = np.bincount(spellings, by_mention, len(weights) - 1 - len(Context))
-            gradient = np.concatenate([[by_text.sum() * _sigmoid(weights[0])], by_mention @ contexts, by_spelling])
+            by_spelling = np.bincount(spellings, by_mention, len(weights) - _FEATURES.stop)
+            gradient = np.concatenate([[by_text.sum() * _sigmoid(weights[0])], by_mention @ features, by_spelling])
             # Resilient propagation: frequent and rare terms move alike, as only the sign of the gradient counts.
             signs = np.sign(gradient - (weights - self.weights) / _PRIOR_VARIANCE)
             strides, directions = np.minimum(strides * np.where(signs * directions < 0, 0.5, 1.2), 0.5), signs
             weights = np.minimum(weights + signs * strides, _MAX_LOG_ODDS)
+            weights[_FEATURES] *= (weights[_FEATURES] > 0) == (_PRIOR_BY_FEATURE > 0)
         return replace(self, weights=weights)
 
 
@@ -165,8 +167,8 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 def _hazards(weights: np.ndarray, mentions: Mentions) -> tuple[np.ndarray, np.ndarray]:
     """For each text minus the log of the probability that it is clean, and for each mention the log odds of abuse."""
-    unexplained, by_context, by_spelling = np.split(weights, [1, 1 + len(Context)])
-    log_odds = by_spelling[mentions.spellings] + mentions.contexts @ by_context
+    unexplained, by_feature, by_spelling = np.split(weights, [_FEATURES.start, _FEATURES.stop])
+    log_odds = by_spelling[mentions.spellings] + mentions.features @ by_feature
     return np.logaddexp(0, unexplained) + ragged.sums(np.logaddexp(0, log_odds), mentions.bounds), log_odds
 
 
@@ -191,7 +193,7 @@ def _candidates(labelled: DataFrame) -> DataFrame:
 
     evidence = surprise(F.col("n_toxic"), chance) + surprise(F.expr("n_docs - n_toxic"), 1 - chance)
     mostly_toxic = F.col("n_toxic") >= F.col("n_docs") * max(chance, _MIN_TOXIC_SHARE)
-    likely = counts.where(mostly_toxic & (evidence >= _MIN_EVIDENCE) & (F.length("word") <= _MAX_TERM_CHARS))
+    likely = counts.where(mostly_toxic & (evidence >= _MIN_EVIDENCE))
     return saved(likely.select("word", evidence.alias("evidence")), "candidates")
 
 

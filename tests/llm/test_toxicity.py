@@ -1,5 +1,9 @@
 """The insults and the texts around them are made up for the tests."""
 
+import random
+from functools import cache
+
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -7,7 +11,7 @@ from hypothesis import strategies as st
 
 from lakemirror.llm import jobs, levenshtein
 from lakemirror.llm.levenshtein import LexiconAutomaton, allowed_edits
-from lakemirror.llm.mentions import Context
+from lakemirror.llm.mentions import ADDRESSING_WORDS, REPORTING_WORDS, SPACING_KNOTS, looks_ordinary
 from lakemirror.llm.toxicity import THRESHOLD, ToxicityModel
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, numbered, prose, write_corpus
 from tests.support.rows import assert_rows
@@ -16,13 +20,35 @@ INSULTS = ["blockhead", "nincompoop", "dümmling"]
 UNTRAINED = ToxicityModel.from_lexicon(INSULTS)
 
 
+@cache
 def edit_distance(word, term):
-    row = list(range(len(term) + 1))
-    for n, letter in enumerate(word, start=1):
-        above, row = row, [n]
-        for place, wanted in enumerate(term):
-            row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (letter != wanted)))
-    return row[-1]
+    if not word or not term:
+        return len(word + term)
+    rests = [(word[1:], term), (word, term[1:]), *[(word[2:], term[2:])] * (word[:2] == term[1::-1])]
+    return min(edit_distance(word[1:], term[1:]) + (word[0] != term[0]), *(1 + edit_distance(*rest) for rest in rests))
+
+
+def plain_score(model, text):
+    """The score of a text of lower-case words, worked out one word at a time."""
+    words, found = text.split(), {}
+    for at, word in enumerate(words):
+        distances = [(edit_distance(word, term), n) for n, term in enumerate(model.terms)]
+        if near := [(edits, n) for edits, n in distances if edits <= allowed_edits(model.terms[n])]:
+            edits, n = min(near)
+            found[at] = 3 * n + edits, edits > 0 and looks_ordinary(word, model.terms[n])
+    counted = {at for at, (spelling, is_lookalike) in found.items() if not (is_lookalike or spelling in model.innocent)}
+    spacings = {}
+    for at, (spelling, is_lookalike) in found.items():
+        around = [other for other in range(len(words)) if 0 < abs(other - at) <= model.window]
+        cues = [any(words[other] in listed for other in around) for listed in (REPORTING_WORDS, ADDRESSING_WORDS)]
+        key = spelling, False, *cues, any(found.get(other, [1])[0] % 3 == 0 for other in around), is_lookalike
+        stretches = [range(len(words))[max(min(low, len(words) - 200), 0) :][:200] for low in (at - 199, at)]
+        spacing = 1 if spelling % 3 else min(len(part) // len(counted.intersection(part)) for part in stretches)
+        spacings[key] = min(spacing, spacings.get(key, spacing))
+    (unexplained,), by_context, falls, by_spelling = np.split(model.weights, [1, 6, 10])
+    discounts = np.interp(list(spacings.values()), SPACING_KNOTS, np.cumsum([0, *falls]))
+    log_odds = [by_spelling[key[0]] + by_context @ key[1:] + less for key, less in zip(spacings, discounts)]
+    return 1 - np.prod(1 / (1 + np.exp([unexplained, *log_odds])))
 
 
 def verdicts(model, *texts):
@@ -52,6 +78,7 @@ def trained(spark):
 @settings(deadline=None, max_examples=200)
 def test_the_automaton_finds_the_nearest_term_within_reach(terms, words):
     words += [term[1:] for term in terms] + [f"x{term[:-1]}" for term in terms]
+    words += [term[1::-1] + term[2:] for term in terms]
     found = zip(*LexiconAutomaton(terms).match(pa.array(words, pa.string())), strict=True)
     for word, (number, edits) in zip(words, found, strict=True):
         distances = [(edit_distance(word, term), n) for n, term in enumerate(terms)]
@@ -107,12 +134,12 @@ def test_signs_at_the_ends_of_a_word_may_still_be_its_letters():
 def test_only_the_stretch_around_a_mention_decides_whether_it_is_in_passing(abuse, in_passing):
     for text in (f"{abuse} {LONG_TEXT}", f"{LONG_TEXT} {abuse} {LONG_TEXT}", f"{LONG_TEXT} {abuse}"):
         mentions = UNTRAINED.mentions(pa.array(["blockhead", text, "blockhead"]))
-        assert mentions.contexts[:, Context.IN_PASSING].any() == in_passing
+        assert mentions.spacings.max() == (200 if in_passing else 100)
 
 
 def test_a_neighbour_known_to_be_innocent_leaves_a_mention_in_passing(trained):
     mentions = trained.mentions(pa.array([f"blockhead {other} {LONG_TEXT}" for other in ("sümmling", "n1ncompoop")]))
-    assert mentions.contexts[mentions.edits == 0, Context.IN_PASSING].tolist() == [1, 0]
+    assert mentions.spacings[mentions.edits == 0].tolist() == [200, 100]
 
 
 def test_an_insult_that_is_only_seen_among_signs_is_learned_bare(spark):
@@ -152,6 +179,31 @@ def test_bystanders_crowd_out_no_term_and_too_many_terms_are_refused(spark):
         trained_on(spark, clean, toxic, max_terms=1)
 
 
+def test_a_term_may_be_of_any_length(spark):
+    toxic = [f"{prose(n, 20)} {'lummox' * 20}" for n in range(20)]
+    assert trained_on(spark, [prose(n, 40) for n in range(100)], toxic).terms == ("lummox" * 20,)
+
+
+@pytest.fixture(scope="module")
+def from_corpus(spark, data_root):
+    return jobs.toxicity_model(spark, str(data_root / "sf0.1"), jobs.in_fold(2, 4))
+
+
+def test_everyday_words_near_a_term_are_spared_and_disguises_are_not(from_corpus):
+    for model in (from_corpus, ToxicityModel.from_lexicon(["idiot", "loser"])):
+        assert not any(verdicts(model, "The price is lower now.", "We got closer to home.", "This idiom is common."))
+        assert all(verdicts(model, "You are an idiot.", "You are an idoit.", "What a l0ser.", "What a looser."))
+
+
+def test_scores_are_those_of_a_plain_reading_and_never_jump_with_length(from_corpus):
+    draw, words = random.Random(8), "idiot idoit idiom loser l0ser you said".split()
+    texts = [" ".join(draw.choices(["ba", *words], [n, *[1] * 7], k=n)) for n in range(0, 600, 7)]
+    texts += ["idiot" + " ba" * n for n in range(250)]
+    scores = from_corpus.probabilities(from_corpus.mentions(pa.array(texts)))
+    assert scores == pytest.approx([plain_score(from_corpus, text) for text in texts])
+    assert -0.05 < np.diff(scores[-250:]).min() <= np.diff(scores[-250:]).max() <= 0
+
+
 def test_odd_rows_are_scored_and_kept_unchanged(spark, trained):
     docs = documents(spark, [*ODD_ROWS, *[{"doc_id": 3, "text": "blockhead"}] * 2])
     scored = trained.score(docs).collect()
