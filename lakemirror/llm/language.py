@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.llm import ragged
-from lakemirror.llm.batches import CHUNK_BYTES, map_texts, whole_text
+from lakemirror.llm.batches import CHUNK_BYTES, Batches, chunks, map_batches, map_texts, whole_text
 from lakemirror.llm.crf import WordCrf
-from lakemirror.llm.tables import uniform
+from lakemirror.llm.tables import saved, uniform
 from lakemirror.llm.words import Words, split_words
 
 UNDETERMINED = "und"
@@ -37,29 +37,26 @@ class LanguageIdentifier:
     crf: WordCrf
 
     @classmethod
-    def train(
-        cls, docs: DataFrame, sample_docs: int = 8000, excerpt_chars: int = 1000, n_steps: int = 200, seed: int = 0
-    ) -> LanguageIdentifier:
+    def train(cls, docs: DataFrame, sample_docs: int = 8000, n_steps: int = 200, seed: int = 0) -> LanguageIdentifier:
         """Learn from ``docs`` (text, lang), without the rows that lack a language or a letter.
 
-        It is fitted on at most ``sample_docs`` distinct excerpts of ``excerpt_chars``, about equally many per language.
-        With nothing to learn from, it calls every text undetermined.
+        It is fitted on runs of words from anywhere in at most ``sample_docs`` distinct texts, about equally many per
+        language. With nothing to learn from, it calls every text undetermined.
         """
-        sample = _excerpts(docs, sample_docs, excerpt_chars, seed)
-        words = _with_letters(split_words(sample["text"].combine_chunks()))[0]
-        usable = np.flatnonzero(np.diff(words.bounds))
-        if not len(usable):
+        runs = _runs(_sample(docs, sample_docs, seed), n_steps * _SEQUENCES_PER_STEP * _RUNS_PER_SEQUENCE, seed)
+        if not len(runs):
             return cls((UNDETERMINED,), WordCrf.fit([], 1))
-        languages, labels = np.unique(sample["lang"].to_numpy()[usable], return_inverse=True)
-        generator = np.random.default_rng(seed)
-        return cls(tuple(languages), WordCrf.fit(_spliced(words, usable, labels, n_steps, generator), len(languages)))
+        languages, labels = np.unique(runs["lang"].to_numpy(), return_inverse=True)
+        sequences = _spliced(split_words(runs["run"].combine_chunks()), labels, n_steps, np.random.default_rng(seed))
+        return cls(tuple(languages), WordCrf.fit(sequences, len(languages)))
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """For every row of ``docs``, from its whole text alone: doc_id, lang_pred, score and spans.
 
         ``lang_pred`` is the language expected for most words, the first by name in a tie, and ``score`` its share.
         ``spans`` are the runs of words with the same likeliest language. Words without a letter have no language, and
-        a null text or one without letters is ``und``, with score 0 and no spans. Repeated rows stay.
+        a null text or one without letters is ``und``, with score 0 and no spans. Repeated rows stay, other columns
+        are ignored, and no rows give none. A very long text takes time and memory in proportion to its words.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         texts = docs.select("doc_id", whole_text())
@@ -91,8 +88,8 @@ def _with_letters(words: Words) -> tuple[Words, np.ndarray]:
     return lettered, ragged.places(words.bounds)[kept]
 
 
-def _excerpts(docs: DataFrame, n_docs: int, n_chars: int, seed: int) -> pa.Table:
-    """A sample (lang, text) that depends on neither the order nor the ids of the rows."""
+def _sample(docs: DataFrame, n_docs: int, seed: int) -> DataFrame:
+    """Whole texts with their ``lang``, drawn in a way that depends on neither the order nor the ids of the rows."""
     labelled = docs.where("lang is not null and text is not null").select(F.col("lang").cast("string"), whole_text())
     counts = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
     if len(counts) > MAX_LANGUAGES:
@@ -100,21 +97,42 @@ def _excerpts(docs: DataFrame, n_docs: int, n_chars: int, seed: int) -> pa.Table
     sizes = docs.sparkSession.createDataFrame(counts, "lang string, n_docs long")
     # Roughly a document's rank in a shuffle of its language.
     rank = uniform("text", F.lit(seed)) * F.col("n_docs")
-    start = 1 + uniform(F.lit(seed), "text") * F.greatest(F.length("text") - n_chars, F.lit(0))
     ranked = labelled.join(F.broadcast(sizes), "lang").withColumn("rank", rank)
-    drawn = ranked.where(F.col("rank") * len(counts) < n_docs)
-    excerpts = drawn.select("rank", "lang", F.substring("text", start.cast("int"), n_chars).alias("text"))
-    return excerpts.distinct().orderBy("rank", "lang", "text").limit(n_docs).toArrow()
+    is_drawn = (F.col("rank") * len(counts) < n_docs) & F.col("text").rlike(r"\pL")
+    drawn = saved(ranked.where(is_drawn).distinct(), "sample")
+    # The draw may have come out a little too large.
+    (last,) = drawn.select("rank").orderBy("rank").limit(n_docs).agg(F.max("rank")).first()
+    return drawn.where(F.col("rank") <= F.lit(last)).select("lang", "text")
+
+
+def _runs(sample: DataFrame, n_runs: int, seed: int) -> pa.Table:
+    """About so many runs of words (lang, run), equally many from each text. Only these leave the executors."""
+    per_text = -(-n_runs // max(sample.count(), 1))
+
+    def draw(batches: Batches) -> Iterator[list]:
+        for chunk in chunks(batches):
+            words = _with_letters(split_words(chunk["text"]))[0]
+            text, number = np.divmod(np.flatnonzero(np.repeat(np.diff(words.bounds), per_text)), per_text)
+            keys = ragged.scramble((chunk["key"].to_numpy()[text] + number).view(np.uint64)) >> np.uint64(1)
+            place, length = np.divmod(keys.view(np.int64), _LONGEST_RUN)
+            n_words = np.diff(words.bounds)[text]
+            lengths = np.minimum(length + 1, n_words)
+            codes = words.codes[ragged.ranges(words.bounds[text] + place % (n_words - lengths + 1), lengths)]
+            runs = ragged.lists(words.distinct.take(codes).cast(pa.string()), ragged.bounds_of(lengths))
+            yield [chunk["lang"].take(text), keys, pc.binary_join(runs, " ")]
+
+    keyed = sample.withColumn("key", F.xxhash64(F.lit(seed), "text"))
+    runs = map_batches(keyed, draw, "lang string, key long, run string").toArrow()
+    return runs.sort_by([(name, "ascending") for name in runs.column_names])
 
 
 def _spliced(
-    words: Words, texts: np.ndarray, labels: np.ndarray, n_steps: int, generator: np.random.Generator
+    runs: Words, labels: np.ndarray, n_steps: int, generator: np.random.Generator
 ) -> Iterator[tuple[Words, np.ndarray]]:
-    """Minibatches of sequences that are made of random runs of the ``texts``, with the label of each word."""
+    """Minibatches of sequences that are made of random ``runs``, with the label of each word."""
     for _ in range(n_steps):
-        drawn = generator.integers(len(texts), size=_RUNS_PER_SEQUENCE * _SEQUENCES_PER_STEP)
-        first, end = words.bounds[texts[drawn]], words.bounds[texts[drawn] + 1]
-        lengths = np.minimum(generator.integers(1, _LONGEST_RUN + 1, len(drawn)), end - first)
-        codes = words.codes[ragged.ranges(generator.integers(first, end - lengths + 1), lengths)]
-        sequences = Words.encode(words.distinct.take(codes), ragged.bounds_of(lengths)[::_RUNS_PER_SEQUENCE])
+        drawn = generator.integers(len(labels), size=_RUNS_PER_SEQUENCE * _SEQUENCES_PER_STEP)
+        lengths = runs.bounds[drawn + 1] - runs.bounds[drawn]
+        codes = runs.codes[ragged.ranges(runs.bounds[drawn], lengths)]
+        sequences = Words.encode(runs.distinct.take(codes), ragged.bounds_of(lengths)[::_RUNS_PER_SEQUENCE])
         yield sequences, np.repeat(labels[drawn], lengths)

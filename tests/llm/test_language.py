@@ -3,6 +3,7 @@
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +62,16 @@ def test_the_model_depends_on_neither_ids_nor_sources_nor_order(spark, identifie
     assert np.array_equal(again.crf.weights, identifier.crf.weights)
 
 
+def test_training_draws_on_every_part_of_a_long_text(spark):
+    parts = [[f"{first}{second}" for second in "aeiou"] for first in "bcdfghklmnpr"]
+    rows = [
+        {"lang": lang, "text": " ".join(prose(0, 1000, syllables) for syllables in parts[n::2])}
+        for n, lang in enumerate(SYLLABLES)
+    ]
+    identifier = LanguageIdentifier.train(documents(spark, rows), n_steps=60)
+    assert identifier.label(pa.array([prose(1, 20, syllables) for syllables in parts]))[0].tolist() == [*SYLLABLES] * 6
+
+
 def test_odd_rows(spark, identifier):
     found = identifier.predict(documents(spark, ODD_ROWS)).collect()
     expected = [(row.get("doc_id"), not any(map(str.isalpha, row.get("text") or ""))) for row in ODD_ROWS]
