@@ -74,9 +74,9 @@ def toxicity_model(spark: SparkSession, data_dir: str, held_out: Column | None =
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the standard mix takes of each document, with the size and target of its source."""
+    """How many words the standard mix takes of each document and in which slots, with its source's target."""
     usage = standard_mix(read_corpus_table(spark, data_dir, "documents")).usage()
-    return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return usage.select("doc_id", "size", "source_size", "target", "taken", "source", "slots")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -59,9 +59,11 @@ class Mix:
     spans: DataFrame
 
     def usage(self) -> DataFrame:
-        """The inventory's rows with source_size, their source's target, and how many of their words are ``taken``."""
-        taken = self.spans.groupBy("row_id").agg(F.sum("length").alias("taken"))
-        return self.rows.join(taken, "row_id", "left").fillna(0, ["taken"])
+        """The inventory's rows with source_size and target, the words ``taken``, and the ``slots`` that hold those."""
+        slots = F.sort_array(F.collect_set("slot")).alias("slots")
+        taken = self.spans.groupBy("row_id").agg(F.sum("length").alias("taken"), slots)
+        used = self.rows.join(taken, "row_id", "left").fillna(0, ["taken"])
+        return used.withColumn("slots", F.coalesce("slots", F.array()))
 
     def documents(self, docs: DataFrame) -> DataFrame:
         """The rows of the mixed ``docs``, each as often as the mix takes it.

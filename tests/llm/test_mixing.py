@@ -1,6 +1,7 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakemirror.llm import jobs
 from lakemirror.llm.mixing import Inventory, capped_targets, mix_sources
@@ -45,6 +46,21 @@ def test_every_prefix_of_the_mix_has_nearly_the_target_weights(spans):
         assert all(abs(seen[source] - seen.total() * target / 4000) < 3 for source, target in TARGETS.items())
 
 
+def test_documents_lie_in_the_slots_of_a_plain_van_der_corput_schedule(spark, mix):
+    owners = [source for source in ("b", "hot", None) for _ in range(0, round(TARGETS[source]), BLOCK)]
+    points = {slot: int(f"{slot:08b}"[::-1], 2) for slot in range(256)}
+    draws = spark.range(len(ROWS)).selectExpr("id", "explode(array(0L, 1L, 2L)) epoch")
+    shuffled = [ROWS[draw.id] for draw in draws.orderBy("epoch", F.xxhash64("id", "epoch", F.lit(0))).collect()]
+    expected = {row["doc_id"]: [] for row in ROWS}
+    for source, target in TARGETS.items():
+        slots = [slot for slot, point in points.items() if point < len(owners) and owners[point] == source]
+        tape = [row["doc_id"] for row in shuffled if row["source"] == source for _ in words_of(row["text"])]
+        for place, doc_id in enumerate(tape[: round(target)]):
+            expected[doc_id].append(slots[place // BLOCK])
+    usage = mix.usage().select("doc_id", "taken", "slots")
+    assert_rows(usage, [(doc_id, len(slots), sorted(set(slots))) for doc_id, slots in expected.items()])
+
+
 def test_no_word_is_repeated_before_its_source_is_used_up(spans):
     uses = Counter((span.doc_id, span.start + n) for span in spans for n in range(span.length))
     for source, expected in {"hot": {0, 1}, "b": {2, 3}, None: {0, 1}}.items():
