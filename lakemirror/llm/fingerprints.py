@@ -19,6 +19,8 @@ from lakemirror.llm.ragged import scramble
 N_HASHES = 128
 
 _EMPTY_PHRASE = 1
+# A safe prime of 61 bits, so that the powers of 256 don't repeat modulo it.
+_MODULUS = 0x13C6EF372FE95463
 _COMPARISON = "fingerprint string, edited_fingerprint string, near_edited double, near_previous double"
 
 
@@ -26,6 +28,8 @@ def _parse(data: bytes, seen: set[int], phrase: int = _EMPTY_PHRASE) -> int:
     """Go on from an unfinished ``phrase``, add each new one to ``seen``, and return what is unfinished at the end."""
     for byte in data:
         phrase = phrase * 256 + byte
+        if phrase >= _MODULUS:
+            phrase %= _MODULUS
         if phrase not in seen:
             seen.add(phrase)
             phrase = _EMPTY_PHRASE
@@ -33,7 +37,10 @@ def _parse(data: bytes, seen: set[int], phrase: int = _EMPTY_PHRASE) -> int:
 
 
 def phrases(data: bytes) -> set[int]:
-    """Cut ``data`` wherever the bytes since the last cut are a new phrase. A phrase is its bytes behind a one bit."""
+    """Cut ``data`` wherever the bytes since the last cut are a new phrase.
+
+    A phrase is its bytes behind a one bit, modulo a prime. So each byte costs the same, however long its phrase is.
+    """
     seen = set()
     _parse(data, seen)
     return seen
@@ -46,8 +53,7 @@ def _is_first(ascending: np.ndarray) -> np.ndarray:
 
 
 def _least_hashes(found: set[int], n_hashes: int) -> str:
-    # The hash of an integer is its remainder by 2^61 - 1, in every process.
-    hashes = (scramble(np.fromiter(map(hash, found), np.uint64, len(found))) >> np.uint64(32)).astype(np.uint32)
+    hashes = (scramble(np.fromiter(found, np.uint64, len(found))) >> np.uint64(32)).astype(np.uint32)
     hashes.sort()
     return hashes[_is_first(hashes)][:n_hashes].astype(">u4").tobytes().hex()
 
@@ -98,7 +104,10 @@ def likeness(left: Column | str, right: Column | str, n_hashes: int = N_HASHES)
 
 
 def fingerprint_documents(docs: DataFrame, n_hashes: int = N_HASHES) -> DataFrame:
-    """The doc_id and :func:`fingerprint` of every row, also of repeated ones and those with a null id."""
+    """The doc_id and :func:`fingerprint` of every row, also of repeated ones and those with a null id.
+
+    Other columns are ignored, and no rows give none. A very long text takes time and memory in proportion.
+    """
     return docs.select("doc_id", fingerprint("text", n_hashes).alias("fingerprint"))
 
 

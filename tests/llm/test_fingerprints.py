@@ -87,3 +87,8 @@ def test_the_job_runs_as_a_command(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("sys.argv", ["lakemirror", "document_fingerprints", corpus, "--save", result])
     runpy.run_module("lakemirror.llm", run_name="__main__")
     assert_rows(spark.read.parquet(result), [(0, signature(b"some text"))])
+
+
+def test_the_long_phrases_of_a_repetitive_text_stay_small_and_distinct():
+    found = phrases(b"z" * (2000 * 2001 // 2))
+    assert (len(found), max(found).bit_length()) == (2000, 61)
