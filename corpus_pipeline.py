@@ -2,6 +2,9 @@
 
 Every stage gets all that the stage before it kept. Its result is written to the shared folder and read back, so a
 lost executor never sends the work further back than the start of a stage.
+
+Every stage takes a very long text whole and gives no rows for no rows. All but the last hand on extra columns
+unchanged, whatever their names; the last ignores them.
 """
 
 from __future__ import annotations

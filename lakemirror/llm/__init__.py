@@ -2,4 +2,6 @@
 
 Operators take documents with ``doc_id`` and ``text`` and ignore all columns that they don't name, so no other
 column can clash with theirs. A null text counts as empty, and invalid UTF-8 is read with replacement characters.
+An empty table gives an empty result. A text is never cut: however long it is, one task takes it whole, with time and
+memory in proportion to its length.
 """
