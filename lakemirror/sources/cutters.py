@@ -2,22 +2,26 @@
 
 A cutter goes from one boundary between records to the next, and what it finds depends on nothing before that boundary.
 It waits ``patience`` bytes for a quote, comment or element to close. One that doesn't was left open by mistake, and
-costs only its own record.
+costs only its own record. Its pattern ``ordinary`` finds most records in bulk, just as ``cut`` would one by one.
 """
 
 from __future__ import annotations
 
+import codecs
 import re
 import sys
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import takewhile
+from operator import attrgetter
 from typing import NamedTuple
 
 NO_LIMIT = sys.maxsize
 
 # No delimiter or element name is longer than this.
 _MARGIN = 1024
+_BULK_BYTES = 256 << 10
 
 # The start and end of a record, which may be empty, and the next boundary.
 Cut = tuple[int, int, int]
@@ -62,6 +66,14 @@ class Tape:
         self._origin = boundary
         return record
 
+    def take_all(self, pattern: re.Pattern, limit: int) -> tuple[list[tuple[int, bytearray]], int]:
+        """The start and text of group 1 for as long as the pattern goes on matching it, and where that ends."""
+        origin, stop = self._origin, self.reach(limit) - self._origin
+        matches = list(takewhile(attrgetter("lastindex"), pattern.finditer(self._data, 0, stop)))
+        records = [(origin + match.start(1), match[1]) for match in matches]
+        self.take(origin, origin, origin + (matches[-1].end() if matches else 0))
+        return records, self._origin
+
     def _double(self, position: int, limit: int) -> bool:
         known = self._origin + len(self._data)
         return self.reach(min(2 * known - position + _MARGIN, limit)) > known
@@ -85,6 +97,10 @@ class Lines:
         self._ends = ends
         self._end = re.compile(b"%s|" % b"|".join(map(re.escape, ends)))
         self._line = _any_run(_other_than(*ends, escape), *([re.escape(escape) + b".?"] if escape else []))
+        self.ordinary = self._delimited(self._line.pattern)
+
+    def _delimited(self, record: bytes) -> re.Pattern:
+        return re.compile(b"(?s)(%s)(?>%s)(?=.)|" % (record, b"|".join(map(re.escape, self._ends))))
 
     def cut(self, tape: Tape, start: int) -> Cut:
         end = tape.skip(self._line, start)
@@ -103,6 +119,7 @@ class QuotedRecords(Lines):
         plain = _any_run(_other_than(separator, quote, *ends)).pattern
         field = rb"(?>%s%s(?:%s|\Z)|%s)" % (marks[b"q"], self._quoted.pattern, marks[b"q"], plain)
         self._well_formed = re.compile(b"%s(?:%s%s)*+" % (field, marks[b"s"], field))
+        self.ordinary = self._delimited(self._well_formed.pattern)
 
     def cut(self, tape: Tape, start: int) -> Cut:
         end = tape.skip(self._well_formed, start, start + self._patience)
@@ -137,7 +154,9 @@ class QuotedRecords(Lines):
 _NAME = rb"[A-Za-z_:\x80-\xff][\w.:\x80-\xff-]*+"
 _IN_TAG = _any_run(rb"""[^<>"']++|"[^<"]*+"?|'[^<']*+'?""")
 _SPACE = _any_run(rb"[ \t\r\n]++")
-_SPACE_AND_DOCTYPE = _any_run(rb"[ \t\r\n]++|<!DOCTYPE[^\[<>]*+(?:\[[^\]]*+\]?\s*+)?>?")
+_DOCTYPE = rb"<!DOCTYPE[^\[<>]*+(?:\[[^\]]*+\]?\s*+)?>?"
+# An element that holds no section and no tag of its own name.
+_ORDINARY = rb"%s(<(%s)(?=[\s>])%s(?<!/)>(?:[^<]++|<(?![!?]|/?\2[\s/>]))*+</\2>)|"
 _ONLY_MARKUP = _any_run(rb"[ \t\r\n]++|<(?!!\[)[^<>]*+>")
 # What opens a stretch in which tags mean nothing, and what closes it.
 _SECTIONS = {b"<!--": re.compile(b"-->"), b"<?": re.compile(rb"\?>"), b"<![CDATA[": re.compile(rb"\]\]>")}
@@ -155,24 +174,27 @@ class _Tag(NamedTuple):
 def _markup(*names: bytes | None) -> re.Pattern:
     """What begins a section, or a tag with one of these names; without names, any tag."""
     name = b"|".join(re.escape(name) for name in names if name) or _NAME
-    return re.compile(rb"<(?:!--|\?|!\[CDATA\[|/?(?:%s)(?![^\s/>]))" % name)
+    return re.compile(rb"<(?:!--|\?|!\[CDATA\[|/?(?:%s)(?=[\s/>]))" % name)
 
 
 class Elements:
     """Records that are XML elements, found by their depth outside comments, CDATA and processing instructions.
 
     With a ``row_tag``, other elements are passed through if they enclose a record, or no text at all. Whatever else
-    stands between records, but for white space, comments and declarations, is cut out too, so that it can be refused.
+    stands between records, but for space, delimiters, comments and declarations, is cut out too, to be refused.
     """
 
-    def __init__(self, row_tag: bytes | None, patience: int):
+    def __init__(self, row_tag: bytes | None, patience: int, delimiter: bytes | None = None):
         self._row_tag, self._patience = row_tag, patience
+        self._gap = _any_run(re.escape(delimiter or b"\n"), rb"[ \t\r\n]", _DOCTYPE)
+        name = re.escape(row_tag) if row_tag else _NAME
+        self.ordinary = re.compile(_ORDINARY % (self._gap.pattern, name, _IN_TAG.pattern))
         # How far each search that failed has come, so that a file with many damaged records isn't read again for each.
         self._unclosed_elements: dict[bytes, tuple[deque[int], int]] = {}
         self._unclosed_sections: dict[bytes, range] = {}
 
     def cut(self, tape: Tape, boundary: int) -> Cut:
-        start = tape.skip(_SPACE_AND_DOCTYPE, boundary, boundary + self._patience)
+        start = tape.skip(self._gap, boundary, boundary + self._patience)
         at, token = tape.find(_markup(), start, start + _MARGIN) or (None, b"")
         if at != start or token in _SECTIONS:
             if at == start and token != b"<![CDATA[" and (end := self._section_end(tape, token, start)):
@@ -199,7 +221,7 @@ class Elements:
 
     def _up_to(self, tape: Tape, start: int, tags: Iterator[_Tag]) -> Cut:
         boundary = end = tag.start if (tag := next(tags, None)) else tape.reach(start + self._patience)
-        while end > start and tape.has_before((b" ", b"\t", b"\r", b"\n"), end):
+        while start < end < start + self._patience and tape.has_before((b" ", b"\t", b"\r", b"\n"), end):
             end -= 1
         return start, end, boundary
 
@@ -251,8 +273,40 @@ def cutter_for(syntax: dict, patience: int) -> Lines | Elements:
     """A cutter for one file with this :func:`~.framing.record_syntax`."""
     names = "delimiter", "separator", "escape", "quote", "row_tag"
     delimiter, separator, escape, quote, row_tag = (syntax[name].encode() if syntax[name] else None for name in names)
-    if syntax["file_format"] == "XML" and delimiter in (None, b"\n", b"\r\n"):
-        return Elements(row_tag, patience)
+    if syntax["file_format"] == "XML":
+        return Elements(row_tag, patience, delimiter)
+    return _line_cutter(delimiter, separator, escape, quote, patience)
+
+
+@lru_cache(maxsize=256)
+def _line_cutter(
+    delimiter: bytes | None, separator: bytes, escape: bytes | None, quote: bytes | None, patience: int
+) -> Lines:
     if quote:
         return QuotedRecords((delimiter,) if delimiter else (b"\r\n", b"\n"), separator, escape, quote, patience)
     return Lines((delimiter,) if delimiter else (b"\r\n", b"\n", b"\r"), escape)
+
+
+class Cursor:
+    """Goes through a file, whose ``chunks`` begin at the boundary ``position``. At the end that is :data:`NO_LIMIT`."""
+
+    def __init__(self, chunks: Iterator[bytes], position: int, syntax: dict, patience: int):
+        self.position = position
+        self._tape, self._cutter = Tape(chunks, position), cutter_for(syntax, patience)
+        self._bulk_bytes = min(patience, _BULK_BYTES)
+
+    def advance(self, target: int) -> Iterator[list[tuple[int, bytearray]]]:
+        """Go to the first boundary at or after ``target``, and yield lists of the (offset, record) on the way."""
+        tape = self._tape
+        if self.position == 0 < target and tape.has(codecs.BOM_UTF8, 0):
+            self.position = len(codecs.BOM_UTF8)
+            tape.take(0, 0, self.position)
+        while self.position < target:
+            records, position = tape.take_all(self._cutter.ordinary, min(target, self.position + self._bulk_bytes))
+            if tape.reach(position + 1) == position:
+                position = NO_LIMIT
+            elif position < target:
+                start, end, position = self._cutter.cut(tape, position)
+                records.append((start, tape.take(start, end, position)))
+            self.position = position
+            yield records

@@ -65,9 +65,8 @@ class TableDefinition:
     @property
     def may_span_lines(self) -> bool:
         """Whether what ends a record may also stand inside one: after an escape, in a quoted field, or in XML."""
-        if self.file_format == "XML":
-            return self.text_option("record_delimiter") in (None, "\n", "\r\n")
-        return self.file_format == "CSV" and bool(self.text_option("quote_char") or self.text_option("escape_char"))
+        has_marks = bool(self.text_option("quote_char") or self.text_option("escape_char"))
+        return self.file_format == "XML" or (self.file_format == "CSV" and has_marks)
 
     def as_column(self) -> Column:
         """Format and options as a constant, in the form of a catalog's definitions."""
@@ -91,7 +90,8 @@ class ReadOptions:
         single_line: Promise that each line of quoted or escaped text or of XML is one record. That saves the step
             which finds the records.
         max_record_bytes: How long a quoted field or an XML record may be. A quote or element that isn't closed within
-            this many bytes is taken as left open, which makes its record malformed.
+            this many bytes is taken as left open, which makes its record malformed. If no XML record follows within
+            them either, the read fails.
         files_per_scan: The most files whose paths are handed to Spark at once. More are read in waves.
     """
 

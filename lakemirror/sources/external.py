@@ -17,6 +17,7 @@ from lakemirror.operators.keyed import skew_join
 from lakemirror.operators.ordered import Ordered, numbered
 from lakemirror.sources.definition import Field, ReadOptions, TableDefinition
 from lakemirror.sources.formats import SOURCE_FILE, bind_records, framed_records, needs_framing, scan_files
+from lakemirror.sources.framing import is_read_by_tasks
 from lakemirror.storage.filesystem import as_readers_spell
 from lakemirror.storage.scratch import materialize, new_folder
 from lakemirror.storage.store import Store
@@ -24,7 +25,7 @@ from lakemirror.storage.store import Store
 # The partition values of folders are broadcast in parts of about this size, each to a scan of its own files.
 BROADCAST_BYTES = 32 << 20
 # Up to this many partitions get a scan each. Their values are then constants, which need no join.
-FEW_PARTITIONS = 8
+FEW_PARTITIONS = 4
 
 _PATH, _SIZE, _LOCATION, _VALS = "_path", "_size", "_rel_location", "_vals"
 _FOLDER, _SCAN, _WAVE = "_folder", "_scan", "_wave"
@@ -87,7 +88,7 @@ def read_table(
 
     Args:
         where: A condition on the partition columns. Files of other partitions are never opened. A filter on
-            the result gives the same rows, but reads every file; :func:`~.sql.query_mirror` finds the condition itself.
+            the result gives the same rows, but may read every file; :func:`~.sql.query_mirror` finds its own.
         options: By default those that follow from the mirror's settings.
     """
     return read_files(*_selection(mirror, db, tbl, where, options))
@@ -124,10 +125,11 @@ def read_files(files: DataFrame, definition: TableDefinition, options: ReadOptio
     """Read exactly these :func:`visible_files`, however many they are. No data row is shuffled to meet its partition.
 
     Spark plans a file scan from a list of paths. If they are more than the options' ``files_per_scan``, the rows are
-    gathered in the shared folder, wave by wave. Files whose records need framing are never listed in one place.
+    gathered in the shared folder, wave by wave. Files that are framed by the tasks need no such list.
     """
     files = materialize(files)
-    if needs_framing(definition, options) or files.count() <= options.files_per_scan:
+    is_unlisted = is_read_by_tasks(files.sparkSession, F.col(_PATH)) & needs_framing(definition, options)
+    if files.where(~is_unlisted).count() <= options.files_per_scan:
         return _read_at_once(files, definition, options)
     return _in_waves(files, definition, options, lambda rows: rows)
 
@@ -163,8 +165,8 @@ def _in_waves(
 def _read_at_once(files: DataFrame, definition: TableDefinition, options: ReadOptions) -> DataFrame:
     spark, vals = files.sparkSession, F.col(_VALS) if definition.partition_keys else F.array().cast("array<string>")
     if needs_framing(definition, options):
-        records = framed_records(files.select(_PATH, _SIZE, vals).toDF("path", "size", _VALS), definition, options)
-        rows = bind_records(records, definition, options, keep=[_VALS])
+        distinct = files.select(_PATH, _SIZE, vals).toDF("path", "size", _VALS).distinct()
+        rows = bind_records(framed_records(distinct, definition, options), definition, options, keep=[_VALS])
         return rows.select("*", *_partition_values(definition, F.col(_VALS))).drop(_VALS)
 
     partitions = files.select(vals).distinct()

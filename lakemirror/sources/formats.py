@@ -113,7 +113,7 @@ def _scan(
         chosen = {name: value for name, value in settings.items() if value is not None}
         configured = reader.format(source).schema(schema).options(recursiveFileLookup=True, **chosen)
         rows = configured.load(paths[0] if is_stream else paths)
-        return rows.withColumn(SOURCE_FILE, path_read_from(rows))
+        return rows.withColumn(SOURCE_FILE, path_read_from(rows)) if name_files or options.strict else rows
 
     if definition.file_format in SPARK_FORMATS:
         groups = _files_by_reader_schema(spark, globs, definition, options)

@@ -8,18 +8,18 @@ that comes before it, so its first record is found in three steps:
    that, it is cut again from there until it meets a reported boundary, from which on its report is right.
 3. *Read.* Each block gives the records that begin in it, and reads on to the end of its last one.
 
-Only the reports are shuffled. A task holds one record at a time, and no list of files is made in any one place.
+Only the reports are shuffled. A task holds a few records at a time, and no list of files is made in any one place.
 Records are parsed elsewhere, by the same expressions that parse records of one line.
 """
 
 from __future__ import annotations
 
-import codecs
 import re
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections import defaultdict, deque
+from collections.abc import Iterator
 from functools import partial
 from itertools import chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,17 +29,19 @@ from pyspark.sql.types import StructType
 from lakemirror.functions.definitions import DEFAULT_FIELD_DELIMITER, file_format, text_option
 from lakemirror.operators.keyed import skew_join, stacked
 from lakemirror.session import ship_package
-from lakemirror.sources.cutters import NO_LIMIT, Tape, cutter_for
+from lakemirror.sources.cutters import NO_LIMIT, Cursor
 from lakemirror.sources.definition import MAX_RECORD_BYTES, ROW_TAG_PROPERTY
 from lakemirror.storage.filesystem import arrow_location, as_readers_spell, is_direct, literal_glob, path_read_from
 
 _RUN_UP_BYTES = 64 << 10
 _CHUNK_BYTES = 1 << 20
 _LEAST_BLOCK_BYTES = 4 << 20
-_BATCH_RECORDS = 8192
+_BATCH_RECORDS = 4096
+_MAX_TASKS = 100_000
 # Endings of compressed files: those that Arrow unpacks, and those that only Spark's reader does.
 _PACKED = r"\.(gz|bz2|zst)$"
 _PACKED_FOR_SPARK = r"\.(deflate|snappy|lz4|lzo|gzip|zstd)$"
+_BLOCK = ["_url", "syntax", "_start", "_end"]
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -72,17 +74,22 @@ def read_records(files: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) ->
         n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
         return reader.in_blocks(files, _split_bytes(spark), n_tasks, may_split=True)
 
-    direct = is_direct(spark, F.col("_url")) & ~F.col("path").rlike(_PACKED_FOR_SPARK)
+    direct = is_read_by_tasks(spark, F.col("path"))
     totals = files.agg(F.count("*"), F.count_if(~direct), F.sum("size"), F.max("size"))
     n_files, n_indirect, n_bytes, largest = totals.fillna(0).first()
     n_cores = spark.sparkContext.defaultParallelism
     block_bytes = min(_split_bytes(spark), max(_LEAST_BLOCK_BYTES, n_bytes // n_cores))
     # Opening a file costs about as much as reading a chunk of it.
     n_tasks = max(n_bytes // block_bytes + 1, min(n_files, max(n_cores, n_files * _CHUNK_BYTES // _split_bytes(spark))))
-    records = reader.in_blocks(files.where(direct), block_bytes, n_tasks, may_split=largest > block_bytes)
+    records = reader.in_blocks(files.where(direct), block_bytes, min(n_tasks, _MAX_TASKS), largest > block_bytes)
     return stacked(records, *reader.through_spark(files.where(~direct))) if n_indirect else records
 
 
+def is_read_by_tasks(spark: SparkSession, path: Column) -> Column:
+    """Whether :func:`read_records` opens a file within its tasks. The paths of others are handed to Spark's reader."""
+    return is_direct(spark, as_readers_spell(spark, path)) & ~path.rlike(_PACKED_FOR_SPARK)
+
+
 class _Reader:
     def __init__(self, file_schema: StructType, patience: int):
         self._columns, self._patience = file_schema.names, patience
@@ -95,7 +102,7 @@ class _Reader:
         blocks = blocks.withColumn("_end", F.when(end <= last_byte, end).otherwise(NO_LIMIT)).repartition(n_tasks)
         if may_split:
             survey = F.udf(lambda *block: self._survey(*block), "array<long>", useArrow=False)
-            reports = blocks.withColumn("_passed", survey("_url", "syntax", "_start", "_end"))
+            reports = blocks.withColumn("_passed", survey(*_BLOCK))
             settled = reports.groupBy("_url", "_file").applyInArrow(lambda file: self._settle(file), blocks.schema)
             blocks = settled.where("_start < _end").repartition(n_tasks)
         return blocks.mapInArrow(self._read, self._schema)
@@ -115,32 +122,33 @@ class _Reader:
             yield in_order.mapInArrow(partial(self._read_lines, joint.encode()), self._schema)
 
     def _survey(self, url: str, syntax: dict, start: int, end: int) -> list[int]:
-        """The first, second, fourth, eighth boundary of a block and so on, and last where the next block begins."""
-        if end == NO_LIMIT:
-            return [start, end]
-        passed, boundaries = [], self._boundaries(url, syntax, max(0, start - _RUN_UP_BYTES))
-        for count, boundary in enumerate((at for at in boundaries if at >= start), start=1):
-            if boundary >= end:
-                return [*passed, boundary]
-            if count.bit_count() == 1:
-                passed.append(boundary)
+        guess = max(0, start - _RUN_UP_BYTES)
+        return [] if end == NO_LIMIT else list(self._boundaries(url, syntax, start, end, guess))
 
     def _settle(self, reports: pa.Table) -> pa.Table:
-        reports, starts, position = reports.sort_by("_start"), [], 0
-        for block in reports.select(["_url", "syntax", "_end", "_passed"]).to_pylist():
+        reports, starts = reports.sort_by("_start"), [0]
+        for report in reports[:-1].select([*_BLOCK, "_passed"]).to_pylist():
+            *block, passed = report.values()
+            for position, reported in zip(self._boundaries(*block, starts[-1]), passed):
+                if position == reported:
+                    position = passed[-1]
+                    break
             starts.append(position)
-            url, syntax, end, passed = block.values()
-            if position < end < NO_LIMIT:
-                position = next(at for at in self._boundaries(url, syntax, position) if at >= end or at in passed)
-                position = position if position >= end else passed[-1]
         settled = reports.set_column(reports.schema.get_field_index("_start"), "_start", pa.array(starts, pa.int64()))
         return settled.drop_columns("_passed")
 
+    def _boundaries(self, url: str, syntax: dict, start: int, end: int, position: int) -> Iterator[int]:
+        """Coming from ``position``: the first boundary from a block's start on, from 1, 3, 7 bytes in, and its end."""
+        cursor = Cursor(_chunks(url, position), position, syntax, self._patience)
+        for target in [*(start + (1 << bit) - 1 for bit in range((end - start).bit_length())), end]:
+            deque(cursor.advance(target), maxlen=0)
+            yield cursor.position
+
     def _read(self, batches: Batches) -> Batches:
         for batch in batches:
-            for index, block in enumerate(batch.select(["_url", "syntax", "_start", "_end"]).to_pylist()):
-                url, syntax, start, end = block.values()
-                yield from self._rows(batch.slice(index, 1), self._cuts(_chunks(url, start), syntax, start, end))
+            for index, block in enumerate(batch.select(["_url", "_start", "_end"]).to_pylist()):
+                url, start, end = block.values()
+                yield from self._rows(batch.slice(index, 1), _chunks(url, start), start, end)
 
     def _read_lines(self, joint: bytes, batches: Batches) -> Batches:
         def each_line() -> Iterator[tuple]:
@@ -151,26 +159,22 @@ class _Reader:
         for _, lines in groupby(each_line(), lambda line: line[:2]):
             *_, first, batch, index = next(lines)
             chunks = chain([first], (joint + line[2] for line in lines))
-            yield from self._rows(batch.slice(index, 1), self._cuts(chunks, batch["syntax"][index].as_py(), 0))
-
-    def _boundaries(self, url: str, syntax: dict, position: int) -> Iterator[int]:
-        following = (boundary for *_, boundary in self._cuts(_chunks(url, position), syntax, position))
-        return chain([position], following, [NO_LIMIT])
-
-    def _cuts(self, chunks: Iterator[bytes], syntax: dict, position: int, end: int = NO_LIMIT) -> Iterator[tuple]:
-        """The offset and bytes of each record from a boundary on, with the boundary after it."""
-        tape, cutter = Tape(chunks, position), cutter_for(syntax, self._patience)
-        while position < end and tape.reach(position + 1) > position:
-            has_mark = position == 0 and tape.has(codecs.BOM_UTF8, 0)
-            start, stop, position = cutter.cut(tape, len(codecs.BOM_UTF8) if has_mark else position)
-            yield start, tape.take(start, stop, position), position
-
-    def _rows(self, file: pa.RecordBatch, cuts: Iterable[tuple]) -> Batches:
-        filled = ((offset, body) for offset, body, _ in cuts if body)
-        for _, some in groupby(enumerate(filled), lambda item: (item[0] // _BATCH_RECORDS, item[1][0] // _CHUNK_BYTES)):
-            offsets, bodies = zip(*((offset, body.decode(errors="replace")) for _, (offset, body) in some))
-            rows = file.select(self._columns).take(pa.repeat(0, len(bodies)))
-            yield rows.append_column("offset", pa.array(offsets)).append_column("body", pa.array(bodies))
+            yield from self._rows(batch.slice(index, 1), chunks, 0, NO_LIMIT)
+
+    def _rows(self, file: pa.RecordBatch, chunks: Iterator[bytes], start: int, end: int) -> Batches:
+        syntax, records = file["syntax"][0].as_py(), []
+        cursor = Cursor(chunks, start, syntax, self._patience)
+        for found in cursor.advance(end):
+            records += filter(itemgetter(1), found)
+            if records and (len(records) >= _BATCH_RECORDS or cursor.position >= min(end, start + _CHUNK_BYTES)):
+                offsets, bodies = zip(*records)
+                # What has no end within reach, and no other record after it, is rather too long than damaged.
+                if syntax["file_format"] == "XML" and max(map(len, bodies)) >= self._patience:
+                    raise ValueError(f"{file['path'][0]} has a record of more than {self._patience} bytes")
+                texts = pa.array([body.decode(errors="replace") for body in bodies], pa.string())
+                rows = file.select(self._columns).take(pa.repeat(0, len(texts)))
+                yield rows.append_column("offset", pa.array(offsets, pa.int64())).append_column("body", texts)
+                start, records = cursor.position, []
 
 
 def _chunks(url: str, position: int) -> Iterator[bytes]:

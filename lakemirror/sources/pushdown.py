@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import pickle
 import uuid
+import warnings
 from collections.abc import Iterable, Iterator
 from datetime import datetime
 from functools import reduce
 from operator import and_, or_
 
+from pyarrow import ArrowException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as ds
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from lakemirror.session import ship_package
 from lakemirror.storage.filesystem import Folder, arrow_location
-from lakemirror.storage.scratch import new_folder
+from lakemirror.storage.scratch import new_folder, shared_folder
 
 # Spark refuses a Python data source that looks at filters unless this is on.
 _PUSHDOWN_SETTING = "spark.sql.python.filterPushdown.enabled"
@@ -39,6 +41,16 @@ _COMPARISONS = {
 }
 
 
+def can_take_notes(spark: SparkSession) -> bool:
+    """Whether the process in which Spark plans a data source can reach the shared folder. If not, this warns."""
+    try:
+        arrow_location(Folder(spark, shared_folder(spark)).url("."))
+    except (OSError, ArrowException) as error:
+        warnings.warn(f"filters in SQL select no partitions, as Arrow can't reach the shared folder: {error}")
+        return False
+    return True
+
+
 class StandIn:
     """A table with this schema, to plan queries against."""
 

@@ -57,7 +57,7 @@ class RecordQuarantine:
 
     Each call judges only the files that are new or have changed, all tables in one scan, and stores the outcome as one
     commit. So a call can be repeated, or stopped at any point, and no record is there twice. The records of a changed
-    file take the place of its earlier ones.
+    file take the place of its earlier ones. Only the :func:`~.record_texts.text_tables` are read.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

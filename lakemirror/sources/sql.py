@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from lakemirror.mirror import Mirror
 from lakemirror.sources.definition import ReadOptions, TableDefinition
 from lakemirror.sources.external import read_files, visible_files
-from lakemirror.sources.pushdown import StandIn
+from lakemirror.sources.pushdown import StandIn, can_take_notes
 
 _NAME_PART = re.compile(r"`(?:[^`]|``)*`|[^\s.`]+")
 
@@ -28,8 +28,8 @@ def query_mirror(
 ) -> DataFrame:
     """Run a Spark SQL query in which a mirrored table is named ``db.tbl``, or just ``tbl`` if it is in ``database``.
 
-    Names are matched as by :func:`find_table`. Views and tables that the session has already can be used beside the
-    mirrored ones, and win over them.
+    Names are matched as by :func:`find_table`. A column is qualified by ``tbl`` or an alias. Views and tables that the
+    session has already can be used beside the mirrored ones, and win over them.
 
     No file is listed or opened whose partition is excluded by comparing a partition column with constants, also
     through a join. Other conditions on those columns spare files only where few partitions remain;
@@ -86,7 +86,7 @@ class _View:
         self._definition, self._options = TableDefinition.from_row(table), options
         self._files = visible_files(mirror, table.db, table.tbl, self._definition)
         self._keys = [key.name for key in self._definition.partition_keys]
-        if self._keys:
+        if self._keys and can_take_notes(self._files.sparkSession):
             types = [options.data_type(col) for col in self._definition.cols] or [T.VariantType()]
             types += [self._files.schema[key].dataType for key in self._keys]
             schema = T.StructType(list(map(T.StructField, self._definition.all_names, types)))

@@ -92,7 +92,7 @@ class Replicator(Consumer):
         follows_files = has_files and not self.definitions_only
         listed = {"pending_listings": self._listings(version, events)} if follows_files else {}
         replaced = {"roots": own_roots(version.read("tables"))}
-        if version.has_doubled("journal") and version.size("journal") > self.store.bucket_bytes / 4:
+        if version.has_doubled("journal"):
             replaced["journal"] = _trimmed_journal(version.whole())
         after = Mirror(version.commit(replaced, listed), self.warehouse.settings)
         self.store.release(["journal"], keep_versions=1)

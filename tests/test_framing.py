@@ -14,7 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lakemirror import ReadOptions, TableDefinition, fields, scan_rejects, scan_table
-from lakemirror.sources.cutters import Elements, Lines, QuotedRecords, Tape
+from lakemirror.sources.cutters import NO_LIMIT, Cursor, Elements, Lines, QuotedRecords, Tape, cutter_for
 from lakemirror.storage.filesystem import DIRECT_SCHEMES_SETTING
 from tests.support.rows import assert_rows
 
@@ -97,6 +97,28 @@ def test_what_follows_a_boundary_depends_on_nothing_before_it(parts, row_tag):
         boundary = afresh[2]
 
 
+@settings(max_examples=1000, deadline=None)
+@given(
+    st.lists(st.sampled_from([*'a,;"\\\r\n <>/', "<row>", "</row>", "<rows>", "</rows>", "<row/>", "<!--", "-->"])),
+    st.fixed_dictionaries(
+        {
+            "file_format": st.sampled_from(["CSV", "XML"]),
+            "delimiter": st.sampled_from([None, ";;", "\r\n"]),
+            "separator": st.just(","),
+            "escape": st.sampled_from([None, "\\", '"']),
+            "quote": st.sampled_from([None, '"']),
+            "row_tag": st.sampled_from([None, "row"]),
+        }
+    ),
+    st.integers(0, 30),
+)
+def test_records_found_in_bulk_are_those_found_one_by_one(parts, syntax, pause):
+    text = "".join(parts * 3)
+    cursor = Cursor(iter([text.encode()]), 0, syntax, PATIENCE)
+    found = [record.decode() for target in (pause, NO_LIMIT) for some in cursor.advance(target) for _, record in some]
+    assert list(filter(None, found)) == list(records_in(cutter_for(syntax, PATIENCE), text))
+
+
 @pytest.mark.parametrize("later", ["3,plain", '3,"quoted"', '3,""', '3,",x"', '"3",first', '3,"two\nlines"'])
 @pytest.mark.parametrize("escape", [b"\\", b'"', None])
 def test_a_quote_that_is_left_open_costs_only_its_own_line(later, escape):
@@ -150,6 +172,13 @@ def test_a_document_on_one_line_is_read_by_many_tasks(spark, table, small_blocks
     assert max(task["count"] for task in per_task) < 4000
 
 
+def test_a_record_beyond_the_limit_fails_the_read_instead_of_vanishing(spark, table):
+    definition = table(f"<row><s>{'x ' * 3000}</s></row>;<row><s>&lt;</s></row>;", "XML", {"line.delim": ";"}, ROW_TAG)
+    assert_rows(scan_table(spark, definition, ReadOptions(strict=True)).select(F.length("s")), [(5999,), (1,)])
+    with pytest.raises(PySparkException, match="/data has a record of more than 4096 bytes"):
+        scan_table(spark, definition, ReadOptions(max_record_bytes=4096)).collect()
+
+
 def test_one_open_quote_in_a_large_file_is_one_reject_or_a_named_error(spark, table, small_blocks):
     lines = [f"{n},plain" for n in range(50_000)]
     lines[1] = '1,"open'
