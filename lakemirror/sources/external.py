@@ -146,10 +146,7 @@ def _in_waves(
     store = Store(spark, out_dir or new_folder(spark, "waves"), {"plan": plan_schema})
     version = store.latest()
     if not version.number:
-        files = materialize(files)
-        paths = numbered(files.select(_PATH).distinct(), [], [_PATH], _WAVE)
-        waves = paths.withColumn(_WAVE, F.expr(f"({_WAVE} - 1) div {options.files_per_scan}"))
-        version = version.commit({"plan": files.join(waves, _PATH).orderBy(_PATH)})
+        version = version.commit({"plan": _with_waves(materialize(files), options.files_per_scan)})
     plan = version.read("plan")
     n_waves = (plan.agg(F.max(_WAVE)).first()[0] or 0) + 1
     for wave in range(min(version.number, n_waves) - 1, n_waves):
@@ -162,6 +159,14 @@ def _in_waves(
     return version.read("rows").toDF(*rows.columns)
 
 
+def _with_waves(files: DataFrame, paths_per_wave: int) -> DataFrame:
+    """Add the number of each file's wave, and order the files by it."""
+    if files.count() <= paths_per_wave:
+        return files.withColumn(_WAVE, F.lit(0).cast("bigint"))
+    paths = numbered(files.select(_PATH).distinct(), [], [_PATH], _WAVE)
+    return files.join(paths.withColumn(_WAVE, F.expr(f"({_WAVE} - 1) div {paths_per_wave}")), _PATH).orderBy(_PATH)
+
+
 def _read_at_once(files: DataFrame, definition: TableDefinition, options: ReadOptions) -> DataFrame:
     spark, vals = files.sparkSession, F.col(_VALS) if definition.partition_keys else F.array().cast("array<string>")
     if needs_framing(definition, options):
