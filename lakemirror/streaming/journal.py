@@ -27,11 +27,6 @@ def since_reset(events: DataFrame, resets: DataFrame) -> DataFrame:
     return marked.where("reset_seq is null or seq >= reset_seq").select(*events.columns, "reset_seq")
 
 
-def in_log_order(events: DataFrame) -> DataFrame:
-    """Events laid out so that a search for recent ones skips the files of all others."""
-    return events.repartitionByRange("seq").sortWithinPartitions("seq")
-
-
 class ChangeJournal(Consumer):
     """Keeps the whole events of the tables in scope, each once, and discards those that a reset has made needless.
 
@@ -91,6 +86,7 @@ class ChangeJournal(Consumer):
     def _commit(self, version: Version, rewrite: bool) -> None:
         version = version.whole()
         if rewrite:
-            version = version.stage({"events": in_log_order(self._needed(version).drop("acting_db", "reset_seq"))})
+            # In this order, a search for repeats of recent events skips the files of all others.
+            version = version.stage({"events": self._needed(version).drop("acting_db", "reset_seq").orderBy("seq")})
         version.commit()
         self.store.release(list(self.schemas), self.keep_versions)

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from lakemirror.functions import events as log
 from lakemirror.functions.locations import absolute_location
 from lakemirror.mirror import DEFINITION_TABLES, MIRROR_SCHEMAS, Mirror, own_roots
-from lakemirror.operators.admission import accepted, after_last_seen, event_rejections, mirror_entry, once, vet_events
+from lakemirror.operators.admission import accepted, after_last_seen, event_rejections, mirror_entry, vet_events
 from lakemirror.operators.keyed import skew_join, stacked
 from lakemirror.operators.manifest import list_files, near, table_places
 from lakemirror.operators.placement import Warehouse
@@ -27,7 +27,7 @@ from lakemirror.storage.scratch import materialize
 from lakemirror.storage.store import Version
 from lakemirror.streaming import state
 from lakemirror.streaming.consumer import Consumer, unseen
-from lakemirror.streaming.journal import in_log_order, since_reset
+from lakemirror.streaming.journal import since_reset
 
 
 class Replicator(Consumer):
@@ -85,16 +85,15 @@ class Replicator(Consumer):
             "origins": partial(state.merge_origins, version, tables, events),
             "column_changes": partial(state.merge_column_changes, version, tables, events),
         }
+        if version.has_doubled("journal"):
+            in_force["journal"] = partial(_trimmed_journal, version.whole())
         version = version.stage(in_force, appended)
         version = version.stage({"tables": state.merge_tables(version, tables)})
 
         has_files = self.listing or version.has("files") or version.has("pending_listings")
         follows_files = has_files and not self.definitions_only
         listed = {"pending_listings": self._listings(version, events)} if follows_files else {}
-        replaced = {"roots": own_roots(version.read("tables"))}
-        if version.has_doubled("journal"):
-            replaced["journal"] = _trimmed_journal(version.whole())
-        after = Mirror(version.commit(replaced, listed), self.warehouse.settings)
+        after = Mirror(version.commit({"roots": own_roots(version.read("tables"))}, listed), self.warehouse.settings)
         self.store.release(["journal"], keep_versions=1)
         if after.is_worth_folding:
             after.folded().publish()
@@ -133,9 +132,9 @@ class Replicator(Consumer):
 
 
 def _trimmed_journal(version: Version) -> DataFrame:
-    """The events that may still define a table or be delivered again. Refused ones are in the audit."""
-    needed = since_reset(accepted(version.read("journal")), version.read("progress"))
-    return in_log_order(once(needed).drop("reset_seq"))
+    """What later batches ask of the events that still count: that they were seen, and which table they would define."""
+    events = accepted(version.read("journal")).select("seq", "acting_db", "tbl", "defines", "definition")
+    return since_reset(events, version.read("progress")).drop("reset_seq")
 
 
 def _newly_refused(version: Version, events: DataFrame) -> DataFrame:
