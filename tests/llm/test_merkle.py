@@ -33,8 +33,8 @@ def test_groups_that_end_at_before_and_after_the_edge_of_a_block_or_tier(spark,
     assert_manifest(spark, rows, block_height=2)
 
 
-def test_odd_rows(spark):
-    assert_manifest(spark, ODD_ROWS)
+def test_odd_rows_and_a_text_of_twenty_megabytes(spark):
+    assert_manifest(spark, [*ODD_ROWS, {"doc_id": 30, "text": "é" * 10_000_000, "n_chars": 10_000_000}])
 
 
 def test_a_lone_row_is_its_own_root_and_no_rows_have_none(spark):

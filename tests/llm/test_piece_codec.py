@@ -13,7 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from lakemirror.llm import jobs
 from lakemirror.llm.backtracking import Backtracker
 from lakemirror.llm.piece_codec import PieceCodec, decode_documents, encode_documents, round_trip
-from tests.llm.corpora import ODD_ROWS, documents
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents
 from tests.support.rows import assert_rows
 
 CHARACTERS = " \n\t\r\0.,-=01aeinrst\u2581é漢🙂\U0010ffff\ufffd\ufeff"
@@ -71,6 +71,12 @@ def test_odd_rows_there_and_back(spark, library, model_path):
     assert_rows(decoded, [(doc_id, text) for doc_id, _, text in expected])
 
 
+def test_a_text_of_twenty_megabytes(spark, library, model_path):
+    text = " ".join([LONG_TEXT] * 48)
+    found = round_trip(documents(spark, [{"text": text}]), model_path).selectExpr("size(ids)", "sha2(decoded, 256)")
+    assert_rows(found, [(48 * len(library.encode(LONG_TEXT)), hashlib.sha256(text.encode()).hexdigest())])
+
+
 def test_no_rows_and_null_ids(spark, model_path):
     assert round_trip(documents(spark, []), model_path).collect() == []
     rows = [(1, None, "extra"), (2, [None, 1, 272], "extra")]
