@@ -1,6 +1,7 @@
 """From files in storage, through a mirror, to a query."""
 
 from datetime import date
+from unittest.mock import Mock
 from urllib.parse import unquote
 
 import pytest
@@ -175,6 +176,7 @@ def daily(spark, tmp_path_factory):
         ("day between '2025-03-03' and '2025-03-14' and day != '2025-03-04'", [3, *range(5, 15)]),
         ("at in (timestamp_ntz '2025-03-09 02:30:00', timestamp_ntz '2025-03-10 02:30:00') and rate < 10.5", [9]),
         ("`a.b` like 'v1%' and rate is null and `a.b` <=> 'v1'", [1]),
+        ("day in (select day from sales.t1 where day < '2025-03-07')", [1, 2, 3, 4, 5, 6]),
     ],
 )
 def test_comparisons_select_among_many_partitions(daily, condition, days):
@@ -183,6 +185,14 @@ def test_comparisons_select_among_many_partitions(daily, condition, days):
     assert opened(rows) == sorted(f"p{day}/f" for day in days)
 
 
+def test_sql_warns_and_reads_every_partition_if_filters_cannot_be_noted(daily, monkeypatch):
+    monkeypatch.setattr("lakemirror.sources.pushdown.arrow_location", Mock(side_effect=OSError("no client library")))
+    with pytest.warns(UserWarning, match="no client library"):
+        rows = query_mirror(daily, "select n from sales.t1 where day = '2025-03-05'")
+    assert_rows(rows, [(5,)])
+    assert len(opened(rows)) == 20
+
+
 def test_waves_hold_few_paths_and_go_on_where_they_were_stopped(daily, tmp_path):
     waves, options = [], ReadOptions(files_per_scan=7)
 
