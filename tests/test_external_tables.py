@@ -176,7 +176,6 @@ def daily(spark, tmp_path_factory):
         ("day between '2025-03-03' and '2025-03-14' and day != '2025-03-04'", [3, *range(5, 15)]),
         ("at in (timestamp_ntz '2025-03-09 02:30:00', timestamp_ntz '2025-03-10 02:30:00') and rate < 10.5", [9]),
         ("`a.b` like 'v1%' and rate is null and `a.b` <=> 'v1'", [1]),
-        ("day in (select day from sales.t1 where day < '2025-03-07')", [1, 2, 3, 4, 5, 6]),
     ],
 )
 def test_comparisons_select_among_many_partitions(daily, condition, days):
@@ -185,6 +184,12 @@ def test_comparisons_select_among_many_partitions(daily, condition, days):
     assert opened(rows) == sorted(f"p{day}/f" for day in days)
 
 
+def test_a_filter_selects_the_files_of_both_sides_of_a_join(daily):
+    rows = query_mirror(daily, "select b.n from sales.t1 a join sales.t1 b using (day) where a.day < '2025-03-07'")
+    assert_rows(rows, zip(range(1, 7)))
+    assert opened(rows) == [f"p{day}/f" for day in range(1, 7)]
+
+
 def test_sql_warns_and_reads_every_partition_if_filters_cannot_be_noted(daily, monkeypatch):
     monkeypatch.setattr("lakemirror.sources.pushdown.arrow_location", Mock(side_effect=OSError("no client library")))
     with pytest.warns(UserWarning, match="no client library"):
