@@ -100,6 +100,7 @@ class PieceCodec:
         """The text of each list of ids."""
         flat = ids.flatten().to_numpy()
         data, piece_bounds = ragged.flat_bytes(self._surfaces.take(flat))
+        data = _parted_at_controls(data, piece_bounds)
         bounds = piece_bounds[ragged.bounds_of(ids.value_lengths().to_numpy())]
         is_prefixed = np.diff(bounds) > 0
         first_visible = np.searchsorted(piece_bounds, bounds[:-1][is_prefixed], side="right") - 1
@@ -139,5 +140,15 @@ class PieceCodec:
         return ragged.lists(ids, np.append(0, np.cumsum(n_ids)[is_foreign][is_end]))
 
 
+def _parted_at_controls(data: np.ndarray, piece_bounds: np.ndarray) -> np.ndarray:
+    """A control id spells nothing but ends a character, so a byte that would continue one after it is made invalid."""
+    following = piece_bounds[1:][piece_bounds[1:] == piece_bounds[:-1]]
+    following = following[following < len(data)]
+    if len(stranded := following[data[following] & 0xC0 == 0x80]):
+        data = data.copy()
+        data[stranded] = 0xFF
+    return data
+
+
 def _codec(model_path: str) -> PieceCodec:
     return kept_by_worker(PieceCodec, model_path)

@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
@@ -50,6 +50,7 @@ def test_every_piece_and_every_run_of_one_character(codec, library):
 
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.lists(st.sampled_from([0, 1, 2, 35, 28705]) | st.integers(0, 300) | st.integers(0, 31999))))
+@example([[197, 1, 131], [197, 131, 2], [229, 153, 132]])
 def test_any_ids_get_the_text_of_the_library(codec, library, lists):
     decoded = codec.decode(pa.array(lists, pa.list_(pa.int32())))
     assert decoded.to_pylist() == [library.decode(ids) if ids else "" for ids in lists]
