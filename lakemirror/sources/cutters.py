@@ -151,7 +151,7 @@ class QuotedRecords(Lines):
             position += len(self._separator)
 
 
-_NAME = rb"[A-Za-z_:\x80-\xff][\w.:\x80-\xff-]*+"
+_NAME = rb"[A-Za-z_:\x80-\xff][\w.:\x80-\xff-]{0,999}+"
 _IN_TAG = _any_run(rb"""[^<>"']++|"[^<"]*+"?|'[^<']*+'?""")
 _SPACE = _any_run(rb"[ \t\r\n]++")
 _DOCTYPE = rb"<!DOCTYPE[^\[<>]*+(?:\[[^\]]*+\]?\s*+)?>?"

@@ -126,6 +126,11 @@ def test_a_quote_that_is_left_open_costs_only_its_own_line(later, escape):
     assert list(records_in(quoted(escape), "\n".join(records))) == records
 
 
+def test_what_is_too_long_for_a_name_is_no_tag():
+    records = ["<" + "x" * 2000 + ">", "<row/>"]
+    assert list(records_in(Elements(b"row", PATIENCE), "".join(records))) == records
+
+
 def test_marks_may_be_any_character():
     cutter = QuotedRecords(("¶".encode(),), "§".encode(), "¬".encode(), "«".encode(), PATIENCE)
     assert list(records_in(cutter, "©§«a¶¬«b«¶°")) == ["©§«a¶¬«b«", "°"]
