@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from lakemirror.session import ship_package
 
@@ -89,7 +89,7 @@ def chunks(batches: Batches, column: str = "text", size: int = CHUNK_BYTES) -> B
             yield batch.slice(start, end - start)
 
 
-def arrow_function(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
+def arrow_function(compute: Callable[..., pa.Array], returns: str | DataType) -> Callable[..., Column]:
     """A column function from one that maps Arrow arrays to an array of the same length."""
     ship_package(SparkSession.active())
     return F.arrow_udf(lambda *arrays: compute(*arrays), returns)
