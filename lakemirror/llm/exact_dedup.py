@@ -2,21 +2,22 @@
 
 The state has one entry per digest, in RocksDB and without expiry: the id and location of the first row that had the
 digest, the row that stays, and a count. It holds no text. A row whose digest is known is a hit; both texts are then
-fetched by their locations and compared in full, so that colliding digests can never merge different texts.
+fetched by their locations and compared in full, so that colliding digests can never merge different texts. Of the
+files of earlier deliveries, only the row groups that hold such a text are read again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lakemirror.llm.batches import lower_a_to_z, whole_text
-from lakemirror.llm.tables import join_numbers, saved
+from lakemirror.llm.in_place import fetch_texts, join_in_place
+from lakemirror.llm.tables import saved
 from lakemirror.operators.keyed import greatest_per, skew_join, stacked
 from lakemirror.sources.arrivals import FILES_PER_BATCH, file_stream
 from lakemirror.storage.filesystem import Folder, literal_glob
@@ -48,7 +49,8 @@ class ExactDeduplicator:
     Texts are equal if they are identical once A to Z are lower-cased; null equals empty. Of equal texts the row with
     the greatest doc_id stays, a null id being the least; of repeated rows, exactly one. Files may be added to the
     source but not changed. ``key_digits`` of the hexadecimal SHA-256 key the state: fewer make it smaller and
-    collisions likelier, but never change the result.
+    collisions likelier, but never change the result. Other columns play no part, whatever their names, and no rows
+    give no decisions. A very long text is held whole, and takes time and memory in proportion.
     """
 
     def __init__(self, spark: SparkSession, source: str, folder: str, key_digits: int = 32):
@@ -92,22 +94,16 @@ class ExactDeduplicator:
         hits = skew_join(rows.where("group_size is null").select("key", "place"), firsts, ["key"])
         hits = saved(hits.where("place != first"), "hits")
 
-        texts = self._fetch(hits.select(F.explode(F.array("place", "first")).alias("place")))
-        known = texts.select(F.col("place").alias("first"), F.col("variant").alias("known"))
-        compared = skew_join(hits.join(texts, "place"), known, ["first"])
-        collisions = compared.where("variant != known").select("key", "place", "variant")
+        # Grouping compares all bytes, and a task hands on only one of its copies of a text.
+        variants = _variants(hits).select("key", "variant").distinct()
+        colliding = saved(variants.groupBy("key").count().where("count > 1").select("key"), "colliding")
+        if colliding.isEmpty():
+            return
+        texts = saved(_variants(skew_join(hits, colliding, ["key"], "left_semi")), "hit-texts")
+        known = texts.where("is_first").select("key", F.col("variant").alias("known"))
+        collisions = skew_join(texts, known, ["key"]).where("variant != known").select("key", "place", "variant")
         collisions.write.parquet(self._folder.url(f"collisions/batch={batch_no}"), mode="overwrite")
 
-    def _fetch(self, places: DataFrame) -> DataFrame:
-        """The normalized text, as ``variant``, at each of the ``places``. Only their files are opened."""
-        files = [literal_glob(unquote(row.file)) for row in places.select("place.file").distinct().collect()]
-        if not files:
-            return no_rows(self.spark, f"place {_PLACE}, variant string")
-        docs = _texts(self.spark.read.parquet(*files)).withColumn("at", F.xxhash64("place"))
-        wanted = saved(places.select(F.xxhash64("place").alias("at")).distinct(), "wanted")
-        found = join_numbers(docs, wanted, ["at"], "left_semi").drop("at")
-        return saved(found.select("place", _normalized().alias("variant")), "hit-texts")
-
     def _read(self, folder: str, table: str) -> DataFrame:
         if not self._folder.exists(folder):
             return no_rows(self.spark, _TABLES[table])
@@ -142,8 +138,8 @@ class ExactDeduplicator:
         """The source's rows with all their columns, but for those found to be copies."""
         docs = self.spark.read.parquet(self._source)
         docs = docs.select(F.struct("*").alias("doc"), _identity(_place(docs)))
-        copies = saved(self._judged().where("place != keeper").select(_identity(F.col("place"))), "copies")
-        return join_numbers(docs, copies, ["identity"], "left_anti").select("doc.*")
+        copies = self._judged().where("place != keeper").select(_identity(F.col("place")))
+        return join_in_place(docs, copies, ["identity"], "left_anti").select("doc.*")
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
@@ -154,6 +150,15 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     return deduplicator.catch_up().kept_documents()
 
 
+def _variants(hits: DataFrame) -> DataFrame:
+    """The key, place and normalized text, as ``variant``, of each hit, and once of the row that ``is_first`` of a key."""
+    firsts = hits.selectExpr("key", "first as place", "true as is_first").distinct()
+    places = hits.selectExpr("key", "place", "false as is_first").union(firsts)
+    file = F.url_decode(F.replace("place.file", F.lit("+"), F.lit("%2B")))
+    texts = fetch_texts(places.select("*", file.alias("file"), "place.row")).withColumn("text", whole_text())
+    return texts.select("key", "place", "is_first", _normalized().alias("variant"))
+
+
 def _place(docs: DataFrame) -> Column:
     """The id of a row that is being read from a file, and where it lies."""
     metadata = docs.metadataColumn("_metadata")

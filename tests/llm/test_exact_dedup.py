@@ -51,6 +51,23 @@ def test_colliding_digests_never_merge_different_texts_across_restarts(spark, so
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_later_delivery_reads_only_the_row_groups_of_its_hits(spark, source, tmp_path):
+    rows, earlier = numbered(f"text {n}" for n in range(100)), source / "0.parquet"
+    pq.write_table(arrow_documents(rows), earlier, row_group_size=10)
+    deduplicator = ExactDeduplicator(spark, str(source), str(tmp_path / "state")).catch_up()
+
+    # The texts of all other row groups are destroyed for the test, so that reading one would fail.
+    metadata = pq.read_metadata(earlier)
+    with earlier.open("r+b") as file:
+        for group in set(range(10)) - {3, 7}:
+            texts = metadata.row_group(group).column(1)
+            file.seek(texts.dictionary_page_offset)
+            file.write(b"\xff" * texts.total_compressed_size)
+    later = [{"doc_id": 100 + n, "text": text} for n, text in enumerate(["TEXT 30", "text 79", "text 79", "new"])]
+    deliver(source, later)
+    assert_rows(deduplicator.catch_up().decisions(), brute_force(rows + later))
+
+
 def test_a_crash_within_a_batch_loses_and_doubles_nothing(spark, source, tmp_path):
     class Crashing(ExactDeduplicator):
         def _record(self, batch, batch_no):
