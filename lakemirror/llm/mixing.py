@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemirror.llm.batches import map_texts, whole_text
-from lakemirror.llm.tables import count_below, join_numbers, n_partitions, saved
+from lakemirror.llm.in_place import join_in_place
+from lakemirror.llm.tables import count_below, n_partitions, saved
 from lakemirror.llm.words import count_words
 from lakemirror.operators.ordered import Ordered, numbered
 
@@ -73,7 +74,7 @@ class Mix:
         copies = F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_copies")
         counts = self.usage().where("size > 0").groupBy(F.col("content_key").alias("_key")).agg(copies)
         keyed = docs.select(F.struct("*").alias("_doc"), _content_key().alias("_key"))
-        joined = join_numbers(keyed, saved(counts.where("_copies > 0"), "copies"), ["_key"])
+        joined = join_in_place(keyed, saved(counts.where("_copies > 0"), "copies"), ["_key"])
         return joined.select("_doc", F.explode(F.sequence(F.lit(1), "_copies"))).select("_doc.*")
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from lakemirror.llm import ragged
 from lakemirror.llm.batches import Batches, chunks, map_batches, whole_text
 from lakemirror.llm.bin_slack import Pattern, minimum_slack_patterns
-from lakemirror.llm.tables import join_numbers, saved
+from lakemirror.llm.in_place import join_in_place
+from lakemirror.llm.tables import saved
 from lakemirror.llm.tokens import Encoding
 from lakemirror.operators.ordered import numbered
 
@@ -76,8 +77,8 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     narrow = keyed.select("_piece", "length", "doc_id", "start", F.xxhash64("doc_id", "start").alias("draw"))
     order = ["draw", "doc_id", "start", "_piece"]
     ranked = numbered(narrow, ["length"], order, "rank").select("_piece", "length", "rank")
-    places = saved(map_batches(ranked, take_seats, "_piece long, sequence_id long, offset long"), "places")
-    return join_numbers(keyed, places, ["_piece"]).select(*pieces.columns, "sequence_id", "offset")
+    places = map_batches(ranked, take_seats, "_piece long, sequence_id long, offset long")
+    return join_in_place(keyed, places, ["_piece"]).select(*pieces.columns, "sequence_id", "offset")
 
 
 def _seats(patterns: Iterable[Pattern]) -> np.ndarray:

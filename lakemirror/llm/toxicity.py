@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lakemirror.llm import ragged
 from lakemirror.llm.batches import Batches, chunks, lower_a_to_z, map_batches, map_texts, whole_text
+from lakemirror.llm.in_place import join_in_place
 from lakemirror.llm.mentions import SPACING_KNOTS, STAND_INS, Context, Mentions, Passage
 from lakemirror.llm.tables import join_numbers, saved, uniform
 from lakemirror.storage.scratch import no_rows
@@ -85,7 +86,7 @@ class ToxicityModel:
         """
         is_toxic = F.max(F.col("toxic").cast("boolean")).alias("toxic")
         verdicts = saved(labels.where("toxic is not null").groupBy("doc_id").agg(is_toxic), "labels")
-        copies = join_numbers(docs.select("doc_id", "text"), verdicts, ["doc_id"])
+        copies = join_in_place(docs.select("doc_id", "text"), verdicts, ["doc_id"])
         by_text = copies.groupBy(lower_a_to_z(whole_text()).alias("text"), "toxic")
         distinct = by_text.agg(F.min("doc_id").alias("doc_id")).withColumn("text_id", F.monotonically_increasing_id())
         labelled = saved(distinct, "labelled")
