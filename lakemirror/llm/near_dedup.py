@@ -8,6 +8,9 @@ link is confirmed on the full shingle sets.
 Only components are wanted, so pairs within a known component are never compared. Documents are first tried against a
 pivot, which joins a group of near copies with one comparison each. A node then counts as small if little of it lies
 outside its largest component.
+
+Shared boilerplate fills nodes with documents that are too alike to part and too different to link. An exact filter on
+their rare shingles spares comparing those with each other.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ from pyspark.sql import functions as F
 
 from lakemirror.llm import ragged, shingles
 from lakemirror.llm.batches import Batches, chunks, map_batches, map_texts, whole_text
+from lakemirror.llm.in_place import join_in_place
+from lakemirror.llm.rare_shingles import RareShingles
 from lakemirror.llm.shingles import N_TOKENS, TOKEN_TYPE
 from lakemirror.llm.tables import join_numbers, n_partitions, saved
 from lakemirror.operators.graphs import connected_components
@@ -34,7 +39,6 @@ from lakemirror.operators.keyed import extremes, greatest_per, skew_join, stacke
 _TOKENS_PER_STEP = 3
 # Nodes are measured in documents of up to this many shingles; a longer one weighs as much as several.
 _SHINGLES_PER_WEIGHT = 256
-_IS_OUTSIDE = "component != largest"
 
 
 @dataclass(frozen=True)
@@ -56,6 +60,10 @@ class ChosenPaths:
         if not (0 < self.threshold < 1 and 0 < self.recall < 1 and self.width > 0 and self.leaf_size > 0):
             raise ValueError("threshold and recall must lie between 0 and 1, and width and leaf_size be positive")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
     @property
     def tile_size(self) -> int:
         """A task compares two tiles at a time, each about as large as this many short documents."""
@@ -87,7 +95,8 @@ def near_duplicates(docs: DataFrame, join: ChosenPaths = ChosenPaths()) -> DataF
 
     Words are separated by ASCII white space, with A to Z lower-cased. A text with too few words for a shingle is one
     shingle. A null text, a text without words and a null id are linked with nothing. Rows that share an id are one
-    document, represented by one of their texts, the same in every run. No rows give no rows.
+    document, represented by one of their texts, the same in every run. Other columns are ignored, and no rows give
+    none. A very long text is held whole, and takes time and memory in proportion to its words.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text()).withColumn("text_key", F.xxhash64("doc_id", "text"))
     sketches = saved(_sketch(texts, join), "sketches")
@@ -101,10 +110,14 @@ def near_duplicates(docs: DataFrame, join: ChosenPaths = ChosenPaths()) -> DataF
 
     # Most documents meet no other, and their texts aren't needed again.
     nodes = _meetings(_roots(sets, join))
-    met = join_numbers(texts, nodes.select("text_key"), ["text_key"], "left_semi").drop("text_key")
-    met = saved(met.dropDuplicates(["doc_id"]) if ids_repeat else met, "met-texts")
+    if ids_repeat:
+        chosen = sets.join(nodes, "doc_id", "left_semi")
+        met = join_in_place(texts, chosen, ["text_key"], "left_semi").dropDuplicates(["doc_id"])
+    else:
+        met = join_in_place(texts, nodes, ["doc_id"], "left_semi")
+    met = saved(met.select("doc_id", "text"), "met-texts")
 
-    components = _with_components(sets.select("digest", "doc_id"), _components(nodes.drop("text_key"), sets, met, join))
+    components = _with_components(sets.select("digest", "doc_id"), _components(nodes, sets, met, join))
     found = skew_join(sketches, components.select("digest", "component"), ["digest"], "left")
     component_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     kept = component_id.eqNullSafe(F.col("doc_id"))
@@ -113,9 +126,9 @@ def near_duplicates(docs: DataFrame, join: ChosenPaths = ChosenPaths()) -> DataF
 
 def drop_near_copies(docs: DataFrame, join: ChosenPaths = ChosenPaths()) -> DataFrame:
     """The rows of ``docs`` whose ids :func:`near_duplicates` keeps."""
-    copies = saved(near_duplicates(docs, join).where("not kept").select("doc_id"), "near-copies")
+    copies = near_duplicates(docs, join).where("not kept")
     keyed = docs.select("doc_id", F.struct("*").alias("doc"))
-    return join_numbers(keyed, copies, ["doc_id"], "left_anti").select("doc.*")
+    return join_in_place(keyed, copies, ["doc_id"], "left_anti").select("doc.*")
 
 
 def _sketch(texts: DataFrame, join: ChosenPaths) -> DataFrame:
@@ -138,12 +151,13 @@ def _components(nodes: DataFrame, sets: DataFrame, texts: DataFrame, join: Chose
 
     # Leaves of very many tiles get further pivots, for as long as each try settles half of what is left of them.
     is_crowded, n_before = F.col("n_outside") > 4 * join.tile_size, math.inf
-    while 0 < (n_crowded := leaves.where(is_crowded).where(_IS_OUTSIDE).count()) <= n_before / 2:
+    while 0 < (n_crowded := leaves.where(is_crowded).where("is_outside").count()) <= n_before / 2:
         links = _confirm(_nearest_pivots(leaves.where(is_crowded), seed=n_crowded), texts, join)
         known, n_before = connected_components(links.union(known)), n_crowded
         members = _with_components(leaves.select("node", "doc_id", "weight", "tokens"), known)
         leaves = saved(_unsettled(members), "members")
-    return connected_components(_confirm(_suspects(leaves, join), texts, join).union(known))
+    suspects = _suspects(_thinned(leaves, texts, join), join)
+    return connected_components(_confirm(suspects, texts, join).union(known))
 
 
 def _leaves(members: DataFrame, join: ChosenPaths) -> DataFrame:
@@ -163,6 +177,35 @@ def _leaves(members: DataFrame, join: ChosenPaths) -> DataFrame:
     return stacked(*leaves, members)
 
 
+def _thinned(leaves: DataFrame, texts: DataFrame, join: ChosenPaths) -> DataFrame:
+    """Leaves that hold all the links of ``leaves``, but fewer pairs where many documents share boilerplate.
+
+    Distinctive documents meet in a small leaf for each rare shingle, and needn't be compared with each other elsewhere.
+    Where they outweigh the largest component, they take its place as the inside of the leaf.
+    """
+    # Counting a document's shingles is worth it only if it would be compared with many of its own length.
+    n_rivals = F.col("n_outside") / F.col("weight")
+    if leaves.where(n_rivals > join.tile_size).isEmpty():
+        return leaves
+    crowd = leaves.where(n_rivals > join.leaf_size).select("doc_id", "component", "weight", "tokens").distinct()
+    crowd = saved(crowd, "crowd")
+    docs = texts.join(crowd.select("doc_id", "component"), "doc_id").repartition(n_partitions(texts), "doc_id")
+    rare = RareShingles.of(docs, join.width, join.exact_threshold, max_group=join.tile_size)
+    met = rare.groups.select(F.xxhash64("doc_ids").alias("node"), F.explode("doc_ids").alias("doc_id"))
+
+    distinctive = saved(rare.distinctive.withColumn("is_common", F.lit(False)), "distinctive")
+    marked = leaves.join(distinctive, "doc_id", "left").fillna(True, ["is_common"])
+    sizes = marked.where("is_common").groupBy("node").agg(F.sum("weight").alias("n_common"))
+    n_outside = F.least("n_common", "n_outside")
+    sides = {
+        "is_outside": F.expr("if(n_common < n_outside, is_common, is_outside)"),
+        "n_inside": F.col("n_inside") + F.col("n_outside") - n_outside,
+        "n_outside": n_outside,
+    }
+    rest = join_numbers(marked, saved(sizes, "common"), ["node"]).withColumns(sides).select(leaves.columns)
+    return stacked(rest, _unsettled(skew_join(met, crowd, ["doc_id"])))
+
+
 def _token(place: Column, tokens: str = "tokens") -> Column:
     return F.substring(tokens, place * TOKEN_TYPE.itemsize + 1, TOKEN_TYPE.itemsize)
 
@@ -175,7 +218,7 @@ def _roots(sets: DataFrame, join: ChosenPaths) -> DataFrame:
     path = [_token(F.when(has_own, first + step).otherwise(place)) for step, place in enumerate(drawn)]
     trees = sets.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(join.n_trees - 1))))
     weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT).alias("weight")
-    return trees.select(F.xxhash64("tree", *path).alias("node"), "doc_id", "text_key", weight)
+    return trees.select(F.xxhash64("tree", *path).alias("node"), "doc_id", weight)
 
 
 def _children(members: DataFrame, join: ChosenPaths) -> DataFrame:
@@ -206,7 +249,7 @@ def _nearest_pivots(members: DataFrame, seed: int) -> DataFrame:
     """Draw a pivot in each node, and pair each outside document with the one that has the most tokens like its own."""
     drawn = F.struct(F.xxhash64("node", "doc_id", F.lit(seed)), "doc_id", "component", "tokens")
     pivots = members.groupBy("node").agg(F.min(drawn).alias("drawn"))
-    met = skew_join(members.where(_IS_OUTSIDE), pivots, ["node"]).where("component != drawn.component")
+    met = skew_join(members.where("is_outside"), pivots, ["node"]).where("component != drawn.component")
     are_equal = F.filter(F.sequence(F.lit(0), F.lit(N_TOKENS - 1)), lambda n: _token(n) == _token(n, "drawn.tokens"))
     return _best_pairs(met.select("doc_id", F.col("drawn.doc_id").alias("pivot"), F.size(are_equal).alias("promise")))
 
@@ -223,34 +266,35 @@ def _with_components(rows: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of nodes that span components, with the weight inside and outside the node's ``largest`` one."""
+    """The members of nodes that span components, with the weight inside and outside the node's largest one."""
     parts = members.groupBy("node", "component").agg(F.sum("weight").alias("n"))
     sizes = parts.groupBy("node").agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("n"))
     sizes = sizes.selectExpr("node", "top.component as largest", "top.n as n_inside", "n - top.n as n_outside")
-    return skew_join(members, sizes.where("n_outside > 0"), ["node"])
+    joined = skew_join(members, sizes.where("n_outside > 0"), ["node"])
+    return joined.withColumn("is_outside", F.expr("component != largest")).drop("largest")
 
 
 def _suspects(leaves: DataFrame, join: ChosenPaths) -> DataFrame:
     """Compare the tokens of all pairs of a leaf that span components, and return groups of documents to confirm.
 
-    A leaf is cut into tiles inside and outside its largest component. Each outside tile meets all other tiles.
+    The inside and the outside of a leaf are cut into tiles. Each outside tile meets all other tiles.
     """
     min_equal = join.min_equal_tokens
 
     def compare(batches: Batches) -> Iterator[list]:
         for batch in batches:
-            doc_ids, components, tokens = batch["members"].flatten().flatten()
+            *columns, tokens = batch["members"].flatten().flatten()
             tokens = ragged.flat_bytes(tokens)[0].view(TOKEN_TYPE).reshape(-1, N_TOKENS)
             cuts = np.cumsum(batch["members"].value_lengths())[:-1]
-            tiles = zip(*(np.split(np.asarray(column), cuts) for column in (doc_ids, components, tokens)), strict=True)
+            tiles = zip(*(np.split(np.asarray(column), cuts) for column in (*columns, tokens)), strict=True)
             yield [[group for tile in tiles for group in _alike_groups(*tile, min_equal)]]
 
     n_outer, n_inner = (F.ceil(F.col(name) / join.tile_size) for name in ("n_outside", "n_inside"))
-    is_outside, draw = F.expr(_IS_OUTSIDE), F.xxhash64("doc_id")
+    is_outside, draw = F.col("is_outside"), F.xxhash64("doc_id")
     own = F.when(is_outside, F.pmod(draw, n_outer)).otherwise(n_outer + F.pmod(draw, n_inner))
     others = F.array_remove(F.sequence(F.lit(0), n_outer + F.when(is_outside, n_inner).otherwise(0) - 1), own)
     tiled = leaves.withColumn("other", F.explode(others)).withColumn("tiles", F.sort_array(F.array(own, "other")))
-    members = F.collect_list(F.struct("doc_id", "component", "tokens")).alias("members")
+    members = F.collect_list(F.struct("doc_id", "component", "is_outside", "tokens")).alias("members")
     tiles = tiled.repartition(n_partitions(leaves), "node", "tiles").groupBy("node", "tiles").agg(members)
     groups = map_batches(tiles.select("members"), compare, "doc_ids array<long>").distinct()
     # Groups are dealt out in order of size, so that no task gets many of the large ones.
@@ -258,10 +302,14 @@ def _suspects(leaves: DataFrame, join: ChosenPaths) -> DataFrame:
     return dealt.withColumn("task", F.col("group"))
 
 
-def _alike_groups(doc_ids: np.ndarray, components: np.ndarray, tokens: np.ndarray, min_equal: int) -> list[list[int]]:
-    """The pairs that may be links; or all their documents as one group, if that is shorter."""
-    n_equal = np.array([(row == tokens).sum(axis=1, dtype=np.uint8) for row in tokens])
-    pairs = doc_ids[np.argwhere((n_equal >= min_equal) & (components[:, None] < components))]
+def _alike_groups(
+    doc_ids: np.ndarray, components: np.ndarray, is_outside: np.ndarray, tokens: np.ndarray, min_equal: int
+) -> list[list[int]]:
+    """The pairs with an outside member that may be links; or all their documents as one group, if that is shorter."""
+    are_alike = np.zeros((len(tokens), len(tokens)), bool)
+    for one in np.flatnonzero(is_outside):
+        are_alike[one] = (tokens[one] == tokens).sum(axis=1, dtype=np.uint8) >= min_equal
+    pairs = doc_ids[np.argwhere((are_alike | are_alike.T) & (components[:, None] < components))]
     if not len(pairs):
         return []
     involved = np.unique(pairs)
@@ -271,7 +319,7 @@ def _alike_groups(doc_ids: np.ndarray, components: np.ndarray, tokens: np.ndarra
 
 def _confirm(groups: DataFrame, texts: DataFrame, join: ChosenPaths) -> DataFrame:
     """Compare the full shingle sets within ``groups``, and link each document ``a`` to the least ``b`` it reaches."""
-    threshold = Fraction(join.threshold).limit_denominator(1_000_000)
+    threshold = join.exact_threshold
 
     def members(batches: Batches) -> Iterator[tuple[int, int, np.ndarray]]:
         for chunk in chunks(batches):

@@ -51,15 +51,35 @@ def test_large_nodes_branch_or_are_tiled_and_lose_no_link(spark, as_if_large):
     assert_rows(near_duplicates(documents(spark, numbered(texts)), ChosenPaths(leaf_size=1)), brute_force(texts))
 
 
-@pytest.mark.parametrize("n_decoys", [0, 3])
-def test_a_large_group_of_near_copies_takes_few_comparisons_each(spark, monkeypatch, n_decoys):
-    confirm, n_texts = near_dedup._confirm, []
+@pytest.fixture
+def n_texts(monkeypatch):
+    """The size of every group whose texts are compared in full."""
+    confirm, sizes = near_dedup._confirm, []
 
     def counting(groups, *arguments):
-        n_texts.extend(len(group.doc_ids) for group in groups.collect())
+        sizes.extend(len(group.doc_ids) for group in groups.collect())
         return confirm(groups, *arguments)
 
     monkeypatch.setattr(near_dedup, "_confirm", counting)
+    return sizes
+
+
+def test_pages_that_share_only_boilerplate_are_not_compared_with_each_other(spark, n_texts):
+    boilerplate = prose("boilerplate", 200)
+    pages = [f"{boilerplate} {prose(seed, 50)}" for seed in range(400)]
+    # With 15 of a page's own words a variant is just linked with it, and with 14 just not.
+    variants = [f"{boilerplate} {prose(n, 15 - n % 2)} {prose(f'other {n}', 35 + n % 2)}" for n in range(20)]
+    # These have too little of their own to be told apart by it, and are linked only with each other.
+    stubs = [f"{boilerplate} {prose(f'stub {n}', 30)}" for n in range(2)]
+    texts = [*pages, *variants, *stubs]
+    expected = brute_force(texts)
+    assert sum(not kept for *_, kept in expected) == 11
+    assert_rows(near_duplicates(documents(spark, numbered(texts)), ChosenPaths(leaf_size=8)), expected)
+    assert sum(n_texts) < 25 * len(texts)
+
+
+@pytest.mark.parametrize("n_decoys", [0, 3])
+def test_a_large_group_of_near_copies_takes_few_comparisons_each(spark, n_texts, n_decoys):
     original = prose("original", 200)
     # Decoys have the least ids, so they are the first pivots, but they are just too short to be linked with the rest.
     decoys = [prose("original", 150 - n) for n in range(n_decoys)]
