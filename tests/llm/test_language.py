@@ -1,5 +1,6 @@
 """The two languages of the small tests are made up."""
 
+import string
 from itertools import pairwise, product
 
 import numpy as np
@@ -7,10 +8,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lakemirror.llm import jobs
+from lakemirror.llm import jobs, ragged
 from lakemirror.llm.crf import forward_backward
 from lakemirror.llm.language import LanguageIdentifier
-from tests.llm.corpora import ODD_ROWS, documents, numbered, prose, write_corpus
+from lakemirror.llm.words import split_words
+from tests.llm.corpora import ODD_ROWS, documents, numbered, prose, words_of, write_corpus
 from tests.support.rows import assert_rows
 
 SYLLABLES = {"aa": "ba de ki lo mu na pe ri so tu".split(), "zz": "schw ört ung zig eck pfl äh rst".split()}
@@ -46,6 +48,49 @@ def test_forward_backward_agrees_with_enumerating_all_labellings():
         assert actual == pytest.approx(expected)
 
 
+def plain_features(word):
+    bare = word.strip(string.punctuation.encode())
+    families = [ragged.hash_strings(pa.array([bare])).tolist()]
+    for size in range(1, 6):
+        grams = [int.from_bytes(bare[start : start + size]) for start in range(len(bare) - size + 1)]
+        families += [grams[:1], grams[-1:], grams] if size <= 3 else [grams[:1], grams[-1:]]
+    return [(key * 64 + n) * 0x9E3779B97F4A7C15 % 2**64 >> 46 for n, keys in enumerate(families) for key in keys]
+
+
+def all_labellings(crf, words):
+    """The probability of every way to label ``words``."""
+    scores = [crf.weights[:, plain_features(word)].sum(axis=1, dtype=float) for word in words]
+    weights = {
+        labels: np.exp(sum(map(np.take, scores, labels)) + sum(crf.transitions[step] for step in pairwise(labels)))
+        for labels in product(range(len(crf.transitions)), repeat=len(words))
+    }
+    return {labels: weight / sum(weights.values()) for labels, weight in weights.items()}
+
+
+def test_predictions_agree_with_enumerating_all_labellings(spark, identifier):
+    texts, expected = ["ok", "(Bade) 42 ok schwört, ungzig!", "漢字 q x", "kilo ok pfläh -- ok munape riso"], []
+    for text in texts:
+        words = [word for word in words_of(text) if any(map(str.isalpha, word.decode()))]
+        chances = all_labellings(identifier.crf, words).items()
+        shares = sum(chance * np.bincount(labels, minlength=2) for labels, chance in chances) / len(words)
+        expected.append((identifier.languages[shares.argmax()], pytest.approx(shares.max(), abs=1e-4)))
+    found = sorted(identifier.predict(documents(spark, numbered(texts))).collect())
+    assert [(row.lang_pred, row.score) for row in found] == expected
+
+
+def test_gradients_are_observed_minus_expected_counts(identifier):
+    text, truth, crf = "bade ok örtung ok", (1, 1, 0, 1), identifier.crf
+    by_feature, by_step = np.zeros(crf.weights.shape), np.zeros(crf.transitions.shape)
+    for labels, chance in all_labellings(crf, words_of(text)).items():
+        for word, label in zip(words_of(text), labels, strict=True):
+            np.add.at(by_feature[label], plain_features(word), (labels == truth) - chance)
+        for step in pairwise(labels):
+            by_step[step] += (labels == truth) - chance
+    gradients = crf.gradients(split_words(pa.array([text])), np.array(truth))
+    for actual, expected in zip(gradients, (by_feature, by_step), strict=True):
+        np.testing.assert_allclose(actual, expected, atol=1e-4)
+
+
 def test_switches_are_found_and_shared_words_take_the_language_around_them(spark, identifier):
     first = f"{prose(1, 4, SYLLABLES['aa'])} ok {prose(2, 4, SYLLABLES['aa'])}"
     second = f"{prose(3, 13, SYLLABLES['zz'])} ok {prose(4, 13, SYLLABLES['zz'])}"
