@@ -7,7 +7,7 @@ from lakemirror.plans.sync import Snapshot, publish_tables, sync_catalog
 from lakemirror.settings import Settings
 from lakemirror.sources.definition import Field, ReadOptions, TableDefinition, fields
 from lakemirror.sources.export import Export
-from lakemirror.sources.external import read_table, scan_in_waves
+from lakemirror.sources.external import read_table, scan_in_waves, scan_location_in_waves
 from lakemirror.sources.formats import follow_table, scan_table, stream_table
 from lakemirror.sources.listing import list_storage, walk_storage
 from lakemirror.sources.quarantine import RecordQuarantine, scan_rejects
@@ -41,6 +41,7 @@ __all__ = [
     "query_mirror",
     "read_table",
     "scan_in_waves",
+    "scan_location_in_waves",
     "scan_rejects",
     "scan_table",
     "stream_table",

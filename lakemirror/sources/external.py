@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable
+from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +19,7 @@ from lakemirror.operators.ordered import Ordered, numbered
 from lakemirror.sources.definition import Field, ReadOptions, TableDefinition
 from lakemirror.sources.formats import SOURCE_FILE, bind_records, framed_records, needs_framing, scan_files
 from lakemirror.sources.framing import is_read_by_tasks
+from lakemirror.sources.listing import list_storage
 from lakemirror.storage.filesystem import as_readers_spell
 from lakemirror.storage.scratch import materialize, new_folder
 from lakemirror.storage.store import Store
@@ -112,6 +114,21 @@ def scan_in_waves(
     return _in_waves(*_selection(mirror, db, tbl, where, options), step, out_dir)
 
 
+def scan_location_in_waves(
+    spark: SparkSession,
+    definition: TableDefinition,
+    step: Callable[[DataFrame], DataFrame],
+    options: ReadOptions = ReadOptions(),
+    out_dir: str | None = None,
+) -> DataFrame:
+    """:func:`scan_in_waves` for a table that no mirror has: the data columns of all files under its location.
+
+    The executors list the location, so unlike in :func:`~.formats.scan_table` no process holds all of its paths.
+    """
+    files = list_storage(spark, definition.location).select("path", "size").toDF(_PATH, _SIZE)
+    return _in_waves(files, replace(definition, partition_keys=()), options, step, out_dir)
+
+
 def _selection(
     mirror: Mirror, db: str, tbl: str, where: Column | str | None, options: ReadOptions | None
 ) -> tuple[DataFrame, TableDefinition, ReadOptions]:
