@@ -9,6 +9,7 @@ from lakemirror.sources.definition import Field, ReadOptions, TableDefinition, f
 from lakemirror.sources.export import Export
 from lakemirror.sources.external import read_table, scan_in_waves, scan_location_in_waves
 from lakemirror.sources.formats import follow_table, scan_table, stream_table
+from lakemirror.sources.integrity import damaged_files
 from lakemirror.sources.listing import list_storage, walk_storage
 from lakemirror.sources.quarantine import RecordQuarantine, scan_rejects
 from lakemirror.sources.sql import query_mirror
@@ -34,6 +35,7 @@ __all__ = [
     "TableTotals",
     "Warehouse",
     "__version__",
+    "damaged_files",
     "fields",
     "follow_table",
     "list_storage",

@@ -16,6 +16,7 @@ from lakemirror.operators.maintenance import touch_table
 from lakemirror.session import session_builder
 from lakemirror.settings import STANDARD, Settings
 from lakemirror.sources.external import of_table, read_table
+from lakemirror.sources.integrity import damaged_files
 from lakemirror.sources.listing import list_storage
 from lakemirror.sources.quarantine import RecordQuarantine
 from lakemirror.sources.sql import find_table, query_mirror
@@ -83,6 +84,12 @@ def _quarantine(spark: SparkSession, mirror_dir: str, out_dir: str) -> DataFrame
     return quarantine.summary()
 
 
+def _verify(spark: SparkSession, mirror_dir: str) -> DataFrame:
+    """List the registered Parquet, ORC and Avro files that are missing, unfinished or of another format."""
+    mirror = Mirror.open(spark, mirror_dir)
+    return damaged_files(mirror.tables, mirror.files)
+
+
 def _parser(jobs: Mapping[str, Callable[..., DataFrame]], summary: str) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lakemirror", description=summary)
     parser.add_argument("--version", action="version", version=STAMP)
@@ -127,5 +134,5 @@ def run_command(jobs: Mapping[str, Callable[..., DataFrame]], summary: str, argv
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    on_mirror = {"read": _read, "sql": _sql, "touch": _touch, "quarantine": _quarantine}
+    on_mirror = {"read": _read, "sql": _sql, "touch": _touch, "quarantine": _quarantine, "verify": _verify}
     run_command(JOBS | on_mirror, "Mirror a data lake's catalog with Spark.", argv)

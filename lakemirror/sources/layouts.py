@@ -20,7 +20,9 @@ from lakemirror.storage.filesystem import arrow_location, literal_glob
 
 # Avro's short name is registered by an optional package; the class itself ships with Spark.
 SPARK_FORMATS = {"AVRO": "org.apache.spark.sql.avro.AvroFileFormat", "ORC": "orc", "PARQUET": "parquet"}
+AVRO_MAGIC = b"Obj\1"
 
+_AVRO_MARKER_BYTES = 16
 _FEW_FILES = 32
 
 
@@ -73,27 +75,40 @@ def _orc_schema(file: pa.NativeFile) -> bytes:
 
 
 def _avro_schema(file: pa.NativeFile) -> bytes:
-    """The header is four magic bytes and a map, in blocks of length-prefixed keys and values."""
-    stream = pa.BufferedInputStream(file, 1 << 16)
+    return avro_header(file)[0]
+
+
+def avro_header(file: pa.NativeFile) -> tuple[bytes, bytes]:
+    """The schema of an Avro file and the marker that ends each block; ``ArrowInvalid`` without a whole header.
+
+    The header is four magic bytes, a map in blocks of length-prefixed keys and values, and that marker.
+    """
+    size, stream = file.size(), pa.BufferedInputStream(file, 1 << 16)
+
+    def take(n_bytes: int) -> bytes:
+        if not 0 <= n_bytes <= size or len(taken := stream.read(n_bytes)) < n_bytes:
+            raise pa.ArrowInvalid("an Avro file ends within its header")
+        return taken
 
     def number() -> int:
-        value = shift = 0
-        while byte := stream.read(1):
-            value, shift = value | (byte[0] & 0x7F) << shift, shift + 7
-            if byte[0] < 0x80:
+        value = 0
+        for shift in range(0, 64, 7):
+            (byte,) = take(1)
+            value |= (byte & 0x7F) << shift
+            if byte < 0x80:
                 break
         return (value >> 1) ^ -(value & 1)
 
-    if stream.read(4) != b"Obj\1":
-        raise OSError("not an Avro file")
+    if take(len(AVRO_MAGIC)) != AVRO_MAGIC:
+        raise pa.ArrowInvalid("not an Avro file")
+    metadata = {}
     while n_entries := number():
         if n_entries < 0:
             number()
-        for _ in range(abs(n_entries)):
-            key, value = stream.read(number()), stream.read(number())
-            if key == b"avro.schema":
-                return value
-    raise OSError("an Avro file without a schema")
+        metadata.update((take(number()), take(number())) for _ in range(abs(n_entries)))
+    if b"avro.schema" not in metadata:
+        raise pa.ArrowInvalid("an Avro file without a schema")
+    return metadata[b"avro.schema"], take(_AVRO_MARKER_BYTES)
 
 
 _SCHEMA_READERS = {"AVRO": _avro_schema, "ORC": _orc_schema, "PARQUET": _parquet_schema}

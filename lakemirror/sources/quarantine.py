@@ -18,6 +18,7 @@ from lakemirror.schemas import TABLE_KEY
 from lakemirror.sources.definition import MAX_RECORD_BYTES, ReadOptions, TableDefinition
 from lakemirror.sources.formats import SOURCE_FILE, framed_records
 from lakemirror.sources.framing import read_records
+from lakemirror.sources.layouts import SPARK_FORMATS
 from lakemirror.sources.listing import list_storage
 from lakemirror.sources.record_texts import quoted_dialect, text_tables
 from lakemirror.storage.store import Store
@@ -47,9 +48,15 @@ def judge_records(records: DataFrame) -> DataFrame:
 
 def scan_rejects(spark: SparkSession, definition: TableDefinition, options: ReadOptions = ReadOptions()) -> DataFrame:
     """What :func:`~.formats.scan_table` passes over in a text table: (path, offset, raw_text, reason)."""
+    if definition.file_format in SPARK_FORMATS:
+        raise ValueError(f"{definition.file_format} files have no text records; use damaged_files")
     files = list_storage(spark, definition.location).select("path", "size")
-    rejects = judge_records(framed_records(files, definition, options)).where("reason is not null")
-    return rejects.selectExpr(f"{SOURCE_FILE} path", "offset", "body raw_text", "reason")
+    return rejects_of(judge_records(framed_records(files, definition, options)))
+
+
+def rejects_of(judged: DataFrame) -> DataFrame:
+    """The (path, offset, raw_text, reason) of the malformed ones among one table's judged records."""
+    return judged.where("reason is not null").selectExpr(f"{SOURCE_FILE} path", "offset", "body raw_text", "reason")
 
 
 class RecordQuarantine:

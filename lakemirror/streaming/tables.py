@@ -8,19 +8,36 @@ files are recorded in the same commit as their rows, so none counts twice, even
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakemirror.operators.keyed import greatest_per, without
 from lakemirror.sources.arrivals import FILES_PER_BATCH
 from lakemirror.sources.definition import ReadOptions, TableDefinition
-from lakemirror.sources.formats import SOURCE_FILE, arriving_files, scan_files
+from lakemirror.sources.formats import SOURCE_FILE, arriving_files, bind_records, framed_records, scan_files
+from lakemirror.sources.integrity import judge_files
+from lakemirror.sources.layouts import SPARK_FORMATS
+from lakemirror.sources.quarantine import judge_records, rejects_of
+from lakemirror.storage.scratch import materialize
 from lakemirror.storage.store import BUCKET_BYTES, Version
 from lakemirror.streaming.consumer import Consumer
 
+_BOOKKEEPING = {
+    "files": "path string",
+    "damaged": "path string, reason string, attempt int",
+    "rejects": "path string, offset bigint, raw_text string, reason string",
+}
+
 
 class TableCopy(Consumer):
-    """Keeps all rows of a table, with their declared types, as one Parquet table."""
+    """Keeps all rows of a table, with their declared types, as one Parquet table.
+
+    With ``quarantine``, bad input neither stops the stream nor vanishes. Malformed text records are kept as
+    :meth:`rejects`, in the same commit as the rows around them. Typed files that are found :mod:`damaged
+    <lakemirror.sources.integrity>` give no row and are :meth:`set_aside` until a :meth:`retry` finds them whole.
+    """
 
     def __init__(
         self,
@@ -29,30 +46,78 @@ class TableCopy(Consumer):
         definition: TableDefinition,
         options: ReadOptions = ReadOptions(),
         bucket_bytes: int = BUCKET_BYTES,
+        quarantine: bool = False,
     ):
-        self.definition, self.options = definition, options
-        self.schemas = {"files": "path string"}
+        self.definition, self.options, self.quarantine = definition, options, quarantine
+        self.schemas = _BOOKKEEPING
         super().__init__(spark, folder, bucket_bytes)
-        self.store.schemas |= dict.fromkeys(("result", "arrived"), self._rows([]).schema.toNullable().toDDL())
+        stored = self._reduced(self._rows([])).schema.toNullable().toDDL()
+        self.store.schemas |= dict.fromkeys(("result", "arrived"), stored)
 
     def arrivals(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The stream to follow."""
         return arriving_files(self.store.spark, self.definition.location, files_per_batch)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("path")
+        return stream.select("path", "size") if self.quarantine else stream.select("path")
 
     def merge(self, batch: DataFrame) -> None:
         version = self.store.latest()
         arrived = {file.path for file in batch.collect()}
         known = version.read("files").where(F.col("path").isin(list(arrived)))
-        if new := sorted(arrived - {file.path for file in known.collect()}):
-            files = self.store.spark.range(0, 1, 1, 1).select(F.explode(F.lit(new)).alias("path"))
-            self._stage(version, self._rows(new)).commit(appended={"files": files})
+        new = sorted(arrived - {file.path for file in known.collect()})
+        if not new:
+            return
+        if not self.quarantine:
+            rows = self._rows(new)
+        elif self.definition.file_format in SPARK_FORMATS:
+            version, new = self._stage_damaged(version, new)
+            rows = self._rows(new)
+        else:
+            version, rows = self._stage_rejects(version, batch.where(F.col("path").isin(new)))
+        self._stage(version, self._reduced(rows)).commit(appended={"files": self._as_rows(new)})
+
+    def rejects(self) -> DataFrame:
+        """The (path, offset, raw_text, reason) of each malformed text record so far."""
+        return self.store.latest().read("rejects")
+
+    def set_aside(self) -> DataFrame:
+        """The ``path`` of each file that couldn't be taken in yet, with the ``reason`` found at its last try."""
+        version = self.store.latest()
+        waiting = without(version.read("damaged"), version.read("files"), ["path"], unique=True)
+        return greatest_per(waiting, ["path"], "attempt", "reason").drop("attempt")
+
+    def retry(self) -> None:
+        """Take in those files that were set aside and are whole by now. The stream must not be running."""
+        for files in batched(self.set_aside().toLocalIterator(), FILES_PER_BATCH):
+            self.merge(self._as_rows([file.path for file in files]))
+
+    def _stage_damaged(self, version: Version, paths: list[str]) -> tuple[Version, list[str]]:
+        """Stage the damaged ones of these files, and return the others."""
+        files = self._as_rows(paths).withColumn("file_format", F.lit(self.definition.file_format))
+        found = judge_files(files).where("reason is not null").drop("file_format")
+        damaged = found.withColumn("attempt", F.lit(version.number)).toArrow()
+        if damaged.num_rows:
+            version = version.stage(appended={"damaged": self.store.spark.createDataFrame(damaged)})
+        return version, sorted(set(paths) - set(damaged["path"].to_pylist()))
+
+    def _stage_rejects(self, version: Version, files: DataFrame) -> tuple[Version, DataFrame]:
+        """Stage the malformed records of these files, and return the rows of the others. Both are from one reading."""
+        distinct = files.groupBy("path").agg(F.max("size").alias("size"))
+        judged = materialize(judge_records(framed_records(distinct, self.definition, self.options)).drop("syntax"))
+        rows = bind_records(judged.where("reason is null"), self.definition, self.options)
+        return version.stage(appended={"rejects": rejects_of(judged)}), rows
+
+    def _as_rows(self, paths: list[str]) -> DataFrame:
+        return self.store.spark.range(0, 1, 1, 1).select(F.explode(F.lit(paths).cast("array<string>")).alias("path"))
 
     def _rows(self, paths: Sequence[str]) -> DataFrame:
         return scan_files(self.store.spark, self.definition, paths, self.options).drop(SOURCE_FILE)
 
+    def _reduced(self, rows: DataFrame) -> DataFrame:
+        """What is stored of a batch's rows."""
+        return rows
+
     def _stage(self, version: Version, rows: DataFrame) -> Version:
         return version.stage(appended={"result": rows})
 
@@ -69,13 +134,13 @@ class TableTotals(TableCopy):
         measures: dict[str, Column],
         options: ReadOptions = ReadOptions(),
         bucket_bytes: int = BUCKET_BYTES,
+        quarantine: bool = False,
     ):
         self.keys, self.measures = keys, measures
-        super().__init__(spark, folder, definition, options, bucket_bytes)
+        super().__init__(spark, folder, definition, options, bucket_bytes, quarantine)
 
-    def _rows(self, paths: Sequence[str]) -> DataFrame:
-        named = [measure.alias(name) for name, measure in self.measures.items()]
-        return super()._rows(paths).groupBy(*self.keys).agg(*named)
+    def _reduced(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*(measure.alias(name) for name, measure in self.measures.items()))
 
     def _stage(self, version: Version, rows: DataFrame) -> Version:
         version = version.stage({"arrived": rows})

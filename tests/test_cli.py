@@ -34,6 +34,8 @@ def test_sync_and_then_read(spark, export, tmp_path, capsys):
     assert "THREE" in capsys.readouterr().out
     main(["quarantine", mirror, str(tmp_path / "records"), "--save", str(tmp_path / "summary")])
     assert_rows(spark.read.parquet(str(tmp_path / "summary")), [("sales", "t1", "accepted", None, 3)])
+    main(["verify", mirror, "--save", str(tmp_path / "damaged")])
+    assert spark.read.parquet(str(tmp_path / "damaged")).isEmpty()
 
 
 def test_unused_lists_what_a_later_run_has_replaced(spark, export, tmp_path, capsys):
