@@ -47,6 +47,10 @@ class Ordered:
         """Restart measures whenever ``stretch`` changes. Its values must be filled and must not recur."""
         return replace(self, keys=[*self.keys, stretch])
 
+    def across(self, *stretches: str) -> Ordered:
+        """Undo :meth:`within` for these ``stretches``."""
+        return replace(self, keys=[key for key in self.keys if key not in stretches])
+
     def running(self, *, include_row: bool = True, **measures: Measure) -> Ordered:
         """Add a column per measure, taken over the key's earlier rows and by default the row itself."""
         group = [*self.keys, _SLICE]

@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemirror.functions import events as log
+from lakemirror.functions.partitions import BATCH_SIZE, batch_count
 from lakemirror.operators.admission import event_rejections, filter_in_scope, once, vet_events
-from lakemirror.operators.batching import in_runs, run_batches
 from lakemirror.operators.keyed import skew_join, stacked
-from lakemirror.operators.ordered import numbered
+from lakemirror.operators.ordered import Ordered
 from lakemirror.operators.placement import Warehouse
 from lakemirror.plans import ddl
 from lakemirror.schemas import REJECTIONS, TABLE_KEY
 from lakemirror.storage.scratch import materialize
-from lakemirror.storage.store import BUCKET_BYTES
+from lakemirror.storage.store import BUCKET_BYTES, Version
 from lakemirror.streaming.consumer import Consumer, unseen
 
 _ROUND_KEY = [*TABLE_KEY, "round_day"]
@@ -32,6 +32,8 @@ class Outbox(Consumer):
     Everything is only appended to. A batch works out the rounds from its events' earliest day on, for their tables
     alone, as a new ``revision`` of those rounds. Events that are read in the order of their delivery thus only ever
     revise the present day; a consumer can take the rounds of earlier days as final.
+
+    Commands are cut and numbered from the events' numbers of partitions alone, and get their texts last.
     """
 
     schemas = {
@@ -68,11 +70,7 @@ class Outbox(Consumer):
 
     def merge(self, batch: DataFrame) -> None:
         before = self.store.latest()
-        events = materialize(vet_events(unseen(once(batch), before.read("journal"), batch), self.warehouse))
-        dated = events.withColumn("day", F.col("received_at").cast("date"))
-        rendered = ddl.with_mergeable_steps(dated, self.warehouse.settings).select(before.read("journal").columns)
-        refused = event_rejections(events).unionByName(ddl.unsafe_events(events))
-        version = before.stage(appended={"journal": rendered, "rejected": refused})
+        version = self._journal(before, batch)
 
         revised = version.read_appended("journal").groupBy(*TABLE_KEY).agg(F.min("day").alias("from_day"))
         recent = skew_join(version.read("journal"), revised, TABLE_KEY).where("day >= from_day")
@@ -80,31 +78,89 @@ class Outbox(Consumer):
         revision = F.lit(before.number + 1).cast("bigint")
         version = version.stage(appended={"rounds": rounds.withColumn("revision", revision)})
 
-        commands = materialize(_commands(_sent(version.read("journal"), version.read_appended("rounds"))))
         standing = skew_join(before.read("commands"), revised, TABLE_KEY).where("round_day < from_day")
         last_step = F.max(F.struct("round_day", "revision", "step"))["step"]
         steps_before = standing.groupBy(*TABLE_KEY).agg(last_step.alias("steps_before"))
-        ranked = numbered(commands, TABLE_KEY, ["round_day", "first_seq", "batch_no"], "rank")
-        stepped = skew_join(ranked, steps_before, TABLE_KEY, "left")
-        stepped = stepped.withColumns({"step": F.expr("coalesce(steps_before, 0) + rank"), "revision": revision})
-        version.commit(appended={"commands": stepped.select(before.read("commands").columns)})
+        rounds = version.read_appended("rounds")
+        journal = version.read("journal").where(F.col("seq") >= rounds.agg(F.min("from_seq")).scalar())
+        with self.store.spooled(_shares(_sent(journal, rounds, steps_before))) as shares:
+            commands = _commands(shares, journal).withColumn("revision", revision)
+            version.commit(appended={"commands": commands.select(before.read("commands").columns)})
+
+    def _journal(self, before: Version, batch: DataFrame) -> Version:
+        """Stage the statements and the rejections of the batch's new events."""
+        events = materialize(vet_events(unseen(once(batch), before.read("journal"), batch), self.warehouse))
+        dated = events.withColumn("day", F.col("received_at").cast("date"))
+        rendered = ddl.with_mergeable_steps(dated, self.warehouse.settings).select(before.read("journal").columns)
+        refused = event_rejections(events).unionByName(ddl.unsafe_events(events))
+        return before.stage(appended={"journal": rendered, "rejected": refused})
 
 
-def _sent(journal: DataFrame, rounds: DataFrame) -> DataFrame:
-    """Each event once for every one of the ``rounds`` that sends it. A table has at most one round per day."""
+def _sent(journal: DataFrame, rounds: DataFrame, steps_before: DataFrame) -> DataFrame:
+    """Each event once for every one of the ``rounds`` that sends it. A table has at most one round per day.
+
+    ``n_clauses`` is null unless the event registers partitions.
+    """
     of_table = rounds.groupBy(*TABLE_KEY).agg(F.collect_list(F.struct("round_day", "from_seq")).alias("rounds"))
     sending = F.filter("rounds", lambda one: (F.col("day") <= one["round_day"]) & (F.col("seq") >= one["from_seq"]))
-    recent = journal.where(F.col("seq") >= rounds.agg(F.min("from_seq")).scalar())
-    joined = skew_join(recent, of_table, TABLE_KEY)
-    return joined.withColumn("round_day", F.explode(sending["round_day"])).drop("rounds")
-
-
-def _commands(sent: DataFrame) -> DataFrame:
+    n_clauses = F.when(log.is_kind(*log.REGISTERING_KINDS), F.size("clauses")).alias("n_clauses")
+    outline = journal.select(*TABLE_KEY, "seq", "day", n_clauses)
+    return skew_join(outline, of_table.join(steps_before, TABLE_KEY, "left"), TABLE_KEY).select(
+        *TABLE_KEY, F.explode(sending["round_day"]).alias("round_day"), "seq", "n_clauses", "steps_before"
+    )
+
+
+def _shares(sent: DataFrame) -> DataFrame:
+    """A row per sent event and ``step`` that it takes part in: whole, or with ``length`` clauses from ``start`` on."""
+    # Among the clauses of its run of registrations, those of an event come after `before` and go up to `through`.
+    is_single, through = F.isnull("n_clauses"), F.col("through")
+    before = through - F.col("n_clauses")
+    n_begun = F.when(is_single, 1).otherwise(batch_count(through) - batch_count(before))
+    counted = (
+        Ordered.by(sent, TABLE_KEY, "round_day", "seq")
+        .running(run_no=(F.sum, is_single.cast("int")))
+        .within("round_day")
+        .within("run_no")
+        .running(through=(F.sum, F.col("n_clauses")))
+        .across("round_day", "run_no")
+        .running(n_steps=(F.sum, n_begun))
+        .rows.where("not n_clauses <=> 0")
+    )
+    batch_no = F.col("batch_no")
+    skipped = F.greatest(before, (batch_no - 1) * BATCH_SIZE)
+    last_step = F.zeroifnull("steps_before") + F.col("n_steps")
+    batches = F.sequence(batch_count(before + 1), batch_count(through))
+    return counted.withColumn("batch_no", F.explode_outer(batches)).select(
+        *_ROUND_KEY,
+        "seq",
+        (last_step - F.zeroifnull(batch_count(through) - batch_no)).alias("step"),
+        (skipped - before + 1).cast("int").alias("start"),
+        (F.least(through, batch_no * BATCH_SIZE) - skipped).cast("int").alias("length"),
+    )
+
+
+def _commands(shares: DataFrame, journal: DataFrame) -> DataFrame:
     """The commands of rounds. Merged additions first ensure their table as their first runnable event defines it."""
-    events, registers = in_runs(sent, _ROUND_KEY, "clauses"), log.is_kind(*log.REGISTERING_KINDS)
-    single = events.source.where(~registers).withColumns({"first_seq": F.col("seq"), "last_seq": F.col("seq")})
-    leader = F.coalesce(F.min(F.when(F.col("is_runnable"), F.col("seq"))), F.min("seq")).alias("seq")
-    batches = skew_join(run_batches(events, leader), events.source.drop("clauses"), [*_ROUND_KEY, "seq"])
-    merged = batches.withColumns({"kind": F.lit(log.ADD_PARTITION), "steps": ddl.merged_steps()})
-    commands = stacked(single, merged.withColumn("n_partitions", F.size("clauses")))
-    return commands.fillna({"n_partitions": 0}).drop("clauses")
+    single = shares.where("length is null").selectExpr(*_ROUND_KEY, "step", "seq", "seq first_seq", "seq last_seq")
+    registering = journal.where(log.is_kind(*log.REGISTERING_KINDS)).select("seq", "is_runnable", "clauses")
+    share = F.struct("seq", F.slice("clauses", "start", "length").alias("clauses"))
+    # Statements compress so well that Spark would take far too many of them for few enough to broadcast.
+    merged = (
+        shares.where("length is not null")
+        .join(registering.hint("merge"), "seq")
+        .groupBy(*_ROUND_KEY, "step")
+        .agg(
+            F.coalesce(F.min(F.when(F.col("is_runnable"), F.col("seq"))), F.min("seq")).alias("seq"),
+            F.min("seq").alias("first_seq"),
+            F.max("seq").alias("last_seq"),
+            F.flatten(F.sort_array(F.collect_list(share))["clauses"]).alias("clauses"),
+        )
+    )
+    leaders = journal.select("seq", "kind", "target_namespace", "location", "steps").hint("merge")
+    is_merged = F.isnotnull("clauses")
+    completed = {
+        "kind": F.when(is_merged, log.ADD_PARTITION).otherwise(F.col("kind")),
+        "n_partitions": F.when(is_merged, F.size("clauses")).otherwise(0),
+        "steps": F.when(is_merged, ddl.merged_steps()).otherwise(F.col("steps")),
+    }
+    return stacked(single, merged).join(leaders, "seq").withColumns(completed)
