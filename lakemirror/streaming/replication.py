@@ -21,6 +21,7 @@ from lakemirror.mirror import DEFINITION_TABLES, MIRROR_SCHEMAS, Mirror, own_roo
 from lakemirror.operators.admission import accepted, after_last_seen, event_rejections, mirror_entry, vet_events
 from lakemirror.operators.keyed import skew_join, stacked
 from lakemirror.operators.manifest import list_files, near, table_places
+from lakemirror.operators.picking import POSITION, picked, positioned
 from lakemirror.operators.placement import Warehouse
 from lakemirror.schemas import LOCATION_KEY, TABLE_KEY
 from lakemirror.storage.scratch import materialize
@@ -133,8 +134,9 @@ class Replicator(Consumer):
 
 def _trimmed_journal(version: Version) -> DataFrame:
     """What later batches ask of the events that still count: that they were seen, and which table they would define."""
-    events = accepted(version.read("journal")).select("seq", "acting_db", "tbl", "defines", "definition")
-    return since_reset(events, version.read("progress")).drop("reset_seq")
+    journal = accepted(positioned(version.read("journal")))
+    events = journal.select("seq", "acting_db", "tbl", "defines", "definition", POSITION)
+    return picked(events, since_reset(events, version.read("progress")))
 
 
 def _newly_refused(version: Version, events: DataFrame) -> DataFrame:

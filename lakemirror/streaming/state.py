@@ -22,6 +22,7 @@ from lakemirror.operators.admission import accepted, listed_partitions
 from lakemirror.operators.columns import evolve_columns
 from lakemirror.operators.deferred import surviving
 from lakemirror.operators.keyed import extremes, skew_join, stacked
+from lakemirror.operators.picking import POSITION, picked, positioned
 from lakemirror.schemas import TABLE_KEY
 from lakemirror.storage.store import Version
 
@@ -47,9 +48,9 @@ STATE_SCHEMAS = {
 }
 
 
-def _definitions(events: DataFrame) -> DataFrame:
+def _definitions(events: DataFrame, *columns: str) -> DataFrame:
     """The events that create their table if it is missing, under the name of that table."""
-    return events.where("defines").selectExpr("acting_db db", "tbl", "seq", "definition", "dropped", "added")
+    return events.where("defines").selectExpr("acting_db db", "tbl", "seq", *columns)
 
 
 def merge_progress(version: Version, events: DataFrame) -> DataFrame:
@@ -97,25 +98,29 @@ def _still_valid(state: DataFrame, tables: DataFrame) -> DataFrame:
 
 def merge_origins(version: Version, tables: DataFrame, events: DataFrame) -> DataFrame:
     """The first definition of each table since its reset, given the staged progress."""
-    progress = version.read("progress")
+    progress, origins, tables = version.read("progress"), positioned(version.read("origins")), positioned(tables)
+    brought = _definitions(positioned(events), "definition", POSITION)
     # A table that was defined by other means starts from the definition that it has, before any event.
-    unmet = tables.where("is_replicated is not true").join(progress.where("just_redefined"), TABLE_KEY, "left_semi")
-    adopted = unmet.select(*TABLE_KEY, F.struct(*unmet.drop(*TABLE_KEY).columns).alias("definition"))
-    candidates = stacked(_still_valid(version.read("origins"), tables), adopted, _definitions(events))
+    entry = F.struct(*tables.drop(*TABLE_KEY, POSITION).columns).alias("definition")
+    unmet = tables.where("is_replicated is not true").select(*TABLE_KEY, entry, POSITION)
+    adopted = unmet.join(progress.where("just_redefined"), TABLE_KEY, "left_semi")
+    candidates = stacked(_still_valid(origins, tables), adopted, brought)
 
     # After a drop that arrives late, an event that had found the table in place turns out to have created it.
     late = progress.where("just_dropped_late")
     if version.has("origins") and (earliest := late.agg(F.min("reset_seq")).first()[0]) is not None:
-        since = _definitions(version.read("journal")).where(F.col("seq") > earliest)
-        candidates = stacked(candidates, skew_join(since, late.select(*TABLE_KEY), TABLE_KEY))
+        journal = _definitions(positioned(version.read("journal")), "definition", POSITION)
+        since = skew_join(journal.where(F.col("seq") > earliest), late.select(*TABLE_KEY), TABLE_KEY)
+        candidates = stacked(candidates, since)
+        brought = journal.where(F.col("seq") >= F.least(F.lit(earliest), events.agg(F.min("seq")).scalar()))
 
-    first = F.min_by(F.struct("seq", "definition"), F.struct("seq")).alias("first")
-    return extremes(_since_reset(candidates, version), TABLE_KEY, first).select(*TABLE_KEY, "first.*")
+    first = extremes(_since_reset(candidates, version), TABLE_KEY, F.min_by(POSITION, F.struct("seq")).alias(POSITION))
+    return picked(stacked(origins, unmet, brought), first)
 
 
 def merge_column_changes(version: Version, tables: DataFrame, events: DataFrame) -> DataFrame:
     """The column changes of each table since its reset, given the staged progress."""
-    news = _definitions(events).where("size(dropped) + size(added) > 0").drop("definition")
+    news = _definitions(events, "dropped", "added").where("size(dropped) + size(added) > 0")
     return _since_reset(_still_valid(version.read("column_changes"), tables).unionByName(news), version).distinct()
 
 
@@ -124,10 +129,7 @@ def merge_tables(version: Version, tables: DataFrame) -> DataFrame:
     origins = version.read("origins").select(*TABLE_KEY, "definition.*")
     evolved = evolve_columns(origins, version.read("column_changes"))
     progress = version.read("progress").selectExpr(*TABLE_KEY, "last_seq seen", "just_redefined")
-    return (
-        stacked(tables, evolved.withColumns({"is_replicated": F.lit(True), "is_evolved": F.lit(True)}))
-        .join(progress, TABLE_KEY, "left")
-        .where("(is_evolved <=> true) = (just_redefined <=> true)")
-        .withColumn("last_seq", F.greatest("last_seq", "seen"))
-        .select(*tables.columns)
-    )
+    redefined, stored = progress.where("just_redefined"), positioned(tables)
+    rebuilt = evolved.withColumn("is_replicated", F.lit(True)).join(redefined, TABLE_KEY)
+    others = picked(stored, stored.join(redefined, TABLE_KEY, "left_anti")).join(progress, TABLE_KEY, "left")
+    return stacked(others, rebuilt).withColumn("last_seq", F.greatest("last_seq", "seen")).select(*tables.columns)

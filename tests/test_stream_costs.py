@@ -1,6 +1,8 @@
 """Streams shuffle short keys where they can, and their wide columns only where they must."""
 
-from lakemirror import Warehouse
+from functools import partial
+
+from lakemirror import Mirror, Replicator, Warehouse
 from lakemirror.settings import STANDARD
 from lakemirror.streaming.statements import Outbox
 from tests.support.rows import assert_rows, columns, definition, event, frame, partition
@@ -22,3 +24,15 @@ def test_an_outbox_orders_its_commands_without_their_statements(spark, tmp_path,
     commands = outbox.result().select("step", "first_seq", "last_seq", "n_partitions")
     assert_rows(commands, [(1, 0, 99, 100), (2, 100, 149, 50)])
     assert not list(tmp_path.glob("data/spool-*"))
+
+
+def wide_additions(spark):
+    events = (addition(2 * n, props={"comment": noise(n, WIDTH)}) for n in range(N_ROWS))
+    return frame(spark, "catalog_events", *events)
+
+
+def test_replication_shuffles_only_the_definitions_that_count(spark, tmp_path, as_if_large):
+    replicator = Replicator(Mirror.open(spark, str(tmp_path)), WAREHOUSE)
+    for batch in (wide_additions(spark), frame(spark, "catalog_events", event(5, "drop_table"))):
+        assert shuffled_bytes(spark, partial(replicator.apply, batch)) < PAYLOAD / 2
+    assert_rows(replicator.mirror().tables.select("props.comment"), [(noise(3, WIDTH),)])
