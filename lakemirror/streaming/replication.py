@@ -105,7 +105,13 @@ class Replicator(Consumer):
         version = mirror.version
         if version.has("tables") and not mirror.is_replicated:
             version = version.stage({"baseline": mirror.baseline})
-        version = version.stage(appended={"journal": after_last_seen(batch, version.read("baseline"))})
+        if version.has("baseline"):
+            with self.store.spooled(batch) as spooled:
+                arrived = positioned(spooled)
+                pending = picked(arrived, after_last_seen(arrived, version.read("baseline")))
+                version = version.stage(appended={"journal": pending})
+        else:
+            version = version.stage(appended={"journal": batch})
         events = version.read_appended("journal")
         concerned = events.selectExpr("explode(array(db, acting_db)) db", "tbl")
         return version.touching(concerned, TABLE_KEY, DEFINITION_TABLES), events

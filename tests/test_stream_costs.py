@@ -2,10 +2,10 @@
 
 from functools import partial
 
-from lakemirror import Mirror, Replicator, Warehouse
+from lakemirror import Export, Mirror, Replicator, Warehouse
 from lakemirror.settings import STANDARD
 from lakemirror.streaming.statements import Outbox
-from tests.support.rows import assert_rows, columns, definition, event, frame, partition
+from tests.support.rows import assert_rows, columns, definition, event, frame, partition, write_export
 from tests.support.shuffles import noise, shuffled_bytes
 
 WAREHOUSE = Warehouse(STANDARD)
@@ -36,3 +36,11 @@ def test_replication_shuffles_only_the_definitions_that_count(spark, tmp_path, a
     for batch in (wide_additions(spark), frame(spark, "catalog_events", event(5, "drop_table"))):
         assert shuffled_bytes(spark, partial(replicator.apply, batch)) < PAYLOAD / 2
     assert_rows(replicator.mirror().tables.select("props.comment"), [(noise(3, WIDTH),)])
+
+
+def test_resuming_finds_the_pending_events_without_shuffling_them(spark, tmp_path, as_if_large):
+    known = {"db": "sales", "tbl": "t1", **definition(), "last_seq": 98}
+    export = Export(spark, write_export(tmp_path / "export", mirror_tables=[known]))
+    replicator = Replicator(export.mirror(str(tmp_path / "mirror"), STANDARD), WAREHOUSE)
+    assert shuffled_bytes(spark, lambda: replicator.apply(wide_additions(spark))) < PAYLOAD / 2
+    assert_rows(replicator.result().select("seq"), zip(range(100, 2 * N_ROWS, 2)))
