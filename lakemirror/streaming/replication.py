@@ -124,7 +124,8 @@ class Replicator(Consumer):
         """
         listed = version.read("progress").where("just_reset").select(*TABLE_KEY)
         if self.listing:
-            events = unseen(since_reset(events, version.read("progress")), self.store.latest().read("journal"), events)
+            arrived, seen = positioned(events), self.store.latest().read("journal")
+            events = picked(arrived, unseen(since_reset(arrived, version.read("progress")), seen, events))
             defined = events.where("defines").selectExpr("acting_db db", "tbl")
             touched = version.read("tables").join(defined, TABLE_KEY, "left_semi")
             registered = state.new_marks(events).where("vals is not null").select(*LOCATION_KEY).distinct()

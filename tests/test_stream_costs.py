@@ -5,7 +5,7 @@ from functools import partial
 from lakemirror import Export, Mirror, Replicator, Warehouse
 from lakemirror.settings import STANDARD
 from lakemirror.streaming.statements import Outbox
-from tests.support.rows import assert_rows, columns, definition, event, frame, partition, write_export
+from tests.support.rows import assert_rows, columns, definition, event, frame, partition, stored, write_export
 from tests.support.shuffles import noise, shuffled_bytes
 
 WAREHOUSE = Warehouse(STANDARD)
@@ -44,3 +44,14 @@ def test_resuming_finds_the_pending_events_without_shuffling_them(spark, tmp_pat
     replicator = Replicator(export.mirror(str(tmp_path / "mirror"), STANDARD), WAREHOUSE)
     assert shuffled_bytes(spark, lambda: replicator.apply(wide_additions(spark))) < PAYLOAD / 2
     assert_rows(replicator.result().select("seq"), zip(range(100, 2 * N_ROWS, 2)))
+
+
+def test_deferred_changes_reach_the_files_in_one_join(spark, tmp_path, as_if_large):
+    name = {"db": "sales", "tbl": "t1"}
+    files = [name | {"rel_location": f"p{n % 2}"} | stored(noise(n, WIDTH)) for n in range(N_ROWS)]
+    partitions = [name | {"vals": [str(n), "x"], "rel_location": f"p{n}"} for n in range(2)]
+    folder = write_export(tmp_path / "export", mirror_partitions=partitions, mirror_files=[*files, files[0]])
+    replicator = Replicator(Export(spark, folder).mirror(str(tmp_path / "mirror"), STANDARD), WAREHOUSE)
+    replicator.apply(frame(spark, "catalog_events", event(1, "drop_partition", partition("p1"))))
+    paths, expected = replicator.mirror().files.select("path"), [(file["path"],) for file in files[::2]]
+    assert shuffled_bytes(spark, lambda: assert_rows(paths, expected)) < 2 * PAYLOAD
