@@ -15,10 +15,10 @@ from lakemirror.functions.partitions import BATCH_SIZE, batch_count
 from lakemirror.operators.admission import event_rejections, filter_in_scope, once, vet_events
 from lakemirror.operators.keyed import skew_join, stacked
 from lakemirror.operators.ordered import Ordered
+from lakemirror.operators.picking import POSITION, picked, positioned
 from lakemirror.operators.placement import Warehouse
 from lakemirror.plans import ddl
 from lakemirror.schemas import REJECTIONS, TABLE_KEY
-from lakemirror.storage.scratch import materialize
 from lakemirror.storage.store import BUCKET_BYTES, Version
 from lakemirror.streaming.consumer import Consumer, unseen
 
@@ -61,8 +61,8 @@ class Outbox(Consumer):
         """The commands in force, each with the namespace to run it in and its ``steps`` (statement_kind, statement)."""
         version = self.store.latest()
         latest = version.read("rounds").groupBy(*_ROUND_KEY).agg(F.max("revision").alias("revision"))
-        commands = version.read("commands")
-        return skew_join(commands, latest, [*_ROUND_KEY, "revision"]).select(commands.drop("revision").columns)
+        commands = positioned(version.read("commands"))
+        return picked(commands, skew_join(commands, latest, [*_ROUND_KEY, "revision"])).drop("revision")
 
     def rejected(self) -> DataFrame:
         """Unsupported definitions, invalid partitions and unsafe names and types. None is in any runnable statement."""
@@ -89,11 +89,14 @@ class Outbox(Consumer):
 
     def _journal(self, before: Version, batch: DataFrame) -> Version:
         """Stage the statements and the rejections of the batch's new events."""
-        events = materialize(vet_events(unseen(once(batch), before.read("journal"), batch), self.warehouse))
-        dated = events.withColumn("day", F.col("received_at").cast("date"))
-        rendered = ddl.with_mergeable_steps(dated, self.warehouse.settings).select(before.read("journal").columns)
-        refused = event_rejections(events).unionByName(ddl.unsafe_events(events))
-        return before.stage(appended={"journal": rendered, "rejected": refused})
+        vetted = vet_events(batch, self.warehouse).drop("old_def", "partition_list", "old_partition")
+        with self.store.spooled(vetted) as spooled:
+            arrived = positioned(spooled)
+            events = picked(arrived, unseen(once(arrived.select("seq", POSITION)), before.read("journal"), spooled))
+            dated = events.withColumn("day", F.col("received_at").cast("date"))
+            rendered = ddl.with_mergeable_steps(dated, self.warehouse.settings).select(before.read("journal").columns)
+            refused = event_rejections(events).unionByName(ddl.unsafe_events(events))
+            return before.stage(appended={"journal": rendered, "rejected": refused})
 
 
 def _sent(journal: DataFrame, rounds: DataFrame, steps_before: DataFrame) -> DataFrame:

@@ -55,3 +55,9 @@ def test_deferred_changes_reach_the_files_in_one_join(spark, tmp_path, as_if_lar
     replicator.apply(frame(spark, "catalog_events", event(1, "drop_partition", partition("p1"))))
     paths, expected = replicator.mirror().files.select("path"), [(file["path"],) for file in files[::2]]
     assert shuffled_bytes(spark, lambda: assert_rows(paths, expected)) < 2 * PAYLOAD
+
+
+def test_an_outbox_drops_repeated_events_without_shuffling_them(spark, tmp_path, as_if_large):
+    outbox, events = Outbox(spark, str(tmp_path), WAREHOUSE), wide_additions(spark)
+    assert shuffled_bytes(spark, lambda: outbox.apply(events.union(events))) < PAYLOAD / 2
+    assert_rows(outbox.result().select("step", "n_partitions"), [(1, 100), (2, 50)])
