@@ -30,3 +30,17 @@ def test_wide_tables_that_share_names_by_chance_are_never_held_as_pairs(spark, m
     assert expected == [(0, 40, 0.8)]
     assert_rows(similarity.similar_schemas(catalog_of(spark, signatures)), expected)
     assert sum(n_pairs) < 5
+
+
+def test_families_are_found_without_broadcasting_the_catalog(spark, monkeypatch):
+    store, plans = similarity.materialize, []
+
+    def recording(rows):
+        stored = store(rows)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return stored
+
+    monkeypatch.setattr(similarity, "materialize", recording)
+    families = recording(similarity.schema_families(catalog_of(spark, ["abcde", "abcdef", "vwxyz"])))
+    assert_rows(families.select("table_id", "family_id"), [(0, 0), (1, 0)])
+    assert not any("BroadcastExchange" in plan for plan in plans)
