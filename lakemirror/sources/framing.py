@@ -16,10 +16,9 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict, deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain, groupby
-from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +37,8 @@ _CHUNK_BYTES = 1 << 20
 _LEAST_BLOCK_BYTES = 4 << 20
 _BATCH_RECORDS = 4096
 _MAX_TASKS = 100_000
+_TASKS_PER_CORE = 4
+_MAX_FILES_PER_TASK = 4096
 # Endings of compressed files: those that Arrow unpacks, and those that only Spark's reader does.
 _PACKED = r"\.(gz|bz2|zst)$"
 _PACKED_FOR_SPARK = r"\.(deflate|snappy|lz4|lzo|gzip|zstd)$"
@@ -79,8 +80,11 @@ def read_records(files: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) ->
     n_files, n_indirect, n_bytes, largest = totals.fillna(0).first()
     n_cores = spark.sparkContext.defaultParallelism
     block_bytes = min(_split_bytes(spark), max(_LEAST_BLOCK_BYTES, n_bytes // n_cores))
-    # Opening a file costs about as much as reading a chunk of it.
-    n_tasks = max(n_bytes // block_bytes + 1, min(n_files, max(n_cores, n_files * _CHUNK_BYTES // _split_bytes(spark))))
+    # Opening a file costs about as much as reading a chunk of it. Starting a task costs more, so once every core
+    # has a few, the tasks grow rather than their number.
+    enough = max(_TASKS_PER_CORE * n_cores, n_files // _MAX_FILES_PER_TASK)
+    for_opening = min(n_files * _CHUNK_BYTES // _split_bytes(spark), enough)
+    n_tasks = max(n_bytes // block_bytes + 1, min(n_files, max(n_cores, for_opening)))
     records = reader.in_blocks(files.where(direct), block_bytes, min(n_tasks, _MAX_TASKS), largest > block_bytes)
     return stacked(records, *reader.through_spark(files.where(~direct))) if n_indirect else records
 
@@ -146,9 +150,8 @@ class _Reader:
 
     def _read(self, batches: Batches) -> Batches:
         for batch in batches:
-            for index, block in enumerate(batch.select(["_url", "_start", "_end"]).to_pylist()):
-                url, start, end = block.values()
-                yield from self._rows(batch.slice(index, 1), _chunks(url, start), start, end)
+            blocks = map(dict.values, batch.select(["_url", "_start", "_end"]).to_pylist())
+            yield from self._rows(batch, ((_chunks(url, start), start, end) for url, start, end in blocks))
 
     def _read_lines(self, joint: bytes, batches: Batches) -> Batches:
         def each_line() -> Iterator[tuple]:
@@ -159,22 +162,30 @@ class _Reader:
         for _, lines in groupby(each_line(), lambda line: line[:2]):
             *_, first, batch, index = next(lines)
             chunks = chain([first], (joint + line[2] for line in lines))
-            yield from self._rows(batch.slice(index, 1), chunks, 0, NO_LIMIT)
-
-    def _rows(self, file: pa.RecordBatch, chunks: Iterator[bytes], start: int, end: int) -> Batches:
-        syntax, records = file["syntax"][0].as_py(), []
-        cursor = Cursor(chunks, start, syntax, self._patience)
-        for found in cursor.advance(end):
-            records += filter(itemgetter(1), found)
-            if records and (len(records) >= _BATCH_RECORDS or cursor.position >= min(end, start + _CHUNK_BYTES)):
-                offsets, bodies = zip(*records)
+            yield from self._rows(batch.slice(index, 1), [(chunks, 0, NO_LIMIT)])
+
+    def _rows(self, files: pa.RecordBatch, blocks: Iterable[tuple[Iterator[bytes], int, int]]) -> Batches:
+        """The records of a block (chunks, start, end) of each of the ``files``. Small files share a batch."""
+        records, n_bytes = [], 0
+        for index, (syntax, (chunks, start, end)) in enumerate(zip(files["syntax"].to_pylist(), blocks)):
+            for found in Cursor(chunks, start, syntax, self._patience).advance(end):
+                lengths = [len(body) for _, body in found]
                 # What has no end within reach, and no other record after it, is rather too long than damaged.
-                if syntax["file_format"] == "XML" and max(map(len, bodies)) >= self._patience:
-                    raise ValueError(f"{file['path'][0]} has a record of more than {self._patience} bytes")
-                texts = pa.array([body.decode(errors="replace") for body in bodies], pa.string())
-                rows = file.select(self._columns).take(pa.repeat(0, len(texts)))
-                yield rows.append_column("offset", pa.array(offsets, pa.int64())).append_column("body", texts)
-                start, records = cursor.position, []
+                if syntax["file_format"] == "XML" and max(lengths, default=0) >= self._patience:
+                    raise ValueError(f"{files['path'][index]} has a record of more than {self._patience} bytes")
+                records += [(index, offset, body) for offset, body in found if body]
+                n_bytes += sum(lengths)
+                if len(records) >= _BATCH_RECORDS or n_bytes >= _CHUNK_BYTES:
+                    yield self._batch(files, records)
+                    records, n_bytes = [], 0
+        if records:
+            yield self._batch(files, records)
+
+    def _batch(self, files: pa.RecordBatch, records: list[tuple[int, int, bytearray]]) -> pa.RecordBatch:
+        indices, offsets, bodies = zip(*records)
+        texts = pa.array([body.decode(errors="replace") for body in bodies], pa.string())
+        rows = files.select(self._columns).take(pa.array(indices, pa.int32()))
+        return rows.append_column("offset", pa.array(offsets, pa.int64())).append_column("body", texts)
 
 
 def _chunks(url: str, position: int) -> Iterator[bytes]:
