@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,10 +110,15 @@ def mix_sources(inventory: Inventory, targets: Mapping[Source, float], block_siz
     """
     spark, sizes = inventory.rows.sparkSession, inventory.source_sizes
     quotas = [round(targets.get(source, 0)) if size else 0 for source, size in sizes.items()]
-    sources = spark.createDataFrame(
-        [(name, n, size, float(targets.get(name, 0)), quotas[n]) for n, (name, size) in enumerate(sizes.items())],
-        "name string, source_no int, source_size long, target double, quota long",
-    )
+    columns = {
+        "name": pa.array(list(sizes), pa.string()),
+        "source_no": pa.array(range(len(sizes)), pa.int32()),
+        "source_size": pa.array(list(sizes.values()), pa.int64()),
+        "target": pa.array([float(targets.get(source, 0)) for source in sizes], pa.float64()),
+        "quota": pa.array(quotas, pa.int64()),
+    }
+    # To read Python rows, each executor would start a second pool of workers and keep it. Arrow needs none.
+    sources = spark.createDataFrame(pa.table(columns))
     rows = inventory.rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name"))).drop("name")
     slots = _schedule(spark, [math.ceil(quota / block_size) for quota in quotas], n_partitions(rows))
     spans = _blocks(rows, block_size, seed).join(slots, ["source_no", "block"])

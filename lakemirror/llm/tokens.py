@@ -14,8 +14,12 @@ from lakemirror.llm import ragged
 from lakemirror.llm.batches import kept_by_worker
 
 _REMEMBERED_BYTES = 48 << 20
+_PART_BYTES = 1 << 20
 _STRINGS_PER_CALL = 2048
 
+_IDS = pa.list_(pa.uint32())
+_WORDS = pa.schema({"word": pa.large_binary(), "ids": _IDS})
+
 # Bytes that are white space, or that begin some white-space character in UTF-8.
 _MAY_BE_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"))
 _IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
@@ -59,38 +63,42 @@ class _Encoder:
             and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
         )
         self._tokenizer = tokenizer
-        self._words = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._parts: list[pa.Table] = []
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = ragged.flat_bytes(texts)
         cuts = _word_cuts(data, bounds) if self._by_word else np.unique(bounds)
         words = ragged.binaries(data, cuts).dictionary_encode()
-        places = self._remember(words.dictionary)
-        ids = self._ids.take(places[words.indices.to_numpy()])
+        ids = self._ids_of(words.dictionary).take(words.indices)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)].astype(np.int64)
 
-    def _remember(self, words: pa.Array) -> np.ndarray:
-        """Encode those of the distinct ``words`` that are new, and return where the ids of each are kept."""
-        # Frequent words turn up early, so the latest ones are forgotten.
-        while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            n_kept = len(self._words) * 3 // 4
-            self._words, self._ids = self._words[:n_kept], self._ids[:n_kept]
-        found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        known = np.flatnonzero(found >= 0)
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each of the distinct ``words``. Only those that aren't remembered are encoded."""
+        remembered = pa.concat_tables(self._parts or [_WORDS.empty_table()])
+        found = pc.index_in(remembered["word"], words)
+        known, known_ids = found.drop_null().to_numpy(), remembered["ids"].filter(found.is_valid())
         places = np.full(len(words), -1)
-        places[found[known]] = known
+        places[known] = np.arange(len(known))
         is_new = places < 0
         new = words.filter(is_new)
-        places[is_new] = len(self._words) + np.arange(len(new))
+        places[is_new] = len(known) + np.arange(len(new))
         encoded = [self._tokenize(new[at : at + _STRINGS_PER_CALL]) for at in range(0, len(new), _STRINGS_PER_CALL)]
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *encoded])
-        return places
+        self._remember(pa.table([new, pa.chunked_array(encoded, _IDS)], schema=_WORDS))
+        return pa.chunked_array([*known_ids.chunks, *encoded], _IDS).combine_chunks().take(places)
+
+    def _remember(self, new: pa.Table) -> None:
+        """Words are kept in parts, so that adding some never takes a second copy of all."""
+        if self._parts and self._parts[-1].nbytes < _PART_BYTES:
+            new = pa.concat_tables([self._parts.pop(), new])
+        self._parts.append(new.combine_chunks())
+        # Frequent words turn up early, so the latest ones are forgotten.
+        while sum(part.nbytes for part in self._parts) > _REMEMBERED_BYTES:
+            del self._parts[len(self._parts) * 3 // 4 :]
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
         strings = words.cast(pa.large_string()).to_pylist()
         encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], self._ids.type)
+        return pa.array([encoding.ids for encoding in encodings], _IDS)
 
 
 def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
